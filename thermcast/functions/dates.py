@@ -28,9 +28,18 @@ def utc_clock(instant: Column | str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), midnight(date(1970, 1, 1)))
 
 
+def iso_text(column: Column | str, kind: str) -> Column:
+    """A ``date``, ``timestamp_ntz`` or ``timestamp`` in ISO 8601, the last in UTC."""
+    value = F.col(column) if isinstance(column, str) else column
+    if kind == "timestamp":
+        return F.concat(iso_text(utc_clock(value), "timestamp_ntz"), F.lit("+00:00"))
+    text = value.cast("string")
+    return F.translate(text, " ", "T") if kind == "timestamp_ntz" else text
+
+
 def utc_minute_text(instant: Column | str) -> Column:
     """An instant in UTC, cut to the minute, like ``2025-02-14T06:30``."""
-    return F.translate(F.substring(utc_clock(instant).cast("string"), 1, 16), " ", "T")
+    return F.substring(iso_text(instant, "timestamp"), 1, 16)
 
 
 def midnight(day: date) -> Column:
@@ -38,10 +47,21 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def parse_compact_date(text: Column) -> Column:
-    """``yyyyMMdd`` as a date; null for anything else, impossible dates included."""
-    dashed = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    return F.when(text.rlike(r"\A(?!0000)\d{8}\z"), dashed.try_cast("date"))
+def parse_compact_date(column: str) -> Column:
+    """A column of ``yyyyMMdd`` text as dates; null for anything else, impossible dates included.
+
+    It runs on every row of the largest table, so it uses arithmetic and not a date formatter.
+    Eight bytes that read as ten million or more can only be digits.
+    """
+    number = f"try_cast(`{column}` as int)"
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
+    return F.expr(
+        f"""if(octet_length(`{column}`) = 8
+               and ({number} >= 10000000 or `{column}` rlike '(?!0000)[0-9]{{8}}')
+               and {month} >= 1 and {month} <= 12 and {day} >= 1
+               and ({day} <= 28 or {day} <= day(last_day(make_date({year}, {month}, 1)))),
+               make_date({year}, {month}, {day}), null)"""
+    )
 
 
 def compact_date_text(day: Column) -> Column:
@@ -75,6 +95,10 @@ def calendar_features(day: Column | str) -> dict[str, Column]:
     }
 
 
+def utc_now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
 def as_utc(instant: datetime) -> datetime:
     """The same instant in UTC. A time without a zone is taken to be UTC already."""
     if instant.tzinfo is None:

@@ -80,6 +80,11 @@ def regression_metrics(actual: Column, predicted: Column) -> dict[str, Column]:
     }
 
 
+def once(value: Column) -> Column:
+    """A costly value, shielded so that a later filter on it does not compute it a second time."""
+    return F.explode(F.array(value))
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns of a mapping, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]

@@ -52,7 +52,11 @@ class DemandModel(ABC):
     def backtest(
         self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURES
     ) -> DataFrame:
-        """Each cut with its validation days: ``gas_date``, the target and ``predicted_mcm``."""
+        """Each cut with its validation days: ``gas_date``, the target and ``predicted_mcm``.
+
+        A cut whose training rows do not even fill one context has nothing to teach, and is skipped.
+        """
+        cuts = cuts.where(f"train_rows > {self.context_rows}")
         rows = validation_rows(history, cuts, self.context_rows)
         fitted = self.fit(history, cuts, feature_set)
         scored = self.predict(fitted, rows, feature_set, on=cuts.columns)

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from thermcast.functions.measures import once
 from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, block_end, validation_rows
 from thermcast.settings import FOLDS, ZONE
@@ -124,7 +125,7 @@ class RidgeModel(DemandModel):
         )
         return (
             self._block_sums(history, cuts, feature_set)
-            .withColumn("_fit", solve(F.flatten("_ends._sums"), F.col("_ends._flat")))
+            .withColumn("_fit", once(solve(F.flatten("_ends._sums"), F.col("_ends._flat"))))
             .selectExpr(
                 *cuts.columns,
                 "_fit.alpha",
@@ -137,8 +138,7 @@ class RidgeModel(DemandModel):
 
     def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
         paired = rows.join(fitted.select(*on, "intercept", "terms"), list(on))
-        # A generator, so that the filter does not evaluate the terms a second time.
-        prediction = F.explode(F.array(linear_prediction(feature_set.inputs))).alias(PREDICTED)
+        prediction = once(linear_prediction(feature_set.inputs)).alias(PREDICTED)
         return paired.select(*rows.columns, prediction).where(F.col(PREDICTED).isNotNull())
 
     def backtest(self, history, cuts, feature_set=DEFAULT_FEATURES):
@@ -156,48 +156,63 @@ class RidgeModel(DemandModel):
         )
 
     def _block_sums(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet) -> DataFrame:
-        """Per cut, the running sums at each block's end.
+        """Per cut, the running sums at each block's end, and whether the block's target is flat.
 
-        Values are measured from the zone's first row. That keeps the sums precise, and makes
+        A marker is slipped into the history after each block's last row. The stretches between
+        markers are summed, and a marker then reads off the total of the stretches before it.
+        Values are measured from the zone's first row, which keeps the sums precise and makes
         those of a constant column exactly zero.
         """
         rows, block = F.col("train_rows"), F.col("_block")
         markers = cuts.withColumn("_block", F.explode(F.lit(list(range(1, self.blocks + 1))))).select(
             ZONE,
-            F.struct(*cuts.columns).alias("_cut"),
-            block_end(rows, block - 1, self.blocks).alias("_starts_after"),
             block_end(rows, block, self.blocks).alias("row_no"),
+            F.struct(
+                block_end(rows, block, self.blocks).alias("ends_at"),
+                (block_end(rows, block - 1, self.blocks) + 1).alias("starts_at"),
+                F.struct(*cuts.columns).alias("cut"),
+            ).alias("_marker"),
         )
         values = history.select(
             ZONE, "row_no", F.array(*feature_set.columns).cast("array<double>").alias("_values")
         )
 
-        in_order = f"partition by {ZONE} order by row_no, _starts_after nulls first"
-        so_far = f"over ({in_order} rows between unbounded preceding and current row)"
-        offsets = [f"_offset{i}" for i in range(len(feature_set.columns))]
-        target = f"_values[{len(offsets) - 1}]"
-        sums = ", ".join(f"sum({product}) {so_far}" for product in products(offsets)[1:])
+        def up_to(order: str, end: str) -> str:
+            return f"over (partition by {ZONE} order by {order} rows between unbounded preceding and {end})"
+
+        so_far = up_to("row_no, _marker", "current row")
+        earlier_rows = up_to("row_no, _marker", "1 preceding")
+        earlier_stretches = up_to("_marker", "1 preceding")
+        target = f"_values[{len(feature_set.inputs)}]"
+        offsets = {f"_offset{i}": f"_values[{i}] - _origin[{i}]" for i in range(len(feature_set.columns))}
+        sums = {f"_sum{i}": f"sum({product})" for i, product in enumerate(products(list(offsets))[1:])}
+        running = ", ".join(f"sum({name}) {earlier_stretches}" for name in sums)
         return (
             values.unionByName(markers, allowMissingColumns=True)
             .selectExpr(
-                "*",
+                ZONE,
+                "_values",
+                f"last(_marker, true) {so_far} as _marker",
                 f"first(_values) {so_far} as _origin",
-                f"last({target}, true)"
-                f" over ({in_order} rows between unbounded preceding and 1 preceding) as _previous",
-            )
-            .selectExpr("*", *[f"_values[{i}] - _origin[{i}] as {name}" for i, name in enumerate(offsets)])
-            .selectExpr(
-                "*",
-                f"array(cast(row_no as double), {sums}) as _sums",
-                f"max(if({target} != _previous, row_no, 0)) {so_far} <= _starts_after + 1 as _flat",
+                f"if({target} != last({target}, true) {earlier_rows}, row_no, 0) as _changed_at",
             )
-            .where("_cut is not null")
-            .groupBy(ZONE, "_cut")
+            .selectExpr("*", *[f"{offset} as {name}" for name, offset in offsets.items()])
+            .groupBy(ZONE, "_marker", "_origin")
             .agg(
-                F.first("_origin").alias("_origin"),
-                F.sort_array(F.collect_list(F.struct("row_no", "_flat", "_sums"))).alias("_ends"),
+                F.max("_changed_at").alias("_changed_at"),
+                *[F.expr(f"{total} as {name}") for name, total in sums.items()],
+            )
+            .selectExpr(
+                ZONE,
+                "_origin",
+                "_marker.*",
+                f"array(double(_marker.ends_at), {running}) as _sums",
+                f"max(_changed_at) {earlier_stretches} <= _marker.starts_at as _flat",
             )
-            .select("_cut.*", "_origin", "_ends")
+            .where("cut is not null")
+            .groupBy(ZONE, "cut", "_origin")
+            .agg(F.sort_array(F.collect_list(F.struct("ends_at", "_flat", "_sums"))).alias("_ends"))
+            .select("cut.*", "_origin", "_ends")
         )
 
 

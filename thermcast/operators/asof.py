@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -22,7 +22,7 @@ class Viewpoint:
     the zones and days that were asked for.
     """
 
-    days: Sequence[date]
+    days: Collection[date]
     requests: DataFrame | None = None
 
     @classmethod

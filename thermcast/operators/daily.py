@@ -55,7 +55,7 @@ def _weather_means(weather: DataFrame, day_name: str, *more_keys: Column) -> Dat
     )
     # Tying the date to an aggregate keeps its filter above the aggregation, so the text is
     # parsed once per day and not once per stored row.
-    day = F.when(F.col("location_count") > 0, parse_compact_date(F.col("run_date")))
+    day = F.when(F.col("location_count") > 0, parse_compact_date("run_date"))
     return means.withColumn(day_name, day).where(f"{day_name} is not null").drop("run_date")
 
 

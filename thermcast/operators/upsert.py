@@ -1,4 +1,8 @@
-"""Insert-or-replace by key, where the newest version of a row wins."""
+"""Insert-or-replace by key: the greatest ``version`` wins, and the incoming row on a tie.
+
+The outcome depends on neither row order nor repeats, so replaying a write is harmless. The two
+functions give the same rows and differ only in cost.
+"""
 
 from __future__ import annotations
 
@@ -10,20 +14,40 @@ from pyspark.sql import functions as F
 from thermcast.operators.ranking import newest_row
 
 
+def _stacked(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    return stored.withColumn("_incoming", F.lit(False)).unionByName(
+        incoming.withColumn("_incoming", F.lit(True))
+    )
+
+
+def _winners(stacked: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    return newest_row(stacked, key, [*version, "_incoming"]).drop("_incoming")
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()
 ) -> DataFrame:
-    """One whole row per key: the greatest ``version``, and the incoming row on a tie.
+    """For any amount of incoming rows.
+
+    They are first reduced to one per key, which disarms a key that is sent very often. Stored
+    rows are shuffled once, by key range: that is even whatever the skew, and leaves the result
+    sorted by key, ready to be written.
+    """
+    stacked = _stacked(stored, newest_row(incoming, key, version or key))
+    return _winners(stacked.repartitionByRange(*key), key, version)
+
+
+def upsert_few(
+    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """For incoming rows whose keys the caller has measured and found small enough to broadcast.
 
-    The outcome depends on neither row order nor repeats, so replaying a write is harmless.
-    Incoming rows are reduced to one per key before they meet the table, which disarms a key
-    that is sent very often. Stored rows are shuffled once, by key range: that is even whatever
-    the skew, and leaves the result sorted by key, ready to be written.
+    Returns the stored rows of other keys, which are neither shuffled nor sorted, and the
+    winners of the incoming keys.
     """
-    precedence = [*version, "_incoming"]
-    winners = newest_row(incoming.withColumn("_incoming", F.lit(True)), key, precedence)
-    together = stored.withColumn("_incoming", F.lit(False)).unionByName(winners)
-    return newest_row(together.repartitionByRange(*key), key, precedence).drop("_incoming")
+    keys = F.broadcast(incoming.select(*key))
+    contested = stored.join(keys, list(key), "left_semi")
+    return stored.join(keys, list(key), "left_anti"), _winners(_stacked(contested, incoming), key, version)
 
 
 def upsert_effects(

@@ -12,7 +12,7 @@ from thermcast.operators.ranking import newest_row
 from thermcast.session import materialize
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import GAS_READINGS, OUTAGES, WEATHER, TableSpec
-from thermcast.sources.warehouse import Warehouse
+from thermcast.sources.warehouse import Warehouse, distinct_days
 
 # ``own_linepack`` is the day's linepack before carrying. With it, a change can be carried
 # through the later days without going back to their readings.
@@ -49,11 +49,11 @@ def update_features(warehouse: Warehouse, changed_days: DataFrame) -> None:
     later days are rewritten where the linepack they carry is no longer the same.
     """
     days = materialize(changed_days)
-    periods = warehouse.periods(days, F.col("gas_date"))
+    dates = distinct_days(days, "gas_date")
     run_dates = days.withColumn("run_date", compact_date_text(F.col("gas_date")))
     fresh = same_day_features(
-        warehouse.read(GAS_READINGS, periods).withColumn("gas_date", gas_date()).join(days, ZONE_DAY, "left_semi"),
-        warehouse.read(WEATHER, periods).join(run_dates, [ZONE, "run_date"], "left_semi"),
+        warehouse.read(GAS_READINGS, dates).withColumn("gas_date", gas_date()).join(days, ZONE_DAY, "left_semi"),
+        warehouse.read(WEATHER, dates).join(run_dates, [ZONE, "run_date"], "left_semi"),
         warehouse.read(OUTAGES),
     )
     stored = warehouse.read_or_empty(FEATURES).join(days.select(ZONE).distinct(), ZONE, "left_semi")

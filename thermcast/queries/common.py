@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from thermcast.operators.features import build_features
+from thermcast.operators.horizon import horizon_features
 from thermcast.operators.splits import chronological_split
 from thermcast.session import materialize
+from thermcast.settings import MODEL_INPUTS
 from thermcast.sources.outbox import Outbox, folder_outbox
-from thermcast.sources.schemas import GAS_READINGS, WEATHER, TableSpec
+from thermcast.sources.schemas import GAS_READINGS, WEATHER, WEATHER_PAYLOADS, TableSpec
 from thermcast.sources.tables import read_table
 from thermcast.sources.warehouse import Warehouse
 
@@ -33,5 +35,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(chronological_split(model_features(spark, data_dir)))
 
 
+def scorable_horizon(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
+    """The coming days for which every model input is known."""
+    sources = tables(spark, data_dir, WEATHER, WEATHER_PAYLOADS, GAS_READINGS)
+    return horizon_features(*sources, None, today).dropna(subset=list(MODEL_INPUTS))
+
+
 def outbox(warehouse: Warehouse, topic: str) -> Outbox:
     return folder_outbox(f"{warehouse.root}/outbox/{topic}")

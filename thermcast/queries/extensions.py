@@ -16,8 +16,7 @@ from thermcast.operators.features import build_features, days_earlier
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, held_out_rows, rows_to_fit
 from thermcast.plans.forecasting import stored_features
 from thermcast.plans.training import train
-from thermcast.queries.common import RUN_AT, tables
-from thermcast.queries.samples import scorable_horizon
+from thermcast.queries.common import RUN_AT, scorable_horizon, tables
 from thermcast.reports import accuracy
 from thermcast.settings import TARGET, ZONE
 from thermcast.sources.schemas import FORECASTS, GAS_READINGS, MODEL_FILES, OUTAGES, WEATHER

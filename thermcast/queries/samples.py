@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.operators import scaling, sequences, splits
-from thermcast.plans.forecasting import stored_horizon
-from thermcast.queries.common import TODAY, history, model_features
+from thermcast.queries.common import TODAY, history, model_features, scorable_horizon
 from thermcast.session import materialize
-from thermcast.settings import MODEL_INPUTS, ZONE
+from thermcast.settings import ZONE
 from thermcast.sources.schemas import ZONES, TableSpec
 from thermcast.sources.tables import read_table
 from thermcast.sources.warehouse import Warehouse
@@ -56,11 +55,6 @@ def sliding_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.with_windows(days).select(ZONE, *_WINDOW, "demand_mcm")
 
 
-def scorable_horizon(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
-    """The coming days for which every model input is known."""
-    return stored_horizon(Warehouse.copy_of(spark, data_dir), today).dropna(subset=list(MODEL_INPUTS))
-
-
 def context_sequences(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The window of every test day and every coming day, reaching back into the history."""
     days = history(spark, data_dir)

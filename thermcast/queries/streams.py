@@ -65,8 +65,5 @@ def stream_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Stream the staged runs into the nine report tables, and sum up what those then hold."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    runs = stream_table(spark, data_dir, FORECAST_RUNS)
-    forecast_runs.keep_reports_current(warehouse, runs, lambda: today, every_seconds=None).awaitTermination()
-    if not warehouse.is_written(FORECASTS):
-        report_tables.refresh_reports(warehouse, today)
+    forecast_runs.catch_up_reports(warehouse, stream_table(spark, data_dir, FORECAST_RUNS), today)
     return report_tables.report_totals(warehouse)

@@ -55,3 +55,13 @@ WITH merged AS ({MERGE_FORECASTS})
 SELECT report, zone_id, count(*) AS row_count, sum(measure) AS total
 FROM (WITH forecasts AS (FROM merged) {_REPORT_ROWS}) GROUP BY ALL
 """
+
+STREAM_FORECAST_CHANGES = """
+SELECT zone_id, forecast_date, model_name, len(newest_first) AS runs, latest_at,
+       newest_first[1] AS latest_mcm, newest_first[2] AS previous_mcm,
+       newest_first[1] - newest_first[2] AS change_mcm
+FROM (SELECT zone_id, forecast_date, model_name, max(created_at) AS latest_at,
+             list(forecast_demand_mcm ORDER BY created_at DESC) AS newest_first
+      FROM (SELECT DISTINCT * FROM forecast_runs WHERE forecast_demand_mcm IS NOT NULL)
+      GROUP BY ALL)
+"""

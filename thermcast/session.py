@@ -38,11 +38,17 @@ def build_session(
     app_name: str = "thermcast",
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
+    memory: str | None = None,
 ) -> SparkSession:
-    """Start (or join) a session with the settings the jobs are tuned for."""
+    """Start (or join) a session with the settings the jobs are tuned for.
+
+    ``memory`` sizes the JVM of a session that this call starts on the local machine.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if memory:
+        builder = builder.config("spark.driver.memory", memory)
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,57 +12,52 @@ class Folder:
     """The few small-file operations that Spark's readers and writers do not offer."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.uri = str(uri).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path().getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _path(self, name: str):
+    def _path(self, name: str = ""):
         return self._hadoop_path(f"{self.uri}/{name}")
 
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
+    def names(self, pattern: str) -> list[str]:
+        """The entries that match a glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or []]
+
     def last(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
+        """The last of ``names``, without fetching the others."""
         found = self._fs.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
+        with closing(self._fs.open(self._path(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
-
-    def create_text(self, name: str, text: str) -> None:
-        """Make a new file appear whole or not at all."""
-        draft = self._path(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
-            stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._path(name)):
-            self._fs.delete(draft, False)
-            raise FileExistsError(f"{self.uri}/{name}")
 
-    def new_subfolder(self) -> OwnFolder:
-        """A uniquely named subfolder, the only kind that can be discarded again."""
-        name = f"data-{uuid.uuid4().hex}"
-        return OwnFolder(name, self._fs, self._path(name))
 
+class OwnFolder(Folder):
+    """A new, uniquely named folder. Only such a folder, made by this run, can be discarded."""
 
-class OwnFolder:
-    """A folder that this run made."""
+    def __init__(self, spark: SparkSession, parent: Folder, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self._parent = parent
+        super().__init__(spark, f"{parent.uri}/{self.name}")
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._fs.create(self._path(name), False)) as stream:
+            stream.write(bytearray(text.encode()))
 
-    def __init__(self, name: str, fs, path):
-        self.name = name
-        self._fs = fs
-        self._path = path
+    def claim(self, name: str) -> bool:
+        """Take ``name`` in the parent folder in one step, unless another folder was first.
 
-    def subfolders(self) -> list[str]:
-        entries = self._fs.listStatus(self._path)
-        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        A rename onto an existing folder either fails or lands inside it; both mean defeat.
+        """
+        renamed = self._fs.rename(self._path(), self._parent._path(name))
+        if self._parent.has(f"{name}/{self.name}"):
+            self.uri = f"{self._parent.uri}/{name}/{self.name}"
+            return False
+        return renamed
 
     def discard(self) -> None:
-        self._fs.delete(self._path, True)
+        self._fs.delete(self._path(), True)

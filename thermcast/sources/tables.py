@@ -17,7 +17,7 @@ def table_path(folder: str, spec: TableSpec) -> str:
 
 
 def has_table(spark: SparkSession, folder: str, spec: TableSpec) -> bool:
-    return Folder(spark, str(folder)).has(f"{spec.name}.parquet")
+    return Folder(spark, folder).has(f"{spec.name}.parquet")
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:

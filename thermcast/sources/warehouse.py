@@ -1,52 +1,60 @@
-"""The Parquet tables that jobs write.
-
-Plain Parquet has no ``MERGE`` and cannot be overwritten safely while it is read. So a write
-puts the months it touches into a new folder, and then adds a small numbered commit file that
-lists the table's current partitions::
-
-    gas_readings/commit-0000000002.json
-    gas_readings/data-1f0c.../period=2025-01-01/part-....parquet
-    gas_readings/data-9b7e.../period=2025-02-01/part-....parquet
-
-Until that file exists, readers see the earlier table; a failed write changes nothing. A table
-takes one writer at a time.
-"""
+"""The Parquet tables that jobs write: read, upsert, append and replace."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Collection, Iterable
-from typing import NamedTuple
+import functools
+from collections.abc import Callable, Collection, Iterable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermcast.operators.upsert import upsert
+from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.session import scratch_folder
-from thermcast.sources.folders import Folder, OwnFolder
+from thermcast.sources.commits import PERIOD, Commit, Overtaken, TableFolder
 from thermcast.sources.schemas import TableSpec, ddl
 from thermcast.sources.tables import empty_table, has_table, read_table
 
-PERIOD = "period"
+Days = Collection[date | None]
+
+# The first day of the partition that a day falls into.
+PERIODS: dict[str, Callable[[date], date]] = {
+    "month": lambda day: day.replace(day=1),
+    "week": lambda day: day - timedelta(days=day.weekday()),
+    "day": lambda day: day,
+}
+_UNDATED = "undated"
 
-# Commits for which replaced files stay readable, so that running queries can finish.
-GRACE_COMMITS = 10
+# An upsert whose keys measure less than this broadcasts them instead of shuffling the table.
+BROADCAST_KEY_BYTES = 16 * 2**20
 
+_WRITE_ATTEMPTS = 5
 
-class _Commit(NamedTuple):
-    number: int
-    partitions: list[str]
 
+def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
+    """The days on which ``rows`` fall. However many the rows, the calendar bounds the answer."""
+    return {row[0] for row in rows.select(day).distinct().collect()}
 
-def _period_of(partition: str) -> str:
-    return partition.rpartition("=")[2]
+
+def _again_if_overtaken(write: Callable) -> Callable:
+    @functools.wraps(write)
+    def attempt(*arguments):
+        for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
+            try:
+                return write(*arguments)
+            except Overtaken:
+                if not attempts_left:
+                    raise
+
+    return attempt
 
 
 class Warehouse:
-    """Tables under ``root``, partitioned by ``period`` (``month``, ``week`` or ``day``).
+    """Tables under ``root``. New ones are partitioned by ``period``: month, week or day.
 
-    A table that has not been written yet is read from the ``seed`` folder, unless it is one of
-    ``unseeded``. Its first write copies the seed rows; the seed itself is never changed.
+    Readers see a write whole or not at all, and a failed write changes nothing. A table that
+    has not been written yet is read from the ``seed`` folder, unless it is one of ``unseeded``.
+    Its first write copies the seed rows; the seed itself is never changed.
     """
 
     def __init__(
@@ -57,14 +65,14 @@ class Warehouse:
         unseeded: Iterable[TableSpec] = (),
         period: str = "month",
     ):
-        if period not in ("month", "week", "day"):
-            raise ValueError(f"period must be month, week or day, not {period!r}")
+        if period not in PERIODS:
+            raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._seed = seed
         self._unseeded = {spec.name for spec in unseeded}
         self._period = period
-        self._last_needed: dict[str, dict[OwnFolder, int]] = {}
+        self._folders: dict[str, TableFolder] = {}
 
     @classmethod
     def copy_of(
@@ -74,124 +82,104 @@ class Warehouse:
         return cls(spark, scratch_folder(spark), seed, unseeded)
 
     def is_written(self, spec: TableSpec) -> bool:
-        return self._current(spec).number > 0
+        return self._folder(spec).current().number > 0
 
-    def read(self, spec: TableSpec, periods: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the partitions of some ``periods``."""
-        commit = self._current(spec)
+    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
+        """The table as it is now, or only the partitions that hold some ``days``."""
+        commit = self._folder(spec).current()
         if not (commit.number or spec.optional or self._is_seeded(spec)):
             raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
-        return self._stored(spec, commit, periods).select(*spec.columns)
+        return self._stored(spec, commit, days).drop(*spec.lineage)
 
-    def read_or_empty(self, spec: TableSpec) -> DataFrame:
-        """The table with its lineage columns; no rows if it does not exist yet."""
-        return self._stored(spec, self._current(spec))
+    def read_or_empty(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
+        """As ``read``, but with the lineage columns, and empty if the table does not exist yet."""
+        return self._stored(spec, self._folder(spec).current(), days)
 
-    def periods(self, rows: DataFrame, day: Column) -> set[str]:
-        """The partitions into which ``rows`` fall. There is at most one per calendar day."""
-        return {row[0] for row in rows.select(self._period_name(day)).distinct().collect()}
-
-    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
+    @_again_if_overtaken
+    def upsert(self, spec: TableSpec, rows: DataFrame, /) -> None:
         """Merge ``rows`` in by key, creating the table if need be.
 
         Only the periods that ``rows`` touch are read and rewritten. ``rows`` are scanned more
         than once, so materialise them first if they are costly.
         """
-        commit = self._current(spec)
-        touched = self.periods(rows, spec.row_date()) if commit.number else None
-        if touched is not None and not touched:
+        base = self._folder(spec).current()
+        key_bytes = dict(rows.groupBy(spec.row_date()).agg(F.sum(spec.key_bytes())).collect())
+        if base.number and not key_bytes:
             return
-        merged = upsert(
-            self._with_period(spec, self._stored(spec, commit, touched)),
-            self._with_period(spec, rows),
-            key=(PERIOD, *spec.key),
-            version=spec.version,
-        )
-        kept = [path for path in commit.partitions if _period_of(path) not in touched]
-        self._write(spec, commit, merged, kept)
-
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        stored = _with_period(spec, base, self._stored(spec, base, key_bytes if base.number else None))
+        incoming = _with_period(spec, base, rows)
+        if sum(key_bytes.values()) > BROADCAST_KEY_BYTES:
+            merged = upsert(stored, incoming, (PERIOD, *spec.key), spec.version)
+        else:
+            untouched, winners = upsert_few(stored, incoming, spec.key, spec.version)
+            # Written files are already grouped by period; seed files are not.
+            if base.number:
+                merged = untouched.unionByName(_grouped(winners))
+            else:
+                merged = _grouped(untouched.unionByName(winners))
+        replaced = set(_partitions_holding(base, key_bytes))
+        self._folder(spec).commit(base, merged, [p for p in base.partitions if p not in replaced])
+
+    @_again_if_overtaken
+    def append(self, spec: TableSpec, rows: DataFrame, /) -> None:
         """Add ``rows`` without merging, and without rewriting a stored file."""
-        commit = self._current(spec)
-        if not commit.number:
-            rows = self._stored(spec, commit).unionByName(spec.conform(rows))
-        self._write(spec, commit, self._balanced(spec, rows), commit.partitions)
+        base = self._folder(spec).current()
+        if not base.number:
+            rows = self._stored(spec, base).unionByName(spec.conform(rows))
+        self._folder(spec).commit(base, _laid_out(spec, base, rows), base.partitions)
 
-    def replace(self, spec: TableSpec, rows: DataFrame) -> None:
+    @_again_if_overtaken
+    def replace(self, spec: TableSpec, rows: DataFrame, /) -> None:
         """Make ``rows`` the whole table."""
-        self._write(spec, self._current(spec), self._balanced(spec, rows), kept=[])
+        base = self._folder(spec).current()
+        self._folder(spec).commit(base, _laid_out(spec, base, rows), [])
+
+    @_again_if_overtaken
+    def rewrite(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], /) -> None:
+        """Replace the table by a function of itself, without undoing another job's write."""
+        base = self._folder(spec).current()
+        self._folder(spec).commit(base, _laid_out(spec, base, change(self._stored(spec, base))), [])
+
+    def unused_folders(self, spec: TableSpec) -> list[str]:
+        """Data that the table no longer needs. A job removes only what it wrote itself, so
+        these are for the store's own clean-up, while no job is using the table.
+        """
+        return self._folder(spec).unused_folders()
 
-    def _folder(self, spec: TableSpec) -> Folder:
-        return Folder(self.spark, f"{self.root}/{spec.name}")
+    def _folder(self, spec: TableSpec) -> TableFolder:
+        if spec.name not in self._folders:
+            self._folders[spec.name] = TableFolder(self.spark, f"{self.root}/{spec.name}", self._period)
+        return self._folders[spec.name]
 
     def _is_seeded(self, spec: TableSpec) -> bool:
         usable = self._seed is not None and spec.name not in self._unseeded
         return usable and has_table(self.spark, self._seed, spec)
 
-    def _period_name(self, day: Column) -> Column:
-        start = day if self._period == "day" else F.trunc(day, self._period)
-        return F.coalesce(start.cast("string"), F.lit("undated"))
-
-    def _with_period(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        return spec.conform(rows).withColumn(PERIOD, self._period_name(spec.row_date()))
-
-    def _balanced(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        rows = self._with_period(spec, rows)
-        return rows.hint("rebalance", PERIOD) if spec.dated_by else rows
-
-    def _current(self, spec: TableSpec) -> _Commit:
-        folder = self._folder(spec)
-        name = folder.last("commit-*.json")
-        if name is None:
-            return _Commit(0, [])
-        content = json.loads(folder.read_text(name))
-        if content["period"] != self._period:
-            raise ValueError(f"{folder.uri} is partitioned by {content['period']}")
-        return _Commit(content["number"], content["partitions"])
-
-    def _stored(
-        self, spec: TableSpec, commit: _Commit, periods: Collection[str] | None = None
-    ) -> DataFrame:
+    def _stored(self, spec: TableSpec, commit: Commit, days: Days | None = None) -> DataFrame:
         if not commit.number and self._is_seeded(spec):
-            rows = spec.conform(read_table(self.spark, self._seed, spec))
-            if periods is None:
-                return rows
-            return rows.where(self._period_name(spec.row_date()).isin(sorted(periods)))
-        paths = [
-            f"{self.root}/{spec.name}/{partition}"
-            for partition in commit.partitions
-            if periods is None or _period_of(partition) in periods
-        ]
-        if not paths:
+            return spec.conform(read_table(self.spark, self._seed, spec))
+        partitions = commit.partitions if days is None else _partitions_holding(commit, days)
+        if not partitions:
             return spec.conform(empty_table(self.spark, spec))
+        paths = [f"{self._folder(spec).uri}/{partition}" for partition in partitions]
         return self.spark.read.schema(ddl(spec.stored_columns)).parquet(*paths)
 
-    def _write(self, spec: TableSpec, base: _Commit, rows: DataFrame, kept: list[str]) -> None:
-        folder = self._folder(spec)
-        data = folder.new_subfolder()
-        try:
-            rows.write.partitionBy(PERIOD).parquet(f"{folder.uri}/{data.name}")
-        except Exception:
-            data.discard()
-            raise
-        written = [f"{data.name}/{name}" for name in data.subfolders()]
-        commit = _Commit(base.number + 1, sorted(kept + written, key=_period_of))
-        content = json.dumps({"period": self._period, **commit._asdict()}, indent=1)
-        try:
-            folder.create_text(f"commit-{commit.number:010d}.json", content)
-        except FileExistsError as clash:
-            data.discard()
-            raise RuntimeError(f"another job changed {folder.uri}; run this one again") from clash
-        self._tidy(spec, data, commit)
-
-    def _tidy(self, spec: TableSpec, written: OwnFolder, commit: _Commit) -> None:
-        """Keep a long-running job from filling the store with its own replaced files."""
-        last_needed = self._last_needed.setdefault(spec.name, {})
-        last_needed[written] = commit.number
-        in_use = {partition.partition("/")[0] for partition in commit.partitions}
-        for data in list(last_needed):
-            if data.name in in_use:
-                last_needed[data] = commit.number
-            elif commit.number - last_needed[data] > GRACE_COMMITS:
-                data.discard()
-                del last_needed[data]
+
+def _partitions_holding(commit: Commit, days: Days) -> list[str]:
+    periods = {str(PERIODS[commit.period](day)) if day else _UNDATED for day in days}
+    return [path for path in commit.partitions if path.rpartition("=")[2] in periods]
+
+
+def _with_period(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
+    start = spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
+    return spec.conform(rows).withColumn(PERIOD, F.coalesce(start.cast("string"), F.lit(_UNDATED)))
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    """Brings each period's rows together; Spark splits a large period and joins small ones."""
+    return rows.hint("rebalance", PERIOD)
+
+
+def _laid_out(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
+    rows = _with_period(spec, commit, rows)
+    return _grouped(rows) if spec.dated_by else rows

@@ -13,7 +13,7 @@ from thermcast.operators.messages import tag_updates
 from thermcast.session import materialize
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import TableSpec
-from thermcast.sources.warehouse import Warehouse
+from thermcast.sources.warehouse import Warehouse, distinct_days
 from thermcast.streaming.runner import start
 
 _MESSAGE = "message_id bigint, zone_id bigint, source string, sent_at timestamp"
@@ -78,7 +78,7 @@ def watch_feeds(
 
     def apply(batch: DataFrame) -> None:
         warehouse.upsert(FEED_MESSAGES, batch)
-        touched = warehouse.read(FEED_MESSAGES, warehouse.periods(batch, FEED_MESSAGES.row_date()))
+        touched = warehouse.read(FEED_MESSAGES, distinct_days(batch, FEED_MESSAGES.row_date()))
         warehouse.upsert(FEED_DAYS, materialize(feed_days(touched)))
         warehouse.replace(FEED_STATUS, feed_status(warehouse.read(FEED_DAYS)))
 

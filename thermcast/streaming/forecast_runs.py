@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date, datetime, timezone
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from thermcast.functions.dates import utc_now
 from thermcast.plans.report_tables import refresh_reports
 from thermcast.reports.accuracy import forecast_changes
 from thermcast.session import materialize
 from thermcast.settings import REFRESH_SECONDS, ZONE
 from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, TableSpec
-from thermcast.sources.warehouse import Warehouse
+from thermcast.sources.warehouse import Warehouse, distinct_days
 from thermcast.streaming.runner import start
 
 SEEN_RUNS = TableSpec("seen_runs", FORECAST_RUNS.columns, key=FORECAST_RUNS.key, dated_by="forecast_date")
@@ -27,15 +29,11 @@ FORECAST_CHANGES = TableSpec.flat(
 )
 
 
-def _utc_today() -> date:
-    return datetime.now(timezone.utc).date()
-
-
 def keep_reports_current(
     warehouse: Warehouse,
     runs: DataFrame,
-    today: Callable[[], date] = _utc_today,
-    every_seconds: float | None = REFRESH_SECONDS,
+    today: Callable[[], date] = lambda: utc_now().date(),
+    every_seconds: float = REFRESH_SECONDS,
 ) -> StreamingQuery:
     """Merge arriving runs into the forecasts, and refresh all report tables at each interval.
 
@@ -47,10 +45,14 @@ def keep_reports_current(
         warehouse.upsert(FORECASTS, batch.where(f"{ZONE} is not null"))
         refresh_reports(warehouse, today())
 
-    if every_seconds is None:
-        return start(warehouse, "reports_backlog", runs, apply)
-    ticks = FORECAST_RUNS.conform(warehouse.spark.readStream.format("rate").option("numPartitions", 1).load())
-    return start(warehouse, "reports", runs.unionByName(ticks), apply, every_seconds)
+    clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
+    return start(warehouse, "reports", runs.unionByName(FORECAST_RUNS.conform(clock)), apply, every_seconds)
+
+
+def catch_up_reports(warehouse: Warehouse, runs: DataFrame, today: date) -> None:
+    """Merge the runs that have arrived since the last call, then refresh the reports once."""
+    start(warehouse, "merge_runs", runs, partial(warehouse.upsert, FORECASTS)).awaitTermination()
+    refresh_reports(warehouse, today)
 
 
 def track_forecast_changes(
@@ -64,7 +66,7 @@ def track_forecast_changes(
     def apply(batch: DataFrame) -> None:
         warehouse.upsert(SEEN_RUNS, batch)
         key = list(FORECASTS.key)
-        seen = warehouse.read(SEEN_RUNS, warehouse.periods(batch, SEEN_RUNS.row_date()))
+        seen = warehouse.read(SEEN_RUNS, distinct_days(batch, SEEN_RUNS.row_date()))
         affected = seen.join(batch.select(*key).distinct(), key, "left_semi")
         warehouse.upsert(FORECAST_CHANGES, materialize(forecast_changes(affected)))
 

@@ -15,7 +15,7 @@ from thermcast.plans.forecasting import forecast_from, stored_horizon
 from thermcast.session import materialize
 from thermcast.settings import HORIZON_DAYS, ZONE
 from thermcast.sources.outbox import Outbox
-from thermcast.sources.warehouse import Warehouse
+from thermcast.sources.warehouse import Warehouse, distinct_days
 from thermcast.streaming.runner import start
 
 
@@ -41,8 +41,7 @@ def forecast_on_update(
                 F.max("sent_at").alias("created_at")
             )
         )
-        message_days = [row.as_of for row in requests.select("as_of").distinct().collect()]
-        if message_days:
+        if message_days := distinct_days(requests, "as_of"):
             horizon = stored_horizon(warehouse, Viewpoint(message_days, requests), days)
             forecast_from(warehouse, horizon.join(requests, ISSUE), models, outbox=outbox, expected_runs=requests)
 

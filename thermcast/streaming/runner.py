@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -31,3 +31,13 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def wait_for(streams: Sequence[StreamingQuery]) -> None:
+    """Block until all streams end. If one fails, the others are stopped and its error raised."""
+    try:
+        while not all([stream.awaitTermination(1) for stream in streams]):
+            continue
+    finally:
+        for stream in streams:
+            stream.stop()
