@@ -9,12 +9,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.growth import Bins, Rules, grow
+from thermcast.models.growth import Bins, Nodes, Rules, grow
 from thermcast.models.series import Learned, Problem
-from thermcast.models.trees import TreeModel, Trees, split_importances
+from thermcast.models.trees import TreeModel, split_importances
 from thermcast.models.tuning import Range
 from thermcast.settings import SEED, ZONE
 
+# Finished fits leave their batch this often. Trees grown past a fit's end are thrown away.
+_STEPS_PER_CHECK = 20
+
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeModel):
@@ -63,65 +66,16 @@ class BoostedTrees(TreeModel):
     def combine(self, intercept, outputs):
         return intercept + outputs.sum(axis=1)
 
-    def learn(self, problems: Sequence[Problem]) -> Iterator[Learned]:
+    def learn(self, problems: Sequence[Problem]) -> list[Learned]:
         """Boost all problems at once: each step adds one tree to every unfinished fit."""
-
-        def setting(name: str) -> np.ndarray:
-            return np.array([getattr(problem.settings, name) for problem in problems])
-
-        fits, inputs = len(problems), problems[0].x.shape[1]
-        sizes = np.array([len(problem.y) for problem in problems])
-        fit_rows = (sizes * setting("fit_share")).astype(int)
-        rules = Rules(setting("max_depth"), np.ones(fits), setting("reg_alpha"), setting("reg_lambda"))
-        rate, patience, longest = map(setting, ("learning_rate", "patience", "n_estimators"))
-        tried = np.maximum(1, (setting("colsample_bytree") * inputs).astype(int))
-
-        # All rows that grow trees come first, as in the bins; the validation rows follow.
-        parts = [(p.x[:n], p.y[:n]) for p, n in zip(problems, fit_rows)]
-        bins = Bins([x for x, _ in parts], self.max_bins)
-        intercept = np.array([y.mean() for _, y in parts])
-        parts += [(p.x[n:], p.y[n:]) for p, n in zip(problems, fit_rows)]
-        x, y = map(np.concatenate, zip(*parts))
-        fit = np.tile(np.arange(fits), 2).repeat(np.append(fit_rows, sizes - fit_rows))
-        day = np.concatenate([np.arange(n) for n in fit_rows])
-        growing, judging = slice(len(day)), slice(len(day), None)
-        chance = setting("subsample")[fit[growing]]
-        residual = y - intercept[fit]
-
-        steps, errors = [], []
-        running, length = np.ones(fits, bool), np.zeros(fits, int)
-        best_error, best_length = np.full(fits, np.inf), np.zeros(fits, int)
-        while running.any():
-            # Draws depend only on the step and the day, never on the other fits in the batch.
-            random = np.random.default_rng([self.seed, len(steps)])
-            allowed = random.permutation(inputs) < tried[:, None]
-            live = running.take(fit)
-            sample = np.flatnonzero(live[growing] & (random.random(fit_rows.max()).take(day) < chance))
-            nodes = grow(bins, fit.take(sample), sample, residual.take(sample), 1, rules, allowed.__getitem__)
-            nodes = nodes._replace(output=nodes.output * rate[nodes.tree])
-            feature, value = nodes.features(bins), nodes.values(bins, nodes.tree)
-            steps.append((nodes.tree, nodes.depth, np.full(len(value), len(steps)), feature, value, nodes.gain))
-
-            rows = np.flatnonzero(live)
-            residual[rows] -= Trees.from_levels(fits, feature, value).descend(x, rows, fit.take(rows))
-            errors.append(np.sqrt(np.bincount(fit[judging], residual[judging] ** 2) / (sizes - fit_rows)))
-            length += running
-            better = running & (errors[-1] < best_error)
-            best_error[better], best_length[better] = errors[-1][better], length[better]
-            running &= (length - best_length < patience) & (length < longest)
-
-        owner, depth, step, feature, value, gain = map(np.concatenate, zip(*steps))
-        kept = np.flatnonzero(step < best_length[owner])
-        kept = kept[np.lexsort((depth[kept].astype(np.uint8), owner[kept].astype(np.uint16)))]
-        curves = np.array(errors).T
-        for i, own in enumerate(np.split(kept, np.cumsum(np.bincount(owner[kept], minlength=fits))[:-1])):
-            arrays = {
-                "count": best_length[i],
-                "intercept": intercept[i],
-                "feature": feature[own],
-                "value": value[own],
-            }
-            yield Learned(arrays, split_importances(feature[own], gain[own], inputs), curves[i, : length[i]])
+        fits = [_Fit(*problem) for problem in problems]
+        bins = Bins([problem.x for problem in problems], [fit.rows for fit in fits], self.max_bins)
+        first_rows = np.cumsum([0] + [len(fit.residual) for fit in fits])
+        running = list(range(len(fits)))
+        while running:
+            _advance([fits[i] for i in running], bins, np.array(running), first_rows[running], self.seed)
+            running = [i for i in running if not fits[i].is_finished]
+        return [fit.result(len(bins.widths)) for fit in fits]
 
     def curves(self, fitted: DataFrame) -> DataFrame:
         """Each fit's validation error tree by tree, where it stopped and which length it kept."""
@@ -134,3 +88,79 @@ class BoostedTrees(TreeModel):
             F.expr("cast(array_position(curve, array_min(curve)) as int)").alias("best_round"),
             F.col("curve").alias("valid_rmses"),
         )
+
+
+class _Fit:
+    """The progress of one fit: what is left to explain, its trees and its validation errors."""
+
+    def __init__(self, settings: BoostedTrees, x: np.ndarray, y: np.ndarray):
+        self.settings = settings
+        self.rows = int(len(y) * settings.fit_share)
+        self.inputs_tried = max(1, int(settings.colsample_bytree * x.shape[1]))
+        self.intercept = y[: self.rows].mean()
+        self.residual = y - self.intercept
+        self.nodes: list[list[np.ndarray]] = []
+        self.curve: list[float] = []
+        self.best_length = 1
+        self.is_finished = False
+
+    def record(self, errors: list[float]) -> None:
+        """Note the validation errors of further trees, up to the one that ends the fit."""
+        for error in errors:
+            self.curve.append(error)
+            if error < self.curve[self.best_length - 1]:
+                self.best_length = len(self.curve)
+            if len(self.curve) in (self.settings.n_estimators, self.best_length + self.settings.patience):
+                self.is_finished = True
+                return
+
+    def result(self, inputs: int) -> Learned:
+        step, depth, feature, value, gain = map(np.concatenate, zip(*self.nodes))
+        kept = depth[step < self.best_length].argsort(kind="stable")
+        arrays = {
+            "count": self.best_length,
+            "intercept": self.intercept,
+            "feature": feature[kept],
+            "value": value[kept],
+        }
+        return Learned(arrays, split_importances(feature[kept], gain[kept], inputs), np.array(self.curve))
+
+
+def _advance(fits: list[_Fit], bins: Bins, sets: np.ndarray, first_rows: np.ndarray, seed: int) -> None:
+    """Add a few trees to each of ``fits``, whose rows are the training ``sets`` of ``bins``."""
+
+    def setting(name: str) -> np.ndarray:
+        return np.array([getattr(fit.settings, name) for fit in fits])
+
+    rules = Rules(setting("max_depth"), np.ones(len(fits), int), setting("reg_alpha"), setting("reg_lambda"))
+    rate = setting("learning_rate")
+    sizes, fit_rows, tried = np.array([(len(f.residual), f.rows, f.inputs_tried) for f in fits]).T
+    residual = np.concatenate([fit.residual for fit in fits])
+    owner = np.arange(len(fits)).repeat(sizes)
+    day = np.arange(len(owner)) - (sizes.cumsum() - sizes).repeat(sizes)
+    row, is_fitted = first_rows.repeat(sizes) + day, day < fit_rows.repeat(sizes)
+    chance, judged = setting("subsample").repeat(sizes) * is_fitted, np.flatnonzero(~is_fitted)
+
+    done, grown, errors = len(fits[0].curve), [], []
+    for step in range(done, done + _STEPS_PER_CHECK):
+        # Draws depend only on the step and the day, never on the other fits in the batch.
+        random = np.random.default_rng([seed, step])
+        allowed = random.permutation(len(bins.widths)) < tried[:, None]
+        is_drawn = random.random(sizes.max()).take(day) < chance
+        sample = is_drawn.nonzero()[0]
+        order = np.concatenate([sample, (~is_drawn).nonzero()[0]])
+        nodes, leaf = grow(bins, owner.take(order), row.take(order), residual.take(sample), 1, rules, allowed.__getitem__)
+        nodes = nodes._replace(output=nodes.output * rate[nodes.tree])
+        residual[order] -= nodes.output.take(leaf)
+        errors.append(np.bincount(owner.take(judged), residual.take(judged) ** 2))
+        grown.append(nodes)
+
+    steps = np.arange(done, done + len(grown)).repeat([len(nodes.tree) for nodes in grown])
+    nodes = Nodes(*map(np.concatenate, zip(*grown)))
+    columns = steps, nodes.depth.astype(np.uint8), nodes.features(bins), nodes.values(bins, sets[nodes.tree]), nodes.gain
+    by_fit = np.split(nodes.tree.astype(np.uint16).argsort(kind="stable"), np.bincount(nodes.tree).cumsum())
+    curves = np.sqrt(np.array(errors) / (sizes - fit_rows)).T
+    for fit, own, left, curve in zip(fits, by_fit, np.split(residual, sizes.cumsum()), curves):
+        fit.nodes.append([column[own] for column in columns])
+        fit.residual = left
+        fit.record(curve.tolist())

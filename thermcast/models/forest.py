@@ -83,17 +83,18 @@ class RandomForest(TreeModel):
         chosen = np.arange(inputs) < max(1, int(tried))
         limits = (days if self.max_depth is None else self.max_depth, self.min_samples_leaf, 0.0, 0.0)
         random = np.random.default_rng(self.seed)
-        bins, centred = Bins([x], self.max_bins), y - y.mean()
+        bins, centred = Bins([x], [days], self.max_bins), y - y.mean()
 
         def draw_inputs(nodes: np.ndarray) -> np.ndarray:
             return random.permuted(np.tile(chosen, (len(nodes), 1)), axis=1)
 
         def grow_group(trees: int) -> Nodes:
             draws = random.integers(days, size=(trees, days)) + days * np.arange(trees)[:, None]
-            times_drawn = np.bincount(draws.reshape(-1), minlength=trees * days).reshape(trees, days)
-            tree, row = map(np.ascontiguousarray, times_drawn.nonzero())
+            times_drawn = np.bincount(draws.reshape(-1))
+            drawn = np.flatnonzero(times_drawn > 0)
+            tree, row = np.divmod(drawn, days)
             rules = Rules(*[np.full(trees, limit) for limit in limits])
-            return grow(bins, tree, row, centred[row], times_drawn[tree, row], rules, draw_inputs)
+            return grow(bins, tree, row, centred[row], times_drawn[drawn], rules, draw_inputs)[0]
 
         groups = min(self.n_estimators, math.ceil(self.n_estimators * days / _DRAWS_PER_GROUP))
         grown = [grow_group(len(part)) for part in np.array_split(range(self.n_estimators), groups)]

@@ -19,19 +19,29 @@ _TALLY = np.dtype([("rows", "<u2"), ("weight", "<u2"), ("total", "<i4")])
 _MAX_ROWS = np.iinfo(np.uint16).max
 
 
+def _tallies(target: np.ndarray, weight: np.ndarray | int) -> np.ndarray:
+    """One tally per row, from its whole-numbered target and weight."""
+    return ((target << 32) + (1 << 16)) * weight + 1
+
+
+def _rows(tallies: np.ndarray) -> np.ndarray:
+    return tallies.astype(np.uint16)
+
+
 class Bins:
     """The rows of several training sets, stacked, with each input replaced by its bin.
 
-    The bins of all inputs are numbered through as *slots*. Each set has its own thresholds.
+    The bins of all inputs are numbered through as *slots*. Each set has its own thresholds,
+    learned from its first ``fit_rows`` alone.
     """
 
-    def __init__(self, matrices: Sequence[np.ndarray], max_bins: int):
+    def __init__(self, matrices: Sequence[np.ndarray], fit_rows: Sequence[int], max_bins: int):
         if max(map(len, matrices)) > _MAX_ROWS:
             raise ValueError(f"a zone's history may span at most {_MAX_ROWS} days")
-        edges = [[self._edges(column, max_bins) for column in x.T] for x in matrices]
+        edges = [[self._edges(column, max_bins) for column in x[:rows].T] for x, rows in zip(matrices, fit_rows)]
         widths = np.array([[len(cuts) + 1 for cuts in per_input] for per_input in edges]).max(axis=0)
         starts = np.cumsum(widths) - widths
-        self.last_slots = starts + widths - 1
+        self.widths, self.last_slots = widths, starts + widths - 1
         self.feature = np.repeat(np.arange(len(widths)), widths)
         self.thresholds = np.zeros((len(matrices), widths.sum()))
         slots = []
@@ -77,11 +87,91 @@ class Nodes(NamedTuple):
         return np.where(self.slot == LEAF, self.output, bins.thresholds[training_set, self.slot])
 
 
-def _explained(total: np.ndarray, weight: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """By how much a leaf over these rows would lower the penalised squared error."""
-    if l1.any():
-        total = np.maximum(np.abs(total) - l1, 0)
-    return total * total / (weight + l2)
+class _Entries:
+    """Rows on their way down their trees. The first ``len(tally)`` count; the rest ride along."""
+
+    def __init__(self, bins: Bins, root: np.ndarray, row: np.ndarray, tally: np.ndarray):
+        self._bins, self._tally = bins, tally
+        self._node, self._slots = root, bins.slots.take(row, axis=1)
+        self._leaf, self._position = root.copy(), np.arange(len(root))
+
+    def histogram(self, ids: np.ndarray, rows: int, node_count: int) -> np.ndarray:
+        """The tally of every slot in each of the nodes ``ids``, which hold ``rows`` rows in all."""
+        width = len(self._bins.feature)
+        # Entries that have reached a leaf add to a spare node, until they are worth dropping.
+        spare = len(ids) * width
+        node_cell = np.full(node_count, spare)
+        node_cell[ids] = np.arange(0, spare, width)
+        if rows < 0.6 * len(self._tally):
+            self._keep(np.flatnonzero(node_cell.take(self._node) != spare))
+        counted = len(self._tally)
+        cells, first_cell = np.zeros(spare + width, np.int64), node_cell.take(self._node[:counted])
+        for slots in self._slots[:, :counted]:
+            np.add.at(cells, first_cell + slots, self._tally)
+        return cells[:spare].reshape(-1, width)
+
+    def descend(self, ids: np.ndarray, slot: np.ndarray, node_count: int) -> None:
+        """Move the entries of nodes ``ids`` to their children, numbered from ``node_count``."""
+        entries = len(self._node)
+        input_start, onward = np.zeros(node_count, np.intp), np.arange(node_count) << 32
+        input_start[ids] = self._bins.feature[slot] * entries
+        # Adding a slot above the split's carries over from the low child's id into the high one's.
+        onward[ids] = ((node_count + 1 + 2 * np.arange(len(ids))) << 32) - (slot + 1)
+        held = self._slots.take(input_start.take(self._node) + np.arange(entries))
+        self._node = (onward.take(self._node) + held) >> 32
+
+    def leaves(self) -> np.ndarray:
+        self._leaf[self._position] = self._node
+        return self._leaf
+
+    def _keep(self, kept: np.ndarray) -> None:
+        self.leaves()
+        self._node, self._position = self._node.take(kept), self._position.take(kept)
+        self._slots = self._slots.take(kept, axis=1)
+        self._tally = self._tally.take(kept[: kept.searchsorted(len(self._tally))])
+
+
+def _explained(tallies: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
+    """By how much a leaf over each tally's rows would lower the penalised squared error."""
+    fields = tallies.view(_TALLY)
+    total = np.maximum(np.abs(fields["total"].astype(np.float32)), l1)
+    total -= l1
+    total *= total
+    total /= fields["weight"].astype(np.float32) + l2
+    return total
+
+
+def _best_splits(
+    histogram: np.ndarray, sums: np.ndarray, allowed: np.ndarray, bins: Bins, rules: Rules
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node: its best slot, the tally up to it, and the gain, which is 0 if none is worthwhile.
+
+    Deep nodes hold few rows, so most of their bins are empty. Only the others are scored, and
+    each node's first cell, so that none is left without.
+    """
+    nodes, width = histogram.shape
+    # Taking the node out again at each input's last bin restarts the running sum there.
+    histogram.T[bins.last_slots] -= sums
+    histogram[:, 0] *= allowed[:, 0]
+    scored = allowed.repeat(np.tile(bins.widths, nodes)) & (histogram.reshape(-1) != 0)
+    scored[::width] = True
+    cell = scored.nonzero()[0]
+    bounds = cell.searchsorted(np.arange(0, histogram.size + 1, width))
+    starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
+
+    low = histogram.take(cell).cumsum()
+    high = sums.repeat(counts) - low
+    penalties = rules.l1.repeat(counts), rules.l2.repeat(counts)
+    score = _explained(low, *penalties) + _explained(high, *penalties)
+    if rules.min_leaf_rows.max() > 1:
+        score *= np.minimum(_rows(low), _rows(high)) >= rules.min_leaf_rows.repeat(counts)
+
+    top = np.maximum.reduceat(score, starts)
+    at_top = (score == top.repeat(counts)).nonzero()[0]
+    first = at_top[at_top.searchsorted(starts)]
+    unsplit = _explained(sums, rules.l1, rules.l2)
+    gain = top - unsplit
+    return cell[first] - cell[starts], low[first], gain * (gain > 1e-6 * unsplit)
 
 
 def grow(
@@ -92,71 +182,51 @@ def grow(
     weight: np.ndarray | int,
     rules: Rules,
     candidates: Callable[[np.ndarray], np.ndarray],
-) -> Nodes:
+) -> tuple[Nodes, np.ndarray]:
     """Grow trees on samples, given as one entry per ``tree`` and ``row`` of ``bins``.
 
-    ``candidates`` takes the trees of the nodes to split and says which inputs each may use.
+    Entries beyond the last ``target`` shape nothing. ``candidates`` takes the trees of the
+    nodes to split and says which inputs each may use. Also returns the leaf of every entry.
     """
-    trees, width = len(rules.max_depth), len(bins.feature)
-    unit = np.bincount(tree, np.abs(target) * weight, trees) / 2**30
+    trees, sampled = len(rules.max_depth), tree[: len(target)]
+    unit = np.bincount(sampled, np.abs(target) * weight, trees) / 2**30
     unit[unit == 0] = 1
-    l1 = np.minimum(rules.l1 / unit, 2**31).astype(np.float32)
-    l2 = np.maximum(rules.l2, 1e-9).astype(np.float32)
-    least = rules.min_leaf_rows.astype(np.uint16)
-    tally = 1 + (weight << 16) + (np.rint(target / unit[tree]).astype(np.int64) * weight << 32)
-
-    node, owner, sums = tree, np.arange(trees), np.zeros(trees, np.int64)
-    np.add.at(sums, node, tally)
-    levels = []
-    while len(owner):
-        slot, gain = np.full(len(owner), LEAF), np.zeros(len(owner))
-        levels.append((owner, np.full(len(owner), len(levels)), slot, sums, gain))
-        is_open = (len(levels) <= rules.max_depth[owner]) & (sums.view(_TALLY)["rows"] >= 2 * least[owner])
-        opened = np.flatnonzero(is_open)
+    tally = _tallies(np.rint(target / unit.take(sampled)).astype(np.int64), weight)
+    in_units = Rules(
+        rules.max_depth,
+        rules.min_leaf_rows.astype(np.uint16),
+        np.minimum(rules.l1 / unit, 2**31).astype(np.float32),
+        np.maximum(rules.l2, 1e-9).astype(np.float32),
+    )
+
+    entries = _Entries(bins, tree, row, tally)
+    owner, sums = np.arange(trees), np.zeros(trees, np.int64)
+    np.add.at(sums, sampled, tally)
+    node_count, levels, splits = 0, [], []
+    while True:
+        levels.append((owner, sums))
+        has_room = _rows(sums) >= 2 * rules.min_leaf_rows[owner]
+        opened = (has_room & (rules.max_depth[owner] >= len(levels))).nonzero()[0]
         if not len(opened):
             break
-        if len(opened) < len(owner):
-            staying = np.flatnonzero(is_open.take(node))
-            node = (np.cumsum(is_open) - 1).take(node.take(staying))
-            row, tally, owner, sums = row.take(staying), tally.take(staying), owner[opened], sums[opened]
-
-        histogram = np.zeros((len(opened), width), np.int64)
-        cells, first_cell = histogram.reshape(-1), node * width
-        for slots in bins.slots:
-            np.add.at(cells, first_cell + slots.take(row), tally)
-        # Taking the node out again at each input's last bin restarts the running sum there.
-        histogram[:, bins.last_slots] -= sums[:, None]
-        np.cumsum(cells, out=cells)
-
-        low, both = histogram.view(_TALLY), sums.view(_TALLY)[:, None]
-        low_total, low_weight, total, mass = (
-            side[name].astype(np.float32) for side in (low, both) for name in ("total", "weight")
-        )
-        penalties, fewest = (l1[owner, None], l2[owner, None]), least[owner, None]
-        score = _explained(low_total, low_weight, *penalties)
-        score += _explained(total - low_total, mass - low_weight, *penalties)
-        # Unsigned, so too few rows on the low side wrap around and fail the comparison as well.
-        roomy = low["rows"] - fewest <= both["rows"] - 2 * fewest
-        score *= roomy & candidates(owner).take(bins.feature, axis=1)
-
-        each = np.arange(len(opened))
-        best = score.argmax(axis=1)
-        unsplit = _explained(total, mass, *penalties)[:, 0]
-        improvement = score[each, best] - unsplit
-        splits = improvement > 1e-6 * unsplit
-        slot[opened[splits]], gain[opened[splits]] = best[splits], improvement[splits]
-
-        if not splits.all():
-            staying = np.flatnonzero(splits.take(node))
-            node, row, tally = node.take(staying), row.take(staying), tally.take(staying)
-        held = bins.slots.take((bins.feature[best] * bins.slots.shape[1]).take(node) + row)
-        node = (2 * np.cumsum(splits) - 2).take(node) + (held > best.take(node))
-        low_sums = histogram[each, best][splits]
-        sums = np.column_stack([low_sums, sums[splits] - low_sums]).reshape(-1)
-        owner = owner[splits].repeat(2)
-
-    owner, depth, slot, sums, gain = map(np.concatenate, zip(*levels))
+        ids, node_count = node_count + opened, node_count + len(owner)
+        owner, sums = owner[opened], sums[opened]
+
+        histogram = entries.histogram(ids, _rows(sums).sum(), node_count)
+        node_rules = Rules(*[rule[owner] for rule in in_units])
+        slot, low, gain = _best_splits(histogram, sums, candidates(owner), bins, node_rules)
+        chosen = gain.nonzero()[0]
+        splits.append((ids[chosen], slot[chosen], gain[chosen]))
+        entries.descend(ids[chosen], slot[chosen], node_count)
+        owner, sums = owner[chosen].repeat(2), (sums - low)[chosen].repeat(2)
+        sums[::2] = low[chosen]
+
+    owner, sums = map(np.concatenate, zip(*levels))
+    depth = np.arange(len(levels)).repeat([len(owners) for owners, _ in levels])
+    slot, gain = np.full(len(owner), LEAF), np.zeros(len(owner))
+    for ids, *split in splits:
+        slot[ids], gain[ids] = split
     total, mass = sums.view(_TALLY)["total"] * unit[owner], sums.view(_TALLY)["weight"]
     shrunk = np.sign(total) * np.maximum(np.abs(total) - rules.l1[owner], 0)
     output = shrunk / np.maximum(mass + rules.l2[owner], 1e-9)
-    return Nodes(owner, depth, slot, output, gain * unit[owner] ** 2)
+    return Nodes(owner, depth, slot, output, gain * unit[owner] ** 2), entries.leaves()

@@ -68,16 +68,19 @@ def series_matrix(series: pa.ListScalar) -> np.ndarray:
 
 
 def deal_out(jobs: DataFrame, size: str, tasks_per_core: int) -> DataFrame:
-    """Spread few but costly rows over the cluster, the largest first so that none is left last.
+    """Spread few but costly rows over the cluster.
 
-    Left alone, Spark would size these tasks by their bytes and merge them into a handful.
+    Left alone, Spark would size these tasks by their bytes and merge them into a handful. With
+    several tasks per core the largest jobs go first, so that none is left to run alone at the
+    end. With a single one, every task gets a mix of sizes.
     """
     spark = jobs.sparkSession
     tasks = max(
         tasks_per_core * spark.sparkContext.defaultParallelism,
         int(spark.conf.get("spark.sql.shuffle.partitions")),
     )
-    return jobs.repartitionByRange(tasks, F.desc(size), ZONE)
+    order = F.desc(size) if tasks_per_core > 1 else F.xxhash64(ZONE, size)
+    return jobs.repartitionByRange(tasks, order, ZONE)
 
 
 def _instants_in_utc(table: pa.Table) -> pa.Table:

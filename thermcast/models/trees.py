@@ -58,18 +58,15 @@ class Trees(NamedTuple):
             np.vstack([np.where(splits, children, own).T, [broken, broken]]).astype(np.intp, "C"),
         )
 
-    def descend(self, x: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-        """The output that each ``row`` of ``x`` reaches from its starting ``node``."""
-        cells, first_cell = x.reshape(-1), row * x.shape[1]
+    def outputs(self, x: np.ndarray) -> np.ndarray:
+        """Every tree's output for every row: a column per tree."""
+        cells, first_cell = x.reshape(-1), np.arange(0, x.size, x.shape[1])[:, None]
+        node = np.tile(self.roots, (len(x), 1))
         while (feature := self.feature.take(node)).max(initial=LEAF) != LEAF:
             is_high = cells.take(first_cell + feature) > self.value.take(node)
-            node = self.children.take(2 * node + is_high)
+            node = self.children.take(node + node + is_high)
         return self.value.take(node)
 
-    def outputs(self, x: np.ndarray) -> np.ndarray:
-        """Every tree's output for every row: a column per tree."""
-        return self.descend(x, np.arange(len(x))[:, None], np.tile(self.roots, (len(x), 1)))
-
 
 def split_importances(feature: np.ndarray, gain: np.ndarray, inputs: int) -> np.ndarray:
     """Each input's share of the error removed by splits; all zero if nothing was split."""

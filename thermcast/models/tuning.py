@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from thermcast.functions.measures import rmse
 from thermcast.models.base import PREDICTED
-from thermcast.models.series import DOUBLES, SeriesModel, deal_out, pack_series, series_matrix
+from thermcast.models.series import SeriesModel, deal_out, pack_series, series_matrix
+from thermcast.operators import trials as pruning
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, expanding_cuts, training_rows
-from thermcast.operators.trials import COMPLETE, FAILED, FIRST_PRUNING_FOLD, MedianRule, Verdict
 from thermcast.session import materialize
 from thermcast.settings import SEARCH_TRIALS, SEED, ZONE
 
@@ -30,6 +30,13 @@ Search = Callable[[SeriesModel, DataFrame, FeatureSet], DataFrame]
 _PARENTS = 3
 _FIRST_REACH = 0.4
 
+# A study's trials. ``point`` places the settings within their ranges, and ``score``, by which
+# the list sorts, is the mean error of a complete trial.
+_TRIALS = (
+    "array<struct<score:double,trial:int,point:array<double>,params:string,"
+    "fold_rmses:array<double>,state:string>>"
+)
+
 
 class Range(NamedTuple):
     """The values a setting may take: whole numbers if both ends are, or ``log``-spaced."""
@@ -59,8 +66,8 @@ def grid_draws(grid: Mapping[str, Sequence], trials: int, seed: int = SEED) -> l
     ]
 
 
-def _is_lowest(score: Column) -> Column:
-    best_first = Window.partitionBy(ZONE).orderBy(score.asc_nulls_last(), "trial")
+def _is_lowest(score: str) -> Column:
+    best_first = Window.partitionBy(ZONE).orderBy(F.asc_nulls_last(score), "trial")
     return F.row_number().over(best_first) == 1
 
 
@@ -88,7 +95,7 @@ def random_search(
         .repartition(ZONE)
         .groupBy(ZONE, "trial", "params")
         .agg(F.expr(mean_over_folds).alias("cv_rmse_mcm"))
-        .withColumn("is_best", _is_lowest(F.col("cv_rmse_mcm")))
+        .withColumn("is_best", _is_lowest("cv_rmse_mcm"))
     )
 
 
@@ -116,40 +123,23 @@ def adaptive_search(
     )
     studies = deal_out(studies, "_size", model.tasks_per_core)
     for wave, first in enumerate(range(1, trials + 1, wave_size)):
-        numbers = F.lit(list(range(first, min(first + wave_size, trials + 1))))
-        reach = _FIRST_REACH / wave if wave else None
-        proposed = studies.withColumn(
-            "_trials", F.concat("_trials", _proposals(model.ranges, numbers, reach, seed))
-        )
+        numbers = range(first, min(first + wave_size, trials + 1))
+        proposals = _proposals(model.ranges, numbers, _FIRST_REACH / wave if wave else None, seed)
+        proposed = studies.withColumn("_trials", F.concat("_trials", proposals))
         studies = materialize(_run_wave(model, proposed))
     return (
         studies.select(ZONE, F.inline("_trials"))
-        .withColumn("is_best", _is_lowest(F.col("score")))
+        .withColumn("is_best", _is_lowest("score"))
         .drop("point", "score")
     )
 
 
-_TRIALS = (
-    "array<struct<score:double,trial:int,point:array<double>,params:string,"
-    "fold_rmses:array<double>,state:string>>"
-)
-_ARROW_TRIALS = pa.list_(
-    pa.struct(
-        {
-            "score": pa.float64(),
-            "trial": pa.int32(),
-            "point": DOUBLES,
-            "params": pa.string(),
-            "fold_rmses": DOUBLES,
-            "state": pa.string(),
-        }
-    )
-)
-
-
-def _proposals(ranges: Mapping[str, Range], numbers: Column, reach: float | None, seed: int) -> Column:
+def _proposals(
+    ranges: Mapping[str, Range], numbers: range, reach: float | None, seed: int
+) -> Column:
     """New trials for a study. Chance comes from hashes, so a retried task draws the same."""
-    parents = F.expr(f"slice(sort_array(filter(_trials, t -> t.score is not null)), 1, {_PARENTS})")
+    complete = F.filter("_trials", lambda trial: trial["score"].isNotNull())
+    parents = F.slice(F.sort_array(complete), 1, _PARENTS)
 
     def chance(*labels: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *labels), F.lit(2**30)) / 2**30
@@ -159,6 +149,7 @@ def _proposals(ranges: Mapping[str, Range], numbers: Column, reach: float | None
             return chance(trial, axis)
         parent = F.get(parents, trial % F.size(parents))["point"]
         moved = F.get(parent, axis) + reach * (chance(trial, axis) - chance(-trial, axis))
+        # A step past either end of a range bounces back.
         return 1 - F.abs(1 - F.abs(moved))
 
     def with_point(trial: Column) -> Column:
@@ -166,51 +157,69 @@ def _proposals(ranges: Mapping[str, Range], numbers: Column, reach: float | None
         return F.struct(trial.alias("trial"), point.alias("point"))
 
     def untried(drawn: Column) -> Column:
-        values = [span.at(drawn["point"][i]).alias(name) for i, (name, span) in enumerate(ranges.items())]
+        point = drawn["point"]
+        values = [span.at(point[i]).alias(name) for i, (name, span) in enumerate(ranges.items())]
         params = F.to_json(F.struct(*values))
-        return F.struct(F.lit(None), drawn["trial"], drawn["point"], params, F.array(), F.lit(None))
+        return F.struct(F.lit(None), drawn["trial"], point, params, F.array(), F.lit(None))
+
+    return F.transform(F.transform(F.lit(list(numbers)), with_point), untried).cast(_TRIALS)
+
+
+class _Study(NamedTuple):
+    """One zone's search, inside the task that runs a wave of it."""
+
+    trials: list[dict]
+    folds: list[dict]
+    days: np.ndarray
+
+    def verdicts(self) -> Iterator[tuple[dict, pruning.Verdict]]:
+        rule = pruning.MedianRule(len(self.folds))
+        return ((trial, rule.judge(trial["fold_rmses"])) for trial in self.trials)
 
-    return F.transform(F.transform(numbers, with_point), untried).cast(_TRIALS)
+    def wanted_fits(self) -> Iterator[tuple[dict, int, np.ndarray]]:
+        """(trial, training rows, days) for the trials that ran out of scores unpruned.
 
+        The early folds come first. The late ones cost the most and are spent on survivors.
+        """
+        for trial, (state, folds_run, _) in self.verdicts():
+            if state == pruning.FAILED:
+                is_on_probation = not folds_run and trial["trial"] > pruning.UNPRUNED_TRIALS
+                last = pruning.FIRST_PRUNING_FOLD if is_on_probation else None
+                for fold in self.folds[folds_run:last]:
+                    cut = fold["train_rows"]
+                    yield trial, cut, self.days[: cut + fold["valid_rows"]]
 
-def _verdicts(trials: list[dict], folds: int) -> list[Verdict]:
-    rule = MedianRule(folds)
-    return [rule.judge(trial["fold_rmses"]) for trial in trials]
+    def judged_trials(self) -> list[dict]:
+        return [
+            {
+                **trial,
+                "state": state,
+                "fold_rmses": trial["fold_rmses"][:folds_run],
+                "score": running if state == pruning.COMPLETE else None,
+            }
+            for trial, (state, folds_run, running) in self.verdicts()
+        ]
 
 
 def _run_wave(model: SeriesModel, studies: DataFrame) -> DataFrame:
-    """Score each study's new trials, fitting only the folds that the median rule asks for.
+    """Score each study's new trials, with the verdicts they would get if run one by one.
 
-    The rule is replayed over the scores so far. Trials that run out of scores get their next
-    fold, all in one batch, until every trial is complete or pruned.
+    The median rule is replayed over the scores so far, and all the fits it still needs are made
+    as one batch, until every trial is complete or pruned.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_trials = batch["_trials"].to_pylist()
-            zones = list(zip(all_trials, batch["_folds"].to_pylist(), map(series_matrix, batch["_series"])))
-            while wanted := [
-                (trial, fold["train_rows"], matrix[: fold["train_rows"] + fold["valid_rows"]])
-                for trials, folds, matrix in zones
-                for trial, verdict in zip(trials, _verdicts(trials, len(folds)))
-                if verdict.state == FAILED
-                for fold in folds[verdict.folds_run : max(verdict.folds_run + 1, FIRST_PRUNING_FOLD)]
-            ]:
+            columns = batch["_trials"].to_pylist(), batch["_folds"].to_pylist()
+            zones = list(map(_Study, *columns, map(series_matrix, batch["_series"])))
+            while wanted := [fit for study in zones for fit in study.wanted_fits()]:
                 fits = model.learn_in_batches(
-                    model.problem(matrix, cut, trial["params"]) for trial, cut, matrix in wanted
+                    model.problem(days, cut, trial["params"]) for trial, cut, days in wanted
                 )
-                for (trial, cut, matrix), learned in zip(wanted, fits):
-                    error = model.apply(learned.arrays, matrix[cut:, :-1]) - matrix[cut:, -1]
+                for (trial, cut, days), learned in zip(wanted, fits):
+                    error = model.apply(learned.arrays, days[cut:, :-1]) - days[cut:, -1]
                     trial["fold_rmses"].append(math.sqrt(np.mean(error * error)))
-            for trials, folds, _ in zones:
-                for trial, (state, folds_run, running) in zip(trials, _verdicts(trials, len(folds))):
-                    trial.update(
-                        state=state,
-                        fold_rmses=trial["fold_rmses"][:folds_run],
-                        score=running if state == COMPLETE else None,
-                    )
-            yield batch.drop_columns(["_trials"]).append_column(
-                "_trials", pa.array(all_trials, _ARROW_TRIALS)
-            )
+            judged = pa.array([study.judged_trials() for study in zones], batch["_trials"].type)
+            yield batch.drop_columns(["_trials"]).append_column("_trials", judged)
 
     return studies.mapInArrow(run, studies.schema.toNullable())
