@@ -47,7 +47,7 @@ def test_without_a_usable_model_nothing_is_written_or_published(spark, odd_wareh
     odd_warehouse.replace(MODEL_FILES, table(spark, MODEL_FILES, [damaged]))
     published = []
     assert run_forecast(odd_warehouse, RUN_AT, outbox=published.append).isEmpty()
-    assert not published and not odd_warehouse.is_written(FORECASTS)
+    assert not published and odd_warehouse.state(FORECASTS).number == 0
 
 
 def test_messages_parse_back_into_their_runs(spark, odd_dir, tmp_path):

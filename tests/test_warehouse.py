@@ -119,7 +119,7 @@ def test_a_job_clears_away_only_its_own_replaced_files(spark, warehouse, monkeyp
         warehouse.replace(FORECASTS, predictions(spark, (1, value, 0)))
     left = set(Path(warehouse.root).glob("forecasts/data-*"))
     assert of_another_run in left and len(left) == 2
-    assert warehouse.unused_folders(FORECASTS) == [str(of_another_run)]
+    assert warehouse.unused_folders(FORECASTS) == [f"{of_another_run.parent}/commit-0000000001", str(of_another_run)]
     assert values(warehouse) == [3.0]
 
 

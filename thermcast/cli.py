@@ -21,11 +21,12 @@ from thermcast.plans import backfill, forecasting, loading, report_tables, sync,
 from thermcast.reports import dashboard, quality
 from thermcast.session import build_session
 from thermcast.sources import schemas
+from thermcast.sources.commits import PERIODS
 from thermcast.sources.database import Database
 from thermcast.sources.outbox import Outbox, folder_outbox
 from thermcast.sources.services import GasService, WeatherService, replay
 from thermcast.sources.tables import stream_table
-from thermcast.sources.warehouse import PERIODS, Warehouse
+from thermcast.sources.warehouse import Warehouse
 from thermcast.streaming import feeds, forecast_runs, listener, payloads
 from thermcast.streaming.runner import wait_for
 
@@ -138,11 +139,16 @@ def _show(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _sync(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Copy changes from or to a relational database."""
-    database = Database(warehouse.spark, **json.loads(options.database.read_text()))
+    """Copy changes from the landing folder, or from or to a relational database."""
+    if options.database:
+        other = Database(warehouse.spark, **json.loads(options.database.read_text()))
+    elif options.landing and options.direction == "pull":
+        other = Warehouse.copy_of(warehouse.spark, options.landing)
+    else:
+        raise SystemExit(f"sync {options.direction} needs --database")
     if options.direction == "pull":
-        return sync.pull(database, warehouse, options.since)
-    return sync.push(warehouse, database, options.since)
+        return sync.pull(other, warehouse, options.since)
+    return sync.push(warehouse, other, options.since)
 
 
 def _positive(text: str) -> int:
@@ -204,7 +210,7 @@ def _parser() -> argparse.ArgumentParser:
 
     own = command(_sync)
     own.add_argument("direction", choices=["pull", "push"])
-    own.add_argument("--database", type=Path, required=True, help="JSON file with the connection settings")
+    own.add_argument("--database", type=Path, help="JSON file with the connection settings")
     own.add_argument("--since", type=datetime.fromisoformat, help="only rows written from this time on")
     return parser
 

@@ -65,7 +65,7 @@ class RandomForest(TreeModel):
             return self.ensemble(saved, inputs)[1].outputs
 
         return (
-            self.evaluate(fitted, rows, feature_set, [ZONE], each_tree, "outputs", "array<double>")
+            self.outputs(fitted, rows, feature_set, [ZONE], each_tree)
             .select(ZONE, "gas_date", F.explode("outputs").alias("output"))
             .groupBy(ZONE, "gas_date")
             .agg(

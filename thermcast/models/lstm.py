@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import functions as F
 
 from thermcast.models.series import Learned, SeriesModel
 from thermcast.operators.sequences import with_windows
@@ -127,7 +128,8 @@ class SequenceModel(SeriesModel):
 
     def samples(self, rows, feature_set, on):
         sequence = [*on, "as_of"] if "as_of" in rows.columns else on
-        return with_windows(rows, sequence, feature_set.inputs, self.context_rows)
+        windows = with_windows(rows, sequence, feature_set.inputs, self.context_rows)
+        return windows.withColumn("inputs", F.flatten("inputs").cast("array<double>"))
 
     def learn(self, problems):
         return (settings._train(x, y) for settings, x, y in problems)

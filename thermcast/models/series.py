@@ -18,7 +18,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,22 +82,15 @@ def deal_out(jobs: DataFrame, size: str, tasks_per_core: int) -> DataFrame:
     return jobs.repartitionByRange(tasks, order, ZONE)
 
 
-def _instants_in_utc(table: pa.Table) -> pa.Table:
-    """Spark hands instants over in the session's time zone, but takes them back only in UTC."""
-    utc = pa.timestamp("us", "UTC")
-    fields = [f.with_type(utc) if getattr(f.type, "tz", None) else f for f in table.schema]
-    return table.cast(pa.schema(fields))
-
-
 def _to_bytes(arrays: Arrays, inputs: Sequence[str]) -> bytes:
     buffer = io.BytesIO()
     np.savez(buffer, input_names=np.array(inputs), **arrays)
     return buffer.getvalue()
 
 
-def saved_arrays(saved: pa.Table, inputs: Sequence[str]) -> Arrays:
+def saved_arrays(saved: pa.StructScalar, inputs: Sequence[str]) -> Arrays:
     """The arrays in a saved ``state``. It holds plain numbers, so loading never runs code."""
-    arrays = dict(np.load(io.BytesIO(saved["state"][0].as_py()), allow_pickle=False))
+    arrays = dict(np.load(io.BytesIO(saved["state"].as_py()), allow_pickle=False))
     trained_on = arrays.pop("input_names").tolist()
     if trained_on != list(inputs):
         raise ValueError(f"the model was trained on {trained_on}")
@@ -125,10 +117,10 @@ class SeriesModel(DemandModel):
         """Predict from what one fit learned."""
 
     def samples(self, rows: DataFrame, feature_set: FeatureSet, on: Sequence[str]) -> DataFrame:
-        """Add ``inputs``: what ``apply`` is given for each row."""
+        """Add ``inputs``: the flat list of numbers that ``apply`` is given for each row."""
         return rows.withColumn("inputs", F.array(*feature_set.inputs).cast("array<double>"))
 
-    def restore(self, saved: pa.Table, inputs: Sequence[str]) -> Scorer:
+    def restore(self, saved: pa.StructScalar, inputs: Sequence[str]) -> Scorer:
         """The scoring function of one fitted or saved row."""
         return partial(self.apply, saved_arrays(saved, inputs))
 
@@ -182,41 +174,55 @@ class SeriesModel(DemandModel):
         )
 
     def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
-        return self.evaluate(fitted, rows, feature_set, on, self.restore, PREDICTED, "double")
+        scored = self.outputs(fitted, rows, feature_set, on, self.restore)
+        return scored.select(*rows.columns, F.col("outputs")[0].alias(PREDICTED))
 
-    def evaluate(
+    def outputs(
         self,
         fitted: DataFrame,
         rows: DataFrame,
         feature_set: FeatureSet,
         on: Sequence[str],
-        restore: Callable[[pa.Table, Sequence[str]], Scorer],
-        name: str,
-        kind: str,
+        restore: Callable[[pa.StructScalar, Sequence[str]], Scorer],
     ) -> DataFrame:
-        """Bring each fit and its rows together, once, and add what it gives for each row.
+        """Add ``outputs``: the one or more values that the matching fit gives for each row.
 
-        A model that cannot be read costs only its own rows.
+        A fit meets its rows as one list, so a large model is neither copied nor decoded per
+        row. One that cannot be read costs only its own rows.
         """
 
-        def score(saved: pa.Table, days: pa.Table) -> pa.Table:
-            if saved.num_rows and days.num_rows:
-                x = pc.list_flatten(days["inputs"], recursive=True).to_numpy()
-                try:
-                    values = restore(saved, feature_set.inputs)(x.reshape(days.num_rows, -1))
-                except Exception as error:
-                    log.warning("zone %s: unusable %s model: %r", days[ZONE][0], self.name, error)
-                else:
-                    column = pa.array(values if values.ndim == 1 else list(values))
-                    finite = np.isfinite(values).reshape(days.num_rows, -1).all(axis=1)
-                    scored = days.drop_columns("inputs").append_column(name, column)
-                    return _instants_in_utc(scored.filter(finite))
-            return pa.table({})
-
-        saved = fitted.select(*on, *[column for column in fitted.columns if column in MODEL_CONTENT])
-        days = self.samples(rows.dropna(subset=list(feature_set.inputs)), feature_set, on)
-        pairs = saved.groupBy(*on).cogroup(days.select(*rows.columns, "inputs").groupBy(*on))
-        return pairs.applyInArrow(score, ddl({**dict(rows.dtypes), name: kind}))
+        def score_one(saved: pa.StructScalar, samples: pa.ListArray) -> pa.Array:
+            try:
+                x = samples.flatten().to_numpy().reshape(len(samples), -1)
+                values = restore(saved, feature_set.inputs)(x).reshape(len(x), -1)
+            except Exception as error:
+                log.warning("zone %s: unusable %s model: %r", saved[ZONE], self.name, error)
+                return pa.nulls(len(samples), DOUBLES)
+            offsets = np.arange(0, values.size + 1, values.shape[1], np.int32)
+            failed = pa.array(~np.isfinite(values).all(axis=1))
+            return pa.ListArray.from_arrays(offsets, values.astype(float).reshape(-1), mask=failed)
+
+        @F.arrow_udf("array<array<double>>")
+        def score(fits: pa.Array, samples: pa.Array) -> pa.Array:
+            scored = [score_one(saved, days.values) for saved, days in zip(fits, samples)]
+            offsets = np.cumsum([0, *map(len, scored)], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(scored))
+
+        content = [name for name in fitted.columns if name in MODEL_CONTENT]
+        days = (
+            self.samples(rows.dropna(subset=list(feature_set.inputs)), feature_set, on)
+            .groupBy(*on)
+            .agg(F.collect_list(F.struct(*rows.columns, "inputs")).alias("_day"))
+        )
+        return (
+            fitted.select(*on, F.struct(ZONE, *content).alias("_saved"))
+            .join(days, list(on))
+            .select("_day", score(F.col("_saved"), F.col("_day.inputs")).alias("outputs"))
+            .select(F.inline(F.arrays_zip("_day", "outputs")))
+            .where("outputs is not null")
+            .select("_day.*", "outputs")
+            .drop("inputs")
+        )
 
     def _jobs(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet) -> DataFrame:
         """Each cut with its zone's series. Cuts at the same row travel with one copy of it."""

@@ -89,10 +89,10 @@ class TreeModel(SeriesModel):
         intercept, trees = self.ensemble(saved, inputs)
         return lambda x: self.combine(intercept, trees.outputs(x))
 
-    def ensemble(self, saved: pa.Table, inputs: Sequence[str]) -> tuple[float, Trees]:
-        if "state" in saved.column_names and saved["state"][0].is_valid:
+    def ensemble(self, saved: pa.StructScalar, inputs: Sequence[str]) -> tuple[float, Trees]:
+        if "state" in saved and saved["state"].is_valid:
             return self._from_arrays(saved_arrays(saved, inputs))
-        listed, intercept = saved["trees"][0].values, saved["intercept"][0].as_py()
+        listed, intercept = saved["trees"].values, saved["intercept"].as_py()
         if listed is None or not len(listed):
             raise ValueError("the model has no trees")
         return np.nan if intercept is None else intercept, Trees.from_lists(listed, inputs)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.functions.dates import lead_days, parse_compact_date
-from thermcast.functions.measures import heating_degree_days, snap_to_zero
+from thermcast.functions.measures import heating_degree_days, once, snap_to_zero
 from thermcast.settings import HDD_BASE_C, ZONE
 
 # The daily gas columns and the item each is taken from.
@@ -46,17 +46,21 @@ def known_days(readings: DataFrame, *columns: str) -> DataFrame:
     return daily_pivot(readings.where(wanted), columns).dropna(subset=list(columns))
 
 
+def with_run_day(weather: DataFrame, name: str) -> DataFrame:
+    """Add the ``run_date`` text as a date. Rows where it is unreadable drop out."""
+    return weather.withColumn(name, once(parse_compact_date("run_date"))).dropna(subset=[name])
+
+
 def _weather_means(weather: DataFrame, day_name: str, *more_keys: Column) -> DataFrame:
-    """Mean temperature and wind per zone and run date. Rows with an unreadable date drop out."""
-    means = weather.groupBy(ZONE, "run_date", *more_keys).agg(
-        F.count("*").alias("location_count"),
-        F.avg("t2m_c").alias("avg_t2m"),
-        F.avg("wind_ms").alias("avg_wind_ms"),
+    return (
+        with_run_day(weather, day_name)
+        .groupBy(ZONE, day_name, *more_keys)
+        .agg(
+            F.count("*").alias("location_count"),
+            F.avg("t2m_c").alias("avg_t2m"),
+            F.avg("wind_ms").alias("avg_wind_ms"),
+        )
     )
-    # Tying the date to an aggregate keeps its filter above the aggregation, so the text is
-    # parsed once per day and not once per stored row.
-    day = F.when(F.col("location_count") > 0, parse_compact_date("run_date"))
-    return means.withColumn(day_name, day).where(f"{day_name} is not null").drop("run_date")
 
 
 def daily_weather(weather: DataFrame, hdd_base: float = HDD_BASE_C) -> DataFrame:

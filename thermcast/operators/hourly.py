@@ -69,9 +69,9 @@ def check_hours(payloads: DataFrame) -> DataFrame:
 
 
 def explode_hourly(payloads: DataFrame) -> DataFrame:
-    """One row per readable hour of each distinct, usable payload. Times stay local."""
+    """One row per readable hour of each usable payload. Times stay local."""
     return (
-        check_hours(payloads.dropDuplicates(["payload_id"]))
+        check_hours(payloads)
         .where("local_time is not null")
         .select(
             "payload_id",
@@ -87,16 +87,20 @@ def explode_hourly(payloads: DataFrame) -> DataFrame:
     )
 
 
+def archive_answers(payloads: DataFrame) -> DataFrame:
+    """The payloads that hold observations, as opposed to forecasts."""
+    return payloads.where("kind = 'archive'")
+
+
 def check_days(payloads: DataFrame) -> DataFrame:
-    """One row per distinct archive payload and local ``day``, hours never mixed across payloads.
+    """One row per payload and local ``day``. The payloads must be distinct.
 
-    What could not be read is kept in a row without a day. Dropping repeats shuffles by payload,
-    so the hours, which are far more numerous, are averaged where they are.
+    What could not be read is kept in a row without a day. Making payloads distinct partitions
+    them by id, so their hours, which are far more numerous, are averaged without a shuffle.
     """
-    archive = payloads.where("kind = 'archive'").dropDuplicates(["payload_id"])
     day = F.col("local_time").cast("date").alias("day")
     return (
-        check_hours(archive)
+        check_hours(payloads)
         .groupBy("payload_id", ZONE, "location", "fetched_at", "reason", day)
         .agg(
             F.count("hour_no").cast("int").alias("hours"),

@@ -76,6 +76,11 @@ def forecast_requests(zones: DataFrame, today: date, days: int = HORIZON_DAYS) -
     return location_requests(zones.withColumns(span), "forecast")
 
 
+def distinct_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload once. Copies are dropped inside each task first, and before any parsing."""
+    return payloads.dropDuplicates(["payload_id"])
+
+
 def _in_order_of_arrival():
     return [F.asc("fetched_at"), F.asc("payload_id")]
 
@@ -85,15 +90,21 @@ def settle_gas_requests(
 ) -> DataFrame:
     """Each request with its ``tries``, its ``outcome`` and the payload that ended it.
 
-    A rate-limited answer leads to the next try; any other ends the request.
+    A rate-limited answer leads to the next try; any other ends the request. That is worked out
+    without the bodies, which are then fetched by id.
     """
-    distinct = payloads.dropDuplicates(["payload_id"])
-    tried = top_rows(distinct, GAS_REQUEST, _in_order_of_arrival(), max_tries, "tries")
+    answers = payloads.select(*GAS_REQUEST, "payload_id", "fetched_at", "http_status").distinct()
     request = Window.partitionBy(*GAS_REQUEST)
     decisive = F.when(~F.col("http_status").eqNullSafe(RATE_LIMITED), F.col("tries"))
     last_used = F.coalesce(F.min(decisive).over(request), F.max("tries").over(request))
-    final = tried.withColumn("_last_used", last_used).where("tries = _last_used")
-    judged = with_gas_answer(final).selectExpr(
+    final = (
+        top_rows(answers, GAS_REQUEST, _in_order_of_arrival(), max_tries, "tries")
+        .withColumn("_last_used", last_used)
+        .where("tries = _last_used")
+        .join(requests, list(GAS_REQUEST), "left_semi")
+    )
+    bodies = distinct_payloads(payloads.where("http_status = 200").select("payload_id", "body"))
+    judged = with_gas_answer(final.join(bodies, "payload_id", "left")).selectExpr(
         *payloads.columns,
         "tries",
         f"""case when http_status = {RATE_LIMITED} then 'rate_limited'
@@ -101,13 +112,14 @@ def settle_gas_requests(
                  when answer is null then 'bad_body'
                  else 'ok' end as outcome""",
     )
-    return requests.join(judged, list(GAS_REQUEST), "left").fillna({"tries": 0, "outcome": "missing"})
+    return _with_unanswered(judged, requests.select(*GAS_REQUEST), payloads)
 
 
 def settle_weather_requests(requests: DataFrame, payloads: DataFrame) -> DataFrame:
     """Each request with its first answer, its ``outcome`` and the ``hours`` received."""
+    requests = requests.select(*WEATHER_REQUEST)
     first = top_rows(payloads, WEATHER_REQUEST, _in_order_of_arrival(), 1, "tries")
-    judged = with_hours(first).selectExpr(
+    judged = with_hours(first.join(requests, list(WEATHER_REQUEST))).selectExpr(
         *payloads.columns,
         "tries",
         """case when http_status is distinct from 200 then 'failed'
@@ -115,6 +127,12 @@ def settle_weather_requests(requests: DataFrame, payloads: DataFrame) -> DataFra
                 else 'ok' end as outcome""",
         "array_size(hours) as hours",
     )
-    return requests.join(judged, list(WEATHER_REQUEST), "left").fillna(
-        {"tries": 0, "outcome": "missing"}
+    return _with_unanswered(judged, requests, payloads)
+
+
+def _with_unanswered(judged: DataFrame, requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    answered = payloads.select(*requests.columns).distinct()
+    missing = requests.join(answered, requests.columns, "left_anti")
+    return judged.unionByName(
+        missing.selectExpr("*", "0 as tries", "'missing' as outcome"), allowMissingColumns=True
     )

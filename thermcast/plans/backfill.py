@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.operators import requests
 from thermcast.operators.upsert import upsert_effects
-from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load
+from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load_distinct
 from thermcast.session import concurrently, materialize
 from thermcast.settings import HORIZON_DAYS, ZONE
 from thermcast.sources.schemas import WEATHER_PAYLOADS, ZONES, TableSpec
@@ -66,20 +66,22 @@ def backfill(
     """
     zones = warehouse.read(ZONES)
     ranges = requests.backfill_ranges(zones, today, start, end)
-    gas = _load_answers(warehouse, GAS_FEED, fetch_gas(ranges, gas_service), zones)
-    weather = _load_answers(warehouse, WEATHER_FEED, fetch_weather(ranges, weather_service), zones)
-    return gas.unionByName(weather)
+    fetches = [fetch_gas(ranges, gas_service), fetch_weather(ranges, weather_service)]
+    gas, weather = concurrently(warehouse.spark, [partial(materialize, rows) for rows in fetches])
+    gas_account = _load_answers(warehouse, GAS_FEED, gas, zones)
+    return gas_account.unionByName(_load_answers(warehouse, WEATHER_FEED, weather, zones))
 
 
-def _load_answers(warehouse: Warehouse, feed: Feed, settled: DataFrame, zones: DataFrame) -> DataFrame:
-    settled = materialize(settled)
+def _load_answers(
+    warehouse: Warehouse, feed: Feed, settled: DataFrame, zones: DataFrame
+) -> DataFrame:
     failed = settled.where("outcome != 'ok'")
     bodies = settled.where("outcome = 'ok'").select(*feed.payloads.columns)
     before = warehouse.read_or_empty(feed.table)
     offered, _ = concurrently(
         warehouse.spark,
         [
-            lambda: load(warehouse, feed, bodies),
+            lambda: load_distinct(warehouse, feed, bodies),
             lambda: warehouse.replace(FAILED_REQUESTS[feed.name], failed),
         ],
     )

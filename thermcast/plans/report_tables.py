@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,97 +13,165 @@ from pyspark.sql import functions as F
 from thermcast.reports import dashboard
 from thermcast.session import concurrently
 from thermcast.settings import ZONE
-from thermcast.sources import schemas
-from thermcast.sources.schemas import TableSpec
+from thermcast.sources.commits import Commit
+from thermcast.sources.schemas import (
+    EVALUATIONS,
+    FORECASTS,
+    GAS_READINGS,
+    OUTAGES,
+    STORED_TABLES,
+    WEATHER,
+    ZONES,
+    TableSpec,
+)
 from thermcast.sources.warehouse import Warehouse
 
 
 class Report(NamedTuple):
     """A report's table, and the measure by which its content is summed up."""
 
-    table: TableSpec
+    name: str
     measure: str
-
-
-def _report(name: str, measure: str, columns: str) -> tuple[str, Report]:
-    return name, Report(TableSpec.flat(f"report_{name}", f"zone_id bigint, {columns}"), measure)
-
-
-_PREDICTION = "forecast_date date, model_name string, forecast_demand_mcm double, hdd double, avg_wind_ms double"
-
-REPORTS = dict(
-    [
-        _report("actuals_and_forecasts", "value_mcm", "gas_date date, series string, value_mcm double"),
-        _report("latest_forecasts", "forecast_demand_mcm", f"{_PREDICTION}, created_at timestamp"),
-        _report("outlook", "forecast_demand_mcm", f"{_PREDICTION}, row_no int"),
-        _report(
-            "active_outages",
-            "unavailable_capacity",
-            """notice_id string, event_status string, unavailable_capacity double,
-            event_start timestamp_ntz, event_stop timestamp_ntz, affected_asset_name string,
-            remarks string, capacity_rank int""",
-        ),
-        _report(
-            "supply_vs_demand",
-            "supply_mcm",
-            "gas_date date, demand_mcm double, supply_mcm double, linepack double",
-        ),
-        _report("hdd_vs_demand", "demand_mcm", "gas_date date, avg_t2m double, demand_mcm double, hdd double"),
-        _report(
-            "hdd_trend_line",
-            "trend_mcm",
-            "point_no int, hdd double, trend_mcm double, slope double, intercept double",
-        ),
-        _report(
-            "latest_evaluation",
-            "rmse_mcm",
-            """model string, rmse_mcm double, mae_mcm double, mape_pct double,
-            trained_at timestamp, train_rows int, test_rows int""",
-        ),
-        _report(
-            "kpi_summary",
-            "linear_mcm",
-            """forecast_date date, run_at string, linear_mcm double, linear_hdd double,
-            linear_wind_ms double, gbm_mcm double, gbm_hdd double, gbm_wind_ms double,
-            umm_count bigint, umm_capacity_unavailable double, severity string""",
-        ),
-    ]
+    columns: str
+    dated_by: str | None = None
+
+    @property
+    def table(self) -> TableSpec:
+        schema = f"zone_id bigint, {self.columns}"
+        return TableSpec.flat(f"report_{self.name}", schema, dated_by=self.dated_by)
+
+
+_PREDICTION = """forecast_date date, model_name string, forecast_demand_mcm double, hdd double,
+    avg_wind_ms double"""
+
+_REPORTS = (
+    Report("actuals_and_forecasts", "value_mcm", "gas_date date, series string, value_mcm double"),
+    Report("latest_forecasts", "forecast_demand_mcm", f"{_PREDICTION}, created_at timestamp"),
+    Report("outlook", "forecast_demand_mcm", f"{_PREDICTION}, row_no int"),
+    Report(
+        "active_outages",
+        "unavailable_capacity",
+        """notice_id string, event_status string, unavailable_capacity double,
+        event_start timestamp_ntz, event_stop timestamp_ntz, affected_asset_name string,
+        remarks string, capacity_rank int""",
+    ),
+    Report(
+        "supply_vs_demand",
+        "supply_mcm",
+        "gas_date date, demand_mcm double, supply_mcm double, linepack double",
+    ),
+    Report(
+        "hdd_vs_demand",
+        "demand_mcm",
+        "gas_date date, avg_t2m double, demand_mcm double, hdd double",
+        dated_by="gas_date",
+    ),
+    Report(
+        "hdd_trend_line",
+        "trend_mcm",
+        "point_no int, hdd double, trend_mcm double, slope double, intercept double",
+    ),
+    Report(
+        "latest_evaluation",
+        "rmse_mcm",
+        """model string, rmse_mcm double, mae_mcm double, mape_pct double, trained_at timestamp,
+        train_rows int, test_rows int""",
+    ),
+    Report(
+        "kpi_summary",
+        "linear_mcm",
+        """forecast_date date, run_at string, linear_mcm double, linear_hdd double,
+        linear_wind_ms double, gbm_mcm double, gbm_hdd double, gbm_wind_ms double,
+        umm_count bigint, umm_capacity_unavailable double, severity string""",
+    ),
 )
+REPORTS = {report.name: report for report in _REPORTS}
 
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(REPORTS[name].table)
 
 
-def refresh_reports(warehouse: Warehouse, today: date) -> None:
-    """Replace every report with one computed from a single view of the stored tables."""
-    readings, weather, outages, forecasts, evaluations = map(warehouse.read, schemas.STORED_TABLES)
-
-    def write(name: str, rows: DataFrame) -> None:
-        warehouse.replace(REPORTS[name].table, rows)
-
-    def write_scatter_then_trend() -> None:
-        write("hdd_vs_demand", dashboard.hdd_vs_demand(readings, weather))
-        write("hdd_trend_line", dashboard.hdd_trend_line(read_report(warehouse, "hdd_vs_demand")))
-
-    independent = {
-        "actuals_and_forecasts": dashboard.actuals_and_forecasts(readings, forecasts, today),
-        "latest_forecasts": dashboard.latest_forecasts(forecasts),
-        "outlook": dashboard.outlook(forecasts, today),
-        "active_outages": dashboard.active_outages(outages),
-        "supply_vs_demand": dashboard.supply_vs_demand(readings, today),
-        "latest_evaluation": dashboard.latest_evaluation(evaluations),
-        "kpi_summary": dashboard.kpi_summary(warehouse.read(schemas.ZONES), forecasts, outages),
-    }
-    writes = [partial(write, name, rows) for name, rows in independent.items()]
-    concurrently(warehouse.spark, [write_scatter_then_trend, *writes])
+class ReportWriter:
+    """Refreshes the report tables again and again, doing only what has become necessary.
+
+    The first refresh writes everything. Later ones skip a report whose tables have not been
+    written since, and redo the one that spans all history only for the periods that were.
+    A table that is still read from the seed folder has no commits, so it always counts as changed.
+    """
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse = warehouse
+        self._seen: dict[str, Commit] = {}
+        self._seen_on: date | None = None
+
+    def refresh(self, today: date) -> None:
+        states = {spec.name: self._warehouse.state(spec) for spec in (*STORED_TABLES, ZONES)}
+
+        def is_stale(*sources: TableSpec) -> bool:
+            changed = any(states[spec.name] != self._seen.get(spec.name) for spec in sources)
+            return changed or today != self._seen_on
+
+        def dated(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+            return partial(report, today=today)
+
+        panels = {
+            "actuals_and_forecasts": (dated(dashboard.actuals_and_forecasts), GAS_READINGS, FORECASTS),
+            "latest_forecasts": (dashboard.latest_forecasts, FORECASTS),
+            "outlook": (dated(dashboard.outlook), FORECASTS),
+            "active_outages": (dashboard.active_outages, OUTAGES),
+            "supply_vs_demand": (dated(dashboard.supply_vs_demand), GAS_READINGS),
+            "latest_evaluation": (dashboard.latest_evaluation, EVALUATIONS),
+            "kpi_summary": (dashboard.kpi_summary, ZONES, FORECASTS, OUTAGES),
+        }
+        writes = [
+            partial(self._write_panel, name, report, sources, today)
+            for name, (report, *sources) in panels.items()
+            if is_stale(*sources)
+        ]
+        concurrently(self._warehouse.spark, [partial(self._write_scatter, states), *writes])
+        self._seen = {name: state for name, state in states.items() if state.number}
+        self._seen_on = today
+
+    def _write_panel(
+        self, name: str, report: Callable[..., DataFrame], sources: list[TableSpec], today: date
+    ) -> None:
+        tables = [
+            self._recent_readings(today) if spec is GAS_READINGS else self._warehouse.read(spec)
+            for spec in sources
+        ]
+        self._warehouse.replace(REPORTS[name].table, report(*tables))
+
+    def _recent_readings(self, today: date) -> DataFrame:
+        """No panel looks further back than the demand chart, so older periods are not opened."""
+        first_day = today - timedelta(days=dashboard.DEMAND_CHART_DAYS)
+        stored_days = self._warehouse.state(GAS_READINGS).days_changed_since(None)
+        return self._warehouse.read(GAS_READINGS, [day for day in stored_days if day >= first_day])
+
+    def _write_scatter(self, states: dict[str, Commit]) -> None:
+        warehouse, sources = self._warehouse, (GAS_READINGS, WEATHER)
+        scatter, trend = REPORTS["hdd_vs_demand"].table, REPORTS["hdd_trend_line"].table
+        if all(spec.name in self._seen for spec in sources):
+            gas, weather = (
+                states[spec.name].days_changed_since(self._seen[spec.name]) for spec in sources
+            )
+            days = warehouse.state(scatter).whole_periods(gas | weather)
+            if not days:
+                return
+            rows = dashboard.hdd_vs_demand(*[warehouse.read(spec, days) for spec in sources])
+            warehouse.replace(scatter, rows.where(F.col("gas_date").isin(days)), days)
+        else:
+            warehouse.replace(scatter, dashboard.hdd_vs_demand(*map(warehouse.read, sources)))
+        warehouse.replace(trend, dashboard.hdd_trend_line(warehouse.read(scatter)))
 
 
 def report_totals(warehouse: Warehouse) -> DataFrame:
     """Per report and zone, the rows written and the total of its measure: a check on a refresh."""
     measures = [
-        warehouse.read(table).select(F.lit(name).alias("report"), ZONE, F.col(measure).alias("measure"))
-        for name, (table, measure) in REPORTS.items()
+        warehouse.read(report.table).select(
+            F.lit(report.name).alias("report"), ZONE, F.col(report.measure).alias("measure")
+        )
+        for report in _REPORTS
     ]
     return (
         reduce(DataFrame.unionByName, measures)

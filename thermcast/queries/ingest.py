@@ -43,14 +43,18 @@ def read_weather_payloads(spark: SparkSession, data_dir: str, today: date = TODA
     )
 
 
+def _checked(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    return feed.check(feed.to_load(read_table(spark, data_dir, feed.payloads)))
+
+
 def flatten_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid record of the landed gas answers, as a typed reading."""
-    return publications.valid_readings(publications.check_records(read_table(spark, data_dir, GAS_PAYLOADS)))
+    return publications.valid_readings(_checked(spark, data_dir, GAS_FEED))
 
 
 def _quarantine(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.copy_of(spark, data_dir)
-    warehouse.replace(feed.quarantine, feed.rejected(feed.check(warehouse.read(feed.payloads))))
+    warehouse.replace(feed.quarantine, feed.rejected(_checked(spark, data_dir, feed)))
     return warehouse.read(feed.quarantine).drop("fetched_at")
 
 
@@ -66,12 +70,13 @@ def rejected_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed weather answers as one row per location and hour."""
-    return hourly.explode_hourly(read_table(spark, data_dir, WEATHER_PAYLOADS))
+    payloads = read_table(spark, data_dir, WEATHER_PAYLOADS)
+    return hourly.explode_hourly(requests.distinct_payloads(payloads))
 
 
 def hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed archive answers as daily observations."""
-    return hourly.observations(hourly.check_days(read_table(spark, data_dir, WEATHER_PAYLOADS)))
+    return hourly.observations(_checked(spark, data_dir, WEATHER_FEED))
 
 
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -19,13 +19,16 @@ from thermcast.settings import HDD_BASE_C, ZONE
 READING_LABELS = {"demand_mcm": "Actual", "ngt_forecast_mcm": "NGT Forecast"}
 MODEL_LABELS = {"linear": "Linear Model", "gbm": "GBM Model"}
 
+DEMAND_CHART_DAYS = 60
+SUPPLY_CHART_DAYS = 30
+
 
 def _readings_since(readings: DataFrame, first_day: date) -> DataFrame:
     return readings.where(F.col("applicable_at") >= midnight(first_day))
 
 
 def actuals_and_forecasts(
-    readings: DataFrame, forecasts: DataFrame, today: date, days: int = 60
+    readings: DataFrame, forecasts: DataFrame, today: date, days: int = DEMAND_CHART_DAYS
 ) -> DataFrame:
     """Recent demand, the operator's forecast and every model's forecast as one long series."""
     first_day = today - timedelta(days=days)
@@ -45,7 +48,7 @@ def actuals_and_forecasts(
     return published.unionByName(predicted)
 
 
-def supply_vs_demand(readings: DataFrame, today: date, days: int = 30) -> DataFrame:
+def supply_vs_demand(readings: DataFrame, today: date, days: int = SUPPLY_CHART_DAYS) -> DataFrame:
     """Recent daily demand, supply and linepack."""
     recent = _readings_since(readings, today - timedelta(days=days))
     return daily_pivot(recent, ["demand_mcm", "supply_mcm", "linepack"])

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,17 @@ from pyspark.sql import DataFrame, SparkSession
 from thermcast.sources.folders import Folder, OwnFolder
 
 PERIOD = "period"
+UNDATED = "undated"
+
+# The first day of the partition that a day falls into.
+PERIODS: dict[str, Callable[[date], date]] = {
+    "month": lambda day: day.replace(day=1),
+    "week": lambda day: day - timedelta(days=day.weekday()),
+    "day": lambda day: day,
+}
+
+# None stands for rows without a date.
+Days = Collection[date | None]
 
 # How long replaced files stay readable, so that queries already running can finish.
 GRACE_SECONDS = 6 * 3600
@@ -26,6 +39,11 @@ GRACE_SECONDS = 6 * 3600
 _LISTING = "table.json"
 
 
+def _first_day(partition: str) -> date | None:
+    name = partition.rpartition("=")[2]
+    return None if name == UNDATED else date.fromisoformat(name)
+
+
 class Commit(NamedTuple):
     """A state of a table. Number 0 stands for a table that has never been written."""
 
@@ -33,8 +51,30 @@ class Commit(NamedTuple):
     period: str
     partitions: list[str]
 
-    def data_folders(self) -> set[str]:
-        return {partition.partition("/")[0] for partition in self.partitions}
+    @property
+    def name(self) -> str:
+        return f"commit-{self.number:010d}"
+
+    def folders(self) -> set[str]:
+        """The folders that a reader of this state needs."""
+        return {self.name, *(partition.partition("/")[0] for partition in self.partitions)}
+
+    def holding(self, days: Days) -> list[str]:
+        """The partitions into which any of ``days`` falls."""
+        starts = {day and PERIODS[self.period](day) for day in days}
+        return [partition for partition in self.partitions if _first_day(partition) in starts]
+
+    def whole_periods(self, days: Days) -> set[date]:
+        """``days`` and all other days of their periods."""
+        start_of = PERIODS[self.period]
+        starts = {start_of(day) for day in days if day}
+        nearby = {min(start.toordinal() + step, date.max.toordinal()) for start in starts for step in range(31)}
+        return {day for day in map(date.fromordinal, nearby) if start_of(day) in starts}
+
+    def days_changed_since(self, earlier: Commit | None) -> set[date]:
+        """The days of all periods that were written since; without an earlier state, of all."""
+        changed = set(self.partitions) ^ set(earlier.partitions if earlier else ())
+        return self.whole_periods(set(map(_first_day, changed)))
 
 
 class Overtaken(RuntimeError):
@@ -68,22 +108,22 @@ class TableFolder:
         written = [f"{data.name}/{name}" for name in data.names(f"{PERIOD}=*")]
         commit = Commit(base.number + 1, base.period, kept + written)
         draft.write_text(_LISTING, json.dumps(commit._asdict(), indent=1))
-        if not draft.claim(f"commit-{commit.number:010d}"):
+        if self.current() != base or not draft.claim(commit.name):
             draft.discard()
             data.discard()
             raise Overtaken(self.uri)
-        self._own.append(data)
+        self._own += [data, draft]
         self._tidy(commit)
 
     def unused_folders(self) -> list[str]:
-        names = self._folder.names("data-*")
-        return [f"{self.uri}/{name}" for name in sorted(set(names) - self.current().data_folders())]
+        unused = set(self._folder.names("*-*")) - self.current().folders()
+        return [f"{self.uri}/{name}" for name in sorted(unused)]
 
     def _tidy(self, commit: Commit) -> None:
-        """Keep a long-running job from filling the store with its own replaced files."""
-        now, in_use = time.monotonic(), commit.data_folders()
-        for data in [data for data in self._own if data.name not in in_use]:
-            if now - self._unused_since.setdefault(data.name, now) >= GRACE_SECONDS:
-                data.discard()
-                self._own.remove(data)
-                del self._unused_since[data.name]
+        """Keep a long-running job from filling the store with what it has itself replaced."""
+        now, in_use = time.monotonic(), commit.folders()
+        for folder in [folder for folder in self._own if folder.name not in in_use]:
+            if now - self._unused_since.setdefault(folder.name, now) >= GRACE_SECONDS:
+                folder.discard()
+                self._own.remove(folder)
+                del self._unused_since[folder.name]

@@ -57,6 +57,8 @@ class OwnFolder(Folder):
         if self._parent.has(f"{name}/{self.name}"):
             self.uri = f"{self._parent.uri}/{name}/{self.name}"
             return False
+        if renamed:
+            self.name, self.uri = name, f"{self._parent.uri}/{name}"
         return renamed
 
     def discard(self) -> None:

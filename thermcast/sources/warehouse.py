@@ -3,28 +3,18 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Collection, Iterable
-from datetime import date, timedelta
+from collections.abc import Callable, Iterable
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.session import scratch_folder
-from thermcast.sources.commits import PERIOD, Commit, Overtaken, TableFolder
+from thermcast.sources.commits import PERIOD, PERIODS, UNDATED, Commit, Days, Overtaken, TableFolder
 from thermcast.sources.schemas import TableSpec, ddl
 from thermcast.sources.tables import empty_table, has_table, read_table
 
-Days = Collection[date | None]
-
-# The first day of the partition that a day falls into.
-PERIODS: dict[str, Callable[[date], date]] = {
-    "month": lambda day: day.replace(day=1),
-    "week": lambda day: day - timedelta(days=day.weekday()),
-    "day": lambda day: day,
-}
-_UNDATED = "undated"
-
 # An upsert whose keys measure less than this broadcasts them instead of shuffling the table.
 BROADCAST_KEY_BYTES = 16 * 2**20
 
@@ -38,10 +28,10 @@ def distinct_days(rows: DataFrame, day: Column | str) -> set[date | None]:
 
 def _again_if_overtaken(write: Callable) -> Callable:
     @functools.wraps(write)
-    def attempt(*arguments):
+    def attempt(*arguments, **options):
         for attempts_left in reversed(range(_WRITE_ATTEMPTS)):
             try:
-                return write(*arguments)
+                return write(*arguments, **options)
             except Overtaken:
                 if not attempts_left:
                     raise
@@ -81,28 +71,32 @@ class Warehouse:
         """A private, writable copy of the tables in ``seed``, kept in the shared folder."""
         return cls(spark, scratch_folder(spark), seed, unseeded)
 
-    def is_written(self, spec: TableSpec) -> bool:
-        return self._folder(spec).current().number > 0
+    def state(self, spec: TableSpec) -> Commit:
+        """The table's current commit, by which a job can tell what has changed since."""
+        return self._folder(spec).current()
+
+    def has(self, spec: TableSpec) -> bool:
+        return self.state(spec).number > 0 or self._is_seeded(spec)
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """The table as it is now, or only the partitions that hold some ``days``."""
-        commit = self._folder(spec).current()
+        commit = self.state(spec)
         if not (commit.number or spec.optional or self._is_seeded(spec)):
             raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
         return self._stored(spec, commit, days).drop(*spec.lineage)
 
     def read_or_empty(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         """As ``read``, but with the lineage columns, and empty if the table does not exist yet."""
-        return self._stored(spec, self._folder(spec).current(), days)
+        return self._stored(spec, self.state(spec), days)
 
     @_again_if_overtaken
-    def upsert(self, spec: TableSpec, rows: DataFrame, /) -> None:
+    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Merge ``rows`` in by key, creating the table if need be.
 
         Only the periods that ``rows`` touch are read and rewritten. ``rows`` are scanned more
         than once, so materialise them first if they are costly.
         """
-        base = self._folder(spec).current()
+        base = self.state(spec)
         key_bytes = dict(rows.groupBy(spec.row_date()).agg(F.sum(spec.key_bytes())).collect())
         if base.number and not key_bytes:
             return
@@ -117,27 +111,27 @@ class Warehouse:
                 merged = untouched.unionByName(_grouped(winners))
             else:
                 merged = _grouped(untouched.unionByName(winners))
-        replaced = set(_partitions_holding(base, key_bytes))
-        self._folder(spec).commit(base, merged, [p for p in base.partitions if p not in replaced])
+        self._folder(spec).commit(base, merged, _outside(base, key_bytes))
 
     @_again_if_overtaken
-    def append(self, spec: TableSpec, rows: DataFrame, /) -> None:
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add ``rows`` without merging, and without rewriting a stored file."""
-        base = self._folder(spec).current()
+        base = self.state(spec)
         if not base.number:
             rows = self._stored(spec, base).unionByName(spec.conform(rows))
         self._folder(spec).commit(base, _laid_out(spec, base, rows), base.partitions)
 
     @_again_if_overtaken
-    def replace(self, spec: TableSpec, rows: DataFrame, /) -> None:
-        """Make ``rows`` the whole table."""
-        base = self._folder(spec).current()
-        self._folder(spec).commit(base, _laid_out(spec, base, rows), [])
+    def replace(self, spec: TableSpec, rows: DataFrame, days: Days | None = None) -> None:
+        """Make ``rows`` the whole table, or the whole of the periods that hold some ``days``."""
+        base = self.state(spec)
+        kept = [] if days is None else _outside(base, days)
+        self._folder(spec).commit(base, _laid_out(spec, base, rows), kept)
 
     @_again_if_overtaken
-    def rewrite(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame], /) -> None:
+    def rewrite(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table by a function of itself, without undoing another job's write."""
-        base = self._folder(spec).current()
+        base = self.state(spec)
         self._folder(spec).commit(base, _laid_out(spec, base, change(self._stored(spec, base))), [])
 
     def unused_folders(self, spec: TableSpec) -> list[str]:
@@ -158,21 +152,20 @@ class Warehouse:
     def _stored(self, spec: TableSpec, commit: Commit, days: Days | None = None) -> DataFrame:
         if not commit.number and self._is_seeded(spec):
             return spec.conform(read_table(self.spark, self._seed, spec))
-        partitions = commit.partitions if days is None else _partitions_holding(commit, days)
+        partitions = commit.partitions if days is None else commit.holding(days)
         if not partitions:
             return spec.conform(empty_table(self.spark, spec))
         paths = [f"{self._folder(spec).uri}/{partition}" for partition in partitions]
         return self.spark.read.schema(ddl(spec.stored_columns)).parquet(*paths)
 
 
-def _partitions_holding(commit: Commit, days: Days) -> list[str]:
-    periods = {str(PERIODS[commit.period](day)) if day else _UNDATED for day in days}
-    return [path for path in commit.partitions if path.rpartition("=")[2] in periods]
+def _outside(commit: Commit, days: Days) -> list[str]:
+    return sorted(set(commit.partitions) - set(commit.holding(days)))
 
 
 def _with_period(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
     start = spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
-    return spec.conform(rows).withColumn(PERIOD, F.coalesce(start.cast("string"), F.lit(_UNDATED)))
+    return spec.conform(rows).withColumn(PERIOD, F.coalesce(start.cast("string"), F.lit(UNDATED)))
 
 
 def _grouped(rows: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermcast.functions.dates import utc_now
-from thermcast.plans.report_tables import refresh_reports
+from thermcast.plans.report_tables import ReportWriter
 from thermcast.reports.accuracy import forecast_changes
 from thermcast.session import materialize
 from thermcast.settings import REFRESH_SECONDS, ZONE
@@ -40,10 +40,11 @@ def keep_reports_current(
     A stream only fires on new rows, but the reports also age with the other tables and the
     date. So a clock is mixed in, whose ticks carry no zone and are dropped again.
     """
+    writer = ReportWriter(warehouse)
 
     def apply(batch: DataFrame) -> None:
         warehouse.upsert(FORECASTS, batch.where(f"{ZONE} is not null"))
-        refresh_reports(warehouse, today())
+        writer.refresh(today())
 
     clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
     return start(warehouse, "reports", runs.unionByName(FORECAST_RUNS.conform(clock)), apply, every_seconds)
@@ -52,7 +53,7 @@ def keep_reports_current(
 def catch_up_reports(warehouse: Warehouse, runs: DataFrame, today: date) -> None:
     """Merge the runs that have arrived since the last call, then refresh the reports once."""
     start(warehouse, "merge_runs", runs, partial(warehouse.upsert, FORECASTS)).awaitTermination()
-    refresh_reports(warehouse, today)
+    ReportWriter(warehouse).refresh(today)
 
 
 def track_forecast_changes(
