@@ -11,7 +11,14 @@ from thermcast.sources.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark():
     """A session far from UTC, so that any reliance on the session's time zone shows."""
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Pacific/Chatham"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+        # On tables this small, planning and compiling take longer than running.
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
+    }
     session = build_session("thermcast tests", "local[*]", settings, memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -17,7 +17,9 @@ def utc(*parts):
 
 def table(spark, spec, rows):
     """A DataFrame in a table's layout, from tuples or from dicts that may omit columns."""
-    full = [[row.get(name) for name in spec.columns] if isinstance(row, dict) else row for row in rows]
+    full = [
+        [row.get(name) for name in spec.columns] if isinstance(row, dict) else row for row in rows
+    ]
     return spark.createDataFrame(full, ddl(spec.columns)).coalesce(2)
 
 
@@ -39,7 +41,9 @@ def run_sql(folder, statement):
 
 
 def _in_order(rows):
-    exact = [c for c in rows.columns if not (pa.types.is_floating(c.type) or pa.types.is_nested(c.type))]
+    exact = [
+        c for c in rows.columns if not (pa.types.is_floating(c.type) or pa.types.is_nested(c.type))
+    ]
     loose = [pc.round(c, 6) for c in rows.columns if pa.types.is_floating(c.type)]
     keys = pa.table({str(i): column for i, column in enumerate(exact + loose)})
     return rows.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
@@ -47,7 +51,9 @@ def _in_order(rows):
 
 def assert_same_rows(actual, expected):
     """Same columns and rows, in any row order, up to floating-point noise."""
-    actual, expected = (_in_order(r if isinstance(r, pa.Table) else r.toArrow()) for r in (actual, expected))
+    actual, expected = (
+        _in_order(r if isinstance(r, pa.Table) else r.toArrow()) for r in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name, got, wanted in zip(actual.column_names, actual.columns, expected.columns):

@@ -49,18 +49,32 @@ def _history():
             if zone == 4:
                 cold, wind, values = 20.0, 4.0, dict.fromkeys(values, 12.3)
             if zone == 5:
-                values = {item: None if chance.random() < 0.1 else value for item, value in values.items()}
+                values = {
+                    item: None if chance.random() < 0.1 else value for item, value in values.items()
+                }
                 if offset < -145 or -30 < offset < -12:
                     del values["linepack"]
                 if offset == -9:
                     values["actual_demand"] = 0.0
                 if offset in (-70, -69):
                     values = {"Actual_Demand": 1.0} if offset == -70 else {}
-            readings += [(zone, at(offset), item, value, "mcm/d", WRITTEN) for item, value in values.items()]
+            readings += [
+                (zone, at(offset), item, value, "mcm/d", WRITTEN) for item, value in values.items()
+            ]
             if zone != 5 or offset % 40:
                 blank = zone == 5 and offset == -55
                 weather += [
-                    (zone, compact(offset), place, 0, None if blank else cold + shift, wind, 0.0, None, WRITTEN)
+                    (
+                        zone,
+                        compact(offset),
+                        place,
+                        0,
+                        None if blank else cold + shift,
+                        wind,
+                        0.0,
+                        None,
+                        WRITTEN,
+                    )
                     for place, shift in (("north", -1.5), ("Süd ", 1.5))
                 ]
     return readings, weather
@@ -81,7 +95,17 @@ def gas_readings():
 def weather():
     def run(zone, offset, steps, warmth=4.0):
         return [
-            (zone, compact(offset), "north", step, warmth and warmth + step / 50, 3.25, None, 1000.0, WRITTEN)
+            (
+                zone,
+                compact(offset),
+                "north",
+                step,
+                warmth and warmth + step / 50,
+                3.25,
+                None,
+                1000.0,
+                WRITTEN,
+            )
             for step in steps
         ]
 
@@ -97,7 +121,11 @@ def weather():
         *run(4, -1, [23, 24, 47, 48]),
         *run(5, 0, [24, 72]),
         *run(5, 0, [96], None),
-        *[(1, text, "north", step, 1.0, 1.0, None, None, WRITTEN) for text in unreadable for step in (0, 24)],
+        *[
+            (1, text, "north", step, 1.0, 1.0, None, None, WRITTEN)
+            for text in unreadable
+            for step in (0, 24)
+        ],
     ]
 
 
@@ -121,15 +149,49 @@ def gas_body(*records, publication="PUBOB637"):
 
 def gas_payloads():
     known, other = str(day(-5)), str(day(-6))
-    values = [" 12.50 ", 0, "-1e+2", ".5", "5.", "+7", "", "n/a", "NaN", "Infinity", "1,5", "1e999", "5d", None]
-    dates = ["", None, "2025-02-30", "14/02/2025", "2025-2-3", f"{known}T24:00:00", f"{known}T06:00", f"{known}\n"]
+    values = [
+        " 12.50 ",
+        0,
+        "-1e+2",
+        ".5",
+        "5.",
+        "+7",
+        "",
+        "n/a",
+        "NaN",
+        "Infinity",
+        "1,5",
+        "1e999",
+        "5d",
+        None,
+    ]
+    dates = [
+        "",
+        None,
+        "2025-02-30",
+        "14/02/2025",
+        "2025-2-3",
+        f"{known}T24:00:00",
+        f"{known}T06:00",
+        f"{known}\n",
+    ]
     nested = [
         None,
         {"publications": None},
         {"publications": [None, {"applicableFor": f"{known}T06:30:00", "value": 2}]},
         {"publicationId": "pubob637", "publications": [{"applicableFor": known, "value": 3}, {}]},
     ]
-    broken = [None, "", "null", "{}", "[] []", "[1]", '[{"publications": 5}]', "<html>", gas_body((known, 1))[:-9]]
+    broken = [
+        None,
+        "",
+        "null",
+        "{}",
+        "[] []",
+        "[1]",
+        '[{"publications": 5}]',
+        "<html>",
+        gas_body((known, 1))[:-9],
+    ]
     february, january, december = (
         (date(2025, 2, 1), day(-1)),
         (date(2025, 1, 1), date(2025, 1, 31)),
@@ -137,7 +199,13 @@ def gas_payloads():
     )
     rows = [
         (1, *february, 429, EARLIER, "slow down"),
-        (1, *february, 200, WRITTEN, gas_body((known, 1), (known, 2), (other, 3), (str(day(0)), 4))),
+        (
+            1,
+            *february,
+            200,
+            WRITTEN,
+            gas_body((known, 1), (known, 2), (other, 3), (str(day(0)), 4)),
+        ),
         (1, *february, 200, WRITTEN, gas_body((known, 90))),
         (1, *january, 200, EARLIER, gas_body((str(day(-20)), 5))),
         *[(1, *december, 429, EARLIER, None)] * 5,
@@ -145,7 +213,13 @@ def gas_payloads():
         (2, date(2025, 2, 1), date(2025, 2, 5), None, LATER, None),
         (5, *january, 200, LATER, gas_body((str(day(-25)), 1e6), publication="PUBOB693")),
         (6, *february, 200, LATER, gas_body(*[(other, value) for value in values])),
-        (6, *february, 200, LATER, gas_body(*[(when, 1) for when in dates], ("", None), ("x", None))),
+        (
+            6,
+            *february,
+            200,
+            LATER,
+            gas_body(*[(when, 1) for when in dates], ("", None), ("x", None)),
+        ),
         (6, *february, 200, LATER, json.dumps(nested)),
         (6, *february, 206, LATER, gas_body((known, 1))),
         *[(6, date(2024, 2, 1), date(2024, 2, 29), 200, LATER, body) for body in broken],
@@ -166,7 +240,9 @@ def weather_body(first, days, warmth=5.0, **changes):
 
 
 def weather_payloads():
-    yesterday, today, tomorrow = utc(2025, 2, 13, 23, 59), utc(2025, 2, 14, 23, 59), utc(2025, 2, 15)
+    yesterday, today, tomorrow = utc(
+        2025, 2, 13, 23, 59
+    ), utc(2025, 2, 14, 23, 59), utc(2025, 2, 15)
     bad_times = [None, "2025-02-30T00:00", f"{day(-2)} 05:00", f"{day(-2)}T05:00"]
     rows = [
         (1, "north", "archive", 200, WRITTEN, weather_body(-3, 4)),
@@ -199,13 +275,29 @@ def weather_payloads():
 
 
 def outages():
-    flags = [("ACTIVE ", "no"), ("active", ""), (" Active", "No"), ("Active", None), ("Active", "YES "), (None, "No")]
-    spans = [(at(-9, 23), at(-9, 1)), (at(-8), at(-10)), (None, at(0)), (at(-400), None), (at(-6), datetime.max)]
+    flags = [
+        ("ACTIVE ", "no"),
+        ("active", ""),
+        (" Active", "No"),
+        ("Active", None),
+        ("Active", "YES "),
+        (None, "No"),
+    ]
+    spans = [
+        (at(-9, 23), at(-9, 1)),
+        (at(-8), at(-10)),
+        (None, at(0)),
+        (at(-400), None),
+        (at(-6), datetime.max),
+    ]
     capacities = [0.1, 0.2, 0.2, None, None, -3.0, 0.0, 1e9, 0.2000001, 12.25]
     rows = [
         *[(2, *flag, 50.0, at(-5), at(-4), "Terminal", "a\nb") for flag in flags],
         *[(5, "Active", "No", 0.1, *span, None, None) for span in spans],
-        *[(1, "Active", "No", size, at(-30 + i), at(-20), "🔥é" * 20, "") for i, size in enumerate(capacities)],
+        *[
+            (1, "Active", "No", size, at(-30 + i), at(-20), "🔥é" * 20, "")
+            for i, size in enumerate(capacities)
+        ],
         (4, "Active", "No", None, at(-3), None, "", None),
     ]
     numbered = [(f"n{number % 9}", *row) for number, row in enumerate(rows)]
@@ -215,7 +307,15 @@ def outages():
 def forecasts():
     chance = random.Random(3)
     past = [
-        (zone, day(offset), model, round(chance.uniform(40, 260), 2), 3.0, 4.0, utc(2025, 2, 12) + timedelta(offset))
+        (
+            zone,
+            day(offset),
+            model,
+            round(chance.uniform(40, 260), 2),
+            3.0,
+            4.0,
+            utc(2025, 2, 12) + timedelta(offset),
+        )
         for zone in (1, 5)
         for offset in range(-70, 9, zone // 2 + 1)
         for model in ("linear", "gbm")
@@ -271,7 +371,13 @@ def model_files():
         4: [split("is_weekend", 0.0, 1, 2), one, split("avg_t2m", 1.0, 3, 3), two],
         5: [split("is_weekend", 0.0, 1, 2), one, split("hdd", None, 3, 3), two],
     }
-    names = ["gbm_20250101T000000.pkl.tmp", "GBM_20250101T000000.pkl", "gbm_2025.pkl", "lstm.pkl", "Linear.pkl"]
+    names = [
+        "gbm_20250101T000000.pkl.tmp",
+        "GBM_20250101T000000.pkl",
+        "gbm_2025.pkl",
+        "lstm.pkl",
+        "Linear.pkl",
+    ]
     names += [f"gbm_202501{number // 2:02d}T00000{number}.pkl" for number in range(2, 7)]
     rows = [
         (1, "linear.pkl", 50.0, [term("month"), term("hdd"), term("hdd")], None),
@@ -295,7 +401,15 @@ def model_files():
 def tuning_trials():
     chance = random.Random(5)
     rows = [
-        (study, 1, "rf", trial, fold, None if chance.random() < 0.03 else chance.randrange(8, 14) / 2, f"{{{trial}}}")
+        (
+            study,
+            1,
+            "rf",
+            trial,
+            fold,
+            None if chance.random() < 0.03 else chance.randrange(8, 14) / 2,
+            f"{{{trial}}}",
+        )
         for study, trials in ((1, 40), (2, 4), (3, 25))
         for trial in range(1, trials + 1)
         for fold in range(0, 7)
@@ -364,7 +478,10 @@ def write_rows(path, spec, rows):
     """One Parquet file with as many of the table's columns as the rows have values."""
     columns = zip(spec.columns.items(), zip(*rows))
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table({name: pa.array(values, _arrow_type(kind)) for (name, kind), values in columns}), path)
+    pq.write_table(
+        pa.table({name: pa.array(values, _arrow_type(kind)) for (name, kind), values in columns}),
+        path,
+    )
 
 
 def write_tables(folder):

@@ -30,7 +30,10 @@ def test_given_dates_override_every_zone_and_are_cut_into_months(spark):
         (date(2024, 2, 1), date(2024, 2, 29)),
         (date(2024, 3, 1), date(2024, 3, 10)),
     ]
-    assert rows_of(location_requests(ranges), "location", "lat") == [("Süd ", 51.0), ("north", 50.0)]
+    assert rows_of(location_requests(ranges), "location", "lat") == [
+        ("Süd ", 51.0),
+        ("north", 50.0),
+    ]
 
 
 def test_the_default_range_can_start_from_a_leap_day():
@@ -39,7 +42,12 @@ def test_the_default_range_can_start_from_a_leap_day():
 
 @pytest.mark.parametrize(
     "statuses, tries, waits",
-    [([200], 1, []), ([429, 429, 500], 3, [15, 30]), ([None], 1, []), ([429] * 9, 5, [15, 30, 60, 120])],
+    [
+        ([200], 1, []),
+        ([429, 429, 500], 3, [15, 30]),
+        ([None], 1, []),
+        ([429] * 9, 5, [15, 30, 60, 120]),
+    ],
 )
 def test_only_a_rate_limit_is_retried_and_with_growing_waits(statuses, tries, waits):
     answers, slept = iter(statuses), []
@@ -57,14 +65,19 @@ def test_what_the_services_are_asked():
         "publicationIds": ["PUBOB637", "PUBOB28", "PUBOB692", "PUBOB693"],
         "latestValue": "Y",
     }
-    weather = WeatherService(URL, wind_unit="ms").http_request({**JANUARY, "kind": "archive", "lat": 51.5, "lon": -0.1})
+    weather = WeatherService(URL, wind_unit="ms").http_request(
+        {**JANUARY, "kind": "archive", "lat": 51.5, "lon": -0.1}
+    )
     asked = dict(parse_qsl(urlsplit(weather.full_url).query))
     assert asked["hourly"] == "temperature_2m,windspeed_10m,precipitation"
-    assert (asked["latitude"], asked["end_date"], asked["windspeed_unit"]) == ("51.5", "2025-01-31", "ms")
+    assert (asked["latitude"], asked["end_date"], asked["windspeed_unit"]) == (
+        "51.5", "2025-01-31", "ms"
+    )
 
 
 @pytest.mark.parametrize(
-    "error, status", [(urllib.error.HTTPError(URL, 429, "slow down", {}, None), 429), (TimeoutError(), None)]
+    "error, status",
+    [(urllib.error.HTTPError(URL, 429, "slow down", {}, None), 429), (TimeoutError(), None)],
 )
 def test_transport_errors_become_answers(monkeypatch, error, status):
     def refuse(*_, **__):
@@ -76,7 +89,10 @@ def test_transport_errors_become_answers(monkeypatch, error, status):
 
 def test_backfill_accounts_for_every_request_and_key(odd_warehouse):
     def run():
-        landed = [replay(odd_warehouse.read(spec)) for spec in (schemas.GAS_PAYLOADS, schemas.WEATHER_PAYLOADS)]
+        landed = [
+            replay(odd_warehouse.read(spec))
+            for spec in (schemas.GAS_PAYLOADS, schemas.WEATHER_PAYLOADS)
+        ]
         return {row[:2]: row[2:] for row in backfill(odd_warehouse, *landed, TODAY).collect()}
 
     def stored(rows, zone):
@@ -96,9 +112,15 @@ def test_backfill_accounts_for_every_request_and_key(odd_warehouse):
         (6, "weather"): (1, 1, 0, 0, 0, 0),
     }
     failed = odd_warehouse.read(FAILED_REQUESTS["gas"]).where("outcome != 'missing'")
-    assert rows_of(failed, "zone_id", "outcome") == [(1, "rate_limited"), (2, "failed"), (6, "bad_body")]
+    assert rows_of(failed, "zone_id", "outcome") == [
+        (1, "rate_limited"),
+        (2, "failed"),
+        (6, "bad_body"),
+    ]
 
-    first = {spec.name: odd_warehouse.read(spec) for spec in (schemas.GAS_READINGS, schemas.WEATHER)}
+    first = {
+        spec.name: odd_warehouse.read(spec) for spec in (schemas.GAS_READINGS, schemas.WEATHER)
+    }
     assert run()[1, "gas"][2:5] == (0, 3, 1)
     for spec in (schemas.GAS_READINGS, schemas.WEATHER):
         assert_same_rows(odd_warehouse.read(spec), first[spec.name])
@@ -114,22 +136,35 @@ def test_backfill_from_live_services_creates_the_tables(spark, warehouse):
         return Answer(200, gas_body) if is_retry else Answer(429, None)
 
     def knows_one_place(request):
-        return Answer(200, weather_body) if "latitude=50.0" in request.full_url else Answer(None, None)
+        return (
+            Answer(200, weather_body) if "latitude=50.0" in request.full_url else Answer(None, None)
+        )
 
     warehouse.replace(schemas.ZONES, table(spark, schemas.ZONES, made_up.zones()[:1]))
     gas = GasService(URL, transport=limits_each_first_try, sleep=lambda _: None)
     weather = WeatherService(URL, transport=knows_one_place, sleep=lambda _: None)
     report = backfill(warehouse, gas, weather, TODAY, date(2025, 1, 5), date(2025, 1, 6))
 
-    assert sorted(report.collect()) == [(1, "gas", 1, 0, 1, 0, 0, 1), (1, "weather", 2, 1, 2, 0, 0, 2)]
-    assert rows_of(warehouse.read(schemas.GAS_READINGS), "data_item", "value") == [("actual_demand", 302.5)]
-    assert rows_of(warehouse.read(schemas.REJECTED_READINGS), "record_no", "reason") == [(2, "bad_value")]
-    assert rows_of(warehouse.read(FAILED_REQUESTS["weather"]), "location", "outcome") == [("Süd ", "failed")]
+    assert sorted(report.collect()) == [
+        (1, "gas", 1, 0, 1, 0, 0, 1),
+        (1, "weather", 2, 1, 2, 0, 0, 2),
+    ]
+    assert rows_of(warehouse.read(schemas.GAS_READINGS), "data_item", "value") == [
+        ("actual_demand", 302.5)
+    ]
+    assert rows_of(
+        warehouse.read(schemas.REJECTED_READINGS), "record_no", "reason"
+    ) == [(2, "bad_value")]
+    assert rows_of(warehouse.read(FAILED_REQUESTS["weather"]), "location", "outcome") == [
+        ("Süd ", "failed")
+    ]
 
 
 def test_fetched_forecasts_become_the_second_weather_source(spark, warehouse):
     body = made_up.weather_body(0, 8, precipitation=None)
-    service = WeatherService(URL, transport=lambda _: Answer(200, body), sleep=lambda _: None, clock=lambda: RUN_AT)
+    service = WeatherService(
+        URL, transport=lambda _: Answer(200, body), sleep=lambda _: None, clock=lambda: RUN_AT
+    )
     warehouse.replace(schemas.ZONES, table(spark, schemas.ZONES, made_up.zones()[:1]))
     land_weather_forecasts(warehouse, service, TODAY)
     pooled = pooled_daily_weather(warehouse.read(schemas.WEATHER_PAYLOADS), TODAY)

@@ -10,7 +10,17 @@ def run(spark, odd_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda *_, **__: spark)
 
     def run_command(*arguments):
-        cli.main([*arguments, "--warehouse", str(tmp_path), "--landing", odd_dir, "--now", "2025-02-14T18:00"])
+        cli.main(
+            [
+                *arguments,
+                "--warehouse",
+                str(tmp_path),
+                "--landing",
+                odd_dir,
+                "--now",
+                "2025-02-14T18:00",
+            ]
+        )
         return capsys.readouterr().out
 
     return run_command
@@ -21,14 +31,21 @@ def test_each_command_works_from_what_the_one_before_wrote(run, tmp_path, caplog
     assert "gas_readings" in run("load", "--once")
     assert "rmse_rank" in run("train", "--models", "linear")
     assert "too little history" in caplog.text
-    assert "2025-02-16" in run("forecast", "--models", "linear", "--days", "2", "--outbox", str(tmp_path / "out"))
+    assert "2025-02-16" in run(
+        "forecast", "--models", "linear", "--days", "2", "--outbox", str(tmp_path / "out")
+    )
     assert list((tmp_path / "out").glob("*.txt"))
     run("reports", "--once")
     assert "12.3" in run("show", "outlook", "--zone", "4")
 
 
 @pytest.mark.parametrize(
-    "arguments", [["backfill", "--start", "2025-01-01"], ["forecast", "--days", "0"], ["train", "--models", "magic"]]
+    "arguments",
+    [
+        ["backfill", "--start", "2025-01-01"],
+        ["forecast", "--days", "0"],
+        ["train", "--models", "magic"],
+    ],
 )
 def test_bad_arguments_are_refused(run, arguments):
     with pytest.raises(SystemExit):

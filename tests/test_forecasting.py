@@ -15,15 +15,26 @@ from thermcast.sources.outbox import folder_outbox, queue_outbox
 from thermcast.sources.schemas import FORECASTS, GAS_READINGS, MODEL_FILES, OUTAGES, WEATHER
 
 
-def test_a_run_is_merged_then_published_and_its_gaps_are_explained(odd_dir, odd_warehouse, tmp_path):
+def test_a_run_is_merged_then_published_and_its_gaps_are_explained(
+    odd_dir, odd_warehouse, tmp_path
+):
     rows = run_forecast(odd_warehouse, RUN_AT, outbox=folder_outbox(str(tmp_path / "out")))
-    merged = run_sql(odd_dir, forecasts_sql.forecasts_merged_with(f"({forecasts_sql.RUN_FORECAST})"))
+    merged = run_sql(
+        odd_dir, forecasts_sql.forecasts_merged_with(f"({forecasts_sql.RUN_FORECAST})")
+    )
     assert_same_rows(odd_warehouse.read(FORECASTS), merged)
 
-    lines = [line for file in (tmp_path / "out").glob("*.txt") for line in file.read_text().splitlines()]
-    assert sorted(len(json.loads(line)) for line in lines) == rows_of(rows.groupBy("zone_id").count(), "count")
-
-    problems = {(p.zone_id, p.model_name): p.problem for p in odd_warehouse.read(FORECAST_PROBLEMS).collect()}
+    lines = [
+        line for file in (tmp_path / "out").glob("*.txt") for line in file.read_text().splitlines()
+    ]
+    assert sorted(len(json.loads(line)) for line in lines) == rows_of(
+        rows.groupBy("zone_id").count(), "count"
+    )
+
+    problems = {
+        (p.zone_id, p.model_name): p.problem
+        for p in odd_warehouse.read(FORECAST_PROBLEMS).collect()
+    }
     assert problems[6, "linear"] == "no_current_model"
     assert problems[3, "gbm"] == "no_inputs"
     assert problems[2, "linear"] == problems[1, "gbm"] == "unusable_model"
@@ -60,20 +71,26 @@ def test_messages_parse_back_into_their_runs(spark, odd_dir, tmp_path):
             row["created_at"] = datetime.fromisoformat(row["created_at"])
         run = [(message.zone_id, *row.values()) for row in rows]
         assert run == sorted(run)
-        assert (message.row_count, message.first_date, message.last_date) == (len(run), run[0][1], run[-1][1])
+        assert (message.row_count, message.first_date, message.last_date) == (
+            len(run), run[0][1], run[-1][1]
+        )
         parsed += run
     assert len(parsed) == len(set(parsed)) and set(parsed) == set(made_up.forecast_runs())
 
     queue_outbox({"path": str(tmp_path / "queue")}, connector="parquet")(messages)
     sent = spark.read.parquet(str(tmp_path / "queue"))
-    assert rows_of(sent, "key", "value") == [(str(zone), text) for zone, text in rows_of(messages, "zone_id", "message")]
+    assert rows_of(sent, "key", "value") == [
+        (str(zone), text) for zone, text in rows_of(messages, "zone_id", "message")
+    ]
 
 
 def test_retention_drops_exactly_the_expired_versions(odd_warehouse):
     files = odd_warehouse.read(MODEL_FILES)
     kept = without_expired(files)
     dropped = files.join(kept, ["zone_id", "file_name"], "left_anti")
-    assert rows_of(dropped, "file_name") == rows_of(list_versions(files).where("expired"), "file_name") != []
+    assert rows_of(dropped, "file_name") == rows_of(
+        list_versions(files).where("expired"), "file_name"
+    ) != []
     assert list_versions(kept).where("expired").isEmpty()
 
 
@@ -86,7 +103,9 @@ def test_a_revised_linepack_reaches_later_days_but_no_earlier_month(spark, odd_w
     for _ in range(2):
         update_features(odd_warehouse, changed)
     after = odd_warehouse.read(FEATURES)
-    assert_same_rows(after, build_features(*map(odd_warehouse.read, (GAS_READINGS, WEATHER, OUTAGES))))
+    assert_same_rows(
+        after, build_features(*map(odd_warehouse.read, (GAS_READINGS, WEATHER, OUTAGES)))
+    )
     assert after.where("linepack = 5").count() > 10
     rewritten = set(after.inputFiles()) - set(before.inputFiles())
     assert {path.split("period=")[1][:7] for path in rewritten} == {"2025-01", "2025-02"}

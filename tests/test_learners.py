@@ -37,7 +37,11 @@ def exhaustive_tree(x, y, weight, depth, min_leaf=1, l1=0.0, l2=0.0):
         return shrunk(rows) ** 2 / (weight[rows].sum() + l2)
 
     def descend(rows, depth):
-        halves = [(rows[column <= cut], rows[column > cut]) for column in x[rows].T for cut in np.unique(column)]
+        halves = [
+            (rows[column <= cut], rows[column > cut])
+            for column in x[rows].T
+            for cut in np.unique(column)
+        ]
         allowed = [pair for pair in halves if min(map(len, pair)) >= min_leaf and depth]
         best = max(allowed, key=lambda pair: sum(map(explained, pair)), default=None)
         if best is not None and sum(map(explained, best)) > explained(rows) * (1 + 1e-6):
@@ -66,10 +70,14 @@ def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2
     y, weight = chance.normal(0, 3, rows) + x[:, 0], chance.integers(1, 4, rows)
     bins, row, root = Bins([x], [rows], 32), np.arange(rows), np.zeros(rows, int)
     rules = Rules(*[np.array([limit]) for limit in (depth, min_leaf, l1, l2)])
-    nodes, leaf = grow(bins, root, row, y, weight, rules, lambda trees: np.ones((len(trees), 4), bool))
+    nodes, leaf = grow(
+        bins, root, row, y, weight, rules, lambda trees: np.ones((len(trees), 4), bool)
+    )
     grown = Trees.from_levels(1, nodes.features(bins), nodes.values(bins, 0)).outputs(x)[:, 0]
     np.testing.assert_array_equal(grown, nodes.output[leaf])
-    np.testing.assert_allclose(grown, exhaustive_tree(x, y, weight, depth, min_leaf, l1, l2), atol=1e-5)
+    np.testing.assert_allclose(
+        grown, exhaustive_tree(x, y, weight, depth, min_leaf, l1, l2), atol=1e-5
+    )
 
 
 def test_boosting_equals_adding_exhaustive_trees_one_by_one():
@@ -78,7 +86,9 @@ def test_boosting_equals_adding_exhaustive_trees_one_by_one():
     model = BoostedTrees(n_estimators=8, max_depth=2, subsample=1.0, colsample_bytree=1.0)
     expected = np.full(85, y[:85].mean())
     for _ in range(8):
-        expected += 0.05 * exhaustive_tree(x[:85], y[:85] - expected, np.ones(85), 2, l1=0.1, l2=1.0)
+        expected += 0.05 * exhaustive_tree(
+            x[:85], y[:85] - expected, np.ones(85), 2, l1=0.1, l2=1.0
+        )
     np.testing.assert_allclose(model.apply(learn(model, x, y).arrays, x[:85]), expected, atol=1e-4)
 
 
@@ -111,8 +121,16 @@ def test_boosting_keeps_the_best_length_and_stops_after_its_patience():
 @pytest.mark.parametrize(
     "variants",
     [
-        [BoostedTrees(), BoostedTrees(max_depth=6, reg_alpha=0.0), BoostedTrees(subsample=0.6, n_estimators=9)],
-        [RandomForest(), RandomForest(n_estimators=40, max_depth=3), RandomForest(max_depth=None, max_features="sqrt")],
+        [
+            BoostedTrees(),
+            BoostedTrees(max_depth=6, reg_alpha=0.0),
+            BoostedTrees(subsample=0.6, n_estimators=9),
+        ],
+        [
+            RandomForest(),
+            RandomForest(n_estimators=40, max_depth=3),
+            RandomForest(max_depth=None, max_features="sqrt"),
+        ],
     ],
     ids=["gbm", "rf"],
 )
@@ -122,7 +140,9 @@ def test_a_fit_does_not_depend_on_the_others_in_its_batch(variants):
     probe = noisy_line(3)[0]
     for (model, x, y), together in zip(problems, variants[0].learn(problems), strict=True):
         alone = learn(model, x, y)
-        np.testing.assert_array_equal(model.apply(together.arrays, probe), model.apply(alone.arrays, probe))
+        np.testing.assert_array_equal(
+            model.apply(together.arrays, probe), model.apply(alone.arrays, probe)
+        )
 
 
 def test_forest_obeys_its_limits():

@@ -27,44 +27,87 @@ def evaluate(spark, expression, kind, values):
 def history_of(spark, days, min_rows=60):
     """One zone, with a row on every second day."""
     rows = [(1, START + timedelta(days=2 * i), float(i), float(i)) for i in range(days)]
-    features = spark.createDataFrame(rows, "zone_id bigint, gas_date date, cold double, demand_mcm double")
+    features = spark.createDataFrame(
+        rows, "zone_id bigint, gas_date date, cold double, demand_mcm double"
+    )
     return splits.chronological_split(features, ONE_INPUT, min_rows=min_rows)
 
 
 def test_degree_days_and_severity(spark):
-    assert evaluate(spark, measures.heating_degree_days, "double", [10.0, 15.5, 20.0, None]) == [5.5, 0, 0, None]
-    assert evaluate(spark, measures.outage_severity, "double", [0.0, 100.0, 100.1]) == ["normal", "warning", "danger"]
+    assert evaluate(
+        spark, measures.heating_degree_days, "double", [10.0, 15.5, 20.0, None]
+    ) == [5.5, 0, 0, None]
+    assert evaluate(spark, measures.outage_severity, "double", [0.0, 100.0, 100.1]) == [
+        "normal",
+        "warning",
+        "danger",
+    ]
 
 
 def test_overfit_needs_a_gap_above_half_the_test_error(spark):
-    flags = evaluate(spark, lambda train: measures.is_overfit(F.lit(10.0), train), "double", [5.0, 4.99, None])
+    flags = evaluate(
+        spark, lambda train: measures.is_overfit(F.lit(10.0), train), "double", [5.0, 4.99, None]
+    )
     assert flags == [False, True, None]
 
 
 def test_a_zero_actual_divides_by_one(spark):
-    pairs = spark.createDataFrame([(100.0, 110.0), (200.0, 190.0), (0.0, 2.0)], ["actual", "predicted"])
+    pairs = spark.createDataFrame(
+        [(100.0, 110.0), (200.0, 190.0), (0.0, 2.0)], ["actual", "predicted"]
+    )
     metrics = measures.regression_metrics(F.col("actual"), F.col("predicted"))
     assert pairs.agg(*measures.named(metrics)).first() == (8.25, 7.33, 71.7)
 
 
 def test_utc_dates_hold_on_both_sides_of_midnight_and_of_the_epoch(spark):
-    instants = [utc(2025, 2, 14, 23, 59, 59, 999999), utc(2025, 2, 15), utc(1969, 12, 31, 23, 59, 59, 5)]
-    assert evaluate(spark, dates.utc_date, "timestamp", instants) == [instant.date() for instant in instants]
+    instants = [
+        utc(2025, 2, 14, 23, 59, 59, 999999),
+        utc(2025, 2, 15),
+        utc(1969, 12, 31, 23, 59, 59, 5),
+    ]
+    assert evaluate(spark, dates.utc_date, "timestamp", instants) == [
+        instant.date() for instant in instants
+    ]
     assert evaluate(spark, dates.utc_minute_text, "timestamp", instants)[0] == "2025-02-14T23:59"
 
 
 def test_strict_json_takes_only_whole_documents_of_the_right_shape(spark):
     # Deliberately damaged documents, made up for the test.
-    refused = ['[{"a": 1}', '[{"a": 1}] x', '{"a": 1}', "[{'a': 1}]", '[{"a": "b"}]', "[],[]", "[]]}", "null", "", None]
-    texts = spark.createDataFrame([(text,) for text in [*refused, ' [{"a": 1, "b": 2}]\n', "[]"]], "text string")
+    refused = [
+        '[{"a": 1}',
+        '[{"a": 1}] x',
+        '{"a": 1}',
+        "[{'a': 1}]",
+        '[{"a": "b"}]',
+        "[],[]",
+        "[]]}",
+        "null",
+        "",
+        None,
+    ]
+    texts = spark.createDataFrame(
+        [(text,) for text in [*refused, ' [{"a": 1, "b": 2}]\n', "[]"]], "text string"
+    )
     parsed = with_strict_json(texts, "value", F.col("text"), "array<struct<a:int>>")
     assert [row.value for row in parsed.collect()] == [None] * len(refused) + [[(1,)], []]
 
 
 def test_banded_rank_equals_the_window_function(spark):
     chance = random.Random(1)
-    pool = [None, 0.0, -0.0, 1e-300, 1e300, -2.5, 7.0, 7.0000001, *[chance.gauss(0, 9) for _ in range(40)]]
-    rows = spark.createDataFrame([(i, i % 3, chance.choice(pool)) for i in range(400)], "id int, key int, size double")
+    pool = [
+        None,
+        0.0,
+        -0.0,
+        1e-300,
+        1e300,
+        -2.5,
+        7.0,
+        7.0000001,
+        *[chance.gauss(0, 9) for _ in range(40)],
+    ]
+    rows = spark.createDataFrame(
+        [(i, i % 3, chance.choice(pool)) for i in range(400)], "id int, key int, size double"
+    )
     plain = F.rank().over(Window.partitionBy("key").orderBy(F.desc_nulls_last("size")))
     banded = rank_descending(rows, ["key"], "size", magnitude_band(F.col("size")), "rank")
     assert_same_rows(banded, rows.withColumn("rank", plain))
@@ -105,16 +148,22 @@ def test_the_split_takes_the_first_four_fifths(spark, days, cuts):
 
 def test_expanding_folds_end_on_the_last_row(spark):
     cuts = splits.expanding_cuts(history_of(spark, 200))
-    assert rows_of(cuts, "train_rows", "valid_rows") == [(rows, 33) for rows in (35, 68, 101, 134, 167)]
+    assert rows_of(cuts, "train_rows", "valid_rows") == [
+        (rows, 33) for rows in (35, 68, 101, 134, 167)
+    ]
 
 
 def test_the_first_blocks_take_the_spare_rows(spark):
-    assert evaluate(spark, lambda block: splits.block_end(F.lit(62), block), "int", [0, 1, 2, 3, 4, 5]) == [0, 13, 26, 38, 50, 62]
+    assert evaluate(
+        spark, lambda block: splits.block_end(F.lit(62), block), "int", [0, 1, 2, 3, 4, 5]
+    ) == [0, 13, 26, 38, 50, 62]
 
 
 @pytest.mark.parametrize("include_current, first_target", [(False, 3), (True, 2)])
 def test_windows_count_rows_across_gaps(spark, include_current, first_target):
-    windows = with_windows(history_of(spark, 60), inputs=["cold"], length=3, include_current=include_current)
+    windows = with_windows(
+        history_of(spark, 60), inputs=["cold"], length=3, include_current=include_current
+    )
     first = windows.orderBy("gas_date").first()
     assert (first.inputs, first.demand_mcm) == ([[0], [1], [2]], first_target)
     assert (first.first_date, first.last_date) == (START, START + timedelta(days=4))

@@ -41,7 +41,9 @@ def test_filters_and_column_choices_reach_the_scan(spark, odd_dir, query, pushed
 
 
 @pytest.mark.parametrize(
-    "query", [ingest.flatten_publications, ingest.explode_hourly, ingest.hourly_to_daily], ids=lambda query: query.__name__
+    "query",
+    [ingest.flatten_publications, ingest.explode_hourly, ingest.hourly_to_daily],
+    ids=lambda query: query.__name__,
 )
 def test_bodies_are_shuffled_once_and_parsed_once(spark, odd_dir, query):
     plan = plan_of(query(spark, odd_dir))
@@ -49,12 +51,19 @@ def test_bodies_are_shuffled_once_and_parsed_once(spark, odd_dir, query):
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"WindowGroupLimit .* 8, Partial", plan_of(reports.top_outages(spark, odd_dir)))
+    assert re.search(
+        r"WindowGroupLimit .* 8, Partial", plan_of(reports.top_outages(spark, odd_dir))
+    )
 
 
 @pytest.mark.parametrize(
     "query",
-    [features.build_features, features.horizon_features, reports.outages_in_force, reports.model_drift],
+    [
+        features.build_features,
+        features.horizon_features,
+        reports.outages_in_force,
+        reports.model_drift,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_dir, query):

@@ -12,7 +12,9 @@ from thermcast.sources.warehouse import Warehouse
 
 def test_a_refresh_redoes_only_the_reports_and_periods_that_changed(spark, odd_dir, warehouse):
     landing = Warehouse.copy_of(spark, odd_dir)
-    Warehouse(spark, warehouse.root, period="week").replace(GAS_READINGS, landing.read(GAS_READINGS))
+    Warehouse(spark, warehouse.root, period="week").replace(
+        GAS_READINGS, landing.read(GAS_READINGS)
+    )
     pull(landing, warehouse)
     warehouse.replace(ZONES, landing.read(ZONES))
     writer = ReportWriter(warehouse)
@@ -20,7 +22,9 @@ def test_a_refresh_redoes_only_the_reports_and_periods_that_changed(spark, odd_d
     def rewritten():
         before = {name: warehouse.state(report.table) for name, report in REPORTS.items()}
         writer.refresh(TODAY)
-        return {name for name, state in before.items() if warehouse.state(REPORTS[name].table) != state}
+        return {
+            name for name, state in before.items() if warehouse.state(REPORTS[name].table) != state
+        }
 
     assert rewritten() == REPORTS.keys()
     assert rewritten() == set()
@@ -28,10 +32,17 @@ def test_a_refresh_redoes_only_the_reports_and_periods_that_changed(spark, odd_d
     old_files = set(read_report(warehouse, "hdd_vs_demand").inputFiles())
     withdrawn = (1, made_up.at(-90), "actual_demand", None, None, made_up.LATER)
     warehouse.upsert(GAS_READINGS, table(spark, GAS_READINGS, [withdrawn]))
-    assert rewritten() == {"actuals_and_forecasts", "supply_vs_demand", "hdd_vs_demand", "hdd_trend_line"}
+    assert rewritten() == {
+        "actuals_and_forecasts",
+        "supply_vs_demand",
+        "hdd_vs_demand",
+        "hdd_trend_line",
+    }
 
     readings, scatter = warehouse.read(GAS_READINGS), read_report(warehouse, "hdd_vs_demand")
     [new_file] = set(scatter.inputFiles()) - old_files
     assert "2024-11-01" in new_file
     assert_same_rows(scatter, dashboard.hdd_vs_demand(readings, warehouse.read(WEATHER)))
-    assert_same_rows(read_report(warehouse, "supply_vs_demand"), dashboard.supply_vs_demand(readings, TODAY))
+    assert_same_rows(
+        read_report(warehouse, "supply_vs_demand"), dashboard.supply_vs_demand(readings, TODAY)
+    )

@@ -38,7 +38,9 @@ class Fit(NamedTuple):
     weights: np.ndarray
 
     def predict(self, rows):
-        return self.weights[0] + (rows[self.inputs].to_numpy(float) - self.mean) / self.scale @ self.weights[1:]
+        return self.weights[0] + (
+            rows[self.inputs].to_numpy(float) - self.mean
+        ) / self.scale @ self.weights[1:]
 
     def errors(self, rows):
         return self.predict(rows) - rows.demand_mcm.to_numpy()
@@ -52,7 +54,11 @@ def fit(rows, inputs=INPUTS):
     def r_squared(block, alpha):
         weights = least_squares(np.delete(z, block, 0), np.delete(y, block), alpha)
         error = np.sum((weights[0] + z[block] @ weights[1:] - y[block]) ** 2)
-        return 1 - error / np.sum((y[block] - y[block].mean()) ** 2) if np.ptp(y[block]) else error < 1e-20
+        return (
+            1 - error / np.sum((y[block] - y[block].mean()) ** 2)
+            if np.ptp(y[block])
+            else error < 1e-20
+        )
 
     blocks = np.array_split(np.arange(len(y)), 5)
     scores = [np.mean([r_squared(block, alpha) for block in blocks]) for alpha in ALPHAS]
@@ -70,7 +76,9 @@ def by_zone(rows, *order):
 
 
 def assert_close(actual, expected, tolerance=1e-7):
-    np.testing.assert_allclose(np.asarray(actual, float), np.asarray(expected, float), 1e-7, tolerance)
+    np.testing.assert_allclose(
+        np.asarray(actual, float), np.asarray(expected, float), 1e-7, tolerance
+    )
 
 
 @pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
@@ -89,7 +97,9 @@ def paired(found, histories):
 
 
 def test_penalty_scores(spark, data_dir, histories):
-    for found, history in paired(by_zone(training.ridge_alpha_scores(spark, data_dir), "alpha"), histories):
+    for found, history in paired(
+        by_zone(training.ridge_alpha_scores(spark, data_dir), "alpha"), histories
+    ):
         expected = fit(history[history.split == "train"])
         assert_close(found.mean_r2, expected.scores)
         assert list(found.alpha[found.chosen]) == [expected.alpha]
@@ -97,8 +107,13 @@ def test_penalty_scores(spark, data_dir, histories):
 
 def test_coefficients(spark, data_dir, histories):
     for found, history in paired(by_zone(training.ridge_cv(spark, data_dir)), histories):
-        expected, found = fit(history[history.split == "train"]), found.set_index("feature").loc[INPUTS]
-        assert_close(found[["mean", "scale", "coef"]].T, [expected.mean, expected.scale, expected.weights[1:]])
+        expected, found = fit(
+            history[history.split == "train"]
+        ), found.set_index("feature").loc[INPUTS]
+        assert_close(
+            found[["mean", "scale", "coef"]].T,
+            [expected.mean, expected.scale, expected.weights[1:]],
+        )
         assert_close(found[["alpha", "intercept"]], [[expected.alpha, expected.weights[0]]] * 6)
 
 
@@ -117,8 +132,12 @@ def test_training_metrics(spark, data_dir, histories):
             [root_mean_square(misses), misses.mean(), root_mean_square(model.errors(train))],
             0.005,
         )
-        assert_close(found.mape_pct, 100 * np.mean(misses / test.demand_mcm.abs().replace(0, 1)), 0.05)
-        assert_close(found[["cv_rmse_mcm", "cv_rmse_std"]], [np.mean(folds), np.std(folds)], 0.00005)
+        assert_close(
+            found.mape_pct, 100 * np.mean(misses / test.demand_mcm.abs().replace(0, 1)), 0.05
+        )
+        assert_close(
+            found[["cv_rmse_mcm", "cv_rmse_std"]], [np.mean(folds), np.std(folds)], 0.00005
+        )
 
 
 def test_monthly_retraining(spark, data_dir, histories):
@@ -130,7 +149,15 @@ def test_monthly_retraining(spark, data_dir, histories):
                 model = fit(before)
                 misses = np.abs(model.errors(rows))
                 expected.append(
-                    (zone, month, len(before), len(rows), model.alpha, root_mean_square(misses), misses.mean())
+                    (
+                        zone,
+                        month,
+                        len(before),
+                        len(rows),
+                        model.alpha,
+                        root_mean_square(misses),
+                        misses.mean(),
+                    )
                 )
     found = sorted(training.retrain_backtest(spark, data_dir).collect())
     assert [row[:5] for row in found] == [row[:5] for row in expected]
@@ -138,15 +165,20 @@ def test_monthly_retraining(spark, data_dir, histories):
 
 
 def test_replayed_horizons(spark, data_dir, histories):
-    horizons = run_sql(data_dir, features_sql.PAST_HORIZON_FEATURES).to_pandas().dropna(subset=INPUTS)
+    horizons = (
+        run_sql(data_dir, features_sql.PAST_HORIZON_FEATURES).to_pandas().dropna(subset=INPUTS)
+    )
     days = run_sql(data_dir, features_sql.DAILY_PIVOT).to_pylist()
     demand = {(day["zone_id"], day["gas_date"]): day["demand_mcm"] for day in days}
     labels, predictions = [], []
     for (zone, as_of), rows in horizons.sort_values("gas_date").groupby(["zone_id", "as_of"]):
-        if zone in histories and len(before := histories[zone][histories[zone].gas_date < as_of]) >= 60:
+        if zone in histories and len(
+            before := histories[zone][histories[zone].gas_date < as_of]
+        ) >= 60:
             predictions += list(fit(before).predict(rows))
             labels += [
-                (zone, as_of, day, (day - as_of).days, len(before), demand.get((zone, day))) for day in rows.gas_date
+                (zone, as_of, day, (day - as_of).days, len(before), demand.get((zone, day)))
+                for day in rows.gas_date
             ]
     found = sorted(training.horizon_backtest(spark, data_dir).collect())
     assert [(*row[:5], row.demand_mcm) for row in found] == labels
@@ -155,8 +187,12 @@ def test_replayed_horizons(spark, data_dir, histories):
 
 def test_one_model_for_all_zones(spark, data_dir, histories):
     scaled = []
-    for found, history in paired(by_zone(training.pooled_ridge(spark, data_dir), "gas_date"), histories):
-        values, trains = history[[*INPUTS, "demand_mcm"]].to_numpy(float), (history.split == "train").to_numpy()
+    for found, history in paired(
+        by_zone(training.pooled_ridge(spark, data_dir), "gas_date"), histories
+    ):
+        values, trains = history[[*INPUTS, "demand_mcm"]].to_numpy(float), (
+            history.split == "train"
+        ).to_numpy()
         mean, scale = scaling(values[trains])
         z = (values - mean) / scale
         scaled.append((z[trains], z[~trains], mean[-1], scale[-1], found.predicted_mcm))
@@ -170,10 +206,14 @@ def test_a_users_own_features(spark, data_dir):
     inputs, histories = list(extensions.MARKET_FEATURES.inputs), {}
     for zone, days in by_zone(run_sql(data_dir, features_sql.BUILD_FEATURES), "gas_date").items():
         demand = dict(zip(days.gas_date, days.demand_mcm))
-        days = days.assign(demand_lag7=[demand.get(day - timedelta(days=7)) for day in days.gas_date])
+        days = days.assign(
+            demand_lag7=[demand.get(day - timedelta(days=7)) for day in days.gas_date]
+        )
         if len(complete := days.dropna(subset=[*inputs, "demand_mcm"])) >= 60:
             histories[zone] = complete
-    for found, history in paired(by_zone(extensions.custom_features(spark, data_dir), "gas_date"), histories):
+    for found, history in paired(
+        by_zone(extensions.custom_features(spark, data_dir), "gas_date"), histories
+    ):
         cut = len(history) * 8 // 10
         assert list(found.gas_date) == list(history.gas_date[cut:])
         assert_close(found.predicted_mcm, fit(history[:cut], inputs).predict(history[cut:]))

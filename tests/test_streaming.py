@@ -44,16 +44,30 @@ def deliveries(rows):
 @pytest.mark.parametrize(
     "feed, rows, loaded, rejected",
     [
-        (GAS_FEED, made_up.gas_payloads(), ingest_sql.LOAD_GAS_READINGS, ingest_sql.REJECTED_READINGS),
-        (WEATHER_FEED, made_up.weather_payloads(), ingest_sql.LOAD_WEATHER, ingest_sql.REJECTED_WEATHER),
+        (
+            GAS_FEED,
+            made_up.gas_payloads(),
+            ingest_sql.LOAD_GAS_READINGS,
+            ingest_sql.REJECTED_READINGS,
+        ),
+        (
+            WEATHER_FEED,
+            made_up.weather_payloads(),
+            ingest_sql.LOAD_WEATHER,
+            ingest_sql.REJECTED_WEATHER,
+        ),
     ],
     ids=["gas", "weather"],
 )
-def test_payload_ties_are_settled_across_batches(land, odd_dir, odd_warehouse, order, feed, rows, loaded, rejected):
+def test_payload_ties_are_settled_across_batches(
+    land, odd_dir, odd_warehouse, order, feed, rows, loaded, rejected
+):
     for delivery in deliveries(rows)[::order]:
         wait_for([follow_payloads(odd_warehouse, feed, land(feed.payloads, delivery))])
     assert_same_rows(odd_warehouse.read(feed.table), run_sql(odd_dir, loaded))
-    assert_same_rows(odd_warehouse.read(feed.quarantine).drop("fetched_at"), run_sql(odd_dir, rejected))
+    assert_same_rows(
+        odd_warehouse.read(feed.quarantine).drop("fetched_at"), run_sql(odd_dir, rejected)
+    )
 
 
 MESSAGES = schemas.QUEUE_MESSAGES, made_up.queue_messages()
@@ -72,11 +86,18 @@ class CrashesAfterWriting(Warehouse):
         (feeds.record_updates, MESSAGES, feeds.UPDATES, streams_sql.UPDATE_STREAM),
         (feeds.watch_feeds, MESSAGES, feeds.FEED_STATUS, streams_sql.STREAM_FEED_STATUS),
         (forecast_on_update, MESSAGES, schemas.FORECASTS, streams_sql.FORECAST_ON_UPDATE),
-        (forecast_runs.track_forecast_changes, RUNS, forecast_runs.FORECAST_CHANGES, streams_sql.STREAM_FORECAST_CHANGES),
+        (
+            forecast_runs.track_forecast_changes,
+            RUNS,
+            forecast_runs.FORECAST_CHANGES,
+            streams_sql.STREAM_FORECAST_CHANGES,
+        ),
     ],
     ids=["updates", "status", "listener", "changes"],
 )
-def test_a_crash_in_mid_batch_neither_loses_nor_doubles(spark, land, odd_dir, odd_warehouse, job, source, result, statement):
+def test_a_crash_in_mid_batch_neither_loses_nor_doubles(
+    spark, land, odd_dir, odd_warehouse, job, source, result, statement
+):
     spec, rows = source
     first, second = deliveries(rows)
     with pytest.raises(Exception, match="lost before"):
@@ -85,40 +106,67 @@ def test_a_crash_in_mid_batch_neither_loses_nor_doubles(spark, land, odd_dir, od
     assert_same_rows(odd_warehouse.read(result), run_sql(odd_dir, statement))
 
 
-def test_listener_uses_the_models_of_the_moment_and_reports_failed_zones(spark, land, odd_warehouse):
+def test_listener_uses_the_models_of_the_moment_and_reports_failed_zones(
+    spark, land, odd_warehouse
+):
     published = []
 
     def wake(number, zone):
         message = (number, zone, "/queue/gas.weather", made_up.utc(2025, 2, 14, number), None)
         stream = land(schemas.QUEUE_MESSAGES, [message])
-        wait_for([forecast_on_update(odd_warehouse, stream, outbox=lambda sent: published.extend(sent.collect()))])
+        wait_for(
+            [
+                forecast_on_update(
+                    odd_warehouse, stream, outbox=lambda sent: published.extend(sent.collect())
+                )
+            ]
+        )
 
     wake(1, 8)
     assert not published
-    assert set(rows_of(odd_warehouse.read(FORECAST_PROBLEMS), "zone_id", "problem")) == {(8, "no_current_model")}
-
-    constant = {"zone_id": 2, "file_name": "linear.pkl", "intercept": 77.0, "terms": [("hdd", 0.0, 1.0, 0.0)]}
+    assert set(rows_of(odd_warehouse.read(FORECAST_PROBLEMS), "zone_id", "problem")) == {
+        (8, "no_current_model")
+    }
+
+    constant = {
+        "zone_id": 2,
+        "file_name": "linear.pkl",
+        "intercept": 77.0,
+        "terms": [("hdd", 0.0, 1.0, 0.0)],
+    }
     odd_warehouse.replace(schemas.MODEL_FILES, table(spark, schemas.MODEL_FILES, [constant]))
     wake(2, 2)
-    assert rows_of(odd_warehouse.read(schemas.FORECASTS).where("zone_id = 2"), "forecast_demand_mcm") == [77.0] * 7
+    assert rows_of(
+        odd_warehouse.read(schemas.FORECASTS).where("zone_id = 2"), "forecast_demand_mcm"
+    ) == [77.0] * 7
     assert [(message.zone_id, message.row_count) for message in published] == [(2, 7)]
 
 
 def test_reports_catch_up_in_steps(land, odd_dir, odd_warehouse):
     for delivery in deliveries(made_up.forecast_runs()):
         forecast_runs.catch_up_reports(odd_warehouse, land(schemas.FORECAST_RUNS, delivery), TODAY)
-    assert_same_rows(report_tables.report_totals(odd_warehouse), run_sql(odd_dir, streams_sql.REFRESH_REPORTS))
+    assert_same_rows(
+        report_tables.report_totals(odd_warehouse), run_sql(odd_dir, streams_sql.REFRESH_REPORTS)
+    )
 
 
-def test_reports_refresh_by_the_clock_and_without_the_optional_tables(spark, land, odd_dir, tmp_path):
-    warehouse = Warehouse(spark, tmp_path / "warehouse", odd_dir, unseeded=[schemas.OUTAGES, schemas.EVALUATIONS])
+def test_reports_refresh_by_the_clock_and_without_the_optional_tables(
+    spark, land, odd_dir, tmp_path
+):
+    warehouse = Warehouse(
+        spark, tmp_path / "warehouse", odd_dir, unseeded=[schemas.OUTAGES, schemas.EVALUATIONS]
+    )
     today = partial(next, iter([TODAY]), made_up.day(100))
     stream = forecast_runs.keep_reports_current(warehouse, land(*RUNS), today, every_seconds=1)
-    second_batch, deadline = Path(warehouse.root, "streams/reports/commits/1"), time.monotonic() + 120
+    second_batch, deadline = Path(
+        warehouse.root, "streams/reports/commits/1"
+    ), time.monotonic() + 120
     try:
         while not second_batch.exists() and time.monotonic() < deadline:
             stream.awaitTermination(0.2)
     finally:
         stream.stop()
     assert report_tables.read_report(warehouse, "outlook").isEmpty()
-    assert set(rows_of(report_tables.read_report(warehouse, "kpi_summary"), "severity")) == {"normal"}
+    assert set(
+        rows_of(report_tables.read_report(warehouse, "kpi_summary"), "severity")
+    ) == {"normal"}

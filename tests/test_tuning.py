@@ -43,7 +43,9 @@ def fold_errors(model, params, matrix):
     for cut in range(len(matrix) - 5 * block, len(matrix), block):
         [learned] = model.learn([Problem(model, matrix[:cut, :-1], matrix[:cut, -1])])
         ahead = matrix[cut : cut + block]
-        errors.append(np.sqrt(np.mean((model.apply(learned.arrays, ahead[:, :-1]) - ahead[:, -1]) ** 2)))
+        errors.append(
+            np.sqrt(np.mean((model.apply(learned.arrays, ahead[:, :-1]) - ahead[:, -1]) ** 2))
+        )
     return errors
 
 
@@ -58,7 +60,9 @@ def studies(search, history):
     days = history.where("split = 'train'").orderBy("gas_date").toPandas()
     assert {trial.zone_id for trial in trials} == set(days.zone_id)
     for zone, rows in days.groupby("zone_id"):
-        yield [t for t in trials if t.zone_id == zone], rows[list(DEFAULT_FEATURES.columns)].to_numpy(float)
+        yield [t for t in trials if t.zone_id == zone], rows[
+            list(DEFAULT_FEATURES.columns)
+        ].to_numpy(float)
 
 
 def test_recorded_studies_are_replayed_in_order(spark, odd_dir):
@@ -69,7 +73,9 @@ def test_recorded_studies_are_replayed_in_order(spark, odd_dir):
     expected = [
         (study, trial, *verdict)
         for study, trials in sorted(recorded.items())
-        for trial, verdict in zip(sorted(trials), median_pruning([trials[t] for t in sorted(trials)]))
+        for trial, verdict in zip(
+            sorted(trials), median_pruning([trials[t] for t in sorted(trials)])
+        )
     ]
     assert {row[2] for row in expected} == {"complete", "pruned", "failed"}
     assert sorted(training.prune_trials(spark, odd_dir).collect()) == expected
@@ -113,6 +119,10 @@ def test_later_waves_move_towards_good_settings(history):
     class RateOnly(BoostedTrees):
         ranges = {"learning_rate": Range(0.001, 0.3)}
 
-    trials = adaptive_search(RateOnly(n_estimators=5), history.where("zone_id = 1")).orderBy("trial").collect()
+    trials = (
+        adaptive_search(RateOnly(n_estimators=5), history.where("zone_id = 1"))
+        .orderBy("trial")
+        .collect()
+    )
     rates = [json.loads(trial.params)["learning_rate"] for trial in trials]
     assert min(rates[20:]) > np.median(rates[:10])

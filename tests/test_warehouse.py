@@ -14,26 +14,45 @@ from tests.helpers import rows_of, table, utc
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.sources import commits
 from thermcast.sources import warehouse as warehouses
-from thermcast.sources.schemas import EVALUATIONS, FORECASTS, GAS_READINGS, OUTAGES, WEATHER, TableSpec
+from thermcast.sources.schemas import (
+    EVALUATIONS,
+    FORECASTS,
+    GAS_READINGS,
+    OUTAGES,
+    WEATHER,
+    TableSpec,
+)
 from thermcast.sources.tables import SchemaMismatch, check_schema, read_table
 from thermcast.sources.warehouse import Warehouse
 
 
 def predictions(spark, *rows):
     """Forecast rows from (month, value, hour of the run)."""
-    full = [(1, date(2025, month, 1), "rf", value, None, None, utc(2025, 1, 1, hour)) for month, value, hour in rows]
+    full = [
+        (1, date(2025, month, 1), "rf", value, None, None, utc(2025, 1, 1, hour))
+        for month, value, hour in rows
+    ]
     return table(spark, FORECASTS, full)
 
 
 def values(warehouse):
-    return [value for _, value in rows_of(warehouse.read(FORECASTS), "forecast_date", "forecast_demand_mcm")]
+    return [
+        value
+        for _, value in rows_of(warehouse.read(FORECASTS), "forecast_date", "forecast_demand_mcm")
+    ]
 
 
 def files(warehouse):
     return set(Path(warehouse.root).rglob("*"))
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=8,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
 @given(
     stored=st.dictionaries(st.integers(0, 5), st.integers(0, 3)),
     incoming=st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), max_size=20),
@@ -45,16 +64,24 @@ def test_upsert_keeps_the_newest_and_can_be_repeated(spark, stored, incoming):
             expected[key] = (version, "incoming")
 
     def frame(rows, origin):
-        return spark.createDataFrame([(*row, origin) for row in rows], "key int, version int, origin string")
+        return spark.createDataFrame(
+            [(*row, origin) for row in rows], "key int, version int, origin string"
+        )
 
-    once = upsert(frame(stored.items(), "stored"), frame(incoming, "incoming"), ["key"], ["version"])
+    once = upsert(
+        frame(stored.items(), "stored"), frame(incoming, "incoming"), ["key"], ["version"]
+    )
     assert sorted(once.collect()) == [(key, *expected[key]) for key in sorted(expected)]
-    untouched, winners = upsert_few(once, frame(reversed(incoming), "incoming"), ["key"], ["version"])
+    untouched, winners = upsert_few(
+        once, frame(reversed(incoming), "incoming"), ["key"], ["version"]
+    )
     assert sorted(untouched.collect() + winners.collect()) == sorted(once.collect())
 
 
 @pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
-def test_upsert_creates_the_table_then_rewrites_only_touched_months(spark, warehouse, monkeypatch, limit):
+def test_upsert_creates_the_table_then_rewrites_only_touched_months(
+    spark, warehouse, monkeypatch, limit
+):
     monkeypatch.setattr(warehouses, "BROADCAST_KEY_BYTES", limit)
     warehouse.upsert(FORECASTS, predictions(spark, (1, 1.0, 5), (2, 2.0, 5), (3, 3.0, 5)))
     before = warehouse.read(FORECASTS)
@@ -101,7 +128,9 @@ def test_the_seed_is_copied_on_first_write_and_never_changed(spark, odd_dir, odd
 
 
 def test_a_log_can_gain_columns_without_being_rewritten(spark, warehouse):
-    old_layout = TableSpec.flat("evaluations", "zone_id bigint, rmse_mcm double, trained_at timestamp")
+    old_layout = TableSpec.flat(
+        "evaluations", "zone_id bigint, rmse_mcm double, trained_at timestamp"
+    )
     row = {"zone_id": 1, "rmse_mcm": 3.0, "cv_rmse_mcm": 4.0, "trained_at": utc(2025, 1, 1)}
     warehouse.append(old_layout, table(spark, EVALUATIONS, [row]))
     old_files = set(warehouse.read(EVALUATIONS).inputFiles())
@@ -119,12 +148,17 @@ def test_a_job_clears_away_only_its_own_replaced_files(spark, warehouse, monkeyp
         warehouse.replace(FORECASTS, predictions(spark, (1, value, 0)))
     left = set(Path(warehouse.root).glob("forecasts/data-*"))
     assert of_another_run in left and len(left) == 2
-    assert warehouse.unused_folders(FORECASTS) == [f"{of_another_run.parent}/commit-0000000001", str(of_another_run)]
+    assert warehouse.unused_folders(FORECASTS) == [
+        f"{of_another_run.parent}/commit-0000000001",
+        str(of_another_run),
+    ]
     assert values(warehouse) == [3.0]
 
 
 def test_a_table_keeps_the_period_it_was_made_with(spark, warehouse):
-    Warehouse(spark, warehouse.root, period="week").upsert(FORECASTS, predictions(spark, (1, 1.0, 5)))
+    Warehouse(spark, warehouse.root, period="week").upsert(
+        FORECASTS, predictions(spark, (1, 1.0, 5))
+    )
     warehouse.upsert(FORECASTS, predictions(spark, (1, 2.0, 6)))
     [file] = warehouse.read(FORECASTS).inputFiles()
     assert "2024-12-30" in file and values(warehouse) == [2.0]
@@ -146,7 +180,9 @@ def test_a_damaged_optional_table_is_an_error(spark, tmp_path):
 
 
 def test_schema_check_names_each_mismatch(spark, tmp_path):
-    wrong = TableSpec.flat("weather", "zone_id bigint, run_date date, location string, step_hours int")
+    wrong = TableSpec.flat(
+        "weather", "zone_id bigint, run_date date, location string, step_hours int"
+    )
     made_up.write_rows(tmp_path / "weather.parquet", wrong, [(1, date(2025, 1, 1), "north", 0)])
     with pytest.raises(SchemaMismatch, match="run_date is date, not string; created_at is missing"):
         check_schema(spark, tmp_path, WEATHER)

@@ -59,13 +59,19 @@ def _backfill(warehouse: Warehouse, options: Options) -> DataFrame:
     """Fetch gas and weather history and load it."""
     if (options.start is None) != (options.end is None):
         raise SystemExit("give both --start and --end, or neither")
-    gas = GasService(options.gas_url) if options.gas_url else replay(warehouse.read(schemas.GAS_PAYLOADS))
+    gas = (
+        GasService(options.gas_url)
+        if options.gas_url
+        else replay(warehouse.read(schemas.GAS_PAYLOADS))
+    )
     weather = (
         WeatherService(options.weather_url)
         if options.weather_url
         else replay(warehouse.read(schemas.WEATHER_PAYLOADS))
     )
-    return backfill.backfill(warehouse, gas, weather, _now(options).date(), options.start, options.end)
+    return backfill.backfill(
+        warehouse, gas, weather, _now(options).date(), options.start, options.end
+    )
 
 
 def _load(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -92,7 +98,9 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
         outbox=_outbox(options),
     )
     if skipped := warehouse.read(training.SKIPPED_ZONES).count():
-        log.warning("%d zones have too little history; see table %s", skipped, training.SKIPPED_ZONES.name)
+        log.warning(
+            "%d zones have too little history; see table %s", skipped, training.SKIPPED_ZONES.name
+        )
     return dashboard.leaderboard(run.evaluations)
 
 
@@ -100,13 +108,23 @@ def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
     """Forecast the coming days with the current models."""
     now = _now(options)
     if options.weather_url:
-        backfill.land_weather_forecasts(warehouse, WeatherService(options.weather_url), now.date(), options.days)
+        backfill.land_weather_forecasts(
+            warehouse, WeatherService(options.weather_url), now.date(), options.days
+        )
     rows = forecasting.run_forecast(
-        warehouse, now, days=options.days, models=ALL_MODELS.only(options.models), outbox=_outbox(options)
+        warehouse,
+        now,
+        days=options.days,
+        models=ALL_MODELS.only(options.models),
+        outbox=_outbox(options),
+    )
+    problems = warehouse.read(forecasting.FORECAST_PROBLEMS).where(
+        F.col("created_at") == F.lit(now)
     )
-    problems = warehouse.read(forecasting.FORECAST_PROBLEMS).where(F.col("created_at") == F.lit(now))
     for problem, count in problems.groupBy("problem").count().collect():
-        log.warning("%s: %d zone models; see table %s", problem, count, forecasting.FORECAST_PROBLEMS.name)
+        log.warning(
+            "%s: %d zone models; see table %s", problem, count, forecasting.FORECAST_PROBLEMS.name
+        )
     return rows
 
 
@@ -116,7 +134,9 @@ def _listen(warehouse: Warehouse, options: Options) -> None:
     models, interval = ALL_MODELS.only(options.models), _interval(options)
     wait_for(
         [
-            listener.forecast_on_update(warehouse, messages, models, options.days, _outbox(options), interval),
+            listener.forecast_on_update(
+                warehouse, messages, models, options.days, _outbox(options), interval
+            ),
             feeds.watch_feeds(warehouse, messages, interval),
         ]
     )
@@ -128,7 +148,9 @@ def _reports(warehouse: Warehouse, options: Options) -> DataFrame:
     if options.once:
         forecast_runs.catch_up_reports(warehouse, runs, _now(options).date())
     else:
-        wait_for([forecast_runs.keep_reports_current(warehouse, runs, lambda: _now(options).date(), options.every)])
+        forecast_runs.keep_reports_current(
+            warehouse, runs, lambda: _now(options).date(), options.every
+        ).awaitTermination()
     return report_tables.report_totals(warehouse)
 
 
@@ -166,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("--rows", type=_positive, default=20, help="result rows to print")
 
     modelling = argparse.ArgumentParser(add_help=False)
-    modelling.add_argument("--models", nargs="+", choices=ALL_MODELS.names, default=DEFAULT_MODELS.names)
+    modelling.add_argument(
+        "--models", nargs="+", choices=ALL_MODELS.names, default=DEFAULT_MODELS.names
+    )
     modelling.add_argument("--outbox", help="folder to publish JSON messages to")
 
     looking_ahead = argparse.ArgumentParser(add_help=False)
@@ -174,14 +198,20 @@ def _parser() -> argparse.ArgumentParser:
 
     continuous = argparse.ArgumentParser(add_help=False)
     continuous.add_argument("--once", action="store_true", help="catch up, then stop")
-    continuous.add_argument("--every", type=_positive, default=settings.REFRESH_SECONDS, metavar="SECONDS")
+    continuous.add_argument(
+        "--every", type=_positive, default=settings.REFRESH_SECONDS, metavar="SECONDS"
+    )
     continuous.add_argument("--files-per-batch", type=_positive)
 
-    parser = argparse.ArgumentParser(prog="thermcast", description="Gas demand forecasting on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="thermcast", description="Gas demand forecasting on Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        own = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__, parents=[shared, *parents])
+        own = commands.add_parser(
+            job.__name__.lstrip("_"), help=job.__doc__, parents=[shared, *parents]
+        )
         own.set_defaults(job=job)
         return own
 
@@ -196,7 +226,9 @@ def _parser() -> argparse.ArgumentParser:
     own = command(_train, modelling)
     own.add_argument("--tune", nargs="?", const="adaptive", choices=_SEARCHES)
     own.add_argument("--trials", type=_positive, default=settings.SEARCH_TRIALS)
-    own.add_argument("--keep", type=_positive, default=settings.VERSIONS_KEPT, help="versions per model")
+    own.add_argument(
+        "--keep", type=_positive, default=settings.VERSIONS_KEPT, help="versions per model"
+    )
 
     own = command(_forecast, modelling, looking_ahead)
     own.add_argument("--weather-url", help="live weather forecast, as the second source")
@@ -211,7 +243,9 @@ def _parser() -> argparse.ArgumentParser:
     own = command(_sync)
     own.add_argument("direction", choices=["pull", "push"])
     own.add_argument("--database", type=Path, help="JSON file with the connection settings")
-    own.add_argument("--since", type=datetime.fromisoformat, help="only rows written from this time on")
+    own.add_argument(
+        "--since", type=datetime.fromisoformat, help="only rows written from this time on"
+    )
     return parser
 
 
@@ -219,6 +253,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"thermcast {options.command}")
-    result = options.job(Warehouse(spark, options.warehouse, options.landing, period=options.period), options)
+    warehouse = Warehouse(spark, options.warehouse, options.landing, period=options.period)
+    result = options.job(warehouse, options)
     if result is not None:
         result.orderBy(*result.columns).show(options.rows, truncate=False)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -70,11 +71,8 @@ class BoostedTrees(TreeModel):
         """Boost all problems at once: each step adds one tree to every unfinished fit."""
         fits = [_Fit(*problem) for problem in problems]
         bins = Bins([problem.x for problem in problems], [fit.rows for fit in fits], self.max_bins)
-        first_rows = np.cumsum([0] + [len(fit.residual) for fit in fits])
-        running = list(range(len(fits)))
-        while running:
-            _advance([fits[i] for i in running], bins, np.array(running), first_rows[running], self.seed)
-            running = [i for i in running if not fits[i].is_finished]
+        while running := [number for number, fit in enumerate(fits) if not fit.is_finished]:
+            _advance([fits[number] for number in running], bins, np.array(running), self.seed)
         return [fit.result(len(bins.widths)) for fit in fits]
 
     def curves(self, fitted: DataFrame) -> DataFrame:
@@ -110,7 +108,8 @@ class _Fit:
             self.curve.append(error)
             if error < self.curve[self.best_length - 1]:
                 self.best_length = len(self.curve)
-            if len(self.curve) in (self.settings.n_estimators, self.best_length + self.settings.patience):
+            out_of_patience = len(self.curve) - self.best_length >= self.settings.patience
+            if out_of_patience or len(self.curve) >= self.settings.n_estimators:
                 self.is_finished = True
                 return
 
@@ -123,42 +122,52 @@ class _Fit:
             "feature": feature[kept],
             "value": value[kept],
         }
-        return Learned(arrays, split_importances(feature[kept], gain[kept], inputs), np.array(self.curve))
+        importances = split_importances(feature[kept], gain[kept], inputs)
+        return Learned(arrays, importances, np.array(self.curve))
 
 
-def _advance(fits: list[_Fit], bins: Bins, sets: np.ndarray, first_rows: np.ndarray, seed: int) -> None:
+def _advance(fits: list[_Fit], bins: Bins, sets: np.ndarray, seed: int) -> None:
     """Add a few trees to each of ``fits``, whose rows are the training ``sets`` of ``bins``."""
 
     def setting(name: str) -> np.ndarray:
         return np.array([getattr(fit.settings, name) for fit in fits])
 
-    rules = Rules(setting("max_depth"), np.ones(len(fits), int), setting("reg_alpha"), setting("reg_lambda"))
-    rate = setting("learning_rate")
+    rate, any_size = setting("learning_rate"), np.ones(len(fits), int)
+    rules = Rules(setting("max_depth"), any_size, setting("reg_alpha"), setting("reg_lambda"))
     sizes, fit_rows, tried = np.array([(len(f.residual), f.rows, f.inputs_tried) for f in fits]).T
+
+    # The rows of all fits, one after the other.
     residual = np.concatenate([fit.residual for fit in fits])
     owner = np.arange(len(fits)).repeat(sizes)
     day = np.arange(len(owner)) - (sizes.cumsum() - sizes).repeat(sizes)
-    row, is_fitted = first_rows.repeat(sizes) + day, day < fit_rows.repeat(sizes)
+    row, is_fitted = bins.first_rows[sets].repeat(sizes) + day, day < fit_rows.repeat(sizes)
     chance, judged = setting("subsample").repeat(sizes) * is_fitted, np.flatnonzero(~is_fitted)
 
-    done, grown, errors = len(fits[0].curve), [], []
-    for step in range(done, done + _STEPS_PER_CHECK):
+    steps, grown, errors = len(fits[0].curve) + np.arange(_STEPS_PER_CHECK), [], []
+    for step in steps:
         # Draws depend only on the step and the day, never on the other fits in the batch.
         random = np.random.default_rng([seed, step])
         allowed = random.permutation(len(bins.widths)) < tried[:, None]
         is_drawn = random.random(sizes.max()).take(day) < chance
         sample = is_drawn.nonzero()[0]
         order = np.concatenate([sample, (~is_drawn).nonzero()[0]])
-        nodes, leaf = grow(bins, owner.take(order), row.take(order), residual.take(sample), 1, rules, allowed.__getitem__)
+        entries = owner.take(order), row.take(order), residual.take(sample)
+        nodes, leaf = grow(bins, *entries, 1, rules, partial(allowed.take, axis=0))
         nodes = nodes._replace(output=nodes.output * rate[nodes.tree])
         residual[order] -= nodes.output.take(leaf)
         errors.append(np.bincount(owner.take(judged), residual.take(judged) ** 2))
         grown.append(nodes)
 
-    steps = np.arange(done, done + len(grown)).repeat([len(nodes.tree) for nodes in grown])
     nodes = Nodes(*map(np.concatenate, zip(*grown)))
-    columns = steps, nodes.depth.astype(np.uint8), nodes.features(bins), nodes.values(bins, sets[nodes.tree]), nodes.gain
-    by_fit = np.split(nodes.tree.astype(np.uint16).argsort(kind="stable"), np.bincount(nodes.tree).cumsum())
+    columns = (
+        steps.repeat([len(one_step.tree) for one_step in grown]),
+        nodes.depth.astype(np.uint8),
+        nodes.features(bins),
+        nodes.values(bins, sets[nodes.tree]),
+        nodes.gain,
+    )
+    in_fit_order = nodes.tree.astype(np.uint16).argsort(kind="stable")
+    by_fit = np.split(in_fit_order, np.bincount(nodes.tree).cumsum())
     curves = np.sqrt(np.array(errors) / (sizes - fit_rows)).T
     for fit, own, left, curve in zip(fits, by_fit, np.split(residual, sizes.cumsum()), curves):
         fit.nodes.append([column[own] for column in columns])

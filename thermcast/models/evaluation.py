@@ -41,7 +41,9 @@ def fit_models(
 ) -> DataFrame:
     """One fit per zone and ``model``, on the training rows only."""
     cuts = holdout_cuts(history)
-    return models.stack(lambda model: model.fit(history, _with_params(cuts, model, tuned), feature_set))
+    return models.stack(
+        lambda model: model.fit(history, _with_params(cuts, model, tuned), feature_set)
+    )
 
 
 def score_saved_models(

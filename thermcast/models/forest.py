@@ -81,7 +81,8 @@ class RandomForest(TreeModel):
         days, inputs = x.shape
         tried = math.sqrt(inputs) if self.max_features == "sqrt" else self.max_features * inputs
         chosen = np.arange(inputs) < max(1, int(tried))
-        limits = (days if self.max_depth is None else self.max_depth, self.min_samples_leaf, 0.0, 0.0)
+        depth = days if self.max_depth is None else self.max_depth
+        limits = Rules(depth, self.min_samples_leaf, l1=0.0, l2=0.0)
         random = np.random.default_rng(self.seed)
         bins, centred = Bins([x], [days], self.max_bins), y - y.mean()
 
@@ -102,5 +103,9 @@ class RandomForest(TreeModel):
         feature = nodes.features(bins)
         value = nodes.values(bins, 0) + y.mean() * (feature == LEAF)
         by_level = nodes.depth.argsort(kind="stable")
-        arrays = {"count": self.n_estimators, "feature": feature[by_level], "value": value[by_level]}
+        arrays = {
+            "count": self.n_estimators,
+            "feature": feature[by_level],
+            "value": value[by_level],
+        }
         return Learned(arrays, split_importances(feature, nodes.gain, inputs))

@@ -38,8 +38,12 @@ class Bins:
     def __init__(self, matrices: Sequence[np.ndarray], fit_rows: Sequence[int], max_bins: int):
         if max(map(len, matrices)) > _MAX_ROWS:
             raise ValueError(f"a zone's history may span at most {_MAX_ROWS} days")
-        edges = [[self._edges(column, max_bins) for column in x[:rows].T] for x, rows in zip(matrices, fit_rows)]
-        widths = np.array([[len(cuts) + 1 for cuts in per_input] for per_input in edges]).max(axis=0)
+        edges = [
+            [self._edges(column, max_bins) for column in x[:rows].T]
+            for x, rows in zip(matrices, fit_rows)
+        ]
+        self.first_rows = np.cumsum([0, *map(len, matrices)])
+        widths = 1 + np.max([list(map(len, per_input)) for per_input in edges], axis=0)
         starts = np.cumsum(widths) - widths
         self.widths, self.last_slots = widths, starts + widths - 1
         self.feature = np.repeat(np.arange(len(widths)), widths)

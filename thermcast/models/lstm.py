@@ -161,7 +161,8 @@ class SequenceModel(SeriesModel):
         losses, best_loss, best_epoch = [], np.inf, 0
         for epoch in range(1, self.epochs + 1):
             kept = random.random(between_layers, np.float32) >= self.dropout
-            loss, gradients = network.loss_and_gradients(targets, list(kept / np.float32(1 - self.dropout)))
+            masks = list(kept / np.float32(1 - self.dropout))
+            loss, gradients = network.loss_and_gradients(targets, masks)
             for matrix, gradient, (first, second) in zip(weights, gradients, moments):
                 first += 0.1 * (gradient - first)
                 second += 0.001 * (gradient * gradient - second)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermcast.functions.measures import once
+from thermcast.functions.measures import named, once
 from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, block_end, validation_rows
 from thermcast.settings import FOLDS, ZONE
@@ -48,6 +48,72 @@ def ridge_weights(matrices: np.ndarray, alpha: np.ndarray | float) -> np.ndarray
     return np.linalg.solve(system, matrices[..., :-1, -1:])[..., 0]
 
 
+def _block_markers(cuts: DataFrame, blocks: int) -> DataFrame:
+    """One marker per cut and block, placed at the block's last row."""
+    rows, block = F.col("train_rows"), F.col("_block")
+    last_row = block_end(rows, block, blocks)
+    marker = F.struct(
+        last_row.alias("ends_at"),
+        (block_end(rows, block - 1, blocks) + 1).alias("starts_at"),
+        F.struct(*cuts.columns).alias("cut"),
+    )
+    each_block = cuts.withColumn("_block", F.explode(F.lit(list(range(1, blocks + 1)))))
+    return each_block.select(ZONE, last_row.alias("row_no"), marker.alias("_marker"))
+
+
+def _stretches(history: DataFrame, markers: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    """The history's rows, each with the last marker before it and the zone's first row.
+
+    ``_changed_at`` is the row's number if its target differs from the row before, else 0.
+    """
+    values = F.array(*feature_set.columns).cast("array<double>")
+    target = F.col("_values")[len(feature_set.inputs)]
+    in_order = Window.partitionBy(ZONE).orderBy("row_no", F.asc_nulls_first("_marker"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    previous = F.last(target, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        history.select(ZONE, "row_no", values.alias("_values"))
+        .unionByName(markers, allowMissingColumns=True)
+        .select(
+            ZONE,
+            "_values",
+            F.last("_marker", True).over(so_far).alias("_marker"),
+            F.first("_values").over(so_far).alias("_origin"),
+            F.when(target != previous, F.col("row_no")).otherwise(0).alias("_changed_at"),
+        )
+    )
+
+
+def _block_sums(history: DataFrame, markers: DataFrame, feature_set: FeatureSet) -> DataFrame:
+    """Per cut, the running sums at each block's end, and whether the block's target is flat.
+
+    Each stretch between markers is summed, and a marker reads off the total of those before it.
+    Values are measured from the zone's first row, which keeps the sums precise and makes those
+    of a constant column exactly zero.
+    """
+    offsets = [f"_offset{i}" for i in range(len(feature_set.columns))]
+    sums = {f"_sum{i}": F.expr(f"sum({term})") for i, term in enumerate(products(offsets)[1:])}
+    earlier = Window.partitionBy(ZONE).orderBy("_marker").rowsBetween(Window.unboundedPreceding, -1)
+    row_count = F.col("_marker.ends_at").cast("double")
+    return (
+        _stretches(history, markers, feature_set)
+        .selectExpr("*", *[f"_values[{i}] - _origin[{i}] as {x}" for i, x in enumerate(offsets)])
+        .groupBy(ZONE, "_marker", "_origin")
+        .agg(F.max("_changed_at").alias("_changed_at"), *named(sums))
+        .select(
+            ZONE,
+            "_origin",
+            "_marker.*",
+            F.array(row_count, *[F.sum(name).over(earlier) for name in sums]).alias("_sums"),
+            (F.max("_changed_at").over(earlier) <= F.col("_marker.starts_at")).alias("_flat"),
+        )
+        .where("cut is not null")
+        .groupBy(ZONE, "cut", "_origin")
+        .agg(F.sort_array(F.collect_list(F.struct("ends_at", "_flat", "_sums"))).alias("_ends"))
+        .select("cut.*", "_origin", "_ends")
+    )
+
+
 def _solve(running: np.ndarray, flat: np.ndarray, alphas: np.ndarray) -> pd.DataFrame:
     """Choose the penalty and fit, for many fits at once.
 
@@ -65,7 +131,8 @@ def _solve(running: np.ndarray, flat: np.ndarray, alphas: np.ndarray) -> pd.Data
     scaling = np.tile(np.eye(total.shape[-1]), (len(total), 1, 1))
     scaling[:, 1:, 0] = -means
     scaling[:, 1:] /= scales[:, :, None]
-    blocks = scaling[:, None] @ np.diff(running, axis=1, prepend=0) @ scaling.swapaxes(1, 2)[:, None]
+    scaling = scaling[:, None]
+    blocks = scaling @ np.diff(running, axis=1, prepend=0) @ scaling.swapaxes(-1, -2)
     whole = blocks.sum(axis=1)
 
     spread = blocks[..., -1, -1] - blocks[..., 0, -1] ** 2 / blocks[..., 0, 0]
@@ -124,7 +191,7 @@ class RidgeModel(DemandModel):
             for i, name in enumerate(feature_set.inputs)
         )
         return (
-            self._block_sums(history, cuts, feature_set)
+            _block_sums(history, _block_markers(cuts, blocks), feature_set)
             .withColumn("_fit", once(solve(F.flatten("_ends._sums"), F.col("_ends._flat"))))
             .selectExpr(
                 *cuts.columns,
@@ -155,66 +222,6 @@ class RidgeModel(DemandModel):
             ZONE, "candidate as alpha", "mean_r2", "candidate = alpha as chosen"
         )
 
-    def _block_sums(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet) -> DataFrame:
-        """Per cut, the running sums at each block's end, and whether the block's target is flat.
-
-        A marker is slipped into the history after each block's last row. The stretches between
-        markers are summed, and a marker then reads off the total of the stretches before it.
-        Values are measured from the zone's first row, which keeps the sums precise and makes
-        those of a constant column exactly zero.
-        """
-        rows, block = F.col("train_rows"), F.col("_block")
-        markers = cuts.withColumn("_block", F.explode(F.lit(list(range(1, self.blocks + 1))))).select(
-            ZONE,
-            block_end(rows, block, self.blocks).alias("row_no"),
-            F.struct(
-                block_end(rows, block, self.blocks).alias("ends_at"),
-                (block_end(rows, block - 1, self.blocks) + 1).alias("starts_at"),
-                F.struct(*cuts.columns).alias("cut"),
-            ).alias("_marker"),
-        )
-        values = history.select(
-            ZONE, "row_no", F.array(*feature_set.columns).cast("array<double>").alias("_values")
-        )
-
-        def up_to(order: str, end: str) -> str:
-            return f"over (partition by {ZONE} order by {order} rows between unbounded preceding and {end})"
-
-        so_far = up_to("row_no, _marker", "current row")
-        earlier_rows = up_to("row_no, _marker", "1 preceding")
-        earlier_stretches = up_to("_marker", "1 preceding")
-        target = f"_values[{len(feature_set.inputs)}]"
-        offsets = {f"_offset{i}": f"_values[{i}] - _origin[{i}]" for i in range(len(feature_set.columns))}
-        sums = {f"_sum{i}": f"sum({product})" for i, product in enumerate(products(list(offsets))[1:])}
-        running = ", ".join(f"sum({name}) {earlier_stretches}" for name in sums)
-        return (
-            values.unionByName(markers, allowMissingColumns=True)
-            .selectExpr(
-                ZONE,
-                "_values",
-                f"last(_marker, true) {so_far} as _marker",
-                f"first(_values) {so_far} as _origin",
-                f"if({target} != last({target}, true) {earlier_rows}, row_no, 0) as _changed_at",
-            )
-            .selectExpr("*", *[f"{offset} as {name}" for name, offset in offsets.items()])
-            .groupBy(ZONE, "_marker", "_origin")
-            .agg(
-                F.max("_changed_at").alias("_changed_at"),
-                *[F.expr(f"{total} as {name}") for name, total in sums.items()],
-            )
-            .selectExpr(
-                ZONE,
-                "_origin",
-                "_marker.*",
-                f"array(double(_marker.ends_at), {running}) as _sums",
-                f"max(_changed_at) {earlier_stretches} <= _marker.starts_at as _flat",
-            )
-            .where("cut is not null")
-            .groupBy(ZONE, "cut", "_origin")
-            .agg(F.sort_array(F.collect_list(F.struct("ends_at", "_flat", "_sums"))).alias("_ends"))
-            .select("cut.*", "_origin", "_ends")
-        )
-
 
 def coefficients(fitted: DataFrame) -> DataFrame:
     """One row per zone and input of a ridge fit, enough to predict by hand."""

@@ -164,9 +164,9 @@ class SeriesModel(DemandModel):
             "transform(slice(_series, train_rows + 1, valid_rows),"
             " day -> struct(day.gas_date, element_at(day.values, -1) as actual)) as _day"
         )
-        jobs = self._jobs(history, cuts.where("valid_rows > 0"), feature_set).selectExpr("*", judged)
+        jobs = self._jobs(history, cuts.where("valid_rows > 0"), feature_set)
         return (
-            self._run(jobs, score, f"{PREDICTED} array<double>")
+            self._run(jobs.selectExpr("*", judged), score, f"{PREDICTED} array<double>")
             .select(*cuts.columns, F.inline(F.arrays_zip("_day", PREDICTED)))
             .selectExpr(
                 *cuts.columns, "_day.gas_date", f"_day.actual as `{feature_set.target}`", PREDICTED
@@ -228,7 +228,8 @@ class SeriesModel(DemandModel):
         """Each cut with its zone's series. Cuts at the same row travel with one copy of it."""
         bundles = cuts.groupBy(ZONE, "train_rows").agg(F.collect_list(F.struct("*")).alias("_cuts"))
         loaded = bundles.join(pack_series(history, feature_set), ZONE)
-        return deal_out(loaded, "train_rows", self.tasks_per_core).select(F.inline("_cuts"), "_series")
+        dealt = deal_out(loaded, "train_rows", self.tasks_per_core)
+        return dealt.select(F.inline("_cuts"), "_series")
 
     def _run(
         self,

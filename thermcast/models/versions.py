@@ -45,7 +45,9 @@ def list_versions(
 ) -> DataFrame:
     """Every version with its ``age_rank``, 1 being the newest, and whether it has ``expired``."""
     day = F.substring("version", 1, 8)
-    ranked = rank_descending(_versions(model_files, names), [ZONE, "model"], "version", day, "age_rank")
+    ranked = rank_descending(
+        _versions(model_files, names), [ZONE, "model"], "version", day, "age_rank"
+    )
     return ranked.withColumn("expired", F.col("age_rank") > keep)
 
 

@@ -35,7 +35,14 @@ def forecast_messages(rows: DataFrame) -> DataFrame:
 
     Repeats are removed first, so a message holds at most the horizon times the models.
     """
-    fields = ["forecast_date", "model_name", "forecast_demand_mcm", "hdd", "avg_wind_ms", "created_at"]
+    fields = [
+        "forecast_date",
+        "model_name",
+        "forecast_demand_mcm",
+        "hdd",
+        "avg_wind_ms",
+        "created_at",
+    ]
     return (
         rows.select(ZONE, *fields)
         .distinct()

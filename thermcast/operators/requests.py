@@ -62,11 +62,14 @@ def month_chunks(ranges: DataFrame) -> DataFrame:
 def location_requests(ranges: DataFrame, kind: str = "archive") -> DataFrame:
     """One weather request per zone and named location. A repeated name keeps its first place."""
     first_of_each_name = """
-        filter(locations, (place, i) -> place.location is not null
-                                        and array_position(locations.location, place.location) = i + 1)
+        filter(locations, (place, i) -> array_position(locations.location, place.location) = i + 1)
     """
     return ranges.select(
-        ZONE, F.lit(kind).alias("kind"), "from_date", "to_date", F.inline(F.expr(first_of_each_name))
+        ZONE,
+        F.lit(kind).alias("kind"),
+        "from_date",
+        "to_date",
+        F.inline(F.expr(first_of_each_name)),
     ).select(*WEATHER_REQUEST, "lat", "lon")
 
 

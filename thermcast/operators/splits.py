@@ -74,7 +74,9 @@ def chronological_split(
     trains = F.col("row_no") <= F.floor(F.col("_rows") * train_share)
     return (
         features.dropna(subset=list(feature_set.columns))
-        .withColumns({"row_no": F.row_number().over(in_time), "_rows": F.count("*").over(whole_zone)})
+        .withColumns(
+            {"row_no": F.row_number().over(in_time), "_rows": F.count("*").over(whole_zone)}
+        )
         .where(F.col("_rows") >= min_rows)
         .select(
             ZONE,
@@ -122,12 +124,16 @@ def monthly_cuts(history: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataF
     """A cut at each ``month_start`` with enough rows before it, validated on that month."""
     return (
         history.groupBy(ZONE, F.trunc("gas_date", "month").alias("month_start"))
-        .agg((F.min("row_no") - 1).alias("train_rows"), F.count("*").cast("int").alias("valid_rows"))
+        .agg(
+            (F.min("row_no") - 1).alias("train_rows"), F.count("*").cast("int").alias("valid_rows")
+        )
         .where(F.col("train_rows") >= min_rows)
     )
 
 
-def cuts_before(history: DataFrame, days: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
+def cuts_before(
+    history: DataFrame, days: DataFrame, min_rows: int = MIN_TRAINING_ROWS
+) -> DataFrame:
     """A cut for each zone and ``as_of`` in ``days`` that has enough rows dated before it."""
     so_far = (
         Window.partitionBy(ZONE)

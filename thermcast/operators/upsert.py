@@ -47,7 +47,8 @@ def upsert_few(
     """
     keys = F.broadcast(incoming.select(*key))
     contested = stored.join(keys, list(key), "left_semi")
-    return stored.join(keys, list(key), "left_anti"), _winners(_stacked(contested, incoming), key, version)
+    untouched = stored.join(keys, list(key), "left_anti")
+    return untouched, _winners(_stacked(contested, incoming), key, version)
 
 
 def upsert_effects(

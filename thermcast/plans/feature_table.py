@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from thermcast.functions.dates import compact_date_text
 from thermcast.operators.daily import gas_date
-from thermcast.operators.features import FEATURE_COLUMNS, ZONE_DAY, carried_forward, same_day_features
+from thermcast.operators.features import (
+    FEATURE_COLUMNS,
+    ZONE_DAY,
+    carried_forward,
+    same_day_features,
+)
 from thermcast.operators.ranking import newest_row
 from thermcast.session import materialize
 from thermcast.settings import ZONE
@@ -32,7 +37,9 @@ def _with_own_linepack(days: DataFrame) -> DataFrame:
 def rebuild_features(warehouse: Warehouse) -> None:
     """Write the feature table from scratch."""
     days = same_day_features(*map(warehouse.read, (GAS_READINGS, WEATHER, OUTAGES)))
-    warehouse.replace(FEATURES, _with_own_linepack(days).withColumn("linepack", carried_forward("linepack")))
+    warehouse.replace(
+        FEATURES, _with_own_linepack(days).withColumn("linepack", carried_forward("linepack"))
+    )
 
 
 def loaded_days(readings: DataFrame, observations: DataFrame) -> DataFrame:
@@ -52,7 +59,9 @@ def update_features(warehouse: Warehouse, changed_days: DataFrame) -> None:
     dates = distinct_days(days, "gas_date")
     run_dates = days.withColumn("run_date", compact_date_text(F.col("gas_date")))
     fresh = same_day_features(
-        warehouse.read(GAS_READINGS, dates).withColumn("gas_date", gas_date()).join(days, ZONE_DAY, "left_semi"),
+        warehouse.read(GAS_READINGS, dates)
+        .withColumn("gas_date", gas_date())
+        .join(days, ZONE_DAY, "left_semi"),
         warehouse.read(WEATHER, dates).join(run_dates, [ZONE, "run_date"], "left_semi"),
         warehouse.read(OUTAGES),
     )

@@ -116,7 +116,9 @@ class ReportWriter:
             return partial(report, today=today)
 
         panels = {
-            "actuals_and_forecasts": (dated(dashboard.actuals_and_forecasts), GAS_READINGS, FORECASTS),
+            "actuals_and_forecasts": (
+                dated(dashboard.actuals_and_forecasts), GAS_READINGS, FORECASTS
+            ),
             "latest_forecasts": (dashboard.latest_forecasts, FORECASTS),
             "outlook": (dated(dashboard.outlook), FORECASTS),
             "active_outages": (dashboard.active_outages, OUTAGES),

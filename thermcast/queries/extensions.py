@@ -1,4 +1,4 @@
-"""The three places to plug in your own code, each with a worked example: model, metric, features."""
+"""Worked examples of plugging in your own model, your own metrics and your own features."""
 
 from __future__ import annotations
 
@@ -48,8 +48,12 @@ class SeasonalMean(DemandModel):
         )
 
     def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
-        means = F.from_json(F.col("state").cast("string"), "overall double, seasons map<string,double>")
-        prediction = F.expr(f"coalesce(try_element_at(means.seasons, {self._SEASON}), means.overall)")
+        means = F.from_json(
+            F.col("state").cast("string"), "overall double, seasons map<string,double>"
+        )
+        prediction = F.expr(
+            f"coalesce(try_element_at(means.seasons, {self._SEASON}), means.overall)"
+        )
         paired = rows.join(fitted.select(*on, means.alias("means")), list(on))
         return paired.select(*rows.columns, prediction.alias(PREDICTED)).dropna(subset=[PREDICTED])
 
@@ -65,7 +69,14 @@ def robust_errors(actual: Column, predicted: Column) -> dict[str, Column]:
 
 
 MARKET_FEATURES = FeatureSet(
-    ("hdd", "avg_wind_ms", "is_weekend", "ngt_forecast_mcm", "umm_capacity_unavailable", "demand_lag7")
+    (
+        "hdd",
+        "avg_wind_ms",
+        "is_weekend",
+        "ngt_forecast_mcm",
+        "umm_capacity_unavailable",
+        "demand_lag7",
+    )
 )
 
 
@@ -88,7 +99,9 @@ def custom_model(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
 
 def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts judged by ``robust_errors``, which the training job accepts as well."""
-    scores = accuracy.forecast_accuracy(*tables(spark, data_dir, FORECASTS, GAS_READINGS), robust_errors)
+    scores = accuracy.forecast_accuracy(
+        *tables(spark, data_dir, FORECASTS, GAS_READINGS), robust_errors
+    )
     metrics = scores.drop(*accuracy.ZONE_MODEL, "days").columns
     return accuracy.metrics_as_rows(scores, accuracy.ZONE_MODEL, metrics)
 

@@ -13,7 +13,13 @@ from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load
 from thermcast.queries.common import TODAY, tables
 from thermcast.reports import quality
 from thermcast.session import concurrently
-from thermcast.sources.schemas import GAS_PAYLOADS, GAS_READINGS, STORED_TABLES, WEATHER_PAYLOADS, ZONES
+from thermcast.sources.schemas import (
+    GAS_PAYLOADS,
+    GAS_READINGS,
+    STORED_TABLES,
+    WEATHER_PAYLOADS,
+    ZONES,
+)
 from thermcast.sources.services import replay
 from thermcast.sources.tables import check_schema, read_table
 from thermcast.sources.warehouse import Warehouse

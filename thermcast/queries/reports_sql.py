@@ -253,7 +253,8 @@ GROUP BY zone_id, feed, gap
 
 def _percentile_limits(value: str) -> str:
     return ", ".join(
-        f"quantile_disc({value}, [{(p - 1) / 100}, {(p + 1) / 100}]) AS p{p:02d}" for p in (5, 50, 95)
+        f"quantile_disc({value}, [{(p - 1) / 100}, {(p + 1) / 100}]) AS p{p:02d}"
+        for p in (5, 50, 95)
     )
 
 

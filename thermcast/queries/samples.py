@@ -63,5 +63,7 @@ def context_sequences(spark: SparkSession, data_dir: str, today: date = TODAY) -
         "test": splits.held_out_rows(sequences.with_windows(days)),
         "horizon": sequences.with_windows(ahead),
     }
-    test, horizon = (rows.select(ZONE, F.lit(stage).alias("stage"), *_WINDOW) for stage, rows in stages.items())
+    test, horizon = (
+        rows.select(ZONE, F.lit(stage).alias("stage"), *_WINDOW) for stage, rows in stages.items()
+    )
     return test.unionByName(horizon)

@@ -19,7 +19,8 @@ from thermcast.streaming.payloads import follow_payloads
 def update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gas, outage and weather wake-up once, tagged with its source."""
     warehouse = Warehouse.copy_of(spark, data_dir)
-    feeds.record_updates(warehouse, stream_table(spark, data_dir, QUEUE_MESSAGES)).awaitTermination()
+    messages = stream_table(spark, data_dir, QUEUE_MESSAGES)
+    feeds.record_updates(warehouse, messages).awaitTermination()
     return warehouse.read(feeds.UPDATES)
 
 
@@ -32,7 +33,8 @@ def stream_feed_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _follow(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     warehouse = Warehouse.copy_of(spark, data_dir)
-    follow_payloads(warehouse, feed, stream_table(spark, data_dir, feed.payloads)).awaitTermination()
+    payloads = stream_table(spark, data_dir, feed.payloads)
+    follow_payloads(warehouse, feed, payloads).awaitTermination()
     return warehouse.read(feed.table)
 
 
@@ -50,7 +52,8 @@ def forecast_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts table after the listener has answered every wake-up."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     messages = stream_table(spark, data_dir, QUEUE_MESSAGES)
-    listener.forecast_on_update(warehouse, messages, outbox=outbox(warehouse, "forecasts")).awaitTermination()
+    published = outbox(warehouse, "forecasts")
+    listener.forecast_on_update(warehouse, messages, outbox=published).awaitTermination()
     return warehouse.read(FORECASTS)
 
 

@@ -105,7 +105,10 @@ def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, weather = tables(spark, data_dir, GAS_READINGS, WEATHER)
     days, horizons = concurrently(
         spark,
-        [lambda: history(spark, data_dir), lambda: materialize(past_horizon_features(readings, weather))],
+        [
+            lambda: history(spark, data_dir),
+            lambda: materialize(past_horizon_features(readings, weather)),
+        ],
     )
     return evaluation.horizon_backtest(days, horizons, known_days(readings, TARGET))
 
@@ -149,7 +152,8 @@ def train_models(
     """Run the whole training job and return the evaluations it recorded."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     features, metrics_outbox = stored_features(warehouse), outbox(warehouse, "evaluations")
-    return train(warehouse, features, run_at, models, search=search, outbox=metrics_outbox).evaluations
+    run = train(warehouse, features, run_at, models, search=search, outbox=metrics_outbox)
+    return run.evaluations
 
 
 def train_linear(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:

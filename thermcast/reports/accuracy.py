@@ -90,7 +90,9 @@ def accuracy_by_lead(runs: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
-def percentile_bands(rows: DataFrame, keys: Sequence[Column | str], value: Column, count: str) -> DataFrame:
+def percentile_bands(
+    rows: DataFrame, keys: Sequence[Column | str], value: Column, count: str
+) -> DataFrame:
     """Per group, its size and the 5th, 50th and 95th percentile, from one mergeable sketch."""
     sketch = F.percentile_approx(value, [0.05, 0.5, 0.95], 1000)
     return (

@@ -161,7 +161,16 @@ def hdd_trend_line(days: DataFrame, points: int = 100, min_days: int = 6) -> Dat
 
 def latest_evaluation(evaluations: DataFrame) -> DataFrame:
     """The test errors recorded by each zone's most recent training."""
-    shown = [ZONE, "model", "rmse_mcm", "mae_mcm", "mape_pct", "trained_at", "train_rows", "test_rows"]
+    shown = [
+        ZONE,
+        "model",
+        "rmse_mcm",
+        "mae_mcm",
+        "mape_pct",
+        "trained_at",
+        "train_rows",
+        "test_rows",
+    ]
     return latest_snapshot(evaluations.select(*shown), [ZONE], "trained_at")
 
 
@@ -205,7 +214,11 @@ def kpi_summary(zones: DataFrame, forecasts: DataFrame, outages: DataFrame) -> D
     return (
         zones.select(ZONE)
         .join(cards.withColumn("run_at", utc_minute_text("run_at")), ZONE, "left")
-        .join(outage_totals(outages).select(ZONE, "umm_count", "umm_capacity_unavailable"), ZONE, "left")
+        .join(
+            outage_totals(outages).select(ZONE, "umm_count", "umm_capacity_unavailable"),
+            ZONE,
+            "left",
+        )
         .fillna(NO_OUTAGES)
         .withColumn("severity", outage_severity(F.col("umm_capacity_unavailable")))
     )

@@ -68,7 +68,11 @@ class Commit(NamedTuple):
         """``days`` and all other days of their periods."""
         start_of = PERIODS[self.period]
         starts = {start_of(day) for day in days if day}
-        nearby = {min(start.toordinal() + step, date.max.toordinal()) for start in starts for step in range(31)}
+        nearby = {
+            min(start.toordinal() + step, date.max.toordinal())
+            for start in starts
+            for step in range(31)
+        }
         return {day for day in map(date.fromordinal, nearby) if start_of(day) in starts}
 
     def days_changed_since(self, earlier: Commit | None) -> set[date]:
@@ -99,7 +103,9 @@ class TableFolder:
 
     def commit(self, base: Commit, rows: DataFrame, kept: list[str]) -> None:
         """Make the table consist of ``rows`` and the ``kept`` partitions of ``base``."""
-        data, draft = (OwnFolder(rows.sparkSession, self._folder, kind) for kind in ("data", "draft"))
+        data, draft = (
+            OwnFolder(rows.sparkSession, self._folder, kind) for kind in ("data", "draft")
+        )
         try:
             rows.write.partitionBy(PERIOD).parquet(data.uri)
         except Exception:

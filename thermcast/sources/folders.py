@@ -24,7 +24,9 @@ class Folder:
 
     def names(self, pattern: str) -> list[str]:
         """The entries that match a glob pattern, in order."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or []]
+        return [
+            entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or []
+        ]
 
     def last(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""

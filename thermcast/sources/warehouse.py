@@ -100,7 +100,9 @@ class Warehouse:
         key_bytes = dict(rows.groupBy(spec.row_date()).agg(F.sum(spec.key_bytes())).collect())
         if base.number and not key_bytes:
             return
-        stored = _with_period(spec, base, self._stored(spec, base, key_bytes if base.number else None))
+        stored = _with_period(
+            spec, base, self._stored(spec, base, key_bytes if base.number else None)
+        )
         incoming = _with_period(spec, base, rows)
         if sum(key_bytes.values()) > BROADCAST_KEY_BYTES:
             merged = upsert(stored, incoming, (PERIOD, *spec.key), spec.version)
@@ -142,7 +144,9 @@ class Warehouse:
 
     def _folder(self, spec: TableSpec) -> TableFolder:
         if spec.name not in self._folders:
-            self._folders[spec.name] = TableFolder(self.spark, f"{self.root}/{spec.name}", self._period)
+            self._folders[spec.name] = TableFolder(
+                self.spark, f"{self.root}/{spec.name}", self._period
+            )
         return self._folders[spec.name]
 
     def _is_seeded(self, spec: TableSpec) -> bool:

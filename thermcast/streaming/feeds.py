@@ -19,7 +19,9 @@ from thermcast.streaming.runner import start
 _MESSAGE = "message_id bigint, zone_id bigint, source string, sent_at timestamp"
 _TALLY = "messages bigint, first_at timestamp, last_at timestamp, hours_seen bigint"
 
-UPDATES = TableSpec.flat("updates", _MESSAGE, key=("message_id",), dated_by="sent_at", optional=True)
+UPDATES = TableSpec.flat(
+    "updates", _MESSAGE, key=("message_id",), dated_by="sent_at", optional=True
+)
 
 # The status job keeps its own record of messages, so that it can run beside ``record_updates``.
 FEED_MESSAGES = TableSpec.flat("feed_messages", _MESSAGE, key=("message_id",), dated_by="sent_at")

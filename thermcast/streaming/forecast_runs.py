@@ -18,7 +18,9 @@ from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, TableSpec
 from thermcast.sources.warehouse import Warehouse, distinct_days
 from thermcast.streaming.runner import start
 
-SEEN_RUNS = TableSpec("seen_runs", FORECAST_RUNS.columns, key=FORECAST_RUNS.key, dated_by="forecast_date")
+SEEN_RUNS = TableSpec(
+    "seen_runs", FORECAST_RUNS.columns, key=FORECAST_RUNS.key, dated_by="forecast_date"
+)
 FORECAST_CHANGES = TableSpec.flat(
     "forecast_changes",
     """zone_id bigint, forecast_date date, model_name string, runs bigint, latest_at timestamp,
@@ -47,7 +49,9 @@ def keep_reports_current(
         writer.refresh(today())
 
     clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
-    return start(warehouse, "reports", runs.unionByName(FORECAST_RUNS.conform(clock)), apply, every_seconds)
+    return start(
+        warehouse, "reports", runs.unionByName(FORECAST_RUNS.conform(clock)), apply, every_seconds
+    )
 
 
 def catch_up_reports(warehouse: Warehouse, runs: DataFrame, today: date) -> None:

@@ -43,6 +43,12 @@ def forecast_on_update(
         )
         if message_days := distinct_days(requests, "as_of"):
             horizon = stored_horizon(warehouse, Viewpoint(message_days, requests), days)
-            forecast_from(warehouse, horizon.join(requests, ISSUE), models, outbox=outbox, expected_runs=requests)
+            forecast_from(
+                warehouse,
+                horizon.join(requests, ISSUE),
+                models,
+                outbox=outbox,
+                expected_runs=requests,
+            )
 
     return start(warehouse, "listener", tag_updates(messages), apply, every_seconds)

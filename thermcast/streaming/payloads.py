@@ -19,4 +19,6 @@ def follow_payloads(
 
     Stored rows remember their payload, so even ties are settled alike across batches.
     """
-    return start(warehouse, f"load_{feed.name}", payloads, partial(load, warehouse, feed), every_seconds)
+    return start(
+        warehouse, f"load_{feed.name}", payloads, partial(load, warehouse, feed), every_seconds
+    )
