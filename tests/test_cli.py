@@ -1,5 +1,7 @@
 """The command line, run through the steps of a first setup."""
 
+from pathlib import Path
+
 import pytest
 
 from thermcast import cli
@@ -39,6 +41,11 @@ def test_each_command_works_from_what_the_one_before_wrote(run, tmp_path, caplog
     assert "12.3" in run("show", "outlook", "--zone", "4")
 
 
+def test_zones_are_added_or_changed_from_a_file(run):
+    shown = run("zones", str(Path(__file__).parents[1] / "examples" / "uk_zone.json"))
+    assert "london, birmingham" in shown and "|Six " in shown and "|One " not in shown
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -27,9 +27,8 @@ def test_a_run_is_merged_then_published_and_its_gaps_are_explained(
     lines = [
         line for file in (tmp_path / "out").glob("*.txt") for line in file.read_text().splitlines()
     ]
-    assert sorted(len(json.loads(line)) for line in lines) == rows_of(
-        rows.groupBy("zone_id").count(), "count"
-    )
+    sent = [(line["zone_id"], len(line["message"])) for line in map(json.loads, lines)]
+    assert sorted(sent) == sorted(rows.groupBy("zone_id").count().collect())
 
     problems = {
         (p.zone_id, p.model_name): p.problem

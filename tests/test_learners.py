@@ -74,7 +74,7 @@ def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2
         bins, root, row, y, weight, rules, lambda trees: np.ones((len(trees), 4), bool)
     )
     grown = Trees.from_levels(1, nodes.features(bins), nodes.values(bins, 0)).outputs(x)[:, 0]
-    np.testing.assert_array_equal(grown, nodes.output[leaf])
+    np.testing.assert_array_equal(grown, nodes.output[leaf].astype(np.float32))
     np.testing.assert_allclose(
         grown, exhaustive_tree(x, y, weight, depth, min_leaf, l1, l2), atol=1e-5
     )

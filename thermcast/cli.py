@@ -55,6 +55,16 @@ def _landing_stream(warehouse: Warehouse, options: Options, spec: schemas.TableS
     return stream_table(warehouse.spark, options.landing, spec, options.files_per_batch)
 
 
+def _zones(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Add or change zones, from a JSON list of their settings."""
+    reader = warehouse.spark.read.schema(schemas.ddl(schemas.ZONES.columns))
+    listed = reader.json(options.file, multiLine=True, mode="FAILFAST")
+    if not listed.where(F.isnull(settings.ZONE)).isEmpty():
+        raise SystemExit(f"every zone in {options.file} needs a {settings.ZONE}")
+    warehouse.upsert(schemas.ZONES, listed)
+    return warehouse.read(schemas.ZONES).withColumn("locations", F.col("locations.location"))
+
+
 def _backfill(warehouse: Warehouse, options: Options) -> DataFrame:
     """Fetch gas and weather history and load it."""
     if (options.start is None) != (options.end is None):
@@ -215,6 +225,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(job=job)
         return own
 
+    command(_zones).add_argument("file")
+
     own = command(_backfill)
     own.add_argument("--start", type=date.fromisoformat)
     own.add_argument("--end", type=date.fromisoformat)
@@ -254,6 +266,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"thermcast {options.command}")
     warehouse = Warehouse(spark, options.warehouse, options.landing, period=options.period)
-    result = options.job(warehouse, options)
+    try:
+        result = options.job(warehouse, options)
+    except FileNotFoundError as missing:
+        raise SystemExit(f"{options.command}: {missing}") from None
     if result is not None:
         result.orderBy(*result.columns).show(options.rows, truncate=False)

@@ -25,9 +25,13 @@ def rounded(value: Column | str, places: int) -> Column:
     return F.round(F.round(value, 9), places)
 
 
+def is_finite(value: Column) -> Column:
+    return F.abs(value) < float("inf")
+
+
 def finite_or_null(value: Column) -> Column:
     """Null in place of NaN and the infinities, which no stored table may hold."""
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.when(is_finite(value), value)
 
 
 def heating_degree_days(temperature: Column, base: float = HDD_BASE_C) -> Column:

@@ -26,7 +26,8 @@ class BoostedTrees(TreeModel):
 
     The first ``fit_share`` of the training rows grow the trees. The later ones end the fit
     once ``patience`` further trees have not helped, and the best length is kept.
-    ``reg_alpha`` and ``reg_lambda`` are the L1 and L2 penalties on leaf outputs.
+    ``reg_alpha`` and ``reg_lambda`` are the L1 and L2 penalties on leaf outputs. Every setting
+    is honoured; splits are sought between ``max_bins`` quantile bins of each input.
     """
 
     name: str = "gbm"
@@ -153,7 +154,7 @@ def _advance(fits: list[_Fit], bins: Bins, sets: np.ndarray, seed: int) -> None:
         order = np.concatenate([sample, (~is_drawn).nonzero()[0]])
         entries = owner.take(order), row.take(order), residual.take(sample)
         nodes, leaf = grow(bins, *entries, 1, rules, partial(allowed.take, axis=0))
-        nodes = nodes._replace(output=nodes.output * rate[nodes.tree])
+        nodes = nodes._replace(output=(nodes.output * rate[nodes.tree]).astype(np.float32))
         residual[order] -= nodes.output.take(leaf)
         errors.append(np.bincount(owner.take(judged), residual.take(judged) ** 2))
         grown.append(nodes)

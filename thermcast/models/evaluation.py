@@ -46,6 +46,20 @@ def fit_models(
     )
 
 
+def score_fitted_models(
+    fitted: DataFrame,
+    rows: DataFrame,
+    models: Registry = DEFAULT_MODELS,
+    feature_set: FeatureSet = DEFAULT_FEATURES,
+) -> DataFrame:
+    """``rows`` scored by each ``model`` that ``fit_models`` made for their zone."""
+
+    def predictions(model: DemandModel) -> DataFrame:
+        return model.predict(fitted.where(F.col("model") == model.name), rows, feature_set)
+
+    return models.stack(predictions)
+
+
 def score_saved_models(
     model_files: DataFrame,
     rows: DataFrame,

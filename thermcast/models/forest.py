@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.growth import LEAF, Bins, Nodes, Rules, grow
+from thermcast.models.growth import Bins, Nodes, Rules, grow
 from thermcast.models.series import Learned
 from thermcast.models.trees import TreeModel, split_importances
 from thermcast.models.tuning import Range
@@ -101,10 +101,11 @@ class RandomForest(TreeModel):
         grown = [grow_group(len(part)) for part in np.array_split(range(self.n_estimators), groups)]
         nodes = Nodes(*map(np.concatenate, zip(*grown)))
         feature = nodes.features(bins)
-        value = nodes.values(bins, 0) + y.mean() * (feature == LEAF)
+        value = nodes.values(bins, 0)
         by_level = nodes.depth.argsort(kind="stable")
         arrays = {
             "count": self.n_estimators,
+            "leaf_offset": y.mean(),
             "feature": feature[by_level],
             "value": value[by_level],
         }

@@ -62,7 +62,7 @@ class Bins:
         steps = np.flatnonzero(ordered[1:] > ordered[:-1])
         if len(steps) >= max_bins:
             steps = steps[np.arange(1, max_bins) * len(steps) // max_bins]
-        return (ordered[steps] + ordered[steps + 1]) / 2
+        return ((ordered[steps] + ordered[steps + 1]) / 2).astype(np.float32)
 
 
 class Rules(NamedTuple):
@@ -84,11 +84,14 @@ class Nodes(NamedTuple):
     gain: np.ndarray
 
     def features(self, bins: Bins) -> np.ndarray:
-        return np.where(self.slot == LEAF, LEAF, bins.feature[self.slot]).astype(np.int16)
+        """The input of each split, in the smallest type that holds it."""
+        feature = np.where(self.slot == LEAF, LEAF, bins.feature[self.slot])
+        return feature.astype(np.min_scalar_type(-len(bins.widths)))
 
     def values(self, bins: Bins, training_set: np.ndarray | int) -> np.ndarray:
-        """The threshold of each split and the output of each leaf."""
-        return np.where(self.slot == LEAF, self.output, bins.thresholds[training_set, self.slot])
+        """The threshold of each split and the output of each leaf, in single precision."""
+        value = np.where(self.slot == LEAF, self.output, bins.thresholds[training_set, self.slot])
+        return value.astype(np.float32)
 
 
 class _Entries:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermcast.functions.measures import named, once
+from thermcast.functions.measures import is_finite, named, once
 from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, block_end, validation_rows
 from thermcast.settings import FOLDS, ZONE
@@ -206,7 +206,7 @@ class RidgeModel(DemandModel):
     def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
         paired = rows.join(fitted.select(*on, "intercept", "terms"), list(on))
         prediction = once(linear_prediction(feature_set.inputs)).alias(PREDICTED)
-        return paired.select(*rows.columns, prediction).where(F.col(PREDICTED).isNotNull())
+        return paired.select(*rows.columns, prediction).where(is_finite(F.col(PREDICTED)))
 
     def backtest(self, history, cuts, feature_set=DEFAULT_FEATURES):
         fitted = self.fit(history, cuts, feature_set).select(*cuts.columns, "intercept", "terms")

@@ -99,5 +99,7 @@ class TreeModel(SeriesModel):
 
     @staticmethod
     def _from_arrays(arrays: Arrays) -> tuple[float, Trees]:
-        trees = Trees.from_levels(int(arrays["count"]), arrays["feature"], arrays["value"])
+        feature = arrays["feature"]
+        value = arrays["value"] + (feature == LEAF) * np.float64(arrays.get("leaf_offset", 0.0))
+        trees = Trees.from_levels(int(arrays["count"]), feature, value)
         return float(arrays.get("intercept", 0.0)), trees

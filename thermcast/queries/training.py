@@ -17,13 +17,13 @@ from thermcast.models.registry import DEFAULT_MODELS, Registry
 from thermcast.operators import trials as recorded
 from thermcast.operators.daily import known_days
 from thermcast.operators.horizon import past_horizon_features
-from thermcast.operators.splits import holdout_cuts
+from thermcast.operators.splits import held_out_rows, holdout_cuts
 from thermcast.plans.forecasting import stored_features
-from thermcast.plans.training import train
+from thermcast.plans.training import save_models, train
 from thermcast.queries.common import RUN_AT, history, outbox, tables
 from thermcast.session import concurrently, materialize
 from thermcast.settings import SEARCH_TRIALS, SEED, TARGET, ZONE
-from thermcast.sources.schemas import GAS_READINGS, TUNING_TRIALS, WEATHER
+from thermcast.sources.schemas import GAS_READINGS, MODEL_FILES, TUNING_TRIALS, WEATHER
 from thermcast.sources.tables import read_table
 from thermcast.sources.warehouse import Warehouse
 
@@ -36,8 +36,13 @@ def _fitted(spark: SparkSession, data_dir: str, model: DemandModel) -> DataFrame
 
 
 def _held_out_predictions(spark: SparkSession, data_dir: str, model: DemandModel) -> DataFrame:
-    days = history(spark, data_dir)
-    return model.backtest(days, holdout_cuts(days)).select(ZONE, "gas_date", TARGET, PREDICTED)
+    """Fit and save one model per zone, then predict the test days from the saved copies."""
+    days, models = history(spark, data_dir), Registry(model)
+    warehouse = Warehouse.copy_of(spark, data_dir, unseeded=[MODEL_FILES])
+    save_models(warehouse, materialize(evaluation.fit_models(days, models)), RUN_AT, models)
+    rows = days if model.context_rows else held_out_rows(days)
+    scored = evaluation.score_saved_models(warehouse.read(MODEL_FILES), rows, models)
+    return held_out_rows(scored).select(ZONE, "gas_date", TARGET, PREDICTED)
 
 
 def ridge_alpha_scores(spark: SparkSession, data_dir: str) -> DataFrame:
