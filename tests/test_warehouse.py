@@ -82,7 +82,7 @@ def test_upsert_keeps_the_newest_and_can_be_repeated(spark, stored, incoming):
 def test_upsert_creates_the_table_then_rewrites_only_touched_months(
     spark, warehouse, monkeypatch, limit
 ):
-    monkeypatch.setattr(warehouses, "BROADCAST_KEY_BYTES", limit)
+    monkeypatch.setattr(warehouses, "BROADCAST_KEYS", limit)
     warehouse.upsert(FORECASTS, predictions(spark, (1, 1.0, 5), (2, 2.0, 5), (3, 3.0, 5)))
     before = warehouse.read(FORECASTS)
     warehouse.upsert(FORECASTS, predictions(spark, (2, None, 5), (3, 9.0, 4), (4, 4.0, 0)))

@@ -217,7 +217,7 @@ class SeriesModel(DemandModel):
         )
         return (
             fitted.select(*on, F.struct(ZONE, *content).alias("_saved"))
-            .join(days, list(on))
+            .join(days.hint("merge"), list(on))
             .select("_day", score(F.col("_saved"), F.col("_day.inputs")).alias("outputs"))
             .select(F.inline(F.arrays_zip("_day", "outputs")))
             .where("outputs is not null")
@@ -228,7 +228,7 @@ class SeriesModel(DemandModel):
     def _jobs(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet) -> DataFrame:
         """Each cut with its zone's series. Cuts at the same row travel with one copy of it."""
         bundles = cuts.groupBy(ZONE, "train_rows").agg(F.collect_list(F.struct("*")).alias("_cuts"))
-        loaded = bundles.join(pack_series(history, feature_set), ZONE)
+        loaded = bundles.hint("merge").join(pack_series(history, feature_set), ZONE)
         dealt = deal_out(loaded, "train_rows", self.tasks_per_core)
         return dealt.select(F.inline("_cuts"), "_series")
 

@@ -118,7 +118,7 @@ def adaptive_search(
         expanding_cuts(rows)
         .groupBy(ZONE)
         .agg(fold_sizes.alias("_folds"), F.max("train_rows").alias("_size"))
-        .join(pack_series(rows, feature_set), ZONE)
+        .join(pack_series(rows, feature_set).hint("merge"), ZONE)
         .withColumn("_trials", F.array().cast(_TRIALS))
     )
     studies = deal_out(studies, "_size", model.tasks_per_core)

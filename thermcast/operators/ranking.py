@@ -67,5 +67,5 @@ def rank_descending(
         .join(offsets, [*keys, "_band"])
         .select(*keys, "_value", F.expr("cast(_offset + _inside + 1 as int)").alias(name))
     )
-    ranked = rows.withColumn("_value", F.struct(column)).join(ranks, [*keys, "_value"])
+    ranked = rows.withColumn("_value", F.struct(column)).join(ranks, [*keys, "_value"], "left")
     return ranked.select(*rows.columns, name)

@@ -107,7 +107,8 @@ def settle_gas_requests(
         .join(requests, list(GAS_REQUEST), "left_semi")
     )
     bodies = distinct_payloads(payloads.where("http_status = 200").select("payload_id", "body"))
-    judged = with_gas_answer(final.join(bodies, "payload_id", "left")).selectExpr(
+    # JSON compresses so well that Spark would take the bodies for small enough to broadcast.
+    judged = with_gas_answer(final.join(bodies.hint("merge"), "payload_id", "left")).selectExpr(
         *payloads.columns,
         "tries",
         f"""case when http_status = {RATE_LIMITED} then 'rate_limited'
@@ -122,7 +123,7 @@ def settle_weather_requests(requests: DataFrame, payloads: DataFrame) -> DataFra
     """Each request with its first answer, its ``outcome`` and the ``hours`` received."""
     requests = requests.select(*WEATHER_REQUEST)
     first = top_rows(payloads, WEATHER_REQUEST, _in_order_of_arrival(), 1, "tries")
-    judged = with_hours(first.join(requests, list(WEATHER_REQUEST))).selectExpr(
+    judged = with_hours(first.hint("merge").join(requests, list(WEATHER_REQUEST))).selectExpr(
         *payloads.columns,
         "tries",
         """case when http_status is distinct from 200 then 'failed'

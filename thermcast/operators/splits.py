@@ -149,17 +149,21 @@ def cuts_before(
     )
 
 
+def _rows_between(history: DataFrame, cuts: DataFrame, first: str, last: str) -> DataFrame:
+    numbers = cuts.selectExpr("*", f"explode(sequence({first}, {last})) as row_no")
+    # Spark sizes exploded rows as if they were not, and might broadcast them.
+    return numbers.hint("merge").join(history, [ZONE, "row_no"])
+
+
 def rows_to_fit(history: DataFrame, cuts: DataFrame) -> DataFrame:
     """Each cut with the rows it learns from."""
-    numbers = cuts.selectExpr("*", "explode(sequence(1, train_rows)) as row_no")
-    return numbers.join(history, [ZONE, "row_no"])
+    return _rows_between(history, cuts, "1", "train_rows")
 
 
 def validation_rows(history: DataFrame, cuts: DataFrame, context_rows: int = 0) -> DataFrame:
     """Each cut with the rows it is judged on, preceded by ``context_rows`` training rows."""
-    span = f"sequence(train_rows + 1 - {context_rows}, train_rows + valid_rows)"
-    numbers = cuts.where("valid_rows > 0").selectExpr("*", f"explode({span}) as row_no")
-    return numbers.join(history, [ZONE, "row_no"])
+    first, last = f"train_rows + 1 - {context_rows}", "train_rows + valid_rows"
+    return _rows_between(history, cuts.where("valid_rows > 0"), first, last)
 
 
 def expanding_folds(history: DataFrame, folds: int = FOLDS) -> DataFrame:

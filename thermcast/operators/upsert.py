@@ -25,29 +25,35 @@ def _winners(stacked: DataFrame, key: Sequence[str], version: Sequence[str]) ->
 
 
 def upsert(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()
+    stored: DataFrame,
+    incoming: DataFrame,
+    key: Sequence[str],
+    version: Sequence[str] = (),
+    grouped_by: Sequence[str] = (),
 ) -> DataFrame:
     """For any amount of incoming rows.
 
     They are first reduced to one per key, which disarms a key that is sent very often. Stored
-    rows are shuffled once, by key range: that is even whatever the skew, and leaves the result
-    sorted by key, ready to be written.
+    rows are shuffled once, by range, which is even whatever the skew. The result is ready to be
+    written in partitions ``grouped_by`` some columns, which must follow from the key.
     """
     stacked = _stacked(stored, newest_row(incoming, key, version or key))
-    return _winners(stacked.repartitionByRange(*key), key, version)
+    return _winners(stacked.repartitionByRange(*grouped_by, *key), [*key, *grouped_by], version)
 
 
 def upsert_few(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], version: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """For incoming rows whose keys the caller has measured and found small enough to broadcast.
+    """For incoming rows that the caller has counted and found few enough to broadcast.
 
     Returns the stored rows of other keys, which are neither shuffled nor sorted, and the
-    winners of the incoming keys.
+    winners of the rest. Only a hash of each key is sent, so the size is bounded by the count.
+    A stored row whose hash matches by accident merely takes the longer way, and wins its key.
     """
-    keys = F.broadcast(incoming.select(*key))
-    contested = stored.join(keys, list(key), "left_semi")
-    untouched = stored.join(keys, list(key), "left_anti")
+    hashes = F.broadcast(incoming.select(F.xxhash64(*key).alias("_hash")))
+    matches = F.xxhash64(*key) == F.col("_hash")
+    contested = stored.join(hashes, matches, "left_semi")
+    untouched = stored.join(hashes, matches, "left_anti")
     return untouched, _winners(_stacked(contested, incoming), key, version)
 
 
@@ -62,4 +68,4 @@ def upsert_effects(
         .when(F.col("_held_at") > F.col("_offered_at"), "stale")
         .otherwise("replaced")
     )
-    return offered.join(held, list(key), "left").select(*key, effect.alias("effect"))
+    return offered.join(held.hint("merge"), list(key), "left").select(*key, effect.alias("effect"))

@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from thermcast.sources.folders import Folder, OwnFolder
 
 PERIOD = "period"
-UNDATED = "undated"
+
+# What Spark calls the partition of the rows that have no date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 # The first day of the partition that a day falls into.
 PERIODS: dict[str, Callable[[date], date]] = {
@@ -41,7 +43,7 @@ _LISTING = "table.json"
 
 def _first_day(partition: str) -> date | None:
     name = partition.rpartition("=")[2]
-    return None if name == UNDATED else date.fromisoformat(name)
+    return None if name == _UNDATED else date.fromisoformat(name)
 
 
 class Commit(NamedTuple):

@@ -47,11 +47,6 @@ class TableSpec:
             return parse_compact_date(self.dated_by)
         return utc_date(column) if kind == "timestamp" else column.cast("date")
 
-    def key_bytes(self) -> Column:
-        """About how much memory a row's key takes in a hash table."""
-        texts = [F.octet_length(name) + 8 for name in self.key if self.columns[name] == "string"]
-        return sum(texts, F.lit(32 + 8 * len(self.key)))
-
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored layout, with null for the columns they lack."""
         present = set(rows.columns)

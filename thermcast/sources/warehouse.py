@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.session import scratch_folder
-from thermcast.sources.commits import PERIOD, PERIODS, UNDATED, Commit, Days, Overtaken, TableFolder
+from thermcast.sources.commits import PERIOD, PERIODS, Commit, Days, Overtaken, TableFolder
 from thermcast.sources.schemas import TableSpec, ddl
 from thermcast.sources.tables import empty_table, has_table, read_table
 
-# An upsert whose keys measure less than this broadcasts them instead of shuffling the table.
-BROADCAST_KEY_BYTES = 16 * 2**20
+# An upsert of up to this many rows broadcasts their key hashes instead of shuffling the table.
+BROADCAST_KEYS = 1_000_000
 
 _WRITE_ATTEMPTS = 5
 
@@ -79,7 +79,7 @@ class Warehouse:
         return self.state(spec).number > 0 or self._is_seeded(spec)
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        """The table as it is now, or only the partitions that hold some ``days``."""
+        """The table as it is now. Given ``days``, written periods without any are skipped."""
         commit = self.state(spec)
         if not (commit.number or spec.optional or self._is_seeded(spec)):
             raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
@@ -97,15 +97,13 @@ class Warehouse:
         than once, so materialise them first if they are costly.
         """
         base = self.state(spec)
-        key_bytes = dict(rows.groupBy(spec.row_date()).agg(F.sum(spec.key_bytes())).collect())
-        if base.number and not key_bytes:
+        rows_by_day = dict(rows.groupBy(spec.row_date()).count().collect())
+        if base.number and not rows_by_day:
             return
-        stored = _with_period(
-            spec, base, self._stored(spec, base, key_bytes if base.number else None)
-        )
+        stored = _with_period(spec, base, self._stored(spec, base, rows_by_day))
         incoming = _with_period(spec, base, rows)
-        if sum(key_bytes.values()) > BROADCAST_KEY_BYTES:
-            merged = upsert(stored, incoming, (PERIOD, *spec.key), spec.version)
+        if sum(rows_by_day.values()) > BROADCAST_KEYS:
+            merged = upsert(stored, incoming, spec.key, spec.version, grouped_by=[PERIOD])
         else:
             untouched, winners = upsert_few(stored, incoming, spec.key, spec.version)
             # Written files are already grouped by period; seed files are not.
@@ -113,7 +111,7 @@ class Warehouse:
                 merged = untouched.unionByName(_grouped(winners))
             else:
                 merged = _grouped(untouched.unionByName(winners))
-        self._folder(spec).commit(base, merged, _outside(base, key_bytes))
+        self._folder(spec).commit(base, merged, _outside(base, rows_by_day))
 
     @_again_if_overtaken
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -169,7 +167,7 @@ def _outside(commit: Commit, days: Days) -> list[str]:
 
 def _with_period(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
     start = spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
-    return spec.conform(rows).withColumn(PERIOD, F.coalesce(start.cast("string"), F.lit(UNDATED)))
+    return spec.conform(rows).withColumn(PERIOD, start)
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
