@@ -79,6 +79,10 @@ class CrashesAfterWriting(Warehouse):
         super().upsert(spec, rows)
         raise ConnectionError("lost before the batch was acknowledged")
 
+    def insert_new(self, spec, rows):
+        super().insert_new(spec, rows)
+        raise ConnectionError("lost before the batch was acknowledged")
+
 
 @pytest.mark.parametrize(
     "job, source, result, statement",

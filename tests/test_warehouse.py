@@ -19,6 +19,7 @@ from thermcast.sources.schemas import (
     FORECASTS,
     GAS_READINGS,
     OUTAGES,
+    QUEUE_MESSAGES,
     WEATHER,
     TableSpec,
 )
@@ -93,6 +94,28 @@ def test_upsert_creates_the_table_then_rewrites_only_touched_months(
     assert warehouse.read(FORECASTS, days={date(2025, 4, 20)}).count() == 1
 
 
+def test_inserts_skip_known_keys_and_are_merged_once_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_PIECES", 2)
+    instants = [
+        utc(2025, 1, 1),
+        utc(2025, 1, 1, 23, 59, 59, 999999),
+        utc(2025, 1, 2),
+        utc(2025, 1, 9),
+    ]
+
+    def insert(*numbers):
+        rows = [(number, 1, None, instants[number], None) for number in numbers]
+        warehouse.insert_new(QUEUE_MESSAGES, table(spark, QUEUE_MESSAGES, rows))
+        return rows_of(warehouse.read(QUEUE_MESSAGES), "message_id"), len(
+            warehouse.state(QUEUE_MESSAGES).partitions
+        )
+
+    assert insert(0, 1, 1) == ([0, 1], 1)
+    assert insert(0, 1) == ([0, 1], 1)
+    assert insert(1, 2) == ([0, 1, 2], 2)
+    assert insert(3, 0) == ([0, 1, 2, 3], 1)
+
+
 def test_a_failed_or_empty_write_leaves_no_trace(spark, warehouse):
     rows = predictions(spark, (1, 1.0, 5))
     warehouse.upsert(FORECASTS, rows)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections import Counter
 from collections.abc import Callable, Collection
 from datetime import date, timedelta
 from typing import NamedTuple
@@ -66,6 +67,10 @@ class Commit(NamedTuple):
         starts = {day and PERIODS[self.period](day) for day in days}
         return [partition for partition in self.partitions if _first_day(partition) in starts]
 
+    def most_pieces(self, days: Days) -> int:
+        """The most folders over which any period of ``days`` is scattered."""
+        return max(Counter(map(_first_day, self.holding(days))).values(), default=0)
+
     def whole_periods(self, days: Days) -> set[date]:
         """``days`` and all other days of their periods."""
         start_of = PERIODS[self.period]

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,17 @@ class TableSpec:
             return parse_compact_date(self.dated_by)
         return utc_date(column) if kind == "timestamp" else column.cast("date")
 
+    def spanning(self, days: Collection[date | None]) -> Column:
+        """A filter that a scan can use and that keeps at least the rows of ``days``."""
+        kind = self.columns.get(self.dated_by)
+        if not days or None in days or kind not in ("date", "timestamp"):
+            return F.lit(True)
+        first, last = min(days), max(days)
+        if kind == "timestamp":
+            first = datetime.combine(first, time.min, timezone.utc)
+            last = datetime.combine(last, time.max, timezone.utc)
+        return F.col(self.dated_by).between(first, last)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the stored layout, with null for the columns they lack."""
         present = set(rows.columns)

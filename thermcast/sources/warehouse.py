@@ -18,6 +18,9 @@ from thermcast.sources.tables import empty_table, has_table, read_table
 # An upsert of up to this many rows broadcasts their key hashes instead of shuffling the table.
 BROADCAST_KEYS = 1_000_000
 
+# Each insert adds a piece to its periods. At this many, they are rewritten as one.
+MAX_PIECES = 100
+
 _WRITE_ATTEMPTS = 5
 
 
@@ -85,9 +88,14 @@ class Warehouse:
             raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
         return self._stored(spec, commit, days).drop(*spec.lineage)
 
-    def read_or_empty(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
+    def read_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The table from the first to the last day of ``rows``, both days whole."""
+        days = distinct_days(rows, spec.row_date())
+        return self.read(spec, days).where(spec.spanning(days))
+
+    def read_or_empty(self, spec: TableSpec) -> DataFrame:
         """As ``read``, but with the lineage columns, and empty if the table does not exist yet."""
-        return self._stored(spec, self.state(spec), days)
+        return self._stored(spec, self.state(spec))
 
     @_again_if_overtaken
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -113,13 +121,24 @@ class Warehouse:
                 merged = _grouped(untouched.unionByName(winners))
         self._folder(spec).commit(base, merged, _outside(base, rows_by_day))
 
+    @_again_if_overtaken
+    def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
+        """A cheaper ``upsert`` for rows that never change: add those whose key is not stored.
+
+        Only the keys of the days that ``rows`` span are read, and nothing is rewritten.
+        """
+        base, days = self.state(spec), distinct_days(rows, spec.row_date())
+        if base.most_pieces(days) >= MAX_PIECES:
+            self.upsert(spec, rows)
+        elif days or not base.number:
+            stored = self._stored(spec, base, days).where(spec.spanning(days))
+            key = list(spec.key)
+            self._add(spec, base, rows.dropDuplicates(key).join(stored, key, "left_anti"))
+
     @_again_if_overtaken
     def append(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add ``rows`` without merging, and without rewriting a stored file."""
-        base = self.state(spec)
-        if not base.number:
-            rows = self._stored(spec, base).unionByName(spec.conform(rows))
-        self._folder(spec).commit(base, _laid_out(spec, base, rows), base.partitions)
+        self._add(spec, self.state(spec), rows)
 
     @_again_if_overtaken
     def replace(self, spec: TableSpec, rows: DataFrame, days: Days | None = None) -> None:
@@ -140,6 +159,11 @@ class Warehouse:
         """
         return self._folder(spec).unused_folders()
 
+    def _add(self, spec: TableSpec, base: Commit, rows: DataFrame) -> None:
+        if not base.number:
+            rows = self._stored(spec, base).unionByName(spec.conform(rows))
+        self._folder(spec).commit(base, _laid_out(spec, base, rows), base.partitions)
+
     def _folder(self, spec: TableSpec) -> TableFolder:
         if spec.name not in self._folders:
             self._folders[spec.name] = TableFolder(

@@ -3,5 +3,5 @@
 Revisions and redeliveries can come any time, so no watermark may drop a row, and state that
 never expires does not belong in executor memory. Each job therefore keeps what it must
 remember in a keyed warehouse table and touches only the periods a batch falls into. All writes
-are upserts, so a replayed batch changes nothing.
+go by key, so a replayed batch changes nothing.
 """

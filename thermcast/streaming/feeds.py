@@ -13,7 +13,7 @@ from thermcast.operators.messages import tag_updates
 from thermcast.session import materialize
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import TableSpec
-from thermcast.sources.warehouse import Warehouse, distinct_days
+from thermcast.sources.warehouse import Warehouse
 from thermcast.streaming.runner import start
 
 _MESSAGE = "message_id bigint, zone_id bigint, source string, sent_at timestamp"
@@ -40,7 +40,7 @@ def record_updates(
     warehouse: Warehouse, messages: DataFrame, every_seconds: float | None = None
 ) -> StreamingQuery:
     """Keep ``UPDATES``: each wake-up once, tagged with its source, however late it is resent."""
-    apply = partial(warehouse.upsert, UPDATES)
+    apply = partial(warehouse.insert_new, UPDATES)
     return start(warehouse, "updates", tag_updates(messages), apply, every_seconds)
 
 
@@ -79,8 +79,8 @@ def watch_feeds(
     """Keep ``FEED_STATUS`` current. Days are tallied afresh, so nothing is ever counted twice."""
 
     def apply(batch: DataFrame) -> None:
-        warehouse.upsert(FEED_MESSAGES, batch)
-        touched = warehouse.read(FEED_MESSAGES, distinct_days(batch, FEED_MESSAGES.row_date()))
+        warehouse.insert_new(FEED_MESSAGES, batch)
+        touched = warehouse.read_around(FEED_MESSAGES, batch)
         warehouse.upsert(FEED_DAYS, materialize(feed_days(touched)))
         warehouse.replace(FEED_STATUS, feed_status(warehouse.read(FEED_DAYS)))
 

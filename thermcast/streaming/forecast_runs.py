@@ -15,7 +15,7 @@ from thermcast.reports.accuracy import forecast_changes
 from thermcast.session import materialize
 from thermcast.settings import REFRESH_SECONDS, ZONE
 from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, TableSpec
-from thermcast.sources.warehouse import Warehouse, distinct_days
+from thermcast.sources.warehouse import Warehouse
 from thermcast.streaming.runner import start
 
 SEEN_RUNS = TableSpec(
@@ -69,9 +69,9 @@ def track_forecast_changes(
     """
 
     def apply(batch: DataFrame) -> None:
-        warehouse.upsert(SEEN_RUNS, batch)
+        warehouse.insert_new(SEEN_RUNS, batch)
         key = list(FORECASTS.key)
-        seen = warehouse.read(SEEN_RUNS, distinct_days(batch, SEEN_RUNS.row_date()))
+        seen = warehouse.read_around(SEEN_RUNS, batch)
         affected = seen.join(batch.select(*key).distinct(), key, "left_semi")
         warehouse.upsert(FORECAST_CHANGES, materialize(forecast_changes(affected)))
 
