@@ -10,7 +10,7 @@ from thermcast.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session far from UTC, so that any reliance on its time zone shows. Tasks get a retry."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -19,7 +19,7 @@ def spark():
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.artifact.isolation.enabled": "false",
     }
-    session = build_session("thermcast tests", "local[*]", settings, memory="4g")
+    session = build_session("thermcast tests", "local[*,2]", settings, memory="4g")
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -178,22 +178,19 @@ def leaderboard(evaluations: DataFrame) -> DataFrame:
     """Each zone's models side by side, as of their latest training, with a warning of overfit."""
     test, train = F.col("rmse_mcm"), F.col("train_rmse_mcm")
     cv_mean, cv_spread = (fixed_text(F.col(name), 2) for name in ("cv_rmse_mcm", "cv_rmse_std"))
-    best_first = Window.partitionBy(ZONE).orderBy(test.asc_nulls_last())
-    return (
-        latest_snapshot(evaluations, [ZONE, "model"], "trained_at")
-        .distinct()
-        .select(
-            ZONE,
-            "model",
-            "trained_at",
-            train,
-            test,
-            (test - train).alias("gap_mcm"),
-            "mape_pct",
-            F.concat(cv_mean, F.lit(" ± "), cv_spread).alias("cv_text"),
-            is_overfit(test, train).alias("overfit"),
-            F.rank().over(best_first).alias("rmse_rank"),
-        )
+    latest = latest_snapshot(evaluations, [ZONE, "model"], "trained_at").distinct()
+    by_merit, band = latest.withColumn("_merit", -test), magnitude_band(F.col("_merit"))
+    return rank_descending(by_merit, [ZONE], "_merit", band, "rmse_rank").select(
+        ZONE,
+        "model",
+        "trained_at",
+        train,
+        test,
+        (test - train).alias("gap_mcm"),
+        "mape_pct",
+        F.concat(cv_mean, F.lit(" ± "), cv_spread).alias("cv_text"),
+        is_overfit(test, train).alias("overfit"),
+        "rmse_rank",
     )
 
 

@@ -71,9 +71,9 @@ def track_forecast_changes(
     def apply(batch: DataFrame) -> None:
         warehouse.insert_new(SEEN_RUNS, batch)
         key = list(FORECASTS.key)
-        seen = warehouse.read_around(SEEN_RUNS, batch)
-        affected = seen.join(batch.select(*key).distinct(), key, "left_semi")
-        warehouse.upsert(FORECAST_CHANGES, materialize(forecast_changes(affected)))
+        changes = forecast_changes(warehouse.read_around(SEEN_RUNS, batch))
+        affected = changes.join(batch.select(*key).distinct(), key, "left_semi")
+        warehouse.upsert(FORECAST_CHANGES, materialize(affected))
 
     predictions = runs.where("forecast_demand_mcm is not null")
     return start(warehouse, "forecast_changes", predictions, apply, every_seconds)
