@@ -26,8 +26,17 @@ def newest_row(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     return top_rows(rows, keys, order, 1, "_place").drop("_place")
 
 
+def latest_rows(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """All rows that tie on their group's greatest ``column``, where ties are few (one run, say).
+
+    One scan, and each task passes on only its own latest rows.
+    """
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
 def latest_snapshot(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """All rows that tie on their group's greatest ``column``, however many they are."""
+    """``latest_rows`` for a table in which a row may be repeated any number of times."""
     greatest = rows.groupBy(*keys).agg(F.max(column).alias(column))
     return rows.join(greatest, [*keys, column], "left_semi").select(*rows.columns)
 

@@ -24,6 +24,8 @@ from thermcast.sources.services import replay
 from thermcast.sources.tables import check_schema, read_table
 from thermcast.sources.warehouse import Warehouse
 
+_WEATHER_OUTCOME = ("zone_id", "location", "from_date", "to_date", "payload_id", "outcome", "hours")
+
 
 def _ranges(spark: SparkSession, data_dir: str, today: date) -> DataFrame:
     return requests.backfill_ranges(read_table(spark, data_dir, ZONES), today)
@@ -44,9 +46,15 @@ def read_publications(spark: SparkSession, data_dir: str, today: date = TODAY) -
 def read_weather_payloads(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """How each archive request ends, with the landed payloads playing the service."""
     service = replay(read_table(spark, data_dir, WEATHER_PAYLOADS))
-    return backfilling.fetch_weather(_ranges(spark, data_dir, today), service).select(
-        "zone_id", "location", "from_date", "to_date", "payload_id", "outcome", "hours"
-    )
+    settled = backfilling.fetch_weather(_ranges(spark, data_dir, today), service)
+    return settled.select(*_WEATHER_OUTCOME)
+
+
+def read_weather_forecasts(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How each location's request for the coming week's hourly forecast ends."""
+    zones, payloads = tables(spark, data_dir, ZONES, WEATHER_PAYLOADS)
+    planned = requests.forecast_requests(zones, today)
+    return requests.settle_weather_requests(planned, payloads).select(*_WEATHER_OUTCOME)
 
 
 def _checked(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -128,22 +128,31 @@ SELECT *, coalesce(http_status = 200 AND json_type(doc, '$.hourly.time') = 'ARRA
 FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM weather_payloads)
 """
 
-READ_WEATHER_PAYLOADS = f"""
-WITH requests AS (
-    SELECT DISTINCT zone_id, place.location, from_date, to_date
-    FROM (SELECT *, unnest(locations) AS place FROM ({_RANGES})) WHERE place.location IS NOT NULL
-), answers AS (
-    SELECT * FROM ({WEATHER_ANSWERS}) WHERE kind = 'archive'
-    QUALIFY row_number() OVER (PARTITION BY zone_id, location, from_date, to_date
-                               ORDER BY fetched_at, payload_id) = 1
+
+def _weather_outcomes(ranges: str, kind: str) -> str:
+    return f"""
+    WITH requests AS (
+        SELECT DISTINCT zone_id, place.location, from_date, to_date
+        FROM (SELECT *, unnest(locations) AS place FROM ({ranges})) WHERE place.location IS NOT NULL
+    ), answers AS (
+        SELECT * FROM ({WEATHER_ANSWERS}) WHERE kind = '{kind}'
+        QUALIFY row_number() OVER (PARTITION BY zone_id, location, from_date, to_date
+                                   ORDER BY fetched_at, payload_id) = 1
+    )
+    SELECT zone_id, location, from_date, to_date, payload_id,
+           CASE WHEN payload_id IS NULL THEN 'missing'
+                WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
+                WHEN usable THEN 'ok' ELSE 'bad_body' END AS outcome,
+           CASE WHEN usable THEN json_array_length(doc, '$.hourly.time')::INT END AS hours
+    FROM requests LEFT JOIN answers USING (zone_id, location, from_date, to_date)
+    """
+
+
+READ_WEATHER_PAYLOADS = _weather_outcomes(_RANGES, "archive")
+
+READ_WEATHER_FORECASTS = _weather_outcomes(
+    f"SELECT *, {TODAY_SQL} AS from_date, {TODAY_SQL} + 7 AS to_date FROM zones", "forecast"
 )
-SELECT zone_id, location, from_date, to_date, payload_id,
-       CASE WHEN payload_id IS NULL THEN 'missing'
-            WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
-            WHEN usable THEN 'ok' ELSE 'bad_body' END AS outcome,
-       CASE WHEN usable THEN json_array_length(doc, '$.hourly.time')::INT END AS hours
-FROM requests LEFT JOIN answers USING (zone_id, location, from_date, to_date)
-"""
 
 _ALL_HOURS = rf"""
 SELECT *, CASE WHEN regexp_full_match(time_text, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d')

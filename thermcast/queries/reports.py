@@ -76,6 +76,11 @@ def latest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_evaluation(read_table(spark, data_dir, EVALUATIONS))
 
 
+def evaluation_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The test errors of each zone's most recent training, as display text."""
+    return dashboard.evaluation_panel(read_table(spark, data_dir, EVALUATIONS))
+
+
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's models ranked by test error, with cross-validation and a warning of overfit."""
     return dashboard.leaderboard(read_table(spark, data_dir, EVALUATIONS))

@@ -91,6 +91,12 @@ SELECT zone_id, model, rmse_mcm, mae_mcm, mape_pct, trained_at, train_rows, test
 FROM evaluations QUALIFY trained_at = max(trained_at) OVER (PARTITION BY zone_id)
 """
 
+EVALUATION_PANEL = f"""
+SELECT zone_id, model, {_fixed("rmse_mcm", 2)} AS rmse_text, {_fixed("mae_mcm", 2)} AS mae_text,
+       {_fixed("mape_pct", 1)} || '%' AS mape_text
+FROM ({LATEST_EVALUATION})
+"""
+
 LEADERBOARD = f"""
 SELECT zone_id, model, trained_at, train_rmse_mcm, rmse_mcm, rmse_mcm - train_rmse_mcm AS gap_mcm,
        mape_pct, {_fixed("cv_rmse_mcm", 2)} || ' ± ' || {_fixed("cv_rmse_std", 2)} AS cv_text,

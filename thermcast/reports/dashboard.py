@@ -12,7 +12,13 @@ from thermcast.functions.measures import is_overfit, outage_severity
 from thermcast.functions.text import fixed_text, recode
 from thermcast.operators.daily import GAS_COLUMNS, daily_pivot, daily_weather, known_days
 from thermcast.operators.outages import NO_OUTAGES, active_notices, outage_totals
-from thermcast.operators.ranking import latest_snapshot, magnitude_band, rank_descending, top_rows
+from thermcast.operators.ranking import (
+    latest_rows,
+    latest_snapshot,
+    magnitude_band,
+    rank_descending,
+    top_rows,
+)
 from thermcast.settings import HDD_BASE_C, ZONE
 
 # How the series are labelled in the charts. Other models appear under their own names.
@@ -58,11 +64,11 @@ def latest_forecasts(forecasts: DataFrame, on: date | None = None) -> DataFrame:
     """Each zone's predictions for its furthest forecast date, or for the date ``on``."""
     if on is not None:
         return forecasts.where(F.col("forecast_date") == F.lit(on))
-    return latest_snapshot(forecasts, [ZONE], "forecast_date")
+    return latest_rows(forecasts, [ZONE], "forecast_date")
 
 
 def _newest_run_ahead(forecasts: DataFrame, today: date) -> DataFrame:
-    newest_run = latest_snapshot(forecasts, [ZONE], "created_at")
+    newest_run = latest_rows(forecasts, [ZONE], "created_at")
     return newest_run.where(F.col("forecast_date") >= F.lit(today))
 
 
@@ -174,11 +180,22 @@ def latest_evaluation(evaluations: DataFrame) -> DataFrame:
     return latest_snapshot(evaluations.select(*shown), [ZONE], "trained_at")
 
 
+def evaluation_panel(evaluations: DataFrame) -> DataFrame:
+    """The ``latest_evaluation`` as text for the model panel."""
+    return latest_evaluation(evaluations).select(
+        ZONE,
+        "model",
+        fixed_text(F.col("rmse_mcm"), 2).alias("rmse_text"),
+        fixed_text(F.col("mae_mcm"), 2).alias("mae_text"),
+        F.concat(fixed_text(F.col("mape_pct"), 1), F.lit("%")).alias("mape_text"),
+    )
+
+
 def leaderboard(evaluations: DataFrame) -> DataFrame:
     """Each zone's models side by side, as of their latest training, with a warning of overfit."""
     test, train = F.col("rmse_mcm"), F.col("train_rmse_mcm")
     cv_mean, cv_spread = (fixed_text(F.col(name), 2) for name in ("cv_rmse_mcm", "cv_rmse_std"))
-    latest = latest_snapshot(evaluations, [ZONE, "model"], "trained_at").distinct()
+    latest = latest_rows(evaluations.distinct(), [ZONE, "model"], "trained_at")
     by_merit, band = latest.withColumn("_merit", -test), magnitude_band(F.col("_merit"))
     return rank_descending(by_merit, [ZONE], "_merit", band, "rmse_rank").select(
         ZONE,
