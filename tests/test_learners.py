@@ -63,20 +63,21 @@ def exhaustive_tree(x, y, weight, depth, min_leaf=1, l1=0.0, l2=0.0):
     min_leaf=st.integers(1, 6),
     l1=st.sampled_from([0.0, 0.5]),
     l2=st.sampled_from([0.0, 2.0]),
+    allowed=st.lists(st.booleans(), min_size=4, max_size=4),
 )
-def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2):
+def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2, allowed):
     chance = np.random.default_rng(seed)
     x = np.column_stack([chance.integers(0, top, rows) for top in (20, 1, 2, 7)]).astype(float)
     y, weight = chance.normal(0, 3, rows) + x[:, 0], chance.integers(1, 4, rows)
     bins, row, root = Bins([x], [rows], 32), np.arange(rows), np.zeros(rows, int)
     rules = Rules(*[np.array([limit]) for limit in (depth, min_leaf, l1, l2)])
     nodes, leaf = grow(
-        bins, root, row, y, weight, rules, lambda trees: np.ones((len(trees), 4), bool)
+        bins, root, row, y, weight, rules, lambda trees: np.tile(allowed, (len(trees), 1))
     )
     grown = Trees.from_levels(1, nodes.features(bins), nodes.values(bins, 0)).outputs(x)[:, 0]
     np.testing.assert_array_equal(grown, nodes.output[leaf].astype(np.float32))
     np.testing.assert_allclose(
-        grown, exhaustive_tree(x, y, weight, depth, min_leaf, l1, l2), atol=1e-5
+        grown, exhaustive_tree(x[:, allowed], y, weight, depth, min_leaf, l1, l2), atol=1e-5
     )
 
 

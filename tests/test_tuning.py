@@ -8,8 +8,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pytest
 
-from tests import made_up
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 from thermcast.models.boosting import BoostedTrees
 from thermcast.models.forest import RandomForest
 from thermcast.models.series import Problem
@@ -65,9 +64,12 @@ def studies(search, history):
         ].to_numpy(float)
 
 
-def test_recorded_studies_are_replayed_in_order(spark, odd_dir):
+@pytest.mark.parametrize("tables", ["odd_dir", "sample_dir"])
+def test_recorded_studies_are_replayed_in_order(request, spark, tables):
+    data_dir = request.getfixturevalue(tables)
+    scores = run_sql(data_dir, "SELECT study_id, trial, fold, rmse_mcm FROM tuning_trials")
     recorded = defaultdict(lambda: defaultdict(lambda: [None] * 5))
-    for study, _, _, trial, fold, score, _ in made_up.tuning_trials():
+    for study, trial, fold, score in map(dict.values, scores.to_pylist()):
         if 1 <= fold <= 5:
             recorded[study][trial][fold - 1] = score
     expected = [
@@ -78,7 +80,7 @@ def test_recorded_studies_are_replayed_in_order(spark, odd_dir):
         )
     ]
     assert {row[2] for row in expected} == {"complete", "pruned", "failed"}
-    assert sorted(training.prune_trials(spark, odd_dir).collect()) == expected
+    assert sorted(training.prune_trials(spark, data_dir).collect()) == expected
 
 
 @pytest.mark.parametrize("model", [BoostedTrees(), RandomForest()], ids=lambda model: model.name)

@@ -102,8 +102,10 @@ class _Entries:
         self._node, self._slots = root, bins.slots.take(row, axis=1)
         self._leaf, self._position = root.copy(), np.arange(len(root))
 
-    def histogram(self, ids: np.ndarray, rows: int, node_count: int) -> np.ndarray:
-        """The tally of every slot in each of the nodes ``ids``, which hold ``rows`` rows in all."""
+    def histogram(
+        self, ids: np.ndarray, rows: int, node_count: int, inputs: np.ndarray
+    ) -> np.ndarray:
+        """The tallies of some inputs' slots in the nodes ``ids``, which hold ``rows`` in all."""
         width = len(self._bins.feature)
         # Entries that have reached a leaf add to a spare node, until they are worth dropping.
         spare = len(ids) * width
@@ -113,8 +115,8 @@ class _Entries:
             self._keep(np.flatnonzero(node_cell.take(self._node) != spare))
         counted = len(self._tally)
         cells, first_cell = np.zeros(spare + width, np.int64), node_cell.take(self._node[:counted])
-        for slots in self._slots[:, :counted]:
-            np.add.at(cells, first_cell + slots, self._tally)
+        for column in inputs:
+            np.add.at(cells, first_cell + self._slots[column, :counted], self._tally)
         return cells[:spare].reshape(-1, width)
 
     def descend(self, ids: np.ndarray, slot: np.ndarray, node_count: int) -> None:
@@ -219,9 +221,11 @@ def grow(
         ids, node_count = node_count + opened, node_count + len(owner)
         owner, sums = owner[opened], sums[opened]
 
-        histogram = entries.histogram(ids, _rows(sums).sum(), node_count)
+        allowed = candidates(owner)
+        in_play = allowed.any(axis=0).nonzero()[0]
+        histogram = entries.histogram(ids, _rows(sums).sum(), node_count, in_play)
         node_rules = Rules(*[rule[owner] for rule in in_units])
-        slot, low, gain = _best_splits(histogram, sums, candidates(owner), bins, node_rules)
+        slot, low, gain = _best_splits(histogram, sums, allowed, bins, node_rules)
         chosen = gain.nonzero()[0]
         splits.append((ids[chosen], slot[chosen], gain[chosen]))
         entries.descend(ids[chosen], slot[chosen], node_count)

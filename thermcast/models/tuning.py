@@ -79,6 +79,8 @@ def random_search(
     seed: int = SEED,
 ) -> DataFrame:
     """Try draws from the model's grid, all at once. ``cv_rmse_mcm`` is the mean over the folds."""
+    if not model.grid:
+        raise ValueError(f"{model.name} has no grid to draw from")
     rows = training_rows(history)
     draws = F.lit([json.dumps(draw) for draw in grid_draws(model.grid, trials, seed)])
     cuts = (
@@ -112,6 +114,8 @@ def adaptive_search(
     The first wave is drawn evenly. Each later one is drawn around the zone's best trials so far,
     closer each time. A trial reports its ``fold_rmses`` as far as it ran, and its ``state``.
     """
+    if not model.ranges:
+        raise ValueError(f"{model.name} has no ranges to search")
     rows = training_rows(history)
     fold_sizes = F.sort_array(F.collect_list(F.struct("train_rows", "valid_rows")))
     studies = (

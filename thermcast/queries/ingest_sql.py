@@ -193,6 +193,35 @@ QUALIFY row_number() OVER (PARTITION BY zone_id, run_date, location, step_hours
                            ORDER BY created_at DESC, payload_id DESC NULLS LAST) = 1
 """
 
+
+def _backfill_account(feed: str, outcomes: str, incoming: str, table: str, key: str) -> str:
+    return f"""
+    SELECT zone_id, '{feed}' AS feed,
+           coalesce(COLUMNS(['requests', 'failed', 'inserted', 'replaced', 'stale']), 0),
+           coalesce(rows_before, 0) + coalesce(effects.inserted, 0) AS rows_after
+    FROM zones
+    LEFT JOIN (SELECT zone_id, count(*) AS requests, count(*) FILTER (outcome <> 'ok') AS failed
+               FROM ({outcomes}) GROUP BY ALL) USING (zone_id)
+    LEFT JOIN (SELECT zone_id, count(*) FILTER (created_at IS NULL) AS inserted,
+                      count(*) FILTER (created_at <= offered_at) AS replaced,
+                      count(*) FILTER (created_at > offered_at) AS stale
+               FROM (SELECT {key}, max(created_at) AS offered_at FROM ({incoming})
+                     WHERE payload_id IN (SELECT payload_id FROM ({outcomes}) WHERE outcome = 'ok')
+                     GROUP BY ALL)
+               LEFT JOIN {table} USING ({key}) GROUP BY ALL) effects USING (zone_id)
+    LEFT JOIN (SELECT zone_id, count(*) AS rows_before FROM {table} GROUP BY ALL) USING (zone_id)
+    """
+
+
+_GAS_KEY = "zone_id, applicable_at, data_item"
+_WEATHER_KEY = "zone_id, run_date, location, step_hours"
+
+BACKFILL = f"""
+{_backfill_account("gas", READ_PUBLICATIONS, FLATTEN_PUBLICATIONS, "gas_readings", _GAS_KEY)}
+UNION ALL
+{_backfill_account("weather", READ_WEATHER_PAYLOADS, HOURLY_TO_DAILY, "weather", _WEATHER_KEY)}
+"""
+
 SCAN_TABLES = f"""
 SELECT table_name, zone_id, count(*) AS row_count, count(*) - count(dated) AS undated_rows,
        min(dated) AS first_date, max(dated) AS last_date, max(written) AS last_written
