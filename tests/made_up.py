@@ -240,9 +240,8 @@ def weather_body(first, days, warmth=5.0, **changes):
 
 
 def weather_payloads():
-    yesterday, today, tomorrow = utc(
-        2025, 2, 13, 23, 59
-    ), utc(2025, 2, 14, 23, 59), utc(2025, 2, 15)
+    yesterday, today = utc(2025, 2, 13, 23, 59), utc(2025, 2, 14, 23, 59)
+    tomorrow = utc(2025, 2, 15)
     bad_times = [None, "2025-02-30T00:00", f"{day(-2)} 05:00", f"{day(-2)}T05:00"]
     rows = [
         (1, "north", "archive", 200, WRITTEN, weather_body(-3, 4)),

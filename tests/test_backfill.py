@@ -152,9 +152,8 @@ def test_backfill_from_live_services_creates_the_tables(spark, warehouse):
     assert rows_of(warehouse.read(schemas.GAS_READINGS), "data_item", "value") == [
         ("actual_demand", 302.5)
     ]
-    assert rows_of(
-        warehouse.read(schemas.REJECTED_READINGS), "record_no", "reason"
-    ) == [(2, "bad_value")]
+    rejected = warehouse.read(schemas.REJECTED_READINGS)
+    assert rows_of(rejected, "record_no", "reason") == [(2, "bad_value")]
     assert rows_of(warehouse.read(FAILED_REQUESTS["weather"]), "location", "outcome") == [
         ("Süd ", "failed")
     ]

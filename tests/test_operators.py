@@ -34,9 +34,9 @@ def history_of(spark, days, min_rows=60):
 
 
 def test_degree_days_and_severity(spark):
-    assert evaluate(
-        spark, measures.heating_degree_days, "double", [10.0, 15.5, 20.0, None]
-    ) == [5.5, 0, 0, None]
+    temperatures = [10.0, 15.5, 20.0, None]
+    degree_days = evaluate(spark, measures.heating_degree_days, "double", temperatures)
+    assert degree_days == [5.5, 0, 0, None]
     assert evaluate(spark, measures.outage_severity, "double", [0.0, 100.0, 100.1]) == [
         "normal",
         "warning",
@@ -154,9 +154,8 @@ def test_expanding_folds_end_on_the_last_row(spark):
 
 
 def test_the_first_blocks_take_the_spare_rows(spark):
-    assert evaluate(
-        spark, lambda block: splits.block_end(F.lit(62), block), "int", [0, 1, 2, 3, 4, 5]
-    ) == [0, 13, 26, 38, 50, 62]
+    ends = evaluate(spark, lambda block: splits.block_end(F.lit(62), block), "int", list(range(6)))
+    assert ends == [0, 13, 26, 38, 50, 62]
 
 
 @pytest.mark.parametrize("include_current, first_target", [(False, 3), (True, 2)])

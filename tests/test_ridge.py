@@ -38,9 +38,8 @@ class Fit(NamedTuple):
     weights: np.ndarray
 
     def predict(self, rows):
-        return self.weights[0] + (
-            rows[self.inputs].to_numpy(float) - self.mean
-        ) / self.scale @ self.weights[1:]
+        z = (rows[self.inputs].to_numpy(float) - self.mean) / self.scale
+        return self.weights[0] + z @ self.weights[1:]
 
     def errors(self, rows):
         return self.predict(rows) - rows.demand_mcm.to_numpy()
@@ -107,9 +106,8 @@ def test_penalty_scores(spark, data_dir, histories):
 
 def test_coefficients(spark, data_dir, histories):
     for found, history in paired(by_zone(training.ridge_cv(spark, data_dir)), histories):
-        expected, found = fit(
-            history[history.split == "train"]
-        ), found.set_index("feature").loc[INPUTS]
+        expected = fit(history[history.split == "train"])
+        found = found.set_index("feature").loc[INPUTS]
         assert_close(
             found[["mean", "scale", "coef"]].T,
             [expected.mean, expected.scale, expected.weights[1:]],

@@ -140,9 +140,8 @@ def test_listener_uses_the_models_of_the_moment_and_reports_failed_zones(
     }
     odd_warehouse.replace(schemas.MODEL_FILES, table(spark, schemas.MODEL_FILES, [constant]))
     wake(2, 2)
-    assert rows_of(
-        odd_warehouse.read(schemas.FORECASTS).where("zone_id = 2"), "forecast_demand_mcm"
-    ) == [77.0] * 7
+    stored = odd_warehouse.read(schemas.FORECASTS).where("zone_id = 2")
+    assert rows_of(stored, "forecast_demand_mcm") == [77.0] * 7
     assert [(message.zone_id, message.row_count) for message in published] == [(2, 7)]
 
 
@@ -162,15 +161,13 @@ def test_reports_refresh_by_the_clock_and_without_the_optional_tables(
     )
     today = partial(next, iter([TODAY]), made_up.day(100))
     stream = forecast_runs.keep_reports_current(warehouse, land(*RUNS), today, every_seconds=1)
-    second_batch, deadline = Path(
-        warehouse.root, "streams/reports/commits/1"
-    ), time.monotonic() + 120
+    second_batch = Path(warehouse.root, "streams/reports/commits/1")
+    deadline = time.monotonic() + 120
     try:
         while not second_batch.exists() and time.monotonic() < deadline:
             stream.awaitTermination(0.2)
     finally:
         stream.stop()
     assert report_tables.read_report(warehouse, "outlook").isEmpty()
-    assert set(
-        rows_of(report_tables.read_report(warehouse, "kpi_summary"), "severity")
-    ) == {"normal"}
+    headlines = report_tables.read_report(warehouse, "kpi_summary")
+    assert set(rows_of(headlines, "severity")) == {"normal"}

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
+from thermcast.session import task_count
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import MODEL_CONTENT, ddl
 
@@ -71,16 +72,10 @@ def deal_out(jobs: DataFrame, size: str, tasks_per_core: int) -> DataFrame:
 
     Left alone, Spark would size these tasks by their bytes and merge them into a handful. With
     several tasks per core the largest jobs go first, so that none is left to run alone at the
-    end. With a single one, every task gets a mix of sizes. Setting
-    ``spark.sql.shuffle.partitions`` higher still gives more, shorter tasks.
+    end. With a single one, every task gets a mix of sizes.
     """
-    spark = jobs.sparkSession
-    tasks = max(
-        tasks_per_core * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions", "1")),
-    )
     order = F.desc(size) if tasks_per_core > 1 else F.xxhash64(ZONE, size)
-    return jobs.repartitionByRange(tasks, order, ZONE)
+    return jobs.repartitionByRange(task_count(jobs.sparkSession, tasks_per_core), order, ZONE)
 
 
 def _to_bytes(arrays: Arrays, inputs: Sequence[str]) -> bytes:

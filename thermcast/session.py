@@ -75,6 +75,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def task_count(spark: SparkSession, per_core: int = 1) -> int:
+    """Tasks for work that is bound by computing and not by bytes.
+
+    Setting ``spark.sql.shuffle.partitions`` higher than that gives more, shorter tasks.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
+    return max(per_core * spark.sparkContext.defaultParallelism, configured)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's tail does not idle the cluster."""
     inherit = inheritable_thread_target(spark)
