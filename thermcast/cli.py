@@ -158,9 +158,10 @@ def _reports(warehouse: Warehouse, options: Options) -> DataFrame:
     if options.once:
         forecast_runs.catch_up_reports(warehouse, runs, _now(options).date())
     else:
-        forecast_runs.keep_reports_current(
+        refreshing = forecast_runs.keep_reports_current(
             warehouse, runs, lambda: _now(options).date(), options.every
-        ).awaitTermination()
+        )
+        wait_for([refreshing])
     return report_tables.report_totals(warehouse)
 
 
@@ -270,5 +271,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result = options.job(warehouse, options)
     except FileNotFoundError as missing:
         raise SystemExit(f"{options.command}: {missing}") from None
+    except KeyboardInterrupt:
+        raise SystemExit(f"{options.command}: stopped; run it again to resume") from None
     if result is not None:
         result.orderBy(*result.columns).show(options.rows, truncate=False)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -34,10 +35,17 @@ def start(
 
 
 def wait_for(streams: Sequence[StreamingQuery]) -> None:
-    """Block until all streams end. If one fails, the others are stopped and its error raised."""
+    """Block until all streams end. If one fails, the others are stopped and its error raised.
+
+    The waiting is done in Python, because Ctrl-C cannot cleanly interrupt a call into the JVM.
+    """
+    running = list(streams)
     try:
-        while not all([stream.awaitTermination(1) for stream in streams]):
-            continue
+        while running:
+            time.sleep(0.2)
+            for ended in [stream for stream in running if not stream.isActive]:
+                running.remove(ended)
+                ended.awaitTermination()
     finally:
-        for stream in streams:
+        for stream in running:
             stream.stop()
