@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from collections.abc import Container
+from html import unescape
 
 MAX_DEPTH = 128
 
@@ -39,6 +40,20 @@ _ENDED_BY = {
     **dict.fromkeys(CELLS, (CELLS | {"caption", "colgroup"}, _TABLE_SCOPE)),
     **dict.fromkeys(ROW_GROUPS | {"caption"}, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
+_RAW_TEXT_END = {
+    tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes noscript script style textarea title".split()
+}
+
+# A tag, a comment or a declaration. Nothing backtracks, and an unfinished one ends the page.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^=>]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
+           | !(?=--) .*? (?: --!?> | \Z )
+           | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 _STYLE = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
 
 
@@ -47,7 +62,7 @@ class Element:
 
     __slots__ = ("attributes", "children", "style", "tag", "visible")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None], visible: bool = True):
+    def __init__(self, tag: str, attributes: dict[str, str], visible: bool = True):
         self.tag, self.attributes, self.visible = tag, attributes, visible
         self.children: list[Element | str] = []
         self.style: dict[str, str] = {}
@@ -62,15 +77,33 @@ class Element:
         return self.style.get("display", "none" if "hidden" in self.attributes else "") != "none"
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     """Elements that are not displayed are opened like any other, but hang in no parent."""
 
     def __init__(self):
-        super().__init__()
         self.open = [Element("body", {})]
         self.title: Element | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def feed(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._text(html[position : markup.start()])
+            position = markup.end()
+            closing, tag, attributes = markup.groups()
+            if closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                tag = tag.lower()
+                self._start_tag(tag, attributes)
+                if attributes.endswith("/") and tag in _UNSEEN:
+                    self._end_tag(tag)
+                elif tag in _RAW_TEXT_END:
+                    end = _RAW_TEXT_END[tag].search(html, position).start()
+                    self._text(html[position:end])
+                    position = end
+        self._text(html[position:])
+
+    def _start_tag(self, tag: str, attributes: str = "") -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _TABLE_PARTS and not self._find({"table"}, ()):
@@ -80,11 +113,13 @@ class _TreeBuilder(HTMLParser):
         while tag in _ENDED_BY and self._end(*_ENDED_BY[tag]):
             pass
         if tag in CELLS and self.open[-1].tag != "tr":
-            self.handle_starttag("tr", [])
+            self._start_tag("tr")
         if len(self.open) > MAX_DEPTH and self.open[-1].is_displayed():
             self.open.pop()
 
-        element = Element(tag, dict(reversed(attrs)), self.open[-1].visible)
+        listed = reversed(_ATTRIBUTE.findall(attributes))
+        named = {name.lower(): "".join(spellings) for name, *spellings in listed}
+        element = Element(tag, named, self.open[-1].visible)
         if element.is_displayed():
             self.open[-1].children.append(element)
         elif tag == "title" and not self.title and not self._find({"svg"}, ()):
@@ -92,16 +127,11 @@ class _TreeBuilder(HTMLParser):
         if tag not in _VOID:
             self.open.append(element)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag == self.open[-1].tag and len(self.open) > 1:
             self.open.pop()
         elif tag == "br":
-            self.handle_starttag(tag, [])
+            self._start_tag(tag)
         elif tag == "table" or tag in _TABLE_PARTS:
             self._end({tag}, _TABLE_SCOPE)
         elif tag in _UNSEEN:
@@ -109,14 +139,17 @@ class _TreeBuilder(HTMLParser):
         elif tag not in BLOCKS:
             self._end_inline(tag)
         elif not self._end(HEADINGS if tag in HEADINGS else {tag}, _SCOPE) and tag == "p":
-            self.handle_startendtag(tag, [])
+            self._start_tag(tag)
+            self._end_tag(tag)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, text: str) -> None:
         parent = self.open[-1]
-        if parent.tag not in _TABLE_FRAME or not data.isspace():
-            parent.children.append(data if parent.visible else " ")
+        if "&" in text:
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        if text and not (parent.tag in _TABLE_FRAME and text.isspace()):
+            parent.children.append(text if parent.visible else " ")
 
-    def _find(self, tags, fences) -> int:
+    def _find(self, tags: Container[str], fences: Container[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if a fence comes first."""
         for depth in range(len(self.open) - 1, max(0, len(self.open) - 2 * MAX_DEPTH), -1):
             if (tag := self.open[depth].tag) in tags:
@@ -125,7 +158,7 @@ class _TreeBuilder(HTMLParser):
                 break
         return 0
 
-    def _end(self, tags, fences) -> bool:
+    def _end(self, tags: Container[str], fences: Container[str]) -> bool:
         if depth := self._find(tags, fences):
             del self.open[depth:]
         return depth > 0
@@ -141,6 +174,5 @@ def parse(html: str) -> tuple[str | None, Element]:
     """A page's title and body. Elements below ``MAX_DEPTH`` become siblings, as in browsers."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n"))
-    builder.close()
-    words = builder.title and "".join(c for c in builder.title.children if isinstance(c, str))
-    return " ".join(words.split()) if words else None, builder.open[0]
+    title = builder.title and " ".join("".join(builder.title.children).split())
+    return title or None, builder.open[0]
