@@ -146,7 +146,7 @@ def _file_batches(name: str, content: bytes) -> Iterator[pa.RecordBatch]:
 def _records_or_problem(content: bytes) -> Iterator[dict[str, bytes | str]]:
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        stream = gzip.GzipFile(fileobj=stream)
     try:
         for line in stream:
             if line.strip():
