@@ -16,6 +16,7 @@ from thermcast.llm.neighbours import nearest_neighbours
 from thermcast.llm.quality import classify_quality
 from thermcast.llm.tables import read, trusted_ids
 from thermcast.llm.texts import whole_text
+from thermcast.llm.toxicity import score_toxicity
 from thermcast.llm.workspace import Workspace
 
 URL_RULES = [
@@ -80,6 +81,18 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth of the labels is held out for testing."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    lessons = read(spark, sf_dir, "labels").where(~held_out)
+    return score_toxicity(read(spark, sf_dir, "documents"), lessons).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-rated ones, and whether it passes."""
     judged = classify_quality(read(spark, sf_dir, "documents"), trusted_ids(spark, sf_dir))
