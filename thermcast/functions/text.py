@@ -44,12 +44,16 @@ def with_strict_json(rows: DataFrame, name: str, text: Column, schema: str) -> D
 
     On its own, ``from_json`` overlooks trailing text, takes an object for a one-element array
     and returns the readable part of a damaged document. Inside an envelope, each of those
-    shows. The generator keeps later filters from being pushed into a second parse.
+    shows. The envelope's keys hold a hash of the text, which the text cannot repeat, so it cannot
+    close the envelope and open another. The generator keeps later filters from being pushed into
+    a second parse.
     """
+    seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":['), text, F.lit('],"_closed":true}')),
-        f"_values array<{schema}>, _closed boolean, _damaged string",
+        F.concat(F.lit('{"_values":{"'), seal, F.lit('":'), text, F.lit(',"/'), seal, F.lit('":null}}')),
+        f"_values map<string, {schema}>, _damaged string",
         _STRICT_JSON,
     )
-    whole = F.expr("if(_closed and _damaged is null and size(_values) = 1, _values[0], null)")
+    is_sealed = F.map_keys("_values") == F.array(seal, F.concat(F.lit("/"), seal))
+    whole = F.when(is_sealed & F.isnull("_damaged"), F.map_values("_values")[0])
     return rows.select("*", F.inline(F.array(envelope))).select(*rows.columns, whole.alias(name))

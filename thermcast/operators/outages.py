@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from thermcast.settings import ZONE
 
+# Ten billion capacities below this still sum to less than the largest decimal.
+_HUGE = 10**10
+
 NO_OUTAGES = {"umm_capacity_unavailable": 0.0, "umm_count": 0}
 
 
@@ -47,7 +50,7 @@ def with_outages_in_force(days: DataFrame, outages: DataFrame) -> DataFrame:
 
     A notice is counted in on its first day and out on the day after its last, so the work does
     not depend on how long notices last. Capacity is summed as a decimal, which lets an ended
-    notice cancel out exactly.
+    notice cancel out exactly. The rare figures too large for that are added up day by day.
     """
     spans = (
         active_notices(outages)
@@ -55,7 +58,9 @@ def with_outages_in_force(days: DataFrame, outages: DataFrame) -> DataFrame:
             ZONE,
             "cast(event_start as date) as first_day",
             "cast(event_stop as date) as final_day",
-            "cast(unavailable_capacity as decimal(38, 18)) as capacity",
+            f"if(abs(unavailable_capacity) < {_HUGE}, unavailable_capacity, null)"
+            " :: decimal(38, 18) as capacity",
+            f"if(abs(unavailable_capacity) < {_HUGE}, null, unavailable_capacity) as huge",
         )
         .where("first_day <= coalesce(final_day, first_day)")
     )
@@ -73,19 +78,30 @@ def with_outages_in_force(days: DataFrame, outages: DataFrame) -> DataFrame:
             F.sum("capacity").alias("_capacity"),
         )
     )
+    in_force = F.expr("gas_date between first_day and coalesce(final_day, gas_date)")
+    huge_totals = (
+        spans.where("huge is not null")
+        .join(days.select(ZONE, "gas_date").distinct(), ZONE)
+        .where(in_force)
+        .groupBy(ZONE, "gas_date")
+        .agg(F.sum("huge").alias("_huge"), F.lit(0).alias("_step"))
+    )
     in_time = Window.partitionBy(ZONE).orderBy("gas_date")
     through_today = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     today = in_time.rangeBetween(Window.currentRow, Window.currentRow)
     return (
         days.unionByName(changes, allowMissingColumns=True)
+        .unionByName(huge_totals, allowMissingColumns=True)
         .select(
             *days.columns,
             "_step",
             F.sum("_step").over(through_today).alias("notices"),
             F.sum("_started").over(today).alias("started"),
             F.sum("_capacity").over(through_today).cast("double").alias("capacity_mcm"),
+            F.sum("_huge").over(today).alias("_huge"),
         )
         .where("_step is null")
-        .drop("_step")
-        .fillna(0, ["notices", "started", "capacity_mcm"])
+        .fillna(0, ["notices", "started", "capacity_mcm", "_huge"])
+        .withColumn("capacity_mcm", F.col("capacity_mcm") + F.col("_huge"))
+        .drop("_step", "_huge")
     )

@@ -61,21 +61,23 @@ def month_chunks(ranges: DataFrame) -> DataFrame:
 
 def location_requests(ranges: DataFrame, kind: str = "archive") -> DataFrame:
     """One weather request per zone and named location. A repeated name keeps its first place."""
-    first_of_each_name = """
-        filter(locations, (place, i) -> array_position(locations.location, place.location) = i + 1)
-    """
-    return ranges.select(
+    listed = ranges.select(
         ZONE,
         F.lit(kind).alias("kind"),
         "from_date",
         "to_date",
-        F.inline(F.expr(first_of_each_name)),
-    ).select(*WEATHER_REQUEST, "lat", "lon")
+        F.posexplode("locations").alias("_position", "_place"),
+    )
+    named = listed.withColumn("location", F.col("_place.location")).dropna(subset="location")
+    first = named.groupBy(*WEATHER_REQUEST).agg(F.min_by("_place", "_position").alias("_place"))
+    return first.select(*WEATHER_REQUEST, "_place.lat", "_place.lon")
 
 
-def forecast_requests(zones: DataFrame, today: date, days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_requests(
+    zones: DataFrame, today: date | Column, days: int = HORIZON_DAYS
+) -> DataFrame:
     """One request per zone and location for the hourly forecast of today and ``days`` more."""
-    span = {"from_date": F.lit(today), "to_date": F.lit(today + timedelta(days=days))}
+    span = {"from_date": F.lit(today), "to_date": F.date_add(F.lit(today), days)}
     return location_requests(zones.withColumns(span), "forecast")
 
 
