@@ -171,7 +171,8 @@ def test_a_job_clears_away_only_its_own_replaced_files(spark, warehouse, monkeyp
         warehouse.replace(FORECASTS, predictions(spark, (1, value, 0)))
     left = set(Path(warehouse.root).glob("forecasts/data-*"))
     assert of_another_run in left and len(left) == 2
-    assert warehouse.unused_folders(FORECASTS) == [
+    assert warehouse.replaced_folders(grace_seconds=3600) == []
+    assert warehouse.replaced_folders(grace_seconds=0) == [
         f"{of_another_run.parent}/commit-0000000001",
         str(of_another_run),
     ]

@@ -12,10 +12,10 @@ from thermcast.operators import requests
 from thermcast.operators.upsert import upsert_effects
 from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load_distinct
 from thermcast.session import concurrently, materialize
-from thermcast.settings import HORIZON_DAYS, ZONE
-from thermcast.sources.schemas import WEATHER_PAYLOADS, ZONES, TableSpec
+from thermcast.settings import ZONE
+from thermcast.sources.schemas import ZONES, TableSpec
 from thermcast.sources.services import Service
-from thermcast.sources.warehouse import Warehouse
+from thermcast.sources.warehouse import Warehouse, distinct_days
 
 _FAILURE_COLUMNS = (
     "zone_id bigint, location string, from_date date, to_date date, tries int,"
@@ -43,14 +43,6 @@ def fetch_weather(ranges: DataFrame, service: Service) -> DataFrame:
     return requests.settle_weather_requests(planned, service(planned))
 
 
-def land_weather_forecasts(
-    warehouse: Warehouse, service: Service, today: date, days: int = HORIZON_DAYS
-) -> None:
-    """Fetch every location's hourly forecast, which serves zones without a usable stored run."""
-    planned = requests.forecast_requests(warehouse.read(ZONES), today, days)
-    warehouse.append(WEATHER_PAYLOADS, service(planned))
-
-
 def backfill(
     warehouse: Warehouse,
     gas_service: Service,
@@ -77,7 +69,7 @@ def _load_answers(
 ) -> DataFrame:
     failed = settled.where("outcome != 'ok'")
     bodies = settled.where("outcome = 'ok'").select(*feed.payloads.columns)
-    before = warehouse.read_or_empty(feed.table)
+    state = warehouse.state(feed.table)
     offered, _ = concurrently(
         warehouse.spark,
         [
@@ -85,6 +77,7 @@ def _load_answers(
             lambda: warehouse.replace(FAILED_REQUESTS[feed.name], failed),
         ],
     )
+    before = warehouse.read_earlier(feed.table, state, distinct_days(offered, feed.table.row_date()))
     events = [
         zones.selectExpr(ZONE, "'listed' as effect"),
         settled.selectExpr(ZONE, "'requests' as effect"),

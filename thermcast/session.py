@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -10,11 +12,13 @@ from typing import TypeVar
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 1_000_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -50,7 +54,8 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets a temporary folder of its own,
+    which goes when the process ends.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
@@ -59,6 +64,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="thermcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not in_use or f"{urlsplit(folder).path}/" not in f"{in_use}/":
         context.setCheckpointDir(folder)
     return folder
@@ -75,6 +81,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int | None = None) -> DataFrame:
+    """Broadcast fixed-width rows if there are few enough; otherwise leave the join to shuffle.
+
+    ``rows`` is an upper bound that the caller has already counted.
+    """
+    rows = narrow.count() if rows is None else rows
+    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
+
+
 def task_count(spark: SparkSession, per_core: int = 1) -> int:
     """Tasks for work that is bound by computing and not by bytes.
 

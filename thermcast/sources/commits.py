@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermcast.sources.folders import Folder, OwnFolder
 
 PERIOD = "period"
+PIECE = "piece"
 
 # What Spark calls the partition of the rows that have no date.
 _UNDATED = "__HIVE_DEFAULT_PARTITION__"
@@ -67,6 +68,14 @@ class Commit(NamedTuple):
         starts = {day and PERIODS[self.period](day) for day in days}
         return [partition for partition in self.partitions if _first_day(partition) in starts]
 
+    def between(self, since: date | None, until: date | None) -> Commit:
+        """This state without the periods that lie wholly outside a range. None leaves an end open."""
+        if since is None and until is None:
+            return self
+        first, last = PERIODS[self.period](since or date.min), until or date.max
+        dated = [partition for partition in self.partitions if _first_day(partition)]
+        return self._replace(partitions=[each for each in dated if first <= _first_day(each) <= last])
+
     def most_pieces(self, days: Days) -> int:
         """The most folders over which any period of ``days`` is scattered."""
         return max(Counter(map(_first_day, self.holding(days))).values(), default=0)
@@ -95,7 +104,7 @@ class Overtaken(RuntimeError):
 class TableFolder:
     """The commits and data of one table."""
 
-    def __init__(self, spark: SparkSession, uri: str, period: str):
+    def __init__(self, spark: SparkSession, uri: str, period: str = "month"):
         self.uri = uri
         self._folder = Folder(spark, uri)
         self._unwritten = Commit(0, period, [])
@@ -104,8 +113,9 @@ class TableFolder:
 
     def current(self) -> Commit:
         name = self._folder.last("commit-*")
-        if name is None:
-            return self._unwritten
+        return self._unwritten if name is None else self._read(name)
+
+    def _read(self, name: str) -> Commit:
         return Commit(**json.loads(self._folder.read_text(f"{name}/{_LISTING}")))
 
     def commit(self, base: Commit, rows: DataFrame, kept: list[str]) -> None:
@@ -113,12 +123,14 @@ class TableFolder:
         data, draft = (
             OwnFolder(rows.sparkSession, self._folder, kind) for kind in ("data", "draft")
         )
+        levels = [name for name in (PIECE, PERIOD) if name in rows.columns]
         try:
-            rows.write.partitionBy(PERIOD).parquet(data.uri)
+            rows.write.partitionBy(*levels).parquet(data.uri)
         except Exception:
             data.discard()
             raise
-        written = [f"{data.name}/{name}" for name in data.names(f"{PERIOD}=*")]
+        pattern = "/".join(f"{level}=*" for level in levels)
+        written = [f"{data.name}/{name}" for name in data.names(pattern)]
         commit = Commit(base.number + 1, base.period, kept + written)
         draft.write_text(_LISTING, json.dumps(commit._asdict(), indent=1))
         if self.current() != base or not draft.claim(commit.name):
@@ -128,9 +140,13 @@ class TableFolder:
         self._own += [data, draft]
         self._tidy(commit)
 
-    def unused_folders(self) -> list[str]:
-        unused = set(self._folder.names("*-*")) - self.current().folders()
-        return [f"{self.uri}/{name}" for name in sorted(unused)]
+    def replaced_folders(self, grace_seconds: float) -> list[str]:
+        """What only commits list that were superseded at least ``grace_seconds`` ago."""
+        names, deadline = self._folder.names("commit-*"), 1000 * (time.time() - grace_seconds)
+        old = [name for name in names if self._folder.extent(name).modified_millis <= deadline]
+        listed = [self._read(name).folders() for name in old]
+        replaced = set().union(*listed) - listed[-1] if listed else set()
+        return [f"{self.uri}/{name}" for name in sorted(replaced) if self._folder.has(name)]
 
     def _tidy(self, commit: Commit) -> None:
         """Keep a long-running job from filling the store with what it has itself replaced."""

@@ -4,10 +4,19 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Extent(NamedTuple):
+    """What a file or folder holds, closely enough to tell that something has landed in it."""
+
+    files: int
+    size: int
+    modified_millis: int
+
+
 class Folder:
     """The few small-file operations that Spark's readers and writers do not offer."""
 
@@ -23,10 +32,15 @@ class Folder:
         return self._fs.exists(self._path(name))
 
     def names(self, pattern: str) -> list[str]:
-        """The entries that match a glob pattern, in order."""
-        return [
-            entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern)) or []
-        ]
+        """The relative paths that match a glob pattern, in order."""
+        depth = pattern.count("/") + 1
+        found = self._fs.globStatus(self._path(pattern)) or []
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
+    def extent(self, name: str) -> Extent:
+        path = self._path(name)
+        content, status = self._fs.getContentSummary(path), self._fs.getFileStatus(path)
+        return Extent(content.getFileCount(), content.getLength(), status.getModificationTime())
 
     def last(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others."""

@@ -20,6 +20,7 @@ class TableSpec:
     gives each row the date by which the table is partitioned. ``lineage`` columns are stored but
     hidden from readers: they remember which payload wrote a row, so that ties are settled the
     same way whichever batch arrives first. An ``optional`` table reads as empty while absent.
+    Rows with different values of the SQL expression ``piece`` never share a file.
     """
 
     name: str
@@ -29,6 +30,7 @@ class TableSpec:
     dated_by: str | None = None
     lineage: Mapping[str, str] = field(default_factory=dict)
     optional: bool = False
+    piece: str | None = None
 
     @classmethod
     def flat(cls, name: str, schema: str, **traits) -> TableSpec:
@@ -219,6 +221,7 @@ MODEL_CONTENT = {
     "terms": "array<struct<feature:string,mean:double,scale:double,coef:double>>",
     "trees": "array<array<struct<feature:string,threshold:double,low:int,high:int,leaf:double>>>",
     "state": "binary",
+    "ensemble": "string",
 }
 
 MODEL_FILES = TableSpec(
@@ -226,6 +229,17 @@ MODEL_FILES = TableSpec(
     {"zone_id": "bigint", "file_name": "string", "modified_at": "timestamp", **MODEL_CONTENT},
     key=("zone_id", "file_name"),
     optional=True,
+    # Each model's current copies lie apart from its versions, and from other models.
+    piece="pmod(hash(regexp_replace(file_name, '[0-9]', '')), 256)",
+)
+
+# The trees that several zones' saved models have in common, under the name by which they refer.
+ENSEMBLES = TableSpec.flat(
+    "ensembles",
+    "ensemble string, model string, shared binary",
+    key=("ensemble", "model"),
+    optional=True,
+    piece="hash(ensemble)",
 )
 
 TUNING_TRIALS = TableSpec(

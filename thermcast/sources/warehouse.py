@@ -10,8 +10,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.operators.upsert import upsert, upsert_few
-from thermcast.session import scratch_folder
-from thermcast.sources.commits import PERIOD, PERIODS, Commit, Days, Overtaken, TableFolder
+from thermcast.session import broadcast_if_few, materialize, scratch_folder
+from thermcast.sources.commits import (
+    GRACE_SECONDS,
+    PERIOD,
+    PERIODS,
+    PIECE,
+    Commit,
+    Days,
+    Overtaken,
+    TableFolder,
+)
+from thermcast.sources.folders import Extent, Folder
 from thermcast.sources.schemas import TableSpec, ddl
 from thermcast.sources.tables import empty_table, has_table, read_table
 
@@ -21,6 +31,9 @@ BROADCAST_KEYS = 1_000_000
 # Each insert adds a piece to its periods. At this many, they are rewritten as one.
 MAX_PIECES = 100
 
+# An upsert rewrites whole periods, so tables that start out larger than this get shorter ones.
+PERIOD_ABOVE_BYTES = {"day": 200 << 30, "week": 20 << 30}
+
 _WRITE_ATTEMPTS = 5
 
 
@@ -45,6 +58,7 @@ def _again_if_overtaken(write: Callable) -> Callable:
 class Warehouse:
     """Tables under ``root``. New ones are partitioned by ``period``: month, week or day.
 
+    Without a ``period``, each table gets one that suits the size of its seed.
     Readers see a write whole or not at all, and a failed write changes nothing. A table that
     has not been written yet is read from the ``seed`` folder, unless it is one of ``unseeded``.
     Its first write copies the seed rows; the seed itself is never changed.
@@ -56,9 +70,9 @@ class Warehouse:
         root: str,
         seed: str | None = None,
         unseeded: Iterable[TableSpec] = (),
-        period: str = "month",
+        period: str | None = None,
     ):
-        if period not in PERIODS:
+        if period and period not in PERIODS:
             raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
         self.spark = spark
         self.root = str(root).rstrip("/")
@@ -81,13 +95,31 @@ class Warehouse:
     def has(self, spec: TableSpec) -> bool:
         return self.state(spec).number > 0 or self._is_seeded(spec)
 
-    def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        """The table as it is now. Given ``days``, written periods without any are skipped."""
-        commit = self.state(spec)
+    def seed_extent(self, spec: TableSpec) -> Extent | None:
+        """The size and age of the table's seed, by which a job can tell that more has landed."""
+        if not self._is_seeded(spec):
+            return None
+        return Folder(self.spark, self._seed).extent(f"{spec.name}.parquet")
+
+    def read(
+        self,
+        spec: TableSpec,
+        days: Days | None = None,
+        since: date | None = None,
+        until: date | None = None,
+    ) -> DataFrame:
+        """The table as it is now. Written periods without any of ``days``, or outside the range
+        from ``since`` to ``until``, are not opened; those that are come whole.
+        """
+        commit = self.state(spec).between(since, until)
         if not (commit.number or spec.optional or self._is_seeded(spec)):
             raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
         return self._stored(spec, commit, days).drop(*spec.lineage)
 
+    def read_earlier(self, spec: TableSpec, state: Commit, days: Days) -> DataFrame:
+        """The periods of ``days`` as they were in a recent ``state``, with the lineage columns."""
+        return self._stored(spec, state, days)
+
     def read_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """The table from the first to the last day of ``rows``, both days whole."""
         days = distinct_days(rows, spec.row_date())
@@ -148,16 +180,51 @@ class Warehouse:
         self._folder(spec).commit(base, _laid_out(spec, base, rows), kept)
 
     @_again_if_overtaken
-    def rewrite(self, spec: TableSpec, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the table by a function of itself, without undoing another job's write."""
-        base = self.state(spec)
-        self._folder(spec).commit(base, _laid_out(spec, base, change(self._stored(spec, base))), [])
-
-    def unused_folders(self, spec: TableSpec) -> list[str]:
-        """Data that the table no longer needs. A job removes only what it wrote itself, so
-        these are for the store's own clean-up, while no job is using the table.
+    def exchange(
+        self,
+        spec: TableSpec,
+        unwanted: Callable[[DataFrame], DataFrame],
+        added: DataFrame | None = None,
+    ) -> None:
+        """Take out the keys that ``unwanted`` picks from the stored keys, and put in ``added``.
+
+        Only pieces that lose some of their rows are rewritten. Those that lose none stay as they
+        are, and those that lose all are dropped unread.
         """
-        return self._folder(spec).unused_folders()
+        base, key = self.state(spec), list(spec.key)
+        stored = self._stored(spec, base)
+        leaving = materialize(unwanted(stored.select(*key)).select(*key).distinct())
+        kept = []
+        if base.partitions:
+            place = F.regexp_extract("_metadata.file_path", r".*/(data-.*)/", 1).alias("place")
+            shares = (
+                stored.select(*key, place)
+                .join(leaving.withColumn("lost", F.lit(1)), key, "left")
+                .groupBy("place")
+                .agg(F.count("lost") / F.count("*"))
+                .collect()
+            )
+            kept = sorted(place for place, lost in shares if not lost)
+            thinned = [place for place, lost in shares if 0 < lost < 1]
+            stored = self._stored(spec, base._replace(partitions=thinned))
+        rows = _laid_out(spec, base, stored.join(broadcast_if_few(leaving), key, "left_anti"))
+        if spec.piece:
+            # What outlived its neighbours is kept apart, so that it need not move with the new rows.
+            rows = rows.withColumn(PIECE, F.bitwise_not(PIECE))
+        if added is not None:
+            rows = rows.unionByName(_laid_out(spec, base, added))
+        self._folder(spec).commit(base, rows, kept)
+
+    def replaced_folders(self, grace_seconds: float = GRACE_SECONDS) -> list[str]:
+        """The folders that a table once consisted of and has not needed for ``grace_seconds``.
+
+        A job removes only what it wrote itself, so these are for the store's own clean-up. They
+        can go while jobs run: neither the seed nor a write in progress is ever among them.
+        """
+        commits = Folder(self.spark, self.root).names("*/commit-*")
+        names = sorted({path.partition("/")[0] for path in commits})
+        tables = (TableFolder(self.spark, f"{self.root}/{name}") for name in names)
+        return [path for table in tables for path in table.replaced_folders(grace_seconds)]
 
     def _add(self, spec: TableSpec, base: Commit, rows: DataFrame) -> None:
         if not base.number:
@@ -167,10 +234,14 @@ class Warehouse:
     def _folder(self, spec: TableSpec) -> TableFolder:
         if spec.name not in self._folders:
             self._folders[spec.name] = TableFolder(
-                self.spark, f"{self.root}/{spec.name}", self._period
+                self.spark, f"{self.root}/{spec.name}", self._period or self._period_for(spec)
             )
         return self._folders[spec.name]
 
+    def _period_for(self, spec: TableSpec) -> str:
+        size = extent.size if (extent := self.seed_extent(spec)) else 0
+        return next((name for name, least in PERIOD_ABOVE_BYTES.items() if size > least), "month")
+
     def _is_seeded(self, spec: TableSpec) -> bool:
         usable = self._seed is not None and spec.name not in self._unseeded
         return usable and has_table(self.spark, self._seed, spec)
@@ -191,7 +262,8 @@ def _outside(commit: Commit, days: Days) -> list[str]:
 
 def _with_period(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
     start = spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
-    return spec.conform(rows).withColumn(PERIOD, start)
+    rows = spec.conform(rows).withColumn(PERIOD, start)
+    return rows.withColumn(PIECE, F.expr(spec.piece)) if spec.piece else rows
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
