@@ -7,12 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from thermcast.models.boosting import BoostedTrees
-from thermcast.models.forest import RandomForest
-from thermcast.models.growth import LEAF, Bins, Rules, grow
+from thermcast.models.growth import Inputs, Rules, grow
 from thermcast.models.lstm import Network, SequenceModel
 from thermcast.models.series import Problem
-from thermcast.models.trees import Trees
+from thermcast.models.trees import LEAF, Trees
+from thermcast.models.zone_trees import ZoneBoostedTrees, ZoneForest
 
 
 def noisy_line(seed=42, rows=200):
@@ -67,15 +66,15 @@ def exhaustive_tree(x, y, weight, depth, min_leaf=1, l1=0.0, l2=0.0):
 )
 def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2, allowed):
     chance = np.random.default_rng(seed)
-    x = np.column_stack([chance.integers(0, top, rows) for top in (20, 1, 2, 7)]).astype(float)
+    x = np.column_stack([chance.integers(0, top, rows) for top in (200, 1, 2, 7)]) / 10
     y, weight = chance.normal(0, 3, rows) + x[:, 0], chance.integers(1, 4, rows)
-    bins, row, root = Bins([x], [rows], 32), np.arange(rows), np.zeros(rows, int)
+    inputs, row, root = Inputs(x), np.arange(rows), np.zeros(rows, int)
     rules = Rules(*[np.array([limit]) for limit in (depth, min_leaf, l1, l2)])
     nodes, leaf = grow(
-        bins, root, row, y, weight, rules, lambda trees: np.tile(allowed, (len(trees), 1))
+        inputs, root, row, y, weight, rules, lambda trees: np.tile(allowed, (len(trees), 1))
     )
-    grown = Trees.from_levels(1, nodes.features(bins), nodes.values(bins, 0)).outputs(x)[:, 0]
-    np.testing.assert_array_equal(grown, nodes.output[leaf].astype(np.float32))
+    grown = Trees.from_levels(1, nodes.feature, nodes.value).outputs(x)[:, 0]
+    np.testing.assert_array_equal(grown, nodes.value[leaf])
     np.testing.assert_allclose(
         grown, exhaustive_tree(x[:, allowed], y, weight, depth, min_leaf, l1, l2), atol=1e-5
     )
@@ -84,7 +83,7 @@ def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2
 def test_boosting_equals_adding_exhaustive_trees_one_by_one():
     x, y = noisy_line(rows=100)
     x = np.round(x * 12)
-    model = BoostedTrees(n_estimators=8, max_depth=2, subsample=1.0, colsample_bytree=1.0)
+    model = ZoneBoostedTrees(n_estimators=8, max_depth=2, subsample=1.0, colsample_bytree=1.0)
     expected = np.full(85, y[:85].mean())
     for _ in range(8):
         expected += 0.05 * exhaustive_tree(
@@ -93,7 +92,7 @@ def test_boosting_equals_adding_exhaustive_trees_one_by_one():
     np.testing.assert_allclose(model.apply(learn(model, x, y).arrays, x[:85]), expected, atol=1e-4)
 
 
-@pytest.mark.parametrize("model", [BoostedTrees(), RandomForest()], ids=lambda model: model.name)
+@pytest.mark.parametrize("model", [ZoneBoostedTrees(), ZoneForest()], ids=lambda model: model.name)
 def test_trees_come_near_the_noise_and_find_the_input_that_matters(model):
     learned = learn(model, *noisy_line())
     x, y = noisy_line(seed=1)
@@ -102,7 +101,7 @@ def test_trees_come_near_the_noise_and_find_the_input_that_matters(model):
     assert learned.importances.sum() == pytest.approx(1)
 
 
-@pytest.mark.parametrize("model", [BoostedTrees(), RandomForest()], ids=lambda model: model.name)
+@pytest.mark.parametrize("model", [ZoneBoostedTrees(), ZoneForest()], ids=lambda model: model.name)
 def test_constant_demand_needs_no_split(model):
     x, _ = noisy_line()
     learned = learn(model, x, np.full(len(x), 12.3))
@@ -111,7 +110,7 @@ def test_constant_demand_needs_no_split(model):
 
 
 def test_boosting_keeps_the_best_length_and_stops_after_its_patience():
-    model, (x, y) = BoostedTrees(), noisy_line()
+    model, (x, y) = ZoneBoostedTrees(), noisy_line()
     learned = learn(model, x, y)
     assert learned.arrays["count"] == learned.curve.argmin() + 1 == len(learned.curve) - 50
     misses = model.apply(learned.arrays, x[170:]) - y[170:]
@@ -123,14 +122,14 @@ def test_boosting_keeps_the_best_length_and_stops_after_its_patience():
     "variants",
     [
         [
-            BoostedTrees(),
-            BoostedTrees(max_depth=6, reg_alpha=0.0),
-            BoostedTrees(subsample=0.6, n_estimators=9),
+            ZoneBoostedTrees(),
+            ZoneBoostedTrees(max_depth=6, reg_alpha=0.0),
+            ZoneBoostedTrees(subsample=0.6, n_estimators=9),
         ],
         [
-            RandomForest(),
-            RandomForest(n_estimators=40, max_depth=3),
-            RandomForest(max_depth=None, max_features="sqrt"),
+            ZoneForest(),
+            ZoneForest(n_estimators=40, max_depth=3),
+            ZoneForest(max_depth=None, max_features="sqrt"),
         ],
     ],
     ids=["gbm", "rf"],
@@ -148,7 +147,7 @@ def test_a_fit_does_not_depend_on_the_others_in_its_batch(variants):
 
 def test_forest_obeys_its_limits():
     x, y = noisy_line()
-    arrays = learn(RandomForest(n_estimators=20, max_depth=3, min_samples_leaf=11), x, y).arrays
+    arrays = learn(ZoneForest(n_estimators=20, max_depth=3, min_samples_leaf=11), x, y).arrays
     outputs = Trees.from_levels(arrays["count"], arrays["feature"], arrays["value"]).outputs(x)
     assert len({tuple(tree) for tree in outputs.T}) == 20
     for tree in outputs.T:
@@ -156,6 +155,13 @@ def test_forest_obeys_its_limits():
         assert len(sizes) <= 2**3 and sizes.min() >= 11
 
 
+def test_trees_tell_every_value_apart_in_a_series_of_any_length():
+    x = np.arange(70_000.0)[:, None]
+    model = ZoneForest(n_estimators=3, max_depth=1)
+    arrays = learn(model, x, 1.0 * (x[:, 0] >= 69_980)).arrays
+    np.testing.assert_allclose(model.apply(arrays, x[[69_970, 69_990]]), [0, 1], atol=1e-4)
+
+
 def test_network_gradients_match_finite_differences():
     chance = np.random.default_rng(0)
     weights = [matrix.astype(float) for matrix in SequenceModel(units=3).initial_weights(2, chance)]

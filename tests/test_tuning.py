@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from tests.helpers import assert_same_rows, run_sql
-from thermcast.models.boosting import BoostedTrees
 from thermcast.models.forest import RandomForest
 from thermcast.models.series import Problem
 from thermcast.models.tuning import Range, adaptive_search, grid_draws, random_search
+from thermcast.models.zone_trees import ZoneBoostedTrees, ZoneForest
 from thermcast.operators.splits import DEFAULT_FEATURES
 from thermcast.queries import common, training
 
@@ -83,7 +83,7 @@ def test_recorded_studies_are_replayed_in_order(request, spark, tables):
     assert sorted(training.prune_trials(spark, data_dir).collect()) == expected
 
 
-@pytest.mark.parametrize("model", [BoostedTrees(), RandomForest()], ids=lambda model: model.name)
+@pytest.mark.parametrize("model", [ZoneBoostedTrees(), ZoneForest()], ids=lambda model: model.name)
 def test_draws_are_distinct_and_from_the_grid(model):
     draws = grid_draws(model.grid, 30)
     assert len(set(map(json.dumps, draws))) == 30
@@ -92,7 +92,7 @@ def test_draws_are_distinct_and_from_the_grid(model):
 
 
 def test_random_search_scores_each_draw_on_the_training_rows(history):
-    model = RandomForest()
+    model = ZoneForest()
     for trials, matrix in studies(random_search(model, history, trials=4), history):
         expected = [np.mean(fold_errors(model, trial.params, matrix)) for trial in trials]
         found = [trial.cv_rmse_mcm for trial in trials]
@@ -101,7 +101,7 @@ def test_random_search_scores_each_draw_on_the_training_rows(history):
 
 
 def test_adaptive_search_prunes_as_if_trials_ran_one_by_one(history):
-    model = BoostedTrees(n_estimators=12)
+    model = ZoneBoostedTrees(n_estimators=12)
     search = adaptive_search(model, history, trials=17, wave_size=6)
     assert {row.state for row in search.collect()} == {"complete", "pruned"}
     for trials, matrix in studies(search, history):
@@ -118,7 +118,7 @@ def test_adaptive_search_prunes_as_if_trials_ran_one_by_one(history):
 
 def test_later_waves_move_towards_good_settings(history):
     @dataclass(frozen=True)
-    class RateOnly(BoostedTrees):
+    class RateOnly(ZoneBoostedTrees):
         ranges = {"learning_rate": Range(0.001, 0.3)}
 
     trials = (
@@ -128,3 +128,20 @@ def test_later_waves_move_towards_good_settings(history):
     )
     rates = [json.loads(trial.params)["learning_rate"] for trial in trials]
     assert min(rates[20:]) > np.median(rates[:10])
+
+
+@pytest.mark.parametrize("query", [training.random_search, training.adaptive_search])
+def test_full_searches_run_thirty_trials_and_pick_one(spark, odd_dir, query):
+    trials = query(spark, odd_dir).toPandas().groupby(["zone_id", "model"])
+    assert len(trials) == 4 * 2
+    for _, study in trials:
+        assert sorted(study.trial) == list(range(1, 31)) and study.is_best.sum() == 1
+
+
+def test_zones_share_the_fits_of_a_search_over_shared_trees(history):
+    @dataclass(frozen=True)
+    class DepthOnly(RandomForest):
+        grid = {"max_depth": (0, 3)}
+
+    best = random_search(DepthOnly(n_estimators=5), history).where("is_best and zone_id = 1")
+    assert json.loads(best.first().params) == {"max_depth": 3}

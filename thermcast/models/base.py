@@ -33,7 +33,8 @@ class DemandModel(ABC):
 
         Returns the cuts with what was learned, in any of the columns that a saved model has
         (``intercept``, ``terms``, ``trees``, ``state``), and optionally ``importances``, one
-        per input.
+        per input. What several zones have in common may follow in rows without a zone, as
+        ``shared`` bytes under an ``ensemble`` name that the zones' rows repeat.
         """
 
     @abstractmethod
@@ -54,7 +55,7 @@ class DemandModel(ABC):
     ) -> DataFrame:
         """Each cut with its validation days: ``gas_date``, the target and ``predicted_mcm``.
 
-        A cut whose training rows do not even fill one context has nothing to teach, and is skipped.
+        A cut whose training rows do not even fill one context cannot be fitted and has no rows.
         """
         cuts = cuts.where(f"train_rows > {self.context_rows}")
         rows = validation_rows(history, cuts, self.context_rows)

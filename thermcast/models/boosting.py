@@ -1,33 +1,25 @@
-"""Gradient-boosted trees per zone (Friedman 2001), with penalised leaves and early stopping."""
+"""Gradient-boosted trees (Friedman 2001) with early stopping."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.growth import Bins, Nodes, Rules, grow
-from thermcast.models.series import Learned, Problem
-from thermcast.models.trees import TreeModel, split_importances
-from thermcast.models.tuning import Range
+from thermcast.models.shared_trees import MAX_BINS, SharedTrees
+from thermcast.models.trees import TreeModel
 from thermcast.settings import SEED, ZONE
 
-# Finished fits leave their batch this often. Trees grown past a fit's end are thrown away.
-_STEPS_PER_CHECK = 20
-
 
 @dataclass(frozen=True)
-class BoostedTrees(TreeModel):
-    """Boosting on squared error.
+class Boosting(TreeModel):
+    """The settings and the stopping rule of boosting on squared error.
 
-    The first ``fit_share`` of the training rows grow the trees. The later ones end the fit
+    The first ``fit_share`` of a zone's training rows grow the trees. The later ones end its fit
     once ``patience`` further trees have not helped, and the best length is kept.
-    ``reg_alpha`` and ``reg_lambda`` are the L1 and L2 penalties on leaf outputs. Every setting
-    is honoured; splits are sought between ``max_bins`` quantile bins of each input.
     """
 
     name: str = "gbm"
@@ -36,50 +28,37 @@ class BoostedTrees(TreeModel):
     learning_rate: float = 0.05
     subsample: float = 0.8
     colsample_bytree: float = 0.8
-    reg_alpha: float = 0.1
-    reg_lambda: float = 1.0
     patience: int = 50
     fit_share: float = 0.85
-    max_bins: int = 32
     seed: int = SEED
 
-    # The values and ranges that tuning explores.
+    # The values that a random search draws from.
     grid = {
         "n_estimators": (200, 300, 500),
         "max_depth": (3, 4, 5, 6),
         "learning_rate": (0.01, 0.05, 0.1),
         "subsample": (0.7, 0.8, 0.9),
         "colsample_bytree": (0.7, 0.8, 1.0),
-        "reg_alpha": (0.0, 0.01, 0.1, 1.0),
-        "reg_lambda": (0.5, 1.0, 2.0, 5.0),
-    }
-    ranges = {
-        "max_depth": Range(3, 6),
-        "learning_rate": Range(0.005, 0.2, log=True),
-        "subsample": Range(0.6, 1.0),
-        "colsample_bytree": Range(0.6, 1.0),
-        "reg_alpha": Range(0.001, 2.0, log=True),
-        "reg_lambda": Range(0.1, 5.0, log=True),
     }
 
-    # Fits advance in step and share the cost of each step, so fuller tasks are faster.
-    tasks_per_core = 1
+    def inputs_tried(self, inputs: int) -> int:
+        return max(1, int(self.colsample_bytree * inputs))
 
     def combine(self, intercept, outputs):
         return intercept + outputs.sum(axis=1)
 
-    def learn(self, problems: Sequence[Problem]) -> list[Learned]:
-        """Boost all problems at once: each step adds one tree to every unfinished fit."""
-        fits = [_Fit(*problem) for problem in problems]
-        bins = Bins([problem.x for problem in problems], [fit.rows for fit in fits], self.max_bins)
-        while running := [number for number, fit in enumerate(fits) if not fit.is_finished]:
-            _advance([fits[number] for number in running], bins, np.array(running), self.seed)
-        return [fit.result(len(bins.widths)) for fit in fits]
+    def last_round(self, errors: np.ndarray) -> int | None:
+        """The round that ends a fit with these validation errors; None if it would go on."""
+        rounds = np.arange(1, len(errors) + 1)
+        improves = errors < np.minimum.accumulate(np.append(np.inf, errors[:-1]))
+        waited = rounds - np.maximum.accumulate(rounds * improves)
+        ends = rounds[(waited >= self.patience) | (rounds >= self.n_estimators)]
+        return int(ends[0]) if len(ends) else None
 
     def curves(self, fitted: DataFrame) -> DataFrame:
         """Each fit's validation error tree by tree, where it stopped and which length it kept."""
         fit_rows = F.floor(F.col("train_rows") * self.fit_share).cast("int")
-        return fitted.select(
+        return fitted.where("curve is not null").select(
             ZONE,
             fit_rows.alias("fit_rows"),
             (F.col("train_rows") - fit_rows).alias("valid_rows"),
@@ -89,88 +68,30 @@ class BoostedTrees(TreeModel):
         )
 
 
-class _Fit:
-    """The progress of one fit: what is left to explain, its trees and its validation errors."""
-
-    def __init__(self, settings: BoostedTrees, x: np.ndarray, y: np.ndarray):
-        self.settings = settings
-        self.rows = int(len(y) * settings.fit_share)
-        self.inputs_tried = max(1, int(settings.colsample_bytree * x.shape[1]))
-        self.intercept = y[: self.rows].mean()
-        self.residual = y - self.intercept
-        self.nodes: list[list[np.ndarray]] = []
-        self.curve: list[float] = []
-        self.best_length = 1
-        self.is_finished = False
-
-    def record(self, errors: list[float]) -> None:
-        """Note the validation errors of further trees, up to the one that ends the fit."""
-        for error in errors:
-            self.curve.append(error)
-            if error < self.curve[self.best_length - 1]:
-                self.best_length = len(self.curve)
-            out_of_patience = len(self.curve) - self.best_length >= self.settings.patience
-            if out_of_patience or len(self.curve) >= self.settings.n_estimators:
-                self.is_finished = True
-                return
-
-    def result(self, inputs: int) -> Learned:
-        step, depth, feature, value, gain = map(np.concatenate, zip(*self.nodes))
-        kept = depth[step < self.best_length].argsort(kind="stable")
-        arrays = {
-            "count": self.best_length,
-            "intercept": self.intercept,
-            "feature": feature[kept],
-            "value": value[kept],
-        }
-        importances = split_importances(feature[kept], gain[kept], inputs)
-        return Learned(arrays, importances, np.array(self.curve))
-
-
-def _advance(fits: list[_Fit], bins: Bins, sets: np.ndarray, seed: int) -> None:
-    """Add a few trees to each of ``fits``, whose rows are the training ``sets`` of ``bins``."""
-
-    def setting(name: str) -> np.ndarray:
-        return np.array([getattr(fit.settings, name) for fit in fits])
-
-    rate, any_size = setting("learning_rate"), np.ones(len(fits), int)
-    rules = Rules(setting("max_depth"), any_size, setting("reg_alpha"), setting("reg_lambda"))
-    sizes, fit_rows, tried = np.array([(len(f.residual), f.rows, f.inputs_tried) for f in fits]).T
-
-    # The rows of all fits, one after the other.
-    residual = np.concatenate([fit.residual for fit in fits])
-    owner = np.arange(len(fits)).repeat(sizes)
-    day = np.arange(len(owner)) - (sizes.cumsum() - sizes).repeat(sizes)
-    row, is_fitted = bins.first_rows[sets].repeat(sizes) + day, day < fit_rows.repeat(sizes)
-    chance, judged = setting("subsample").repeat(sizes) * is_fitted, np.flatnonzero(~is_fitted)
-
-    steps, grown, errors = len(fits[0].curve) + np.arange(_STEPS_PER_CHECK), [], []
-    for step in steps:
-        # Draws depend only on the step and the day, never on the other fits in the batch.
-        random = np.random.default_rng([seed, step])
-        allowed = random.permutation(len(bins.widths)) < tried[:, None]
-        is_drawn = random.random(sizes.max()).take(day) < chance
-        sample = is_drawn.nonzero()[0]
-        order = np.concatenate([sample, (~is_drawn).nonzero()[0]])
-        entries = owner.take(order), row.take(order), residual.take(sample)
-        nodes, leaf = grow(bins, *entries, 1, rules, partial(allowed.take, axis=0))
-        nodes = nodes._replace(output=(nodes.output * rate[nodes.tree]).astype(np.float32))
-        residual[order] -= nodes.output.take(leaf)
-        errors.append(np.bincount(owner.take(judged), residual.take(judged) ** 2))
-        grown.append(nodes)
-
-    nodes = Nodes(*map(np.concatenate, zip(*grown)))
-    columns = (
-        steps.repeat([len(one_step.tree) for one_step in grown]),
-        nodes.depth.astype(np.uint8),
-        nodes.features(bins),
-        nodes.values(bins, sets[nodes.tree]),
-        nodes.gain,
-    )
-    in_fit_order = nodes.tree.astype(np.uint16).argsort(kind="stable")
-    by_fit = np.split(in_fit_order, np.bincount(nodes.tree).cumsum())
-    curves = np.sqrt(np.array(errors) / (sizes - fit_rows)).T
-    for fit, own, left, curve in zip(fits, by_fit, np.split(residual, sizes.cumsum()), curves):
-        fit.nodes.append([column[own] for column in columns])
-        fit.residual = left
-        fit.record(curve.tolist())
+@dataclass(frozen=True)
+class BoostedTrees(Boosting, SharedTrees):
+    """One MLlib model over all zones, of which each zone uses as many trees as serve it best.
+
+    MLlib cannot honour everything: it has no L1 or L2 penalty, draws inputs per split and not per
+    tree, gives the first tree its full weight, and splits between ``max_bins`` quantiles. Having
+    no patience, it grows all ``n_estimators`` trees; the stopping rule is applied afterwards.
+    """
+
+    max_bins: int = MAX_BINS
+
+    def estimator(self, inputs):
+        return GBTRegressor(
+            maxIter=self.n_estimators,
+            maxDepth=self.max_depth,
+            # MLlib's gradient of the squared error is twice the residual.
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy=str(self.inputs_tried(inputs)),
+            maxBins=self.max_bins,
+            seed=self.seed,
+        )
+
+    def best_length(self, outputs, target):
+        errors = np.sqrt(np.mean((outputs.cumsum(axis=1) - target[:, None]) ** 2, axis=0))
+        curve = errors[: self.last_round(errors)]
+        return curve.argmin() + 1, curve

@@ -25,7 +25,7 @@ from thermcast.settings import ZONE
 
 ZONE_MODEL = [ZONE, "model"]
 
-# Tuned settings: for a model's name, each zone's ``params``.
+# For a model's name, the zones to fit it for, with their ``params`` if it was tuned.
 Tuned = Mapping[str, DataFrame]
 
 
@@ -41,8 +41,9 @@ def fit_models(
 ) -> DataFrame:
     """One fit per zone and ``model``, on the training rows only."""
     cuts = holdout_cuts(history)
-    return models.stack(
-        lambda model: model.fit(history, _with_params(cuts, model, tuned), feature_set)
+    return models.stack_together(
+        history.sparkSession,
+        lambda model: model.fit(history, _with_params(cuts, model, tuned), feature_set),
     )
 
 
@@ -97,30 +98,38 @@ def walk_forward_cv(
 ) -> DataFrame:
     """Each model's RMSE on every walk-forward fold, beside their mean and deviation.
 
-    Every fold is fitted afresh, and the folds cover the whole history, test rows included.
+    Every fold is fitted afresh, and the folds cover the whole history, test rows included. A fold
+    that a model cannot fit or wholly score has a null RMSE, and so have that mean and deviation.
     """
-    cuts = expanding_cuts(history)
-    predictions = models.stack(
-        lambda model: model.backtest(history, _with_params(cuts, model, tuned), feature_set)
+    cuts, fold = expanding_cuts(history), [ZONE, "fold", "train_rows", "valid_rows"]
+    spans = (
+        validation_rows(history, cuts)
+        .groupBy(*fold)
+        .agg(F.min("gas_date").alias("valid_from"), F.max("gas_date").alias("valid_to"))
     )
+
+    def fold_errors(model: DemandModel) -> DataFrame:
+        predictions = model.backtest(history, _with_params(cuts, model, tuned), feature_set)
+        is_whole = F.count(PREDICTED) == F.col("valid_rows")
+        error = F.when(is_whole, rmse(F.col(feature_set.target), F.col(PREDICTED)))
+        errors = predictions.groupBy(*fold).agg(error.alias("rmse_mcm"))
+        return _with_params(spans, model, tuned).join(errors, fold, "left")
+
     all_folds = (
         Window.partitionBy(*ZONE_MODEL)
         .orderBy("fold")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return (
-        predictions.groupBy(*ZONE_MODEL, "fold", "train_rows", "valid_rows")
-        .agg(
-            F.min("gas_date").alias("valid_from"),
-            F.max("gas_date").alias("valid_to"),
-            rmse(F.col(feature_set.target), F.col(PREDICTED)).alias("rmse_mcm"),
-        )
-        .withColumns(
-            {
-                "cv_rmse_mcm": rounded(F.avg("rmse_mcm").over(all_folds), 4),
-                "cv_rmse_std": rounded(F.stddev_pop("rmse_mcm").over(all_folds), 4),
-            }
-        )
+    all_scored = F.every(F.isnotnull("rmse_mcm")).over(all_folds)
+    summaries = {"cv_rmse_mcm": F.avg("rmse_mcm"), "cv_rmse_std": F.stddev_pop("rmse_mcm")}
+    return models.stack_together(history.sparkSession, fold_errors).select(
+        *ZONE_MODEL,
+        *spans.drop(ZONE).columns,
+        "rmse_mcm",
+        *[
+            F.when(all_scored, rounded(summary.over(all_folds), 4)).alias(name)
+            for name, summary in summaries.items()
+        ],
     )
 
 
@@ -133,7 +142,8 @@ def feature_importance(
         importances = F.coalesce("importances", importances)
     by_size = Window.partitionBy(*ZONE_MODEL).orderBy(F.abs("importance").desc(), "_position")
     return (
-        fitted.select(*ZONE_MODEL, F.posexplode(importances).alias("_position", "importance"))
+        fitted.dropna(subset=ZONE)
+        .select(*ZONE_MODEL, F.posexplode(importances).alias("_position", "importance"))
         .select(
             *ZONE_MODEL,
             F.get(F.lit(list(feature_set.inputs)), F.col("_position")).alias("feature"),

@@ -1,31 +1,31 @@
-"""A random forest per zone (Breiman 2001)."""
+"""Random forests (Breiman 2001)."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.growth import Bins, Nodes, Rules, grow
-from thermcast.models.series import Learned
-from thermcast.models.trees import TreeModel, split_importances
-from thermcast.models.tuning import Range
+from thermcast.models.shared_trees import MAX_BINS, SharedTrees
+from thermcast.models.trees import TreeModel, shared_ensembles
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
 from thermcast.settings import SEED, ZONE
 
-# Trees are grown in groups of about this many drawn rows, which fit in the CPU cache.
-_DRAWS_PER_GROUP = 32_000
+_DEEPEST_IN_MLLIB = 30
+
+# Several fits run side by side, so each gathers split statistics in smaller helpings.
+_STATISTICS_MB = 32
 
 
 @dataclass(frozen=True)
-class RandomForest(TreeModel):
-    """The mean of trees grown on bootstrap samples.
+class Bagging(TreeModel):
+    """The settings of a forest: the mean of trees grown on bootstrap samples.
 
-    ``max_features`` is the share of the inputs tried at each split, or ``"sqrt"``.
-    ``min_samples_leaf`` counts distinct days. A ``max_depth`` of None means no limit.
+    ``max_features`` is the share of the inputs tried at each split, or ``"sqrt"``. A
+    ``max_depth`` of None means no limit.
     """
 
     name: str = "rf"
@@ -33,25 +33,19 @@ class RandomForest(TreeModel):
     max_depth: int | None = 8
     min_samples_leaf: int = 5
     max_features: float | str = 0.7
-    max_bins: int = 32
     seed: int = SEED
 
-    # The values and ranges that tuning explores.
+    # The values that a random search draws from.
     grid = {
         "n_estimators": (200, 300, 500),
         "max_depth": (4, 6, 8, 10, None),
         "min_samples_leaf": (2, 5, 10, 20),
         "max_features": (0.5, 0.7, 1.0, "sqrt"),
     }
-    ranges = {
-        "n_estimators": Range(100, 600),
-        "max_depth": Range(3, 15),
-        "min_samples_leaf": Range(2, 20),
-        "max_features": Range(0.3, 1.0),
-    }
 
-    def learn(self, problems):
-        return (settings._grow_forest(x, y) for settings, x, y in problems)
+    def inputs_tried(self, inputs: int) -> int:
+        tried = math.sqrt(inputs) if self.max_features == "sqrt" else self.max_features * inputs
+        return max(1, int(tried))
 
     def combine(self, intercept, outputs):
         return outputs.mean(axis=1)
@@ -60,9 +54,10 @@ class RandomForest(TreeModel):
         self, fitted: DataFrame, rows: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURES
     ) -> DataFrame:
         """How far the trees disagree on each zone and day: a rough measure of uncertainty."""
+        shared = shared_ensembles(fitted)
 
         def each_tree(saved, inputs):
-            return self.ensemble(saved, inputs)[1].outputs
+            return self.ensemble(saved, inputs, shared)[1].outputs
 
         return (
             self.outputs(fitted, rows, feature_set, [ZONE], each_tree)
@@ -77,36 +72,20 @@ class RandomForest(TreeModel):
             )
         )
 
-    def _grow_forest(self, x: np.ndarray, y: np.ndarray) -> Learned:
-        days, inputs = x.shape
-        tried = math.sqrt(inputs) if self.max_features == "sqrt" else self.max_features * inputs
-        chosen = np.arange(inputs) < max(1, int(tried))
-        depth = days if self.max_depth is None else self.max_depth
-        limits = Rules(depth, self.min_samples_leaf, l1=0.0, l2=0.0)
-        random = np.random.default_rng(self.seed)
-        bins, centred = Bins([x], [days], self.max_bins), y - y.mean()
-
-        def draw_inputs(nodes: np.ndarray) -> np.ndarray:
-            return random.permuted(np.tile(chosen, (len(nodes), 1)), axis=1)
-
-        def grow_group(trees: int) -> Nodes:
-            draws = random.integers(days, size=(trees, days)) + days * np.arange(trees)[:, None]
-            times_drawn = np.bincount(draws.reshape(-1))
-            drawn = np.flatnonzero(times_drawn > 0)
-            tree, row = np.divmod(drawn, days)
-            rules = Rules(*[np.full(trees, limit) for limit in limits])
-            return grow(bins, tree, row, centred[row], times_drawn[drawn], rules, draw_inputs)[0]
-
-        groups = min(self.n_estimators, math.ceil(self.n_estimators * days / _DRAWS_PER_GROUP))
-        grown = [grow_group(len(part)) for part in np.array_split(range(self.n_estimators), groups)]
-        nodes = Nodes(*map(np.concatenate, zip(*grown)))
-        feature = nodes.features(bins)
-        value = nodes.values(bins, 0)
-        by_level = nodes.depth.argsort(kind="stable")
-        arrays = {
-            "count": self.n_estimators,
-            "leaf_offset": y.mean(),
-            "feature": feature[by_level],
-            "value": value[by_level],
-        }
-        return Learned(arrays, split_importances(feature, nodes.gain, inputs))
+
+@dataclass(frozen=True)
+class RandomForest(Bagging, SharedTrees):
+    """One MLlib forest over all zones. It splits between ``max_bins`` quantiles, to depth 30."""
+
+    max_bins: int = MAX_BINS
+
+    def estimator(self, inputs):
+        return RandomForestRegressor(
+            numTrees=self.n_estimators,
+            maxDepth=_DEEPEST_IN_MLLIB if self.max_depth is None else self.max_depth,
+            minInstancesPerNode=self.min_samples_leaf,
+            featureSubsetStrategy=str(self.inputs_tried(inputs)),
+            maxBins=self.max_bins,
+            maxMemoryInMB=_STATISTICS_MB,
+            seed=self.seed,
+        )

@@ -1,68 +1,28 @@
-"""The step that forests and boosting share: grow many small regression trees side by side.
+"""Growing many small regression trees side by side, for the models that are tuned zone by zone.
 
-Inputs are cut into quantile bins, and all open nodes of all trees are split together, level by
-level, from one histogram (Ke et al. 2017). Targets are quantised to integers (Shi et al. 2022),
-which makes every sum exact: a tree comes out the same whichever trees grow beside it.
+All open nodes of all trees are split together, level by level, and every split between two
+distinct values is tried. Targets are summed as integers, so that a tree comes out the same
+whichever trees grow beside it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 
-LEAF = -1
+from thermcast.models.trees import LEAF
 
-# What a node knows about its rows, packed so that one 64-bit addition updates all three.
-_TALLY = np.dtype([("rows", "<u2"), ("weight", "<u2"), ("total", "<i4")])
-_MAX_ROWS = np.iinfo(np.uint16).max
 
+class Inputs:
+    """Training rows by column, with the rank of each value."""
 
-def _tallies(target: np.ndarray, weight: np.ndarray | int) -> np.ndarray:
-    """One tally per row, from its whole-numbered target and weight."""
-    return ((target << 32) + (1 << 16)) * weight + 1
-
-
-def _rows(tallies: np.ndarray) -> np.ndarray:
-    return tallies.astype(np.uint16)
-
-
-class Bins:
-    """The rows of several training sets, stacked, with each input replaced by its bin.
-
-    The bins of all inputs are numbered through as *slots*. Each set has its own thresholds,
-    learned from its first ``fit_rows`` alone.
-    """
-
-    def __init__(self, matrices: Sequence[np.ndarray], fit_rows: Sequence[int], max_bins: int):
-        if max(map(len, matrices)) > _MAX_ROWS:
-            raise ValueError(f"a zone's history may span at most {_MAX_ROWS} days")
-        edges = [
-            [self._edges(column, max_bins) for column in x[:rows].T]
-            for x, rows in zip(matrices, fit_rows)
-        ]
-        self.first_rows = np.cumsum([0, *map(len, matrices)])
-        widths = 1 + np.max([list(map(len, per_input)) for per_input in edges], axis=0)
-        starts = np.cumsum(widths) - widths
-        self.widths, self.last_slots = widths, starts + widths - 1
-        self.feature = np.repeat(np.arange(len(widths)), widths)
-        self.thresholds = np.zeros((len(matrices), widths.sum()))
-        slots = []
-        for x, per_input, thresholds in zip(matrices, edges, self.thresholds):
-            for start, cuts in zip(starts, per_input):
-                thresholds[start : start + len(cuts)] = cuts
-            slots.append([cuts.searchsorted(column) for cuts, column in zip(per_input, x.T)])
-        self.slots = np.concatenate(slots, axis=1) + starts[:, None]
-
-    @staticmethod
-    def _edges(column: np.ndarray, max_bins: int) -> np.ndarray:
+    def __init__(self, x: np.ndarray):
+        self.exact = np.ascontiguousarray(x.T)
         # Single precision, so that noise in the last bits of a daily mean cannot move a split.
-        ordered = np.sort(column.astype(np.float32)).astype(np.float64)
-        steps = np.flatnonzero(ordered[1:] > ordered[:-1])
-        if len(steps) >= max_bins:
-            steps = steps[np.arange(1, max_bins) * len(steps) // max_bins]
-        return ((ordered[steps] + ordered[steps + 1]) / 2).astype(np.float32)
+        self.values = self.exact.astype(np.float32)
+        self.ranks = np.array([np.unique(column, return_inverse=True)[1] for column in self.values])
 
 
 class Rules(NamedTuple):
@@ -75,169 +35,122 @@ class Rules(NamedTuple):
 
 
 class Nodes(NamedTuple):
-    """The grown nodes, level by level. The children of the splits follow in the same order."""
+    """The grown nodes, level by level. ``value`` is a split's threshold or a leaf's output."""
 
     tree: np.ndarray
     depth: np.ndarray
-    slot: np.ndarray
-    output: np.ndarray
+    feature: np.ndarray
+    value: np.ndarray
     gain: np.ndarray
 
-    def features(self, bins: Bins) -> np.ndarray:
-        """The input of each split, in the smallest type that holds it."""
-        feature = np.where(self.slot == LEAF, LEAF, bins.feature[self.slot])
-        return feature.astype(np.min_scalar_type(-len(bins.widths)))
-
-    def values(self, bins: Bins, training_set: np.ndarray | int) -> np.ndarray:
-        """The threshold of each split and the output of each leaf, in single precision."""
-        value = np.where(self.slot == LEAF, self.output, bins.thresholds[training_set, self.slot])
-        return value.astype(np.float32)
-
-
-class _Entries:
-    """Rows on their way down their trees. The first ``len(tally)`` count; the rest ride along."""
-
-    def __init__(self, bins: Bins, root: np.ndarray, row: np.ndarray, tally: np.ndarray):
-        self._bins, self._tally = bins, tally
-        self._node, self._slots = root, bins.slots.take(row, axis=1)
-        self._leaf, self._position = root.copy(), np.arange(len(root))
-
-    def histogram(
-        self, ids: np.ndarray, rows: int, node_count: int, inputs: np.ndarray
-    ) -> np.ndarray:
-        """The tallies of some inputs' slots in the nodes ``ids``, which hold ``rows`` in all."""
-        width = len(self._bins.feature)
-        # Entries that have reached a leaf add to a spare node, until they are worth dropping.
-        spare = len(ids) * width
-        node_cell = np.full(node_count, spare)
-        node_cell[ids] = np.arange(0, spare, width)
-        if rows < 0.6 * len(self._tally):
-            self._keep(np.flatnonzero(node_cell.take(self._node) != spare))
-        counted = len(self._tally)
-        cells, first_cell = np.zeros(spare + width, np.int64), node_cell.take(self._node[:counted])
-        for column in inputs:
-            np.add.at(cells, first_cell + self._slots[column, :counted], self._tally)
-        return cells[:spare].reshape(-1, width)
-
-    def descend(self, ids: np.ndarray, slot: np.ndarray, node_count: int) -> None:
-        """Move the entries of nodes ``ids`` to their children, numbered from ``node_count``."""
-        entries = len(self._node)
-        input_start, onward = np.zeros(node_count, np.intp), np.arange(node_count) << 32
-        input_start[ids] = self._bins.feature[slot] * entries
-        # Adding a slot above the split's carries over from the low child's id into the high one's.
-        onward[ids] = ((node_count + 1 + 2 * np.arange(len(ids))) << 32) - (slot + 1)
-        held = self._slots.take(input_start.take(self._node) + np.arange(entries))
-        self._node = (onward.take(self._node) + held) >> 32
-
-    def leaves(self) -> np.ndarray:
-        self._leaf[self._position] = self._node
-        return self._leaf
-
-    def _keep(self, kept: np.ndarray) -> None:
-        self.leaves()
-        self._node, self._position = self._node.take(kept), self._position.take(kept)
-        self._slots = self._slots.take(kept, axis=1)
-        self._tally = self._tally.take(kept[: kept.searchsorted(len(self._tally))])
-
-
-def _explained(tallies: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
-    """By how much a leaf over each tally's rows would lower the penalised squared error."""
-    fields = tallies.view(_TALLY)
-    total = np.maximum(np.abs(fields["total"].astype(np.float32)), l1)
-    total -= l1
-    total *= total
-    total /= fields["weight"].astype(np.float32) + l2
-    return total
+
+class _Sample:
+    """The entries that shape the trees, sorted once by each input and laid end to end."""
+
+    def __init__(self, inputs: Inputs, row: np.ndarray, weight: np.ndarray, total: np.ndarray):
+        size, self.bits = len(row), (len(row) * len(inputs.ranks)).bit_length()
+        order = np.sort((inputs.ranks.take(row, axis=1) << self.bits) | np.arange(size))
+        order &= (1 << self.bits) - 1
+        cells = (order + size * np.arange(len(order))[:, None]).reshape(-1)
+        self.places = np.empty(order.shape, np.int64)
+        self.places.reshape(-1)[cells] = np.arange(len(cells))
+        self.values = inputs.values.take(row, axis=1).take(cells)
+        self.weights, self.totals = weight.take(order), total.take(order)
+
+
+def _shrunk(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
+    return total - np.minimum(np.maximum(total, -l1), l1)
 
 
 def _best_splits(
-    histogram: np.ndarray, sums: np.ndarray, allowed: np.ndarray, bins: Bins, rules: Rules
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node: its best slot, the tally up to it, and the gain, which is 0 if none is worthwhile.
+    sample: _Sample,
+    keys: np.ndarray,
+    tried: np.ndarray,
+    sums: tuple[np.ndarray, np.ndarray, np.ndarray],
+    rules: Rules,
+) -> tuple[np.ndarray, ...]:
+    """The nodes worth splitting, and the input, threshold and gain of each.
 
-    Deep nodes hold few rows, so most of their bins are empty. Only the others are scored, and
-    each node's first cell, so that none is left without.
+    Sorted, the ``keys`` (node, place in the sample) form one run per node and input ``tried``.
     """
-    nodes, width = histogram.shape
-    # Taking the node out again at each input's last bin restarts the running sum there.
-    histogram.T[bins.last_slots] -= sums
-    histogram[:, 0] *= allowed[:, 0]
-    scored = allowed.repeat(np.tile(bins.widths, nodes)) & (histogram.reshape(-1) != 0)
-    scored[::width] = True
-    cell = scored.nonzero()[0]
-    bounds = cell.searchsorted(np.arange(0, histogram.size + 1, width))
-    starts, counts = bounds[:-1], bounds[1:] - bounds[:-1]
-
-    low = histogram.take(cell).cumsum()
-    high = sums.repeat(counts) - low
-    penalties = rules.l1.repeat(counts), rules.l2.repeat(counts)
-    score = _explained(low, *penalties) + _explained(high, *penalties)
-    if rules.min_leaf_rows.max() > 1:
-        score *= np.minimum(_rows(low), _rows(high)) >= rules.min_leaf_rows.repeat(counts)
-
+    rows, weight, total = sums
+    keys.sort()
+    places = keys & ((1 << sample.bits) - 1)
+    values, lengths = sample.values.take(places), rows[tried]
+    least = rules.min_leaf_rows[tried]
+    stretches = np.column_stack([least - 1, lengths - 2 * least + 1, least]).reshape(-1)
+    leaves_room = np.tile([False, True, False], len(tried)).repeat(stretches)
+    cuts = np.flatnonzero(leaves_room[:-1] & (values[:-1] < values[1:]))
+    per_run = np.diff(cuts.searchsorted(lengths.cumsum()), prepend=0)
+
+    def sides(of_entries: np.ndarray, of_nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        whole = of_nodes[tried]
+        high = whole.cumsum().repeat(per_run) - of_entries.take(places).cumsum().take(cuts)
+        return whole.repeat(per_run) - high, high
+
+    l1, l2 = rules.l1[tried].repeat(per_run), rules.l2[tried].repeat(per_run)
+    halves = zip(sides(sample.totals, total), sides(sample.weights, weight))
+    score = np.add(*(_shrunk(summed, l1) ** 2 / (mass + l2) for summed, mass in halves))
+
+    per_node = np.bincount(tried, per_run, len(rows)).astype(int)
+    nodes = per_node.nonzero()[0]
+    starts = (per_node.cumsum() - per_node)[nodes]
     top = np.maximum.reduceat(score, starts)
-    at_top = (score == top.repeat(counts)).nonzero()[0]
-    first = at_top[at_top.searchsorted(starts)]
-    unsplit = _explained(sums, rules.l1, rules.l2)
-    gain = top - unsplit
-    return cell[first] - cell[starts], low[first], gain * (gain > 1e-6 * unsplit)
+    at_top = np.flatnonzero(score == top.repeat(per_node[nodes]))
+    best = cuts[at_top[at_top.searchsorted(starts)]]
+    unsplit = _shrunk(total, rules.l1)[nodes] ** 2 / (weight + rules.l2)[nodes]
+    feature, threshold = places[best] // sample.places.shape[1], values[best] / 2 + values[best + 1] / 2
+    return tuple(each[top > (1 + 1e-6) * unsplit] for each in (nodes, feature, threshold, top - unsplit))
 
 
 def grow(
-    bins: Bins,
+    inputs: Inputs,
     tree: np.ndarray,
     row: np.ndarray,
     target: np.ndarray,
-    weight: np.ndarray | int,
+    weight: np.ndarray,
     rules: Rules,
     candidates: Callable[[np.ndarray], np.ndarray],
 ) -> tuple[Nodes, np.ndarray]:
-    """Grow trees on samples, given as one entry per ``tree`` and ``row`` of ``bins``.
+    """Grow trees on samples, given as one entry per ``tree`` and ``row`` of ``inputs``.
 
-    Entries beyond the last ``target`` shape nothing. ``candidates`` takes the trees of the
-    nodes to split and says which inputs each may use. Also returns the leaf of every entry.
+    Entries beyond the last ``target`` shape nothing. ``candidates`` takes the trees of some nodes
+    and says which inputs each may use. Also returns the leaf of every entry.
     """
-    trees, sampled = len(rules.max_depth), tree[: len(target)]
-    unit = np.bincount(sampled, np.abs(target) * weight, trees) / 2**30
+    trees, drawn = len(rules.max_depth), len(target)
+    unit = np.bincount(tree[:drawn], np.abs(target) * weight, trees) / 2**30
     unit[unit == 0] = 1
-    tally = _tallies(np.rint(target / unit.take(sampled)).astype(np.int64), weight)
-    in_units = Rules(
-        rules.max_depth,
-        rules.min_leaf_rows.astype(np.uint16),
-        np.minimum(rules.l1 / unit, 2**31).astype(np.float32),
-        np.maximum(rules.l2, 1e-9).astype(np.float32),
-    )
-
-    entries = _Entries(bins, tree, row, tally)
-    owner, sums = np.arange(trees), np.zeros(trees, np.int64)
-    np.add.at(sums, sampled, tally)
-    node_count, levels, splits = 0, [], []
-    while True:
-        levels.append((owner, sums))
-        has_room = _rows(sums) >= 2 * rules.min_leaf_rows[owner]
-        opened = (has_room & (rules.max_depth[owner] >= len(levels))).nonzero()[0]
-        if not len(opened):
-            break
-        ids, node_count = node_count + opened, node_count + len(owner)
-        owner, sums = owner[opened], sums[opened]
-
-        allowed = candidates(owner)
-        in_play = allowed.any(axis=0).nonzero()[0]
-        histogram = entries.histogram(ids, _rows(sums).sum(), node_count, in_play)
-        node_rules = Rules(*[rule[owner] for rule in in_units])
-        slot, low, gain = _best_splits(histogram, sums, allowed, bins, node_rules)
-        chosen = gain.nonzero()[0]
-        splits.append((ids[chosen], slot[chosen], gain[chosen]))
-        entries.descend(ids[chosen], slot[chosen], node_count)
-        owner, sums = owner[chosen].repeat(2), (sums - low)[chosen].repeat(2)
-        sums[::2] = low[chosen]
-
-    owner, sums = map(np.concatenate, zip(*levels))
-    depth = np.arange(len(levels)).repeat([len(owners) for owners, _ in levels])
-    slot, gain = np.full(len(owner), LEAF), np.zeros(len(owner))
-    for ids, *split in splits:
-        slot[ids], gain[ids] = split
-    total, mass = sums.view(_TALLY)["total"] * unit[owner], sums.view(_TALLY)["weight"]
-    shrunk = np.sign(total) * np.maximum(np.abs(total) - rules.l1[owner], 0)
-    output = shrunk / np.maximum(mass + rules.l2[owner], 1e-9)
-    return Nodes(owner, depth, slot, output, gain * unit[owner] ** 2), entries.leaves()
+    total = np.rint(target / unit.take(tree[:drawn])).astype(np.int64) * weight
+    sample, in_units = _Sample(inputs, row[:drawn], weight, total), rules._replace(l1=rules.l1 / unit)
+
+    levels, leaf = [], np.empty(len(tree), np.intp)
+    owner, entry, home = np.arange(trees), np.arange(len(tree)), tree
+    while len(owner):
+        leaf[entry] = home + sum(len(level.tree) for level in levels)
+        shaping = entry[: entry.searchsorted(drawn)]
+        homes = home[: len(shaping)]
+        rows, mass, summed = sums = tuple(
+            np.bincount(homes, measure, len(owner))
+            for measure in (None, weight.take(shaping), total.take(shaping))
+        )
+        limits = Rules(*[rule[owner] for rule in in_units])
+        output = _shrunk(summed, limits.l1) * unit[owner] / np.maximum(mass + limits.l2, 1e-9)
+        feature = np.full(len(owner), LEAF, np.min_scalar_type(-len(inputs.ranks)))
+        value, gain = output.astype(np.float32), np.zeros(len(owner))
+
+        is_open = (rows >= 2 * limits.min_leaf_rows) & (limits.max_depth > len(levels))
+        if is_open.any():
+            allowed = candidates(owner) & is_open[:, None]
+            keys = sample.places.take(shaping, axis=1) | (homes << sample.bits)
+            keys = keys.compress(allowed.T.take(homes, axis=1).reshape(-1))
+            split, *found = _best_splits(sample, keys, allowed.nonzero()[0], sums, limits)
+            feature[split], value[split], gain[split] = found
+        depth = np.full(len(owner), len(levels))
+        levels.append(Nodes(owner, depth, feature, value, gain * unit[owner] ** 2))
+
+        splits = feature != LEAF
+        moving = np.flatnonzero(splits.take(home))
+        entry, home = entry.take(moving), home.take(moving)
+        is_high = inputs.exact[feature.take(home), row.take(entry)] > value.take(home)
+        owner, home = owner[splits].repeat(2), (2 * splits.cumsum() - 2).take(home) + is_high
+    return Nodes(*map(np.concatenate, zip(*levels))), leaf

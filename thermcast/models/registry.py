@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.models.base import DemandModel
@@ -14,6 +14,8 @@ from thermcast.models.boosting import BoostedTrees
 from thermcast.models.forest import RandomForest
 from thermcast.models.lstm import SequenceModel
 from thermcast.models.ridge import RidgeModel
+from thermcast.models.zone_trees import ZoneBoostedTrees, ZoneForest
+from thermcast.session import concurrently
 
 
 class Registry:
@@ -43,8 +45,19 @@ class Registry:
         tables = [rows_of(model).withColumn(label, F.lit(model.name)) for model in self]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
 
+    def stack_together(
+        self, spark: SparkSession, rows_of: Callable[[DemandModel], DataFrame]
+    ) -> DataFrame:
+        """``stack`` for steps that run jobs of their own: the models take them side by side."""
+        tables = concurrently(spark, [partial(rows_of, model) for model in self])
+        return self.stack(lambda model: tables[self.names.index(model.name)])
+
 
 DEFAULT_MODELS = Registry(RidgeModel(), BoostedTrees(), RandomForest())
 
-# The sequence model costs far more to train than the others together, so it is opt-in.
+# The same names with trees of their own for every zone, which is what tuning by zone needs.
+# Either registry scores what the other has saved.
+ZONE_MODELS = Registry(RidgeModel(), ZoneBoostedTrees(), ZoneForest())
+
+# The sequence model is costly to train for every zone, so it is opt-in.
 ALL_MODELS = DEFAULT_MODELS.register(SequenceModel())

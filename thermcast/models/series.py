@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
+from zipfile import BadZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,7 @@ log = logging.getLogger(__name__)
 
 Arrays = Mapping[str, np.ndarray]
 Scorer = Callable[[np.ndarray], np.ndarray]
+Restorer = Callable[[pa.StructScalar, Sequence[str]], Scorer]
 
 DOUBLES = pa.list_(pa.float64())
 
@@ -78,29 +80,106 @@ def deal_out(jobs: DataFrame, size: str, tasks_per_core: int) -> DataFrame:
     return jobs.repartitionByRange(task_count(jobs.sparkSession, tasks_per_core), order, ZONE)
 
 
-def _to_bytes(arrays: Arrays, inputs: Sequence[str]) -> bytes:
+class DamagedModel(ValueError):
+    """A saved model cannot be read, or was made for other inputs."""
+
+
+def to_bytes(arrays: Arrays, inputs: Sequence[str]) -> bytes:
     buffer = io.BytesIO()
     np.savez(buffer, input_names=np.array(inputs), **arrays)
     return buffer.getvalue()
 
 
-def saved_arrays(saved: pa.StructScalar, inputs: Sequence[str]) -> Arrays:
+def from_bytes(state: bytes | None, inputs: Sequence[str] | None = None) -> Arrays:
     """The arrays in a saved ``state``. It holds plain numbers, so loading never runs code."""
-    arrays = dict(np.load(io.BytesIO(saved["state"].as_py()), allow_pickle=False))
-    trained_on = arrays.pop("input_names").tolist()
-    if trained_on != list(inputs):
-        raise ValueError(f"the model was trained on {trained_on}")
+    try:
+        arrays = dict(np.lib.npyio.NpzFile(io.BytesIO(state), allow_pickle=False))
+        trained_on = arrays.pop("input_names").tolist()
+    except (BadZipFile, KeyError, ValueError) as error:
+        raise DamagedModel(f"the saved state cannot be read: {error}") from error
+    if inputs is not None and trained_on != list(inputs):
+        raise DamagedModel(f"the model was trained on {trained_on}")
     return arrays
 
 
-class SeriesModel(DemandModel):
+def saved_arrays(saved: pa.StructScalar, inputs: Sequence[str]) -> Arrays:
+    return from_bytes(saved["state"].as_py(), inputs)
+
+
+class ArrayModel(DemandModel):
+    """A model whose fits are scored in NumPy, each on all its rows at once."""
+
+    # The values that a random search draws each setting from.
+    grid: Mapping[str, Sequence] | None = None
+
+    @abstractmethod
+    def restorer(self, fitted: DataFrame) -> Restorer:
+        """What turns one row of ``fitted`` into its scoring function."""
+
+    def samples(self, rows: DataFrame, feature_set: FeatureSet, on: Sequence[str]) -> DataFrame:
+        """Add ``inputs``: the flat list of numbers that ``apply`` is given for each row."""
+        return rows.withColumn("inputs", F.array(*feature_set.inputs).cast("array<double>"))
+
+    def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
+        scored = self.outputs(fitted, rows, feature_set, on, self.restorer(fitted))
+        return scored.select(*rows.columns, F.col("outputs")[0].alias(PREDICTED))
+
+    def outputs(
+        self,
+        fitted: DataFrame,
+        rows: DataFrame,
+        feature_set: FeatureSet,
+        on: Sequence[str],
+        restore: Restorer,
+    ) -> DataFrame:
+        """Add ``outputs``: the one or more values that the matching fit gives for each row.
+
+        A fit meets its rows as one list, so a large model is neither copied nor decoded per
+        row. A ``DamagedModel`` costs only its own rows; any other error fails the job.
+        """
+
+        def score_one(saved: pa.StructScalar, samples: pa.ListArray) -> pa.Array:
+            try:
+                scorer = restore(saved, feature_set.inputs)
+            except DamagedModel as error:
+                log.warning("zone %s: unusable %s model: %s", saved[ZONE], self.name, error)
+                return pa.nulls(len(samples), DOUBLES)
+            x = samples.flatten().to_numpy().reshape(len(samples), -1)
+            values = scorer(x).reshape(len(x), -1)
+            offsets = np.arange(0, values.size + 1, values.shape[1], np.int32)
+            failed = pa.array(~np.isfinite(values).all(axis=1))
+            return pa.ListArray.from_arrays(offsets, values.astype(float).reshape(-1), mask=failed)
+
+        @F.arrow_udf("array<array<double>>")
+        def score(fits: pa.Array, samples: pa.Array) -> pa.Array:
+            scored = [score_one(saved, days.values) for saved, days in zip(fits, samples)]
+            offsets = np.cumsum([0, *map(len, scored)], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(scored))
+
+        content = [name for name in fitted.columns if name in MODEL_CONTENT]
+        days = (
+            self.samples(rows.dropna(subset=list(feature_set.inputs)), feature_set, on)
+            .groupBy(*on)
+            .agg(F.collect_list(F.struct(*rows.columns, "inputs")).alias("_day"))
+        )
+        return (
+            fitted.select(*on, F.struct(ZONE, *content).alias("_saved"))
+            .join(days.hint("merge"), list(on))
+            .select("_day", score(F.col("_saved"), F.col("_day.inputs")).alias("outputs"))
+            .select(F.inline(F.arrays_zip("_day", "outputs")))
+            .where("outputs is not null")
+            .select("_day.*", "outputs")
+            .drop("inputs")
+        )
+
+
+class SeriesModel(ArrayModel):
     """A dataclass of settings with ``learn`` and ``apply``.
 
     A cut may override settings for its own fit, as a JSON object in a ``params`` column. The
     searches draw those from ``grid`` (lists of values) or ``ranges`` (of ``tuning.Range``).
     """
 
-    grid: Mapping[str, Sequence] | None = None
     ranges: Mapping[str, object] | None = None
     tasks_per_core: int = 3
 
@@ -112,13 +191,8 @@ class SeriesModel(DemandModel):
     def apply(self, arrays: Arrays, x: np.ndarray) -> np.ndarray:
         """Predict from what one fit learned."""
 
-    def samples(self, rows: DataFrame, feature_set: FeatureSet, on: Sequence[str]) -> DataFrame:
-        """Add ``inputs``: the flat list of numbers that ``apply`` is given for each row."""
-        return rows.withColumn("inputs", F.array(*feature_set.inputs).cast("array<double>"))
-
-    def restore(self, saved: pa.StructScalar, inputs: Sequence[str]) -> Scorer:
-        """The scoring function of one fitted or saved row."""
-        return partial(self.apply, saved_arrays(saved, inputs))
+    def restorer(self, fitted):
+        return lambda saved, inputs: partial(self.apply, saved_arrays(saved, inputs))
 
     def problem(self, matrix: np.ndarray, train_rows: int, params: str | None) -> Problem:
         settings = replace(self, **json.loads(params)) if params else self
@@ -140,7 +214,7 @@ class SeriesModel(DemandModel):
 
         def keep(learned: Learned, _: np.ndarray) -> dict[str, pa.Array]:
             return {
-                "state": pa.array([_to_bytes(learned.arrays, feature_set.inputs)]),
+                "state": pa.array([to_bytes(learned.arrays, feature_set.inputs)]),
                 "importances": pa.array([learned.importances], DOUBLES),
                 "curve": pa.array([learned.curve], DOUBLES),
             }
@@ -169,57 +243,6 @@ class SeriesModel(DemandModel):
             )
         )
 
-    def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
-        scored = self.outputs(fitted, rows, feature_set, on, self.restore)
-        return scored.select(*rows.columns, F.col("outputs")[0].alias(PREDICTED))
-
-    def outputs(
-        self,
-        fitted: DataFrame,
-        rows: DataFrame,
-        feature_set: FeatureSet,
-        on: Sequence[str],
-        restore: Callable[[pa.StructScalar, Sequence[str]], Scorer],
-    ) -> DataFrame:
-        """Add ``outputs``: the one or more values that the matching fit gives for each row.
-
-        A fit meets its rows as one list, so a large model is neither copied nor decoded per
-        row. One that cannot be read costs only its own rows.
-        """
-
-        def score_one(saved: pa.StructScalar, samples: pa.ListArray) -> pa.Array:
-            try:
-                x = samples.flatten().to_numpy().reshape(len(samples), -1)
-                values = restore(saved, feature_set.inputs)(x).reshape(len(x), -1)
-            except Exception as error:
-                log.warning("zone %s: unusable %s model: %r", saved[ZONE], self.name, error)
-                return pa.nulls(len(samples), DOUBLES)
-            offsets = np.arange(0, values.size + 1, values.shape[1], np.int32)
-            failed = pa.array(~np.isfinite(values).all(axis=1))
-            return pa.ListArray.from_arrays(offsets, values.astype(float).reshape(-1), mask=failed)
-
-        @F.arrow_udf("array<array<double>>")
-        def score(fits: pa.Array, samples: pa.Array) -> pa.Array:
-            scored = [score_one(saved, days.values) for saved, days in zip(fits, samples)]
-            offsets = np.cumsum([0, *map(len, scored)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(scored))
-
-        content = [name for name in fitted.columns if name in MODEL_CONTENT]
-        days = (
-            self.samples(rows.dropna(subset=list(feature_set.inputs)), feature_set, on)
-            .groupBy(*on)
-            .agg(F.collect_list(F.struct(*rows.columns, "inputs")).alias("_day"))
-        )
-        return (
-            fitted.select(*on, F.struct(ZONE, *content).alias("_saved"))
-            .join(days.hint("merge"), list(on))
-            .select("_day", score(F.col("_saved"), F.col("_day.inputs")).alias("outputs"))
-            .select(F.inline(F.arrays_zip("_day", "outputs")))
-            .where("outputs is not null")
-            .select("_day.*", "outputs")
-            .drop("inputs")
-        )
-
     def _jobs(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet) -> DataFrame:
         """Each cut with its zone's series. Cuts at the same row travel with one copy of it."""
         bundles = cuts.groupBy(ZONE, "train_rows").agg(F.collect_list(F.struct("*")).alias("_cuts"))

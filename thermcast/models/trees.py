@@ -4,14 +4,27 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from thermcast.models.growth import LEAF
-from thermcast.models.series import Arrays, SeriesModel, saved_arrays
+from thermcast.models.series import (
+    ArrayModel,
+    Arrays,
+    DamagedModel,
+    Scorer,
+    from_bytes,
+    saved_arrays,
+)
+from thermcast.settings import ZONE
+
+LEAF = -1
 
 
 class Trees(NamedTuple):
@@ -33,6 +46,19 @@ class Trees(NamedTuple):
         children = np.column_stack([low, low + splits])
         return cls(np.arange(count), feature.astype(np.intp), value, children)
 
+    @classmethod
+    def from_shared(cls, nodes: Arrays, zone: Arrays) -> Trees:
+        """A zone's first ``count`` of trees that were grown on z-scores, in the zone's own units."""
+        roots, feature, score = nodes["roots"], nodes["feature"], nodes["value"]
+        centre, spread = zone["centre"].take(feature), zone["spread"].take(feature)
+        is_leaf = feature == LEAF
+        has_centre = ~is_leaf | nodes["holds_mean"].repeat(np.diff(roots, append=len(feature)))
+        value = score * spread + centre * has_centre
+        # An input that never varied in the zone scores 0, whatever its value.
+        fixed = ~is_leaf & (spread == 0)
+        value[fixed] = np.where(score[fixed] < 0, -np.inf, np.inf)
+        return cls(roots[: zone["count"]], feature, value, nodes["children"])
+
     @classmethod
     def from_lists(cls, trees: pa.ListArray, inputs: Sequence[str]) -> Trees:
         """From one list of nodes per tree. Whatever is missing or unknown yields NaN if reached."""
@@ -74,32 +100,57 @@ def split_importances(feature: np.ndarray, gain: np.ndarray, inputs: int) -> np.
     return totals / (totals.sum() or 1.0)
 
 
-class TreeModel(SeriesModel):
+def own_trees(arrays: Arrays) -> Trees:
+    """The trees that were grown for one zone alone."""
+    feature = arrays["feature"]
+    value = arrays["value"] + (feature == LEAF) * np.float64(arrays.get("leaf_offset", 0.0))
+    return Trees.from_levels(int(arrays["count"]), feature, value)
+
+
+def shared_ensembles(fitted: DataFrame) -> Broadcast | None:
+    """Send out the shared trees that the zones of ``fitted`` refer to, by name.
+
+    There is one per training and fold, of a size fixed by its settings, however many zones use it.
+    """
+    if "shared" not in fitted.columns:
+        return None
+    in_use = fitted.where(F.col(ZONE).isNotNull()).select("ensemble").distinct()
+    found = fitted.where("shared is not null").join(in_use, "ensemble").select("ensemble", "shared")
+    nodes = {}
+    for name, state in found.collect():
+        with suppress(DamagedModel):
+            nodes[name] = from_bytes(state)
+    return fitted.sparkSession.sparkContext.broadcast(nodes)
+
+
+class TreeModel(ArrayModel):
     """An ensemble whose prediction is an intercept and its trees' outputs, combined."""
 
     @abstractmethod
     def combine(self, intercept: float, outputs: np.ndarray) -> np.ndarray:
         """One prediction per row of tree ``outputs``."""
 
-    def apply(self, arrays: Arrays, x: np.ndarray) -> np.ndarray:
-        intercept, trees = self._from_arrays(arrays)
-        return self.combine(intercept, trees.outputs(x))
+    def restorer(self, fitted):
+        shared = shared_ensembles(fitted)
 
-    def restore(self, saved, inputs):
-        intercept, trees = self.ensemble(saved, inputs)
-        return lambda x: self.combine(intercept, trees.outputs(x))
+        def restore(saved: pa.StructScalar, inputs: Sequence[str]) -> Scorer:
+            intercept, trees = self.ensemble(saved, inputs, shared)
+            return lambda x: self.combine(intercept, trees.outputs(x))
 
-    def ensemble(self, saved: pa.StructScalar, inputs: Sequence[str]) -> tuple[float, Trees]:
+        return restore
+
+    def ensemble(
+        self, saved: pa.StructScalar, inputs: Sequence[str], shared: Broadcast | None
+    ) -> tuple[float, Trees]:
+        """The intercept and trees of a row that shares them, has its own, or spells them out."""
+        if "ensemble" in saved and (name := saved["ensemble"].as_py()):
+            if shared is None or name not in shared.value:
+                raise DamagedModel(f"the shared trees {name} are missing")
+            return 0.0, Trees.from_shared(shared.value[name], saved_arrays(saved, inputs))
         if "state" in saved and saved["state"].is_valid:
-            return self._from_arrays(saved_arrays(saved, inputs))
+            arrays = saved_arrays(saved, inputs)
+            return float(arrays.get("intercept", 0.0)), own_trees(arrays)
         listed, intercept = saved["trees"].values, saved["intercept"].as_py()
         if listed is None or not len(listed):
-            raise ValueError("the model has no trees")
+            raise DamagedModel("the model has no trees")
         return np.nan if intercept is None else intercept, Trees.from_lists(listed, inputs)
-
-    @staticmethod
-    def _from_arrays(arrays: Arrays) -> tuple[float, Trees]:
-        feature = arrays["feature"]
-        value = arrays["value"] + (feature == LEAF) * np.float64(arrays.get("leaf_offset", 0.0))
-        trees = Trees.from_levels(int(arrays["count"]), feature, value)
-        return float(arrays.get("intercept", 0.0)), trees

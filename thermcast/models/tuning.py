@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 
 from thermcast.functions.measures import rmse
 from thermcast.models.base import PREDICTED
-from thermcast.models.series import SeriesModel, deal_out, pack_series, series_matrix
+from thermcast.models.series import ArrayModel, SeriesModel, deal_out, pack_series, series_matrix
 from thermcast.operators import trials as pruning
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, expanding_cuts, training_rows
 from thermcast.session import materialize
 from thermcast.settings import SEARCH_TRIALS, SEED, ZONE
 
-Search = Callable[[SeriesModel, DataFrame, FeatureSet], DataFrame]
+Search = Callable[[ArrayModel, DataFrame, FeatureSet], DataFrame]
 
 # Adaptive trials are drawn around this many of a zone's best, first within this share of a range.
 _PARENTS = 3
@@ -72,7 +72,7 @@ def _is_lowest(score: str) -> Column:
 
 
 def random_search(
-    model: SeriesModel,
+    model: ArrayModel,
     history: DataFrame,
     feature_set: FeatureSet = DEFAULT_FEATURES,
     trials: int = SEARCH_TRIALS,
@@ -114,7 +114,7 @@ def adaptive_search(
     The first wave is drawn evenly. Each later one is drawn around the zone's best trials so far,
     closer each time. A trial reports its ``fold_rmses`` as far as it ran, and its ``state``.
     """
-    if not model.ranges:
+    if not isinstance(model, SeriesModel) or not model.ranges:
         raise ValueError(f"{model.name} has no ranges to search")
     rows = training_rows(history)
     fold_sizes = F.sort_array(F.collect_list(F.struct("train_rows", "valid_rows")))

@@ -35,7 +35,8 @@ def _version_parts(names: Iterable[str]) -> dict[str, Column]:
     }
 
 
-def _versions(model_files: DataFrame, names: Iterable[str]) -> DataFrame:
+def versions_of(model_files: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The key, ``model`` and ``version`` of each file that is a version of one of these models."""
     named = model_files.select(ZONE, "file_name").withColumns(_version_parts(names))
     return named.where("version != ''")
 
@@ -46,31 +47,37 @@ def list_versions(
     """Every version with its ``age_rank``, 1 being the newest, and whether it has ``expired``."""
     day = F.substring("version", 1, 8)
     ranked = rank_descending(
-        _versions(model_files, names), [ZONE, "model"], "version", day, "age_rank"
+        versions_of(model_files, names), [ZONE, "model"], "version", day, "age_rank"
     )
     return ranked.withColumn("expired", F.col("age_rank") > keep)
 
 
-def without_expired(
+def expired_versions(
     model_files: DataFrame, keep: int = VERSIONS_KEPT, names: Iterable[str] = ALL_MODELS.names
 ) -> DataFrame:
-    """The table less all but the newest ``keep`` versions of each model. Other files stay."""
+    """The keys of all but the newest ``keep`` versions of each model. Other files never expire."""
     key = list(MODEL_FILES.key)
-    versions = _versions(model_files, names)
+    versions = versions_of(model_files, names)
     newest = top_rows(versions, [ZONE, "model"], [F.desc("version")], keep, "_age")
-    return model_files.join(versions.join(newest, key, "left_anti"), key, "left_anti")
+    return versions.join(newest, key, "left_anti").select(*key)
 
 
-def with_new_versions(model_files: DataFrame, fitted: DataFrame, saved_at: datetime) -> DataFrame:
-    """The table after each zone's fitted ``model`` is saved as a version and made current."""
-    saved_at = as_utc(saved_at)
-    endings = F.lit([f"_{saved_at:%Y%m%dT%H%M%S}{_SUFFIX}", _SUFFIX])
-    saved = MODEL_FILES.conform(
-        fitted.withColumn("_ending", F.explode(endings)).withColumns(
-            {"file_name": F.concat("model", "_ending"), "modified_at": F.lit(saved_at)}
-        )
-    )
-    return model_files.join(saved, list(MODEL_FILES.key), "left_anti").unionByName(saved)
+def version_text(saved_at: datetime) -> str:
+    return f"{as_utc(saved_at):%Y%m%dT%H%M%S}"
+
+
+def as_files(fitted: DataFrame, saved_at: datetime) -> DataFrame:
+    """Each zone's fitted ``model`` twice: as a version and as the current copy."""
+    endings = F.lit([f"_{version_text(saved_at)}{_SUFFIX}", _SUFFIX])
+    named = {"file_name": F.concat("model", "_ending"), "modified_at": F.lit(as_utc(saved_at))}
+    copies = fitted.dropna(subset=ZONE).withColumn("_ending", F.explode(endings))
+    return MODEL_FILES.conform(copies.withColumns(named))
+
+
+def with_ensembles(model_files: DataFrame, ensembles: DataFrame) -> DataFrame:
+    """The files and, in rows that pass for current copies without a zone, the trees they share."""
+    beside = ensembles.withColumn("file_name", F.concat("model", F.lit(_SUFFIX))).drop("model")
+    return model_files.unionByName(beside, allowMissingColumns=True)
 
 
 def model_inventory(model_files: DataFrame, names: Iterable[str] = ALL_MODELS.names) -> DataFrame:

@@ -5,29 +5,30 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from thermcast.models import evaluation, pooled, ridge, tuning
 from thermcast.models.base import PREDICTED, DemandModel
-from thermcast.models.boosting import BoostedTrees
+from thermcast.models.boosting import BoostedTrees, Boosting
 from thermcast.models.forest import RandomForest
 from thermcast.models.lstm import SequenceModel
-from thermcast.models.registry import DEFAULT_MODELS, Registry
+from thermcast.models.registry import DEFAULT_MODELS, ZONE_MODELS, Registry
 from thermcast.operators import trials as recorded
 from thermcast.operators.daily import known_days
 from thermcast.operators.horizon import past_horizon_features
 from thermcast.operators.splits import held_out_rows, holdout_cuts
-from thermcast.plans.forecasting import stored_features
-from thermcast.plans.training import save_models, train
+from thermcast.plans.forecast_inputs import stored_features
+from thermcast.plans.model_store import save_models, saved_models
+from thermcast.plans.retraining import MAX_AGE_DAYS, retrain_due
+from thermcast.plans.training import train
 from thermcast.queries.common import RUN_AT, history, outbox, tables
 from thermcast.session import concurrently, materialize
-from thermcast.settings import SEARCH_TRIALS, SEED, TARGET, ZONE
+from thermcast.settings import MODEL_INPUTS, SEARCH_TRIALS, TARGET, ZONE
 from thermcast.sources.schemas import GAS_READINGS, MODEL_FILES, TUNING_TRIALS, WEATHER
 from thermcast.sources.tables import read_table
 from thermcast.sources.warehouse import Warehouse
 
-_TREE_MODELS = DEFAULT_MODELS.only(["gbm", "rf"])
+_TREE_MODELS = ZONE_MODELS.only(["gbm", "rf"])
 
 
 def _fitted(spark: SparkSession, data_dir: str, model: DemandModel) -> DataFrame:
@@ -41,7 +42,7 @@ def _held_out_predictions(spark: SparkSession, data_dir: str, model: DemandModel
     warehouse = Warehouse.copy_of(spark, data_dir, unseeded=[MODEL_FILES])
     save_models(warehouse, materialize(evaluation.fit_models(days, models)), RUN_AT, models)
     rows = days if model.context_rows else held_out_rows(days)
-    scored = evaluation.score_saved_models(warehouse.read(MODEL_FILES), rows, models)
+    scored = evaluation.score_saved_models(saved_models(warehouse), rows, models)
     return held_out_rows(scored).select(ZONE, "gas_date", TARGET, PREDICTED)
 
 
@@ -57,18 +58,19 @@ def ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's held-out days as its own boosted trees predict them."""
+    """Each zone's held-out days as boosted trees shared by all zones predict them."""
     return _held_out_predictions(spark, data_dir, BoostedTrees())
 
 
-def boosting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_curve(
+    spark: SparkSession, data_dir: str, model: Boosting = BoostedTrees()
+) -> DataFrame:
     """Each zone's validation error tree by tree, and where boosting stopped."""
-    model = BoostedTrees()
     return model.curves(_fitted(spark, data_dir, model))
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's held-out days as its own forest predicts them."""
+    """Each zone's held-out days as a saved forest shared by all zones predicts them."""
     return _held_out_predictions(spark, data_dir, RandomForest())
 
 
@@ -83,21 +85,23 @@ def pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's held-out days as one MLlib forest shared by all zones predicts them."""
-    forest = RandomForestRegressor(
-        numTrees=50, maxDepth=8, minInstancesPerNode=5, featureSubsetStrategy="4", seed=SEED
-    )
+    """Each zone's held-out days as predicted by MLlib itself: the way to try any of its regressors."""
+    forest = RandomForest().estimator(len(MODEL_INPUTS))
     return pooled.pooled_estimator(history(spark, data_dir), forest)
 
 
-def walk_forward_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+def walk_forward_cv(
+    spark: SparkSession, data_dir: str, models: Registry = DEFAULT_MODELS
+) -> DataFrame:
     """Every model's error on five walk-forward folds of each zone's history."""
-    return evaluation.walk_forward_cv(history(spark, data_dir))
+    return evaluation.walk_forward_cv(history(spark, data_dir), models)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, models: Registry = DEFAULT_MODELS
+) -> DataFrame:
     """Which inputs each zone's models lean on, with the leading four marked."""
-    return evaluation.feature_importance(evaluation.fit_models(history(spark, data_dir)))
+    return evaluation.feature_importance(evaluation.fit_models(history(spark, data_dir), models))
 
 
 def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +124,7 @@ def horizon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _search_trees(spark: SparkSession, data_dir: str, search: tuning.Search) -> DataFrame:
     days = history(spark, data_dir)
-    searches = concurrently(spark, [partial(search, model, days) for model in _TREE_MODELS])
-    by_name = dict(zip(_TREE_MODELS.names, searches))
-    return _TREE_MODELS.stack(lambda model: by_name[model.name])
+    return _TREE_MODELS.stack_together(spark, lambda model: search(model, days))
 
 
 def random_search(spark: SparkSession, data_dir: str, trials: int = SEARCH_TRIALS) -> DataFrame:
@@ -168,4 +170,15 @@ def train_linear(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
 
 def train_models_tuned(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
     """The training job with each zone's tree models tuned first."""
-    return train_models(spark, data_dir, run_at, search=tuning.random_search)
+    return train_models(spark, data_dir, run_at, ZONE_MODELS, tuning.random_search)
+
+
+def retrain_due_models(
+    spark: SparkSession,
+    data_dir: str,
+    run_at: datetime = RUN_AT,
+    max_age_days: int = MAX_AGE_DAYS,
+    models: Registry = DEFAULT_MODELS,
+) -> DataFrame:
+    """Retrain only the models that are missing or old, and report what became of each."""
+    return retrain_due(Warehouse.copy_of(spark, data_dir), run_at, max_age_days, models)
