@@ -11,9 +11,10 @@ import pytest
 from tests import made_up
 from tests.helpers import assert_same_rows, rows_of, table
 from thermcast.functions.dates import years_before
-from thermcast.operators.horizon import pooled_daily_weather
+from thermcast.operators.asof import Viewpoint
 from thermcast.operators.requests import backfill_ranges, location_requests, month_chunks
-from thermcast.plans.backfill import FAILED_REQUESTS, backfill, land_weather_forecasts
+from thermcast.plans.backfill import FAILED_REQUESTS, backfill
+from thermcast.plans.forecast_inputs import stored_horizon
 from thermcast.queries.common import RUN_AT, TODAY
 from thermcast.sources import schemas, services
 from thermcast.sources.services import Answer, GasService, WeatherService, replay
@@ -165,6 +166,8 @@ def test_fetched_forecasts_become_the_second_weather_source(spark, warehouse):
         URL, transport=lambda _: Answer(200, body), sleep=lambda _: None, clock=lambda: RUN_AT
     )
     warehouse.replace(schemas.ZONES, table(spark, schemas.ZONES, made_up.zones()[:1]))
-    land_weather_forecasts(warehouse, service, TODAY)
-    pooled = pooled_daily_weather(warehouse.read(schemas.WEATHER_PAYLOADS), TODAY)
-    assert rows_of(pooled, "forecast_date") == [made_up.day(offset) for offset in range(1, 8)]
+    for spec in (schemas.WEATHER, schemas.GAS_READINGS):
+        warehouse.replace(spec, table(spark, spec, []))
+    wanted = spark.createDataFrame([(1, TODAY)], "zone_id bigint, as_of date")
+    horizon = stored_horizon(warehouse, Viewpoint.of(TODAY), wanted, weather_service=service)
+    assert rows_of(horizon, "gas_date") == [made_up.day(offset) for offset in range(1, 8)]

@@ -5,7 +5,7 @@ from datetime import date, datetime
 
 from tests import made_up
 from tests.helpers import assert_same_rows, rows_of, run_sql, table
-from thermcast.models.versions import list_versions, without_expired
+from thermcast.models.versions import expired_versions, list_versions
 from thermcast.operators.features import build_features
 from thermcast.plans.feature_table import FEATURES, rebuild_features, update_features
 from thermcast.plans.forecasting import FORECAST_PROBLEMS, run_forecast
@@ -85,7 +85,8 @@ def test_messages_parse_back_into_their_runs(spark, odd_dir, tmp_path):
 
 def test_retention_drops_exactly_the_expired_versions(odd_warehouse):
     files = odd_warehouse.read(MODEL_FILES)
-    kept = without_expired(files)
+    odd_warehouse.exchange(MODEL_FILES, expired_versions)
+    kept = odd_warehouse.read(MODEL_FILES)
     dropped = files.join(kept, ["zone_id", "file_name"], "left_anti")
     assert rows_of(dropped, "file_name") == rows_of(
         list_versions(files).where("expired"), "file_name"

@@ -4,7 +4,12 @@ import re
 
 import pytest
 
+from thermcast.operators import horizon
+from thermcast.operators.asof import Viewpoint
 from thermcast.queries import features, forecasts, ingest, reports, training
+from thermcast.queries.common import TODAY
+from thermcast.sources.schemas import GAS_READINGS, WEATHER, WEATHER_PAYLOADS
+from thermcast.sources.tables import read_table
 
 
 def plan_of(rows):
@@ -71,5 +76,26 @@ def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_dir, query)
     assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Arrow", plan)
 
 
+@pytest.mark.parametrize(
+    "operator, spec",
+    [
+        (horizon.newest_runs, WEATHER),
+        (horizon.latest_linepack, GAS_READINGS),
+        (horizon.pooled_daily_weather, WEATHER_PAYLOADS),
+    ],
+    ids=["runs", "linepack", "answers"],
+)
+def test_requested_zones_are_picked_below_every_aggregate(spark, odd_dir, operator, spec):
+    requests = spark.createDataFrame([(1, TODAY)], "zone_id bigint, as_of date")
+    rows = operator(read_table(spark, odd_dir, spec), Viewpoint([TODAY], requests))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall("Aggregate|Window|Join LeftSemi", plan.partition("Relation")[0])[-1][0] == "J"
+
+
+def test_forecast_answers_are_parsed_only_for_zones_without_a_stored_run(spark, odd_dir):
+    plan = features.weather_fallback(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("from_json(") < plan.index("Join LeftAnti")
+
+
 def test_ridge_systems_are_solved_once(spark, odd_dir):
     assert plan_of(training.ridge_cv(spark, odd_dir)).count("ArrowEvalPython") == 1

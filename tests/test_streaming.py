@@ -14,24 +14,15 @@ from thermcast.plans.loading import GAS_FEED, WEATHER_FEED
 from thermcast.queries import ingest_sql, streams_sql
 from thermcast.queries.common import TODAY
 from thermcast.sources import schemas
-from thermcast.sources.tables import stream_table
 from thermcast.sources.warehouse import Warehouse
 from thermcast.streaming import feeds, forecast_runs
-from thermcast.streaming.listener import forecast_on_update
+from thermcast.streaming.listener import Listener
 from thermcast.streaming.payloads import follow_payloads
 from thermcast.streaming.runner import wait_for
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    """Lands rows as one more file of a table, and returns the table's stream."""
-
-    def land_rows(spec, rows):
-        folder = tmp_path / "landing" / f"{spec.name}.parquet"
-        made_up.write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", spec, rows)
-        return stream_table(spark, folder.parent, spec, files_per_batch=1)
-
-    return land_rows
+def forecast_on_update(warehouse, messages, **settings):
+    return Listener(warehouse, **settings).on_messages(messages)
 
 
 def deliveries(rows):
@@ -148,9 +139,8 @@ def test_listener_uses_the_models_of_the_moment_and_reports_failed_zones(
 def test_reports_catch_up_in_steps(land, odd_dir, odd_warehouse):
     for delivery in deliveries(made_up.forecast_runs()):
         forecast_runs.catch_up_reports(odd_warehouse, land(schemas.FORECAST_RUNS, delivery), TODAY)
-    assert_same_rows(
-        report_tables.report_totals(odd_warehouse), run_sql(odd_dir, streams_sql.REFRESH_REPORTS)
-    )
+    totals = report_tables.report_totals(partial(report_tables.read_report, odd_warehouse))
+    assert_same_rows(totals, run_sql(odd_dir, streams_sql.REFRESH_REPORTS))
 
 
 def test_reports_refresh_by_the_clock_and_without_the_optional_tables(

@@ -33,6 +33,12 @@ class Viewpoint:
     def last_day(self) -> date:
         return max(self.days)
 
+    def asked(self, rows: DataFrame) -> DataFrame:
+        """The rows of the requested zones. Apply it at the scan, before any other work."""
+        if self.requests is None:
+            return rows
+        return rows.join(self.requests.select(ZONE), ZONE, "left_semi")
+
     def newest(
         self,
         rows: DataFrame,

@@ -51,7 +51,7 @@ def with_run_day(weather: DataFrame, name: str) -> DataFrame:
     return weather.withColumn(name, once(parse_compact_date("run_date"))).dropna(subset=[name])
 
 
-def _weather_means(weather: DataFrame, day_name: str, *more_keys: Column) -> DataFrame:
+def _weather_means(weather: DataFrame, day_name: str, *more_keys: Column | str) -> DataFrame:
     return (
         with_run_day(weather, day_name)
         .groupBy(ZONE, day_name, *more_keys)
@@ -75,11 +75,12 @@ def daily_weather(weather: DataFrame, hdd_base: float = HDD_BASE_C) -> DataFrame
     )
 
 
-def daily_run_weather(weather: DataFrame) -> DataFrame:
+def daily_run_weather(weather: DataFrame, *labels: str) -> DataFrame:
     """Forecast weather per zone, run (``issued_on``) and day, over all locations and steps."""
     lead = lead_days(F.col("step_hours")).alias("lead_days")
-    return _weather_means(weather.where("step_hours > 0"), "issued_on", lead).select(
+    return _weather_means(weather.where("step_hours > 0"), "issued_on", lead, *labels).select(
         ZONE,
+        *labels,
         "issued_on",
         F.date_add("issued_on", "lead_days").alias("forecast_date"),
         "lead_days",

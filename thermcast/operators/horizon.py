@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,27 +13,44 @@ from pyspark.sql import functions as F
 from thermcast.functions.dates import calendar_features, midnight, utc_date
 from thermcast.functions.measures import heating_degree_days
 from thermcast.operators.asof import Viewpoint
-from thermcast.operators.daily import daily_run_weather, gas_date
+from thermcast.operators.daily import daily_run_weather, gas_date, with_run_day
 from thermcast.operators.hourly import check_hours, with_hours
 from thermcast.operators.outages import NO_OUTAGES, outage_totals
 from thermcast.operators.ranking import top_rows
+from thermcast.session import broadcast_if_few, materialize
 from thermcast.settings import HDD_BASE_C, HORIZON_DAYS, ZONE
 
 ISSUE = [ZONE, "as_of"]
+IS_FORECAST_STEP = "step_hours > 0"
+IS_KNOWN_LINEPACK = "data_item = 'linepack' and value is not null"
+
+
+def _steps_so_far(weather: DataFrame, view: Viewpoint) -> DataFrame:
+    so_far = F.col("run_date") <= view.last_day.isoformat().replace("-", "")
+    return weather.where(IS_FORECAST_STEP).where(so_far)
+
+
+def newest_runs(weather: DataFrame, view: Viewpoint) -> DataFrame:
+    """The ``run_date`` of each zone's newest stored run, found from the key columns alone."""
+    runs = view.asked(_steps_so_far(weather, view)).select(ZONE, "run_date").distinct()
+    newest = view.newest(with_run_day(runs, "issued_on"), [ZONE], F.col("issued_on"), ["issued_on"])
+    return newest.drop("issued_on")
 
 
 def latest_run_weather(weather: DataFrame, today: date | Viewpoint) -> DataFrame:
     """Daily weather of each zone's newest stored run, however old or incomplete that run is."""
     view = Viewpoint.of(today)
-    runs = daily_run_weather(weather.where(F.col("run_date") <= f"{view.last_day:%Y%m%d}"))
-    return view.newest(runs, [ZONE], F.col("issued_on"), ["issued_on"], keep_ties=True).select(
+    newest = broadcast_if_few(materialize(newest_runs(weather, view)))
+    steps = _steps_so_far(weather, view).join(newest, [ZONE, "run_date"])
+    return daily_run_weather(steps, "as_of").select(
         *ISSUE, "forecast_date", "issued_on", "avg_t2m", "avg_wind_ms"
     )
 
 
 def _newest_forecast_answers(payloads: DataFrame, today: date | Viewpoint) -> DataFrame:
-    return Viewpoint.of(today).newest(
-        payloads.where("kind = 'forecast'"),
+    view = Viewpoint.of(today)
+    return view.newest(
+        view.asked(payloads.where("kind = 'forecast'")),
         [ZONE, "location"],
         utc_date("fetched_at"),
         ["fetched_at", "payload_id"],
@@ -62,8 +79,12 @@ def pooled_daily_weather(
     It takes each location's newest answer. If any is unusable the zone gets nothing, because a
     mean over the remaining locations would describe a different area.
     """
+    return _pooled(_newest_forecast_answers(payloads, today), days)
+
+
+def _pooled(answers: DataFrame, days: int) -> DataFrame:
     daily = (
-        check_hours(_newest_forecast_answers(payloads, today))
+        check_hours(answers)
         .groupBy(*ISSUE, F.col("local_time").cast("date").alias("forecast_date"))
         .agg(
             F.avg("t2m_c").alias("avg_t2m"),
@@ -77,6 +98,29 @@ def pooled_daily_weather(
     return next_days.drop("_failures", "_day_no")
 
 
+def _in_horizon(daily: DataFrame, days: int, source: str) -> DataFrame:
+    return daily.where(F.datediff("forecast_date", "as_of").between(1, days)).select(
+        *ISSUE, "forecast_date", F.lit(source).alias("source"), "avg_t2m", "avg_wind_ms"
+    )
+
+
+def usable_run_weather(
+    weather: DataFrame, today: date | Viewpoint, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """The horizon of each zone whose newest stored run has a temperature anywhere in it."""
+    temperatures = F.count("avg_t2m").over(Window.partitionBy(*ISSUE))
+    stored = _in_horizon(latest_run_weather(weather, today), days, "stored")
+    return stored.withColumn("_known", temperatures).where("_known > 0").drop("_known")
+
+
+def with_fallback(
+    stored: DataFrame, payloads: DataFrame, today: date | Viewpoint, days: int = HORIZON_DAYS
+) -> DataFrame:
+    """``usable_run_weather``, and the second source for the other zones. Only theirs is parsed."""
+    needed = _newest_forecast_answers(payloads, today).join(stored, ISSUE, "left_anti")
+    return stored.unionByName(_in_horizon(_pooled(needed, days), days, "fallback"))
+
+
 def horizon_weather(
     weather: DataFrame, payloads: DataFrame, today: date | Viewpoint, days: int = HORIZON_DAYS
 ) -> DataFrame:
@@ -85,22 +129,12 @@ def horizon_weather(
     The stored run serves if it has a temperature anywhere in the horizon; otherwise the second
     source does. The two are never mixed within a zone.
     """
-    stored = latest_run_weather(weather, today).drop("issued_on")
-    fallback = pooled_daily_weather(payloads, today, days)
-    stored_is_usable = F.max(F.expr("source = 'stored' and avg_t2m is not null"))
-    return (
-        stored.withColumn("source", F.lit("stored"))
-        .unionByName(fallback.withColumn("source", F.lit("fallback")))
-        .where(F.datediff("forecast_date", "as_of").between(1, days))
-        .withColumn("_use_stored", stored_is_usable.over(Window.partitionBy(*ISSUE)))
-        .where("_use_stored = (source = 'stored')")
-        .select(*ISSUE, "forecast_date", "source", "avg_t2m", "avg_wind_ms")
-    )
+    return with_fallback(usable_run_weather(weather, today, days), payloads, today, days)
 
 
 def _closing_linepack(readings: DataFrame) -> DataFrame:
     return (
-        readings.where("data_item = 'linepack' and value is not null")
+        readings.where(IS_KNOWN_LINEPACK)
         .groupBy(ZONE, gas_date().alias("read_on"))
         .agg(F.max_by("value", "applicable_at").alias("linepack"))
     )
@@ -109,7 +143,8 @@ def _closing_linepack(readings: DataFrame) -> DataFrame:
 def latest_linepack(readings: DataFrame, today: date | Viewpoint) -> DataFrame:
     """Each zone's newest known linepack, and the day it was ``read_on``."""
     view = Viewpoint.of(today)
-    so_far = readings.where(F.col("applicable_at") < midnight(view.last_day + timedelta(days=1)))
+    day_over = midnight(view.last_day) + F.expr("interval 1 day")
+    so_far = view.asked(readings.where(F.col("applicable_at") < day_over))
     return view.newest(_closing_linepack(so_far), [ZONE], F.col("read_on"), ["read_on"])
 
 
@@ -131,9 +166,20 @@ def horizon_features(
     Linepack and outages cannot be forecast, so they are held at their current values. Without
     ``outages`` the two outage columns are left out. ``days=1`` gives the next day alone.
     """
+    ahead = horizon_weather(weather, payloads, today, days).drop("source")
+    return with_current_state(ahead, readings, outages, today, hdd_base)
+
+
+def with_current_state(
+    ahead: DataFrame,
+    readings: DataFrame,
+    outages: DataFrame | None,
+    today: date | Viewpoint,
+    hdd_base: float = HDD_BASE_C,
+) -> DataFrame:
+    """Turn the weather of the days ``ahead`` into model inputs."""
     rows = (
-        horizon_weather(weather, payloads, today, days)
-        .selectExpr(*ISSUE, "forecast_date as gas_date", "avg_t2m", "avg_wind_ms")
+        ahead.withColumnRenamed("forecast_date", "gas_date")
         .join(latest_linepack(readings, today).drop("read_on"), ISSUE, "left")
         .fillna({"linepack": 0.0})
     )

@@ -1,54 +1,176 @@
-"""Forecasting again whenever a scraper announces new data."""
+"""Forecasting again whenever new data is announced or lands."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import partial, reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermcast.functions.dates import utc_date
+from thermcast.functions.dates import as_utc, utc_date, utc_now
 from thermcast.models.registry import DEFAULT_MODELS, Registry
 from thermcast.operators.asof import Viewpoint
 from thermcast.operators.horizon import ISSUE
 from thermcast.operators.messages import tag_updates
-from thermcast.plans.forecasting import forecast_from, stored_horizon
-from thermcast.session import materialize
+from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
+from thermcast.plans.forecast_inputs import stored_horizon
+from thermcast.plans.forecasting import FORECAST_PROBLEMS, RUN, AddInputs, forecast_from
+from thermcast.plans.loading import Feed, load
+from thermcast.plans.model_store import models_in_use
+from thermcast.session import broadcast_if_few, materialize
 from thermcast.settings import HORIZON_DAYS, ZONE
 from thermcast.sources.outbox import Outbox
+from thermcast.sources.schemas import TableSpec
+from thermcast.sources.services import Service
 from thermcast.sources.warehouse import Warehouse, distinct_days
 from thermcast.streaming.runner import start
 
+# Each zone's last live run, with what it assumed. An empty run replaces the one before, too.
+LAST_RUNS = TableSpec(
+    "last_runs",
+    {
+        ZONE: "bigint",
+        "created_at": "timestamp",
+        "forecasts": "array<struct<forecast_date:date,model_name:string,"
+        "forecast_demand_mcm:double,hdd:double,avg_wind_ms:double,linepack:double,source:string>>",
+    },
+    key=(ZONE,),
+    version=("created_at",),
+    optional=True,
+)
+
+# A message from outside these days has a damaged time: no table could hold its forecast.
+_PLAUSIBLE_DAYS = date(1901, 1, 1), date(9998, 12, 31)
+
+
+class Landing(NamedTuple):
+    """A stream of rows for a stored table, or of answers for a feed."""
+
+    target: TableSpec | Feed
+    stream: DataFrame
+
 
-def forecast_on_update(
-    warehouse: Warehouse,
-    messages: DataFrame,
-    models: Registry = DEFAULT_MODELS,
-    days: int = HORIZON_DAYS,
-    outbox: Outbox | None = None,
-    every_seconds: float | None = None,
-) -> StreamingQuery:
-    """Rerun the forecast of each zone that a message names, with the tables and models of then.
-
-    A run is dated by its message and not by the clock, so a replay writes the same rows. Of a
-    zone's messages of one day in a batch only the last is served, as its run would overwrite
-    the others. A zone that cannot be forecast is noted in ``FORECAST_PROBLEMS`` and holds up no
-    other. If storage itself fails, the stream stops and keeps the batch for its restart.
+@dataclass(frozen=True)
+class Listener:
+    """Reruns zones' forecasts with the tables and models of the moment.
+
+    With ``models`` set to None, each run takes every built-in model that has been trained by then.
+    What has ``landed`` is written to its table before each run. Zones without a usable stored run
+    ask the ``weather_service``, and ``add_inputs`` supplies the columns of a custom
+    ``feature_set``. A message, fetch or model that fails is noted in ``FORECAST_PROBLEMS`` and
+    holds up nothing else. If storage fails, the stream stops and keeps the batch for its restart.
     """
 
-    def apply(batch: DataFrame) -> None:
-        requests = materialize(
-            batch.groupBy(ZONE, utc_date("sent_at").alias("as_of")).agg(
-                F.max("sent_at").alias("created_at")
-            )
+    warehouse: Warehouse
+    models: Registry | None = DEFAULT_MODELS
+    days: int = HORIZON_DAYS
+    outbox: Outbox | None = None
+    landed: Sequence[Landing] = ()
+    weather_service: Service | None = None
+    feature_set: FeatureSet = DEFAULT_FEATURES
+    add_inputs: AddInputs = lambda rows: rows
+
+    def on_messages(self, messages: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
+        """Run for each zone that a message names.
+
+        A run is dated by its message and not by the clock, so a replay writes the same rows. Of a
+        zone's messages of one day in a batch only the last is served, as its run would overwrite
+        the others.
+        """
+
+        def serve(batch: DataFrame) -> None:
+            days = batch.dropna(subset="sent_at").groupBy(ZONE, utc_date("sent_at").alias("as_of"))
+            requests = materialize(days.agg(F.max("sent_at").alias("created_at")))
+            plausible = F.col("as_of").between(*_PLAUSIBLE_DAYS)
+            self._report_bad_messages(requests.where(~plausible))
+            self._run(requests.where(plausible))
+
+        return self._start("listener", messages, serve, every_seconds)
+
+    def live(
+        self,
+        messages: DataFrame,
+        clock: Callable[[], datetime] = utc_now,
+        every_seconds: float | None = None,
+    ) -> StreamingQuery:
+        """Run, as of the ``clock``, for each zone with a message or a landed row; keep ``LAST_RUNS``."""
+
+        def serve(batch: DataFrame) -> None:
+            now = as_utc(clock())
+            stamps = {"as_of": F.lit(now.date()), "created_at": F.lit(now)}
+            requests = materialize(batch.select(ZONE).distinct().withColumns(stamps))
+            if (rows := self._run(requests)) is not None:
+                listed = F.collect_list(F.struct(*rows.drop(*RUN).columns)).alias("forecasts")
+                runs = requests.join(rows.groupBy(*RUN).agg(listed), RUN, "left")
+                self.warehouse.upsert(LAST_RUNS, materialize(runs))
+
+        return self._start("live", messages, serve, every_seconds)
+
+    def _start(
+        self,
+        name: str,
+        messages: DataFrame,
+        serve: Callable[[DataFrame], None],
+        every_seconds: float | None,
+    ) -> StreamingQuery:
+        """All sources form one stream, so a run sees whatever landed along with its message."""
+        streams = [
+            landing.stream.select(ZONE, F.struct("*").alias(f"landed_{number}"))
+            for number, landing in enumerate(self.landed)
+        ]
+
+        def apply(batch: DataFrame) -> None:
+            for number, (target, _) in enumerate(self.landed):
+                rows = batch.dropna(subset=f"landed_{number}").select(f"landed_{number}.*")
+                if not rows.isEmpty():
+                    self._store(target, rows)
+            serve(batch)
+
+        union = partial(DataFrame.unionByName, allowMissingColumns=True)
+        events = reduce(union, streams, tag_updates(messages))
+        return start(self.warehouse, name, events, apply, every_seconds)
+
+    def _models(self) -> Registry:
+        return self.models or models_in_use(self.warehouse)
+
+    def _store(self, target: TableSpec | Feed, rows: DataFrame) -> None:
+        if isinstance(target, Feed):
+            load(self.warehouse, target, rows)
+        else:
+            self.warehouse.upsert(target, rows)
+
+    def _run(self, requests: DataFrame) -> DataFrame | None:
+        """Forecast for (zone_id, as_of, created_at). Returns the rows, with what they assumed."""
+        if not (days := distinct_days(requests, "as_of")):
+            return None
+        view, inputs = Viewpoint(days, broadcast_if_few(requests)), self.feature_set.inputs
+        horizon = stored_horizon(self.warehouse, view, requests, self.days, inputs, self.weather_service)
+        horizon = materialize(horizon.join(view.requests, ISSUE))
+        forecasts = forecast_from(
+            self.warehouse,
+            horizon,
+            self._models(),
+            self.feature_set,
+            self.outbox,
+            requests,
+            self.add_inputs,
         )
-        if message_days := distinct_days(requests, "as_of"):
-            horizon = stored_horizon(warehouse, Viewpoint(message_days, requests), days)
-            forecast_from(
-                warehouse,
-                horizon.join(requests, ISSUE),
-                models,
-                outbox=outbox,
-                expected_runs=requests,
-            )
+        assumed = horizon.selectExpr(*RUN, "gas_date as forecast_date", "linepack", "source")
+        if self.weather_service:
+            assumed = assumed.replace("fallback", "fetched", "source")
+        return forecasts.join(assumed, [*RUN, "forecast_date"])
 
-    return start(warehouse, "listener", tag_updates(messages), apply, every_seconds)
+    def _report_bad_messages(self, requests: DataFrame) -> None:
+        if not requests.isEmpty():
+            problems = requests.select(
+                ZONE,
+                F.lit(utc_now()).alias("created_at"),
+                F.explode(F.lit(self._models().names)).alias("model_name"),
+                F.lit("bad_message").alias("problem"),
+            )
+            self.warehouse.upsert(FORECAST_PROBLEMS, problems)
