@@ -1,12 +1,23 @@
 """Repeated refreshes of the report tables."""
 
+import duckdb
+import pytest
+
 from tests import made_up
 from tests.helpers import assert_same_rows, table
-from thermcast.plans.report_tables import REPORTS, ReportWriter, read_report
+from thermcast.plans.loading import load_landed
+from thermcast.plans.report_tables import (
+    REPORTS,
+    ReportExport,
+    ReportWriter,
+    read_report,
+    supply_chart,
+)
 from thermcast.plans.sync import pull
+from thermcast.queries import streams
 from thermcast.queries.common import TODAY
 from thermcast.reports import dashboard
-from thermcast.sources.schemas import GAS_READINGS, WEATHER, ZONES
+from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, GAS_READINGS, WEATHER, ZONES
 from thermcast.sources.warehouse import Warehouse
 
 
@@ -46,3 +57,40 @@ def test_a_refresh_redoes_only_the_reports_and_periods_that_changed(spark, odd_d
     assert_same_rows(
         read_report(warehouse, "supply_vs_demand"), dashboard.supply_vs_demand(readings, TODAY)
     )
+    opened = {path.split("period=")[1][:10] for path in supply_chart(warehouse, TODAY).inputFiles()}
+    assert min(opened) == "2025-01-13"
+
+
+def test_seeded_tables_cause_no_rewrite_and_new_runs_reach_the_panels(spark, odd_warehouse):
+    odd_warehouse.upsert(FORECASTS, odd_warehouse.read(FORECAST_RUNS))
+    writer = ReportWriter(odd_warehouse)
+    writer.refresh(TODAY)
+    states = [odd_warehouse.state(report.table) for report in REPORTS.values()]
+    writer.refresh(TODAY)
+    assert [odd_warehouse.state(report.table) for report in REPORTS.values()] == states
+
+    run = (1, made_up.day(40), "gbm", 5.0, 1.0, 1.0, made_up.utc(2025, 2, 15))
+    odd_warehouse.upsert(FORECASTS, table(spark, FORECASTS, [run]))
+    writer.refresh(TODAY)
+    stored = odd_warehouse.read(FORECASTS)
+    assert_same_rows(read_report(odd_warehouse, "outlook"), dashboard.outlook(stored, TODAY))
+    latest = read_report(odd_warehouse, "latest_forecasts")
+    assert_same_rows(latest, dashboard.latest_forecasts(stored))
+
+
+def test_exported_folders_hold_only_current_rows_for_any_reader(
+    spark, odd_dir, odd_warehouse, tmp_path
+):
+    totals = streams.export_reports(spark, odd_dir, f"{tmp_path}/out").groupBy("report")
+    counts = dict(totals.sum("row_count").collect())
+    load_landed(odd_warehouse)
+    odd_warehouse.upsert(FORECASTS, odd_warehouse.read(FORECAST_RUNS))
+    ReportWriter(odd_warehouse).refresh(TODAY)
+
+    with pytest.raises(FileExistsError):
+        ReportExport(odd_warehouse, f"{tmp_path}/out").update()
+    assert {path.name for path in (tmp_path / "out").iterdir()} == REPORTS.keys()
+    for name in REPORTS:
+        found = duckdb.sql(f"FROM '{tmp_path}/out/{name}/*.parquet'").to_arrow_table()
+        assert_same_rows(found, read_report(odd_warehouse, name))
+        assert found.num_rows == counts[name]

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.reports import dashboard
-from thermcast.session import concurrently
+from thermcast.session import broadcast_if_few, concurrently, materialize
 from thermcast.settings import ZONE
 from thermcast.sources.commits import Commit
+from thermcast.sources.folders import Extent, Folder, OwnFolder
 from thermcast.sources.schemas import (
     EVALUATIONS,
     FORECASTS,
@@ -87,6 +88,9 @@ _REPORTS = (
 )
 REPORTS = {report.name: report for report in _REPORTS}
 
+# Beside tables, a report may depend on which day it is.
+_THE_DATE = "the date"
+
 
 def read_report(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(REPORTS[name].table)
@@ -95,82 +99,155 @@ def read_report(warehouse: Warehouse, name: str) -> DataFrame:
 class ReportWriter:
     """Refreshes the report tables again and again, doing only what has become necessary.
 
-    The first refresh writes everything. Later ones skip a report whose tables have not been
-    written since, and redo the one that spans all history only for the periods that were.
-    A table that is still read from the seed folder has no commits, so it always counts as changed.
+    The first refresh writes everything. Later ones skip a report whose tables have not changed,
+    open only the periods that a chart shows, and read all history only where it was written.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._seen: dict[str, Commit] = {}
+        self._seen: dict[str, Commit | Extent | None] = {}
         self._seen_on: date | None = None
+        self._newest_forecasts: DataFrame | None = None
 
     def refresh(self, today: date) -> None:
-        states = {spec.name: self._warehouse.state(spec) for spec in (*STORED_TABLES, ZONES)}
-
-        def is_stale(*sources: TableSpec) -> bool:
-            changed = any(states[spec.name] != self._seen.get(spec.name) for spec in sources)
-            return changed or today != self._seen_on
+        warehouse = self._warehouse
+        states = {spec.name: self._state(spec) for spec in (*STORED_TABLES, ZONES)}
+        changed = {name for name, state in states.items() if (name, state) not in self._seen.items()}
+        if today != self._seen_on:
+            changed.add(_THE_DATE)
+        if FORECASTS.name in changed:
+            self._newest_forecasts = self._find_newest_forecasts(states)
+        newest, read = self._newest_forecasts, warehouse.read
 
-        def dated(report: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-            return partial(report, today=today)
+        def recent(spec: TableSpec, days: int = dashboard.DEMAND_CHART_DAYS) -> DataFrame:
+            return read(spec, since=today - timedelta(days=days))
 
+        gas, forecasts, outages = GAS_READINGS.name, FORECASTS.name, OUTAGES.name
         panels = {
             "actuals_and_forecasts": (
-                dated(dashboard.actuals_and_forecasts), GAS_READINGS, FORECASTS
+                {gas, forecasts, _THE_DATE},
+                lambda: dashboard.actuals_and_forecasts(recent(GAS_READINGS), recent(FORECASTS), today),
+            ),
+            "latest_forecasts": ({forecasts}, lambda: dashboard.latest_forecasts(newest)),
+            "outlook": ({forecasts, _THE_DATE}, lambda: dashboard.outlook(newest, today)),
+            "active_outages": ({outages}, lambda: dashboard.active_outages(read(OUTAGES))),
+            "supply_vs_demand": ({gas, _THE_DATE}, lambda: supply_chart(warehouse, today)),
+            "latest_evaluation": (
+                {EVALUATIONS.name},
+                lambda: dashboard.latest_evaluation(read(EVALUATIONS)),
+            ),
+            "kpi_summary": (
+                {ZONES.name, forecasts, outages},
+                lambda: dashboard.kpi_summary(read(ZONES), newest, read(OUTAGES)),
             ),
-            "latest_forecasts": (dashboard.latest_forecasts, FORECASTS),
-            "outlook": (dated(dashboard.outlook), FORECASTS),
-            "active_outages": (dashboard.active_outages, OUTAGES),
-            "supply_vs_demand": (dated(dashboard.supply_vs_demand), GAS_READINGS),
-            "latest_evaluation": (dashboard.latest_evaluation, EVALUATIONS),
-            "kpi_summary": (dashboard.kpi_summary, ZONES, FORECASTS, OUTAGES),
         }
         writes = [
-            partial(self._write_panel, name, report, sources, today)
-            for name, (report, *sources) in panels.items()
-            if is_stale(*sources)
+            partial(self._write_panel, name, rows)
+            for name, (sources, rows) in panels.items()
+            if sources & changed
         ]
-        concurrently(self._warehouse.spark, [partial(self._write_scatter, states), *writes])
-        self._seen = {name: state for name, state in states.items() if state.number}
-        self._seen_on = today
-
-    def _write_panel(
-        self, name: str, report: Callable[..., DataFrame], sources: list[TableSpec], today: date
-    ) -> None:
-        tables = [
-            self._recent_readings(today) if spec is GAS_READINGS else self._warehouse.read(spec)
-            for spec in sources
-        ]
-        self._warehouse.replace(REPORTS[name].table, report(*tables))
+        if changed & {gas, WEATHER.name}:
+            writes.append(partial(self._write_scatter, states))
+        concurrently(warehouse.spark, writes)
+        self._seen, self._seen_on = states, today
+
+    def _state(self, spec: TableSpec) -> Commit | Extent | None:
+        commit = self._warehouse.state(spec)
+        return commit if commit.number else self._warehouse.seed_extent(spec)
+
+    def _days_written(self, spec: TableSpec, states: dict) -> set[date] | None:
+        """The days of the periods written since the last refresh; None if that could be any."""
+        if spec.name not in self._seen:
+            return None
+        before, now = self._seen[spec.name], states[spec.name]
+        if isinstance(before, Commit):
+            return now.days_changed_since(before)
+        return set() if before == now else None
 
-    def _recent_readings(self, today: date) -> DataFrame:
-        """No panel looks further back than the demand chart, so older periods are not opened."""
-        first_day = today - timedelta(days=dashboard.DEMAND_CHART_DAYS)
-        stored_days = self._warehouse.state(GAS_READINGS).days_changed_since(None)
-        return self._warehouse.read(GAS_READINGS, [day for day in stored_days if day >= first_day])
+    def _find_newest_forecasts(self, states: dict) -> DataFrame:
+        """Each zone's rows of its furthest date or its newest run, which three panels show.
 
-    def _write_scatter(self, states: dict[str, Commit]) -> None:
+        Merging only ever moves both forward, so unchanged periods hold none that is not known.
+        """
+        days = self._days_written(FORECASTS, states)
+        rows = self._warehouse.read(FORECASTS, days)
+        if days is not None:
+            rows = rows.unionByName(self._newest_forecasts.where(~F.col("forecast_date").isin(days)))
+        ends = rows.groupBy(ZONE).agg(
+            F.max("forecast_date").alias("furthest"), F.max("created_at").alias("newest")
+        )
+        paired = rows.join(broadcast_if_few(materialize(ends)), ZONE)
+        shown = paired.where("forecast_date = furthest or created_at = newest")
+        return materialize(shown.select(*rows.columns))
+
+    def _write_panel(self, name: str, rows: Callable[[], DataFrame]) -> None:
+        self._warehouse.replace(REPORTS[name].table, rows())
+
+    def _write_scatter(self, states: dict) -> None:
         warehouse, sources = self._warehouse, (GAS_READINGS, WEATHER)
         scatter, trend = REPORTS["hdd_vs_demand"].table, REPORTS["hdd_trend_line"].table
-        if all(spec.name in self._seen for spec in sources):
-            gas, weather = (
-                states[spec.name].days_changed_since(self._seen[spec.name]) for spec in sources
-            )
+        gas, weather = (self._days_written(spec, states) for spec in sources)
+        if gas is None or weather is None:
+            warehouse.replace(scatter, dashboard.hdd_vs_demand(*map(warehouse.read, sources)))
+        else:
             days = warehouse.state(scatter).whole_periods(gas | weather)
-            if not days:
-                return
             rows = dashboard.hdd_vs_demand(*[warehouse.read(spec, days) for spec in sources])
             warehouse.replace(scatter, rows.where(F.col("gas_date").isin(days)), days)
-        else:
-            warehouse.replace(scatter, dashboard.hdd_vs_demand(*map(warehouse.read, sources)))
         warehouse.replace(trend, dashboard.hdd_trend_line(warehouse.read(scatter)))
 
 
-def report_totals(warehouse: Warehouse) -> DataFrame:
+def supply_chart(warehouse: Warehouse, today: date) -> DataFrame:
+    """Supply against demand, from only the periods that the chart shows."""
+    since = today - timedelta(days=dashboard.SUPPLY_CHART_DAYS)
+    return dashboard.supply_vs_demand(warehouse.read(GAS_READINGS, since=since), today)
+
+
+class ReportExport:
+    """Keeps each report's current rows as plain Parquet in ``destination/NAME``, for any reader.
+
+    A new copy is written beside the old one and then takes its name, so a failure leaves the old
+    one readable. Only copies that this object made are ever replaced: a name that is already
+    taken raises ``FileExistsError``.
+    """
+
+    def __init__(self, warehouse: Warehouse, destination: str):
+        self._warehouse = warehouse
+        self._destination = Folder(warehouse.spark, destination)
+        self._copies: dict[str, tuple[Commit, OwnFolder]] = {}
+
+    def update(self) -> None:
+        """Copy the report tables that have been written since the last call."""
+        concurrently(self._warehouse.spark, [partial(self._copy, report) for report in _REPORTS])
+
+    def read(self, name: str) -> DataFrame:
+        return self._warehouse.spark.read.parquet(f"{self._destination.uri}/{name}")
+
+    def _copy(self, report: Report) -> None:
+        state = self._warehouse.state(report.table)
+        copied_state, old = self._copies.get(report.name, (None, None))
+        if state == copied_state:
+            return
+        taken = FileExistsError(f"{self._destination.uri}/{report.name} was made by someone else")
+        if old is None and self._destination.has(report.name):
+            raise taken
+        new = OwnFolder(self._warehouse.spark, self._destination, "draft")
+        try:
+            self._warehouse.read(report.table).write.parquet(new.uri)
+            if old is not None:
+                del self._copies[report.name]
+                old.discard()
+            if not new.claim(report.name):
+                raise taken
+        except Exception:
+            new.discard()
+            raise
+        self._copies[report.name] = state, new
+
+
+def report_totals(read: Callable[[str], DataFrame]) -> DataFrame:
     """Per report and zone, the rows written and the total of its measure: a check on a refresh."""
     measures = [
-        warehouse.read(report.table).select(
+        read(report.name).select(
             F.lit(report.name).alias("report"), ZONE, F.col(report.measure).alias("measure")
         )
         for report in _REPORTS

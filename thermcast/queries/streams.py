@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermcast.plans import report_tables
-from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed
-from thermcast.queries.common import TODAY, outbox
-from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, QUEUE_MESSAGES
-from thermcast.sources.tables import stream_table
+from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load_landed
+from thermcast.queries.common import RUN_AT, TODAY, outbox
+from thermcast.settings import ZONE
+from thermcast.sources.schemas import (
+    FORECAST_RUNS,
+    FORECASTS,
+    GAS_PAYLOADS,
+    QUEUE_MESSAGES,
+    WEATHER,
+    WEATHER_PAYLOADS,
+)
+from thermcast.sources.services import replay
+from thermcast.sources.tables import empty_table, stream_table
 from thermcast.sources.warehouse import Warehouse
-from thermcast.streaming import feeds, forecast_runs, listener
+from thermcast.streaming import feeds, forecast_runs
+from thermcast.streaming.listener import LAST_RUNS, Landing, Listener
 from thermcast.streaming.payloads import follow_payloads
 
 
@@ -52,11 +64,29 @@ def forecast_on_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts table after the listener has answered every wake-up."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     messages = stream_table(spark, data_dir, QUEUE_MESSAGES)
-    published = outbox(warehouse, "forecasts")
-    listener.forecast_on_update(warehouse, messages, outbox=published).awaitTermination()
+    listener = Listener(warehouse, outbox=outbox(warehouse, "forecasts"))
+    listener.on_messages(messages).awaitTermination()
     return warehouse.read(FORECASTS)
 
 
+def live_forecast(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Each zone's last run, after gas answers, weather and wake-ups have streamed in together.
+
+    The landed weather answers stand in for the service that zones without a usable run ask.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir, unseeded=[WEATHER, FORECASTS])
+    warehouse.replace(WEATHER, empty_table(spark, WEATHER))
+    follow = partial(stream_table, spark, data_dir)
+    listener = Listener(
+        warehouse,
+        outbox=outbox(warehouse, "forecasts"),
+        landed=[Landing(GAS_FEED, follow(GAS_PAYLOADS)), Landing(WEATHER, follow(WEATHER))],
+        weather_service=replay(warehouse.read(WEATHER_PAYLOADS)),
+    )
+    listener.live(follow(QUEUE_MESSAGES), lambda: run_at).awaitTermination()
+    return warehouse.read(LAST_RUNS).select(ZONE, F.inline("forecasts"))
+
+
 def stream_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the newest run moved each day's prediction."""
     warehouse = Warehouse.copy_of(spark, data_dir)
@@ -69,4 +99,20 @@ def refresh_reports(spark: SparkSession, data_dir: str, today: date = TODAY) ->
     """Stream the staged runs into the nine report tables, and sum up what those then hold."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     forecast_runs.catch_up_reports(warehouse, stream_table(spark, data_dir, FORECAST_RUNS), today)
-    return report_tables.report_totals(warehouse)
+    return report_tables.report_totals(partial(report_tables.read_report, warehouse))
+
+
+def export_reports(
+    spark: SparkSession, data_dir: str, destination: str | None = None, today: date = TODAY
+) -> DataFrame:
+    """Export the reports before and after a day's loads, and sum up what an outside reader finds."""
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    writer = report_tables.ReportWriter(warehouse)
+    export = report_tables.ReportExport(warehouse, destination or f"{warehouse.root}/exported")
+    writer.refresh(today)
+    export.update()
+    load_landed(warehouse)
+    warehouse.upsert(FORECASTS, warehouse.read(FORECAST_RUNS))
+    writer.refresh(today)
+    export.update()
+    return report_tables.report_totals(export.read)

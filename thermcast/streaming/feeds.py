@@ -32,7 +32,11 @@ FEED_DAYS = TableSpec.flat(
     dated_by="day",
 )
 FEED_STATUS = TableSpec.flat(
-    "feed_status", f"zone_id bigint, source string, {_TALLY}, hours_missed bigint", optional=True
+    "feed_status",
+    f"zone_id bigint, source string, {_TALLY}, hours_missed bigint",
+    key=(ZONE, "source"),
+    version=("messages",),
+    optional=True,
 )
 
 
@@ -82,6 +86,8 @@ def watch_feeds(
         warehouse.insert_new(FEED_MESSAGES, batch)
         touched = warehouse.read_around(FEED_MESSAGES, batch)
         warehouse.upsert(FEED_DAYS, materialize(feed_days(touched)))
-        warehouse.replace(FEED_STATUS, feed_status(warehouse.read(FEED_DAYS)))
+        feeds = batch.select(*FEED_STATUS.key).distinct()
+        days = warehouse.read(FEED_DAYS).join(feeds, list(FEED_STATUS.key), "left_semi")
+        warehouse.upsert(FEED_STATUS, materialize(feed_status(days)))
 
     return start(warehouse, "feed_status", tag_updates(messages), apply, every_seconds)

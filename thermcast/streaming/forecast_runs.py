@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermcast.functions.dates import utc_now
-from thermcast.plans.report_tables import ReportWriter
+from thermcast.plans.report_tables import ReportExport, ReportWriter
 from thermcast.reports.accuracy import forecast_changes
 from thermcast.session import materialize
 from thermcast.settings import REFRESH_SECONDS, ZONE
@@ -36,6 +36,7 @@ def keep_reports_current(
     runs: DataFrame,
     today: Callable[[], date] = lambda: utc_now().date(),
     every_seconds: float = REFRESH_SECONDS,
+    export: ReportExport | None = None,
 ) -> StreamingQuery:
     """Merge arriving runs into the forecasts, and refresh all report tables at each interval.
 
@@ -47,6 +48,8 @@ def keep_reports_current(
     def apply(batch: DataFrame) -> None:
         warehouse.upsert(FORECASTS, batch.where(f"{ZONE} is not null"))
         writer.refresh(today())
+        if export:
+            export.update()
 
     clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
     return start(
