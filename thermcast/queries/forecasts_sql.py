@@ -1,7 +1,8 @@
 """What the queries over saved models and forecasts return, stated for DuckDB."""
 
+from thermcast.queries.common import TODAY
 from thermcast.queries.common_sql import RUN_AT_SQL, rounded
-from thermcast.queries.features_sql import BUILD_FEATURES, HORIZON_FEATURES
+from thermcast.queries.features_sql import BUILD_FEATURES, HORIZON_FEATURES, WEATHER_FALLBACK
 from thermcast.queries.samples_sql import INPUTS
 from thermcast.settings import MODEL_INPUTS
 
@@ -112,3 +113,40 @@ FULL JOIN (SELECT zone_id, replace(file_name, '.pkl', '') AS model, modified_at
            FROM model_files WHERE file_name IN ('linear.pkl', 'gbm.pkl', 'rf.pkl', 'lstm.pkl'))
 USING (zone_id, model)
 """
+
+MISSING_FORECASTS = f"""
+WITH horizon AS ({HORIZON_FEATURES})
+SELECT zone_id, forecast_date, model_name,
+       CASE WHEN (zone_id, model_name || '.pkl') NOT IN (SELECT (zone_id, file_name) FROM model_files)
+                THEN 'no_model'
+            WHEN source IS NULL THEN 'no_weather'
+            WHEN gas_date IS NULL THEN 'day_missing'
+            WHEN hdd + avg_wind_ms IS NULL THEN 'incomplete_weather'
+            ELSE 'damaged_model' END AS reason,
+       source
+FROM (SELECT zone_id, DATE '{TODAY}' + lead::INT AS forecast_date, model_name
+      FROM zones, range(1, 8) AS leads(lead), unnest(['linear', 'gbm', 'rf']) AS models(model_name))
+ANTI JOIN ({RUN_FORECAST}) USING (zone_id, forecast_date, model_name)
+LEFT JOIN (SELECT DISTINCT zone_id, source FROM ({WEATHER_FALLBACK})) USING (zone_id)
+LEFT JOIN (SELECT *, gas_date AS forecast_date FROM horizon) USING (zone_id, forecast_date)
+"""
+
+# A scenario takes the place of the run time as the label of its rows.
+_SHIFTED_DAYS = f"""
+SELECT * REPLACE (
+           if(avg_t2m IS NULL, NULL, greatest(0, 15.5 - (avg_t2m + t2m_shift))) AS hdd,
+           if(wind_shift != 0 AND avg_wind_ms + wind_shift < 0, 0, avg_wind_ms + wind_shift)
+               AS avg_wind_ms),
+       [t2m_shift, wind_shift]::INT[] AS created_at
+FROM ({HORIZON_FEATURES}), range(-5, 6) AS colder(t2m_shift), range(-5, 6, 5) AS calmer(wind_shift)
+"""
+
+WEATHER_SCENARIOS = f"""
+{_scoring(_SHIFTED_DAYS)}
+SELECT zone_id, gas_date AS forecast_date, model_name, created_at[1] AS t2m_shift,
+       created_at[2] AS wind_shift, x[1] AS hdd, x[2] AS avg_wind_ms, predicted_mcm,
+       predicted_mcm - max(predicted_mcm) FILTER (created_at = [0, 0])
+           OVER (PARTITION BY zone_id, gas_date, model_name) AS change_mcm
+FROM predictions JOIN days USING (zone_id, gas_date, created_at)
+QUALIFY change_mcm IS NOT NULL
+"""
