@@ -37,10 +37,23 @@ def test_each_command_works_from_what_the_one_before_wrote(run, tmp_path, caplog
         "forecast", "--models", "linear", "--days", "2", "--outbox", str(tmp_path / "out")
     )
     assert list((tmp_path / "out").glob("*.txt"))
-    run("reports", "--once")
+    run("listen", "--once", "--live")
+    run("reports", "--once", "--export", str(tmp_path / "plain"))
+    assert list((tmp_path / "plain" / "outlook").glob("*.parquet"))
     assert "12.3" in run("show", "outlook", "--zone", "4")
 
 
+def test_a_trained_network_joins_plain_forecasts_and_notes_can_be_shown(run):
+    run("train", "--models", "lstm")
+    assert "|lstm " in run("forecast", "--days", "1")
+    assert "[hdd, avg_wind_ms, linepack, day_of_week]" in run("show", "training_notes")
+    assert "|59 " in run("show", "skipped_zones")
+    assert "no_current_model" in run("show", "forecast_problems", "--zone", "6")
+    assert "damaged_model" in run("gaps", "--models", "gbm")
+    run("retrain", "--models", "linear")
+    assert "training_notes/commit-0000000001" in run("unused", "--grace", "0")
+
+
 def test_zones_are_added_or_changed_from_a_file(run):
     shown = run("zones", str(Path(__file__).parents[1] / "examples" / "uk_zone.json"))
     assert "london, birmingham" in shown and "|Six " in shown and "|One " not in shown
@@ -51,6 +64,7 @@ def test_zones_are_added_or_changed_from_a_file(run):
     [
         ["backfill", "--start", "2025-01-01"],
         ["forecast", "--days", "0"],
+        ["backfill", "--connections", "0"],
         ["train", "--models", "magic"],
     ],
 )

@@ -15,19 +15,33 @@ from pyspark.sql import functions as F
 
 from thermcast import settings
 from thermcast.functions.dates import as_utc, utc_now
-from thermcast.models.registry import ALL_MODELS, DEFAULT_MODELS
+from thermcast.models.lstm import SequenceModel
+from thermcast.models.registry import ALL_MODELS, DEFAULT_MODELS, ZONE_MODELS, Registry
 from thermcast.models.tuning import adaptive_search, random_search
-from thermcast.plans import backfill, forecasting, loading, report_tables, sync, training
-from thermcast.reports import dashboard, quality
-from thermcast.session import build_session
+from thermcast.models.versions import current_copy
+from thermcast.operators.asof import Viewpoint
+from thermcast.plans import (
+    backfill,
+    forecasting,
+    loading,
+    report_tables,
+    retraining,
+    sync,
+    training,
+)
+from thermcast.plans.forecast_inputs import stored_features, stored_horizon
+from thermcast.plans.model_store import models_in_use, saved_models
+from thermcast.reports import dashboard, quality, what_if
+from thermcast.session import build_session, materialize
 from thermcast.sources import schemas
-from thermcast.sources.commits import PERIODS
+from thermcast.sources.commits import GRACE_SECONDS, PERIODS
 from thermcast.sources.database import Database
 from thermcast.sources.outbox import Outbox, folder_outbox
-from thermcast.sources.services import GasService, WeatherService, replay
+from thermcast.sources.services import GasService, LiveService, WeatherService, replay
 from thermcast.sources.tables import stream_table
 from thermcast.sources.warehouse import Warehouse
-from thermcast.streaming import feeds, forecast_runs, listener, payloads
+from thermcast.streaming import feeds, forecast_runs, payloads
+from thermcast.streaming.listener import Landing, Listener
 from thermcast.streaming.runner import wait_for
 
 log = logging.getLogger("thermcast")
@@ -36,6 +50,16 @@ Options = argparse.Namespace
 
 _SEARCHES = {"adaptive": adaptive_search, "random": random_search}
 
+_NOTES = (
+    training.TRAINING_NOTES,
+    training.SKIPPED_ZONES,
+    forecasting.FORECAST_PROBLEMS,
+    feeds.FEED_STATUS,
+    *backfill.FAILED_REQUESTS.values(),
+)
+_SHOWN = {name: report.table for name, report in report_tables.REPORTS.items()}
+_SHOWN |= {spec.name: spec for spec in _NOTES}
+
 
 def _now(options: Options) -> datetime:
     return as_utc(options.now or utc_now())
@@ -49,6 +73,10 @@ def _interval(options: Options) -> float | None:
     return None if options.once else options.every
 
 
+def _live(service: type[LiveService], url: str | None, options: Options) -> LiveService | None:
+    return service(url, options.connections) if url else None
+
+
 def _landing_stream(warehouse: Warehouse, options: Options, spec: schemas.TableSpec) -> DataFrame:
     if not options.landing:
         raise SystemExit(f"{options.command} follows {spec.name}, so it needs --landing")
@@ -69,15 +97,9 @@ def _backfill(warehouse: Warehouse, options: Options) -> DataFrame:
     """Fetch gas and weather history and load it."""
     if (options.start is None) != (options.end is None):
         raise SystemExit("give both --start and --end, or neither")
-    gas = (
-        GasService(options.gas_url)
-        if options.gas_url
-        else replay(warehouse.read(schemas.GAS_PAYLOADS))
-    )
-    weather = (
-        WeatherService(options.weather_url)
-        if options.weather_url
-        else replay(warehouse.read(schemas.WEATHER_PAYLOADS))
+    gas, weather = (
+        _live(service, url, options) or replay(warehouse.read(service.payloads))
+        for service, url in ((GasService, options.gas_url), (WeatherService, options.weather_url))
     )
     return backfill.backfill(
         warehouse, gas, weather, _now(options).date(), options.start, options.end
@@ -96,81 +118,115 @@ def _load(warehouse: Warehouse, options: Options) -> DataFrame:
     return quality.table_extents(warehouse.read_or_empty)
 
 
+def _to_train(options: Options, by_zone: bool) -> Registry:
+    family = (ZONE_MODELS if by_zone else DEFAULT_MODELS).register(SequenceModel())
+    return family.only(options.models or DEFAULT_MODELS.names)
+
+
+def _named_models(options: Options) -> Registry | None:
+    return ALL_MODELS.only(options.models) if options.models else None
+
+
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train, test and save the models of every zone."""
     run = training.train(
         warehouse,
-        forecasting.stored_features(warehouse),
+        stored_features(warehouse),
         _now(options),
-        ALL_MODELS.only(options.models),
+        _to_train(options, options.trees_by_zone or bool(options.tune)),
         search=partial(_SEARCHES[options.tune], trials=options.trials) if options.tune else None,
         versions_kept=options.keep,
         outbox=_outbox(options),
     )
     if skipped := warehouse.read(training.SKIPPED_ZONES).count():
-        log.warning(
-            "%d zones have too little history; see table %s", skipped, training.SKIPPED_ZONES.name
-        )
+        log.warning("%d zones have too little history; see 'show skipped_zones'", skipped)
     return dashboard.leaderboard(run.evaluations)
 
 
+def _retrain(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train only the models that are missing or old."""
+    models = _to_train(options, options.trees_by_zone)
+    return retraining.retrain_due(
+        warehouse, _now(options), options.max_age, models, options.keep, _outbox(options)
+    )
+
+
 def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
     """Forecast the coming days with the current models."""
     now = _now(options)
-    if options.weather_url:
-        backfill.land_weather_forecasts(
-            warehouse, WeatherService(options.weather_url), now.date(), options.days
-        )
     rows = forecasting.run_forecast(
         warehouse,
         now,
         days=options.days,
-        models=ALL_MODELS.only(options.models),
+        models=_named_models(options) or models_in_use(warehouse),
         outbox=_outbox(options),
+        weather_service=_live(WeatherService, options.weather_url, options),
     )
-    problems = warehouse.read(forecasting.FORECAST_PROBLEMS).where(
-        F.col("created_at") == F.lit(now)
-    )
-    for problem, count in problems.groupBy("problem").count().collect():
-        log.warning(
-            "%s: %d zone models; see table %s", problem, count, forecasting.FORECAST_PROBLEMS.name
-        )
+    problems = warehouse.read(forecasting.FORECAST_PROBLEMS, [now.date()])
+    of_this_run = problems.where(F.col("created_at") == F.lit(now))
+    for problem, count in of_this_run.groupBy("problem").count().collect():
+        log.warning("%s: %d zone models; see 'show forecast_problems'", problem, count)
     return rows
 
 
+def _gaps(warehouse: Warehouse, options: Options) -> DataFrame:
+    """List the forecasts that a run cannot make, each with its reason."""
+    today, zones = _now(options).date(), warehouse.read(schemas.ZONES)
+    horizon = materialize(stored_horizon(warehouse, Viewpoint.of(today), zones, options.days))
+    models = _named_models(options) or models_in_use(warehouse)
+    return what_if.missing_forecasts(zones, horizon, saved_models(warehouse), today, options.days, models)
+
+
 def _listen(warehouse: Warehouse, options: Options) -> None:
-    """Forecast again on every wake-up message, and watch the feeds."""
-    messages = _landing_stream(warehouse, options, schemas.QUEUE_MESSAGES)
-    models, interval = ALL_MODELS.only(options.models), _interval(options)
-    wait_for(
-        [
-            listener.forecast_on_update(
-                warehouse, messages, models, options.days, _outbox(options), interval
-            ),
-            feeds.watch_feeds(warehouse, messages, interval),
-        ]
+    """Store readings and weather as they land, forecast on every wake-up, and watch the feeds."""
+    follow, interval = partial(_landing_stream, warehouse, options), _interval(options)
+    messages = follow(schemas.QUEUE_MESSAGES)
+    landed = [Landing(spec, follow(spec)) for spec in (schemas.GAS_READINGS, schemas.WEATHER)]
+    if options.live:
+        landed.append(Landing(loading.GAS_FEED, follow(schemas.GAS_PAYLOADS)))
+    listener = Listener(
+        warehouse,
+        _named_models(options),
+        options.days,
+        _outbox(options),
+        landed,
+        _live(WeatherService, options.weather_url, options),
     )
+    if options.live:
+        forecasts = listener.live(messages, partial(_now, options), interval)
+    else:
+        forecasts = listener.on_messages(messages, interval)
+    wait_for([forecasts, feeds.watch_feeds(warehouse, messages, interval)])
 
 
 def _reports(warehouse: Warehouse, options: Options) -> DataFrame:
     """Merge staged forecast runs and keep the report tables current."""
     runs = _landing_stream(warehouse, options, schemas.FORECAST_RUNS)
+    export = report_tables.ReportExport(warehouse, options.export) if options.export else None
     if options.once:
         forecast_runs.catch_up_reports(warehouse, runs, _now(options).date())
+        if export:
+            export.update()
     else:
         refreshing = forecast_runs.keep_reports_current(
-            warehouse, runs, lambda: _now(options).date(), options.every
+            warehouse, runs, lambda: _now(options).date(), options.every, export
         )
         wait_for([refreshing])
-    return report_tables.report_totals(warehouse)
+    return report_tables.report_totals(partial(report_tables.read_report, warehouse))
 
 
 def _show(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Print a written report."""
-    rows = report_tables.read_report(warehouse, options.report)
+    """Print a written report, or what a job has noted."""
+    rows = warehouse.read(_SHOWN[options.report])
     return rows if options.zone is None else rows.where(F.col(settings.ZONE) == options.zone)
 
 
+def _unused(warehouse: Warehouse, options: Options) -> None:
+    """Print the folders of replaced data that no table needs any more, one per line."""
+    for path in warehouse.replaced_folders(options.grace * 3600):
+        print(path)
+
+
 def _sync(warehouse: Warehouse, options: Options) -> DataFrame:
     """Copy changes from the landing folder, or from or to a relational database."""
     if options.database:
@@ -194,16 +250,26 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
     shared.add_argument("--landing", help="read-only folder of NAME.parquet input tables")
-    shared.add_argument("--period", choices=PERIODS, default="month", help="partition size")
+    shared.add_argument("--period", choices=PERIODS, help="partition size; by default to suit the data")
     shared.add_argument("--now", type=datetime.fromisoformat, help="run time in place of the clock")
     shared.add_argument("--rows", type=_positive, default=20, help="result rows to print")
 
     modelling = argparse.ArgumentParser(add_help=False)
-    modelling.add_argument(
-        "--models", nargs="+", choices=ALL_MODELS.names, default=DEFAULT_MODELS.names
-    )
+    modelling.add_argument("--models", nargs="+", choices=ALL_MODELS.names)
     modelling.add_argument("--outbox", help="folder to publish JSON messages to")
 
+    fitting = argparse.ArgumentParser(add_help=False)
+    fitting.add_argument("--trees-by-zone", action="store_true", help="share no trees among zones")
+    fitting.add_argument(
+        "--keep", type=_positive, default=settings.VERSIONS_KEPT, help="versions per model"
+    )
+
+    fetching = argparse.ArgumentParser(add_help=False)
+    fetching.add_argument("--weather-url", help="live weather service, in place of landed answers")
+    fetching.add_argument(
+        "--connections", type=_positive, default=LiveService.connections, help="requests at a time"
+    )
+
     looking_ahead = argparse.ArgumentParser(add_help=False)
     looking_ahead.add_argument("--days", type=_positive, default=settings.HORIZON_DAYS)
 
@@ -228,29 +294,38 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_zones).add_argument("file")
 
-    own = command(_backfill)
+    own = command(_backfill, fetching)
     own.add_argument("--start", type=date.fromisoformat)
     own.add_argument("--end", type=date.fromisoformat)
     own.add_argument("--gas-url", help="live gas service; without it, landed answers are replayed")
-    own.add_argument("--weather-url", help="live weather archive; likewise")
 
     command(_load, continuous)
 
-    own = command(_train, modelling)
-    own.add_argument("--tune", nargs="?", const="adaptive", choices=_SEARCHES)
+    own = command(_train, modelling, fitting)
+    own.add_argument(
+        "--tune", nargs="?", const="adaptive", choices=_SEARCHES, help="implies --trees-by-zone"
+    )
     own.add_argument("--trials", type=_positive, default=settings.SEARCH_TRIALS)
+
+    own = command(_retrain, modelling, fitting)
+    own.add_argument("--max-age", type=_positive, default=retraining.MAX_AGE_DAYS, metavar="DAYS")
+
+    command(_forecast, modelling, looking_ahead, fetching)
+    command(_gaps, modelling, looking_ahead)
+
+    own = command(_listen, modelling, looking_ahead, continuous, fetching)
     own.add_argument(
-        "--keep", type=_positive, default=settings.VERSIONS_KEPT, help="versions per model"
+        "--live", action="store_true", help="also load gas answers, and forecast on whatever lands"
     )
 
-    own = command(_forecast, modelling, looking_ahead)
-    own.add_argument("--weather-url", help="live weather forecast, as the second source")
+    own = command(_reports, continuous)
+    own.add_argument("--export", help="new folder in which to keep plain Parquet copies")
 
-    command(_listen, modelling, looking_ahead, continuous)
-    command(_reports, continuous)
+    own = command(_unused)
+    own.add_argument("--grace", type=float, default=GRACE_SECONDS / 3600, metavar="HOURS")
 
     own = command(_show)
-    own.add_argument("report", choices=report_tables.REPORTS)
+    own.add_argument("report", choices=_SHOWN)
     own.add_argument("--zone", type=int)
 
     own = command(_sync)
