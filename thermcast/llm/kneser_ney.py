@@ -11,7 +11,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +26,9 @@ MAX_WORDS = shards.WORD_MASK + 1 - shards.FIRST_WORD
 
 _PACKS = "shard long, ngrams binary, counts binary"
 _TABLES = f"{_PACKS}, tally array<long>"
-_REQUESTS = "shard long, ngrams binary, texts array<long>, lengths binary"
+_REQUESTS = "shard long, batch long, ngrams binary, texts array<long>, lengths binary"
+_ANSWERS = "batch long, texts array<long>, lengths binary, surprise binary"
+_SUMS = "text_hash long, surprise long, tokens long"
 
 # Log-probabilities are summed as integers, so that no result depends on the order of the sum.
 _UNITS_PER_NAT = 2**20
@@ -105,10 +107,8 @@ class TrigramModel:
             for turn in range(passes):
                 requests = texts.mapInArrow(partial(_request, layout, turn, passes), _REQUESTS)
                 served = tables.where(F.col("shard") % passes == turn)
-                answers = _side_by_side(requests, served, replicas).applyInArrow(
-                    answer, "text_hash long, surprise long, tokens long"
-                )
-                sums.append(work.table(_per_text(answers)))
+                answers = _side_by_side(requests, served, replicas).applyInArrow(answer, _ANSWERS)
+                sums.append(work.table(answers.groupBy("batch").applyInArrow(_add_up, _SUMS)))
             nats = F.col("surprise") / F.col("tokens") / _UNITS_PER_NAT
             total = _per_text(reduce(DataFrame.union, sums))
             scores = settle(total.select("text_hash", F.exp(nats).alias("perplexity")))
@@ -200,15 +200,17 @@ def _request(
     layout: Broadcast, turn: int, passes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     vocabulary = Vocabulary(*layout.value)
-    for batch in in_slices(batches, "text"):
+    for number, batch in enumerate(in_slices(batches, "text")):
         trigrams, homes, rows = vocabulary.trigrams(batch["text"])
         texts = batch["text_hash"].to_numpy()
+        sender = (TaskContext.get().partitionId() << 32) + number
         for shard, places in shards.by_shard(homes):
             if shard % passes == turn:
                 firsts, lengths = runs(rows[places])
                 yield pa.record_batch(
                     {
                         "shard": [shard],
+                        "batch": [sender],
                         "ngrams": [shards.pack(trigrams[places])],
                         "texts": [texts[rows[places[firsts]]]],
                         "lengths": [shards.pack(lengths)],
@@ -234,7 +236,7 @@ def _side_by_side(requests: DataFrame, tables: DataFrame, replicas: DataFrame):
     """Salt the requests of each shard, and give every salt a copy of the shard's counts."""
     count = F.coalesce("replicas", F.lit(1))
     salted = requests.join(replicas, "shard", "left").withColumn(
-        "salt", F.pmod(F.xxhash64(F.spark_partition_id(), F.col("texts")[0]), count)
+        "salt", F.pmod(F.xxhash64("batch"), count)
     )
     copied = tables.join(replicas, "shard", "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), count - 1))
@@ -249,27 +251,30 @@ def _answerer(unigrams: Broadcast, discounts: list[np.ndarray], rare_words: int)
             Order(Counts.merged(tables.filter(pc.field("n") == n).to_batches()), discount)
             for n, discount in zip((2, 3), discounts)
         )
-        sums, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for packed, packed_lengths in zip(requests["ngrams"], requests["lengths"]):
-            asked, lengths = shards.unpack(packed), shards.unpack(packed_lengths)
+        sums = []
+        for packed, lengths in zip(requests["ngrams"], requests["lengths"]):
+            asked = shards.unpack(packed)
             words = asked & shards.WORD_MASK
             chances = bigrams.interpolate(shards.without_first_word(asked), unigrams.value[words])
             chances = trigrams.interpolate(asked, chances)
             chances[words == shards.UNKNOWN] /= rare_words + 1
             surprise = np.rint(-np.log(chances) * _UNITS_PER_NAT).astype(np.int64)
-            sums.append(np.add.reduceat(surprise, offsets_of(lengths)[:-1]))
-            counts.append(lengths)
-        return pa.table(
-            {
-                "text_hash": pc.list_flatten(requests["texts"]),
-                "surprise": np.concatenate(sums),
-                "tokens": np.concatenate(counts),
-            }
-        )
+            sums.append(shards.pack(np.add.reduceat(surprise, offsets_of(shards.unpack(lengths))[:-1])))
+        returned = requests.select(["batch", "texts", "lengths"])
+        return returned.append_column("surprise", pa.array(sums, pa.binary()))
 
     return answer
 
 
+def _add_up(answers: pa.Table) -> pa.Table:
+    """Sum what the shards have answered for the texts of one batch."""
+    parts = {"text_hash": pc.list_flatten(answers["texts"])}
+    for name, packs in (("surprise", answers["surprise"]), ("tokens", answers["lengths"])):
+        parts[name] = np.concatenate([shards.unpack(each) for each in packs])
+    sums = pa.table(parts).group_by("text_hash").aggregate([("surprise", "sum"), ("tokens", "sum")])
+    return sums.rename_columns({"surprise_sum": "surprise", "tokens_sum": "tokens"})
+
+
 def _per_text(answers: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("surprise", "tokens")]
     return answers.groupBy("text_hash").agg(*sums)
