@@ -16,14 +16,21 @@ NOON = datetime(2025, 2, 14, 12, tzinfo=timezone.utc)
 
 def record(block, kind=b"application/http"):
     """A made-up record of another crawler, with its own spelling of the fields."""
-    fields = b"WARC/1.0\r\ncontent-type:  %b\r\nX-Odd: \xff\r\ncontent-length: %d\r\n" % (kind, len(block))
+    fields = b"WARC/1.0\r\ncontent-type:  %b\r\nX-Odd: \xff\r\ncontent-length: %d\r\n" % (
+        kind, len(block)
+    )
     return fields + b"\r\n" + block + b"\r\n\r\n"
 
 
 def test_pages_come_back_as_responses_and_revisits(spark, tmp_path):
     big, small, tricky = "é" * 500, "s" * 999, "\r\n\r\nWARC/1.1\r\nPage-ID: 7\r\n\r\n\0"
-    htmls = [(1, big), (9, big), (9, big), (None, big), (2, small), (3, small), (4, None), (5, tricky)]
-    rows = [(page_id, None if page_id == 4 else "http://a/\r\nPage-ID: 0", html) for page_id, html in htmls]
+    htmls = [
+        (1, big), (9, big), (9, big), (None, big), (2, small), (3, small), (4, None), (5, tricky)
+    ]
+    rows = [
+        (page_id, None if page_id == 4 else "http://a/\r\nPage-ID: 0", html)
+        for page_id, html in htmls
+    ]
     pages = with_clashes(spark.createDataFrame(rows, "page_id long, url string, html string"))
     archive = ContentArchive(spark, f"{tmp_path}/store")
 
@@ -55,7 +62,9 @@ def test_foreign_files_are_rebuilt_byte_for_byte(spark, tmp_path):
 
     for name in ("a.warc", "b.warc.gz"):
         archive.add(read_warc(spark, f"{tmp_path}/{name}"))
-    write_warc(archive.records().repartition(1).sortWithinPartitions("file", "position"), f"{tmp_path}/out")
+    write_warc(
+        archive.records().repartition(1).sortWithinPartitions("file", "position"), f"{tmp_path}/out"
+    )
 
     (written,) = (path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
     assert gzip.decompress(written) == b"".join(records[:3] + records)
@@ -70,7 +79,9 @@ def test_a_damaged_file_gives_its_whole_records_and_a_problem(spark, tmp_path):
         (tmp_path / f"{number}.warc").write_bytes(whole + ending)
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole) + gzip.compress(whole)[:30])
 
-    rows = read_warc(spark, str(tmp_path)).select("position", "payload", F.isnull("problem")).collect()
+    rows = read_warc(spark, str(tmp_path)).select(
+        "position", "payload", F.isnull("problem")
+    ).collect()
 
     assert in_order(rows) == [(0, b"payload", True)] * 4 + [(1, None, False)] * 4
 

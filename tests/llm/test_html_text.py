@@ -33,7 +33,9 @@ CASES = {
     ),
     "a < b <td>c": "a < b c",
 }
-TAGS = "p div b a ul ol li table tr td th tbody caption pre h1 h2 dl dd dt br select option col".split()
+TAGS = (
+    "p div b a ul ol li table tr td th tbody caption pre h1 h2 dl dd dt br select option col"
+).split()
 
 
 @pytest.mark.parametrize("html", CASES)
@@ -41,7 +43,9 @@ def test_layout(html):
     assert render(html)[1] == CASES[html]
 
 
-@given(st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["{}"] * 20)))
+@given(
+    st.lists(st.sampled_from([f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + ["{}"] * 20))
+)
 @settings(max_examples=500, deadline=None)
 def test_no_soup_of_tags_loses_or_doubles_text(pieces):
     words = [f"[{n}]" for n in range(pieces.count("{}"))]

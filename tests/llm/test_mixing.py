@@ -30,20 +30,22 @@ def test_rates_meet_every_marginal_and_the_sample_follows_them(docs):
     rows = mix(docs, {"source": sources, "lang": Tempered(0)}).collect()
 
     assert len(rows) == 6002 and max(row.rate for row in rows) == 1
-    by_source, by_lang = {"web": 0.5, "books": 0.25, None: 0.25}, dict.fromkeys(["en", "de", None], 1 / 3)
+    by_source, by_lang = {"web": 0.5, "books": 0.25, None: 0.25}, dict.fromkeys(
+        ["en", "de", None], 1 / 3
+    )
     for column, wanted in (("source", by_source), ("lang", by_lang)):
         assert shares(rows, column, lambda row: row.rate) == pytest.approx(wanted, rel=1e-4)
         assert shares(rows, column, lambda row: row.copies) == pytest.approx(wanted, abs=0.03)
 
     rate = {(row.source, row.lang): row.rate for row in rows}
-    assert rate["web", "en"] / rate["web", "de"] == pytest.approx(rate[None, "en"] / rate[None, "de"])
+    assert rate["web", "en"] / rate["web", "de"] == pytest.approx(
+        rate[None, "en"] / rate[None, "de"]
+    )
 
 
 def test_a_budget_beyond_the_corpus_repeats_documents_whatever_the_partitioning(docs):
-    samples = [
-        sorted(drawn(mix(rows, {"lang": Tempered(0.5)}, 300_000)).select("doc_id", "copy", "n_tokens").collect())
-        for rows in (docs, docs.repartition(5))
-    ]
+    mixes = [mix(rows, {"lang": Tempered(0.5)}, 300_000) for rows in (docs, docs.repartition(5))]
+    samples = [sorted(drawn(each).select("doc_id", "copy", "n_tokens").collect()) for each in mixes]
     assert samples[0] == samples[1]
     assert sum(row.n_tokens for row in samples[0]) == pytest.approx(300_000, rel=0.02)
 
@@ -57,6 +59,8 @@ def test_contradicting_targets_warn_and_meet_the_last(spark, caplog):
 
 
 def test_topics_come_from_cues(spark):
-    docs = documents(spark, list(enumerate(["LICENSED, see http://x", "http://x", "a@b", "rain", None])))
+    docs = documents(
+        spark, list(enumerate(["LICENSED, see http://x", "http://x", "a@b", "rain", None]))
+    )
     topics = [row[0] for row in docs.orderBy("doc_id").select(topic_of(F.col("text"))).collect()]
     assert topics == ["legal", "technical", "contact", "general", "general"]

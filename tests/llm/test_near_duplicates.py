@@ -36,10 +36,14 @@ def corpus():
     chain = [f"w{n}" for n in range(400)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 200, 5)]
     texts += [" ".join(chain[300 : 300 + length]) for length in range(1, 45)]
-    texts += [None, None, "", " \n", "Two\x0bWORDS", "two  words", "École", "école", "go " * 9, "go " * 70]
+    texts += [
+        None, None, "", " \n", "Two\x0bWORDS", "two  words", "École", "école", "go " * 9, "go " * 70
+    ]
     draw.shuffle(texts)
     docs = list(enumerate(texts))
-    return [*docs, docs[0], (None, texts[1]), (None, "on its own"), (2, "another text under one id")]
+    return [
+        *docs, docs[0], (None, texts[1]), (None, "on its own"), (2, "another text under one id")
+    ]
 
 
 @pytest.mark.parametrize(
@@ -48,7 +52,9 @@ def corpus():
 )
 def test_equals_brute_force_on_odd_rows(spark, size, threshold, count_links, block_bytes):
     docs, columns = corpus(), ["doc_id", "n_shingles", "component_id", "n_links"][: 3 + count_links]
-    classes = near_duplicate_classes(documents(spark, docs), size, threshold, count_links, block_bytes)
+    classes = near_duplicate_classes(
+        documents(spark, docs), size, threshold, count_links, block_bytes
+    )
     expected = (row[: len(columns)] for row in brute_force(docs, size, threshold))
     assert in_order(classes.select(columns).collect()) == in_order(expected)
 
@@ -67,8 +73,12 @@ def test_one_row_of_each_class_stays(spark):
 
 def test_components_of_a_path_a_hub_and_loops(spark):
     path = random.Random(5).sample(range(60), 60)
-    links = [*zip(path, path[1:]), *((999, n) for n in range(100, 400)), (70, 70), (81, 80), (80, 81)]
+    links = [
+        *zip(path, path[1:]), *((999, n) for n in range(100, 400)), (70, 70), (81, 80), (80, 81)
+    ]
     with Workspace(spark) as work:
         roots = connected_components(work, spark.createDataFrame(links, "a long, b long")).collect()
-    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys([*range(101, 400), 999], 100) | {81: 80}
+    expected = dict.fromkeys(range(1, 60), 0) | dict.fromkeys(
+        [*range(101, 400), 999], 100
+    ) | {81: 80}
     assert sorted(roots) == sorted(expected.items())

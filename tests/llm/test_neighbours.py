@@ -25,7 +25,9 @@ def test_recall_on_vectors_without_any_structure(spark, block_values):
     rows = found.collect()
     assert len(rows) == len(truth)
     assert len(truth & {(row.query_id, row.vec_id) for row in rows}) >= 0.95 * len(truth)
-    assert [r.score for r in rows] == pytest.approx([cosines[r.query_id, r.vec_id] for r in rows], 1e-12)
+    assert [r.score for r in rows] == pytest.approx(
+        [cosines[r.query_id, r.vec_id] for r in rows], 1e-12
+    )
 
 
 def test_ties_and_odd_rows(spark):

@@ -51,7 +51,9 @@ class Textbook:
         return (count - discount[min(count, 3)] + spared * lower) / sum(followers.values())
 
     def perplexity(self, text):
-        shares = [self.chance(g) / (self.rare + 1 if g[2] == "<unk>" else 1) for g in self.trigrams(text)]
+        shares = [
+            self.chance(g) / (self.rare + 1 if g[2] == "<unk>" else 1) for g in self.trigrams(text)
+        ]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 

@@ -66,7 +66,8 @@ def test_page_texts_hold_the_title_and_no_markup(spark, sample_dir):
 
 def test_classifiers_agree_with_the_labels(spark, sample_dir):
     labels = sample(sample_dir, "labels")
-    kept = queries.quality_scores(spark, sample_dir).toPandas().merge(labels).groupby("quality").keep
+    judged = queries.quality_scores(spark, sample_dir).toPandas().merge(labels)
+    kept = judged.groupby("quality").keep
     assert kept.mean()[1] > 0.98 and kept.mean()[0] < 0.4
 
     unseen = queries.toxicity_scores(spark, sample_dir).toPandas().merge(labels).query("held_out")

@@ -40,7 +40,9 @@ def test_suffix_arrays_equal_sorting(texts):
 def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(texts, window):
     data, bounds = joined(texts + texts[:1])
     anchors, starts = {}, []
-    for anchor, _, first, count in (row for part in segments(data, bounds, window) for row in zip(*part)):
+    for anchor, _, first, count in (
+        row for part in segments(data, bounds, window) for row in zip(*part)
+    ):
         for start in range(first, first + count):
             assert anchors.setdefault(data[start : start + window], anchor) == anchor
             starts.append(start)
@@ -55,16 +57,19 @@ def brute_force(docs, window):
         for start in range(len(data) - window + 1):
             if seen[data[start : start + window]] > 1:
                 gone[start : start + window] = True
-        runs = [list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed]
+        runs = [
+            list(run) for removed, run in groupby(range(len(data)), gone.__getitem__) if removed
+        ]
         kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
         spoilt = np.where(gone, np.uint8(255), np.frombuffer(data, np.uint8)).tobytes()
-        yield doc_id, [(r[0], r[-1] + 1) for r in runs], kept, text and spoilt.decode(errors="ignore")
+        spans = [(run[0], run[-1] + 1) for run in runs]
+        yield doc_id, spans, kept, text and spoilt.decode(errors="ignore")
 
 
 def corpus(window):
     draw, pool = random.Random(2), vocabulary(2, 400, "abcdeéè漢𝄞")
     base, passage = prose(draw, pool, 300), prose(draw, pool, 40)
-    exact, short = "".join(draw.choices("vwxyz", k=window)), "".join(draw.choices("vwxyz", k=window - 1))
+    exact, short = ("".join(draw.choices("vwxyz", k=size)) for size in (window, window - 1))
     texts = [edited(draw, base, edits) for edits in range(6)]
     texts += [prose(draw, pool, n) + passage + prose(draw, pool, 20) for n in range(40)]
     texts += [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", short, short, "", None]
@@ -81,5 +86,7 @@ def test_equals_brute_force_on_odd_rows(spark, window, segments_per_sort):
     marked = repeated_spans(documents(spark, docs), window, segments_per_sort).select(
         "doc_id", spans, kept_bytes(F.coalesce(text, F.lit("")), spans), kept_text(text, spans)
     )
-    found = [(n, list(map(tuple, cuts)), bytes(kept), rest) for n, cuts, kept, rest in marked.collect()]
+    found = [
+        (n, list(map(tuple, cuts)), bytes(kept), rest) for n, cuts, kept, rest in marked.collect()
+    ]
     assert in_order(found) == in_order(brute_force(docs, window))

@@ -34,20 +34,28 @@ def corpus():
     for doc_id in range(500):
         insults = draw.choices(INSULTS, k=draw.randint(1, 5) * (doc_id % 4 == 0))
         docs.append((doc_id, f"{prose(draw, pool, 120)}, {'! '.join(insults).capitalize()}"))
-    return [*docs, (501, None), (502, ""), (None, "zonk"), (504, f"{'calm ' * 50_000}snarfle"), docs[0]]
+    return [
+        *docs, (501, None), (502, ""), (None, "zonk"), (504, f"{'calm ' * 50_000}snarfle"), docs[0]
+    ]
 
 
 def test_held_out_documents_are_judged_by_their_exact_nearest_examples(spark, corpus):
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (None, 1), (401, None)]
-    scored = score_toxicity(documents(spark, corpus), spark.createDataFrame(labels, LABELS)).collect()
+    scored = score_toxicity(
+        documents(spark, corpus), spark.createDataFrame(labels, LABELS)
+    ).collect()
 
     assert len(scored) == len(corpus)
     for row in scored:
         assert row.score > 0.9 if (row.doc_id or 0) % 4 == 0 else row.score < 0.02
 
     counts = [Counter({w: (text or "").lower().count(w) for w in INSULTS}) for _, text in corpus]
-    rarity = {w: 1 + math.log((1 + len(corpus)) / (1 + sum(c[w] > 0 for c in counts))) for w in INSULTS}
-    vectors = np.array([[c[w] and (1 + math.log(c[w])) * rarity[w] for w in INSULTS] for c in counts])
+    rarity = {
+        w: 1 + math.log((1 + len(corpus)) / (1 + sum(c[w] > 0 for c in counts))) for w in INSULTS
+    }
+    vectors = np.array(
+        [[c[w] and (1 + math.log(c[w])) * rarity[w] for w in INSULTS] for c in counts]
+    )
     for row in (row for row in scored if row.doc_id in range(400, 500, 4)):
         ours, theirs = vectors[row.doc_id], vectors[:400:4]
         cosines = theirs @ ours / np.linalg.norm(theirs, axis=1) / np.linalg.norm(ours)

@@ -24,7 +24,13 @@ def test_the_cascade_is_exact_over_its_universe_and_small(spark):
 
 def test_hand_worked_urls(spark):
     expected = [
-        ("https://A.Example.NET/en/x?q=/de/#f", "a.example.net", "/en/x", "example.net/en/", "allow"),
+        (
+            "https://A.Example.NET/en/x?q=/de/#f",
+            "a.example.net",
+            "/en/x",
+            "example.net/en/",
+            "allow",
+        ),
         ("http://example.net/EN/", "example.net", "/EN/", "net/", "block"),
         ("http://badexample.net/en/", "badexample.net", "/en/", "net/", "block"),
         ("http://example.net?x=/", "example.net", "", None, "allow"),
@@ -36,7 +42,8 @@ def test_hand_worked_urls(spark):
     ]
     judged = judge_urls(pages(spark, [row[0] for row in expected]), rule_table(spark, URL_RULES))
 
-    assert in_order(judged.select("url", "host", "path", "rule", "verdict").collect()) == in_order(expected)
+    found = judged.select("url", "host", "path", "rule", "verdict").collect()
+    assert in_order(found) == in_order(expected)
     plan = judged._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and "Exchange" not in plan
 
@@ -59,7 +66,9 @@ def test_many_rules_equal_brute_force(spark):
         ]
         return host, path, *max(fitting, default=(0, 0, "block", None))[2:]
 
-    table = spark.createDataFrame([*rules, (None, "a", "/")], "verdict string, host string, path string")
+    table = spark.createDataFrame(
+        [*rules, (None, "a", "/")], "verdict string, host string, path string"
+    )
     judged = judge_urls(pages(spark, [f"http://{h}{p}" for h, p in places]), table, default="block")
     found = judged.select("host", "path", "verdict", "rule").collect()
     assert in_order(found) == in_order(judge(*each) for each in places)
@@ -67,6 +76,7 @@ def test_many_rules_equal_brute_force(spark):
 
 def test_no_rules_and_bad_rules(spark):
     page = pages(spark, ["http://a.net/"])
-    assert judge_urls(page, rule_table(spark, [])).select("rule", "verdict").first() == (None, "allow")
+    unruled = judge_urls(page, rule_table(spark, []))
+    assert unruled.select("rule", "verdict").first() == (None, "allow")
     with pytest.raises(ValueError, match="allow or block"):
         judge_urls(page, rule_table(spark, [("deny", "net", "/")]))

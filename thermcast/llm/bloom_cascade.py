@@ -81,7 +81,9 @@ def _encode(keys: DataFrame, count: int, error_rate: float, seed: int) -> _Level
     bits_per_key = min(-math.log(error_rate) / math.log(2) ** 2, MAX_LEVEL_BITS / count)
     probes = max(1, round(bits_per_key * math.log(2)))
     words = [0] * math.ceil(count * bits_per_key / _BITS_PER_WORD)
-    positions = keys.select(F.explode(_positions(F.col("key"), seed, probes, len(words))).alias("at"))
+    positions = keys.select(
+        F.explode(_positions(F.col("key"), seed, probes, len(words))).alias("at")
+    )
     set_bits = positions.groupBy(F.shiftright("at", 6)).agg(
         F.expr(f"bit_or(shiftleft(1L, int(at % {_BITS_PER_WORD})))")
     )

@@ -128,7 +128,8 @@ class _Flow:
         elif tag in _INDENTED:
             self._put(_indent(_lines(children, preformatted), _INDENTED[tag]))
         elif tag in LISTS:
-            outer, self._number = self._number, _integer(element, "start", 1) if tag == "ol" else None
+            outer = self._number
+            self._number = _integer(element, "start", 1) if tag == "ol" else None
             self.add(children, preformatted)
             self._number = outer
         else:
@@ -208,7 +209,9 @@ def _placed_rows(group: Element, strays: list, preformatted: bool) -> Iterator[l
                 while busy_until.get(column, 0) > number:
                     column += 1
                 end = column + min(max(_integer(cell, "colspan", 1), 1), _WIDEST_SPAN)
-                busy_until |= dict.fromkeys(range(column, end), number + _integer(cell, "rowspan", 1))
+                busy_until |= dict.fromkeys(
+                    range(column, end), number + _integer(cell, "rowspan", 1)
+                )
                 cells.append(_Cell(column, end, _lines(cell.children, preformatted)))
                 column = end
             yield cells

@@ -26,7 +26,7 @@ TOPIC_CUES = {
 
 @dataclass(frozen=True)
 class Tempered:
-    """Targets in proportion to each value's tokens to this ``power``: 1 as they are, 0 all equal."""
+    """Shares like each value's tokens to this ``power``: 1 leaves them, 0 makes them equal."""
 
     power: float
 
@@ -93,7 +93,7 @@ def mix(
 
 
 def balance(docs: DataFrame, power: float = 0.7) -> DataFrame:
-    """``mix`` with tempered targets for source, lang and a ``topic`` that is taken from the text."""
+    """``mix`` with tempered targets for source, lang and a ``topic`` taken from the text."""
     targets = dict.fromkeys(("source", "lang", "topic"), Tempered(power))
     return mix(docs.withColumn("topic", topic_of(F.col("text"))), targets)
 
@@ -134,9 +134,10 @@ def _with_targets(cells: DataFrame, targets: list[Target]) -> DataFrame:
         cells = cells.where(weight(axis, target, "tokens") > 0)
     aimed = cells
     for axis, target in enumerate(targets):
-        weighted = _with_margin(cells, axis, "tokens").withColumn("w", weight(axis, target, "margin"))
-        total = weighted.select("value", "w").distinct().agg(F.sum("w")).first()[0]
-        shares = weighted.select("cell", (F.col("w") / F.lit(total)).alias(f"target_{axis}"))
+        margins = _with_margin(cells, axis, "tokens")
+        weighted = margins.withColumn("weight", weight(axis, target, "margin"))
+        total = weighted.select("value", "weight").distinct().agg(F.sum("weight")).first()[0]
+        shares = weighted.select("cell", (F.col("weight") / F.lit(total)).alias(f"target_{axis}"))
         aimed = aimed.join(shares, "cell")
     return aimed
 

@@ -168,14 +168,17 @@ def _compare_blocks(
         .groupBy("block")
         .agg(F.collect_list(F.struct("text_id", "copies", "text")))
     )
-    filled = tiles.join(packed.toDF("low", "left"), "low").join(packed.toDF("high", "right"), "high")
+    lefts, rights = packed.toDF("low", "left"), packed.toDF("high", "right")
+    filled = tiles.join(lefts, "low").join(rights, "high")
     dealt = filled.repartition(task_count(tiles.sparkSession), "low", "high")
     return dealt.select("left", "right", (F.col("low") == F.col("high")).alias("same")).mapInArrow(
         partial(_compare_tiles, sets), "text_id long, linked_to long, links long"
     )
 
 
-def _compare_tiles(sets: ShingleSets, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_tiles(
+    sets: ShingleSets, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for left, right, same in zip(*batch.columns):
             our_ids, our_copies, ours = left.values.flatten()

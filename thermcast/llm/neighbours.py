@@ -134,10 +134,14 @@ def nearest_neighbours(
                 (queries, every_shard, own_block),
             )
         )
-        found = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
+        found = indexed.cogroup(asking).applyInArrow(
+            search, "query_id long, vec_id long, score double"
+        )
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return settle(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
+        return settle(
+            ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        )
 
 
 def _usable(rows: DataFrame) -> DataFrame:

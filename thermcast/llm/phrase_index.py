@@ -83,7 +83,8 @@ class PhraseIndex:
 
         def term_at(rank: int) -> DataFrame:
             entry = F.coalesce(F.get("rarest", rank), F.col("rarest")[0]).alias("entry")
-            return plans.select("phrase_id", entry).select("phrase_id", "entry.offset", "entry.term")
+            chosen = plans.select("phrase_id", entry)
+            return chosen.select("phrase_id", "entry.offset", "entry.term")
 
         rarest = self.postings.join(broadcast_if_few(term_at(0), n_phrases), "term")
         starts = rarest.withColumn("position", shifted).select(

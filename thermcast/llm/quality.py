@@ -1,4 +1,4 @@
-"""A quality filter: documents must not surprise a model of trusted text more than such text does."""
+"""A quality filter by the perplexity that a model of trusted text gives each document."""
 
 from __future__ import annotations
 

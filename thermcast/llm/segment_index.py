@@ -32,7 +32,9 @@ def meetings(work: Workspace, texts: DataFrame, visits: DataFrame, sets: Shingle
     shared = entries.join(_list_lengths(entries), "signature")
     shared = shared.join(hopeful.select("visit", "text_id", "spare"), "visit")
     centrality = F.sum(F.when(~F.col("deleted"), F.col("wholes")).otherwise(0))
-    shared = work.table(shared.withColumn("centrality", centrality.over(Window.partitionBy("visit"))))
+    shared = work.table(
+        shared.withColumn("centrality", centrality.over(Window.partitionBy("visit")))
+    )
 
     columns = ["list", "visit", "text_id", "centrality"]
     probes = work.table(_cheapest_probes(shared).select(*columns, F.lit(True).alias("probing")))
@@ -48,7 +50,9 @@ def _not_isolated(visits: DataFrame) -> DataFrame:
     its one-deletion neighbourhoods.
     """
     signed = visits.select("visit", F.explode("signatures").alias("signature"))
-    holders = signed.groupBy("signature").agg(F.count("*").alias("n"), F.min("visit").alias("visit"))
+    holders = signed.groupBy("signature").agg(
+        F.count("*").alias("n"), F.min("visit").alias("visit")
+    )
     alone = holders.where(F.col("n") == 1).groupBy("visit").count()
     return (
         visits.drop("signatures")

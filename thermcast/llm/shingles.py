@@ -91,7 +91,8 @@ class ShingleSets:
             hashes, all_sizes = self._hashed(batch["text"])
             own = np.searchsorted(self._tops, all_sizes)
             lowest = np.searchsorted(self._tops, -(-all_sizes * self._part // self._whole))
-            for member, bands, chosen in ((True, own, all_sizes > 0), (False, lowest, lowest < own)):
+            roles = (True, own, all_sizes > 0), (False, lowest, lowest < own)
+            for member, bands, chosen in roles:
                 sizes, bands = all_sizes[chosen], bands[chosen]
                 signatures, homes = self._sign(hashes[chosen.repeat(all_sizes)], sizes, bands)
                 filled = np.bincount(homes, minlength=len(signatures)) > 0

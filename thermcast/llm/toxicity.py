@@ -25,7 +25,8 @@ from thermcast.llm.texts import text_digest, whole_text
 from thermcast.llm.tokens import WORDS, tokenize
 from thermcast.llm.workspace import Workspace, attach, broadcast_if_few, settle
 
-_VOTES = "digest binary, vote double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
+_NEIGHBOUR = "struct<doc_id: long, similarity: double, toxic: int>"
+_VOTES = f"digest binary, vote double, evidence array<{_NEIGHBOUR}>"
 _VOTE_PLACES = 3
 
 # The weight of an imagined harmless neighbour, so that distant examples convict no text.
@@ -97,7 +98,9 @@ def _telling_terms(examples: DataFrame, voting: Voting) -> np.ndarray:
     base_rate = examples.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
         return np.empty(0, np.int64)
-    seen = examples.select("text", "toxic").mapInArrow(_count_examples, "term long, n long, toxic long")
+    seen = examples.select("text", "toxic").mapInArrow(
+        _count_examples, "term long, n long, toxic long"
+    )
     seen = seen.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     n, toxic = F.col("n"), F.col("toxic")
     evidence = 2 * sum(
@@ -169,7 +172,11 @@ def _postings(labelled: DataFrame, rarity: np.ndarray, voting: Voting) -> tuple[
 
 
 def _poll(
-    indexed: Broadcast, rarity: np.ndarray, k: int, leave_out: bool, batches: Iterable[pa.RecordBatch]
+    indexed: Broadcast,
+    rarity: np.ndarray,
+    k: int,
+    leave_out: bool,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     ids, labels, *postings = indexed.value
     index = BlockMaxIndex(*postings)

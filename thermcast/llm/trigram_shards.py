@@ -68,7 +68,7 @@ def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack(values: np.ndarray) -> bytes:
-    """Compress n-grams or counts. Each byte of each word gets a block, and so a code, of its own."""
+    """Compress n-grams or counts. Each byte of a word gets a block, and so a code, to itself."""
     packer = zstandard.ZstdCompressor(level=1).compressobj(9 * len(values))
     blocks = []
     for word in range(3):

@@ -32,7 +32,9 @@ _BLANK_LINE = re.compile(rb"\n\r?\n|\Z")
 _BATCH_BYTES = 4 << 20
 
 
-def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int = 1000) -> DataFrame:
+def page_records(
+    pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int = 1000
+) -> DataFrame:
     """One record for each of ``pages`` (page_id, url, html), with the html in UTF-8 as its payload.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest page_id is
@@ -53,7 +55,9 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
 
     revisit = F.col("original").isNotNull() & ~F.col("original").eqNullSafe(F.col("page_id"))
     payload = F.when(revisit, F.lit(b"")).otherwise(F.col("html"))
-    http = F.concat(F.lit(_HTTP_FIELDS), F.octet_length("html").cast("string"), F.lit(2 * _LINE_END))
+    http = F.concat(
+        F.lit(_HTTP_FIELDS), F.octet_length("html").cast("string"), F.lit(2 * _LINE_END)
+    )
     target = F.replace(F.replace("url", F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
@@ -75,16 +79,22 @@ def page_records(pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID, so that a retried task writes the same record."""
     digest = F.sha1(F.concat_ws(" ", page_id.cast("string"), F.hex("address")))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>")
+    return F.regexp_replace(
+        digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "<urn:uuid:$1-$2-5$3-8$4-$5>"
+    )
 
 
 def field(name: str) -> Column:
     """The value of a WARC field of the ``header`` column, or null."""
     warc_fields = F.substring_index(F.col("header").cast("string"), 2 * _LINE_END, 1)
-    return F.nullif(F.regexp_extract(warc_fields, rf"(?i)\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit(""))
+    return F.nullif(
+        F.regexp_extract(warc_fields, rf"(?i)\n\Q{name}\E:[ \t]*([^\r\n]*)", 1), F.lit("")
+    )
 
 
-def write_warc(records: DataFrame, folder: str, records_per_file: int = 5000, level: int = 1) -> None:
+def write_warc(
+    records: DataFrame, folder: str, records_per_file: int = 5000, level: int = 1
+) -> None:
     """Write records to a new folder of WARC files, each record as a gzip member of its own.
 
     Spark's text writer commits the files, so they reach any store and a lost task leaves no
