@@ -25,7 +25,9 @@ def results(spark, sample_dir):
     """The queries side by side: boosting leaves most cores to the others."""
     with ThreadPoolExecutor(2) as pool:
         yield {
-            query: pool.submit(lambda query=query: query(spark, sample_dir, **RUNS[query]).toPandas())
+            query: pool.submit(
+                lambda query=query: query(spark, sample_dir, **RUNS[query]).toPandas()
+            )
             for query in RUNS
         }
 
@@ -60,7 +62,9 @@ def test_models_clearly_beat_the_mean_on_held_out_days(results, history, long_zo
     predicted = results[query].result()
     assert np.isfinite(predicted.predicted_mcm).sum() == (history.split == "test").sum()
     for _, days in predicted.join(long_zones, "zone_id", "inner").groupby("zone_id"):
-        assert rmse(days.predicted_mcm - days.demand_mcm) < bar * rmse(days["mean"] - days.demand_mcm)
+        assert rmse(days.predicted_mcm - days.demand_mcm) < bar * rmse(
+            days["mean"] - days.demand_mcm
+        )
 
 
 def test_the_networks_forecasts_stay_near_what_it_has_seen(results, long_zones):
@@ -87,6 +91,8 @@ def test_first_tree_forecasts_lie_near_the_linear_ones(results, long_zones):
 
 def test_tuned_training_records_settings_for_the_trees_alone(spark, odd_dir):
     tuned = training.train_models_tuned(spark, odd_dir).collect()
-    assert len(tuned) == 4 * 3 and all((row.params is None) == (row.model == "linear") for row in tuned)
+    assert len(tuned) == 4 * 3 and all(
+        (row.params is None) == (row.model == "linear") for row in tuned
+    )
     linear = sorted(row[:-1] for row in tuned if row.model == "linear")
     assert linear == sorted(map(tuple, training.train_linear(spark, odd_dir).collect()))

@@ -107,7 +107,9 @@ def test_only_zones_without_a_run_ask_the_service_and_a_failed_fetch_empties_the
             "https://service.invalid", pause_seconds=0, transport=transport, clock=lambda: RUN_AT
         )
         messages = land(schemas.QUEUE_MESSAGES, [message(number, 1), message(number + 1, 2)])
-        wait_for([Listener(stocked, LINEAR, weather_service=service).live(messages, lambda: RUN_AT)])
+        wait_for(
+            [Listener(stocked, LINEAR, weather_service=service).live(messages, lambda: RUN_AT)]
+        )
         return rows_of(stocked.read(LAST_RUNS), "zone_id", "forecasts.source")
 
     assert last_runs(1, 200) == [(1, ["stored"]), (2, ["fetched"] * 7)]
@@ -117,13 +119,17 @@ def test_only_zones_without_a_run_ask_the_service_and_a_failed_fetch_empties_the
 
 
 def test_a_run_and_a_linepack_that_are_years_old_still_count(spark, stocked):
-    stocked.upsert(schemas.WEATHER, table(spark, schemas.WEATHER, [step(2, "20230215", 731 * 24, 1.5)]))
+    stocked.upsert(
+        schemas.WEATHER, table(spark, schemas.WEATHER, [step(2, "20230215", 731 * 24, 1.5)])
+    )
     readings = [(zone, made_up.at(-age), "linepack", 1.0 * age, None, RUN_AT) for zone, age in
                 ((1, 1), (1, 800), (2, 900), (2, 950))]
     stocked.upsert(schemas.GAS_READINGS, table(spark, schemas.GAS_READINGS, readings))
 
     def horizon(*zones):
-        wanted = spark.createDataFrame([(zone, TODAY) for zone in zones], "zone_id bigint, as_of date")
+        wanted = spark.createDataFrame(
+            [(zone, TODAY) for zone in zones], "zone_id bigint, as_of date"
+        )
         return stored_horizon(stocked, Viewpoint([TODAY], wanted), wanted)
 
     assert rows_of(horizon(1, 2), "zone_id", "hdd", "linepack") == [(1, 5.0, 1.0), (2, 14.0, 900.0)]

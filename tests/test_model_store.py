@@ -47,7 +47,9 @@ def test_saving_rewrites_nothing_that_stays_and_releases_all_the_rest(spark, war
     def save(model, day, zones):
         name = f"{model} of day {day}"
         rows = [(zone, model, name, None) for zone in zones] + [(None, model, name, b"trees")]
-        fitted = spark.createDataFrame(rows, "zone_id bigint, model string, ensemble string, shared binary")
+        fitted = spark.createDataFrame(
+            rows, "zone_id bigint, model string, ensemble string, shared binary"
+        )
         save_models(Warehouse(spark, warehouse.root), fitted, common.RUN_AT + timedelta(days=day))
         return warehouse.read(MODEL_FILES).select("*", F.col("_metadata.file_path").alias("file"))
 

@@ -16,6 +16,10 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def logical_plan_of(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def shuffles(plan):
     return len(re.findall(r"\bExchange ", plan))
 
@@ -88,12 +92,12 @@ def test_relational_work_stays_partitioned_and_in_the_jvm(spark, odd_dir, query)
 def test_requested_zones_are_picked_below_every_aggregate(spark, odd_dir, operator, spec):
     requests = spark.createDataFrame([(1, TODAY)], "zone_id bigint, as_of date")
     rows = operator(read_table(spark, odd_dir, spec), Viewpoint([TODAY], requests))
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    plan = logical_plan_of(rows)
     assert re.findall("Aggregate|Window|Join LeftSemi", plan.partition("Relation")[0])[-1][0] == "J"
 
 
 def test_forecast_answers_are_parsed_only_for_zones_without_a_stored_run(spark, odd_dir):
-    plan = features.weather_fallback(spark, odd_dir)._jdf.queryExecution().optimizedPlan().toString()
+    plan = logical_plan_of(features.weather_fallback(spark, odd_dir))
     assert plan.rindex("from_json(") < plan.index("Join LeftAnti")
 
 

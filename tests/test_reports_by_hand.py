@@ -64,33 +64,50 @@ def approx(*rows):
 def test_charts(readings, forecasts, weather):
     chart = dashboard.actuals_and_forecasts(readings, forecasts, TODAY, days=2)
     assert rows_of(chart.where(chart.gas_date < TODAY), "series", "value_mcm") == [
-        ("Actual", 0), ("Actual", 200), ("Linear Model", 2), ("Linear Model", 190), ("NGT Forecast", 205)
+        ("Actual", 0),
+        ("Actual", 200),
+        ("Linear Model", 2),
+        ("Linear Model", 190),
+        ("NGT Forecast", 205),
     ]
     supply = dashboard.supply_vs_demand(readings, TODAY)
-    assert rows_of(supply, "demand_mcm", "supply_mcm") == [(0, None), (50, 40), (100, 130), (200, 190)]
+    assert rows_of(supply, "demand_mcm", "supply_mcm") == [
+        (0, None), (50, 40), (100, 130), (200, 190)
+    ]
     scatter = dashboard.hdd_vs_demand(readings, weather)
     assert rows_of(scatter, "avg_t2m", "hdd", "demand_mcm") == [(5.5, 10, 100), (20, 0, 200)]
 
 
 def test_forecast_panels(spark, forecasts):
     assert rows_of(dashboard.latest_forecasts(forecasts), "forecast_demand_mcm") == [40]
-    assert rows_of(dashboard.outlook(forecasts, TODAY), "row_no", "model_name") == [(1, "gbm"), (2, "linear")]
-    assert dashboard.model_range(forecasts, TODAY).collect() == [(1, day(1), 2, 10, 20, 30, "linear", "gbm")]
+    assert rows_of(dashboard.outlook(forecasts, TODAY), "row_no", "model_name") == [
+        (1, "gbm"), (2, "linear")
+    ]
+    assert dashboard.model_range(forecasts, TODAY).collect() == [
+        (1, day(1), 2, 10, 20, 30, "linear", "gbm")
+    ]
 
     outages = notices(spark, (60.0, -3, None), (45.26, -2, 4))
-    summary = dashboard.kpi_summary(table(spark, schemas.ZONES, [{"zone_id": 1}]), forecasts, outages)
+    summary = dashboard.kpi_summary(
+        table(spark, schemas.ZONES, [{"zone_id": 1}]), forecasts, outages
+    )
     shown = ["forecast_date", "linear_mcm", "gbm_mcm", "umm_count", "severity"]
     assert rows_of(summary, *shown) == [(day(2), None, 40, 2, "danger")]
-    assert rows_of(dashboard.active_outages(outages), "capacity_rank", "notice_id") == [(1, "n0"), (2, "n1")]
-    assert rows_of(dashboard.top_outages(outages), "place", "asset", "capacity_text", "to_text") == [
+    active, top = dashboard.active_outages(outages), dashboard.top_outages(outages)
+    assert rows_of(active, "capacity_rank", "notice_id") == [(1, "n0"), (2, "n1")]
+    assert rows_of(top, "place", "asset", "capacity_text", "to_text") == [
         (1, "x" * 30, "60.0", None),
         (2, "x" * 30, "45.3", "2025-02-18"),
     ]
 
 
 def test_forecast_errors(readings, forecasts, weather):
-    assert accuracy.forecast_accuracy(forecasts, readings).collect() == [(1, "linear", 3, 8.25, 7.33, 71.7)]
-    assert accuracy.operator_benchmark(forecasts, readings).collect() == [(1, "linear", 2, 10, 10, 5, 5, 2)]
+    assert accuracy.forecast_accuracy(forecasts, readings).collect() == [
+        (1, "linear", 3, 8.25, 7.33, 71.7)
+    ]
+    assert accuracy.operator_benchmark(forecasts, readings).collect() == [
+        (1, "linear", 2, 10, 10, 5, 5, 2)
+    ]
     by_lead = accuracy.accuracy_by_lead(forecasts.union(forecasts), readings)
     assert rows_of(by_lead, "lead_days", "pairs", "mae_mcm", "mape_pct") == approx(
         (1, 1, 10, 10), (2, 1, 10, 5), (3, 1, 2, 200)
@@ -102,11 +119,17 @@ def test_trainings(spark, readings, forecasts):
     def entry(model, rmse, train_rmse, trained_at):
         return 1, model, rmse, 1.0, 1.0, train_rmse, 14.8, 2.049, trained_at, 80, 20
 
-    entries = [("linear", 5.0, 4.0, utc(2025, 2, 1)), ("linear", 10.0, 5.0, RUN_AT), ("gbm", 8.0, 3.0, OLD_RUN)]
+    entries = [
+        ("linear", 5.0, 4.0, utc(2025, 2, 1)),
+        ("linear", 10.0, 5.0, RUN_AT),
+        ("gbm", 8.0, 3.0, OLD_RUN),
+    ]
     log = table(spark, schemas.EVALUATIONS, [entry(*each) for each in entries])
 
     assert rows_of(dashboard.latest_evaluation(log), "model", "rmse_mcm") == [("linear", 10)]
-    assert rows_of(dashboard.leaderboard(log), "rmse_rank", "model", "gap_mcm", "overfit", "cv_text") == [
+    assert rows_of(
+        dashboard.leaderboard(log), "rmse_rank", "model", "gap_mcm", "overfit", "cv_text"
+    ) == [
         (1, "gbm", 5, True, "14.80 ± 2.05"),
         (2, "linear", 5, False, "14.80 ± 2.05"),
     ]
@@ -116,11 +139,15 @@ def test_trainings(spark, readings, forecasts):
 
 def test_balance_and_gaps(readings, weather):
     balance = history.monthly_balance(readings)
-    assert rows_of(balance, "month_start", "days", "short_days", "balance_mcm", "running_balance_mcm") == [
+    assert rows_of(
+        balance, "month_start", "days", "short_days", "balance_mcm", "running_balance_mcm"
+    ) == [
         (date(2025, 1, 1), 1, 1, -10, -10),
         (date(2025, 2, 1), 2, 1, 20, 10),
     ]
-    assert rows_of(quality.history_gaps(readings, weather, TODAY), "feed", "gap_start", "gap_end", "days") == [
+    assert rows_of(
+        quality.history_gaps(readings, weather, TODAY), "feed", "gap_start", "gap_end", "days"
+    ) == [
         ("demand", day(-13), day(-4), 10),
         ("weather", day(-14), day(-4), 11),
         ("weather", day(-1), day(-1), 1),
@@ -130,7 +157,9 @@ def test_balance_and_gaps(readings, weather):
 def test_cold_spells_and_the_trend(spark):
     cold = {1: 11, 2: 14, 3: 14, 4: 10, 5: 12, 6: 12, 8: 12}
     rows = [(1, day(n), float(hdd), 3.0 + 2 * hdd) for n, hdd in cold.items()]
-    days = spark.createDataFrame(rows, "zone_id bigint, gas_date date, hdd double, demand_mcm double")
+    days = spark.createDataFrame(
+        rows, "zone_id bigint, gas_date date, hdd double, demand_mcm double"
+    )
 
     assert history.cold_spells(days).collect() == [(1, day(1), day(3), 3, 39, 29, 31, day(2))]
     line = rows_of(dashboard.hdd_trend_line(days), "hdd", "trend_mcm", "slope")
@@ -138,7 +167,9 @@ def test_cold_spells_and_the_trend(spark):
 
 
 def test_capacities_of_any_size_are_in_force_and_leave_no_trace(spark, readings):
-    outages = notices(spark, (0.25, -20, None), (1e300, -15, -14), (1e20, -14, -3), (2.0, -2, -2), (7.0, -1, -2))
+    outages = notices(
+        spark, (0.25, -20, None), (1e300, -15, -14), (1e20, -14, -3), (2.0, -2, -2), (7.0, -1, -2)
+    )
     in_force = history.outages_in_force(outages, readings)
     assert rows_of(in_force, "gas_date", "notices", "started", "capacity_mcm") == [
         (day(-31), 0, 0, 0),
@@ -168,7 +199,9 @@ def test_versions_face_the_same_days(spark):
     demand = [(1, day(-3), 16.0), (1, day(-2), 10.0), (1, day(-1), 10.0)]
     days = spark.createDataFrame(demand, "zone_id bigint, gas_date date, demand_mcm double")
 
-    compared = what_if.compare_versions(files, days.withColumns(dict.fromkeys(MODEL_INPUTS, F.lit(1.0))))
+    compared = what_if.compare_versions(
+        files, days.withColumns(dict.fromkeys(MODEL_INPUTS, F.lit(1.0)))
+    )
 
     assert rows_of(compared, "model", "version", "days", "mae_mcm", "is_current", "is_best") == [
         ("linear", "20250101T000000", 2, 3, True, False),
@@ -180,7 +213,16 @@ def test_versions_face_the_same_days(spark):
 
 def test_a_body_cannot_break_out_of_its_json_envelope(spark):
     # Deliberately broken bodies, each valid only together with what surrounds it.
-    escapes = ['[1]],"x":[1', '[1],"x":[2]', '[1]},"x":{"y":1', '[1]},"_values":{"v":[2]', "[1]}}", "[1],[2]"]
-    bodies = spark.createDataFrame([(body,) for body in [" [1] ", "", None, *escapes]], "body string")
+    escapes = [
+        '[1]],"x":[1',
+        '[1],"x":[2]',
+        '[1]},"x":{"y":1',
+        '[1]},"_values":{"v":[2]',
+        "[1]}}",
+        "[1],[2]",
+    ]
+    bodies = spark.createDataFrame(
+        [(body,) for body in [" [1] ", "", None, *escapes]], "body string"
+    )
     parsed = with_strict_json(bodies, "numbers", F.col("body"), "array<int>")
     assert parsed.dropna().collect() == [(" [1] ", [1])]

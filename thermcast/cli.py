@@ -18,7 +18,6 @@ from thermcast.functions.dates import as_utc, utc_now
 from thermcast.models.lstm import SequenceModel
 from thermcast.models.registry import ALL_MODELS, DEFAULT_MODELS, ZONE_MODELS, Registry
 from thermcast.models.tuning import adaptive_search, random_search
-from thermcast.models.versions import current_copy
 from thermcast.operators.asof import Viewpoint
 from thermcast.plans import (
     backfill,
@@ -174,7 +173,9 @@ def _gaps(warehouse: Warehouse, options: Options) -> DataFrame:
     today, zones = _now(options).date(), warehouse.read(schemas.ZONES)
     horizon = materialize(stored_horizon(warehouse, Viewpoint.of(today), zones, options.days))
     models = _named_models(options) or models_in_use(warehouse)
-    return what_if.missing_forecasts(zones, horizon, saved_models(warehouse), today, options.days, models)
+    return what_if.missing_forecasts(
+        zones, horizon, saved_models(warehouse), today, options.days, models
+    )
 
 
 def _listen(warehouse: Warehouse, options: Options) -> None:
@@ -250,7 +251,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="folder of the tables that jobs write")
     shared.add_argument("--landing", help="read-only folder of NAME.parquet input tables")
-    shared.add_argument("--period", choices=PERIODS, help="partition size; by default to suit the data")
+    shared.add_argument(
+        "--period", choices=PERIODS, help="partition size; by default to suit the data"
+    )
     shared.add_argument("--now", type=datetime.fromisoformat, help="run time in place of the clock")
     shared.add_argument("--rows", type=_positive, default=20, help="result rows to print")
 

@@ -50,7 +50,9 @@ def with_strict_json(rows: DataFrame, name: str, text: Column, schema: str) -> D
     """
     seal = F.xxhash64(text).cast("string")
     envelope = F.from_json(
-        F.concat(F.lit('{"_values":{"'), seal, F.lit('":'), text, F.lit(',"/'), seal, F.lit('":null}}')),
+        F.concat(
+            F.lit('{"_values":{"'), seal, F.lit('":'), text, F.lit(',"/'), seal, F.lit('":null}}')
+        ),
         f"_values map<string, {schema}>, _damaged string",
         _STRICT_JSON,
     )

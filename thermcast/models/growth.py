@@ -99,8 +99,9 @@ def _best_splits(
     at_top = np.flatnonzero(score == top.repeat(per_node[nodes]))
     best = cuts[at_top[at_top.searchsorted(starts)]]
     unsplit = _shrunk(total, rules.l1)[nodes] ** 2 / (weight + rules.l2)[nodes]
-    feature, threshold = places[best] // sample.places.shape[1], values[best] / 2 + values[best + 1] / 2
-    return tuple(each[top > (1 + 1e-6) * unsplit] for each in (nodes, feature, threshold, top - unsplit))
+    feature, gain = places[best] // sample.places.shape[1], top - unsplit
+    threshold = values[best] / 2 + values[best + 1] / 2
+    return tuple(each[gain > 1e-6 * unsplit] for each in (nodes, feature, threshold, gain))
 
 
 def grow(
@@ -121,7 +122,8 @@ def grow(
     unit = np.bincount(tree[:drawn], np.abs(target) * weight, trees) / 2**30
     unit[unit == 0] = 1
     total = np.rint(target / unit.take(tree[:drawn])).astype(np.int64) * weight
-    sample, in_units = _Sample(inputs, row[:drawn], weight, total), rules._replace(l1=rules.l1 / unit)
+    sample = _Sample(inputs, row[:drawn], weight, total)
+    in_units = rules._replace(l1=rules.l1 / unit)
 
     levels, leaf = [], np.empty(len(tree), np.intp)
     owner, entry, home = np.arange(trees), np.arange(len(tree)), tree

@@ -78,7 +78,9 @@ class SharedTrees(TreeModel):
     def _settings_of(self, pool: str) -> SharedTrees:
         return replace(self, **json.loads(json.loads(pool).get("params", "{}")))
 
-    def _grow(self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet, pool: str) -> bytes:
+    def _grow(
+        self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet, pool: str
+    ) -> bytes:
         fit_rows = F.floor(F.col("train_rows") * self.fit_share).cast("int").alias("train_rows")
         cuts = cuts.where(F.col("_pool") == pool).select(ZONE, fit_rows)
         tasks = math.ceil(cuts.agg(F.sum("train_rows")).first()[0] / _ROWS_PER_TASK)
@@ -93,9 +95,14 @@ class SharedTrees(TreeModel):
         model = self._settings_of(pool).estimator(len(inputs)).fit(rows)
         return to_bytes(_nodes_of(history.sparkSession, model), feature_set.inputs)
 
-    def _adapt_all(self, jobs: DataFrame, grown: dict[str, bytes], feature_set: FeatureSet) -> DataFrame:
+    def _adapt_all(
+        self, jobs: DataFrame, grown: dict[str, bytes], feature_set: FeatureSet
+    ) -> DataFrame:
         sent = jobs.sparkSession.sparkContext.broadcast(
-            {pool: (_name_of(state), from_bytes(state, feature_set.inputs)) for pool, state in grown.items()}
+            {
+                pool: (_name_of(state), from_bytes(state, feature_set.inputs))
+                for pool, state in grown.items()
+            }
         )
 
         def adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,25 +116,33 @@ class SharedTrees(TreeModel):
                         batch.slice(position, 1)
                         .drop_columns(["_pool", "_series"])
                         .append_column("ensemble", pa.array([name]))
-                        .append_column("state", pa.array([to_bytes(learned.arrays, feature_set.inputs)]))
+                        .append_column(
+                            "state", pa.array([to_bytes(learned.arrays, feature_set.inputs)])
+                        )
                         .append_column("importances", pa.array([learned.importances], DOUBLES))
                         .append_column("curve", pa.array([learned.curve], DOUBLES))
                     )
 
         results = "ensemble string, state binary, importances array<double>, curve array<double>"
-        return jobs.mapInArrow(adapt, f"{ddl(dict(jobs.drop('_pool', '_series').dtypes))}, {results}")
+        return jobs.mapInArrow(
+            adapt, f"{ddl(dict(jobs.drop('_pool', '_series').dtypes))}, {results}"
+        )
 
     def _adapt(self, nodes: Arrays, days: np.ndarray) -> Learned:
         """What one zone, with these training rows, takes from the shared trees."""
         fitted, judged = np.split(days, [int(len(days) * self.fit_share)])
         varies = np.ptp(fitted, axis=0) > 0
         centre = np.where(varies, fitted.mean(axis=0), fitted[0])
-        own = {"centre": centre, "spread": fitted.std(axis=0) * varies, "count": len(nodes["roots"])}
+        own = {
+            "centre": centre, "spread": fitted.std(axis=0) * varies, "count": len(nodes["roots"])
+        }
         outputs = Trees.from_shared(nodes, own).outputs(judged[:, :-1])
         own["count"], curve = self.best_length(outputs, judged[:, -1])
         used = slice(np.append(nodes["roots"], len(nodes["gain"]))[own["count"]])
         gains = nodes["gain"][used] * varies[-1] * varies[nodes["feature"][used]]
-        return Learned(own, split_importances(nodes["feature"][used], gains, len(centre) - 1), curve)
+        return Learned(
+            own, split_importances(nodes["feature"][used], gains, len(centre) - 1), curve
+        )
 
 
 def _name_of(state: bytes) -> str:

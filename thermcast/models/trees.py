@@ -48,7 +48,7 @@ class Trees(NamedTuple):
 
     @classmethod
     def from_shared(cls, nodes: Arrays, zone: Arrays) -> Trees:
-        """A zone's first ``count`` of trees that were grown on z-scores, in the zone's own units."""
+        """The first ``count`` of trees that were grown on z-scores, in one zone's own units."""
         roots, feature, score = nodes["roots"], nodes["feature"], nodes["value"]
         centre, spread = zone["centre"].take(feature), zone["spread"].take(feature)
         is_leaf = feature == LEAF

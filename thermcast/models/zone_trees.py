@@ -45,7 +45,9 @@ class ZoneForest(Bagging, SeriesModel):
         (days, inputs), trees = x.shape, self.n_estimators
         chosen = np.arange(inputs) < self.inputs_tried(inputs)
         depth = days if self.max_depth is None else self.max_depth
-        rules = Rules(*[np.full(trees, limit) for limit in (depth, self.min_samples_leaf, 0.0, 0.0)])
+        rules = Rules(
+            *[np.full(trees, limit) for limit in (depth, self.min_samples_leaf, 0.0, 0.0)]
+        )
         random = np.random.default_rng(self.seed)
 
         def draw_inputs(nodes: np.ndarray) -> np.ndarray:
@@ -55,7 +57,9 @@ class ZoneForest(Bagging, SeriesModel):
         times_drawn = np.bincount(draws.reshape(-1))
         drawn = np.flatnonzero(times_drawn > 0)
         tree, row = np.divmod(drawn, days)
-        nodes, _ = grow(Inputs(x), tree, row, y[row] - y.mean(), times_drawn[drawn], rules, draw_inputs)
+        nodes, _ = grow(
+            Inputs(x), tree, row, y[row] - y.mean(), times_drawn[drawn], rules, draw_inputs
+        )
         arrays = {
             "count": trees,
             "leaf_offset": y.mean(),

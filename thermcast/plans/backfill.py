@@ -77,7 +77,9 @@ def _load_answers(
             lambda: warehouse.replace(FAILED_REQUESTS[feed.name], failed),
         ],
     )
-    before = warehouse.read_earlier(feed.table, state, distinct_days(offered, feed.table.row_date()))
+    before = warehouse.read_earlier(
+        feed.table, state, distinct_days(offered, feed.table.row_date())
+    )
     events = [
         zones.selectExpr(ZONE, "'listed' as effect"),
         settled.selectExpr(ZONE, "'requests' as effect"),

@@ -112,7 +112,9 @@ class ReportWriter:
     def refresh(self, today: date) -> None:
         warehouse = self._warehouse
         states = {spec.name: self._state(spec) for spec in (*STORED_TABLES, ZONES)}
-        changed = {name for name, state in states.items() if (name, state) not in self._seen.items()}
+        changed = {
+            name for name, state in states.items() if (name, state) not in self._seen.items()
+        }
         if today != self._seen_on:
             changed.add(_THE_DATE)
         if FORECASTS.name in changed:
@@ -126,7 +128,9 @@ class ReportWriter:
         panels = {
             "actuals_and_forecasts": (
                 {gas, forecasts, _THE_DATE},
-                lambda: dashboard.actuals_and_forecasts(recent(GAS_READINGS), recent(FORECASTS), today),
+                lambda: dashboard.actuals_and_forecasts(
+                    recent(GAS_READINGS), recent(FORECASTS), today
+                ),
             ),
             "latest_forecasts": ({forecasts}, lambda: dashboard.latest_forecasts(newest)),
             "outlook": ({forecasts, _THE_DATE}, lambda: dashboard.outlook(newest, today)),
@@ -172,7 +176,9 @@ class ReportWriter:
         days = self._days_written(FORECASTS, states)
         rows = self._warehouse.read(FORECASTS, days)
         if days is not None:
-            rows = rows.unionByName(self._newest_forecasts.where(~F.col("forecast_date").isin(days)))
+            rows = rows.unionByName(
+                self._newest_forecasts.where(~F.col("forecast_date").isin(days))
+            )
         ends = rows.groupBy(ZONE).agg(
             F.max("forecast_date").alias("furthest"), F.max("created_at").alias("newest")
         )

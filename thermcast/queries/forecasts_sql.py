@@ -117,8 +117,8 @@ USING (zone_id, model)
 MISSING_FORECASTS = f"""
 WITH horizon AS ({HORIZON_FEATURES})
 SELECT zone_id, forecast_date, model_name,
-       CASE WHEN (zone_id, model_name || '.pkl') NOT IN (SELECT (zone_id, file_name) FROM model_files)
-                THEN 'no_model'
+       CASE WHEN (zone_id, model_name || '.pkl')
+                 NOT IN (SELECT (zone_id, file_name) FROM model_files) THEN 'no_model'
             WHEN source IS NULL THEN 'no_weather'
             WHEN gas_date IS NULL THEN 'day_missing'
             WHEN hdd + avg_wind_ms IS NULL THEN 'incomplete_weather'

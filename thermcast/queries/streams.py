@@ -105,7 +105,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, today: date = TODAY) ->
 def export_reports(
     spark: SparkSession, data_dir: str, destination: str | None = None, today: date = TODAY
 ) -> DataFrame:
-    """Export the reports before and after a day's loads, and sum up what an outside reader finds."""
+    """Export the reports before and after a day's loads, and sum up what a reader then finds."""
     warehouse = Warehouse.copy_of(spark, data_dir)
     writer = report_tables.ReportWriter(warehouse)
     export = report_tables.ReportExport(warehouse, destination or f"{warehouse.root}/exported")

@@ -85,7 +85,7 @@ def pooled_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's held-out days as predicted by MLlib itself: the way to try any of its regressors."""
+    """Each zone's held-out days as scored by MLlib itself: the way to try any regressor of it."""
     forest = RandomForest().estimator(len(MODEL_INPUTS))
     return pooled.pooled_estimator(history(spark, data_dir), forest)
 

@@ -33,7 +33,9 @@ def weather_scenarios(
         horizon.withColumn("t2m_shift", F.explode(F.lit(sorted({0, *t2m_shifts}))))
         .withColumn("wind_shift", F.explode(F.lit(sorted({0, *wind_shifts}))))
         .withColumn("hdd", heating_degree_days(F.col("avg_t2m") + F.col("t2m_shift")))
-        .withColumn("avg_wind_ms", F.when((wind > 0) | (F.col("wind_shift") == 0), wind).otherwise(0.0))
+        .withColumn(
+            "avg_wind_ms", F.when((wind > 0) | (F.col("wind_shift") == 0), wind).otherwise(0.0)
+        )
     )
     unshifted = F.max(F.expr(f"if(t2m_shift = 0 and wind_shift = 0, {PREDICTED}, null)"))
     change = F.col(PREDICTED) - unshifted.over(Window.partitionBy(ZONE, "gas_date", "model_name"))

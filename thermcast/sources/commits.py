@@ -69,12 +69,14 @@ class Commit(NamedTuple):
         return [partition for partition in self.partitions if _first_day(partition) in starts]
 
     def between(self, since: date | None, until: date | None) -> Commit:
-        """This state without the periods that lie wholly outside a range. None leaves an end open."""
+        """This state without the periods wholly outside a range. None leaves an end open."""
         if since is None and until is None:
             return self
         first, last = PERIODS[self.period](since or date.min), until or date.max
         dated = [partition for partition in self.partitions if _first_day(partition)]
-        return self._replace(partitions=[each for each in dated if first <= _first_day(each) <= last])
+        return self._replace(
+            partitions=[each for each in dated if first <= _first_day(each) <= last]
+        )
 
     def most_pieces(self, days: Days) -> int:
         """The most folders over which any period of ``days`` is scattered."""

@@ -209,7 +209,7 @@ class Warehouse:
             stored = self._stored(spec, base._replace(partitions=thinned))
         rows = _laid_out(spec, base, stored.join(broadcast_if_few(leaving), key, "left_anti"))
         if spec.piece:
-            # What outlived its neighbours is kept apart, so that it need not move with the new rows.
+            # What outlived its neighbours is kept apart, so that it need not move again.
             rows = rows.withColumn(PIECE, F.bitwise_not(PIECE))
         if added is not None:
             rows = rows.unionByName(_laid_out(spec, base, added))

@@ -75,7 +75,9 @@ class Listener:
     feature_set: FeatureSet = DEFAULT_FEATURES
     add_inputs: AddInputs = lambda rows: rows
 
-    def on_messages(self, messages: DataFrame, every_seconds: float | None = None) -> StreamingQuery:
+    def on_messages(
+        self, messages: DataFrame, every_seconds: float | None = None
+    ) -> StreamingQuery:
         """Run for each zone that a message names.
 
         A run is dated by its message and not by the clock, so a replay writes the same rows. Of a
@@ -98,7 +100,7 @@ class Listener:
         clock: Callable[[], datetime] = utc_now,
         every_seconds: float | None = None,
     ) -> StreamingQuery:
-        """Run, as of the ``clock``, for each zone with a message or a landed row; keep ``LAST_RUNS``."""
+        """Run by the ``clock`` for each zone with a message or landed row; keep ``LAST_RUNS``."""
 
         def serve(batch: DataFrame) -> None:
             now = as_utc(clock())
@@ -149,7 +151,9 @@ class Listener:
         if not (days := distinct_days(requests, "as_of")):
             return None
         view, inputs = Viewpoint(days, broadcast_if_few(requests)), self.feature_set.inputs
-        horizon = stored_horizon(self.warehouse, view, requests, self.days, inputs, self.weather_service)
+        horizon = stored_horizon(
+            self.warehouse, view, requests, self.days, inputs, self.weather_service
+        )
         horizon = materialize(horizon.join(view.requests, ISSUE))
         forecasts = forecast_from(
             self.warehouse,
