@@ -38,9 +38,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     @F.arrow_udf("title string, text string")
     def rendered(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array((render(html.as_py() or "") for html in batch), kind, size=len(batch))
+            sources = ((html.as_py() or b"").decode(errors="replace") for html in batch)
+            yield pa.array(map(render, sources), kind, size=len(batch))
 
-    page = rendered("html")
+    page = rendered(F.col("html").cast("binary"))
     return pages.withColumns({"title": page["title"], "text": page["text"]})
 
 

@@ -75,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 def _classes(docs: DataFrame, sets: ShingleSets, count_links: bool, block_bytes: int) -> DataFrame:
     """digest, n_shingles, component_id and a ``label`` for the class, of each distinct text."""
     with Workspace(docs.sparkSession) as work:
-        texts = work.table(distinct_texts(docs))
+        texts = work.table(distinct_texts(docs).withColumn("text", F.col("text").cast("binary")))
         visits = work.table(signed_visits(texts, sets))
         met = meetings(work, texts, visits, sets)
 

@@ -130,18 +130,18 @@ class ShingleSets:
                 }
             )
 
-    def exact(self, text: str) -> set[tuple[bytes, ...]]:
-        words = text.encode().lower().split()
+    def exact(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
         return set(zip(*(words[step:] for step in range(min(self.words, len(words))))))
 
     def _reaches(self, shared: np.ndarray | int, summed: np.ndarray | int) -> np.ndarray | bool:
         return self._whole * shared >= self._part * (summed - shared)
 
-    def linked(self, first: str, second: str) -> bool:
+    def linked(self, first: bytes, second: bytes) -> bool:
         ours, theirs = self.exact(first), self.exact(second)
         return self._reaches(len(ours & theirs), len(ours) + len(theirs))
 
-    def link_matrix(self, left: list[str], right: list[str]) -> np.ndarray:
+    def link_matrix(self, left: list[bytes], right: list[bytes]) -> np.ndarray:
         """``linked`` for two blocks of texts, as a product over the shingles that both hold."""
         numbers: dict[tuple[bytes, ...], int] = {}
         sets = [
