@@ -109,8 +109,9 @@ def saved_arrays(saved: pa.StructScalar, inputs: Sequence[str]) -> Arrays:
 class ArrayModel(DemandModel):
     """A model whose fits are scored in NumPy, each on all its rows at once."""
 
-    # The values that a random search draws each setting from.
+    # What the random and the adaptive search draw each setting from.
     grid: Mapping[str, Sequence] | None = None
+    ranges: Mapping[str, object] | None = None
 
     @abstractmethod
     def restorer(self, fitted: DataFrame) -> Restorer:
@@ -180,7 +181,6 @@ class SeriesModel(ArrayModel):
     searches draw those from ``grid`` (lists of values) or ``ranges`` (of ``tuning.Range``).
     """
 
-    ranges: Mapping[str, object] | None = None
     tasks_per_core: int = 3
 
     @abstractmethod

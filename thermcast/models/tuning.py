@@ -8,21 +8,22 @@ from __future__ import annotations
 import json
 import math
 import random
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermcast.functions.measures import rmse
 from thermcast.models.base import PREDICTED
-from thermcast.models.series import ArrayModel, SeriesModel, deal_out, pack_series, series_matrix
+from thermcast.models.series import ArrayModel
 from thermcast.operators import trials as pruning
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, expanding_cuts, training_rows
 from thermcast.session import materialize
-from thermcast.settings import SEARCH_TRIALS, SEED, ZONE
+from thermcast.settings import FOLDS, SEARCH_TRIALS, SEED, ZONE
+from thermcast.sources.schemas import TUNING_TRIALS, TableSpec
+from thermcast.sources.tables import empty_table
 
 Search = Callable[[ArrayModel, DataFrame, FeatureSet], DataFrame]
 
@@ -30,12 +31,11 @@ Search = Callable[[ArrayModel, DataFrame, FeatureSet], DataFrame]
 _PARENTS = 3
 _FIRST_REACH = 0.4
 
-# A study's trials. ``point`` places the settings within their ranges, and ``score``, by which
-# the list sorts, is the mean error of a complete trial.
-_TRIALS = (
-    "array<struct<score:double,trial:int,point:array<double>,params:string,"
-    "fold_rmses:array<double>,state:string>>"
-)
+_TRIAL = [ZONE, "trial"]
+
+# A trial's ``point`` places its settings within their ranges.
+_TRIED = TableSpec.flat("tried", "zone_id bigint, trial int, point array<double>, params string")
+_SCORES = TableSpec.flat("scores", "zone_id bigint, trial int, fold int, rmse_mcm double")
 
 
 class Range(NamedTuple):
@@ -71,6 +71,13 @@ def _is_lowest(score: str) -> Column:
     return F.row_number().over(best_first) == 1
 
 
+def _fold_scores(
+    model: ArrayModel, rows: DataFrame, cuts: DataFrame, feature_set: FeatureSet
+) -> DataFrame:
+    fits = model.backtest(rows, cuts, feature_set).groupBy(*_TRIAL, "params", "fold")
+    return fits.agg(rmse(F.col(feature_set.target), F.col(PREDICTED)).alias("rmse_mcm"))
+
+
 def random_search(
     model: ArrayModel,
     history: DataFrame,
@@ -91,9 +98,8 @@ def random_search(
     # Folds are added in a fixed order, so that equally good trials tie to the last bit.
     mean_over_folds = "aggregate(sort_array(collect_list(rmse)), 0d, (a, b) -> a + b) / count(*)"
     return (
-        model.backtest(rows, cuts, feature_set)
-        .groupBy(ZONE, "trial", "params", "fold")
-        .agg(rmse(F.col(feature_set.target), F.col(PREDICTED)).alias("rmse"))
+        _fold_scores(model, rows, cuts, feature_set)
+        .withColumnRenamed("rmse_mcm", "rmse")
         .repartition(ZONE)
         .groupBy(ZONE, "trial", "params")
         .agg(F.expr(mean_over_folds).alias("cv_rmse_mcm"))
@@ -102,7 +108,7 @@ def random_search(
 
 
 def adaptive_search(
-    model: SeriesModel,
+    model: ArrayModel,
     history: DataFrame,
     feature_set: FeatureSet = DEFAULT_FEATURES,
     trials: int = SEARCH_TRIALS,
@@ -113,28 +119,37 @@ def adaptive_search(
 
     The first wave is drawn evenly. Each later one is drawn around the zone's best trials so far,
     closer each time. A trial reports its ``fold_rmses`` as far as it ran, and its ``state``.
+
+    Within a wave, the median rule is replayed over the table of scores, and all the fits that it
+    still needs run as one job, until every trial has the verdict it would get if run one by one.
     """
-    if not isinstance(model, SeriesModel) or not model.ranges:
+    if not model.ranges:
         raise ValueError(f"{model.name} has no ranges to search")
-    rows = training_rows(history)
-    fold_sizes = F.sort_array(F.collect_list(F.struct("train_rows", "valid_rows")))
-    studies = (
-        expanding_cuts(rows)
-        .groupBy(ZONE)
-        .agg(fold_sizes.alias("_folds"), F.max("train_rows").alias("_size"))
-        .join(pack_series(rows, feature_set).hint("merge"), ZONE)
-        .withColumn("_trials", F.array().cast(_TRIALS))
-    )
-    studies = deal_out(studies, "_size", model.tasks_per_core)
+    spark, rows = history.sparkSession, training_rows(history)
+    cuts = materialize(expanding_cuts(rows))
+    tried, scores = empty_table(spark, _TRIED), empty_table(spark, _SCORES)
+    zones, verdicts = cuts.select(ZONE).distinct(), _verdicts(scores)
     for wave, first in enumerate(range(1, trials + 1, wave_size)):
         numbers = range(first, min(first + wave_size, trials + 1))
         proposals = _proposals(model.ranges, numbers, _FIRST_REACH / wave if wave else None, seed)
-        proposed = studies.withColumn("_trials", F.concat("_trials", proposals))
-        studies = materialize(_run_wave(model, proposed))
+        complete = tried.join(verdicts.where(F.col("state") == pruning.COMPLETE), _TRIAL)
+        best_first = F.sort_array(F.collect_list(F.struct("running_rmse", "trial", "point")))
+        parents = complete.groupBy(ZONE).agg(F.slice(best_first, 1, _PARENTS).alias("_parents"))
+        proposed = (parents if wave else zones).select(ZONE, F.inline(proposals))
+        tried = materialize(tried.union(proposed))
+        while not (due := materialize(_folds_due(tried, verdicts, scores))).isEmpty():
+            new = _fold_scores(model, rows, due.join(cuts, [ZONE, "fold"]), feature_set)
+            attempts = due.join(new, due.columns, "left").select(scores.columns)
+            scores = materialize(scores.union(attempts).hint("rebalance"))
+            verdicts = _verdicts(scores)
+
+    in_fold_order = F.sort_array(F.collect_list(F.struct("fold", "rmse_mcm")))["rmse_mcm"]
     return (
-        studies.select(ZONE, F.inline("_trials"))
-        .withColumn("is_best", _is_lowest("score"))
-        .drop("point", "score")
+        tried.join(verdicts, _TRIAL)
+        .join(scores.groupBy(*_TRIAL).agg(in_fold_order.alias("fold_rmses")), _TRIAL)
+        .withColumn("fold_rmses", F.slice("fold_rmses", 1, F.col("folds_run")))
+        .withColumn("score", F.when(F.col("state") == pruning.COMPLETE, F.col("running_rmse")))
+        .select(*_TRIAL, "params", "fold_rmses", "state", _is_lowest("score").alias("is_best"))
     )
 
 
@@ -142,8 +157,7 @@ def _proposals(
     ranges: Mapping[str, Range], numbers: range, reach: float | None, seed: int
 ) -> Column:
     """New trials for a study. Chance comes from hashes, so a retried task draws the same."""
-    complete = F.filter("_trials", lambda trial: trial["score"].isNotNull())
-    parents = F.slice(F.sort_array(complete), 1, _PARENTS)
+    parents = F.col("_parents")
 
     def chance(*labels: Column) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), *labels), F.lit(2**30)) / 2**30
@@ -163,67 +177,27 @@ def _proposals(
     def untried(drawn: Column) -> Column:
         point = drawn["point"]
         values = [span.at(point[i]).alias(name) for i, (name, span) in enumerate(ranges.items())]
-        params = F.to_json(F.struct(*values))
-        return F.struct(F.lit(None), drawn["trial"], point, params, F.array(), F.lit(None))
+        return drawn.withField("params", F.to_json(F.struct(*values)))
 
-    return F.transform(F.transform(F.lit(list(numbers)), with_point), untried).cast(_TRIALS)
+    return F.transform(F.transform(F.lit(list(numbers)), with_point), untried)
 
 
-class _Study(NamedTuple):
-    """One zone's search, inside the task that runs a wave of it."""
+def _verdicts(scores: DataFrame) -> DataFrame:
+    """The median rule over each zone's fold scores. A trial that lacks some shows as failed."""
+    judged = pruning.prune_trials(TUNING_TRIALS.conform(scores.withColumn("study_id", F.col(ZONE))))
+    return materialize(judged.withColumnRenamed("study_id", ZONE))
 
-    trials: list[dict]
-    folds: list[dict]
-    days: np.ndarray
 
-    def verdicts(self) -> Iterator[tuple[dict, pruning.Verdict]]:
-        rule = pruning.MedianRule(len(self.folds))
-        return ((trial, rule.judge(trial["fold_rmses"])) for trial in self.trials)
+def _folds_due(tried: DataFrame, verdicts: DataFrame, scores: DataFrame) -> DataFrame:
+    """The fits that undecided trials need next.
 
-    def wanted_fits(self) -> Iterator[tuple[dict, int, np.ndarray]]:
-        """(trial, training rows, days) for the trials that ran out of scores unpruned.
-
-        The early folds come first. The late ones cost the most and are spent on survivors.
-        """
-        for trial, (state, folds_run, _) in self.verdicts():
-            if state == pruning.FAILED:
-                is_on_probation = not folds_run and trial["trial"] > pruning.UNPRUNED_TRIALS
-                last = pruning.FIRST_PRUNING_FOLD if is_on_probation else None
-                for fold in self.folds[folds_run:last]:
-                    cut = fold["train_rows"]
-                    yield trial, cut, self.days[: cut + fold["valid_rows"]]
-
-    def judged_trials(self) -> list[dict]:
-        return [
-            {
-                **trial,
-                "state": state,
-                "fold_rmses": trial["fold_rmses"][:folds_run],
-                "score": running if state == pruning.COMPLETE else None,
-            }
-            for trial, (state, folds_run, running) in self.verdicts()
-        ]
-
-
-def _run_wave(model: SeriesModel, studies: DataFrame) -> DataFrame:
-    """Score each study's new trials, with the verdicts they would get if run one by one.
-
-    The median rule is replayed over the scores so far, and all the fits it still needs are made
-    as one batch, until every trial is complete or pruned.
+    The early folds come first. The late ones cost the most and are spent on survivors.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = batch["_trials"].to_pylist(), batch["_folds"].to_pylist()
-            zones = list(map(_Study, *columns, map(series_matrix, batch["_series"])))
-            while wanted := [fit for study in zones for fit in study.wanted_fits()]:
-                fits = model.learn_in_batches(
-                    model.problem(days, cut, trial["params"]) for trial, cut, days in wanted
-                )
-                for (trial, cut, days), learned in zip(wanted, fits):
-                    error = model.apply(learned.arrays, days[cut:, :-1]) - days[cut:, -1]
-                    trial["fold_rmses"].append(math.sqrt(np.mean(error * error)))
-            judged = pa.array([study.judged_trials() for study in zones], batch["_trials"].type)
-            yield batch.drop_columns(["_trials"]).append_column("_trials", judged)
-
-    return studies.mapInArrow(run, studies.schema.toNullable())
+    on_probation = F.isnull("state") & (F.col("trial") > pruning.UNPRUNED_TRIALS)
+    last = F.when(on_probation, pruning.FIRST_PRUNING_FOLD).otherwise(FOLDS)
+    return (
+        tried.join(verdicts, _TRIAL, "left")
+        .where(F.isnull("state") | (F.col("state") == pruning.FAILED))
+        .select(*_TRIAL, "params", F.explode(F.sequence(F.lit(1), last)).alias("fold"))
+        .join(scores, [*_TRIAL, "fold"], "left_anti")
+    )

@@ -27,14 +27,6 @@ _STEPS_PER_CHECK = 20
 class ZoneForest(Bagging, SeriesModel):
     """A forest per zone. ``min_samples_leaf`` counts distinct days."""
 
-    # The ranges that an adaptive search explores.
-    ranges = {
-        "n_estimators": Range(100, 600),
-        "max_depth": Range(3, 15),
-        "min_samples_leaf": Range(2, 20),
-        "max_features": Range(0.3, 1.0),
-    }
-
     def learn(self, problems):
         return (settings._grow_forest(x, y) for settings, x, y in problems)
 
@@ -83,10 +75,7 @@ class ZoneBoostedTrees(Boosting, SeriesModel):
         "reg_lambda": (0.5, 1.0, 2.0, 5.0),
     }
     ranges = {
-        "max_depth": Range(3, 6),
-        "learning_rate": Range(0.005, 0.2, log=True),
-        "subsample": Range(0.6, 1.0),
-        "colsample_bytree": Range(0.6, 1.0),
+        **Boosting.ranges,
         "reg_alpha": Range(0.001, 2.0, log=True),
         "reg_lambda": Range(0.1, 5.0, log=True),
     }
