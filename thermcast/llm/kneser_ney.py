@@ -5,7 +5,7 @@ No count is pruned. Only the vocabulary, which has at most ``MAX_WORDS`` entries
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.llm import trigram_shards as shards
-from thermcast.llm.arrays import in_slices, offsets_of, ranges, runs
+from thermcast.llm.arrays import Batches, in_slices, list_array, offsets_of, ranges, runs
+from thermcast.llm.packs import pack, unpack
 from thermcast.llm.texts import whole_text
 from thermcast.llm.tokens import WORDS_AND_PUNCTUATION, tokenize
 from thermcast.llm.trigram_shards import Counts, Order, Vocabulary
-from thermcast.llm.workspace import Workspace, attach, broadcast_if_few, settle, write_table
+from thermcast.llm.workspace import Workspace, attach, settle, step_settings, write_table
+from thermcast.session import broadcast_if_few
 
 MAX_WORDS = shards.WORD_MASK + 1 - shards.FIRST_WORD
 
@@ -34,6 +36,14 @@ _SUMS = "text_hash long, surprise long, tokens long"
 _UNITS_PER_NAT = 2**20
 _REQUESTS_PER_TASK = 8
 _LOAD_SAMPLE = 0.02
+_NGRAMS_AT_ONCE = 1 << 20
+
+# Answers are routed by batch. Should a redone task cut its rows into other batches than before,
+# Spark has to redo everything that was computed from the old ones.
+_REDO_AFTER_CHANGE = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
 
 
 def text_hash() -> Column:
@@ -100,7 +110,7 @@ class TrigramModel:
             self._tables[1].withColumn("n", F.lit(3))
         )
 
-        with Workspace(self._spark) as work:
+        with Workspace(self._spark) as work, step_settings(self._spark, _REDO_AFTER_CHANGE):
             replicas = work.table(_replicas(texts, layout, shard_tokens))
             replicas = broadcast_if_few(replicas, n_shards)
             sums = []
@@ -140,31 +150,39 @@ def _choose_words(trusted: DataFrame, min_count: int) -> tuple[np.ndarray, np.nd
     return hashes, counts, rare_words
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Batches) -> Batches:
     for batch in in_slices(batches, "text"):
         hashes = tokenize(batch["text"], WORDS_AND_PUNCTUATION).hashes().view(np.int64)
         yield pa.record_batch(pc.value_counts(hashes).flatten(), names=["hash", "n"])
 
 
-def _deal_trigrams(layout: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_trigrams(layout: Broadcast, batches: Batches) -> Batches:
     vocabulary = Vocabulary(*layout.value)
     for batch in in_slices(batches, "text"):
         trigrams, homes, _ = vocabulary.trigrams(batch["text"])
-        for shard, places in shards.by_shard(homes):
-            counts = Counts(*np.unique(trigrams[places], return_counts=True))
-            yield pa.record_batch({"shard": [shard], **counts.packed()})
+        order = trigrams.argsort()
+        firsts, counts = runs(trigrams[order])
+        yield Counts(trigrams[order[firsts]], counts).packed(homes[order[firsts]])
+
+
+def _tables_of(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    """Each stored shard and its n-grams."""
+    for batch in batches:
+        for row, shard in enumerate(batch["shard"].to_pylist()):
+            yield shard, shards.unpack_ngrams(batch["ngrams"].slice(row, 1))
 
 
-def _deal_bigrams(layout: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal_bigrams(layout: Broadcast, batches: Batches) -> Batches:
     """Count the different words before each bigram, for every shard that its first word spans."""
     vocabulary = Vocabulary(*layout.value)
-    for trigrams in (shards.unpack(each) for batch in batches for each in batch["ngrams"]):
+    for _, trigrams in _tables_of(batches):
         bigrams, counts = np.unique(shards.without_first_word(trigrams), return_counts=True)
         first, spans = vocabulary.shards_of(bigrams >> shards.WORD_BITS)
-        sources = np.arange(len(bigrams)).repeat(spans)
-        for shard, places in shards.by_shard(ranges(first, spans)):
-            part = Counts(bigrams[sources[places]], counts[sources[places]])
-            yield pa.record_batch({"shard": [shard], **part.packed()})
+        # A word that spans very many shards multiplies its bigrams, so they leave in helpings.
+        for start, size in zip(*runs(offsets_of(spans)[:-1] // _NGRAMS_AT_ONCE)):
+            some = np.arange(start, start + size)
+            copies = some.repeat(spans[some])
+            yield Counts(bigrams[copies], counts[copies]).packed(ranges(first[some], spans[some]))
 
 
 def _at_home(vocabulary: Vocabulary, bigrams: np.ndarray, shard: int) -> np.ndarray:
@@ -178,50 +196,47 @@ def _merger(bigram_layout: Broadcast | None):
         counts = table.counts
         if bigram_layout:
             counts = counts[_at_home(Vocabulary(*bigram_layout.value), table.ngrams, shard)]
-        tally = shards.counts_of_counts(counts)
-        yield pa.record_batch({"shard": [shard], **table.packed(), "tally": [tally]})
+        tally = pa.array([shards.counts_of_counts(counts)])
+        yield table.packed(np.full(len(table.ngrams), shard)).append_column("tally", tally)
 
     return merge
 
 
-def _count_endings(layout: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_endings(layout: Broadcast, batches: Batches) -> Batches:
     vocabulary = Vocabulary(*layout.value)
-    for batch in batches:
-        for shard, bigrams in zip(batch["shard"].to_pylist(), map(shards.unpack, batch["ngrams"])):
-            endings = bigrams[_at_home(vocabulary, bigrams, shard)] & shards.WORD_MASK
-            yield pa.record_batch(pc.value_counts(endings).flatten(), names=["number", "n"])
+    for shard, bigrams in _tables_of(batches):
+        endings = bigrams[_at_home(vocabulary, bigrams, shard)] & shards.WORD_MASK
+        yield pa.record_batch(pc.value_counts(endings).flatten(), names=["number", "n"])
 
 
 def _discounts(table: DataFrame) -> np.ndarray:
     return shards.discounts(table.agg(*(F.sum(F.col("tally")[k]) for k in range(4))).first())
 
 
-def _request(
-    layout: Broadcast, turn: int, passes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _request(layout: Broadcast, turn: int, passes: int, batches: Batches) -> Batches:
+    """Per batch and shard: the trigrams to look up, their texts and how many each text asks for."""
     vocabulary = Vocabulary(*layout.value)
     for number, batch in enumerate(in_slices(batches, "text")):
         trigrams, homes, rows = vocabulary.trigrams(batch["text"])
-        texts = batch["text_hash"].to_numpy()
-        sender = (TaskContext.get().partitionId() << 32) + number
-        for shard, places in shards.by_shard(homes):
-            if shard % passes == turn:
-                firsts, lengths = runs(rows[places])
-                yield pa.record_batch(
-                    {
-                        "shard": [shard],
-                        "batch": [sender],
-                        "ngrams": [shards.pack(trigrams[places])],
-                        "texts": [texts[rows[places[firsts]]]],
-                        "lengths": [shards.pack(lengths)],
-                    }
-                )
+        due = np.flatnonzero(homes % passes == turn)
+        due = due[shards.shard_order(homes[due])]
+        starts, lengths = runs(homes[due] * batch.num_rows + rows[due])
+        firsts, n_texts = runs(homes[due[starts]])
+        yield pa.record_batch(
+            {
+                "shard": homes[due[starts[firsts]]],
+                "batch": np.full(len(firsts), (TaskContext.get().partitionId() << 32) + number),
+                "ngrams": shards.pack_ngrams(trigrams[due], np.add.reduceat(lengths, firsts)),
+                "texts": list_array(batch["text_hash"].take(rows[due[starts]]), n_texts),
+                "lengths": pack(lengths, n_texts),
+            }
+        )
 
 
 def _replicas(texts: DataFrame, layout: Broadcast, shard_tokens: int) -> DataFrame:
-    """Over how many tasks to spread each shard. A sample sizes the load and decides nothing else."""
+    """Over how many tasks to spread each shard. A sample sizes the load, and only that."""
 
-    def loads(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def loads(batches: Batches) -> Batches:
         vocabulary = Vocabulary(*layout.value)
         for batch in in_slices(batches, "text"):
             homes = vocabulary.trigrams(batch["text"])[1]
@@ -241,8 +256,8 @@ def _side_by_side(requests: DataFrame, tables: DataFrame, replicas: DataFrame):
     copied = tables.join(replicas, "shard", "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), count - 1))
     )
-    asking, answering = (side.drop("replicas").groupBy("shard", "salt") for side in (salted, copied))
-    return asking.cogroup(answering)
+    asking, knowing = (side.drop("replicas").groupBy("shard", "salt") for side in (salted, copied))
+    return asking.cogroup(knowing)
 
 
 def _answerer(unigrams: Broadcast, discounts: list[np.ndarray], rare_words: int):
@@ -251,26 +266,32 @@ def _answerer(unigrams: Broadcast, discounts: list[np.ndarray], rare_words: int)
             Order(Counts.merged(tables.filter(pc.field("n") == n).to_batches()), discount)
             for n, discount in zip((2, 3), discounts)
         )
-        sums = []
-        for packed, lengths in zip(requests["ngrams"], requests["lengths"]):
-            asked = shards.unpack(packed)
+        requests, sums = requests.combine_chunks(), []
+        for some in in_slices(requests.to_batches(), "ngrams", 3 * _NGRAMS_AT_ONCE):
+            asked = shards.unpack_ngrams(some["ngrams"])
+            # Lookups in ascending order stay in the CPU cache.
+            order = asked.argsort()
+            asked, surprise = asked[order], np.empty(len(order), dtype=np.int64)
             words = asked & shards.WORD_MASK
             chances = bigrams.interpolate(shards.without_first_word(asked), unigrams.value[words])
             chances = trigrams.interpolate(asked, chances)
             chances[words == shards.UNKNOWN] /= rare_words + 1
-            surprise = np.rint(-np.log(chances) * _UNITS_PER_NAT).astype(np.int64)
-            sums.append(shards.pack(np.add.reduceat(surprise, offsets_of(shards.unpack(lengths))[:-1])))
+            surprise[order] = np.rint(-np.log(chances) * _UNITS_PER_NAT)
+            per_text = np.add.reduceat(surprise, offsets_of(unpack(some["lengths"]))[:-1])
+            sums.append(pack(per_text, some["texts"].value_lengths().to_numpy()))
         returned = requests.select(["batch", "texts", "lengths"])
-        return returned.append_column("surprise", pa.array(sums, pa.binary()))
+        return returned.append_column("surprise", pa.chunked_array(sums, pa.binary()))
 
     return answer
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
     """Sum what the shards have answered for the texts of one batch."""
-    parts = {"text_hash": pc.list_flatten(answers["texts"])}
-    for name, packs in (("surprise", answers["surprise"]), ("tokens", answers["lengths"])):
-        parts[name] = np.concatenate([shards.unpack(each) for each in packs])
+    parts = {
+        "text_hash": pc.list_flatten(answers["texts"]),
+        "surprise": unpack(answers["surprise"]),
+        "tokens": unpack(answers["lengths"]),
+    }
     sums = pa.table(parts).group_by("text_hash").aggregate([("surprise", "sum"), ("tokens", "sum")])
     return sums.rename_columns({"surprise_sum": "surprise", "tokens_sum": "tokens"})
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.llm.texts import whole_text
-from thermcast.llm.workspace import Workspace, attach, broadcast_if_few, settle
+from thermcast.llm.workspace import Workspace, attach, settle
+from thermcast.session import broadcast_if_few
 
 log = logging.getLogger(__name__)
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.llm.texts import ascii_lower, distinct_texts
-from thermcast.llm.workspace import Workspace, broadcast_if_few, settle, write_table
+from thermcast.llm.workspace import Workspace, settle, write_table
+from thermcast.session import broadcast_if_few
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _LISTS_PER_PHRASE = 3

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermcast.llm.kneser_ney import TrigramModel, text_hash
-from thermcast.llm.workspace import Workspace, attach, broadcast_if_few, settle
+from thermcast.llm.workspace import Workspace, attach, settle
+from thermcast.session import broadcast_if_few
 
 _FOLDS = 5
 _STEPS_PER_NAT = 1000

@@ -23,7 +23,8 @@ from thermcast.llm.arrays import in_slices, list_array, runs
 from thermcast.llm.block_max import BlockMaxIndex
 from thermcast.llm.texts import text_digest, whole_text
 from thermcast.llm.tokens import WORDS, tokenize
-from thermcast.llm.workspace import Workspace, attach, broadcast_if_few, settle
+from thermcast.llm.workspace import Workspace, attach, settle
+from thermcast.session import broadcast_if_few
 
 _NEIGHBOUR = "struct<doc_id: long, similarity: double, toxic: int>"
 _VOTES = f"digest binary, vote double, evidence array<{_NEIGHBOUR}>"

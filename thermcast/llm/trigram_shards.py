@@ -2,26 +2,28 @@
 
 A shard holds all that the two upper orders of the model need for its contexts, so one join scores
 a token. An n-gram is one integer, 21 bits a word, ordered so that equal contexts are adjacent.
-N-grams travel between tasks in compressed packs, one per batch and shard.
+N-grams travel between tasks in packs, one per batch and shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
 
 from thermcast.llm.arrays import mix, offsets_of, ranges, runs
+from thermcast.llm.packs import pack, unpack
 from thermcast.llm.tokens import WORDS_AND_PUNCTUATION, tokenize
 
 WORD_BITS = 21
 WORD_MASK = (1 << WORD_BITS) - 1
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 
+_WORD_SHIFTS = WORD_BITS * np.arange(3)
+
 
 class Vocabulary:
     """Numbers words, and places each context in a shard of about ``shard_tokens`` trusted tokens.
@@ -60,31 +62,18 @@ def without_first_word(trigrams: np.ndarray) -> np.ndarray:
     return ((trigrams >> 2 * WORD_BITS) << WORD_BITS) | (trigrams & WORD_MASK)
 
 
-def by_shard(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard and the positions that have it, in their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for first, count in zip(*runs(shards[order])):
-        yield int(shards[order[first]]), order[first : first + count]
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The order that brings each shard's entries together and otherwise leaves them as they are."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress n-grams or counts. Each byte of a word gets a block, and so a code, to itself."""
-    packer = zstandard.ZstdCompressor(level=1).compressobj(9 * len(values))
-    blocks = []
-    for word in range(3):
-        numbers = (values >> word * WORD_BITS) & WORD_MASK
-        for byte in range(3):
-            blocks.append(packer.compress((numbers >> 8 * byte).astype(np.uint8)))
-            blocks.append(packer.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
-    return b"".join(blocks) + packer.flush()
+def pack_ngrams(ngrams: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Word by word, since the common words have the small numbers."""
+    return pack(((ngrams[:, None] >> _WORD_SHIFTS) & WORD_MASK).reshape(-1), 3 * lengths)
 
 
-def unpack(packed: pa.BinaryScalar) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed.as_buffer()), np.uint8).reshape(3, 3, -1)
-    values = np.zeros(planes.shape[2], dtype=np.int64)
-    for word, byte in np.ndindex(3, 3):
-        values |= planes[word, byte].astype(np.int64) << (word * WORD_BITS + 8 * byte)
-    return values
+def unpack_ngrams(packs: pa.Array) -> np.ndarray:
+    return sum(words << shift for words, shift in zip(unpack(packs).reshape(-1, 3).T, _WORD_SHIFTS))
 
 
 class Counts(NamedTuple):
@@ -97,16 +86,25 @@ class Counts(NamedTuple):
     def merged(cls, batches: Iterable[pa.RecordBatch]) -> Counts:
         """The sum of packed counts, taken batch by batch so that memory follows the result."""
         total = cls(np.empty(0, np.int64), np.empty(0, np.int64))
-        for batch in batches:
-            ngrams = np.concatenate([total.ngrams, *map(unpack, batch["ngrams"])])
-            counts = np.concatenate([total.counts, *map(unpack, batch["counts"])])
+        for batch in filter(len, batches):
+            ngrams = np.concatenate((total.ngrams, unpack_ngrams(batch["ngrams"])))
+            counts = np.concatenate((total.counts, unpack(batch["counts"])))
             order = ngrams.argsort(kind="stable")
             firsts, _ = runs(ngrams[order])
             total = cls(ngrams[order[firsts]], np.add.reduceat(counts[order], firsts))
         return total
 
-    def packed(self) -> dict[str, list[bytes]]:
-        return {"ngrams": [pack(self.ngrams)], "counts": [pack(self.counts)]}
+    def packed(self, shards: np.ndarray) -> pa.RecordBatch:
+        """One row (shard, ngrams, counts) for each of the ``shards`` that the n-grams go to."""
+        order = shard_order(shards)
+        firsts, sizes = runs(shards[order])
+        return pa.record_batch(
+            {
+                "shard": shards[order[firsts]],
+                "ngrams": pack_ngrams(self.ngrams[order], sizes),
+                "counts": pack(self.counts[order], sizes),
+            }
+        )
 
 
 def counts_of_counts(counts: np.ndarray) -> list[int]:

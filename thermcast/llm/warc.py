@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.llm.texts import sha256
-from thermcast.llm.workspace import broadcast_if_few, settle, step_settings
+from thermcast.llm.workspace import settle, step_settings
+from thermcast.session import broadcast_if_few
 
 _LINE_END = "\r\n"
 _RECORD_END = b"\r\n\r\n"

@@ -3,17 +3,14 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermcast.session import materialize, shared_folder
 from thermcast.sources.folders import Folder, OwnFolder
 
-BROADCAST_ROWS = 1_000_000
-
 # A step's shuffle files are dead once its result is stored, and whole documents make Arrow
 # batches of the default size too large for a Python worker.
 _STEP_SETTINGS = {
@@ -25,10 +22,11 @@ _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
 
 
 @contextmanager
-def step_settings(spark: SparkSession) -> Iterator[None]:
+def step_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
     """Run actions with small batches and split joins, and free their shuffle files after each."""
-    before = {name: spark.conf.get(name) for name in _STEP_SETTINGS}
-    for name, value in _STEP_SETTINGS.items():
+    settings = _STEP_SETTINGS | dict(more or {})
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
@@ -72,15 +70,6 @@ class Workspace:
         return write_table(rows, self.path())
 
 
-def broadcast_if_few(narrow: DataFrame, rows: int | None = None) -> DataFrame:
-    """Broadcast fixed-width rows if there are few enough; otherwise leave the join to shuffle.
-
-    ``rows`` is an upper bound that the caller has already counted.
-    """
-    rows = narrow.count() if rows is None else rows
-    return F.broadcast(narrow) if rows <= BROADCAST_ROWS else narrow
-
-
 def free_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -90,7 +79,10 @@ def free_name(rows: DataFrame, name: str) -> str:
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame, results_key: str) -> DataFrame:
-    """Add to each row the other columns of its one match in ``results``, or nulls."""
+    """Add to each row the other columns of its one match in ``results``, or nulls.
+
+    ``rows`` are the join's outer side, so adaptive execution splits a hot key over many tasks.
+    """
     link = free_name(rows, "link")
     added = [name for name in results.columns if name != results_key]
     keyed = rows.withColumn(link, key).drop(*added)
