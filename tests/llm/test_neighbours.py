@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import with_clashes
-from thermcast.llm.neighbours import nearest_neighbours
+from thermcast.llm.neighbours import measure_recall, nearest_neighbours
 
 
 def embeddings(spark, rows):
@@ -17,14 +17,16 @@ def test_recall_on_vectors_without_any_structure(spark, block_values):
     matrix = (draw.standard_normal((3000, 48)) * draw.uniform(0.1, 9, (3000, 1))).astype(np.float32)
     vectors = embeddings(spark, list(enumerate(matrix.tolist())))
 
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), block_values=block_values)
+    queries = vectors.where("vec_id % 20 = 0")
+    found = nearest_neighbours(vectors, queries, block_values=block_values)
 
     unit = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1, keepdims=True)
     cosines = unit @ unit.T - 9 * np.eye(3000)
     truth = {(q, n) for q in range(0, 3000, 20) for n in np.argsort(-cosines[q])[:5]}
     rows = found.collect()
     assert len(rows) == len(truth)
-    assert len(truth & {(row.query_id, row.vec_id) for row in rows}) >= 0.95 * len(truth)
+    recall = len(truth & {(row.query_id, row.vec_id) for row in rows}) / len(truth)
+    assert 0.95 <= recall == pytest.approx(measure_recall(found, vectors, queries))
     assert [r.score for r in rows] == pytest.approx(
         [cosines[r.query_id, r.vec_id] for r in rows], 1e-12
     )

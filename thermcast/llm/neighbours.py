@@ -144,6 +144,17 @@ def nearest_neighbours(
         )
 
 
+def measure_recall(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 5) -> float:
+    """The share of the queries' true neighbours among those ``found``; 1 if they have none.
+
+    The truth comes from a search so wide that it verifies every vector.
+    """
+    everything = Hashing(projections=1, first_radius=_DIAMETER)
+    truth = nearest_neighbours(vectors, queries, k, everything)
+    missed = truth.join(found, ["query_id", "vec_id"], "left_anti")
+    return 1 - missed.count() / max(truth.count(), 1)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     rows = rows.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")
