@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from thermcast import settings
 from thermcast.functions.dates import as_utc, utc_now
 from thermcast.models.lstm import SequenceModel
-from thermcast.models.registry import ALL_MODELS, DEFAULT_MODELS, ZONE_MODELS, Registry
+from thermcast.models.registry import (
+    ALL_MODELS,
+    DEFAULT_MODELS,
+    SHARED_MODELS,
+    ZONE_MODELS,
+    Registry,
+)
 from thermcast.models.tuning import adaptive_search, random_search
 from thermcast.operators.asof import Viewpoint
 from thermcast.plans import (
@@ -48,6 +54,7 @@ log = logging.getLogger("thermcast")
 Options = argparse.Namespace
 
 _SEARCHES = {"adaptive": adaptive_search, "random": random_search}
+_TREES = {"shared": SHARED_MODELS, "zone": ZONE_MODELS}
 
 _NOTES = (
     training.TRAINING_NOTES,
@@ -117,8 +124,8 @@ def _load(warehouse: Warehouse, options: Options) -> DataFrame:
     return quality.table_extents(warehouse.read_or_empty)
 
 
-def _to_train(options: Options, by_zone: bool) -> Registry:
-    family = (ZONE_MODELS if by_zone else DEFAULT_MODELS).register(SequenceModel())
+def _to_train(options: Options, usual: Registry = DEFAULT_MODELS) -> Registry:
+    family = _TREES.get(options.trees, usual).register(SequenceModel())
     return family.only(options.models or DEFAULT_MODELS.names)
 
 
@@ -132,7 +139,7 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
         warehouse,
         stored_features(warehouse),
         _now(options),
-        _to_train(options, options.trees_by_zone or bool(options.tune)),
+        _to_train(options, ZONE_MODELS if options.tune else DEFAULT_MODELS),
         search=partial(_SEARCHES[options.tune], trials=options.trials) if options.tune else None,
         versions_kept=options.keep,
         outbox=_outbox(options),
@@ -144,7 +151,7 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _retrain(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train only the models that are missing or old."""
-    models = _to_train(options, options.trees_by_zone)
+    models = _to_train(options)
     return retraining.retrain_due(
         warehouse, _now(options), options.max_age, models, options.keep, _outbox(options)
     )
@@ -262,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     modelling.add_argument("--outbox", help="folder to publish JSON messages to")
 
     fitting = argparse.ArgumentParser(add_help=False)
-    fitting.add_argument("--trees-by-zone", action="store_true", help="share no trees among zones")
+    fitting.add_argument("--trees", choices=_TREES, help="grow all trees over all zones or by zone")
     fitting.add_argument(
         "--keep", type=_positive, default=settings.VERSIONS_KEPT, help="versions per model"
     )
@@ -305,9 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, continuous)
 
     own = command(_train, modelling, fitting)
-    own.add_argument(
-        "--tune", nargs="?", const="adaptive", choices=_SEARCHES, help="implies --trees-by-zone"
-    )
+    own.add_argument("--tune", nargs="?", const="adaptive", choices=_SEARCHES)
     own.add_argument("--trials", type=_positive, default=settings.SEARCH_TRIALS)
 
     own = command(_retrain, modelling, fitting)

@@ -53,11 +53,15 @@ class Registry:
         return self.stack(lambda model: tables[self.names.index(model.name)])
 
 
-DEFAULT_MODELS = Registry(RidgeModel(), BoostedTrees(), RandomForest())
+# All trees from MLlib, grown over all zones at once.
+SHARED_MODELS = Registry(RidgeModel(), BoostedTrees(), RandomForest())
 
-# The same names with trees of their own for every zone, which is what tuning by zone needs.
-# Either registry scores what the other has saved.
+# Trees of their own for every zone, which is what tuning by zone needs.
 ZONE_MODELS = Registry(RidgeModel(), ZoneBoostedTrees(), ZoneForest())
 
+# A training fits each model six times, and MLlib runs four jobs in a row for every boosted tree:
+# 24,000 jobs, however little the data. Any of these registries scores what another has saved.
+DEFAULT_MODELS = Registry(RidgeModel(), ZoneBoostedTrees(), RandomForest())
+
 # The sequence model is costly to train for every zone, so it is opt-in.
 ALL_MODELS = DEFAULT_MODELS.register(SequenceModel())

@@ -91,7 +91,8 @@ class SharedTrees(TreeModel):
             .select(*map(_on_zone_scale, feature_set.columns))
             .toDF(*inputs, "label")
         )
-        rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(materialize(rows))
+        rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
+        rows = materialize(rows.select("features", "label"))
         model = self._settings_of(pool).estimator(len(inputs)).fit(rows)
         return to_bytes(_nodes_of(history.sparkSession, model), feature_set.inputs)
 

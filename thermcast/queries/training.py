@@ -12,7 +12,7 @@ from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.models.boosting import BoostedTrees, Boosting
 from thermcast.models.forest import RandomForest
 from thermcast.models.lstm import SequenceModel
-from thermcast.models.registry import DEFAULT_MODELS, ZONE_MODELS, Registry
+from thermcast.models.registry import DEFAULT_MODELS, SHARED_MODELS, ZONE_MODELS, Registry
 from thermcast.operators import trials as recorded
 from thermcast.operators.daily import known_days
 from thermcast.operators.horizon import past_horizon_features
@@ -98,7 +98,7 @@ def walk_forward_cv(
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, models: Registry = DEFAULT_MODELS
+    spark: SparkSession, data_dir: str, models: Registry = SHARED_MODELS
 ) -> DataFrame:
     """Which inputs each zone's models lean on, with the leading four marked."""
     return evaluation.feature_importance(evaluation.fit_models(history(spark, data_dir), models))
