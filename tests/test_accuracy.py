@@ -5,31 +5,29 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
-from thermcast.models.registry import ZONE_MODELS
 from thermcast.queries import common, forecasts, training
 
 A_YEAR = 365
-RUNS = {
-    training.boosted_trees: {},
-    training.random_forest: {},
-    training.pooled_forest: {},
-    training.sequence_model: {},
-    forecasts.sequence_forecast: {},
-    training.walk_forward_cv: {"models": ZONE_MODELS},
-    forecasts.load_train_forecast: {"models": ZONE_MODELS},
-}
+QUERIES = [
+    training.boosted_trees,
+    training.random_forest,
+    training.pooled_forest,
+    training.walk_forward_cv,
+    forecasts.load_train_forecast,
+    training.sequence_model,
+    forecasts.sequence_forecast,
+]
 
 
 @pytest.fixture(scope="module")
 def results(spark, sample_dir):
-    """The queries side by side: boosting leaves most cores to the others."""
-    with ThreadPoolExecutor(2) as pool:
-        yield {
-            query: pool.submit(
-                lambda query=query: query(spark, sample_dir, **RUNS[query]).toPandas()
-            )
-            for query in RUNS
-        }
+    """The queries side by side: on so few rows, MLlib leaves most cores to the others."""
+
+    def run(query):
+        return query(spark, sample_dir).toPandas()
+
+    with ThreadPoolExecutor(3) as pool:
+        yield {query: pool.submit(run, query) for query in QUERIES}
 
 
 @pytest.fixture(scope="module")
