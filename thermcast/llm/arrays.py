@@ -62,7 +62,7 @@ def octets(data: bytes) -> np.ndarray:
 
 
 def in_slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 5 << 20
+    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 3 << 20
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds ``max_bytes`` of ``column`` at most, plus one row."""
     for batch in batches:

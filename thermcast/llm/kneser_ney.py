@@ -36,7 +36,7 @@ _SUMS = "text_hash long, surprise long, tokens long"
 _UNITS_PER_NAT = 2**20
 _REQUESTS_PER_TASK = 8
 _LOAD_SAMPLE = 0.02
-_NGRAMS_AT_ONCE = 1 << 20
+_NGRAMS_AT_ONCE = 1 << 19
 
 # Answers are routed by batch. Should a redone task cut its rows into other batches than before,
 # Spark has to redo everything that was computed from the old ones.

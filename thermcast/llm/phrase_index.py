@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.llm.texts import ascii_lower, distinct_texts
-from thermcast.llm.workspace import Workspace, settle, write_table
+from thermcast.llm.workspace import Workspace, settle, step_settings, write_table
 from thermcast.session import broadcast_if_few
 
 _WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _LISTS_PER_PHRASE = 3
+_SHARDS_PER_FILE = 4
 
 
 def words_of(text: Column) -> Column:
@@ -39,7 +40,10 @@ class PhraseIndex:
         postings = texts.select("text_id", found.alias("position", "word")).select(
             F.xxhash64(ascii_lower(F.col("word"))).alias("term"), "text_id", "position"
         )
-        write_table(postings.sortWithinPartitions("term"), f"{folder}/postings")
+        # Sorting needs some 30 bytes for each stored byte of text, so tasks get less than usual.
+        shards = _SHARDS_PER_FILE * max(1, len(texts.inputFiles()))
+        with step_settings(docs.sparkSession, {"spark.sql.files.minPartitionNum": str(shards)}):
+            write_table(postings.sortWithinPartitions("term"), f"{folder}/postings")
         return cls(docs.sparkSession, folder)
 
     def word_counts(self) -> DataFrame:

@@ -30,7 +30,7 @@ from thermcast.llm.workspace import Workspace, attach, settle
 
 # A run of consecutive windows of one text.
 _RUN = "text_id long, start long, windows long"
-_SORTED_AT_ONCE = 1 << 20
+_SORTED_AT_ONCE = 1 << 19
 
 # The pieces of a UTF-8 character at either end of a byte string, read as Latin-1.
 _BROKEN_ENDS = r"\A[\x80-\xBF]+|([\xC0-\xFF]|[\xE0-\xFF][\x80-\xBF]|[\xF0-\xFF][\x80-\xBF]{2})\z"

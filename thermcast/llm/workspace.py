@@ -15,10 +15,10 @@ from thermcast.sources.folders import Folder, OwnFolder
 # batches of the default size too large for a Python worker.
 _STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20),
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 << 20)}
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(4 << 20)}
 
 
 @contextmanager
@@ -32,7 +32,10 @@ def step_settings(spark: SparkSession, more: Mapping[str, str] | None = None) ->
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
