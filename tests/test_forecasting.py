@@ -109,3 +109,10 @@ def test_a_revised_linepack_reaches_later_days_but_no_earlier_month(spark, odd_w
     assert after.where("linepack = 5").count() > 10
     rewritten = set(after.inputFiles()) - set(before.inputFiles())
     assert {path.split("period=")[1][:7] for path in rewritten} == {"2025-01", "2025-02"}
+
+
+def test_each_zones_model_has_one_best_version(spark, sample_dir):
+    compared = forecasts.compare_versions(spark, sample_dir).toPandas()
+    per_model = compared.groupby(["zone_id", "model"])
+    assert compared.is_current.any() and (per_model.is_best.sum() == 1).all()
+    assert (per_model.days.nunique() == 1).all()
