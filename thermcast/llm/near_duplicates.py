@@ -76,17 +76,19 @@ def _classes(docs: DataFrame, sets: ShingleSets, count_links: bool, block_bytes:
     """digest, n_shingles, component_id and a ``label`` for the class, of each distinct text."""
     with Workspace(docs.sparkSession) as work:
         texts = work.table(distinct_texts(docs).withColumn("text", F.col("text").cast("binary")))
-        visits = work.table(signed_visits(texts, sets))
-        met = meetings(work, texts, visits, sets)
+        with Workspace(docs.sparkSession) as index:
+            visits = index.table(signed_visits(texts, sets))
+            sizes = work.table(visits.where("member").selectExpr("text_id", "size as n_shingles"))
+            met = work.table(meetings(index, texts, visits, sets))
 
         leaders = work.table(_leaders(met))
-        families = connected_components(work, _links_to_leaders(leaders, texts, sets))
-        blocks = work.table(_blocks(leaders, families, texts, block_bytes))
+        involved = work.table(texts.join(leaders, "text_id", "left_semi"))
+        families = connected_components(work, _links_to_leaders(leaders, involved, sets))
+        blocks = work.table(_blocks(leaders, families, involved, block_bytes))
         tiles = work.table(_blocks_that_meet(met, blocks, within_families=count_links))
-        compared = work.table(_compare_blocks(tiles, blocks, texts, sets))
+        compared = work.table(_compare_blocks(tiles, blocks, involved, sets))
         links = families.union(compared.select("text_id", "linked_to")).toDF("a", "b")
 
-        sizes = visits.where("member").select("text_id", F.col("size").alias("n_shingles"))
         labelled = with_root(texts, "text_id", connected_components(work, links), "label")
         labelled = labelled.join(sizes, "text_id", "left").fillna({"n_shingles": 0})
         worded = F.col("n_shingles") > 0

@@ -29,7 +29,7 @@ def meetings(work: Workspace, texts: DataFrame, visits: DataFrame, sets: Shingle
     hopeful = work.table(_not_isolated(visits))
     chosen = hopeful.join(texts, "text_id").select("visit", "member", "band", "text")
     entries = work.table(chosen.mapInArrow(sets.entries, ENTRIES))
-    shared = entries.join(_list_lengths(entries), "signature")
+    shared = work.table(entries.join(work.table(_list_lengths(entries)), "signature"))
     shared = shared.join(hopeful.select("visit", "text_id", "spare"), "visit")
     centrality = F.sum(F.when(~F.col("deleted"), F.col("wholes")).otherwise(0))
     shared = work.table(
@@ -40,7 +40,7 @@ def meetings(work: Workspace, texts: DataFrame, visits: DataFrame, sets: Shingle
     probes = work.table(_cheapest_probes(shared).select(*columns, F.lit(True).alias("probing")))
     postings = shared.where("member").withColumn("list", _list_of(F.col("deleted")))
     probed = postings.join(probes.select("list").distinct(), "list", "left_semi")
-    return probes.union(work.table(probed.select(*columns, F.lit(False).alias("probing"))))
+    return probes.union(probed.select(*columns, F.lit(False).alias("probing")))
 
 
 def _not_isolated(visits: DataFrame) -> DataFrame:
