@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, edited, in_order, prose, vocabulary
-from thermcast.llm.anchors import segments
+from thermcast.llm.anchors import anchor_lengths, segments
 from thermcast.llm.arrays import offsets_of
 from thermcast.llm.repeats import kept_bytes, kept_text, repeated_spans
 from thermcast.llm.suffix_array import suffix_arrays
@@ -35,14 +35,13 @@ def test_suffix_arrays_equal_sorting(texts):
     assert suffix_arrays(np.frombuffer(data, np.uint8), bounds).tolist() == expected
 
 
-@given(some_texts, st.integers(8, 30))
+@given(some_texts, st.integers(8, 30), st.integers(0, 1))
 @settings(deadline=None)
-def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(texts, window):
+def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(texts, window, level):
     data, bounds = joined(texts + texts[:1])
     anchors, starts = {}, []
-    for anchor, _, first, count in (
-        row for part in segments(data, bounds, window) for row in zip(*part)
-    ):
+    parts = segments(data, bounds, window, anchor_lengths(window)[level])
+    for anchor, _, first, count in (row for part in parts for row in zip(*part)):
         for start in range(first, first + count):
             assert anchors.setdefault(data[start : start + window], anchor) == anchor
             starts.append(start)

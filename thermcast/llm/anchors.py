@@ -40,9 +40,13 @@ def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first ^ (first >> 29)) * GOLDEN + second
 
 
-def segments(data: bytes, offsets: np.ndarray, window: int) -> Iterator[Segments]:
+def anchor_lengths(window: int) -> tuple[int, int]:
+    """A length that gives few segments, and one that tells nearly all different windows apart."""
+    return max(MIN_WINDOW, 2 * window // 5), window - window // 16
+
+
+def segments(data: bytes, offsets: np.ndarray, window: int, anchor: int) -> Iterator[Segments]:
     """Cover every window of each text once. Works tile by tile, whatever the texts' lengths."""
-    anchor = max(MIN_WINDOW, 2 * window // 5)
     for first in range(0, len(data) - window + 1, _TILE):
         tile = data[first : first + _TILE + window - 1]
         hashes = _sliding(mix(octets(tile)[:-7].copy()), 8, anchor, _chain)

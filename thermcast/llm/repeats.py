@@ -14,7 +14,6 @@ A suffix array over a whole corpus would not fit any task. Equal windows share a
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -22,14 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermcast.llm.anchors import MIN_WINDOW, segments
-from thermcast.llm.arrays import in_slices, joined_bytes, offsets_of, ranges, runs
+from thermcast.llm.anchors import MIN_WINDOW, anchor_lengths, segments
+from thermcast.llm.arrays import Batches, in_slices, joined_bytes, offsets_of, ranges, runs
 from thermcast.llm.suffix_array import suffix_arrays
 from thermcast.llm.texts import distinct_texts, sha256, text_digest
 from thermcast.llm.workspace import Workspace, attach, settle
 
 # A run of consecutive windows of one text.
 _RUN = "text_id long, start long, windows long"
+_SEGMENT = "anchor long, segment binary, text_id long, start long, count long"
 _SORTED_AT_ONCE = 1 << 19
 
 # The pieces of a UTF-8 character at either end of a byte string, read as Latin-1.
@@ -43,22 +43,24 @@ def repeated_spans(docs: DataFrame, window: int = 200, segments_per_sort: int =
     in any document or the same one. All occurrences count, the first too. Spans are maximal,
     in order, and end-exclusive. A null, empty or shorter text has none; a repeated row is a copy.
 
-    An anchor with more than ``segments_per_sort`` different segments is spread over the cluster
-    window by window, each keyed by its SHA-256. The result does not depend on that setting.
+    An anchor with more than ``segments_per_sort`` different segments is split by longer anchors,
+    and what is still too much is spread over the cluster window by window, each keyed by its
+    SHA-256. The result does not depend on that setting.
     """
     if window < MIN_WINDOW:
         raise ValueError(f"the window must be at least {MIN_WINDOW} bytes")
+    short, long = anchor_lengths(window)
     with Workspace(docs.sparkSession) as work:
         texts = work.table(distinct_texts(docs.where(F.octet_length("text") >= window)))
         texts = texts.withColumn("windows", F.col("n_bytes").cast("long") - (window - 1))
-        doubtful = work.table(_runs_with_shared_anchors(texts, window))
+        doubtful = work.table(_runs_with_shared_anchors(texts, window, short))
         per_text = doubtful.groupBy("text_id").agg(
             F.collect_list(F.struct("start", "windows")).alias("runs")
         )
         cut = texts.select("text_id", "text").join(per_text, "text_id").mapInArrow(
-            partial(_cut_segments, window), "anchor long, segment binary, text_id long, start long"
+            partial(_cut_texts, window, short), _SEGMENT
         )
-        unique = _unique_runs(work, work.table(cut), window, segments_per_sort)
+        unique = _unique_runs(work, work.table(cut), window, segments_per_sort, long)
         copied = texts.where(F.col("copies") > 1).withColumn("start", F.lit(0))
         spans = _byte_spans([(doubtful, 1), (unique, -1), (copied, 1)], window)
         found = settle(texts.join(spans, "text_id").select("digest", "spans"))
@@ -90,12 +92,12 @@ def _kept_pieces(text: Column, spans: Column) -> Column:
     )
 
 
-def _runs_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
+def _runs_with_shared_anchors(texts: DataFrame, window: int, anchor: int) -> DataFrame:
     """The gaps between the segments whose anchors occur only once in the corpus."""
     anchored = texts.select("text_id", "text").mapInArrow(
-        partial(_anchor_runs, window), f"anchor long, {_RUN}"
+        partial(_anchor_runs, window, anchor), f"anchor long, {_RUN}"
     )
-    lone = _occurrences(anchored, "anchor").where(F.col("count") == 1)
+    lone = _occurrences(anchored.withColumn("count", F.lit(1)), "anchor").where(F.col("count") == 1)
     text_ends = texts.select("text_id", F.col("windows").alias("start"), F.lit(0).alias("windows"))
     in_order = Window.partitionBy("text_id").orderBy("start")
     gap_start = F.lag(F.col("start") + F.col("windows"), 1, 0).over(in_order)
@@ -108,23 +110,32 @@ def _runs_with_shared_anchors(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _occurrences(rows: DataFrame, *keys: str) -> DataFrame:
-    """Count rows by key. The other columns are meaningful where the count is 1."""
-    others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(F.count("*").alias("count"), *others)
+    """Sum ``count`` by key. The other columns are meaningful where it comes to 1."""
+    others = [F.min(name).alias(name) for name in rows.drop("count", *keys).columns]
+    return rows.groupBy(*keys).agg(F.sum("count").alias("count"), *others)
 
 
-def _unique_runs(work: Workspace, cut: DataFrame, window: int, segments_per_sort: int) -> DataFrame:
+def _unique_runs(
+    work: Workspace, cut: DataFrame, window: int, segments_per_sort: int, next_anchor: int | None
+) -> DataFrame:
+    """The unique windows of segments. Crowded anchors are cut again, around longer ones."""
     distinct = work.table(_occurrences(cut, "anchor", "segment"))
     contested = (
         distinct.groupBy("anchor")
         .agg(F.count("*").alias("variants"), F.min("count").alias("rarest"))
         .where(F.col("rarest") == 1)
     )
-    rivals = work.table(distinct.join(contested, "anchor"))
-    sortable = F.col("variants") <= segments_per_sort
-    return _unique_by_sorting(rivals.where(sortable), window).union(
-        _unique_by_digest(rivals.where(~sortable), window)
-    )
+    rivals, variants = work.table(distinct.join(contested, "anchor")), F.col("variants")
+    crowded = rivals.where(variants > max(1, segments_per_sort))
+    if next_anchor:
+        finer = crowded.mapInArrow(partial(_cut_pieces, window, next_anchor), _SEGMENT)
+        rest = _unique_runs(work, finer, window, segments_per_sort, None)
+    else:
+        rest = _unique_by_digest(crowded, window)
+    windows = (F.octet_length("segment") - (window - 1)).alias("windows")
+    unrivalled = rivals.where(variants == 1).select("text_id", "start", windows)
+    sortable = rivals.where(variants.between(2, segments_per_sort))
+    return _unique_by_sorting(sortable, window).union(unrivalled).union(rest)
 
 
 def _unique_by_sorting(rivals: DataFrame, window: int) -> DataFrame:
@@ -186,11 +197,11 @@ def _byte_spans(signed_runs: list[tuple[DataFrame, int]], window: int) -> DataFr
     return merged.groupBy("text_id").agg(spans.alias("spans"))
 
 
-def _anchor_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchor_runs(window: int, anchor: int, batches: Batches) -> Batches:
     for batch in batches:
         data, offsets = joined_bytes(batch["text"])
         text_ids = batch["text_id"].to_numpy()
-        for found in segments(data, offsets, window):
+        for found in segments(data, offsets, window, anchor):
             yield pa.record_batch(
                 {
                     "anchor": found.anchors,
@@ -201,29 +212,43 @@ def _anchor_runs(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             )
 
 
-def _cut_segments(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def cut(data: bytes, starts: np.ndarray, windows: np.ndarray) -> pa.Array:
-        bounds = zip(starts.tolist(), (starts + windows + window - 1).tolist())
-        return pa.array([data[start:end] for start, end in bounds], pa.binary())
+def _bytes_of(data: bytes, starts: np.ndarray, windows: np.ndarray, window: int) -> pa.Array:
+    bounds = zip(starts.tolist(), (starts + windows + window - 1).tolist())
+    return pa.array([data[start:end] for start, end in bounds], pa.binary())
+
 
+def _cut_texts(window: int, anchor: int, batches: Batches) -> Batches:
+    """The segments of the listed ``runs`` of each text."""
     for batch in batches:
-        whole, text_offsets = joined_bytes(batch["text"])
+        data, offsets = joined_bytes(batch["text"])
         owners = batch["runs"].value_parent_indices().to_numpy()
         starts, windows = (field.to_numpy() for field in batch["runs"].flatten().flatten())
-        text_ids = batch["text_id"].to_numpy()[owners]
-        data, offsets = joined_bytes(cut(whole, text_offsets[owners] + starts, windows))
-        for found in segments(data, offsets, window):
+        pieces = {
+            "segment": _bytes_of(data, offsets[owners] + starts, windows, window),
+            "text_id": batch["text_id"].take(owners),
+            "start": starts,
+            "count": np.ones(len(starts), dtype=np.int64),
+        }
+        yield from _cut_pieces(window, anchor, [pa.record_batch(pieces)])
+
+
+def _cut_pieces(window: int, anchor: int, batches: Batches) -> Batches:
+    for batch in batches:
+        data, offsets = joined_bytes(batch["segment"])
+        shifts = batch["start"].to_numpy() - offsets[:-1]
+        for found in segments(data, offsets, window, anchor):
             yield pa.record_batch(
                 {
                     "anchor": found.anchors,
-                    "segment": cut(data, found.starts, found.windows),
-                    "text_id": text_ids[found.texts],
-                    "start": found.starts - offsets[found.texts] + starts[found.texts],
+                    "segment": _bytes_of(data, found.starts, found.windows, window),
+                    "text_id": batch["text_id"].take(found.texts),
+                    "start": found.starts + shifts[found.texts],
+                    "count": batch["count"].take(found.texts),
                 }
             )
 
 
-def _sort_buckets(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sort_buckets(window: int, batches: Batches) -> Batches:
     for batch in in_slices(batches, "joined", _SORTED_AT_ONCE):
         data, bounds = joined_bytes(batch["joined"])
         places = batch["places"].flatten().flatten()
