@@ -80,6 +80,22 @@ def test_a_bad_message_and_a_raising_model_are_reported_while_the_rest_is_served
     ]
 
 
+def test_a_model_that_raises_for_one_zone_still_serves_the_others(spark, stocked, land):
+    @dataclass(frozen=True)
+    class NeedsCold(RidgeModel):
+        def predict(self, fitted, rows, *_):
+            return rows.withColumn("predicted_mcm", 10 / F.col("hdd"))
+
+    warm_day = step(2, "20250213", 48, 20.0)
+    stocked.upsert(schemas.WEATHER, table(spark, schemas.WEATHER, [warm_day]))
+    messages = land(schemas.QUEUE_MESSAGES, [message(1, 1), message(2, 2)])
+
+    wait_for([Listener(stocked, Registry(NeedsCold())).on_messages(messages)])
+
+    assert forecasts(stocked) == [(1, 2.0)]
+    assert rows_of(stocked.read(FORECAST_PROBLEMS), "zone_id", "problem") == [(2, "model_failed")]
+
+
 def test_a_run_that_lands_later_and_a_custom_input_reach_the_next_forecast(spark, stocked, land):
     stocked.replace(schemas.MODEL_FILES, table(spark, schemas.MODEL_FILES, [echo(1, "chill")]))
     listener = Listener(
