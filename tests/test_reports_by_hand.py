@@ -93,6 +93,12 @@ def test_forecast_panels(spark, forecasts):
     )
     shown = ["forecast_date", "linear_mcm", "gbm_mcm", "umm_count", "severity"]
     assert rows_of(summary, *shown) == [(day(2), None, 40, 2, "danger")]
+    assert rows_of(dashboard.kpi_cards(summary), "card", "headline", "detail") == [
+        ("gbm", "40 mcm/d", "HDD 3.0, wind 4.0 m/s"),
+        ("linear", None, None),
+        ("outages", "2", "105 mcm/d unavailable"),
+        ("run", "2025-02-16", "Run at 2025-02-10T00:00"),
+    ]
     active, top = dashboard.active_outages(outages), dashboard.top_outages(outages)
     assert rows_of(active, "capacity_rank", "notice_id") == [(1, "n0"), (2, "n1")]
     assert rows_of(top, "place", "asset", "capacity_text", "to_text") == [
@@ -112,6 +118,9 @@ def test_forecast_errors(readings, forecasts, weather):
     assert rows_of(by_lead, "lead_days", "pairs", "mae_mcm", "mape_pct") == approx(
         (1, 1, 10, 10), (2, 1, 10, 5), (3, 1, 2, 200)
     )
+    bands = accuracy.forecast_error_quantiles(forecasts, readings)
+    assert rows_of(bands, "model_name", "month_start") == [("linear", date(2025, 2, 1))]
+    assert rows_of(bands, "pairs", "p05", "p50", "p95") == approx((3, -5, 10, 200))
     assert accuracy.weather_error_by_lead(weather).collect() == [(1, 1, 1, 2, 2, 0, 2)]
 
 
@@ -127,6 +136,7 @@ def test_trainings(spark, readings, forecasts):
     log = table(spark, schemas.EVALUATIONS, [entry(*each) for each in entries])
 
     assert rows_of(dashboard.latest_evaluation(log), "model", "rmse_mcm") == [("linear", 10)]
+    assert dashboard.evaluation_panel(log).collect() == [(1, "linear", "10.00", "1.00", "1.0%")]
     assert rows_of(
         dashboard.leaderboard(log), "rmse_rank", "model", "gap_mcm", "overfit", "cv_text"
     ) == [
