@@ -3,11 +3,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents, prose, vocabulary
 from thermcast.llm.kneser_ney import TrigramModel
 from thermcast.llm.quality import classify_quality
+from thermcast.llm.trigram_shards import Counts, Order, discounts, distinct
 
 PUNCTUATION = r"!-/:-@\[-`{-~"
 
@@ -73,6 +76,46 @@ def test_sharded_model_equals_the_textbook_one(spark, tmp_path):
     assert found == pytest.approx({n: expected[text] for n, text in enumerate(texts)}, rel=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 40])
+def test_words_that_are_not_broadcast_score_as_in_the_textbook(spark, tmp_path, broadcast_words):
+    draw, pool = random.Random(9), vocabulary(9, 1500)
+    trusted = [prose(draw, pool, draw.randint(0, 200)) for _ in range(60)] + [None]
+    texts = [prose(draw, pool, 60) for _ in range(10)] + trusted[:3] * 2 + [None, "", "unseen!!"]
+    lessons, textbook = documents(spark, list(enumerate(trusted))), Textbook(trusted)
+
+    TrigramModel.train(lessons, str(tmp_path), shard_tokens=400, broadcast_words=broadcast_words)
+    scored = TrigramModel(spark, str(tmp_path)).score(documents(spark, list(enumerate(texts))))
+
+    expected = {n: textbook.perplexity(text) for n, text in enumerate(texts)}
+    found = dict(scored.select("doc_id", "perplexity").collect())
+    assert found == pytest.approx(expected, rel=1e-5)
+
+
+def test_every_word_seen_twice_is_learnt_among_millions(spark, tmp_path):
+    first = F.col("id") % 2100 * 1000
+    words = F.transform(F.sequence(first, first + 999), lambda n: F.concat(F.lit("w"), n))
+    trusted = spark.range(2 * 2100).select(F.array_join(words, " ").alias("text"))
+
+    model = TrigramModel.train(trusted, str(tmp_path))
+    scored = model.score(documents(spark, [(1, "w5 w6 w7 w8 w9"), (2, "x5 x6 x7 x8 x9")]))
+
+    learnt, unseen = (row.perplexity for row in scored.orderBy("doc_id").collect())
+    assert 100 * learnt < unseen
+    assert spark.read.parquet(f"{tmp_path}/words").where("count = 2").count() == 2_100_000
+
+
+def test_the_size_of_word_numbers_changes_no_probability():
+    seen, asked = np.random.default_rng(3).integers(20, size=(2, 500, 3))
+
+    def chances(scale):
+        rows, counts = distinct(seen * scale)
+        packed = Counts(seen[rows] * scale, counts).packed(np.zeros(len(rows), dtype=np.int64))
+        order = Order(Counts.merged([packed, packed]), discounts([0] * 4))
+        return order.interpolate(asked * scale, np.full(len(asked), 1 / 20)).tolist()
+
+    assert chances(2**58 + 1) == chances(2**20 + 1) == chances(1)
+
+
 def test_unseen_good_text_stays_and_junk_goes_in_each_language(spark):
     draw = random.Random(7)
     pools = {"en": vocabulary(7, 100), None: vocabulary(8, 900)}

@@ -1,6 +1,7 @@
 """An interpolated, modified Kneser-Ney trigram model whose counts stay sharded on the cluster.
 
-No count is pruned. Only the vocabulary, which has at most ``MAX_WORDS`` entries, is broadcast.
+No count is pruned, and the vocabulary may have any size. Only its commonest words are broadcast.
+The others, its tail, stay in a table and are joined to the texts that use them.
 """
 
 from __future__ import annotations
@@ -20,15 +21,18 @@ from thermcast.llm.arrays import Batches, in_slices, list_array, offsets_of, ran
 from thermcast.llm.packs import pack, unpack
 from thermcast.llm.texts import whole_text
 from thermcast.llm.tokens import WORDS_AND_PUNCTUATION, tokenize
-from thermcast.llm.trigram_shards import Counts, Order, Vocabulary
+from thermcast.llm.trigram_shards import LAST, MIDDLE, Counts, Order, Tail, Unigrams, Vocabulary
 from thermcast.llm.workspace import Workspace, attach, settle, step_settings, write_table
 from thermcast.session import broadcast_if_few
 
-MAX_WORDS = shards.WORD_MASK + 1 - shards.FIRST_WORD
+# The numbers of three such words fit one integer, which is the quickest to sort and look up.
+BROADCAST_WORDS = 2**21 - shards.FIRST_WORD
 
 _PACKS = "shard long, ngrams binary, counts binary"
 _TABLES = f"{_PACKS}, tally array<long>"
-_REQUESTS = "shard long, batch long, ngrams binary, texts array<long>, lengths binary"
+_REQUESTS = (
+    "shard long, batch long, ngrams binary, predecessors binary, texts array<long>, lengths binary"
+)
 _ANSWERS = "batch long, texts array<long>, lengths binary, surprise binary"
 _SUMS = "text_hash long, surprise long, tokens long"
 
@@ -60,34 +64,53 @@ class TrigramModel:
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._summary = spark.read.parquet(f"{folder}/summary").first()
-        self._words = spark.read.parquet(f"{folder}/words").toArrow().sort_by("number")
+        self._words = spark.read.parquet(f"{folder}/words")
+        in_tail = F.col("number") >= self._summary.first_of_tail
+        self._common = self._words.where(~in_tail).toArrow().sort_by("number")
+        self._tail = self._words.where(in_tail)
         self._tables = [spark.read.parquet(f"{folder}/{name}") for name in ("bigrams", "trigrams")]
 
     @classmethod
     def train(
-        cls, trusted: DataFrame, folder: str, min_count: int = 2, shard_tokens: int = 1_000_000
+        cls,
+        trusted: DataFrame,
+        folder: str,
+        min_count: int = 2,
+        shard_tokens: int = 1_000_000,
+        broadcast_words: int = BROADCAST_WORDS,
     ) -> TrigramModel:
         """Count all n-grams of the ``text`` of ``trusted`` into a new folder.
 
-        The vocabulary holds the words seen ``min_count`` times; that is doubled until at most
-        ``MAX_WORDS`` remain. ``shard_tokens`` sizes the work of a task and changes no probability.
-        Without any text, the model gives every token the same probability.
+        The vocabulary holds every word seen ``min_count`` times. ``shard_tokens`` sizes the work of
+        a task and ``broadcast_words`` the part of the vocabulary that it holds; neither changes a
+        probability. Without any text, the model gives every token the same probability.
         """
         spark, trusted = trusted.sparkSession, trusted.select("text")
-        hashes, counts, rare_words = _choose_words(trusted, min_count)
-        layout = spark.sparkContext.broadcast((hashes, counts, shard_tokens))
-
-        dealt = trusted.mapInArrow(partial(_deal_trigrams, layout), _PACKS).groupBy("shard")
-        trigrams = write_table(dealt.applyInArrow(_merger(None), _TABLES), f"{folder}/trigrams")
-        dealt = trigrams.mapInArrow(partial(_deal_bigrams, layout), _PACKS).groupBy("shard")
-        bigrams = write_table(dealt.applyInArrow(_merger(layout), _TABLES), f"{folder}/bigrams")
-
-        preceded = bigrams.mapInArrow(partial(_count_endings, layout), "number long, n long")
-        preceded = preceded.groupBy("number").agg(F.sum("n").alias("predecessors"))
-        words = pa.table({"number": np.arange(len(hashes)), "hash": hashes, "count": counts})
-        words = spark.createDataFrame(words).join(preceded, "number", "left")
-        write_table(words.fillna({"predecessors": 0}), f"{folder}/words")
-        summary = {"shard_tokens": F.lit(shard_tokens), "rare_words": F.lit(rare_words)}
+        with Workspace(spark) as work:
+            seen = trusted.mapInArrow(_count_words, "hash long, n long").groupBy("hash")
+            seen = work.table(seen.agg(F.sum("n").alias("count")))
+            common, tail, summary = _split_words(seen, trusted.count(), min_count, broadcast_words)
+            hashes, counts = common["hash"].to_numpy(), common["count"].to_numpy()
+            layout = hashes, counts, summary["tail_tokens"], shard_tokens
+            layout = spark.sparkContext.broadcast(layout)
+            words = spark.createDataFrame(common)
+            if summary["tail_tokens"]:
+                # Stored, so that every later step sees the same numbers.
+                number = F.monotonically_increasing_id() + len(common)
+                tail = work.table(tail.withColumn("number", number))
+                trusted, words = _with_tail(trusted, tail, layout, work), words.unionByName(tail)
+
+            dealt = trusted.mapInArrow(partial(_deal_trigrams, layout), _PACKS).groupBy("shard")
+            trigrams = write_table(dealt.applyInArrow(_merger(None), _TABLES), f"{folder}/trigrams")
+            dealt = trigrams.mapInArrow(partial(_deal_bigrams, layout), _PACKS).groupBy("shard")
+            bigrams = write_table(dealt.applyInArrow(_merger(layout), _TABLES), f"{folder}/bigrams")
+
+            preceded = bigrams.mapInArrow(partial(_count_endings, layout), "number long, n long")
+            preceded = preceded.groupBy("number").agg(F.sum("n").alias("predecessors"))
+            words = words.join(preceded, "number", "left")
+            write_table(words.fillna({"predecessors": 0}), f"{folder}/words")
+        summary |= {"shard_tokens": shard_tokens, "first_of_tail": len(common)}
+        summary = {name: F.lit(value) for name, value in summary.items()}
         write_table(spark.range(1).withColumns(summary).drop("id"), f"{folder}/summary")
         layout.destroy()
         return cls(spark, folder)
@@ -99,9 +122,10 @@ class TrigramModel:
         ``passes`` groups, each reading the texts again, which divides the scratch space by that
         number. A null text scores as an empty one: by how likely a text is to end at once.
         """
-        counts, shard_tokens = self._words["count"].to_numpy(), self._summary.shard_tokens
-        layout = self._words["hash"].to_numpy(), counts, shard_tokens
-        n_shards = -(-int(np.maximum(counts, 1).sum()) // shard_tokens)
+        hashes, counts = self._common["hash"].to_numpy(), self._common["count"].to_numpy()
+        tail_tokens, shard_tokens = self._summary.tail_tokens, self._summary.shard_tokens
+        layout = hashes, counts, tail_tokens, shard_tokens
+        n_shards = -(-(int(np.maximum(counts, 1).sum()) + tail_tokens) // shard_tokens)
         passes = min(passes, n_shards)
         layout, lowest = map(self._spark.sparkContext.broadcast, (layout, self._unigrams()))
         answer = _answerer(lowest, list(map(_discounts, self._tables)), self._summary.rare_words)
@@ -111,6 +135,8 @@ class TrigramModel:
         )
 
         with Workspace(self._spark) as work, step_settings(self._spark, _REDO_AFTER_CHANGE):
+            if tail_tokens:
+                texts = _with_tail(texts, self._tail, layout, work)
             replicas = work.table(_replicas(texts, layout, shard_tokens))
             replicas = broadcast_if_few(replicas, n_shards)
             sums = []
@@ -126,28 +152,53 @@ class TrigramModel:
         lowest.destroy()
         return attach(docs, text_hash(), scores, "text_hash")
 
-    def _unigrams(self) -> np.ndarray:
-        """The lowest order: by how many different words each follows, mixed with the uniform."""
-        counts = self._words["predecessors"].to_numpy()
-        seen = np.flatnonzero(counts)
-        order = Order(Counts(seen, counts[seen]), shards.discounts(shards.counts_of_counts(counts)))
-        return order.interpolate(np.arange(len(counts)), np.full(len(counts), 1 / len(counts)))
-
-
-def _choose_words(trusted: DataFrame, min_count: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes and counts by word number, commonest first, and how many words were left out."""
-    with Workspace(trusted.sparkSession) as work:
-        seen = trusted.mapInArrow(_count_words, "hash long, n long").groupBy("hash")
-        seen = work.table(seen.agg(F.sum("n").alias("count")))
-        while seen.where(F.col("count") >= min_count).count() > MAX_WORDS:
-            min_count *= 2
-        kept = seen.where(F.col("count") >= min_count).toArrow()
-        rare = seen.where(F.col("count") < min_count)
-        rare_words, rare_tokens = rare.agg(F.count("*"), F.sum("count")).first()
+    def _unigrams(self) -> Unigrams:
+        capped = F.least("predecessors", F.lit(5))
+        tally = (F.count_if(capped == count) for count in range(6))
+        total, *tally = self._words.agg(F.sum("predecessors"), *tally).first()
+        return Unigrams(self._common["predecessors"].to_numpy(), tally, total)
+
+
+def _split_words(
+    seen: DataFrame, n_texts: int, min_count: int, broadcast_words: int
+) -> tuple[pa.Table, DataFrame, dict[str, int]]:
+    """The common words, numbered commonest first; the tail; the sizes that the summary keeps."""
+    histogram = seen.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    counts, words = (c.to_numpy() for c in histogram.sort_by([("count", "descending")]).columns)
+    rare = counts < min_count
+    in_tail = ~rare & (words.cumsum() > broadcast_words)
+    sizes = {
+        "rare_words": int(words[rare].sum()),
+        "tail_tokens": int(counts[in_tail] @ words[in_tail]),
+    }
+    known = seen.where(F.col("count") >= min_count)
+    is_common = F.col("count") > int(counts[in_tail].max(initial=0))
+    kept = known.where(is_common).toArrow()
     kept = kept.sort_by([("count", "descending"), ("hash", "ascending")])
-    hashes = np.concatenate(([0] * shards.FIRST_WORD, kept["hash"].to_numpy()))
-    counts = np.concatenate(([rare_tokens or 0, trusted.count()], kept["count"].to_numpy()))
-    return hashes, counts, rare_words
+    common = {
+        "number": np.arange(shards.FIRST_WORD + len(kept)),
+        "hash": np.concatenate(([0] * shards.FIRST_WORD, kept["hash"].to_numpy())),
+        "count": np.concatenate(([counts[rare] @ words[rare], n_texts], kept["count"].to_numpy())),
+    }
+    return pa.table(common), known.where(~is_common), sizes
+
+
+def _with_tail(texts: DataFrame, tail: DataFrame, layout: Broadcast, work: Workspace) -> DataFrame:
+    """Add the column ``tail``: the words of the tail that each text uses, or null."""
+
+    def uncommon(batches: Batches) -> Batches:
+        vocabulary = Vocabulary(*layout.value)
+        for batch in in_slices(batches, "text"):
+            hashes, rows = vocabulary.uncommon(batch["text"])
+            uses = pa.table({"text_hash": batch["text_hash"].take(rows), "hash": hashes})
+            yield from uses.group_by(uses.column_names).aggregate([]).to_batches()
+
+    keyed = texts.select(text_hash().alias("text_hash"), "text")
+    uses = keyed.mapInArrow(uncommon, "text_hash long, hash long").join(tail, "hash")
+    word = F.struct(*tail.drop("count").columns)
+    lists = work.table(uses.groupBy("text_hash").agg(F.collect_set(word).alias("tail")))
+    # Such lists take far more memory than their files suggest, so they are never broadcast.
+    return work.table(attach(texts, text_hash(), lists.hint("merge"), "text_hash"))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -159,10 +210,9 @@ def _count_words(batches: Batches) -> Batches:
 def _deal_trigrams(layout: Broadcast, batches: Batches) -> Batches:
     vocabulary = Vocabulary(*layout.value)
     for batch in in_slices(batches, "text"):
-        trigrams, homes, _ = vocabulary.trigrams(batch["text"])
-        order = trigrams.argsort()
-        firsts, counts = runs(trigrams[order])
-        yield Counts(trigrams[order[firsts]], counts).packed(homes[order[firsts]])
+        trigrams, homes, _ = vocabulary.trigrams(batch)
+        rows, counts = shards.distinct(trigrams)
+        yield Counts(trigrams.take(rows, axis=0), counts).packed(homes[rows])
 
 
 def _tables_of(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
@@ -176,8 +226,10 @@ def _deal_bigrams(layout: Broadcast, batches: Batches) -> Batches:
     """Count the different words before each bigram, for every shard that its first word spans."""
     vocabulary = Vocabulary(*layout.value)
     for _, trigrams in _tables_of(batches):
-        bigrams, counts = np.unique(shards.without_first_word(trigrams), return_counts=True)
-        first, spans = vocabulary.shards_of(bigrams >> shards.WORD_BITS)
+        bigrams = shards.without_first_word(trigrams)
+        rows, counts = shards.distinct(bigrams)
+        bigrams = bigrams.take(rows, axis=0)
+        first, spans = vocabulary.shards_of(bigrams[:, MIDDLE])
         # A word that spans very many shards multiplies its bigrams, so they leave in helpings.
         for start, size in zip(*runs(offsets_of(spans)[:-1] // _NGRAMS_AT_ONCE)):
             some = np.arange(start, start + size)
@@ -187,7 +239,7 @@ def _deal_bigrams(layout: Broadcast, batches: Batches) -> Batches:
 
 def _at_home(vocabulary: Vocabulary, bigrams: np.ndarray, shard: int) -> np.ndarray:
     """Marks the bigrams for which this shard is the first, so that each is counted once."""
-    return vocabulary.shards_of(bigrams >> shards.WORD_BITS)[0] == shard
+    return vocabulary.shards_of(bigrams[:, MIDDLE])[0] == shard
 
 
 def _merger(bigram_layout: Broadcast | None):
@@ -205,7 +257,7 @@ def _merger(bigram_layout: Broadcast | None):
 def _count_endings(layout: Broadcast, batches: Batches) -> Batches:
     vocabulary = Vocabulary(*layout.value)
     for shard, bigrams in _tables_of(batches):
-        endings = bigrams[_at_home(vocabulary, bigrams, shard)] & shards.WORD_MASK
+        endings = bigrams[_at_home(vocabulary, bigrams, shard), LAST]
         yield pa.record_batch(pc.value_counts(endings).flatten(), names=["number", "n"])
 
 
@@ -214,19 +266,26 @@ def _discounts(table: DataFrame) -> np.ndarray:
 
 
 def _request(layout: Broadcast, turn: int, passes: int, batches: Batches) -> Batches:
-    """Per batch and shard: the trigrams to look up, their texts and how many each text asks for."""
+    """Per batch and shard: the trigrams to look up, their texts and how many each text asks for.
+
+    A trigram that ends in a word of the tail comes with that word's count in the lowest order.
+    """
     vocabulary = Vocabulary(*layout.value)
     for number, batch in enumerate(in_slices(batches, "text")):
-        trigrams, homes, rows = vocabulary.trigrams(batch["text"])
+        trigrams, homes, rows = vocabulary.trigrams(batch)
         due = np.flatnonzero(homes % passes == turn)
         due = due[shards.shard_order(homes[due])]
         starts, lengths = runs(homes[due] * batch.num_rows + rows[due])
         firsts, n_texts = runs(homes[due[starts]])
+        asked = trigrams.take(due, axis=0)
+        in_tail = asked[:, LAST] >= vocabulary.first_of_tail
+        predecessors = Tail(batch).predecessors(asked[in_tail, LAST])
         yield pa.record_batch(
             {
                 "shard": homes[due[starts[firsts]]],
                 "batch": np.full(len(firsts), (TaskContext.get().partitionId() << 32) + number),
-                "ngrams": shards.pack_ngrams(trigrams[due], np.add.reduceat(lengths, firsts)),
+                "ngrams": shards.pack_ngrams(asked, np.add.reduceat(lengths, firsts)),
+                "predecessors": pack(predecessors, np.add.reduceat(in_tail, starts[firsts])),
                 "texts": list_array(batch["text_hash"].take(rows[due[starts]]), n_texts),
                 "lengths": pack(lengths, n_texts),
             }
@@ -239,7 +298,7 @@ def _replicas(texts: DataFrame, layout: Broadcast, shard_tokens: int) -> DataFra
     def loads(batches: Batches) -> Batches:
         vocabulary = Vocabulary(*layout.value)
         for batch in in_slices(batches, "text"):
-            homes = vocabulary.trigrams(batch["text"])[1]
+            homes = vocabulary.trigrams(batch)[1]
             yield pa.record_batch(pc.value_counts(homes).flatten(), names=["shard", "n"])
 
     sampled = texts.sample(_LOAD_SAMPLE, seed=0).mapInArrow(loads, "shard long, n long")
@@ -269,13 +328,13 @@ def _answerer(unigrams: Broadcast, discounts: list[np.ndarray], rare_words: int)
         requests, sums = requests.combine_chunks(), []
         for some in in_slices(requests.to_batches(), "ngrams", 3 * _NGRAMS_AT_ONCE):
             asked = shards.unpack_ngrams(some["ngrams"])
+            chances = unigrams.value.of(asked[:, LAST], unpack(some["predecessors"]))
             # Lookups in ascending order stay in the CPU cache.
-            order = asked.argsort()
-            asked, surprise = asked[order], np.empty(len(order), dtype=np.int64)
-            words = asked & shards.WORD_MASK
-            chances = bigrams.interpolate(shards.without_first_word(asked), unigrams.value[words])
+            order = shards.keys_of(asked)[0].argsort()
+            asked, surprise = asked.take(order, axis=0), np.empty(len(order), dtype=np.int64)
+            chances = bigrams.interpolate(shards.without_first_word(asked), chances[order])
             chances = trigrams.interpolate(asked, chances)
-            chances[words == shards.UNKNOWN] /= rare_words + 1
+            chances[asked[:, LAST] == shards.UNKNOWN] /= rare_words + 1
             surprise[order] = np.rint(-np.log(chances) * _UNITS_PER_NAT)
             per_text = np.add.reduceat(surprise, offsets_of(unpack(some["lengths"]))[:-1])
             sums.append(pack(per_text, some["texts"].value_lengths().to_numpy()))

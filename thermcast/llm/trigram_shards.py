@@ -1,7 +1,7 @@
 """What tasks do with trigrams: number their words, deal them to shards, count and score them.
 
 A shard holds all that the two upper orders of the model need for its contexts, so one join scores
-a token. An n-gram is one integer, 21 bits a word, ordered so that equal contexts are adjacent.
+a token. An n-gram is a row of three word numbers, ordered so that equal contexts are adjacent.
 N-grams travel between tasks in packs, one per batch and shard.
 """
 
@@ -13,53 +13,124 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from thermcast.llm.arrays import mix, offsets_of, ranges, runs
 from thermcast.llm.packs import pack, unpack
 from thermcast.llm.tokens import WORDS_AND_PUNCTUATION, tokenize
 
-WORD_BITS = 21
-WORD_MASK = (1 << WORD_BITS) - 1
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 
-_WORD_SHIFTS = WORD_BITS * np.arange(3)
+# The columns of an array of n-grams.
+MIDDLE, FIRST, LAST = range(3)
+
+
+class Tail:
+    """The words of a batch's ``tail`` column: known to the model, but not broadcast."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self._words = pc.list_flatten(batch["tail"]) if "tail" in batch.column_names else []
+
+    def numbers(self, hashes: np.ndarray) -> np.ndarray:
+        return self._look_up("hash", hashes, "number", UNKNOWN)
+
+    def predecessors(self, numbers: np.ndarray) -> np.ndarray:
+        return self._look_up("number", numbers, "predecessors", 0)
+
+    def _look_up(self, by: str, asked: np.ndarray, field: str, missing: int) -> np.ndarray:
+        if not len(self._words):
+            return np.full(len(asked), missing)
+        keys, rows = np.unique(self._words.field(by).to_numpy(), return_index=True)
+        found = pd.Index(keys).get_indexer(asked)
+        return np.where(found < 0, missing, self._words.field(field).to_numpy()[rows[found]])
 
 
 class Vocabulary:
     """Numbers words, and places each context in a shard of about ``shard_tokens`` trusted tokens.
 
-    Words lie on a line, each as long as its count. A context falls on its last word, at a point
-    given by the word before. A very common word thereby spans several shards.
+    The common words lie on a line, each as long as its count. A context falls on its last word, at
+    a point given by the word before. A very common word thereby spans several shards. The words of
+    the tail have higher numbers, and one point each on a last stretch that is ``tail_tokens`` long.
     """
 
-    def __init__(self, hashes: np.ndarray, counts: np.ndarray, shard_tokens: int):
+    def __init__(self, hashes: np.ndarray, counts: np.ndarray, tail_tokens: int, shard_tokens: int):
         self._numbers = pd.Index(hashes[FIRST_WORD:])
-        self._lengths = np.maximum(counts, 1)
+        self._lengths = np.maximum(np.append(counts, tail_tokens), 1)
         self._starts = offsets_of(self._lengths)
         self._shard_tokens = shard_tokens
+        self.first_of_tail = len(hashes)
 
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The trigram that ends at each token and each text's end; its shard; its text's row."""
+    def uncommon(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The hash of each token that is not a common word, and its text's row."""
         tokens = tokenize(texts, WORDS_AND_PUNCTUATION)
-        found = self._numbers.get_indexer(tokens.hashes().view(np.int64))
+        hashes = tokens.hashes().view(np.int64)
+        others = self._numbers.get_indexer(hashes) < 0
+        return hashes[others], tokens.texts()[others]
+
+    def trigrams(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The trigram that ends at each token and each text's end; its shard; its text's row."""
+        tokens = tokenize(batch["text"], WORDS_AND_PUNCTUATION)
+        hashes = tokens.hashes().view(np.int64)
+        numbers = self._numbers.get_indexer(hashes) + FIRST_WORD
+        others = np.flatnonzero(numbers < FIRST_WORD)
+        numbers[others] = Tail(batch).numbers(hashes[others])
         counts = tokens.per_text + 1
         stream = np.full(2 + counts.sum(), BOUNDARY)
-        places = ranges(2 + offsets_of(counts)[:-1], tokens.per_text)
-        stream[places] = np.where(found < 0, UNKNOWN, found + FIRST_WORD)
+        stream[ranges(2 + offsets_of(counts)[:-1], tokens.per_text)] = numbers
         middle, last = stream[1:-1], stream[2:]
         first = np.where(middle == BOUNDARY, BOUNDARY, stream[:-2])
-        points = self._starts[middle] + mix(first).view(np.int64) % self._lengths[middle]
-        keys = (middle << 2 * WORD_BITS) | (first << WORD_BITS) | last
-        return keys, points // self._shard_tokens, np.arange(len(counts)).repeat(counts)
+        starts, lengths = self._stretches(middle)
+        homes = (starts + mix(first).view(np.int64) % lengths) // self._shard_tokens
+        return np.column_stack((middle, first, last)), homes, np.arange(len(counts)).repeat(counts)
 
     def shards_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard with contexts that end in each word, and the number of such shards."""
-        first = self._starts[words] // self._shard_tokens
-        return first, (self._starts[words + 1] - 1) // self._shard_tokens - first + 1
+        starts, lengths = self._stretches(words)
+        first = starts // self._shard_tokens
+        return first, (starts + lengths - 1) // self._shard_tokens - first + 1
+
+    def _stretches(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word starts on the line, and its length there."""
+        places = np.minimum(words, self.first_of_tail)
+        starts, lengths = self._starts[places], self._lengths[places]
+        tail = np.flatnonzero(places == self.first_of_tail)
+        starts[tail] += mix(words[tail]).view(np.int64) % lengths[tail]
+        lengths[tail] = 1
+        return starts, lengths
 
 
 def without_first_word(trigrams: np.ndarray) -> np.ndarray:
-    return ((trigrams >> 2 * WORD_BITS) << WORD_BITS) | (trigrams & WORD_MASK)
+    bigrams = trigrams.copy()
+    bigrams[:, FIRST] = 0
+    return bigrams
+
+
+def keys_of(ngrams: np.ndarray) -> tuple[np.ndarray, int]:
+    """Integers that compare as the n-grams do, and how many of their low bits the last word takes.
+
+    Numbers too large to share an integer give way to their ranks, so only the keys of one call
+    can be compared.
+    """
+    keys = ngrams[:, MIDDLE]
+    for words in (ngrams[:, FIRST], ngrams[:, LAST]):
+        if _bits(keys) + (bits := _bits(words)) > 63:
+            keys, words = (np.unique(values, return_inverse=True)[1] for values in (keys, words))
+            bits = _bits(words)
+        keys = keys << bits
+        keys |= words
+    return keys, bits
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
+def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each different n-gram, in ascending order, and how often it occurs."""
+    keys, _ = keys_of(ngrams)
+    order = keys.argsort()
+    firsts, counts = runs(keys[order])
+    return order[firsts], counts
 
 
 def shard_order(shards: np.ndarray) -> np.ndarray:
@@ -69,11 +140,11 @@ def shard_order(shards: np.ndarray) -> np.ndarray:
 
 def pack_ngrams(ngrams: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     """Word by word, since the common words have the small numbers."""
-    return pack(((ngrams[:, None] >> _WORD_SHIFTS) & WORD_MASK).reshape(-1), 3 * lengths)
+    return pack(ngrams.reshape(-1), 3 * lengths)
 
 
 def unpack_ngrams(packs: pa.Array) -> np.ndarray:
-    return sum(words << shift for words, shift in zip(unpack(packs).reshape(-1, 3).T, _WORD_SHIFTS))
+    return unpack(packs).reshape(-1, 3)
 
 
 class Counts(NamedTuple):
@@ -85,13 +156,14 @@ class Counts(NamedTuple):
     @classmethod
     def merged(cls, batches: Iterable[pa.RecordBatch]) -> Counts:
         """The sum of packed counts, taken batch by batch so that memory follows the result."""
-        total = cls(np.empty(0, np.int64), np.empty(0, np.int64))
+        total = cls(np.empty((0, 3), np.int64), np.empty(0, np.int64))
         for batch in filter(len, batches):
             ngrams = np.concatenate((total.ngrams, unpack_ngrams(batch["ngrams"])))
             counts = np.concatenate((total.counts, unpack(batch["counts"])))
-            order = ngrams.argsort(kind="stable")
-            firsts, _ = runs(ngrams[order])
-            total = cls(ngrams[order[firsts]], np.add.reduceat(counts[order], firsts))
+            keys, _ = keys_of(ngrams)
+            order = keys.argsort(kind="stable")
+            firsts, _ = runs(keys[order])
+            total = cls(ngrams.take(order[firsts], axis=0), np.add.reduceat(counts[order], firsts))
         return total
 
     def packed(self, shards: np.ndarray) -> pa.RecordBatch:
@@ -101,7 +173,7 @@ class Counts(NamedTuple):
         return pa.record_batch(
             {
                 "shard": shards[order[firsts]],
-                "ngrams": pack_ngrams(self.ngrams[order], sizes),
+                "ngrams": pack_ngrams(self.ngrams.take(order, axis=0), sizes),
                 "counts": pack(self.counts[order], sizes),
             }
         )
@@ -125,12 +197,36 @@ def discounts(tally: list[int]) -> np.ndarray:
     return np.arange(4) / 2
 
 
+class Unigrams:
+    """The lowest order: by how many different words each follows, mixed with the uniform.
+
+    ``common`` holds that number for the common words. Over the whole vocabulary, ``tally`` says for
+    how many words it is 0, 1, 2, 3, 4 and more, and ``total`` is its sum.
+    """
+
+    def __init__(self, common: np.ndarray, tally: list[int], total: int):
+        self._discount, self._total = discounts(tally[1:5]), max(total, 1)
+        taken = self._discount[np.minimum(np.arange(len(tally)), 3)] @ tally
+        self._uniform = (taken / total if total else 1) / sum(tally)
+        self._common = self._chances(common)
+
+    def of(self, words: np.ndarray, tail_predecessors: np.ndarray) -> np.ndarray:
+        """The probability of each word. Those of the tail bring their counts, in the same order."""
+        chances = self._common.take(words, mode="clip")
+        chances[words >= len(self._common)] = self._chances(tail_predecessors)
+        return chances
+
+    def _chances(self, counts: np.ndarray) -> np.ndarray:
+        return (counts - self._discount[np.minimum(counts, 3)]) / self._total + self._uniform
+
+
 class Order:
     """One order of an interpolated model, for the contexts whose counts are all in ``table``."""
 
     def __init__(self, table: Counts, discount: np.ndarray):
         self._ngrams = table.ngrams
-        firsts, sizes = runs(table.ngrams >> WORD_BITS)
+        keys, bits = keys_of(table.ngrams)
+        firsts, sizes = runs(keys >> bits)
         taken = discount[np.minimum(table.counts, 3)]
         totals = np.add.reduceat(table.counts, firsts).repeat(sizes)
         self._own = (table.counts - taken) / totals
@@ -140,9 +236,11 @@ class Order:
         """The probability of each n-gram's last word, given that of the next ``lower`` order."""
         if not len(self._ngrams):
             return lower
-        places = np.minimum(np.searchsorted(self._ngrams, ngrams), len(self._ngrams) - 1)
-        contexts = ngrams >> WORD_BITS
-        places -= self._ngrams[places] >> WORD_BITS != contexts
-        nearest = self._ngrams[places]
-        weights = np.where(nearest >> WORD_BITS == contexts, self._handed_down[places], 1)
-        return self._own[places] * (nearest == ngrams) + weights * lower
+        keys, bits = keys_of(np.concatenate((self._ngrams, ngrams)))
+        known, asked = np.split(keys, [len(self._ngrams)])
+        places = np.minimum(np.searchsorted(known, asked), len(known) - 1)
+        contexts = asked >> bits
+        places -= known[places] >> bits != contexts
+        nearest = known[places]
+        weights = np.where(nearest >> bits == contexts, self._handed_down[places], 1)
+        return self._own[places] * (nearest == asked) + weights * lower
