@@ -42,3 +42,28 @@ def documents(spark, rows):
 
 def in_order(rows):
     return sorted(map(tuple, rows), key=repr)
+
+
+def texts_to_tokenize():
+    """Prose, noise and the corners of split patterns, with a repeat and some very long texts."""
+    draw, words = random.Random(11), vocabulary(11, 300)
+    noise = "ab Z'sdtl  \t\n\r\x00\x1c\x85\xa0  .,09٣\xb2\xe9́中\U0001f600"
+    return [
+        None,
+        "",
+        " ",
+        "a ",
+        "  two  spaces   and three \n\n end  ",
+        "It's they'RE 've we'll 12345 3.14",
+        "<|endoftext|> <s>plain</s> <unk> <0x41>",
+        "a lower block ▁ of its own",
+        "\U00031350's \U0001e4f1's newer letters and digits",
+        "said twice",
+        "said twice",
+        "a" * 20_001,
+        " " * 5_000 + "x" + "-=" * 3_000,
+        "".join(draw.choices(string.ascii_lowercase, k=3_000)),
+        prose(draw, words, 60_000),
+        *(prose(draw, words, 50) for _ in range(20)),
+        *("".join(draw.choices(noise, k=draw.randint(1, 40))) for _ in range(300)),
+    ]
