@@ -24,6 +24,8 @@ OTHERS = [
     queries.toxicity_scores,
     queries.quality_scores,
     queries.balanced_mix,
+    queries.token_digests,
+    queries.token_alignment,
 ]
 
 

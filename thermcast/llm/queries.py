@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import os
 from datetime import datetime, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermcast.llm import mixing, repeats, urls, warc
+from thermcast.llm import byte_bpe, mixing, repeats, urls, warc
+from thermcast.llm.alignment import align_tokenizers
 from thermcast.llm.archive import ContentArchive, page_inventory
 from thermcast.llm.decontamination import contamination
+from thermcast.llm.hard_negatives import mine_hard_negatives
 from thermcast.llm.html_text import extract_text
 from thermcast.llm.near_duplicates import near_duplicate_classes
 from thermcast.llm.neighbours import nearest_neighbours
 from thermcast.llm.quality import classify_quality
+from thermcast.llm.subwords import TokenizerFile
 from thermcast.llm.tables import read, trusted_ids
 from thermcast.llm.texts import whole_text
 from thermcast.llm.toxicity import score_toxicity
@@ -116,3 +121,40 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group, where a link is 90% Jaccard similarity of three-word shingles."""
     classes = near_duplicate_classes(read(spark, sf_dir, "documents"), words=3, threshold=0.9)
     return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def _tokenizer_path(folder: str | None, name: str) -> Path:
+    return Path(folder or os.environ["TOKENIZER_DIR"]) / name
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of byte-level BPE tokens and digests of them and their decoding."""
+    path = _tokenizer_path(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
+    vocabulary, ids = byte_bpe.Vocabulary.read(path), F.col("token_ids")
+    return byte_bpe.encode(read(spark, sf_dir, "documents"), vocabulary).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.as_uint32(ids, vocabulary), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignment(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Per document, how its byte-level and SentencePiece tokens line up, and how usual that is."""
+    a, b = (
+        TokenizerFile.read(_tokenizer_path(tokenizer_dir, name))
+        for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")
+    )
+    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    return align_tokenizers(docs, a, b).documents.select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        F.size("link_a").cast("long").alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )
