@@ -1,5 +1,6 @@
 """Written tables: upserts, partial rewrites, failures and reading declared schemas."""
 
+import re
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import rows_of, table, utc
+from tests.helpers import assert_same_rows, rows_of, table, utc
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.sources import commits
 from thermcast.sources import warehouse as warehouses
@@ -94,6 +95,54 @@ def test_upsert_creates_the_table_then_rewrites_only_touched_months(
     assert warehouse.read(FORECASTS, days={date(2025, 4, 20)}).count() == 1
 
 
+def of_many_zones(spark, zones, value, hour):
+    """A forecast in January and one in February for each of some zones."""
+    months = predictions(spark, (1, value, hour), (2, value, hour))
+    return months.withColumn("zone_id", F.explode(F.lit(list(zones))))
+
+
+@pytest.mark.parametrize("limit", [0, 2**20], ids=["shuffled", "broadcast"])
+def test_one_revised_key_rewrites_one_bucket(spark, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr(warehouses, "BROADCAST_KEYS", limit)
+    Warehouse(spark, tmp_path, buckets=4).upsert(FORECASTS, of_many_zones(spark, range(40), 1.0, 5))
+    warehouse = Warehouse(spark, tmp_path)
+    before = set(warehouse.state(FORECASTS).partitions)
+    warehouse.upsert(FORECASTS, predictions(spark, (2, 9.0, 6)))
+    after = set(warehouse.state(FORECASTS).partitions)
+    assert (len(before), len(before - after), len(after - before)) == (8, 1, 1)
+    assert sorted(values(warehouse)) == 79 * [1.0] + [9.0]
+
+
+def test_a_large_seed_gets_buckets_and_a_grown_table_can_be_rearranged(odd_warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "CELL_BYTES", odd_warehouse.seed_extent(FORECASTS).size / 100)
+    seed = odd_warehouse.read(FORECASTS)
+    odd_warehouse.upsert(FORECASTS, seed.limit(0))
+    assert odd_warehouse.state(FORECASTS).buckets == 3 and odd_warehouse.state(OUTAGES).buckets == 1
+    odd_warehouse.rearrange(FORECASTS, "week", 2)
+    odd_warehouse.upsert(FORECASTS, seed)
+    state = odd_warehouse.state(FORECASTS)
+    assert (state.period, state.buckets) == ("week", 2)
+    assert_same_rows(odd_warehouse.read(FORECASTS), seed)
+
+
+def test_spark_prunes_periods_and_buckets_by_their_partition_columns(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, buckets=4)
+    warehouse.upsert(FORECASTS, of_many_zones(spark, range(40), 1.0, 5))
+    revision = predictions(spark, (2, 9.0, 6))
+    warehouse.upsert(FORECASTS, revision)
+
+    def partition_filters(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return re.search(r"PartitionFilters: \[(.*?)PushedFilters", plan)[1]
+
+    february = warehouse.scan(FORECASTS).where("month(period) = 2")
+    assert "month(period" in partition_filters(february) and february.count() == 40
+    assert "period" in partition_filters(warehouse.read(FORECASTS, since=date(2025, 2, 3)))
+    one_bucket = warehouse.read(FORECASTS, zones=revision)
+    assert "bucket" in partition_filters(one_bucket)
+    assert 1 in rows_of(one_bucket, "zone_id") and one_bucket.count() < 40
+
+
 def test_inserts_skip_known_keys_and_are_merged_once_they_pile_up(spark, warehouse, monkeypatch):
     monkeypatch.setattr(warehouses, "MAX_PIECES", 2)
     instants = [

@@ -15,7 +15,7 @@ from thermcast.session import concurrently, materialize
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import ZONES, TableSpec
 from thermcast.sources.services import Service
-from thermcast.sources.warehouse import Warehouse, distinct_days
+from thermcast.sources.warehouse import Warehouse
 
 _FAILURE_COLUMNS = (
     "zone_id bigint, location string, from_date date, to_date date, tries int,"
@@ -77,9 +77,7 @@ def _load_answers(
             lambda: warehouse.replace(FAILED_REQUESTS[feed.name], failed),
         ],
     )
-    before = warehouse.read_earlier(
-        feed.table, state, distinct_days(offered, feed.table.row_date())
-    )
+    before = warehouse.read_earlier(feed.table, state, offered)
     events = [
         zones.selectExpr(ZONE, "'listed' as effect"),
         settled.selectExpr(ZONE, "'requests' as effect"),

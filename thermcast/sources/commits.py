@@ -6,11 +6,15 @@ goes to a new folder, and a numbered commit then lists the partitions that make
     forecasts/commit-0000000002/table.json
     forecasts/data-1f0c.../period=2025-01-01/part-....parquet
     forecasts/data-9b7e.../period=2025-02-01/part-....parquet
+
+In a large table each period is cut into buckets by a hash of the zone, as in
+``period=2025-02-01/bucket=7``. A period's bucket, a *cell*, is what an upsert rewrites.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 from collections import Counter
 from collections.abc import Callable, Collection
@@ -22,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermcast.sources.folders import Folder, OwnFolder
 
 PERIOD = "period"
+BUCKET = "bucket"
 PIECE = "piece"
 
 # What Spark calls the partition of the rows that have no date.
@@ -37,6 +42,9 @@ PERIODS: dict[str, Callable[[date], date]] = {
 # None stands for rows without a date.
 Days = Collection[date | None]
 
+# The first day of a period, and a bucket.
+Cell = tuple[date | None, int]
+
 # How long replaced files stay readable, so that queries already running can finish.
 GRACE_SECONDS = 6 * 3600
 
@@ -44,16 +52,21 @@ _LISTING = "table.json"
 
 
 def _first_day(partition: str) -> date | None:
-    name = partition.rpartition("=")[2]
+    name = re.search(f"{PERIOD}=([^/]+)", partition)[1]
     return None if name == _UNDATED else date.fromisoformat(name)
 
 
+def _cell(partition: str) -> Cell:
+    return _first_day(partition), int(partition.partition(f"{BUCKET}=")[2] or 0)
+
+
 class Commit(NamedTuple):
     """A state of a table. Number 0 stands for a table that has never been written."""
 
     number: int
     period: str
     partitions: list[str]
+    buckets: int = 1
 
     @property
     def name(self) -> str:
@@ -63,24 +76,32 @@ class Commit(NamedTuple):
         """The folders that a reader of this state needs."""
         return {self.name, *(partition.partition("/")[0] for partition in self.partitions)}
 
-    def holding(self, days: Days) -> list[str]:
-        """The partitions into which any of ``days`` falls."""
+    def holding(self, days: Days | None) -> Commit:
+        """This state with only the periods into which any of ``days`` falls; None keeps all."""
+        if days is None:
+            return self
         starts = {day and PERIODS[self.period](day) for day in days}
-        return [partition for partition in self.partitions if _first_day(partition) in starts]
+        return self._only(lambda partition: _first_day(partition) in starts)
+
+    def inside(self, cells: Collection[Cell]) -> Commit:
+        return self._only(lambda partition: _cell(partition) in cells)
+
+    def without(self, part: Commit) -> list[str]:
+        return sorted(set(self.partitions) - set(part.partitions))
+
+    def _only(self, wanted: Callable[[str], object]) -> Commit:
+        return self._replace(partitions=list(filter(wanted, self.partitions)))
 
     def between(self, since: date | None, until: date | None) -> Commit:
         """This state without the periods wholly outside a range. None leaves an end open."""
         if since is None and until is None:
             return self
         first, last = PERIODS[self.period](since or date.min), until or date.max
-        dated = [partition for partition in self.partitions if _first_day(partition)]
-        return self._replace(
-            partitions=[each for each in dated if first <= _first_day(each) <= last]
-        )
+        return self._only(lambda each: (day := _first_day(each)) and first <= day <= last)
 
-    def most_pieces(self, days: Days) -> int:
-        """The most folders over which any period of ``days`` is scattered."""
-        return max(Counter(map(_first_day, self.holding(days))).values(), default=0)
+    def most_pieces(self) -> int:
+        """The most folders over which any cell is scattered."""
+        return max(Counter(map(_cell, self.partitions)).values(), default=0)
 
     def whole_periods(self, days: Days) -> set[date]:
         """``days`` and all other days of their periods."""
@@ -106,10 +127,10 @@ class Overtaken(RuntimeError):
 class TableFolder:
     """The commits and data of one table."""
 
-    def __init__(self, spark: SparkSession, uri: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, uri: str, period: str = "month", buckets: int = 1):
         self.uri = uri
         self._folder = Folder(spark, uri)
-        self._unwritten = Commit(0, period, [])
+        self._unwritten = Commit(0, period, [], buckets)
         self._own: list[OwnFolder] = []
         self._unused_since: dict[str, float] = {}
 
@@ -120,12 +141,15 @@ class TableFolder:
     def _read(self, name: str) -> Commit:
         return Commit(**json.loads(self._folder.read_text(f"{name}/{_LISTING}")))
 
-    def commit(self, base: Commit, rows: DataFrame, kept: list[str]) -> None:
-        """Make the table consist of ``rows`` and the ``kept`` partitions of ``base``."""
+    def commit(self, base: Commit, rows: DataFrame, kept: list[str], **layout) -> None:
+        """Make the table consist of ``rows`` and the ``kept`` partitions of ``base``.
+
+        If none are kept, the ``layout`` may give another period or number of buckets.
+        """
         data, draft = (
             OwnFolder(rows.sparkSession, self._folder, kind) for kind in ("data", "draft")
         )
-        levels = [name for name in (PIECE, PERIOD) if name in rows.columns]
+        levels = [name for name in (PIECE, PERIOD, BUCKET) if name in rows.columns]
         try:
             rows.write.partitionBy(*levels).parquet(data.uri)
         except Exception:
@@ -133,7 +157,7 @@ class TableFolder:
             raise
         pattern = "/".join(f"{level}=*" for level in levels)
         written = [f"{data.name}/{name}" for name in data.names(pattern)]
-        commit = Commit(base.number + 1, base.period, kept + written)
+        commit = base._replace(number=base.number + 1, partitions=kept + written, **layout)
         draft.write_text(_LISTING, json.dumps(commit._asdict(), indent=1))
         if self.current() != base or not draft.claim(commit.name):
             draft.discard()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -11,11 +12,14 @@ from pyspark.sql import functions as F
 
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.session import broadcast_if_few, materialize, scratch_folder
+from thermcast.settings import ZONE
 from thermcast.sources.commits import (
+    BUCKET,
     GRACE_SECONDS,
     PERIOD,
     PERIODS,
     PIECE,
+    Cell,
     Commit,
     Days,
     Overtaken,
@@ -31,9 +35,14 @@ BROADCAST_KEYS = 1_000_000
 # Each insert adds a piece to its periods. At this many, they are rewritten as one.
 MAX_PIECES = 100
 
-# An upsert rewrites whole periods, so tables that start out larger than this get shorter ones.
+# An upsert rewrites whole cells, so tables that start out larger than this get shorter periods.
 PERIOD_ABOVE_BYTES = {"day": 200 << 30, "week": 20 << 30}
 
+# They also get enough buckets for cells of about this size, if their rows span three years.
+CELL_BYTES = 64 << 20
+MAX_BUCKETS = 256
+_PERIODS_IN_THREE_YEARS = {"day": 1096, "week": 157, "month": 36}
+
 _WRITE_ATTEMPTS = 5
 
 
@@ -58,7 +67,8 @@ def _again_if_overtaken(write: Callable) -> Callable:
 class Warehouse:
     """Tables under ``root``. New ones are partitioned by ``period``: month, week or day.
 
-    Without a ``period``, each table gets one that suits the size of its seed.
+    If the zone is part of a table's key, each period is cut into ``buckets`` by a hash of it.
+    Where either is not given, each table gets what suits the size of its seed.
     Readers see a write whole or not at all, and a failed write changes nothing. A table that
     has not been written yet is read from the ``seed`` folder, unless it is one of ``unseeded``.
     Its first write copies the seed rows; the seed itself is never changed.
@@ -71,14 +81,15 @@ class Warehouse:
         seed: str | None = None,
         unseeded: Iterable[TableSpec] = (),
         period: str | None = None,
+        buckets: int | None = None,
     ):
-        if period and period not in PERIODS:
-            raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
+        _check_layout(period, buckets)
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._seed = seed
         self._unseeded = {spec.name for spec in unseeded}
         self._period = period
+        self._buckets = buckets
         self._folders: dict[str, TableFolder] = {}
 
     @classmethod
@@ -107,18 +118,32 @@ class Warehouse:
         days: Days | None = None,
         since: date | None = None,
         until: date | None = None,
+        zones: DataFrame | None = None,
     ) -> DataFrame:
         """The table as it is now. Written periods without any of ``days``, or outside the range
-        from ``since`` to ``until``, are not opened; those that are come whole.
+        from ``since`` to ``until``, are not opened, nor buckets without any of ``zones``. Those
+        that are come whole.
         """
-        commit = self.state(spec).between(since, until)
-        if not (commit.number or spec.optional or self._is_seeded(spec)):
-            raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
-        return self._stored(spec, commit, days).drop(*spec.lineage)
+        commit = self._existing(spec).between(since, until).holding(days)
+        rows = self._partitioned(spec, commit)
+        if commit.partitions and (since or until):
+            first = PERIODS[commit.period](since or date.min)
+            rows = rows.where(f"{PERIOD} between date'{first}' and date'{until or date.max}'")
+        if commit.partitions and commit.buckets > 1 and zones is not None:
+            wanted = zones.select(_bucket(commit)).distinct().collect()
+            rows = rows.where(F.col(BUCKET).isin([bucket for (bucket,) in wanted]))
+        return rows.select(*spec.columns)
+
+    def scan(self, spec: TableSpec) -> DataFrame:
+        """The whole table with each row's ``period`` and, if it has several, its ``bucket``.
+
+        Spark skips the folders that any filter on these two rules out, or any join with them.
+        """
+        return self._partitioned(spec, self._existing(spec)).drop(*spec.lineage, PIECE)
 
-    def read_earlier(self, spec: TableSpec, state: Commit, days: Days) -> DataFrame:
-        """The periods of ``days`` as they were in a recent ``state``, with the lineage columns."""
-        return self._stored(spec, state, days)
+    def read_earlier(self, spec: TableSpec, state: Commit, rows: DataFrame) -> DataFrame:
+        """The cells of ``rows`` as they were in a recent ``state``, with the lineage columns."""
+        return self._stored(spec, state.inside(_rows_by_cell(spec, state, rows)))
 
     def read_around(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """The table from the first to the last day of ``rows``, both days whole."""
@@ -133,25 +158,26 @@ class Warehouse:
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Merge ``rows`` in by key, creating the table if need be.
 
-        Only the periods that ``rows`` touch are read and rewritten. ``rows`` are scanned more
+        Only the cells that ``rows`` touch are read and rewritten. ``rows`` are scanned more
         than once, so materialise them first if they are costly.
         """
         base = self.state(spec)
-        rows_by_day = dict(rows.groupBy(spec.row_date()).count().collect())
-        if base.number and not rows_by_day:
+        rows_by_cell = _rows_by_cell(spec, base, rows)
+        if base.number and not rows_by_cell:
             return
-        stored = _with_period(spec, base, self._stored(spec, base, rows_by_day))
-        incoming = _with_period(spec, base, rows)
-        if sum(rows_by_day.values()) > BROADCAST_KEYS:
-            merged = upsert(stored, incoming, spec.key, spec.version, grouped_by=[PERIOD])
+        touched = base.inside(rows_by_cell)
+        stored = _with_cell(spec, base, self._stored(spec, touched))
+        incoming = _with_cell(spec, base, rows)
+        if sum(rows_by_cell.values()) > BROADCAST_KEYS:
+            merged = upsert(stored, incoming, spec.key, spec.version, _cell_columns(incoming))
         else:
             untouched, winners = upsert_few(stored, incoming, spec.key, spec.version)
-            # Written files are already grouped by period; seed files are not.
+            # Written files are already grouped by cell; seed files are not.
             if base.number:
                 merged = untouched.unionByName(_grouped(winners))
             else:
                 merged = _grouped(untouched.unionByName(winners))
-        self._folder(spec).commit(base, merged, _outside(base, rows_by_day))
+        self._folder(spec).commit(base, merged, base.without(touched))
 
     @_again_if_overtaken
     def insert_new(self, spec: TableSpec, rows: DataFrame) -> None:
@@ -160,10 +186,10 @@ class Warehouse:
         Only the keys of the days that ``rows`` span are read, and nothing is rewritten.
         """
         base, days = self.state(spec), distinct_days(rows, spec.row_date())
-        if base.most_pieces(days) >= MAX_PIECES:
+        if base.holding(days).most_pieces() >= MAX_PIECES:
             self.upsert(spec, rows)
         elif days or not base.number:
-            stored = self._stored(spec, base, days).where(spec.spanning(days))
+            stored = self._stored(spec, base.holding(days)).where(spec.spanning(days))
             key = list(spec.key)
             self._add(spec, base, rows.dropDuplicates(key).join(stored, key, "left_anti"))
 
@@ -176,9 +202,23 @@ class Warehouse:
     def replace(self, spec: TableSpec, rows: DataFrame, days: Days | None = None) -> None:
         """Make ``rows`` the whole table, or the whole of the periods that hold some ``days``."""
         base = self.state(spec)
-        kept = [] if days is None else _outside(base, days)
+        kept = base.without(base.holding(days))
         self._folder(spec).commit(base, _laid_out(spec, base, rows), kept)
 
+    @_again_if_overtaken
+    def rearrange(
+        self, spec: TableSpec, period: str | None = None, buckets: int | None = None
+    ) -> None:
+        """Rewrite a table that has outgrown its layout. Its rows stay the same."""
+        _check_layout(period, buckets)
+        base = self.state(spec)
+        layout = {
+            "period": period or base.period,
+            "buckets": buckets if buckets and ZONE in spec.key else base.buckets,
+        }
+        rows = _laid_out(spec, base._replace(**layout), self._stored(spec, base))
+        self._folder(spec).commit(base, rows, [], **layout)
+
     @_again_if_overtaken
     def exchange(
         self,
@@ -233,44 +273,84 @@ class Warehouse:
 
     def _folder(self, spec: TableSpec) -> TableFolder:
         if spec.name not in self._folders:
-            self._folders[spec.name] = TableFolder(
-                self.spark, f"{self.root}/{spec.name}", self._period or self._period_for(spec)
-            )
+            uri = f"{self.root}/{spec.name}"
+            self._folders[spec.name] = TableFolder(self.spark, uri, *self._first_layout(spec))
         return self._folders[spec.name]
 
-    def _period_for(self, spec: TableSpec) -> str:
+    def _first_layout(self, spec: TableSpec) -> tuple[str, int]:
         size = extent.size if (extent := self.seed_extent(spec)) else 0
-        return next((name for name, least in PERIOD_ABOVE_BYTES.items() if size > least), "month")
+        shorter = (name for name, least in PERIOD_ABOVE_BYTES.items() if size > least)
+        period = self._period or next(shorter, "month")
+        periods = _PERIODS_IN_THREE_YEARS[period] if spec.dated_by else 1
+        enough = min(MAX_BUCKETS, math.ceil(size / periods / CELL_BYTES))
+        return period, (self._buckets or enough or 1) if ZONE in spec.key else 1
+
+    def _existing(self, spec: TableSpec) -> Commit:
+        commit = self.state(spec)
+        if not (commit.number or spec.optional or self._is_seeded(spec)):
+            raise FileNotFoundError(f"no table {spec.name} in {self.root} or its seed folder")
+        return commit
 
     def _is_seeded(self, spec: TableSpec) -> bool:
         usable = self._seed is not None and spec.name not in self._unseeded
         return usable and has_table(self.spark, self._seed, spec)
 
-    def _stored(self, spec: TableSpec, commit: Commit, days: Days | None = None) -> DataFrame:
+    def _stored(self, spec: TableSpec, commit: Commit) -> DataFrame:
+        return self._partitioned(spec, commit).select(*spec.stored_columns)
+
+    def _partitioned(self, spec: TableSpec, commit: Commit) -> DataFrame:
+        """The rows of a state with their partition columns, which come from the folders' names."""
         if not commit.number and self._is_seeded(spec):
-            return spec.conform(read_table(self.spark, self._seed, spec))
-        partitions = commit.partitions if days is None else commit.holding(days)
-        if not partitions:
-            return spec.conform(empty_table(self.spark, spec))
-        paths = [f"{self._folder(spec).uri}/{partition}" for partition in partitions]
-        return self.spark.read.schema(ddl(spec.stored_columns)).parquet(*paths)
+            return _with_cell(spec, commit, read_table(self.spark, self._seed, spec))
+        if not commit.partitions:
+            return _with_cell(spec, commit, empty_table(self.spark, spec))
+        uri = self._folder(spec).uri
+        # Each write has a folder of its own above its partitions, which is no partition itself.
+        reader = self.spark.read.options(basePath=uri, ignoreInvalidPartitionPaths=True)
+        paths = [f"{uri}/{partition}" for partition in commit.partitions]
+        return reader.schema(ddl({**spec.stored_columns, PERIOD: "date"})).parquet(*paths)
+
+
+def _check_layout(period: str | None, buckets: int | None) -> None:
+    if period and period not in PERIODS:
+        raise ValueError(f"period must be one of {list(PERIODS)}, not {period!r}")
+    if buckets is not None and buckets < 1:
+        raise ValueError(f"a period needs at least one bucket, not {buckets}")
+
+
+def _period(spec: TableSpec, commit: Commit) -> Column:
+    return spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
+
+
+def _bucket(commit: Commit) -> Column:
+    return F.expr(f"int(pmod(xxhash64(bigint({ZONE})), {commit.buckets}))")
+
+
+def _rows_by_cell(spec: TableSpec, commit: Commit, rows: DataFrame) -> dict[Cell, int]:
+    """However many the rows, the calendar and the number of buckets bound the answer."""
+    bucket = _bucket(commit) if commit.buckets > 1 else F.lit(0)
+    counts = rows.groupBy(_period(spec, commit), bucket.alias(BUCKET)).count().collect()
+    return {(start, bucket): count for start, bucket, count in counts}
 
 
-def _outside(commit: Commit, days: Days) -> list[str]:
-    return sorted(set(commit.partitions) - set(commit.holding(days)))
+def _with_cell(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
+    places = {PERIOD: _period(spec, commit)}
+    if commit.buckets > 1:
+        places[BUCKET] = _bucket(commit)
+    if spec.piece:
+        places[PIECE] = F.expr(spec.piece)
+    return spec.conform(rows).withColumns(places)
 
 
-def _with_period(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
-    start = spec.row_date() if commit.period == "day" else F.trunc(spec.row_date(), commit.period)
-    rows = spec.conform(rows).withColumn(PERIOD, start)
-    return rows.withColumn(PIECE, F.expr(spec.piece)) if spec.piece else rows
+def _cell_columns(rows: DataFrame) -> list[str]:
+    return [name for name in (PERIOD, BUCKET) if name in rows.columns]
 
 
 def _grouped(rows: DataFrame) -> DataFrame:
-    """Brings each period's rows together; Spark splits a large period and joins small ones."""
-    return rows.hint("rebalance", PERIOD)
+    """Brings each cell's rows together; Spark splits a large cell and joins small ones."""
+    return rows.hint("rebalance", *_cell_columns(rows))
 
 
 def _laid_out(spec: TableSpec, commit: Commit, rows: DataFrame) -> DataFrame:
-    rows = _with_period(spec, commit, rows)
-    return _grouped(rows) if spec.dated_by else rows
+    rows = _with_cell(spec, commit, rows)
+    return _grouped(rows) if spec.dated_by or commit.buckets > 1 else rows
