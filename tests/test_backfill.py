@@ -1,12 +1,14 @@
 """The backfill job and the services behind it. No test opens a connection."""
 
 import json
+import os
 import urllib.error
 from datetime import date
 from urllib.parse import parse_qsl, urlsplit
 from urllib.request import Request
 
 import pytest
+from pyspark import TaskContext
 
 from tests import made_up
 from tests.helpers import assert_same_rows, rows_of, table
@@ -17,6 +19,7 @@ from thermcast.plans.backfill import FAILED_REQUESTS, backfill
 from thermcast.plans.forecast_inputs import stored_horizon
 from thermcast.queries.common import RUN_AT, TODAY
 from thermcast.sources import schemas, services
+from thermcast.sources.service_source import ServiceReader
 from thermcast.sources.services import Answer, GasService, WeatherService, replay
 
 URL = "https://service.invalid/v1"
@@ -160,6 +163,34 @@ def test_backfill_from_live_services_creates_the_tables(spark, warehouse):
     ]
 
 
+def test_a_lost_task_fetches_only_its_own_month_again(spark, tmp_path, monkeypatch):
+    def loses_march_once(request):
+        month, task = json.loads(request.data)["fromDate"][5:7], TaskContext.get()
+        (tmp_path / f"asked-{month}-{task.taskAttemptId()}").touch()
+        if month == "03" and task.attemptNumber() == 0:
+            os._exit(1)
+        return Answer(200, month)
+
+    monkeypatch.setattr(services, "REQUESTS_PER_JOB", 4)
+    zones = table(spark, schemas.ZONES, made_up.zones()[:1])
+    months = month_chunks(backfill_ranges(zones, TODAY, date(2024, 1, 1), date(2024, 6, 30)))
+    service = GasService(URL, connections=1, transport=loses_march_once, sleep=lambda _: None)
+    payloads = service(months)
+
+    assert rows_of(payloads, "body") == ["01", "02", "03", "04", "05", "06"]
+    assert payloads.count() == 6 and service(months.limit(0)).isEmpty()
+    _, asked, tasks = zip(*sorted(path.name.split("-") for path in tmp_path.glob("asked-*")))
+    assert asked == ("01", "02", "03", "03", "04", "05", "06") and len(set(tasks)) == 7
+
+
+def test_requests_are_spread_out_however_many_cores_are_free():
+    waits = []
+    reader = ServiceReader(3 * [JANUARY], lambda _: iter(()), 100, waits.append)
+    for partition in reader.partitions():
+        list(reader.read(partition))
+    assert waits == pytest.approx([0, 100, 200], abs=5)
+
+
 def test_fetched_forecasts_become_the_second_weather_source(spark, warehouse):
     body = made_up.weather_body(0, 8, precipitation=None)
     service = WeatherService(
