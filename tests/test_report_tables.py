@@ -1,5 +1,7 @@
 """Repeated refreshes of the report tables."""
 
+from pathlib import Path
+
 import duckdb
 import pytest
 
@@ -17,6 +19,7 @@ from thermcast.plans.sync import pull
 from thermcast.queries import streams
 from thermcast.queries.common import TODAY
 from thermcast.reports import dashboard
+from thermcast.sources.folders import OwnFolder
 from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, GAS_READINGS, WEATHER, ZONES
 from thermcast.sources.warehouse import Warehouse
 
@@ -61,6 +64,40 @@ def test_a_refresh_redoes_only_the_reports_and_periods_that_changed(spark, odd_d
     assert min(opened) == "2025-01-13"
 
 
+def test_a_changed_day_moves_the_trend_without_the_rest_of_the_scatter(spark, odd_warehouse):
+    def revise(value):
+        reading = (1, made_up.at(-90), "actual_demand", value, None, made_up.LATER)
+        odd_warehouse.upsert(GAS_READINGS, table(spark, GAS_READINGS, [reading]))
+        writer.refresh(TODAY)
+
+    writer = ReportWriter(odd_warehouse)
+    revise(1.0)
+    for file in Path(odd_warehouse.root).glob("report_hdd_vs_demand/*/*/*.parquet"):
+        file.write_text("made-up bytes that fail any reader")
+    revise(5_000.0)
+    days = dashboard.hdd_vs_demand(*map(odd_warehouse.read, (GAS_READINGS, WEATHER)))
+    assert_same_rows(read_report(odd_warehouse, "hdd_trend_line"), dashboard.hdd_trend_line(days))
+
+
+def test_an_export_that_cannot_take_its_name_leaves_the_old_one(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def write(report, zone):
+        warehouse.replace(report.table, spark.range(zone, zone + 1).toDF("zone_id"))
+
+    for report in REPORTS.values():
+        write(report, 1)
+    export, claim = ReportExport(warehouse, f"{tmp_path}/out"), OwnFolder.claim
+    export.update()
+    write(REPORTS["outlook"], 2)
+    with monkeypatch.context() as patch, pytest.raises(FileExistsError):
+        patch.setattr(OwnFolder, "claim", lambda f, name: f.name[:5] != "draft" and claim(f, name))
+        export.update()
+    assert export.read("outlook").first().zone_id == 1
+    export.update()
+    assert export.read("outlook").first().zone_id == 2
+
+
 def test_seeded_tables_cause_no_rewrite_and_new_runs_reach_the_panels(spark, odd_warehouse):
     odd_warehouse.upsert(FORECASTS, odd_warehouse.read(FORECAST_RUNS))
     writer = ReportWriter(odd_warehouse)

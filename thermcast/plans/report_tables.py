@@ -88,6 +88,14 @@ _REPORTS = (
 )
 REPORTS = {report.name: report for report in _REPORTS}
 
+# The trend line is merged from these, so a changed day costs only its own month of the scatter.
+TREND_SUMS = TableSpec.flat(
+    "trend_sums",
+    """zone_id bigint, month_start date, days bigint, mildest double, coldest double,
+    mean_hdd double, mean_mcm double, squares double, products double""",
+    dated_by="month_start",
+)
+
 # Beside tables, a report may depend on which day it is.
 _THE_DATE = "the date"
 
@@ -193,13 +201,28 @@ class ReportWriter:
         warehouse, sources = self._warehouse, (GAS_READINGS, WEATHER)
         scatter, trend = REPORTS["hdd_vs_demand"].table, REPORTS["hdd_trend_line"].table
         gas, weather = (self._days_written(spec, states) for spec in sources)
-        if gas is None or weather is None:
-            warehouse.replace(scatter, dashboard.hdd_vs_demand(*map(warehouse.read, sources)))
-        else:
+        days = None
+        if gas is not None and weather is not None:
             days = warehouse.state(scatter).whole_periods(gas | weather)
-            rows = dashboard.hdd_vs_demand(*[warehouse.read(spec, days) for spec in sources])
-            warehouse.replace(scatter, rows.where(F.col("gas_date").isin(days)), days)
-        warehouse.replace(trend, dashboard.hdd_trend_line(warehouse.read(scatter)))
+        rows = dashboard.hdd_vs_demand(*[warehouse.read(spec, days) for spec in sources])
+        warehouse.replace(scatter, _on(rows, days), days)
+        self._write_trend_sums(scatter, days)
+        sums = dashboard.merged_trend_sums(warehouse.read(TREND_SUMS))
+        warehouse.replace(trend, dashboard.trend_line_of(sums))
+
+    def _write_trend_sums(self, scatter: TableSpec, changed: set[date] | None) -> None:
+        """Sum up the months of the ``changed`` days again, or all months."""
+        months = days = None
+        if changed is not None:
+            months = {day.replace(day=1) for day in changed}
+            days = Commit(0, "month", []).whole_periods(months)
+        rows = _on(self._warehouse.read(scatter, days), days)
+        month = F.trunc("gas_date", "month").alias("month_start")
+        self._warehouse.replace(TREND_SUMS, dashboard.trend_sums(rows, month), months)
+
+
+def _on(rows: DataFrame, days: set[date] | None) -> DataFrame:
+    return rows if days is None else rows.where(F.col("gas_date").isin(days))
 
 
 def supply_chart(warehouse: Warehouse, today: date) -> DataFrame:
@@ -211,9 +234,9 @@ def supply_chart(warehouse: Warehouse, today: date) -> DataFrame:
 class ReportExport:
     """Keeps each report's current rows as plain Parquet in ``destination/NAME``, for any reader.
 
-    A new copy is written beside the old one and then takes its name, so a failure leaves the old
-    one readable. Only copies that this object made are ever replaced: a name that is already
-    taken raises ``FileExistsError``.
+    A new copy is written beside the old one and then takes its name. The old one goes last, so a
+    failure leaves it readable. Only copies that this object made are ever replaced: a name that is
+    already taken raises ``FileExistsError``.
     """
 
     def __init__(self, warehouse: Warehouse, destination: str):
@@ -239,14 +262,17 @@ class ReportExport:
         new = OwnFolder(self._warehouse.spark, self._destination, "draft")
         try:
             self._warehouse.read(report.table).write.parquet(new.uri)
-            if old is not None:
-                del self._copies[report.name]
-                old.discard()
+            if old is not None and not old.claim(f"replaced-{new.name}"):
+                raise OSError(f"{old.uri} cannot make way")
             if not new.claim(report.name):
                 raise taken
         except Exception:
             new.discard()
+            if old is not None and old.name != report.name:
+                old.claim(report.name)
             raise
+        if old is not None:
+            old.discard()
         self._copies[report.name] = state, new
 
 

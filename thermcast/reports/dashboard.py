@@ -143,18 +143,52 @@ def hdd_vs_demand(
     )
 
 
+def trend_sums(days: DataFrame, *periods: Column) -> DataFrame:
+    """All that a trend line needs of each zone's ``hdd_vs_demand`` days, in any ``periods``.
+
+    Squares and products are taken about the period's own means, so merging them loses no digits.
+    """
+    return days.groupBy(ZONE, *periods).agg(
+        F.count("*").alias("days"),
+        F.min("hdd").alias("mildest"),
+        F.max("hdd").alias("coldest"),
+        F.avg("hdd").alias("mean_hdd"),
+        F.avg("demand_mcm").alias("mean_mcm"),
+        F.regr_sxx("demand_mcm", "hdd").alias("squares"),
+        F.regr_sxy("demand_mcm", "hdd").alias("products"),
+    )
+
+
+def merged_trend_sums(sums: DataFrame) -> DataFrame:
+    """Each zone's ``trend_sums`` over all their periods (Chan, Golub and LeVeque 1979)."""
+    overall = {
+        f"all_{name}": F.expr(f"sum(days * mean_{name}) over (partition by {ZONE})")
+        / F.expr(f"sum(days) over (partition by {ZONE})")
+        for name in ("hdd", "mcm")
+    }
+    totals = [
+        "sum(days) as days",
+        "min(mildest) as mildest",
+        "max(coldest) as coldest",
+        "max(all_hdd) as mean_hdd",
+        "max(all_mcm) as mean_mcm",
+        "sum(squares + days * (mean_hdd - all_hdd) * (mean_hdd - all_hdd)) as squares",
+        "sum(products + days * (mean_hdd - all_hdd) * (mean_mcm - all_mcm)) as products",
+    ]
+    return sums.withColumns(overall).groupBy(ZONE).agg(*map(F.expr, totals))
+
+
 def hdd_trend_line(days: DataFrame, points: int = 100, min_days: int = 6) -> DataFrame:
     """Each zone's least-squares line through its ``hdd_vs_demand`` days, sampled evenly."""
+    return trend_line_of(trend_sums(days), points, min_days)
+
+
+def trend_line_of(sums: DataFrame, points: int = 100, min_days: int = 6) -> DataFrame:
+    """The same from one row of ``trend_sums`` per zone."""
     lines = (
-        days.groupBy(ZONE)
-        .agg(
-            F.count("*").alias("days"),
-            F.min("hdd").alias("mildest"),
-            F.max("hdd").alias("coldest"),
-            F.regr_slope("demand_mcm", "hdd").alias("slope"),
-            F.regr_intercept("demand_mcm", "hdd").alias("intercept"),
-        )
-        .where(f"days >= {min_days} and mildest < coldest")
+        sums.where(f"days >= {min_days} and mildest < coldest")
+        .withColumn("slope", F.try_divide("products", "squares"))
+        .withColumn("intercept", F.expr("mean_mcm - slope * mean_hdd"))
     )
     return (
         lines.selectExpr("*", f"explode(sequence(0, {points - 1})) as point_no")
