@@ -68,7 +68,7 @@ def test_a_bad_message_and_a_raising_model_are_reported_while_the_rest_is_served
     broken = {**echo(1, "hdd"), "file_name": "broken.pkl"}
     stocked.append(schemas.MODEL_FILES, table(spark, schemas.MODEL_FILES, [broken]))
     messages = [message(1, 1), message(2, 2, made_up.utc(9999, 12, 31))]
-    listener = Listener(stocked, LINEAR.register(Raises(name="broken")))
+    listener = Listener(stocked, LINEAR.register(Raises(name="broken")), partial_runs=True)
 
     wait_for([listener.on_messages(land(schemas.QUEUE_MESSAGES, messages))])
 
@@ -159,3 +159,11 @@ def test_live_operation_ends_where_loading_and_then_forecasting_does(spark, samp
     batch = run_forecast(warehouse, RUN_AT).drop("created_at")
     assert_same_rows(live.select(batch.columns), batch)
     assert set(rows_of(live, "source")) == {"stored", "fetched"}
+
+
+def test_a_redelivered_message_publishes_no_second_run(stocked, land):
+    published = []
+    listener = Listener(stocked, LINEAR, outbox=lambda sent: published.extend(sent.collect()))
+    land(schemas.QUEUE_MESSAGES, [message(1, 1)])
+    wait_for([listener.on_messages(land(schemas.QUEUE_MESSAGES, [message(1, 1)]))])
+    assert [(sent.zone_id, sent.batch_id) for sent in published] == [(1, 0)]

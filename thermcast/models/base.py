@@ -3,21 +3,33 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, validation_rows
+from thermcast.session import materialize
 from thermcast.settings import ZONE
 
 PREDICTED = "predicted_mcm"
+ERROR = "error"
+
+
+class DamagedModel(ValueError):
+    """A saved model cannot be read, or was made for other inputs."""
+
+
+def error_text(error: Exception) -> str:
+    return str(error) or type(error).__name__
 
 
 class DemandModel(ABC):
     """A way to learn each zone's demand. Instances hold settings; what they learn is rows.
 
     Subclass this to write a model in DataFrame operations, or ``SeriesModel`` to write it in
-    NumPy. Either can then be handed to the jobs like a built-in one.
+    NumPy. ``EstimatorModel`` takes a ready-made Spark ML regressor. Any of them can then be handed
+    to the jobs like a built-in one.
     """
 
     name: str
@@ -25,6 +37,10 @@ class DemandModel(ABC):
     # How many earlier rows a prediction needs before it.
     context_rows: int = 0
 
+    # What the random and the adaptive search draw each setting from.
+    grid: Mapping[str, Sequence] | None = None
+    ranges: Mapping[str, object] | None = None
+
     @abstractmethod
     def fit(
         self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURES
@@ -50,6 +66,21 @@ class DemandModel(ABC):
         Rows that cannot be scored, for want of a fit or because it is damaged, drop out.
         """
 
+    def try_predict(
+        self,
+        fitted: DataFrame,
+        rows: DataFrame,
+        feature_set: FeatureSet = DEFAULT_FEATURES,
+        on: Sequence[str] = (ZONE,),
+    ) -> DataFrame:
+        """As ``predict``, but the rows of a fit that fails stay, with its ``error`` and no value.
+
+        Models written in NumPy get this for free. One written in DataFrame operations should
+        override it to report what it would otherwise raise, which spares the job a search.
+        """
+        scored = self.predict(fitted, rows, feature_set, on)
+        return scored.withColumn(ERROR, F.lit(None).cast("string"))
+
     def backtest(
         self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURES
     ) -> DataFrame:
@@ -59,6 +90,6 @@ class DemandModel(ABC):
         """
         cuts = cuts.where(f"train_rows > {self.context_rows}")
         rows = validation_rows(history, cuts, self.context_rows)
-        fitted = self.fit(history, cuts, feature_set)
+        fitted = materialize(self.fit(history, cuts, feature_set).drop("importances"))
         scored = self.predict(fitted, rows, feature_set, on=cuts.columns)
         return scored.select(*cuts.columns, "gas_date", feature_set.target, PREDICTED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,14 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.shared_trees import MAX_BINS, SharedTrees
+from thermcast.models.shared_trees import MAX_BINS, Pool, SharedTrees, nodes_of, with_corrections
 from thermcast.models.trees import TreeModel
 from thermcast.models.tuning import Range
+from thermcast.session import materialize
 from thermcast.settings import SEED, ZONE
 
+_BEST_ROUND = "cast(array_position(curve, array_min(curve)) as int)"
+
 
 @dataclass(frozen=True)
 class Boosting(TreeModel):
@@ -54,6 +58,9 @@ class Boosting(TreeModel):
     def combine(self, intercept, outputs):
         return intercept + outputs.sum(axis=1)
 
+    def targets(self, actual, outputs):
+        return actual[:, None] - (outputs.cumsum(axis=1) - outputs)
+
     def last_round(self, errors: np.ndarray) -> int | None:
         """The round that ends a fit with these validation errors; None if it would go on."""
         rounds = np.arange(1, len(errors) + 1)
@@ -70,7 +77,7 @@ class Boosting(TreeModel):
             fit_rows.alias("fit_rows"),
             (F.col("train_rows") - fit_rows).alias("valid_rows"),
             F.size("curve").alias("rounds"),
-            F.expr("cast(array_position(curve, array_min(curve)) as int)").alias("best_round"),
+            F.expr(_BEST_ROUND).alias("best_round"),
             F.col("curve").alias("valid_rmses"),
         )
 
@@ -79,9 +86,12 @@ class Boosting(TreeModel):
 class BoostedTrees(Boosting, SharedTrees):
     """One MLlib model over all zones, of which each zone uses as many trees as serve it best.
 
+    MLlib has no patience, so it grows the trees in stages, each on what the earlier ones have left
+    unexplained. Between stages every zone is judged. Those that have stopped leave the fit, and
+    once all have, no further stage starts.
+
     MLlib cannot honour everything: it has no L1 or L2 penalty, draws inputs per split and not per
-    tree, gives the first tree its full weight, and splits between ``max_bins`` quantiles. Having
-    no patience, it grows all ``n_estimators`` trees; the stopping rule is applied afterwards.
+    tree, gives the first tree of a stage its full weight, and splits between ``max_bins`` quantiles.
     """
 
     max_bins: int = MAX_BINS
@@ -98,6 +108,30 @@ class BoostedTrees(Boosting, SharedTrees):
             seed=self.seed,
         )
 
+    def stages(self) -> Iterator[range]:
+        """The trees of each stage. Stages lengthen, so that a long fit is judged less often."""
+        first, size = 0, 2 * self.patience
+        while first < self.n_estimators:
+            yield range(first, min(first + size, self.n_estimators))
+            first, size = first + size, size + self.patience // 5
+
+    def grow(self, pool: Pool):
+        spark, inputs, nodes = pool.rows.sparkSession, len(pool.feature_set.inputs), None
+        still_gaining = F.size("curve") - F.expr(_BEST_ROUND) < self.patience
+        for trees in self.stages():
+            learner = self.estimator(inputs).setMaxIter(len(trees)).setSeed(self.seed + trees.start)
+            stage = learner.fit(pool.rows)
+            grown = nodes_of(spark, stage)
+            nodes = with_corrections(nodes, grown) if trees.start else grown
+            if trees.stop == self.n_estimators:
+                break
+            zones = materialize(pool.adapted(nodes).where(still_gaining).select(pool.zones.columns))
+            if zones.isEmpty():
+                break
+            left = stage.transform(pool.rows).withColumn("label", F.expr("label - prediction"))
+            pool = pool.narrowed(zones, left)
+        return nodes
+
     def best_length(self, outputs, target):
         errors = np.sqrt(np.mean((outputs.cumsum(axis=1) - target[:, None]) ** 2, axis=0))
         curve = errors[: self.last_round(errors)]

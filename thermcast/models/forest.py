@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.models.shared_trees import MAX_BINS, SharedTrees
-from thermcast.models.trees import TreeModel, shared_ensembles
+from thermcast.models.trees import TreeModel
 from thermcast.models.tuning import Range
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
 from thermcast.settings import SEED, ZONE
@@ -57,13 +58,15 @@ class Bagging(TreeModel):
     def combine(self, intercept, outputs):
         return outputs.mean(axis=1)
 
+    def targets(self, actual, outputs):
+        return np.broadcast_to(actual[:, None], outputs.shape)
+
     def spread(
         self, fitted: DataFrame, rows: DataFrame, feature_set: FeatureSet = DEFAULT_FEATURES
     ) -> DataFrame:
         """How far the trees disagree on each zone and day: a rough measure of uncertainty."""
-        shared = shared_ensembles(fitted)
 
-        def each_tree(saved, inputs):
+        def each_tree(saved, inputs, shared):
             return self.ensemble(saved, inputs, shared)[1].outputs
 
         return (
@@ -86,6 +89,9 @@ class RandomForest(Bagging, SharedTrees):
 
     max_bins: int = MAX_BINS
 
+    # Every task sends its own statistics for every node, so much smaller ones only add work.
+    rows_per_task = 28_000
+
     def estimator(self, inputs):
         return RandomForestRegressor(
             numTrees=self.n_estimators,

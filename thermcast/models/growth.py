@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from thermcast.models.trees import LEAF
+from thermcast.models.trees import LEAF, gather
 
 
 class Inputs:
@@ -49,17 +49,17 @@ class _Sample:
 
     def __init__(self, inputs: Inputs, row: np.ndarray, weight: np.ndarray, total: np.ndarray):
         size, self.bits = len(row), (len(row) * len(inputs.ranks)).bit_length()
-        order = np.sort((inputs.ranks.take(row, axis=1) << self.bits) | np.arange(size))
+        order = np.sort((gather(inputs.ranks, row, axis=1) << self.bits) | np.arange(size))
         order &= (1 << self.bits) - 1
         cells = (order + size * np.arange(len(order))[:, None]).reshape(-1)
         self.places = np.empty(order.shape, np.int64)
         self.places.reshape(-1)[cells] = np.arange(len(cells))
-        self.values = inputs.values.take(row, axis=1).take(cells)
-        self.weights, self.totals = weight.take(order), total.take(order)
+        self.values = gather(gather(inputs.values, row, axis=1), cells)
+        self.weights, self.totals = gather(weight, order), gather(total, order)
 
 
 def _shrunk(total: np.ndarray, l1: np.ndarray) -> np.ndarray:
-    return total - np.minimum(np.maximum(total, -l1), l1)
+    return total - np.minimum(np.maximum(total, -l1), l1) if l1.any() else total
 
 
 def _best_splits(
@@ -74,9 +74,9 @@ def _best_splits(
     Sorted, the ``keys`` (node, place in the sample) form one run per node and input ``tried``.
     """
     rows, weight, total = sums
-    keys.sort()
-    places = keys & ((1 << sample.bits) - 1)
-    values, lengths = sample.values.take(places), rows[tried]
+    keys = np.sort(keys.astype(np.int32) if len(rows) << sample.bits < 2**31 else keys)
+    places = keys & np.intp((1 << sample.bits) - 1)
+    values, lengths = gather(sample.values, places), rows[tried]
     least = rules.min_leaf_rows[tried]
     stretches = np.column_stack([least - 1, lengths - 2 * least + 1, least]).reshape(-1)
     leaves_room = np.tile([False, True, False], len(tried)).repeat(stretches)
@@ -85,10 +85,10 @@ def _best_splits(
 
     def sides(of_entries: np.ndarray, of_nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         whole = of_nodes[tried]
-        high = whole.cumsum().repeat(per_run) - of_entries.take(places).cumsum().take(cuts)
+        high = whole.cumsum().repeat(per_run) - gather(gather(of_entries, places).cumsum(), cuts)
         return whole.repeat(per_run) - high, high
 
-    l1, l2 = rules.l1[tried].repeat(per_run), rules.l2[tried].repeat(per_run)
+    l1, l2 = (p[tried].repeat(per_run) if p.any() else p[:1] for p in (rules.l1, rules.l2))
     halves = zip(sides(sample.totals, total), sides(sample.weights, weight))
     score = np.add(*(_shrunk(summed, l1) ** 2 / (mass + l2) for summed, mass in halves))
 
@@ -121,7 +121,7 @@ def grow(
     trees, drawn = len(rules.max_depth), len(target)
     unit = np.bincount(tree[:drawn], np.abs(target) * weight, trees) / 2**30
     unit[unit == 0] = 1
-    total = np.rint(target / unit.take(tree[:drawn])).astype(np.int64) * weight
+    total = np.rint(target / gather(unit, tree[:drawn])).astype(np.int64) * weight
     sample = _Sample(inputs, row[:drawn], weight, total)
     in_units = rules._replace(l1=rules.l1 / unit)
 
@@ -133,7 +133,7 @@ def grow(
         homes = home[: len(shaping)]
         rows, mass, summed = sums = tuple(
             np.bincount(homes, measure, len(owner))
-            for measure in (None, weight.take(shaping), total.take(shaping))
+            for measure in (None, gather(weight, shaping), gather(total, shaping))
         )
         limits = Rules(*[rule[owner] for rule in in_units])
         output = _shrunk(summed, limits.l1) * unit[owner] / np.maximum(mass + limits.l2, 1e-9)
@@ -143,16 +143,17 @@ def grow(
         is_open = (rows >= 2 * limits.min_leaf_rows) & (limits.max_depth > len(levels))
         if is_open.any():
             allowed = candidates(owner) & is_open[:, None]
-            keys = sample.places.take(shaping, axis=1) | (homes << sample.bits)
-            keys = keys.compress(allowed.T.take(homes, axis=1).reshape(-1))
+            keys = gather(sample.places, shaping, axis=1) | (homes << sample.bits)
+            keys = gather(keys, np.flatnonzero(gather(allowed.T, homes, axis=1)))
             split, *found = _best_splits(sample, keys, allowed.nonzero()[0], sums, limits)
             feature[split], value[split], gain[split] = found
         depth = np.full(len(owner), len(levels))
         levels.append(Nodes(owner, depth, feature, value, gain * unit[owner] ** 2))
 
         splits = feature != LEAF
-        moving = np.flatnonzero(splits.take(home))
-        entry, home = entry.take(moving), home.take(moving)
-        is_high = inputs.exact[feature.take(home), row.take(entry)] > value.take(home)
-        owner, home = owner[splits].repeat(2), (2 * splits.cumsum() - 2).take(home) + is_high
+        moving = np.flatnonzero(gather(splits, home))
+        entry, home = gather(entry, moving), gather(home, moving)
+        cells = gather(feature * np.intp(inputs.exact.shape[1]), home) + gather(row, entry)
+        is_high = gather(inputs.exact, cells) > gather(value, home)
+        owner, home = owner[splits].repeat(2), gather(2 * splits.cumsum() - 2, home) + is_high
     return Nodes(*map(np.concatenate, zip(*levels))), leaf

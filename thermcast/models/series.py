@@ -12,6 +12,7 @@ import json
 import logging
 from abc import abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
@@ -22,7 +23,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.base import PREDICTED, DemandModel
+from thermcast.functions.measures import once
+from thermcast.models.base import ERROR, PREDICTED, DamagedModel, DemandModel, error_text
+from thermcast.models.sharing import with_shared_parts
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
 from thermcast.session import task_count
 from thermcast.settings import ZONE
@@ -32,12 +35,12 @@ log = logging.getLogger(__name__)
 
 Arrays = Mapping[str, np.ndarray]
 Scorer = Callable[[np.ndarray], np.ndarray]
-Restorer = Callable[[pa.StructScalar, Sequence[str]], Scorer]
+Restorer = Callable[[pa.StructScalar, Sequence[str], Mapping[str, Arrays]], Scorer]
 
 DOUBLES = pa.list_(pa.float64())
 
 # Fits are learned together up to this many rows, which keeps their arrays in the CPU cache.
-_ROWS_PER_BATCH = 24_000
+_ROWS_PER_BATCH = 14_000
 
 
 class Problem(NamedTuple):
@@ -80,10 +83,6 @@ def deal_out(jobs: DataFrame, size: str, tasks_per_core: int) -> DataFrame:
     return jobs.repartitionByRange(task_count(jobs.sparkSession, tasks_per_core), order, ZONE)
 
 
-class DamagedModel(ValueError):
-    """A saved model cannot be read, or was made for other inputs."""
-
-
 def to_bytes(arrays: Arrays, inputs: Sequence[str]) -> bytes:
     buffer = io.BytesIO()
     np.savez(buffer, input_names=np.array(inputs), **arrays)
@@ -106,25 +105,42 @@ def saved_arrays(saved: pa.StructScalar, inputs: Sequence[str]) -> Arrays:
     return from_bytes(saved["state"].as_py(), inputs)
 
 
+def _readable(parts: Mapping[str, bytes]) -> dict[str, Arrays]:
+    arrays = {}
+    for name, state in parts.items():
+        with suppress(DamagedModel):
+            arrays[name] = from_bytes(state)
+    return arrays
+
+
+def _as_lists(values: np.ndarray) -> pa.Array:
+    """A list per row of a matrix, or null where the row is not finite."""
+    offsets = np.arange(0, values.size + 1, values.shape[1], np.int32)
+    failed = pa.array(~np.isfinite(values).all(axis=1))
+    return pa.ListArray.from_arrays(offsets, values.astype(float).reshape(-1), mask=failed)
+
+
 class ArrayModel(DemandModel):
     """A model whose fits are scored in NumPy, each on all its rows at once."""
 
-    # What the random and the adaptive search draw each setting from.
-    grid: Mapping[str, Sequence] | None = None
-    ranges: Mapping[str, object] | None = None
-
     @abstractmethod
-    def restorer(self, fitted: DataFrame) -> Restorer:
-        """What turns one row of ``fitted`` into its scoring function."""
+    def restore(
+        self, saved: pa.StructScalar, inputs: Sequence[str], shared: Mapping[str, Arrays]
+    ) -> Scorer:
+        """Turn one fit into its scoring function. ``shared`` holds what zones have in common."""
 
     def samples(self, rows: DataFrame, feature_set: FeatureSet, on: Sequence[str]) -> DataFrame:
         """Add ``inputs``: the flat list of numbers that ``apply`` is given for each row."""
         return rows.withColumn("inputs", F.array(*feature_set.inputs).cast("array<double>"))
 
     def predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
-        scored = self.outputs(fitted, rows, feature_set, on, self.restorer(fitted))
+        scored = self.outputs(fitted, rows, feature_set, on, self.restore)
         return scored.select(*rows.columns, F.col("outputs")[0].alias(PREDICTED))
 
+    def try_predict(self, fitted, rows, feature_set=DEFAULT_FEATURES, on=(ZONE,)):
+        scored = self.outputs(fitted, rows, feature_set, on, self.restore, catching=True)
+        return scored.select(*rows.columns, F.col("outputs")[0].alias(PREDICTED), ERROR)
+
     def outputs(
         self,
         fitted: DataFrame,
@@ -132,46 +148,64 @@ class ArrayModel(DemandModel):
         feature_set: FeatureSet,
         on: Sequence[str],
         restore: Restorer,
+        catching: bool = False,
+        beside: DataFrame | None = None,
     ) -> DataFrame:
         """Add ``outputs``: the one or more values that the matching fit gives for each row.
 
         A fit meets its rows as one list, so a large model is neither copied nor decoded per
-        row. A ``DamagedModel`` costs only its own rows; any other error fails the job.
+        row. A ``DamagedModel`` costs only its own rows. Any other error fails the job or, when
+        ``catching``, becomes the ``error`` of that fit's rows. ``restore`` also sees the columns
+        of the fit's row in ``beside``.
         """
 
-        def score_one(saved: pa.StructScalar, samples: pa.ListArray) -> pa.Array:
+        def score_one(saved: pa.StructScalar, samples: pa.ListArray, shared: Mapping) -> tuple:
             try:
-                scorer = restore(saved, feature_set.inputs)
+                x = samples.flatten().to_numpy().reshape(len(samples), -1)
+                values = restore(saved, feature_set.inputs, shared)(x)
+                return _as_lists(values.reshape(len(x), -1)), None
             except DamagedModel as error:
                 log.warning("zone %s: unusable %s model: %s", saved[ZONE], self.name, error)
-                return pa.nulls(len(samples), DOUBLES)
-            x = samples.flatten().to_numpy().reshape(len(samples), -1)
-            values = scorer(x).reshape(len(x), -1)
-            offsets = np.arange(0, values.size + 1, values.shape[1], np.int32)
-            failed = pa.array(~np.isfinite(values).all(axis=1))
-            return pa.ListArray.from_arrays(offsets, values.astype(float).reshape(-1), mask=failed)
-
-        @F.arrow_udf("array<array<double>>")
-        def score(fits: pa.Array, samples: pa.Array) -> pa.Array:
-            scored = [score_one(saved, days.values) for saved, days in zip(fits, samples)]
-            offsets = np.cumsum([0, *map(len, scored)], dtype=np.int32)
-            return pa.ListArray.from_arrays(offsets, pa.concat_arrays(scored))
-
-        content = [name for name in fitted.columns if name in MODEL_CONTENT]
+                return pa.nulls(len(samples), DOUBLES), None
+            except Exception as error:
+                if not catching or isinstance(error, MemoryError):
+                    raise
+                return pa.nulls(len(samples), DOUBLES), error_text(error)
+
         days = (
             self.samples(rows.dropna(subset=list(feature_set.inputs)), feature_set, on)
             .groupBy(*on)
             .agg(F.collect_list(F.struct(*rows.columns, "inputs")).alias("_day"))
         )
-        return (
-            fitted.select(*on, F.struct(ZONE, *content).alias("_saved"))
-            .join(days.hint("merge"), list(on))
-            .select("_day", score(F.col("_saved"), F.col("_day.inputs")).alias("outputs"))
-            .select(F.inline(F.arrays_zip("_day", "outputs")))
-            .where("outputs is not null")
-            .select("_day.*", "outputs")
-            .drop("inputs")
-        )
+
+        def score_all(zones: DataFrame, parts: Mapping[str, bytes]) -> DataFrame:
+            sent = parts and zones.sparkSession.sparkContext.broadcast(_readable(parts))
+
+            @F.arrow_udf(f"outputs array<array<double>>, {ERROR} string")
+            def score(fits: pa.Array, samples: pa.Array) -> pa.Array:
+                shared = sent.value if sent else {}
+                tried = [score_one(fit, own.values, shared) for fit, own in zip(fits, samples)]
+                scored, errors = zip(*tried)
+                offsets = np.cumsum([0, *map(len, scored)], dtype=np.int32)
+                outputs = pa.ListArray.from_arrays(offsets, pa.concat_arrays(scored))
+                columns = [outputs, pa.array(errors, pa.string())]
+                return pa.StructArray.from_arrays(columns, ["outputs", ERROR])
+
+            content = [name for name in zones.columns if name in MODEL_CONTENT]
+            if beside is not None:
+                zones, content = zones.join(beside, list(on)), content + beside.drop(*on).columns
+            return (
+                zones.select(*on, F.struct(ZONE, *content).alias("_saved"))
+                .join(days.hint("merge"), list(on))
+                .select("_day", once(score(F.col("_saved"), F.col("_day.inputs"))).alias("_scored"))
+                .select("_day", "_scored.*")
+                .select(F.inline(F.arrays_zip("_day", "outputs")), ERROR)
+                .where(f"outputs is not null or {ERROR} is not null")
+                .select("_day.*", "outputs", ERROR)
+                .drop("inputs")
+            )
+
+        return with_shared_parts(fitted, score_all)
 
 
 class SeriesModel(ArrayModel):
@@ -191,8 +225,8 @@ class SeriesModel(ArrayModel):
     def apply(self, arrays: Arrays, x: np.ndarray) -> np.ndarray:
         """Predict from what one fit learned."""
 
-    def restorer(self, fitted):
-        return lambda saved, inputs: partial(self.apply, saved_arrays(saved, inputs))
+    def restore(self, saved, inputs, shared):
+        return partial(self.apply, saved_arrays(saved, inputs))
 
     def problem(self, matrix: np.ndarray, train_rows: int, params: str | None) -> Problem:
         settings = replace(self, **json.loads(params)) if params else self

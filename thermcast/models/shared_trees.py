@@ -1,18 +1,12 @@
 """Tree ensembles that MLlib grows over all zones at once, each zone measured on its own scale.
 
-The trees are kept once, in a row without a zone. A zone's own row names that ``ensemble`` and
-holds only its scales and the number of trees it uses.
+A zone's own row holds its scales and the number of trees it uses.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import math
 from abc import abstractmethod
-from collections.abc import Iterator
-from dataclasses import replace
-from functools import partial
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,145 +18,156 @@ from pyspark.sql import functions as F
 from thermcast.models.series import (
     DOUBLES,
     Arrays,
-    Learned,
     deal_out,
     from_bytes,
     pack_series,
     series_matrix,
     to_bytes,
 )
-from thermcast.models.trees import LEAF, TreeModel, Trees, split_importances
-from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, rows_to_fit
-from thermcast.session import concurrently, materialize, shared_folder
-from thermcast.settings import ZONE
+from thermcast.models.sharing import PooledModel, in_fixed_order
+from thermcast.models.trees import LEAF, TreeModel, Trees, error_removed
+from thermcast.operators.splits import FeatureSet, rows_to_fit
+from thermcast.session import materialize, shared_folder
+from thermcast.settings import CALENDAR_INPUTS, ZONE
 from thermcast.sources.folders import Folder, OwnFolder
-from thermcast.sources.schemas import ddl
 
 MAX_BINS = 256
 
-# MLlib runs several jobs per tree and samples partition by partition. Sizing the partitions by
-# the rows alone keeps those jobs short and makes a rerun on any cluster draw the same samples.
-_ROWS_PER_TASK = 40_000
 
-
-class SharedTrees(TreeModel):
-    """Cuts with the same labels, such as a fold number or ``params``, share one MLlib fit."""
+class SharedTrees(TreeModel, PooledModel):
+    """Calendar inputs mean the same in every zone and stay as they are; the rest are z-scores."""
 
     # The share of a cut's training rows that grow the trees.
     fit_share: float = 1.0
 
+    # MLlib runs a job for each level of its trees. This keeps those jobs short.
+    rows_per_task: int = 40_000
+
     @abstractmethod
     def estimator(self, inputs: int) -> Estimator:
         """The MLlib learner for this many inputs."""
 
+    def grow(self, pool: Pool) -> Arrays:
+        """The nodes of all the trees."""
+        learner = self.estimator(len(pool.feature_set.inputs))
+        return nodes_of(pool.rows.sparkSession, learner.fit(pool.rows))
+
     def best_length(self, outputs: np.ndarray, target: np.ndarray) -> tuple[int, np.ndarray | None]:
         """How many trees a zone uses and why, from their outputs on its rows that grew none."""
         return outputs.shape[1], None
 
-    def fit(self, history, cuts, feature_set=DEFAULT_FEATURES):
-        spark = history.sparkSession
-        labels = [name for name in cuts.columns if name not in (ZONE, "train_rows", "valid_rows")]
-        cuts = materialize(cuts.withColumn("_pool", F.to_json(F.struct(*labels))))
-        pools = sorted(pool for (pool,) in cuts.select("_pool").distinct().collect())
-        grow = partial(self._grow, history, cuts, feature_set)
-        grown = dict(zip(pools, concurrently(spark, [partial(grow, pool) for pool in pools])))
-        states = list(set(grown.values()))
-        shared = pa.table(
-            [pa.array(map(_name_of, states), pa.string()), pa.array(states, pa.binary())],
-            ["ensemble", "shared"],
-        )
-        jobs = cuts.hint("merge").join(pack_series(history, feature_set), ZONE)
-        zones = self._adapt_all(deal_out(jobs, "train_rows", 1), grown, feature_set)
-        return zones.unionByName(spark.createDataFrame(shared), allowMissingColumns=True)
-
-    def _settings_of(self, pool: str) -> SharedTrees:
-        return replace(self, **json.loads(json.loads(pool).get("params", "{}")))
-
-    def _grow(
-        self, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet, pool: str
-    ) -> bytes:
-        fit_rows = F.floor(F.col("train_rows") * self.fit_share).cast("int").alias("train_rows")
-        cuts = cuts.where(F.col("_pool") == pool).select(ZONE, fit_rows)
-        tasks = math.ceil(cuts.agg(F.sum("train_rows")).first()[0] / _ROWS_PER_TASK)
+    def with_params(self, params):
+        return replace(self, **params)
+
+    def fit_pool(self, history, cuts, feature_set):
+        pool = Pool.of(self, history, cuts, feature_set)
+        nodes = self.grow(pool)
+        return pool.adapted(nodes).drop("_series"), to_bytes(nodes, feature_set.inputs)
+
+
+@dataclass(frozen=True)
+class Pool:
+    """The zones of one fit: each with its training days, and the ``rows`` that MLlib learns."""
+
+    model: SharedTrees
+    feature_set: FeatureSet
+    zones: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def of(
+        cls, model: SharedTrees, history: DataFrame, cuts: DataFrame, feature_set: FeatureSet
+    ) -> Pool:
+        packed = cuts.hint("merge").join(pack_series(history, feature_set), ZONE)
+        trained_on = packed.withColumn("_series", F.slice("_series", 1, F.col("train_rows")))
         inputs = [f"input_{number}" for number in range(len(feature_set.inputs))]
-        rows = (
-            rows_to_fit(history, cuts)
-            .repartition(tasks, ZONE)
-            .select(*map(_on_zone_scale, feature_set.columns))
-            .toDF(*inputs, "label")
+        scaled = (
+            rows_to_fit(history, cuts.select(ZONE, _fit_rows(model).alias("train_rows")))
+            .select(ZONE, "row_no", *map(_on_zone_scale, feature_set.columns))
+            .toDF(ZONE, "row_no", *inputs, "label")
         )
-        rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-        rows = materialize(rows.select("features", "label"))
-        model = self._settings_of(pool).estimator(len(inputs)).fit(rows)
-        return to_bytes(_nodes_of(history.sparkSession, model), feature_set.inputs)
-
-    def _adapt_all(
-        self, jobs: DataFrame, grown: dict[str, bytes], feature_set: FeatureSet
-    ) -> DataFrame:
-        sent = jobs.sparkSession.sparkContext.broadcast(
-            {
-                pool: (_name_of(state), from_bytes(state, feature_set.inputs))
-                for pool, state in grown.items()
-            }
+        rows = VectorAssembler(inputCols=inputs, outputCol="features").transform(scaled)
+        zones = materialize(deal_out(trained_on, "train_rows", 1))
+        return cls(model, feature_set, zones, _laid_out(model, rows, zones))
+
+    def narrowed(self, zones: DataFrame, rows: DataFrame) -> Pool:
+        """The pool of some of these ``zones``, with their share of other ``rows`` to learn."""
+        theirs = rows.join(zones.select(ZONE), ZONE, "left_semi")
+        return replace(self, zones=zones, rows=_laid_out(self.model, theirs, zones))
+
+    def adapted(self, nodes: Arrays) -> DataFrame:
+        """The zones with what each takes from these trees: state, curve and importances.
+
+        Importances are found by a function of their own, so they cost nothing unless they are used.
+        """
+        sent = self.zones.sparkSession.sparkContext.broadcast(nodes)
+        model, inputs = self.model, self.feature_set.inputs
+        is_scaled = ~np.isin(self.feature_set.columns, CALENDAR_INPUTS)
+
+        def split(series: pa.ListScalar) -> list[np.ndarray]:
+            days = series_matrix(series)
+            return np.split(days, [int(len(days) * model.fit_share)])
+
+        @F.arrow_udf("state binary, curve array<double>")
+        def adapt(all_series: pa.Array) -> pa.Array:
+            states, curves = [], []
+            for fitted, judged in map(split, all_series):
+                own = _scales(fitted, is_scaled) | {"count": len(sent.value["roots"])}
+                outputs = Trees.from_shared(sent.value, own).outputs(judged[:, :-1])
+                own["count"], curve = model.best_length(outputs, judged[:, -1])
+                states.append(to_bytes(own, inputs))
+                curves.append(curve)
+            columns = [pa.array(states, pa.binary()), pa.array(curves, DOUBLES)]
+            return pa.StructArray.from_arrays(columns, ["state", "curve"])
+
+        @F.arrow_udf("array<double>")
+        def weigh(all_series: pa.Array, states: pa.Array) -> pa.Array:
+            shares = []
+            for (fitted, _), state in zip(map(split, all_series), states.to_pylist()):
+                removed = error_removed(model, sent.value, from_bytes(state), fitted).clip(0)
+                shares.append(removed / (removed.sum() or 1.0))
+            return pa.array(shares, DOUBLES)
+
+        return (
+            self.zones.withColumn("_own", adapt("_series"))
+            .select(*self.zones.columns, "_own.*")
+            .withColumn("importances", weigh("_series", "state"))
         )
 
-        def adapt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for position, pool in enumerate(batch["_pool"].to_pylist()):
-                    name, nodes = sent.value[pool]
-                    days = series_matrix(batch["_series"][position])
-                    days = days[: batch["train_rows"][position].as_py()]
-                    learned = self._settings_of(pool)._adapt(nodes, days)
-                    yield (
-                        batch.slice(position, 1)
-                        .drop_columns(["_pool", "_series"])
-                        .append_column("ensemble", pa.array([name]))
-                        .append_column(
-                            "state", pa.array([to_bytes(learned.arrays, feature_set.inputs)])
-                        )
-                        .append_column("importances", pa.array([learned.importances], DOUBLES))
-                        .append_column("curve", pa.array([learned.curve], DOUBLES))
-                    )
-
-        results = "ensemble string, state binary, importances array<double>, curve array<double>"
-        return jobs.mapInArrow(
-            adapt, f"{ddl(dict(jobs.drop('_pool', '_series').dtypes))}, {results}"
-        )
 
-    def _adapt(self, nodes: Arrays, days: np.ndarray) -> Learned:
-        """What one zone, with these training rows, takes from the shared trees."""
-        fitted, judged = np.split(days, [int(len(days) * self.fit_share)])
-        varies = np.ptp(fitted, axis=0) > 0
-        centre = np.where(varies, fitted.mean(axis=0), fitted[0])
-        own = {
-            "centre": centre, "spread": fitted.std(axis=0) * varies, "count": len(nodes["roots"])
-        }
-        outputs = Trees.from_shared(nodes, own).outputs(judged[:, :-1])
-        own["count"], curve = self.best_length(outputs, judged[:, -1])
-        used = slice(np.append(nodes["roots"], len(nodes["gain"]))[own["count"]])
-        gains = nodes["gain"][used] * varies[-1] * varies[nodes["feature"][used]]
-        return Learned(
-            own, split_importances(nodes["feature"][used], gains, len(centre) - 1), curve
-        )
+def _fit_rows(model: SharedTrees) -> Column:
+    return F.floor(F.col("train_rows") * model.fit_share).cast("int")
+
+
+def _laid_out(model: SharedTrees, rows: DataFrame, zones: DataFrame) -> DataFrame:
+    count = zones.agg(F.sum(_fit_rows(model))).first()[0]
+    learned = rows.select(ZONE, "row_no", "features", "label")
+    return in_fixed_order(learned, count, model.rows_per_task)
 
 
-def _name_of(state: bytes) -> str:
-    return hashlib.sha256(state).hexdigest()
+def _scales(days: np.ndarray, is_scaled: np.ndarray) -> dict[str, np.ndarray]:
+    varies = np.ptp(days, axis=0) > 0
+    return {
+        "centre": np.where(varies, days.mean(axis=0), days[0]) * is_scaled,
+        "spread": np.where(is_scaled, days.std(axis=0) * varies, 1.0),
+    }
 
 
 def _on_zone_scale(name: str) -> Column:
     """A column's z-score within its zone, summed in date order; 0 if it is constant there."""
+    value = F.col(f"`{name}`").cast("double")
+    if name in CALENDAR_INPUTS:
+        return value
     zone = (
         Window.partitionBy(ZONE)
         .orderBy("gas_date")
         .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    value = F.col(f"`{name}`").cast("double")
     score = F.try_divide(value - F.avg(value).over(zone), F.stddev_pop(value).over(zone))
     return F.coalesce(score, F.lit(0.0)).cast("float")
 
 
-def _nodes_of(spark: SparkSession, model: Model) -> Arrays:
+def nodes_of(spark: SparkSession, model: Model) -> Arrays:
     """The nodes of an MLlib ensemble, tree after tree, as read from its saved form."""
     folder = OwnFolder(spark, Folder(spark, shared_folder(spark)), "ensemble")
     try:
@@ -172,22 +177,31 @@ def _nodes_of(spark: SparkSession, model: Model) -> Arrays:
             "treeID",
             "id",
             f"if(leftChild < 0, {LEAF}, split.featureIndex)",
-            "if(leftChild < 0, prediction, split.leftCategoriesOrThreshold[0])",
-            "if(leftChild < 0, 0, gain * impurityStats[0])",
+            "if(leftChild < 0, 0, split.leftCategoriesOrThreshold[0])",
+            "prediction",
             "if(leftChild < 0, id, leftChild)",
             "if(leftChild < 0, id, rightChild)",
         ).toArrow()
     finally:
         folder.discard()
     nodes = nodes.sort_by([("treeID", "ascending"), ("id", "ascending")])
-    tree, number, feature, value, gain, low, high = (column.to_numpy() for column in nodes.columns)
+    tree, number, feature, cut, mean, low, high = (column.to_numpy() for column in nodes.columns)
     roots, weights = np.flatnonzero(number == 0), np.array(model.treeWeights)
     return {
         "roots": roots,
         "feature": feature.astype(np.int16),
-        "value": np.where(feature == LEAF, value * weights[tree], value),
+        "value": np.where(feature == LEAF, mean * weights[tree], cut),
         "children": (np.column_stack([low, high]) + roots[tree, None]).astype(np.int32),
-        "gain": (gain * weights[tree]).astype(np.float32),
+        # What each node would give if it were a leaf.
+        "output": (mean * weights[tree]).astype(np.float32),
         # A tree of full weight predicts the target itself; the others predict corrections.
         "holds_mean": weights == 1,
     }
+
+
+def with_corrections(nodes: Arrays, more: Arrays) -> Arrays:
+    """One ensemble of ``nodes`` and then ``more``, which were grown on their residuals."""
+    before = len(nodes["feature"])
+    moved = {name: more[name] + before for name in ("roots", "children")}
+    more = {**more, **moved, "holds_mean": np.zeros_like(more["holds_mean"])}
+    return {name: np.concatenate([nodes[name], more[name]]) for name in nodes}

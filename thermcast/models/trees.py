@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from contextlib import suppress
+from collections import deque
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from thermcast.models.series import (
-    ArrayModel,
-    Arrays,
-    DamagedModel,
-    Scorer,
-    from_bytes,
-    saved_arrays,
-)
-from thermcast.settings import ZONE
+
+from thermcast.models.base import DamagedModel
+from thermcast.models.series import ArrayModel, Arrays, saved_arrays
 
 LEAF = -1
 
 
+def gather(values: np.ndarray, at: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """``take`` for positions known to exist. Without its check it is three times as fast."""
+    return values.take(at, axis, mode="wrap")
+
+
 class Trees(NamedTuple):
     """All nodes of an ensemble. ``value`` is a split's threshold or a leaf's output.
 
@@ -52,8 +48,7 @@ class Trees(NamedTuple):
         roots, feature, score = nodes["roots"], nodes["feature"], nodes["value"]
         centre, spread = zone["centre"].take(feature), zone["spread"].take(feature)
         is_leaf = feature == LEAF
-        has_centre = ~is_leaf | nodes["holds_mean"].repeat(np.diff(roots, append=len(feature)))
-        value = score * spread + centre * has_centre
+        value = score * spread + centre * (~is_leaf | _hold_mean(nodes))
         # An input that never varied in the zone scores 0, whatever its value.
         fixed = ~is_leaf & (spread == 0)
         value[fixed] = np.where(score[fixed] < 0, -np.inf, np.inf)
@@ -86,12 +81,38 @@ class Trees(NamedTuple):
 
     def outputs(self, x: np.ndarray) -> np.ndarray:
         """Every tree's output for every row: a column per tree."""
+        (leaves,) = deque(self.descent(x), maxlen=1)
+        return gather(self.value, leaves)
+
+    def descent(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """The node that every row has reached in every tree, level by level from the roots."""
         cells, first_cell = x.reshape(-1), np.arange(0, x.size, x.shape[1])[:, None]
-        node = np.tile(self.roots, (len(x), 1))
-        while (feature := self.feature.take(node)).max(initial=LEAF) != LEAF:
-            is_high = cells.take(first_cell + feature) > self.value.take(node)
-            node = self.children.take(node + node + is_high)
-        return self.value.take(node)
+        yield (node := np.tile(self.roots, (len(x), 1)))
+        while (feature := gather(self.feature, node)).max(initial=LEAF) != LEAF:
+            is_high = gather(cells, first_cell + feature) > gather(self.value, node)
+            yield (node := gather(self.children, node + node + is_high))
+
+
+def _hold_mean(nodes: Arrays) -> np.ndarray:
+    return nodes["holds_mean"].repeat(np.diff(nodes["roots"], append=len(nodes["feature"])))
+
+
+def error_removed(model: TreeModel, nodes: Arrays, zone: Arrays, days: np.ndarray) -> np.ndarray:
+    """How much squared error the shared trees' splits on each input take from one zone's ``days``.
+
+    A split moves a day's prediction from a node's output to its child's. That may help other zones
+    and harm this one, and then counts against the input. One that is constant here counts for 0.
+    """
+    trees, x = Trees.from_shared(nodes, zone), days[:, :-1]
+    output = nodes["output"] * zone["spread"][-1] + zone["centre"][-1] * _hold_mean(nodes)
+    levels = list(trees.descent(x))
+    targets = model.targets(days[:, -1], gather(trees.value, levels[-1]))
+    errors = ((targets - gather(output, node)) ** 2 for node in levels)
+    removed = np.zeros(x.shape[1] + 1)
+    for node, (before, after) in zip(levels, pairwise(errors)):
+        inputs = gather(trees.feature, node).reshape(-1) - LEAF
+        removed += np.bincount(inputs, (before - after).reshape(-1), len(removed))
+    return removed[1:] * (np.ptp(x, axis=0) > 0)
 
 
 def split_importances(feature: np.ndarray, gain: np.ndarray, inputs: int) -> np.ndarray:
@@ -107,22 +128,6 @@ def own_trees(arrays: Arrays) -> Trees:
     return Trees.from_levels(int(arrays["count"]), feature, value)
 
 
-def shared_ensembles(fitted: DataFrame) -> Broadcast | None:
-    """Send out the shared trees that the zones of ``fitted`` refer to, by name.
-
-    There is one per training and fold, of a size fixed by its settings, however many zones use it.
-    """
-    if "shared" not in fitted.columns:
-        return None
-    in_use = fitted.where(F.col(ZONE).isNotNull()).select("ensemble").distinct()
-    found = fitted.where("shared is not null").join(in_use, "ensemble").select("ensemble", "shared")
-    nodes = {}
-    for name, state in found.collect():
-        with suppress(DamagedModel):
-            nodes[name] = from_bytes(state)
-    return fitted.sparkSession.sparkContext.broadcast(nodes)
-
-
 class TreeModel(ArrayModel):
     """An ensemble whose prediction is an intercept and its trees' outputs, combined."""
 
@@ -130,23 +135,22 @@ class TreeModel(ArrayModel):
     def combine(self, intercept: float, outputs: np.ndarray) -> np.ndarray:
         """One prediction per row of tree ``outputs``."""
 
-    def restorer(self, fitted):
-        shared = shared_ensembles(fitted)
-
-        def restore(saved: pa.StructScalar, inputs: Sequence[str]) -> Scorer:
-            intercept, trees = self.ensemble(saved, inputs, shared)
-            return lambda x: self.combine(intercept, trees.outputs(x))
+    @abstractmethod
+    def targets(self, actual: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+        """What each tree is meant to give for each row, in the layout of their ``outputs``."""
 
-        return restore
+    def restore(self, saved, inputs, shared):
+        intercept, trees = self.ensemble(saved, inputs, shared)
+        return lambda x: self.combine(intercept, trees.outputs(x))
 
     def ensemble(
-        self, saved: pa.StructScalar, inputs: Sequence[str], shared: Broadcast | None
+        self, saved: pa.StructScalar, inputs: Sequence[str], shared: Mapping[str, Arrays]
     ) -> tuple[float, Trees]:
         """The intercept and trees of a row that shares them, has its own, or spells them out."""
         if "ensemble" in saved and (name := saved["ensemble"].as_py()):
-            if shared is None or name not in shared.value:
+            if name not in shared:
                 raise DamagedModel(f"the shared trees {name} are missing")
-            return 0.0, Trees.from_shared(shared.value[name], saved_arrays(saved, inputs))
+            return 0.0, Trees.from_shared(shared[name], saved_arrays(saved, inputs))
         if "state" in saved and saved["state"].is_valid:
             arrays = saved_arrays(saved, inputs)
             return float(arrays.get("intercept", 0.0)), own_trees(arrays)

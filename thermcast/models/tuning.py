@@ -9,6 +9,7 @@ import json
 import math
 import random
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermcast.functions.measures import rmse
-from thermcast.models.base import PREDICTED
-from thermcast.models.series import ArrayModel
+from thermcast.models.base import PREDICTED, DemandModel
 from thermcast.operators import trials as pruning
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, expanding_cuts, training_rows
 from thermcast.session import materialize
@@ -25,7 +25,7 @@ from thermcast.settings import FOLDS, SEARCH_TRIALS, SEED, ZONE
 from thermcast.sources.schemas import TUNING_TRIALS, TableSpec
 from thermcast.sources.tables import empty_table
 
-Search = Callable[[ArrayModel, DataFrame, FeatureSet], DataFrame]
+Search = Callable[[DemandModel, DataFrame, FeatureSet], DataFrame]
 
 # Adaptive trials are drawn around this many of a zone's best, first within this share of a range.
 _PARENTS = 3
@@ -72,14 +72,14 @@ def _is_lowest(score: str) -> Column:
 
 
 def _fold_scores(
-    model: ArrayModel, rows: DataFrame, cuts: DataFrame, feature_set: FeatureSet
+    model: DemandModel, rows: DataFrame, cuts: DataFrame, feature_set: FeatureSet
 ) -> DataFrame:
     fits = model.backtest(rows, cuts, feature_set).groupBy(*_TRIAL, "params", "fold")
     return fits.agg(rmse(F.col(feature_set.target), F.col(PREDICTED)).alias("rmse_mcm"))
 
 
 def random_search(
-    model: ArrayModel,
+    model: DemandModel,
     history: DataFrame,
     feature_set: FeatureSet = DEFAULT_FEATURES,
     trials: int = SEARCH_TRIALS,
@@ -108,7 +108,7 @@ def random_search(
 
 
 def adaptive_search(
-    model: ArrayModel,
+    model: DemandModel,
     history: DataFrame,
     feature_set: FeatureSet = DEFAULT_FEATURES,
     trials: int = SEARCH_TRIALS,
@@ -120,8 +120,9 @@ def adaptive_search(
     The first wave is drawn evenly. Each later one is drawn around the zone's best trials so far,
     closer each time. A trial reports its ``fold_rmses`` as far as it ran, and its ``state``.
 
-    Within a wave, the median rule is replayed over the table of scores, and all the fits that it
-    still needs run as one job, until every trial has the verdict it would get if run one by one.
+    Each wave takes two jobs of fits: its early folds, and the late ones of the trials that survive
+    those. The median rule is replayed over all scores after each. What a shifted median revives
+    joins the next job, until every trial has the verdict it would get if run one by one.
     """
     if not model.ranges:
         raise ValueError(f"{model.name} has no ranges to search")
@@ -137,7 +138,9 @@ def adaptive_search(
         parents = complete.groupBy(ZONE).agg(F.slice(best_first, 1, _PARENTS).alias("_parents"))
         proposed = (parents if wave else zones).select(ZONE, F.inline(proposals))
         tried = materialize(tried.union(proposed))
-        while not (due := materialize(_folds_due(tried, verdicts, scores))).isEmpty():
+        for _ in count() if trials in numbers else range(2):
+            if (due := materialize(_folds_due(tried, verdicts, scores))).isEmpty():
+                break
             new = _fold_scores(model, rows, due.join(cuts, [ZONE, "fold"]), feature_set)
             attempts = due.join(new, due.columns, "left").select(scores.columns)
             scores = materialize(scores.union(attempts).hint("rebalance"))

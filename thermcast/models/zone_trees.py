@@ -16,7 +16,7 @@ from thermcast.models.boosting import Boosting
 from thermcast.models.forest import Bagging
 from thermcast.models.growth import Inputs, Nodes, Rules, grow
 from thermcast.models.series import Arrays, Learned, Problem, SeriesModel
-from thermcast.models.trees import LEAF, own_trees, split_importances
+from thermcast.models.trees import LEAF, gather, own_trees, split_importances
 from thermcast.models.tuning import Range
 
 # Finished fits leave their batch this often. Trees grown past a fit's end are thrown away.
@@ -153,11 +153,11 @@ def _advance(fits: list[_Fit], seed: int) -> None:
         is_drawn = random.random(sizes.max()).take(day) < chance
         sample = is_drawn.nonzero()[0]
         order = np.concatenate([sample, (~is_drawn).nonzero()[0]])
-        entries = owner.take(order), order, residual.take(sample), np.ones(len(sample), int)
+        entries = gather(owner, order), order, gather(residual, sample), np.ones(len(sample), int)
         nodes, leaf = grow(inputs, *entries, rules, partial(allowed.take, axis=0))
         nodes.value[:] *= np.where(nodes.feature == LEAF, rate[nodes.tree], 1)
-        residual[order] -= nodes.value.take(leaf)
-        errors.append(np.bincount(owner.take(judged), residual.take(judged) ** 2))
+        residual[order] -= gather(nodes.value, leaf)
+        errors.append(np.bincount(gather(owner, judged), gather(residual, judged) ** 2))
         grown.append(nodes)
 
     nodes = Nodes(*map(np.concatenate, zip(*grown)))

@@ -9,6 +9,9 @@ HDD_BASE_C = 15.5
 MODEL_INPUTS = ("hdd", "avg_wind_ms", "linepack", "day_of_week", "is_weekend", "month")
 TARGET = "demand_mcm"
 
+# The inputs that follow from the date, and so mean the same in every zone.
+CALENDAR_INPUTS = ("day_of_week", "is_weekend", "month")
+
 # The gas service's publication ids and the item each one is stored as.
 PUBLICATION_ITEMS = {
     "PUBOB637": "actual_demand",

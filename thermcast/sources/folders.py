@@ -60,9 +60,12 @@ class OwnFolder(Folder):
         self._parent = parent
         super().__init__(spark, f"{parent.uri}/{self.name}")
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         with closing(self._fs.create(self._path(name), False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
+
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
 
     def claim(self, name: str) -> bool:
         """Take ``name`` in the parent folder in one step, unless another folder was first.

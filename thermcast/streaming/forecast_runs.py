@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from thermcast.functions.dates import utc_now
+from thermcast.operators.messages import forecast_messages
+from thermcast.plans.delivery import Courier
 from thermcast.plans.report_tables import ReportExport, ReportWriter
 from thermcast.reports.accuracy import forecast_changes
 from thermcast.session import materialize
 from thermcast.settings import REFRESH_SECONDS, ZONE
 from thermcast.sources.schemas import FORECAST_RUNS, FORECASTS, TableSpec
 from thermcast.sources.warehouse import Warehouse
-from thermcast.streaming.runner import start
+from thermcast.streaming.runner import start, start_numbered, with_clock
 
 SEEN_RUNS = TableSpec(
     "seen_runs", FORECAST_RUNS.columns, key=FORECAST_RUNS.key, dated_by="forecast_date"
@@ -51,10 +53,30 @@ def keep_reports_current(
         if export:
             export.update()
 
-    clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
-    return start(
-        warehouse, "reports", runs.unionByName(FORECAST_RUNS.conform(clock)), apply, every_seconds
-    )
+    return start(warehouse, "reports", with_clock(runs), apply, every_seconds)
+
+
+def deliver_runs(
+    courier: Courier, runs: DataFrame, every_seconds: float | None = None, name: str = "delivery"
+) -> StreamingQuery:
+    """Merge arriving runs into the forecasts, and then get each one's message to its receiver.
+
+    A run must arrive whole, but may do so late or again. It is sent even if newer rows have taken
+    its place. Messages that are left waiting go out at the start, and then at every interval.
+    """
+    warehouse = courier.warehouse
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.dropna(subset=ZONE)
+        if arrived.isEmpty():
+            courier.resend()
+        else:
+            warehouse.upsert(FORECASTS, arrived)
+            courier.post(forecast_messages(arrived), batch_id)
+
+    courier.resend()
+    events = runs if every_seconds is None else with_clock(runs)
+    return start_numbered(warehouse, name, events, apply, every_seconds)
 
 
 def catch_up_reports(warehouse: Warehouse, runs: DataFrame, today: date) -> None:

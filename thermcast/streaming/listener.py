@@ -18,6 +18,7 @@ from thermcast.operators.asof import Viewpoint
 from thermcast.operators.horizon import ISSUE
 from thermcast.operators.messages import tag_updates
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
+from thermcast.plans.delivery import FORECAST_MESSAGES, Courier
 from thermcast.plans.forecast_inputs import stored_horizon
 from thermcast.plans.forecasting import FORECAST_PROBLEMS, RUN, AddInputs, forecast_from
 from thermcast.plans.loading import Feed, load
@@ -28,7 +29,7 @@ from thermcast.sources.outbox import Outbox
 from thermcast.sources.schemas import TableSpec
 from thermcast.sources.services import Service
 from thermcast.sources.warehouse import Warehouse, distinct_days
-from thermcast.streaming.runner import start
+from thermcast.streaming.runner import start_numbered
 
 # Each zone's last live run, with what it assumed. An empty run replaces the one before, too.
 LAST_RUNS = TableSpec(
@@ -64,6 +65,7 @@ class Listener:
     ask the ``weather_service``, and ``add_inputs`` supplies the columns of a custom
     ``feature_set``. A message, fetch or model that fails is noted in ``FORECAST_PROBLEMS`` and
     holds up nothing else. If storage fails, the stream stops and keeps the batch for its restart.
+    Each run reaches the ``outbox`` once, also if its batch is replayed or a send is refused.
     """
 
     warehouse: Warehouse
@@ -74,6 +76,7 @@ class Listener:
     weather_service: Service | None = None
     feature_set: FeatureSet = DEFAULT_FEATURES
     add_inputs: AddInputs = lambda rows: rows
+    partial_runs: bool = False
 
     def on_messages(
         self, messages: DataFrame, every_seconds: float | None = None
@@ -85,12 +88,12 @@ class Listener:
         the others.
         """
 
-        def serve(batch: DataFrame) -> None:
+        def serve(batch: DataFrame, batch_id: int) -> None:
             days = batch.dropna(subset="sent_at").groupBy(ZONE, utc_date("sent_at").alias("as_of"))
             requests = materialize(days.agg(F.max("sent_at").alias("created_at")))
             plausible = F.col("as_of").between(*_PLAUSIBLE_DAYS)
             self._report_bad_messages(requests.where(~plausible))
-            self._run(requests.where(plausible))
+            self._run(requests.where(plausible), batch_id)
 
         return self._start("listener", messages, serve, every_seconds)
 
@@ -102,11 +105,11 @@ class Listener:
     ) -> StreamingQuery:
         """Run by the ``clock`` for each zone with a message or landed row; keep ``LAST_RUNS``."""
 
-        def serve(batch: DataFrame) -> None:
+        def serve(batch: DataFrame, batch_id: int) -> None:
             now = as_utc(clock())
             stamps = {"as_of": F.lit(now.date()), "created_at": F.lit(now)}
             requests = materialize(batch.select(ZONE).distinct().withColumns(stamps))
-            if (rows := self._run(requests)) is not None:
+            if (rows := self._run(requests, batch_id)) is not None:
                 listed = F.collect_list(F.struct(*rows.drop(*RUN).columns)).alias("forecasts")
                 runs = requests.join(rows.groupBy(*RUN).agg(listed), RUN, "left")
                 self.warehouse.upsert(LAST_RUNS, materialize(runs))
@@ -117,7 +120,7 @@ class Listener:
         self,
         name: str,
         messages: DataFrame,
-        serve: Callable[[DataFrame], None],
+        serve: Callable[[DataFrame, int], None],
         every_seconds: float | None,
     ) -> StreamingQuery:
         """All sources form one stream, so a run sees whatever landed along with its message."""
@@ -126,16 +129,18 @@ class Listener:
             for number, landing in enumerate(self.landed)
         ]
 
-        def apply(batch: DataFrame) -> None:
+        def apply(batch: DataFrame, batch_id: int) -> None:
             for number, (target, _) in enumerate(self.landed):
                 rows = batch.dropna(subset=f"landed_{number}").select(f"landed_{number}.*")
                 if not rows.isEmpty():
                     self._store(target, rows)
-            serve(batch)
+            serve(batch, batch_id)
 
+        if self.outbox:
+            Courier(self.warehouse, FORECAST_MESSAGES, self.outbox).resend()
         union = partial(DataFrame.unionByName, allowMissingColumns=True)
         events = reduce(union, streams, tag_updates(messages))
-        return start(self.warehouse, name, events, apply, every_seconds)
+        return start_numbered(self.warehouse, name, events, apply, every_seconds)
 
     def _models(self) -> Registry:
         return self.models or models_in_use(self.warehouse)
@@ -146,7 +151,7 @@ class Listener:
         else:
             self.warehouse.upsert(target, rows)
 
-    def _run(self, requests: DataFrame) -> DataFrame | None:
+    def _run(self, requests: DataFrame, batch_id: int) -> DataFrame | None:
         """Forecast for (zone_id, as_of, created_at). Returns the rows, with what they assumed."""
         if not (days := distinct_days(requests, "as_of")):
             return None
@@ -163,6 +168,8 @@ class Listener:
             self.outbox,
             requests,
             self.add_inputs,
+            self.partial_runs,
+            batch_id,
         )
         assumed = horizon.selectExpr(*RUN, "gas_date as forecast_date", "linepack", "source")
         if self.weather_service:

@@ -22,18 +22,35 @@ def start(
 
     Progress is kept under ``name`` beside the tables, so the same call resumes after a stop.
     """
+    return start_numbered(warehouse, name, stream, lambda batch, _: apply(batch), every_seconds)
+
+
+def start_numbered(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, int], object],
+    every_seconds: float | None = None,
+) -> StreamingQuery:
+    """As ``start``, but ``apply`` also gets the batch's number, which a replay repeats."""
     if every_seconds is None:
         trigger = {"availableNow": True}
     else:
         trigger = {"processingTime": f"{round(every_seconds * 1000)} milliseconds"}
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: apply(batch))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", f"{warehouse.root}/streams/{name}")
         .trigger(**trigger)
         .start()
     )
 
 
+def with_clock(stream: DataFrame) -> DataFrame:
+    """Mix in ticks, as rows of nulls, so that batches fire even while nothing arrives."""
+    ticks = stream.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
+    return stream.unionByName(ticks.select(), allowMissingColumns=True)
+
+
 def wait_for(streams: Sequence[StreamingQuery]) -> None:
     """Block until all streams end. If one fails, the others are stopped and its error raised.
 
