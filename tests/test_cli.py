@@ -54,6 +54,18 @@ def test_a_trained_network_joins_plain_forecasts_and_notes_can_be_shown(run):
     assert "training_notes/commit-0000000001" in run("unused", "--grace", "0")
 
 
+def test_screening_explaining_blending_and_delivering(run, tmp_path):
+    assert "estimate_mcm" in run("screen")
+    assert "rmse_rank" in run("train", "--screened", "--models", "linear")
+    assert "|hdd " in run("explain", "--zone", "1")
+    assert "blend_mcm" in run("blend")
+    for command in (["deliver", "--once"], ["resend", "forecasts"]):
+        assert "forecasts/" not in run(*command, "--outbox", str(tmp_path / "out"))
+    assert list((tmp_path / "out").glob("*.txt"))
+    run("rearrange", "forecasts", "--buckets", "2")
+    assert list(tmp_path.glob("forecasts/*/period=*/bucket=1"))
+
+
 def test_zones_are_added_or_changed_from_a_file(run):
     shown = run("zones", str(Path(__file__).parents[1] / "examples" / "uk_zone.json"))
     assert "london, birmingham" in shown and "|Six " in shown and "|One " not in shown

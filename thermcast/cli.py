@@ -27,16 +27,18 @@ from thermcast.models.tuning import adaptive_search, random_search
 from thermcast.operators.asof import Viewpoint
 from thermcast.plans import (
     backfill,
+    delivery,
     forecasting,
     loading,
     report_tables,
     retraining,
+    screening,
     sync,
     training,
 )
-from thermcast.plans.forecast_inputs import stored_features, stored_horizon
+from thermcast.plans.forecast_inputs import database_features, stored_features, stored_horizon
 from thermcast.plans.model_store import models_in_use, saved_models
-from thermcast.reports import dashboard, quality, what_if
+from thermcast.reports import blending, dashboard, explanations, quality, what_if
 from thermcast.session import build_session, materialize
 from thermcast.sources import schemas
 from thermcast.sources.commits import GRACE_SECONDS, PERIODS
@@ -60,11 +62,14 @@ _NOTES = (
     training.TRAINING_NOTES,
     training.SKIPPED_ZONES,
     forecasting.FORECAST_PROBLEMS,
+    screening.SUSPECT_DEMAND,
     feeds.FEED_STATUS,
     *backfill.FAILED_REQUESTS.values(),
 )
 _SHOWN = {name: report.table for name, report in report_tables.REPORTS.items()}
 _SHOWN |= {spec.name: spec for spec in _NOTES}
+_STORED = {spec.name: spec for spec in schemas.STORED_TABLES}
+_TOPICS = {each.name: each for each in (delivery.FORECAST_MESSAGES, delivery.EVALUATION_MESSAGES)}
 
 
 def _now(options: Options) -> datetime:
@@ -133,11 +138,28 @@ def _named_models(options: Options) -> Registry | None:
     return ALL_MODELS.only(options.models) if options.models else None
 
 
+def _database(warehouse: Warehouse, options: Options) -> Database:
+    return Database(warehouse.spark, **json.loads(options.database.read_text()))
+
+
+def _to_learn_from(warehouse: Warehouse, options: Options) -> DataFrame:
+    if options.screened:
+        return warehouse.read(screening.SCREENED_FEATURES)
+    if options.database:
+        return database_features(_database(warehouse, options))
+    return stored_features(warehouse)
+
+
+def _screen(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Set aside the demand figures that weather and calendar cannot explain."""
+    return screening.screen_demand(warehouse, options.max_score)
+
+
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train, test and save the models of every zone."""
     run = training.train(
         warehouse,
-        stored_features(warehouse),
+        _to_learn_from(warehouse, options),
         _now(options),
         _to_train(options, ZONE_MODELS if options.tune else DEFAULT_MODELS),
         search=partial(_SEARCHES[options.tune], trials=options.trials) if options.tune else None,
@@ -167,6 +189,7 @@ def _forecast(warehouse: Warehouse, options: Options) -> DataFrame:
         models=_named_models(options) or models_in_use(warehouse),
         outbox=_outbox(options),
         weather_service=_live(WeatherService, options.weather_url, options),
+        partial_runs=options.partial_runs,
     )
     problems = warehouse.read(forecasting.FORECAST_PROBLEMS, [now.date()])
     of_this_run = problems.where(F.col("created_at") == F.lit(now))
@@ -185,6 +208,39 @@ def _gaps(warehouse: Warehouse, options: Options) -> DataFrame:
     )
 
 
+def _explain(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show how far each input moves each forecast from the model's usual prediction."""
+    zones = warehouse.read(schemas.MODEL_FILES).select(settings.ZONE).distinct()
+    if options.zone is not None:
+        zones = zones.where(F.col(settings.ZONE) == options.zone)
+    horizon = stored_horizon(warehouse, Viewpoint.of(_now(options).date()), zones, options.days)
+    history = stored_features(warehouse, zones=zones)
+    return explanations.explain_forecasts(
+        materialize(horizon), materialize(history), saved_models(warehouse)
+    )
+
+
+def _blend(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Combine the models' predictions for the coming days, weighted by their recent accuracy."""
+    stored = map(warehouse.read, (schemas.FORECASTS, schemas.GAS_READINGS))
+    return blending.blend_forecasts(*stored).where(F.col("forecast_date") > _now(options).date())
+
+
+def _deliver(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Merge staged forecast runs, and publish each of them once."""
+    courier = delivery.Courier(warehouse, delivery.FORECAST_MESSAGES, _outbox(options))
+    runs = _landing_stream(warehouse, options, schemas.FORECAST_RUNS)
+    wait_for([forecast_runs.deliver_runs(courier, runs, _interval(options))])
+    return courier.topic.waiting(warehouse).drop("message")
+
+
+def _resend(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Publish the messages that are still waiting, and list those that are refused again."""
+    topic = _TOPICS[options.topic]
+    delivery.Courier(warehouse, topic, _outbox(options)).resend()
+    return topic.waiting(warehouse).drop("message")
+
+
 def _listen(warehouse: Warehouse, options: Options) -> None:
     """Store readings and weather as they land, forecast on every wake-up, and watch the feeds."""
     follow, interval = partial(_landing_stream, warehouse, options), _interval(options)
@@ -199,6 +255,7 @@ def _listen(warehouse: Warehouse, options: Options) -> None:
         _outbox(options),
         landed,
         _live(WeatherService, options.weather_url, options),
+        partial_runs=options.partial_runs,
     )
     if options.live:
         forecasts = listener.live(messages, partial(_now, options), interval)
@@ -229,6 +286,11 @@ def _show(warehouse: Warehouse, options: Options) -> DataFrame:
     return rows if options.zone is None else rows.where(F.col(settings.ZONE) == options.zone)
 
 
+def _rearrange(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite a table that has grown, with another --period or number of --buckets."""
+    warehouse.rearrange(_STORED[options.table], options.period, options.buckets)
+
+
 def _unused(warehouse: Warehouse, options: Options) -> None:
     """Print the folders of replaced data that no table needs any more, one per line."""
     for path in warehouse.replaced_folders(options.grace * 3600):
@@ -238,7 +300,7 @@ def _unused(warehouse: Warehouse, options: Options) -> None:
 def _sync(warehouse: Warehouse, options: Options) -> DataFrame:
     """Copy changes from the landing folder, or from or to a relational database."""
     if options.database:
-        other = Database(warehouse.spark, **json.loads(options.database.read_text()))
+        other = _database(warehouse, options)
     elif options.landing and options.direction == "pull":
         other = Warehouse.copy_of(warehouse.spark, options.landing)
     else:
@@ -261,6 +323,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--period", choices=PERIODS, help="partition size; by default to suit the data"
     )
+    shared.add_argument("--buckets", type=_positive, help="parts of each period, by zone")
     shared.add_argument("--now", type=datetime.fromisoformat, help="run time in place of the clock")
     shared.add_argument("--rows", type=_positive, default=20, help="result rows to print")
 
@@ -283,6 +346,11 @@ def _parser() -> argparse.ArgumentParser:
     looking_ahead = argparse.ArgumentParser(add_help=False)
     looking_ahead.add_argument("--days", type=_positive, default=settings.HORIZON_DAYS)
 
+    serving = argparse.ArgumentParser(add_help=False)
+    serving.add_argument(
+        "--partial-runs", action="store_true", help="keep a zone's other models if one raises"
+    )
+
     continuous = argparse.ArgumentParser(add_help=False)
     continuous.add_argument("--once", action="store_true", help="catch up, then stop")
     continuous.add_argument(
@@ -314,14 +382,26 @@ def _parser() -> argparse.ArgumentParser:
     own = command(_train, modelling, fitting)
     own.add_argument("--tune", nargs="?", const="adaptive", choices=_SEARCHES)
     own.add_argument("--trials", type=_positive, default=settings.SEARCH_TRIALS)
+    source = own.add_mutually_exclusive_group()
+    source.add_argument("--screened", action="store_true", help="learn from what 'screen' kept")
+    source.add_argument("--database", type=Path, help="learn from a database's tables")
+
+    command(_screen).add_argument("--max-score", type=float, default=screening.MAX_SCORE)
 
     own = command(_retrain, modelling, fitting)
     own.add_argument("--max-age", type=_positive, default=retraining.MAX_AGE_DAYS, metavar="DAYS")
 
-    command(_forecast, modelling, looking_ahead, fetching)
+    command(_forecast, modelling, looking_ahead, fetching, serving)
     command(_gaps, modelling, looking_ahead)
+    command(_explain, looking_ahead).add_argument("--zone", type=int)
+    command(_blend)
+
+    command(_deliver, continuous).add_argument("--outbox", required=True)
+    own = command(_resend)
+    own.add_argument("topic", choices=_TOPICS)
+    own.add_argument("--outbox", required=True)
 
-    own = command(_listen, modelling, looking_ahead, continuous, fetching)
+    own = command(_listen, modelling, looking_ahead, continuous, fetching, serving)
     own.add_argument(
         "--live", action="store_true", help="also load gas answers, and forecast on whatever lands"
     )
@@ -329,6 +409,8 @@ def _parser() -> argparse.ArgumentParser:
     own = command(_reports, continuous)
     own.add_argument("--export", help="new folder in which to keep plain Parquet copies")
 
+    command(_rearrange).add_argument("table", choices=_STORED)
+
     own = command(_unused)
     own.add_argument("--grace", type=float, default=GRACE_SECONDS / 3600, metavar="HOURS")
 

@@ -1,24 +1,37 @@
-"""Worked examples of plugging in your own model, your own metrics and your own features."""
+"""Worked examples of plugging in your own models, ready-made ones, metrics and features."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.functions.dates import as_utc
 from thermcast.models.base import PREDICTED, DemandModel
+from thermcast.models.estimators import EstimatorModel
 from thermcast.models.evaluation import score_saved_models
-from thermcast.models.registry import DEFAULT_MODELS
+from thermcast.models.registry import DEFAULT_MODELS, Registry
+from thermcast.models.shared_trees import MAX_BINS
+from thermcast.models.versions import model_inventory
 from thermcast.operators.features import build_features, days_earlier
-from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, held_out_rows, rows_to_fit
+from thermcast.operators.splits import (
+    DEFAULT_FEATURES,
+    FeatureSet,
+    chronological_split,
+    held_out_rows,
+    rows_to_fit,
+)
 from thermcast.plans.forecast_inputs import stored_features
+from thermcast.plans.forecasting import run_forecast
+from thermcast.plans.model_store import saved_models
 from thermcast.plans.training import train
-from thermcast.queries.common import RUN_AT, scorable_horizon, tables
+from thermcast.queries.common import RUN_AT, outbox, scorable_horizon, tables
 from thermcast.reports import accuracy
-from thermcast.settings import TARGET, ZONE
+from thermcast.session import materialize
+from thermcast.settings import MODEL_INPUTS, SEED, TARGET, ZONE
 from thermcast.sources.schemas import FORECASTS, GAS_READINGS, MODEL_FILES, OUTAGES, WEATHER
 from thermcast.sources.warehouse import Warehouse
 
@@ -97,6 +110,44 @@ def custom_model(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT)
     return test.unionByName(ahead)
 
 
+def ready_made_models() -> Registry:
+    """Two of Spark's regressors, as they come."""
+    lasso = LinearRegression(regParam=0.01, elasticNetParam=1.0, standardization=False, tol=1e-10)
+    tree = DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=5, maxBins=MAX_BINS, seed=SEED)
+    return Registry(EstimatorModel("lasso", lasso), EstimatorModel("tree", tree))
+
+
+def plug_in_regressors(spark: SparkSession, data_dir: str, run_at: datetime = RUN_AT) -> DataFrame:
+    """Train and forecast with ``ready_made_models`` through the ordinary jobs.
+
+    Returns what their saved version, loaded afresh, predicts for the test days and the horizon.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir, unseeded=[MODEL_FILES])
+    models, features = ready_made_models(), materialize(stored_features(warehouse))
+    train(warehouse, features, run_at, models)
+    run_forecast(warehouse, run_at, models=models, outbox=outbox(warehouse, "forecasts"))
+    stages = {
+        "test": held_out_rows(chronological_split(features)),
+        "horizon": scorable_horizon(spark, data_dir, as_utc(run_at).date()),
+    }
+    test, ahead = (
+        rows.select(ZONE, F.lit(stage).alias("stage"), "gas_date", *MODEL_INPUTS)
+        for stage, rows in stages.items()
+    )
+    files = saved_models(Warehouse(spark, warehouse.root))
+    versions = model_inventory(files, models.names).selectExpr(
+        ZONE, "model as model_name", "newest_version as version"
+    )
+    return (
+        score_saved_models(files, materialize(test.union(ahead)), models)
+        .join(versions, [ZONE, "model_name"])
+        .groupBy(ZONE, "stage", "gas_date", "version")
+        .pivot("model_name", models.names)
+        .max(PREDICTED)
+        .withColumnsRenamed({name: f"{name}_mcm" for name in models.names})
+    )
+
+
 def custom_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forecasts judged by ``robust_errors``, which the training job accepts as well."""
     scores = accuracy.forecast_accuracy(

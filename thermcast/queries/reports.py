@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from thermcast.queries.common import TODAY, tables
-from thermcast.reports import accuracy, dashboard, history, quality
+from thermcast.reports import accuracy, blending, dashboard, history, quality
 from thermcast.sources.schemas import (
     EVALUATIONS,
     FORECAST_RUNS,
@@ -154,3 +154,10 @@ def history_gaps(spark: SparkSession, data_dir: str, today: date = TODAY) -> Dat
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many zones and locations reported weather in each month."""
     return quality.weather_coverage(read_table(spark, data_dir, WEATHER))
+
+
+def blend_forecasts(
+    spark: SparkSession, data_dir: str, record_days: int = blending.RECORD_DAYS
+) -> DataFrame:
+    """Each day's predictions as one figure, weighted by the models' recent accuracy."""
+    return blending.blend_forecasts(*tables(spark, data_dir, FORECASTS, GAS_READINGS), record_days)

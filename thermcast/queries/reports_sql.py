@@ -284,3 +284,26 @@ SELECT date_trunc('month', dated)::DATE AS month_start, count(*) AS observations
 FROM (SELECT *, {RUN_DAY} AS dated FROM weather)
 WHERE step_hours = 0 AND t2m_c IS NOT NULL AND dated IS NOT NULL GROUP BY ALL
 """
+
+BLEND_FORECASTS = f"""
+WITH known AS (
+    SELECT forecasts.*, demand_mcm, least(
+               max({utc("created_at")}::DATE) OVER (PARTITION BY zone_id, forecast_date),
+               forecast_date) AS cut_off
+    FROM forecasts LEFT JOIN (SELECT *, gas_date AS forecast_date FROM ({DAILY_PIVOT}))
+                   USING (zone_id, forecast_date)
+    WHERE forecast_demand_mcm IS NOT NULL
+), weighted AS (
+    SELECT *, (SELECT 1 / greatest(avg((past.forecast_demand_mcm - past.demand_mcm) ** 2), 1e-6)
+               FROM known past
+               WHERE past.zone_id = known.zone_id AND past.model_name = known.model_name
+                 AND known.cut_off - past.forecast_date BETWEEN 1 AND 60
+               HAVING count(past.demand_mcm) > 0) AS weight
+    FROM known
+)
+SELECT zone_id, forecast_date, count(*)::INT AS model_count, count(weight)::INT AS rated_models,
+       coalesce(sum(weight * forecast_demand_mcm) / sum(weight), avg(forecast_demand_mcm))
+           AS blend_mcm,
+       demand_mcm
+FROM weighted GROUP BY ALL
+"""

@@ -8,7 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermcast.functions.dates import utc_clock
 from thermcast.plans import report_tables
+from thermcast.plans.delivery import FORECAST_MESSAGES, Courier
 from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load_landed
 from thermcast.queries.common import RUN_AT, TODAY, outbox
 from thermcast.settings import ZONE
@@ -23,7 +25,7 @@ from thermcast.sources.schemas import (
 from thermcast.sources.services import replay
 from thermcast.sources.tables import empty_table, stream_table
 from thermcast.sources.warehouse import Warehouse
-from thermcast.streaming import feeds, forecast_runs
+from thermcast.streaming import drill, feeds, forecast_runs
 from thermcast.streaming.listener import LAST_RUNS, Landing, Listener
 from thermcast.streaming.payloads import follow_payloads
 
@@ -95,6 +97,19 @@ def stream_forecast_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(forecast_runs.FORECAST_CHANGES)
 
 
+def deliver_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A delivery drill: what a receiver holds of each staged run, though it refused up to two
+    sends of it and the job was then started again from the beginning of the stream.
+    """
+    warehouse = Warehouse.copy_of(spark, data_dir)
+    receiver = drill.reluctant_receiver(warehouse, F.minute(utc_clock("run_at")) % 3)
+    for name in ("delivery", "replay"):
+        courier = Courier(Warehouse(spark, warehouse.root, data_dir), FORECAST_MESSAGES, receiver)
+        runs = stream_table(spark, data_dir, FORECAST_RUNS)
+        forecast_runs.deliver_runs(courier, runs, name=name).awaitTermination()
+    return drill.delivery_account(warehouse.read(drill.RECEIVED), warehouse.read(FORECASTS))
+
+
 def refresh_reports(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Stream the staged runs into the nine report tables, and sum up what those then hold."""
     warehouse = Warehouse.copy_of(spark, data_dir)

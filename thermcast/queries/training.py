@@ -17,6 +17,7 @@ from thermcast.operators import trials as recorded
 from thermcast.operators.daily import known_days
 from thermcast.operators.horizon import past_horizon_features
 from thermcast.operators.splits import held_out_rows, holdout_cuts
+from thermcast.plans import screening
 from thermcast.plans.forecast_inputs import stored_features
 from thermcast.plans.model_store import save_models, saved_models
 from thermcast.plans.retraining import MAX_AGE_DAYS, retrain_due
@@ -104,6 +105,13 @@ def feature_importance(
     return evaluation.feature_importance(evaluation.fit_models(history(spark, data_dir), models))
 
 
+def screen_demand(
+    spark: SparkSession, data_dir: str, max_score: float = screening.MAX_SCORE
+) -> DataFrame:
+    """The demand figures that weather and calendar cannot explain, each with a better estimate."""
+    return screening.screen_demand(Warehouse.copy_of(spark, data_dir), max_score)
+
+
 def retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of refitting each zone's ridge model at the start of every month."""
     return evaluation.retrain_backtest(history(spark, data_dir))
