@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from thermcast.functions.measures import is_finite, once
 from thermcast.models.base import PREDICTED, DamagedModel
-from thermcast.models.sharing import PooledModel, in_fixed_order, with_shared_parts
+from thermcast.models.sharing import PooledModel, with_shared_parts
 from thermcast.operators.scaling import fit_scales
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, rows_to_fit
 from thermcast.session import concurrently, materialize, shared_folder
@@ -58,7 +58,7 @@ class EstimatorModel(PooledModel):
         zones = materialize(cuts.join(scales, ZONE))
         *inputs, _ = names = [*_input_names(feature_set), "label"]
         scaled = rows_to_fit(history, zones).select(ZONE, "row_no", *_scores(feature_set, names))
-        rows = in_fixed_order(scaled, zones.agg(F.sum("train_rows")).first()[0])
+        rows = self.in_fixed_order(scaled, zones.agg(F.sum("train_rows")).first()[0])
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         pipeline = Pipeline(stages=[assembler, self.estimator]).fit(rows)
         importances = F.lit(_importances(pipeline, len(inputs))).cast("array<double>")

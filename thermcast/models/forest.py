@@ -89,8 +89,10 @@ class RandomForest(Bagging, SharedTrees):
 
     max_bins: int = MAX_BINS
 
-    # Every task sends its own statistics for every node, so much smaller ones only add work.
-    rows_per_task = 28_000
+    def tasks_for(self, count):
+        # Tasks share the search for splits, which does not shrink with the rows. But each also
+        # sends statistics for every node, so many more than these would only add work.
+        return 4 * math.ceil(count / 100_000)
 
     def estimator(self, inputs):
         return RandomForestRegressor(

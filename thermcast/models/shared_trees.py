@@ -24,7 +24,7 @@ from thermcast.models.series import (
     series_matrix,
     to_bytes,
 )
-from thermcast.models.sharing import PooledModel, in_fixed_order
+from thermcast.models.sharing import PooledModel
 from thermcast.models.trees import LEAF, TreeModel, Trees, error_removed
 from thermcast.operators.splits import FeatureSet, rows_to_fit
 from thermcast.session import materialize, shared_folder
@@ -40,9 +40,6 @@ class SharedTrees(TreeModel, PooledModel):
     # The share of a cut's training rows that grow the trees.
     fit_share: float = 1.0
 
-    # MLlib runs a job for each level of its trees. This keeps those jobs short.
-    rows_per_task: int = 40_000
-
     @abstractmethod
     def estimator(self, inputs: int) -> Estimator:
         """The MLlib learner for this many inputs."""
@@ -142,7 +139,7 @@ def _fit_rows(model: SharedTrees) -> Column:
 def _laid_out(model: SharedTrees, rows: DataFrame, zones: DataFrame) -> DataFrame:
     count = zones.agg(F.sum(_fit_rows(model))).first()[0]
     learned = rows.select(ZONE, "row_no", "features", "label")
-    return in_fixed_order(learned, count, model.rows_per_task)
+    return model.in_fixed_order(learned, count)
 
 
 def _scales(days: np.ndarray, is_scaled: np.ndarray) -> dict[str, np.ndarray]:

@@ -26,6 +26,7 @@ from thermcast.sources.schemas import MODEL_CONTENT
 # Shared parts are loaded and sent to the tasks up to this size at a time, or one if it is larger.
 SHARED_BYTES = 128 << 20
 
+# MLlib runs many jobs for one fit. This keeps them short.
 _ROWS_PER_TASK = 40_000
 
 _LEARNED = {
@@ -49,6 +50,17 @@ class PooledModel(DemandModel):
     ) -> tuple[DataFrame, bytes]:
         """Make one fit for ``cuts``, one per zone. Returns each zone's own part, and the rest."""
 
+    def tasks_for(self, count: int) -> int:
+        return max(1, math.ceil(count / _ROWS_PER_TASK))
+
+    def in_fixed_order(self, rows: DataFrame, count: int) -> DataFrame:
+        """Lay out ``count`` training rows for MLlib, which samples partition by partition.
+
+        The layout follows from the rows alone, so a rerun on any cluster draws the same samples.
+        """
+        dealt = rows.repartition(self.tasks_for(count), ZONE, "row_no")
+        return materialize(dealt.sortWithinPartitions(ZONE, "row_no"))
+
     def fit(self, history, cuts, feature_set=DEFAULT_FEATURES):
         spark = history.sparkSession
         labels = [name for name in cuts.columns if name not in (ZONE, "train_rows", "valid_rows")]
@@ -71,15 +83,6 @@ def _stacked(some: DataFrame, more: DataFrame) -> DataFrame:
     return some.unionByName(more, allowMissingColumns=True)
 
 
-def in_fixed_order(rows: DataFrame, count: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
-    """Lay out ``count`` training rows for MLlib, which samples partition by partition.
-
-    The layout follows from the rows alone, so a rerun on any cluster draws the same samples.
-    """
-    tasks = max(1, math.ceil(count / rows_per_task))
-    return materialize(rows.repartition(tasks, ZONE, "row_no").sortWithinPartitions(ZONE, "row_no"))
-
-
 def with_shared_parts(
     fitted: DataFrame, use: Callable[[DataFrame, Mapping[str, bytes]], DataFrame]
 ) -> DataFrame:
