@@ -32,6 +32,11 @@ CASES = {
         "stray\na  b   c\n   dd  e"
     ),
     "a < b <td>c": "a < b c",
+    "<script src=https://cdn.example/>var unseen=1</script>a<svg><style/></svg>b": "ab",
+    "<details>x<summary>a</summary><p>y<summary>z</summary></details><details open>b": "a\nb",
+    "<body hidden><p>x": "",
+    "<html style='visibility:hidden'><body>x<p style='visibility:visible'>a": "a",
+    "<p>a<ul><li><li><ul><li><p>b<br><br></ul><li><p>c<p>d</ul>e": "a\n\n* * b\n* c\n\n  d\n\ne",
 }
 TAGS = (
     "p div b a ul ol li table tr td th tbody caption pre h1 h2 dl dd dt br select option col"
@@ -63,6 +68,31 @@ def test_very_deep_pages_keep_all_their_text(opening):
     assert render(f"{opening}x" * 3000)[1].count("x") == 3000
 
 
+def test_a_table_keeps_its_layout_at_any_depth():
+    assert render("<font>" * 50_000 + "<table><td>a<td>b<tr><td>cc<td>d")[1] == "a   b\ncc  d"
+
+
+def test_a_wide_cell_is_wrapped_and_a_wide_span_honoured():
+    lines = render(f"<table><td>{'x' * 130}<td>a<tr><td>y<td>b")[1].splitlines()
+    assert lines == [f"{'x' * 120}  a", "x" * 10, f"{'y':122}b"]
+    above, below = render(f"<table>{'<td>x' * 100}<td>a<tr><td colspan=100>y<td>b")[1].splitlines()
+    assert above.index("a") == below.index("b") == 300
+
+
+def test_columns_beyond_the_sheet_start_from_the_left_again():
+    text = render(f"<table>{'<td>x' * 5_000}<td>{'y<br>' * 5_000}")[1]
+    assert text.count("x") == text.count("y") == 5_000 and max(map(len, text.split("\n"))) <= 2_000
+
+
+@given(st.lists(st.lists(st.text("abc", min_size=1), min_size=3, max_size=3), min_size=1))
+@settings(deadline=None)
+def test_a_grid_equals_padding_each_column_to_its_longest_cell(grid):
+    widths = [max(map(len, column)) for column in zip(*grid)]
+    expected = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in grid]
+    rows = "".join(f"<tr><td>{'<td>'.join(row)}" for row in grid)
+    assert render(f"<table>{rows}")[1].splitlines() == expected
+
+
 def test_a_number_of_any_length_is_a_harmless_reference():
     assert render(f"a&#{'9' * 5000};b")[1] == "a\ufffdb"
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+import textwrap
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,9 +21,16 @@ _INDENTED = {"blockquote": "  ", "dd": "  "}
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 _COLUMN_GAP = 2
 
-# Padding must not make a page's text quadratic in its size. A wider cell still shows in full.
-_WIDEST_COLUMN = 120
-_WIDEST_SPAN = 64
+# The size of the sheet, without which padding would make a text quadratic in its page's size.
+# Wider cells are wrapped, and columns or indents beyond the sheet's edge start from the left again.
+_COLUMN_WIDTH = 120
+_SHEET_WIDTH = 2_000
+
+# The largest colspan that the HTML standard allows.
+_WIDEST_SPAN = 1_000
+
+# Layout yields the steps that it would otherwise call, so no depth of a page overflows a stack.
+_Steps = Iterator["_Steps"]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -31,7 +40,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     them. List items are marked and indented, table cells aligned in columns, and preformatted text
     is left alone. Scripts, styles, comments and whatever attributes or inline styles hide are left
     out; style sheets are not applied. Broken markup is mended and never raises. Null or empty html
-    gives an empty text, and a page without a title a null one. Nothing is shuffled.
+    gives an empty text, and a page without a title a null one. Pages of any length and depth are
+    laid out whole. A cell with others to its right is wrapped at 120 characters. Repeated rows get
+    the same text, an empty table stays empty, and nothing is shuffled.
     """
     kind = pa.struct({"title": pa.string(), "text": pa.string()})
 
@@ -48,23 +59,32 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the text of one page."""
     title, body = parse(html)
-    return title, "\n".join(_lines(body.children, False))
+    lines: list[str] = []
+    stack = [_lay_out(body.children, False, lines)]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(inner)
+    return title, "\n".join(lines)
 
 
 class _Flow:
     """Lines under construction. White space collapses, and so do the margins of adjacent blocks."""
 
-    def __init__(self, in_list: bool):
-        self.lines: list[str] = []
+    def __init__(self, lines: list[str]):
+        self._lines = lines
         self._pieces: list[str] = []
-        self._margin = False
-        self._in_list = in_list
+        self._margin = self._in_list = False
         self._number: int | None = None
+        # Where the innermost indented block begins, its indent, and what its next line starts with.
+        self._first_line = self._indent = 0
+        self._lead = ""
 
-    def add(self, nodes: Iterable[Element | str], preformatted: bool) -> None:
+    def add(self, nodes: Iterable[Element | str], preformatted: bool) -> _Steps:
         for node in nodes:
             if not isinstance(node, str):
-                self._element(node, preformatted)
+                yield self._element(node, preformatted)
             elif preformatted:
                 self._verbatim(node)
             else:
@@ -75,15 +95,27 @@ class _Flow:
         self._pieces.clear()
         if line:
             self._put([line])
-        elif forced and self.lines and not self._margin:
-            self.lines.append("")
+        elif forced and self._has_begun() and not self._margin:
+            self._lines.append("")
+
+    def finish(self) -> None:
+        self.end_line()
+        while self._has_begun() and not self._lines[-1]:
+            self._lines.pop()
+
+    def _has_begun(self) -> bool:
+        return len(self._lines) > self._first_line
 
     def _put(self, lines: list[str]) -> None:
-        if lines:
-            if self._margin and self.lines and self.lines[-1]:
-                self.lines.append("")
-            self._margin = False
-            self.lines += lines
+        if not lines:
+            return
+        if self._margin and self._lines and self._lines[-1]:
+            self._lines.append("")
+        self._margin = False
+        if self._lead:
+            first, self._lead = self._lead + lines[0], " " * (self._indent % _SHEET_WIDTH)
+            lines = [first, *(line and self._lead + line for line in lines[1:])]
+        self._lines += lines
 
     def _words(self, text: str) -> None:
         if "  " in text or not text.isprintable():
@@ -99,7 +131,7 @@ class _Flow:
                 self.end_line(forced=True)
             self._pieces.append(line)
 
-    def _element(self, element: Element, preformatted: bool) -> None:
+    def _element(self, element: Element, preformatted: bool) -> _Steps:
         tag = element.tag
         if spacing := element.style.get("white-space"):
             preformatted = spacing.startswith("pre")
@@ -109,32 +141,46 @@ class _Flow:
         if tag == "br":
             self.end_line(forced=True)
         elif display.startswith(("inline", "contents")) and tag != "table":
-            self.add(element.children, preformatted)
+            yield from self.add(element.children, preformatted)
         else:
             apart = tag in _SET_APART and not (self._in_list and tag in LISTS)
             self._end_block(apart)
-            self._block(element, preformatted)
+            yield from self._block(element, preformatted)
             self._end_block(apart)
 
     def _end_block(self, apart: bool) -> None:
         self.end_line()
-        self._margin |= apart
+        self._margin |= apart and self._has_begun()
 
-    def _block(self, element: Element, preformatted: bool) -> None:
+    def _block(self, element: Element, preformatted: bool) -> _Steps:
         tag, children = element.tag, element.children
         if tag == "table":
-            self._put(_table(element, preformatted))
+            yield from _table(element, preformatted, lines := [])
+            self._put(lines)
         elif tag == "li":
-            self._put(_indent(_lines(children, preformatted, in_list=True), self._marker(element)))
+            yield from self._indented(element, preformatted, self._marker(element))
         elif tag in _INDENTED:
-            self._put(_indent(_lines(children, preformatted), _INDENTED[tag]))
+            yield from self._indented(element, preformatted, _INDENTED[tag])
         elif tag in LISTS:
             outer = self._number
             self._number = _integer(element, "start", 1) if tag == "ol" else None
-            self.add(children, preformatted)
+            yield from self.add(children, preformatted)
             self._number = outer
         else:
-            self.add(children, preformatted)
+            yield from self.add(children, preformatted)
+
+    def _indented(self, element: Element, preformatted: bool, marker: str) -> _Steps:
+        """A block that keeps its margins to itself. Without any text it leaves no marker."""
+        outer = self._first_line, self._indent, self._in_list, self._number
+        self._first_line, self._in_list, self._number = len(self._lines), element.tag == "li", None
+        self._indent += len(marker)
+        self._lead += marker
+        yield from self.add(element.children, preformatted)
+        self.finish()
+        has_text = self._has_begun()
+        self._first_line, self._indent, self._in_list, self._number = outer
+        self._margin &= not has_text
+        self._lead = " " * (self._indent % _SHEET_WIDTH) if has_text else self._lead[: -len(marker)]
 
     def _marker(self, item: Element) -> str:
         if self._number is None:
@@ -143,17 +189,11 @@ class _Flow:
         return f"{self._number - 1}. "
 
 
-def _lines(nodes: Iterable[Element | str], preformatted: bool, in_list: bool = False) -> list[str]:
-    flow = _Flow(in_list)
-    flow.add(nodes, preformatted)
-    flow.end_line()
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
-
-
-def _indent(lines: list[str], marker: str) -> list[str]:
-    return [line and (" " * len(marker) if n else marker) + line for n, line in enumerate(lines)]
+def _lay_out(nodes: Iterable[Element | str], preformatted: bool, lines: list[str]) -> _Steps:
+    """Fill the empty list ``lines``."""
+    flow = _Flow(lines)
+    yield from flow.add(nodes, preformatted)
+    flow.finish()
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -172,35 +212,54 @@ def _width(text: str) -> int:
 class _Cell(NamedTuple):
     first: int
     end: int
+    nodes: list[Element | str]
     lines: list[str]
 
 
-def _table(table: Element, preformatted: bool) -> list[str]:
+def _table(table: Element, preformatted: bool, lines: list[str]) -> _Steps:
     """The caption and whatever else stands outside the cells, then the aligned rows."""
     strays: list[Element | str] = []
-    rows = list(_placed_rows(table, strays, preformatted))
-    starts = _column_starts([cell for row in rows for cell in row])
-    lines = _lines(strays, preformatted)
+    rows = list(_placed_rows(table, strays))
+    cells = sorted((cell for row in rows for cell in row), key=lambda each: each.end)
+    for cell in cells:
+        yield from _lay_out(cell.nodes, preformatted, cell.lines)
+    followed = [cell for cell in cells if cell.end < cells[-1].end]
+    for cell in followed:
+        cell.lines[:] = [part for line in cell.lines for part in _wrapped(line)]
+    starts = _column_starts(followed, cells[-1].end if cells else 0)
+    yield from _lay_out(strays, preformatted, lines)
     for row in rows:
-        height = max((len(cell.lines) for cell in row), default=0)
-        pieces, filled = [[] for _ in range(height)], [0] * height
-        for cell in row:
-            for n, line in enumerate(cell.lines):
-                padding = max(starts[cell.first] - filled[n], _COLUMN_GAP if filled[n] else 0)
-                pieces[n].append(" " * min(padding, _WIDEST_SPAN * _WIDEST_COLUMN) + line)
-                filled[n] += padding + _width(line)
-        lines += ["".join(line).rstrip(" ") for line in pieces]
-    return lines
-
-
-def _placed_rows(group: Element, strays: list, preformatted: bool) -> Iterator[list[_Cell]]:
+        for _, on_sheet in groupby(row, lambda cell: starts[cell.first] // _SHEET_WIDTH):
+            lines += _side_by_side([(starts[c.first] % _SHEET_WIDTH, c.lines) for c in on_sheet])
+
+
+def _wrapped(line: str) -> list[str]:
+    if len(line) <= _COLUMN_WIDTH:
+        return [line]
+    return textwrap.wrap(line, _COLUMN_WIDTH, break_on_hyphens=False)
+
+
+def _side_by_side(cells: list[tuple[int, list[str]]]) -> list[str]:
+    """The lines of cells, each of which starts at a position."""
+    if len(cells) == 1 and not cells[0][0]:
+        return cells[0][1]
+    height = max(len(lines) for _, lines in cells)
+    pieces, filled = [[] for _ in range(height)], [0] * height
+    for start, lines in cells:
+        for n, line in enumerate(lines):
+            pieces[n].append(" " * (start - filled[n]) + line)
+            filled[n] = start + _width(line)
+    return ["".join(line).rstrip(" ") for line in pieces]
+
+
+def _placed_rows(group: Element, strays: list) -> Iterator[list[_Cell]]:
     """The cells of each row, in the columns that cells from rows above leave free."""
     busy_until: dict[int, int] = {}
     for number, row in enumerate(group.children):
         if isinstance(row, str) or row.tag not in ROW_GROUPS | {"tr"}:
             strays.append(row)
         elif row.tag in ROW_GROUPS:
-            yield from _placed_rows(row, strays, preformatted)
+            yield from _placed_rows(row, strays)
         else:
             cells, column = [], 0
             for cell in row.children:
@@ -210,19 +269,18 @@ def _placed_rows(group: Element, strays: list, preformatted: bool) -> Iterator[l
                 while busy_until.get(column, 0) > number:
                     column += 1
                 end = column + min(max(_integer(cell, "colspan", 1), 1), _WIDEST_SPAN)
-                busy_until |= dict.fromkeys(
-                    range(column, end), number + _integer(cell, "rowspan", 1)
-                )
-                cells.append(_Cell(column, end, _lines(cell.children, preformatted)))
+                if (height := _integer(cell, "rowspan", 1)) > 1:
+                    busy_until |= dict.fromkeys(range(column, end), number + height)
+                cells.append(_Cell(column, end, cell.children, []))
                 column = end
             yield cells
 
 
-def _column_starts(cells: list[_Cell]) -> list[int]:
-    """The leftmost position for each column at which all cells before it have ended."""
+def _column_starts(cells: list[_Cell], columns: int) -> list[int]:
+    """The leftmost position for each column at which all ``cells``, given by end, have ended."""
     starts = [0]
-    for cell in sorted(cells, key=lambda each: each.end):
+    for cell in cells:
         starts += [starts[-1]] * (cell.end + 1 - len(starts))
-        if width := min(max(map(_width, cell.lines), default=0), _WIDEST_COLUMN):
+        if width := max(map(_width, cell.lines), default=0):
             starts[cell.end] = max(starts[cell.end], starts[cell.first] + width + _COLUMN_GAP)
-    return starts
+    return starts + [starts[-1]] * (columns - len(starts))

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Container
+from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
-MAX_DEPTH = 128
-
 # Element classes of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 LISTS = frozenset("dir menu ol ul".split())
@@ -76,6 +75,11 @@ class Element:
             return False
         return self.style.get("display", "none" if "hidden" in self.attributes else "") != "none"
 
+    def shows(self, tag: str | None) -> bool:
+        """Whether a further child, or text, is seen. Closed details show only their summary."""
+        is_closed = self.tag == "details" and "open" not in self.attributes
+        return not is_closed or (tag == "summary" and not self.children)
+
 
 class _TreeBuilder:
     """Elements that are not displayed are opened like any other, but hang in no parent."""
@@ -83,6 +87,9 @@ class _TreeBuilder:
     def __init__(self):
         self.open = [Element("body", {})]
         self.title: Element | None = None
+        self.is_displayed = True
+        # Where each tag is open, so that no search has to walk down a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
 
     def feed(self, html: str) -> None:
         position = 0
@@ -95,8 +102,9 @@ class _TreeBuilder:
             elif tag:
                 tag = tag.lower()
                 self._start_tag(tag, attributes)
-                if attributes.endswith("/") and tag in _UNSEEN:
-                    self._end_tag(tag)
+                if attributes.endswith("/") and self._find(("svg", "math"), ()):
+                    if self.open[-1].tag == tag:
+                        self._close_from(len(self.open) - 1)
                 elif tag in _RAW_TEXT_END:
                     end = _RAW_TEXT_END[tag].search(html, position).start()
                     self._text(html[position:end])
@@ -105,6 +113,10 @@ class _TreeBuilder:
 
     def _start_tag(self, tag: str, attributes: str = "") -> None:
         if tag in ("html", "head", "body"):
+            if tag != "head":
+                page = Element(tag, _named(attributes), self.open[0].visible)
+                self.open[0].visible = page.visible
+                self.is_displayed &= page.is_displayed()
             return
         if tag in _TABLE_PARTS and not self._find({"table"}, ()):
             return
@@ -114,22 +126,18 @@ class _TreeBuilder:
             pass
         if tag in CELLS and self.open[-1].tag != "tr":
             self._start_tag("tr")
-        if len(self.open) > MAX_DEPTH and self.open[-1].is_displayed():
-            self.open.pop()
 
-        listed = reversed(_ATTRIBUTE.findall(attributes))
-        named = {name.lower(): "".join(spellings) for name, *spellings in listed}
-        element = Element(tag, named, self.open[-1].visible)
-        if element.is_displayed():
+        element = Element(tag, _named(attributes), self.open[-1].visible)
+        if element.is_displayed() and self.open[-1].shows(tag):
             self.open[-1].children.append(element)
         elif tag == "title" and not self.title and not self._find({"svg"}, ()):
             self.title = element
         if tag not in _VOID:
-            self.open.append(element)
+            self._push(element)
 
     def _end_tag(self, tag: str) -> None:
         if tag == self.open[-1].tag and len(self.open) > 1:
-            self.open.pop()
+            self._depths[self.open.pop().tag].pop()
         elif tag == "br":
             self._start_tag(tag)
         elif tag == "table" or tag in _TABLE_PARTS:
@@ -146,33 +154,47 @@ class _TreeBuilder:
         parent = self.open[-1]
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(r"&#\1", text))
-        if text and not (parent.tag in _TABLE_FRAME and text.isspace()):
+        if text and parent.shows(None) and not (parent.tag in _TABLE_FRAME and text.isspace()):
             parent.children.append(text if parent.visible else " ")
 
-    def _find(self, tags: Container[str], fences: Container[str]) -> int:
+    def _find(self, tags: Iterable[str], fences: Iterable[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if a fence comes first."""
-        for depth in range(len(self.open) - 1, max(0, len(self.open) - 2 * MAX_DEPTH), -1):
-            if (tag := self.open[depth].tag) in tags:
-                return depth
-            if tag in fences:
-                break
-        return 0
-
-    def _end(self, tags: Container[str], fences: Container[str]) -> bool:
+        depth = max([self._depths[tag][-1] for tag in tags])
+        return 0 if depth and any(self._depths[tag][-1] > depth for tag in fences) else depth
+
+    def _push(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _close_from(self, depth: int) -> list[Element]:
+        closed = self.open[depth:]
+        del self.open[depth:]
+        for element in closed:
+            self._depths[element.tag].pop()
+        return closed
+
+    def _end(self, tags: Iterable[str], fences: Iterable[str]) -> bool:
         if depth := self._find(tags, fences):
-            del self.open[depth:]
+            self._close_from(depth)
         return depth > 0
 
     def _end_inline(self, tag: str) -> None:
         """End an inline element. Blocks that were opened inside it go on, if it is displayed."""
         if depth := self._find({tag}, _SCOPE):
-            shown = self.open[depth].is_displayed()
-            self.open[depth:] = [each for each in self.open[depth:] if shown and each.tag in BLOCKS]
+            inline, *inside = self._close_from(depth)
+            for element in inside:
+                if element.tag in BLOCKS and inline.is_displayed():
+                    self._push(element)
+
+
+def _named(attributes: str) -> dict[str, str]:
+    listed = reversed(_ATTRIBUTE.findall(attributes))
+    return {name.lower(): "".join(spellings) for name, *spellings in listed}
 
 
 def parse(html: str) -> tuple[str | None, Element]:
-    """A page's title and body. Elements below ``MAX_DEPTH`` become siblings, as in browsers."""
+    """A page's title and body, which may be of any depth."""
     builder = _TreeBuilder()
     builder.feed(html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n"))
     title = builder.title and " ".join("".join(builder.title.children).split())
-    return title or None, builder.open[0]
+    return title or None, builder.open[0] if builder.is_displayed else Element("body", {})
