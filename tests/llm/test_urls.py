@@ -48,7 +48,8 @@ def test_hand_worked_urls(spark):
     assert "Join" not in plan and "Exchange" not in plan
 
 
-def test_many_rules_equal_brute_force(spark):
+@pytest.mark.parametrize("rules_per_shard", [1000, 60])
+def test_many_rules_equal_brute_force(spark, rules_per_shard):
     draw = random.Random(11)
 
     def place():
@@ -69,7 +70,8 @@ def test_many_rules_equal_brute_force(spark):
     table = spark.createDataFrame(
         [*rules, (None, "a", "/")], "verdict string, host string, path string"
     )
-    judged = judge_urls(pages(spark, [f"http://{h}{p}" for h, p in places]), table, default="block")
+    visited = pages(spark, [f"http://{h}{p}" for h, p in places])
+    judged = judge_urls(visited, table, "block", rules_per_shard)
     found = judged.select("host", "path", "verdict", "rule").collect()
     assert in_order(found) == in_order(judge(*each) for each in places)
 

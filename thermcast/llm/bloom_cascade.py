@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from thermcast.llm.workspace import Workspace
 
-MAX_LEVEL_BITS = 2**27
-
 _BITS_PER_WORD = 64
 _LATER_ERROR_RATE = 1 / 8
 
@@ -48,14 +46,12 @@ class BloomCascade:
         """Encode ``listed`` against ``universe``. Both have a string ``key``, which may repeat.
 
         The universe is scanned once and never shuffled: only the keys that pass the first level
-        move on. No level exceeds ``MAX_LEVEL_BITS``, which suffices for 33 million listed keys.
+        move on. The levels travel in the query plan, so give a long list a cascade per hash shard.
         """
         levels: list[_Level] = []
         with Workspace(listed.sparkSession) as work:
             inside, outside = work.table(listed.select("key").dropna().distinct()), universe
             n_inside, n_outside = inside.count(), universe.count()
-            if n_inside > MAX_LEVEL_BITS // 4:
-                raise ValueError("too many keys for one cascade; apply the list in parts")
             while n_inside:
                 error_rate = min(_LATER_ERROR_RATE, n_inside / max(n_outside, 1))
                 levels.append(_encode(inside, n_inside, error_rate, seed=len(levels)))
@@ -78,7 +74,7 @@ def _positions(key: Column, seed: int, probes: int, n_words: int) -> Column:
 
 
 def _encode(keys: DataFrame, count: int, error_rate: float, seed: int) -> _Level:
-    bits_per_key = min(-math.log(error_rate) / math.log(2) ** 2, MAX_LEVEL_BITS / count)
+    bits_per_key = -math.log(error_rate) / math.log(2) ** 2
     probes = max(1, round(bits_per_key * math.log(2)))
     words = [0] * math.ceil(count * bits_per_key / _BITS_PER_WORD)
     positions = keys.select(

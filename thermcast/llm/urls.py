@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,13 @@ from pyspark.sql import functions as F
 
 from thermcast.llm.bloom_cascade import BloomCascade
 from thermcast.llm.texts import ascii_lower
+from thermcast.llm.workspace import settle
 
 ALLOW, BLOCK = "allow", "block"
 
+# The cascades of so many rules take some 20 MB, even against a million million keys.
+RULES_PER_SHARD = 4_000_000
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
@@ -22,7 +27,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.range(1).select(F.inline(typed))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_shard: int = RULES_PER_SHARD
+) -> DataFrame:
     """Add ``host``, ``path``, ``rule`` and ``verdict`` to ``pages`` (url).
 
     The host follows the first ``://`` and has A-Z lower-cased; the path ends before any query or
@@ -33,7 +40,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A rule listed with both verdicts blocks. One without a host or a verdict is ignored, and a null
     path fits every path. The cascades are built against all keys that these pages can ask for,
-    so the answers are exact and the pages are neither joined nor shuffled.
+    so the answers are exact and the pages are neither joined nor shuffled. A list of any length is
+    split by hash into shards of about ``rules_per_shard``, each with cascades of its own and one
+    pass over the pages. Repeated rows get the same verdict, and an empty table stays empty.
     """
     rules = _checked(rules)
     shapes = rules.select(F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
@@ -45,16 +54,36 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
         }
     )
     keys = _keys(F.col("host"), F.col("path"), shapes)
-    listed = BloomCascade.build(rules, located.select(F.explode(keys).alias("key")))
+    shards = max(1, math.ceil(rules.count() / rules_per_shard))
+    judged = located.withColumn("rule", _best_match(located, keys, rules, 0, shards))
+    for shard in range(1, shards):
+        judged = settle(judged)
+        match = _best_match(located, keys, rules, shard, shards)
+        judged = judged.withColumn("rule", F.greatest("rule", match))
+    verdict = F.coalesce("rule.verdict", F.lit(default))
+    return judged.withColumns({"rule": F.col("rule.key"), "verdict": verdict})
+
+
+def _best_match(
+    pages: DataFrame, keys: Column, rules: DataFrame, shard: int, shards: int
+) -> Column:
+    """The longest of a page's ``keys`` that is a rule of one shard, with its verdict; else null."""
+
+    def in_shard(key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(shards)) == shard
+
+    rules = rules.where(in_shard(F.col("key")))
+    asked = pages.select(F.explode(keys).alias("key")).where(in_shard(F.col("key")))
+    listed = BloomCascade.build(rules, asked)
     blocking = BloomCascade.build(rules.where(F.col("verdict") == BLOCK), rules)
 
-    def longer(best: Column, key: Column) -> Column:
-        return F.when(F.length(best) > F.length(key), best).otherwise(key)
+    def match(key: Column, shape: Column) -> Column:
+        verdict = F.when(blocking.contains(key), BLOCK).otherwise(ALLOW)
+        fields = {"length": F.length(key), "shape": shape, "key": key, "verdict": verdict}
+        found = F.struct(*(value.alias(name) for name, value in fields.items()))
+        return F.when(in_shard(key) & listed.contains(key), found)
 
-    longest = F.aggregate(F.filter(keys, listed.contains), F.lit(None).cast("string"), longer)
-    rule = F.col("rule")
-    verdict = F.when(rule.isNull(), default).when(blocking.contains(rule), BLOCK).otherwise(ALLOW)
-    return located.withColumn("rule", longest).withColumn("verdict", verdict)
+    return F.array_max(F.transform(keys, match))
 
 
 def _checked(rules: DataFrame) -> DataFrame:
