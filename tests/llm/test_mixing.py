@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,9 +54,26 @@ def test_a_budget_beyond_the_corpus_repeats_documents_whatever_the_partitioning(
 def test_contradicting_targets_warn_and_meet_the_last(spark, caplog):
     docs = documents(spark, [(1, "a b", "en", "web"), (2, "c", "de", "books")])
     targets = {"source": {"web": 9, "books": 1}, "lang": Tempered(0)}
-    rows = mix(docs, targets, max_sweeps=2).collect()
+    rows = mix(docs, targets).collect()
     assert shares(rows, "lang", lambda row: row.rate) == pytest.approx({"en": 0.5, "de": 0.5})
-    assert "contradict" in caplog.text
+    assert "contradict" in caplog.text and all(row.miss > 0.5 for row in rows)
+
+
+def test_three_axes_equal_plain_raking_even_with_a_very_long_text(spark):
+    tokens = np.random.default_rng(0).integers(1, 90, (2, 3, 2))
+    tokens[0] *= 2_000
+    wanted = {"source": [0.3, 0.7], "lang": [0.2, 0.3, 0.5], "topic": [0.6, 0.4]}
+    rows = [(n, "w " * int(tokens[cell]), *cell) for n, cell in enumerate(np.ndindex(tokens.shape))]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *wanted]).coalesce(2)
+    mixed = mix(docs, {name: dict(enumerate(each)) for name, each in wanted.items()}).sort("doc_id")
+
+    share = tokens.astype(float)
+    for axis, target in 500 * list(enumerate(wanted.values())):
+        view = np.moveaxis(share, axis, -1)
+        view *= target / view.sum(axis=(0, 1))
+    rates, misses = zip(*mixed.select("rate", "miss").collect())
+    assert rates == pytest.approx((share / tokens).ravel() / (share / tokens).max(), rel=1e-3)
+    assert max(misses) <= 1e-4
 
 
 def test_topics_come_from_cues(spark):

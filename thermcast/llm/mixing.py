@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -24,6 +25,9 @@ TOPIC_CUES = {
     "contact": ("@", "phone"),
 }
 
+# Raking has stalled once a sweep changes the error by less than this share of it.
+_STALLED = 1e-3
+
 
 @dataclass(frozen=True)
 class Tempered:
@@ -54,19 +58,21 @@ def mix(
     token_budget: float | None = None,
     seed: int = 0,
     tolerance: float = 1e-4,
-    max_sweeps: int = 50,
 ) -> DataFrame:
-    """Add ``n_tokens``, ``rate`` and ``copies`` to ``docs`` (doc_id, text and the target columns).
+    """Add ``n_tokens``, ``rate``, ``miss`` and ``copies`` to ``docs`` (doc_id, text, targets).
 
     ``targets`` gives for each column the share of the tokens (runs between white space) that its
     values should have. Weights need not sum to 1; a value that is not listed gets none, and a
     listed value without tokens hands its share to the others. Null is a value like any other.
 
     ``rate`` is a document's expected number of copies, raked until every marginal is within
-    ``tolerance`` of its target. Targets that contradict each other end with a warning and the
-    last column met. Without a ``token_budget`` the mix is the largest that repeats no document,
-    and rates are probabilities. ``copies`` is drawn from a hash of the seed, id and text, so
-    retries and repeated rows draw alike. Documents of a combination without tokens get rate 0.
+    ``tolerance`` of its target, however many sweeps that takes. Targets that contradict each other
+    stall, and end with a warning and the last column met. ``miss`` is how far the document's own
+    marginals were off in the last sweep, as a sum of relative errors. Without a ``token_budget``
+    the mix is the largest that repeats no document, and rates are probabilities. ``copies`` is
+    drawn from a hash of the seed, id and text, so retries and repeated rows draw alike. Documents
+    of a combination without tokens get rate 0 and a null miss. Texts of any length count whole,
+    and an empty table stays empty.
     """
     if not targets:
         raise ValueError("name at least one column to balance")
@@ -76,13 +82,13 @@ def mix(
         cells = docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens"))
         cells = work.table(cells.where(F.col("tokens") > 0))
         cells = _with_targets(cells, list(targets.values()))
-        cells = _rake(work, cells, len(targets), tolerance, max_sweeps)
+        cells = _rake(work, cells, len(targets), tolerance)
         per_token = F.col("share") / F.col("tokens")
         if token_budget is None:
             rate = per_token / F.lit(cells.agg(F.max(per_token)).first()[0])
         else:
             rate = per_token * token_budget
-        rates = settle(cells.select(_key(F.col("cell")).alias("key"), rate.alias("rate")))
+        rates = settle(cells.select(_key(F.col("cell")).alias("key"), rate.alias("rate"), "miss"))
 
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / 2**53
     whole = F.floor("rate")
@@ -143,17 +149,20 @@ def _with_targets(cells: DataFrame, targets: list[Target]) -> DataFrame:
     return aimed
 
 
-def _rake(work: Workspace, cells: DataFrame, axes: int, tolerance: float, sweeps: int) -> DataFrame:
+def _rake(work: Workspace, cells: DataFrame, axes: int, tolerance: float) -> DataFrame:
     """Add each cell's ``share`` of the mix, by scaling to one axis's targets after another."""
     cells = work.table(cells.withColumn("share", F.col("tokens").cast("double")))
-    for _ in range(sweeps):
+    error = math.inf
+    while True:
         cells = cells.withColumn("miss", F.lit(0.0))
         for axis in range(axes):
             factor = F.col(f"target_{axis}") / F.col("margin")
             scaled = {"share": F.col("share") * factor, "miss": F.col("miss") + F.abs(factor - 1)}
             cells = _with_margin(cells, axis, "share").withColumns(scaled).drop("value", "margin")
         cells = work.table(cells)
-        if cells.where(F.col("miss") > tolerance).isEmpty():
+        before, (worst, error) = error, cells.selectExpr("max(miss)", "sum(miss * share)").first()
+        if worst is None or worst <= tolerance:
+            return cells
+        if math.isclose(error, before, rel_tol=_STALLED):
+            log.warning("the targets contradict each other, and are missed by up to %.3g", worst)
             return cells
-    log.warning("the targets were not all met in %d sweeps; they may contradict each other", sweeps)
-    return cells
