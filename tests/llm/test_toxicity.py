@@ -1,8 +1,9 @@
-import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.llm.made_up import documents, prose, vocabulary
@@ -39,34 +40,66 @@ def corpus():
     ]
 
 
-def test_held_out_documents_are_judged_by_their_exact_nearest_examples(spark, corpus):
+def plain_cosines(corpus, labels):
+    """Each document's cosine with each of the first ones, which have ``labels``."""
+    bags = [Counter(re.findall(r"\w+", (text or "").lower())) for _, text in corpus]
+    counts = pd.DataFrame(bags).fillna(0).to_numpy()
+    held, base = counts[: len(labels)] > 0, labels.mean()
+    n, toxic = np.maximum(held.sum(axis=0), 1), held[labels].sum(axis=0)
+    sides = (toxic, n * base), (n - toxic, n * (1 - base))
+    evidence = 2 * sum(seen * np.log(np.maximum(seen, 1) / due) for seen, due in sides)
+    telling = (toxic > n * base) * (toxic / n) ** 6 * np.minimum(evidence / 30, 1) ** 4
+    rarity = 1 + np.log((1 + len(corpus)) / (1 + (counts > 0).sum(axis=0)))
+    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * rarity * (1 + 100 * telling)
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    return vectors @ vectors[: len(labels)].T
+
+
+def plain_votes(cosines, labels):
+    nearest = np.argsort(-cosines, axis=1)[:, :15]
+    say = np.take_along_axis(cosines, nearest, axis=1) ** 2
+    return (say * labels[nearest]).sum(axis=1) / (say.sum(axis=1) + 0.5)
+
+
+def plain_scores(cosines, labels):
+    """Platt's sigmoid, by gradient descent on the votes that leave each example out."""
+    votes = plain_votes(cosines[: len(labels)] * (1 - np.eye(len(labels))), labels).round(3)
+    targets = np.where(labels, (sum(labels) + 1) / (sum(labels) + 2), 1 / (sum(~labels) + 2))
+    slope = intercept = 0.0
+    for _ in range(30_000):
+        misses = targets - 1 / (1 + np.exp(-slope * votes - intercept))
+        slope, intercept = slope + 4 * np.mean(misses * votes), intercept + 4 * np.mean(misses)
+    return 1 / (1 + np.exp(-slope * plain_votes(cosines, labels) - intercept))
+
+
+@pytest.mark.parametrize("broadcast_terms", [0, 10**6])
+def test_held_out_documents_are_judged_by_their_exact_nearest_examples(
+    spark, corpus, broadcast_terms
+):
     labels = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 1), (None, 1), (401, None)]
+    voting = Voting(broadcast_terms=broadcast_terms)
     scored = score_toxicity(
-        documents(spark, corpus), spark.createDataFrame(labels, LABELS)
+        documents(spark, corpus), spark.createDataFrame(labels, LABELS), voting
     ).collect()
 
     assert len(scored) == len(corpus)
     for row in scored:
         assert row.score > 0.9 if (row.doc_id or 0) % 4 == 0 else row.score < 0.02
 
-    counts = [Counter({w: (text or "").lower().count(w) for w in INSULTS}) for _, text in corpus]
-    rarity = {
-        w: 1 + math.log((1 + len(corpus)) / (1 + sum(c[w] > 0 for c in counts))) for w in INSULTS
-    }
-    vectors = np.array(
-        [[c[w] and (1 + math.log(c[w])) * rarity[w] for w in INSULTS] for c in counts]
-    )
-    for row in (row for row in scored if row.doc_id in range(400, 500, 4)):
-        ours, theirs = vectors[row.doc_id], vectors[:400:4]
-        cosines = theirs @ ours / np.linalg.norm(theirs, axis=1) / np.linalg.norm(ours)
+    toxic = np.arange(400) % 4 == 0
+    cosines = plain_cosines(corpus, toxic)
+    expected = dict(zip(corpus, zip(cosines, plain_scores(cosines, toxic))))
+    for row in scored:
+        with_examples, score = expected[row.doc_id, row.text]
         found = [each.similarity for each in row.evidence]
-        assert found == pytest.approx(sorted(cosines, reverse=True)[:15])
-        assert found == pytest.approx([cosines[each.doc_id // 4] for each in row.evidence])
+        assert found == pytest.approx(sorted(filter(None, with_examples), reverse=True)[:15])
+        assert found == pytest.approx([with_examples[each.doc_id] for each in row.evidence])
+        assert len(found) == (15 if row.text else 0) and row.score == pytest.approx(score)
 
 
 def test_bounds_limit_the_examples_but_not_the_documents(spark, corpus):
     labels = spark.createDataFrame([(n, int(n % 4 == 0)) for n in range(500)], LABELS)
-    voting = Voting(max_examples=300, max_postings=60)
+    voting = Voting(max_examples=300, max_postings=4_000)
     scored = score_toxicity(documents(spark, corpus), labels, voting).collect()
     assert 0 < len({each.doc_id for row in scored for each in row.evidence}) <= 60
     assert [row.score >= 0.5 for row in scored] == [(row.doc_id or 0) % 4 == 0 for row in scored]

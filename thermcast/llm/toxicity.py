@@ -1,33 +1,34 @@
 """Toxicity by the vote of the nearest labelled examples, in TF-IDF space.
 
-A few abusive words make a long text toxic, and over all its words it resembles mostly texts on
-the same subject. So, as is usual for nearest-neighbour text classifiers (Yang and Pedersen,
-1997), the vectors hold only the terms that the labels show to matter.
+A few abusive words make a long text toxic, and by plain TF-IDF it resembles mostly texts on the
+same subject. So the labels add weight to the terms that mark toxic examples (supervised term
+weighting; Debole and Sebastiani, 2003). Every word of every text stays in its vector.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import math
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermcast.llm.arrays import in_slices, list_array, runs
+from thermcast.llm.arrays import Batches, in_slices, list_array, runs
 from thermcast.llm.block_max import BlockMaxIndex
 from thermcast.llm.texts import text_digest, whole_text
 from thermcast.llm.tokens import WORDS, tokenize
 from thermcast.llm.workspace import Workspace, attach, settle
 from thermcast.session import broadcast_if_few
 
-_NEIGHBOUR = "struct<doc_id: long, similarity: double, toxic: int>"
-_VOTES = f"digest binary, vote double, evidence array<{_NEIGHBOUR}>"
+_SEARCHED = """digest binary, ids array<long>, labels array<int>, products array<double>,
+    known_squares double, rare array<struct<term: long, frequency: double>>"""
 _VOTE_PLACES = 3
 
 # The weight of an imagined harmless neighbour, so that distant examples convict no text.
@@ -36,171 +37,211 @@ _BENEFIT_OF_DOUBT = 0.5
 
 @dataclass(frozen=True)
 class Voting:
-    """Settings of the classifier. The three maxima bound what is broadcast.
-
-    A term is used if ``min_precision`` of the examples with it are toxic, and a G-test of that
-    against the share among all examples reaches ``min_evidence`` (15.1 is p = 0.0001).
+    """Settings of the classifier.
+
+    A term's weight grows by up to ``emphasis`` times: fully if all examples with it are toxic and a
+    G-test of that against the share among all examples reaches ``full_evidence``, and steeply less
+    otherwise. Weights and calibration are learned from up to ``max_examples`` labelled rows. Of
+    those, whole examples with about ``max_postings`` terms in all, half for each label, get a vote.
+    The weights of up to ``broadcast_terms`` are sent to the tasks and the others joined, which
+    changes no result.
     """
 
     neighbours: int = 15
-    min_precision: float = 0.75
-    min_evidence: float = 15.1
-    max_terms: int = 50_000
+    emphasis: float = 100.0
+    full_evidence: float = 30.0
     max_examples: int = 200_000
-    max_postings: int = 4_000_000
+    max_postings: int = 300_000
+    broadcast_terms: int = 1_000_000
+
+
+class _Voters(NamedTuple):
+    """The indexed examples' ids and labels, and their unit vectors as (row, term, weight)."""
+
+    ids: np.ndarray
+    labels: np.ndarray
+    rows: np.ndarray
+    terms: np.ndarray
+    weights: np.ndarray
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()) -> DataFrame:
     """Add ``score`` and ``evidence`` to ``docs`` (doc_id, text), from ``labels`` (doc_id, toxic).
 
-    ``evidence`` lists the nearest examples by exact cosine, each with doc_id, similarity and
-    label. They vote with their squared similarity. The ``score`` is the probability that Platt
-    scaling gives that vote, fitted on the examples with each left out of its own vote. Document
-    frequencies come from all documents, and a score depends on the text alone.
+    ``evidence`` lists the nearest examples by exact cosine, each with doc_id, similarity and label;
+    on ties harmless ones come first, then smaller ids. They vote with their squared similarity. The
+    ``score`` is the probability that Platt scaling gives that vote, fitted on the examples with
+    each left out of its own vote. Document frequencies come from all documents, texts of any length
+    count whole, and a score depends on the text alone.
 
     Beyond the bounds of ``voting``, examples are sampled by hash. Null labels and ids teach
-    nothing, copies count once, and a text with both labels counts as toxic. A text without any
-    used term, null or empty too, has no evidence and scores like the examples without one.
-    Without examples every score is 0.
+    nothing, copies count once, and a text with both labels counts as toxic. A text that shares no
+    word with a voter, null or empty too, has no evidence and a vote of 0. Without examples every
+    score is 0, and an empty table stays empty.
     """
     labels = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id")
     labels = labels.agg(F.max(F.col("toxic").cast("boolean").cast("int")).alias("toxic"))
-    docs_only = docs.select("doc_id", whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text"), text_digest().alias("digest"))
     with Workspace(docs.sparkSession) as work:
         labels = work.table(labels.orderBy(F.xxhash64("doc_id")).limit(voting.max_examples))
-        examples = docs_only.join(broadcast_if_few(labels), "doc_id").groupBy("text")
+        examples = texts.join(broadcast_if_few(labels), "doc_id").groupBy("text")
         examples = examples.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
         examples = work.table(examples.withColumn("digest", text_digest()))
 
-        count_terms = partial(_count_terms, _telling_terms(examples, voting))
-        counted = docs_only.select(text_digest().alias("digest"), "text").mapInArrow(
-            count_terms, "digest binary, terms array<long>, counts array<long>"
-        )
-        vectors = work.table(counted.groupBy(counted.columns).agg(F.count("*").alias("copies")))
-        rarity = _inverse_frequencies(vectors, docs.count())
-        labelled = work.table(vectors.join(examples.drop("text"), "digest"))
-        indexed = docs.sparkSession.sparkContext.broadcast(_postings(labelled, rarity, voting))
-
-        def votes(rows: DataFrame, leave_out: bool) -> DataFrame:
-            poll = partial(_poll, indexed, rarity, voting.neighbours, leave_out)
-            return rows.mapInArrow(poll, _VOTES)
-
-        slope, intercept = _platt(examples.join(votes(labelled, True), "digest", "left"))
-        polled = settle(votes(vectors, False).withColumnRenamed("vote", "score"))
-    indexed.destroy()
-    logit = slope * F.coalesce("score", F.lit(0.0)) + intercept
-    return attach(docs, text_digest(), polled, "digest").withColumns(
-        {"score": 1 / (1 + F.exp(-logit)), "evidence": F.coalesce("evidence", F.array())}
+        terms = work.table(_term_weights(texts, examples, voting))
+        voters, their_terms = _voters(examples, terms, voting, work)
+        known = _commonest(terms, voting.broadcast_terms).union(their_terms).distinct().toArrow()
+        sent = docs.sparkSession.sparkContext.broadcast((voters, known))
+        search = partial(_search, sent, voting.neighbours + 1)
+        searched = texts.drop("doc_id").mapInArrow(search, _SEARCHED).dropDuplicates(["digest"])
+        nearest = work.table(_with_cosines(work.table(searched), terms))
+        sent.destroy()
+
+        others = F.filter("evidence", lambda each: each["doc_id"] != F.col("doc_id"))
+        left_out = _vote(F.slice(others, 1, voting.neighbours)).alias("vote")
+        votes = examples.join(nearest, "digest", "left").select(left_out, "toxic")
+        slope, intercept = _platt(votes)
+        polled = settle(nearest.withColumn("evidence", F.slice("evidence", 1, voting.neighbours)))
+    return (
+        attach(docs, text_digest(), polled, "digest")
+        .withColumn("evidence", F.coalesce("evidence", F.array()))
+        .withColumn("score", 1 / (1 + F.exp(-slope * _vote(F.col("evidence")) - intercept)))
     )
 
 
-def _telling_terms(examples: DataFrame, voting: Voting) -> np.ndarray:
-    """The hashes of the words that mark toxic examples, strongest first."""
-    base_rate = examples.agg(F.avg("toxic")).first()[0]
-    if base_rate in (None, 0, 1):
-        return np.empty(0, np.int64)
-    seen = examples.select("text", "toxic").mapInArrow(
-        _count_examples, "term long, n long, toxic long"
-    )
-    seen = seen.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    n, toxic = F.col("n"), F.col("toxic")
-    evidence = 2 * sum(
-        F.when(count > 0, count * F.log(count / (n * rate))).otherwise(0)
-        for count, rate in ((toxic, base_rate), (n - toxic, 1 - base_rate))
-    )
-    leaning = toxic >= max(voting.min_precision, base_rate) * n
-    chosen = seen.where(leaning & (evidence >= voting.min_evidence)).orderBy(-evidence, "term")
-    return chosen.limit(voting.max_terms).toArrow()["term"].to_numpy()
+def _tally(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """The distinct terms; then for each text's, its row, number and logarithmic frequency."""
+    tokens = tokenize(texts, WORDS, lower=True)
+    numbers, terms = pd.factorize(tokens.hashes().view(np.int64))
+    pairs = np.sort((tokens.texts() << 32) | numbers)
+    firsts, counts = runs(pairs)
+    return terms, pairs[firsts] >> 32, pairs[firsts] & (2**32 - 1), 1 + np.log(counts)
 
 
-def _tally(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (row, term) in order, and how often each occurs."""
-    pairs = np.sort((rows << 32) | terms)
-    firsts, counts = runs(pairs)
-    return pairs[firsts] >> 32, pairs[firsts] & (2**32 - 1), counts
+def _holders(texts: DataFrame) -> DataFrame:
+    """Per term, the number ``n`` of ``texts`` (text, toxic) with it, and of the ``toxic`` ones."""
 
+    def count(batches: Batches) -> Batches:
+        for batch in in_slices(batches, "text"):
+            terms, rows, numbers, _ = _tally(batch["text"])
+            in_toxic = numbers[batch["toxic"].to_numpy()[rows] == 1]
+            counts = (np.bincount(each, minlength=len(terms)) for each in (numbers, in_toxic))
+            yield pa.record_batch([terms, *counts], names=["term", "n", "toxic"])
+
+    by_batch = texts.select("text", "toxic").mapInArrow(count, "term long, n long, toxic long")
+    return by_batch.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+
+
+def _term_weights(texts: DataFrame, examples: DataFrame, voting: Voting) -> DataFrame:
+    """Every term with its number of ``documents`` and its ``weight``: smoothed IDF, emphasised."""
+    weight = 1 + math.log(1 + texts.count()) - F.log1p("documents")
+    terms = _holders(texts.withColumn("toxic", F.lit(0))).selectExpr("term", "n as documents")
+    if (base_rate := examples.agg(F.avg("toxic")).first()[0]) not in (None, 0, 1):
+        n, toxic = F.col("n"), F.col("toxic")
+        evidence = 2 * sum(
+            F.when(count > 0, count * F.log(count / (n * rate))).otherwise(0)
+            for count, rate in ((toxic, base_rate), (n - toxic, 1 - base_rate))
+        )
+        telling = (toxic / n) ** 6 * F.least(evidence / voting.full_evidence, F.lit(1.0)) ** 4
+        terms = terms.join(_holders(examples).where(toxic > base_rate * n), "term", "left")
+        weight *= 1 + voting.emphasis * F.coalesce(telling, F.lit(0.0))
+    return terms.select("term", "documents", weight.alias("weight"))
+
+
+def _commonest(terms: DataFrame, at_most: int) -> DataFrame:
+    """Cut off by a histogram of the frequencies, so that the vocabulary is never sorted."""
+    band = F.floor(4 * F.log2("documents"))
+    histogram = sorted(terms.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    bands = [each for (each, _), total in zip(histogram, totals) if total <= at_most]
+    return terms.where(band.isin(bands)).select("term", "weight")
 
-def _count_examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in in_slices(batches, "text"):
-        tokens = tokenize(batch["text"], WORDS, lower=True)
-        numbers, hashes = pd.factorize(tokens.hashes().view(np.int64))
-        rows, terms, _ = _tally(tokens.texts(), numbers)
-        in_toxic = terms[batch["toxic"].to_numpy()[rows] == 1]
-        counts = (np.bincount(each, minlength=len(hashes)) for each in (terms, in_toxic))
-        yield pa.record_batch([hashes, *counts], names=["term", "n", "toxic"])
 
+def _voters(
+    examples: DataFrame, terms: DataFrame, voting: Voting, work: Workspace
+) -> tuple[_Voters, DataFrame]:
+    """The examples to index, and the weights of their terms."""
 
-def _count_terms(chosen: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbering = pd.Index(chosen)
+    @F.arrow_udf("array<struct<term: long, frequency: double>>")
+    def bag(texts: pa.Array) -> pa.Array:
+        distinct, rows, numbers, frequencies = _tally(texts)
+        return _bags(rows, distinct[numbers], frequencies, len(texts))
+
+    sizes = examples.select("toxic", F.size(bag("text")).alias("size")).groupBy("toxic").sum("size")
+    totals = {0: 0, 1: 0} | dict(sizes.collect())
+    of_label = F.lit([max(1, totals[label]) for label in (0, 1)])[F.col("toxic")]
+    drawn = examples.where(2 * F.pmod(F.xxhash64("digest"), of_label) < voting.max_postings)
+    postings = drawn.select("toxic", F.col("doc_id").cast("long"), "digest", F.inline(bag("text")))
+    postings = work.table(postings.join(terms, "term"))
+
+    value = F.col("frequency") * F.col("weight")
+    unit = value / F.sqrt(F.sum(value * value).over(Window.partitionBy("digest")))
+    table = postings.withColumn("unit", unit).orderBy("toxic", "doc_id", "digest").toArrow()
+    rows = table["digest"].combine_chunks().dictionary_encode().indices.to_numpy()
+    ids, labels, *vectors = (table[name].to_numpy() for name in ("doc_id", "toxic", "term", "unit"))
+    firsts, _ = runs(rows)
+    return _Voters(ids[firsts], labels[firsts], rows, *vectors), postings.select("term", "weight")
+
+
+def _bags(rows: np.ndarray, terms: np.ndarray, frequencies: np.ndarray, count: int) -> pa.Array:
+    entries = pa.StructArray.from_arrays([terms, frequencies], ["term", "frequency"])
+    return list_array(entries, np.bincount(rows, minlength=count))
+
+
+def _search(sent: Broadcast, k: int, batches: Batches) -> Batches:
+    """Each text's nearest voters. Their order does not depend on the length of its own vector.
+
+    That length is summed as far as the weights are known here, and the ``rare`` rest is listed.
+    """
+    voters, known = sent.value
+    numbering, known_weights = pd.Index(known["term"].to_numpy()), known["weight"].to_numpy()
+    index = BlockMaxIndex(voters.rows, numbering.get_indexer(voters.terms), voters.weights)
     for batch in in_slices(batches, "text"):
-        tokens = tokenize(batch["text"], WORDS, lower=True)
-        numbers = numbering.get_indexer(tokens.hashes().view(np.int64))
-        rows, terms, counts = _tally(tokens.texts()[numbers >= 0], numbers[numbers >= 0])
-        firsts, sizes = runs(rows)
+        terms, rows, numbers, frequencies = _tally(batch["text"])
+        places = numbering.get_indexer(terms)[numbers]
+        is_rare = places < 0
+        rare = _bags(rows[is_rare], terms[numbers[is_rare]], frequencies[is_rare], len(batch))
+        rows, places = rows[~is_rare], places[~is_rare]
+        weights = frequencies[~is_rare] * known_weights[places]
+
+        ends = rows.searchsorted(np.arange(1, len(batch)))
+        vectors = zip(np.split(places, ends), np.split(weights, ends))
+        found = [index.top(*vector, k) for vector in vectors]
+        sizes = np.array([len(nearest) for nearest, _ in found])
+        nearest, products = map(np.concatenate, zip(*found))
         yield pa.record_batch(
             {
-                "digest": batch["digest"].take(rows[firsts]),
-                "terms": list_array(terms, sizes),
-                "counts": list_array(counts, sizes),
+                "digest": batch["digest"],
+                "ids": list_array(voters.ids[nearest], sizes),
+                "labels": list_array(voters.labels[nearest], sizes),
+                "products": list_array(products, sizes),
+                "known_squares": np.bincount(rows, weights**2, len(batch)).astype(float),
+                "rare": rare,
             }
         )
 
 
-def _inverse_frequencies(vectors: DataFrame, n_docs: int) -> np.ndarray:
-    """Smoothed IDF by term number. Every chosen term occurs, since examples are documents."""
-    holders = vectors.select(F.explode("terms").alias("term"), "copies").groupBy("term")
-    frequencies = holders.agg(F.sum("copies").alias("n")).toArrow().sort_by("term")["n"].to_numpy()
-    return 1 + np.log((1 + n_docs) / (1 + frequencies))
-
-
-def _unit_vectors(
-    rows: pa.Table | pa.RecordBatch, rarity: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(row, term, weight) of the rows' TF-IDF vectors, with logarithmic term frequencies."""
-    owners = np.arange(rows.num_rows).repeat(pc.list_value_length(rows["terms"]).to_numpy())
-    terms, counts = (pc.list_flatten(rows[name]).to_numpy() for name in ("terms", "counts"))
-    weights = (1 + np.log(counts)) * rarity[terms]
-    return owners, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
-
-
-def _postings(labelled: DataFrame, rarity: np.ndarray, voting: Voting) -> tuple[np.ndarray, ...]:
-    """doc_id and label by row, then the postings. Alike examples are adjacent, for tight bounds."""
-    total = labelled.agg(F.sum(F.size("terms"))).first()[0] or 1
-    sample = labelled.where(F.pmod(F.xxhash64("digest"), F.lit(total)) < voting.max_postings)
-    rows = sample.orderBy("terms", "digest").toArrow()
-    ids, labels = rows["doc_id"].cast(pa.int64()).to_numpy(), rows["toxic"].to_numpy()
-    return ids, labels, *_unit_vectors(rows, rarity)
-
-
-def _poll(
-    indexed: Broadcast,
-    rarity: np.ndarray,
-    k: int,
-    leave_out: bool,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    ids, labels, *postings = indexed.value
-    index = BlockMaxIndex(*postings)
-    for batch in filter(len, batches):
-        owners, terms, weights = _unit_vectors(batch, rarity)
-        found = []
-        for row, (first, size) in enumerate(zip(*runs(owners))):
-            own = slice(first, first + size)
-            nearest, cosines = index.top(terms[own], weights[own], k + leave_out)
-            others = ids[nearest] != batch["doc_id"][row].as_py() if leave_out else slice(None)
-            found.append((nearest[others][:k], cosines[others][:k]))
+def _with_cosines(searched: DataFrame, terms: DataFrame) -> DataFrame:
+    """digest and ``evidence``, now that the rare terms have completed each vector's length."""
+    rest = (
+        searched.select("digest", F.inline("rare"))
+        .join(terms, "term")
+        .groupBy("digest")
+        .agg(F.sum((F.col("frequency") * F.col("weight")) ** 2).alias("rare_squares"))
+    )
+    evidence = """transform(ids, (id, n) -> (
+        id as doc_id,
+        products[n] / sqrt(known_squares + coalesce(rare_squares, 0)) as similarity,
+        labels[n] as toxic)) as evidence"""
+    return searched.join(rest, "digest", "left").selectExpr("digest", evidence)
 
-        sizes = np.array([len(nearest) for nearest, _ in found])
-        nearest, cosines = map(np.concatenate, zip(*found))
-        voters = np.arange(len(sizes)).repeat(sizes)
-        against = np.bincount(voters, cosines**2 * labels[nearest], len(sizes))
-        vote = against / (np.bincount(voters, cosines**2, len(sizes)) + _BENEFIT_OF_DOUBT)
-        evidence = pa.StructArray.from_arrays(
-            [ids[nearest], cosines, labels[nearest]], ["doc_id", "similarity", "toxic"]
-        )
-        yield pa.record_batch(
-            {"digest": batch["digest"], "vote": vote, "evidence": list_array(evidence, sizes)}
-        )
+
+def _vote(evidence: Column) -> Column:
+    def mass(voters: Column) -> Column:
+        return F.aggregate(voters["similarity"], F.lit(0.0), lambda total, s: total + s * s)
+
+    against = F.filter(evidence, lambda each: each["toxic"] == 1)
+    return mass(against) / (mass(evidence) + _BENEFIT_OF_DOUBT)
 
 
 def _platt(examples: DataFrame) -> tuple[float, float]:
