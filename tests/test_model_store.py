@@ -32,12 +32,14 @@ def test_shared_trees_predict_what_mllib_does_on_the_zones_scale(spark, odd_dir,
     grown = days[: int(fit.train_rows * model.fit_share)]
     centre, spread = grown.mean(axis=0), grown.std(axis=0)
     scores = ((grown - centre) / spread).astype(np.float32).tolist()
-    rows = [(Vectors.dense(row[:-1]), row[-1]) for row in scores]
-    rows = spark.createDataFrame(rows, ["features", "label"]).coalesce(1)
+    rows = [(1, n, Vectors.dense(row[:-1]), row[-1]) for n, row in enumerate(scores, start=1)]
+    rows = spark.createDataFrame(rows, ["zone_id", "row_no", "features", "label"])
+    rows = model.in_fixed_order(rows.withColumn("row_no", F.col("row_no").cast("int")), len(scores))
     estimator = model.estimator(6)
     if fit.curve:
         estimator.setMaxIter(int(np.argmin(fit.curve)) + 1)
-    expected = estimator.fit(rows).transform(rows).toPandas().prediction * spread[-1] + centre[-1]
+    predicted = estimator.fit(rows).transform(rows).orderBy("row_no").toPandas().prediction
+    expected = predicted * spread[-1] + centre[-1]
 
     found = model.predict(fitted, history).orderBy("gas_date").toPandas().predicted_mcm
     np.testing.assert_allclose(found[: len(grown)], expected)

@@ -59,4 +59,6 @@ def forecast_messages(rows: DataFrame) -> DataFrame:
 def evaluation_messages(rows: DataFrame) -> DataFrame:
     """One JSON ``message`` per zone and training, with one object per model."""
     fields = ["model", *[name for name in rows.columns if name not in (ZONE, "model")]]
-    return rows.groupBy(ZONE, "trained_at").agg(_json_array(fields).alias("message"))
+    return rows.groupBy(ZONE, "trained_at").agg(
+        F.count("*").alias("row_count"), _json_array(fields).alias("message")
+    )

@@ -67,11 +67,12 @@ FROM (SELECT zone_id, forecast_date, model_name, max(created_at) AS latest_at,
 """
 
 DELIVER_FORECASTS = f"""
+WITH merged AS ({MERGE_FORECASTS})
 SELECT zone_id, created_at, (minute({utc("created_at")}) % 3)::INT AS refused, 1 AS copies,
        count(*) AS row_count, sum(forecast_demand_mcm) AS total_mcm,
        count(*) FILTER (is_current) AS current_rows
-FROM (SELECT *, true AS is_current FROM (FROM forecast_runs INTERSECT FROM forecasts)
+FROM (SELECT *, true AS is_current FROM (FROM forecast_runs INTERSECT FROM merged)
       UNION ALL
-      SELECT *, false FROM (FROM forecast_runs EXCEPT FROM forecasts))
+      SELECT *, false FROM (FROM forecast_runs EXCEPT FROM merged))
 GROUP BY zone_id, created_at
 """
