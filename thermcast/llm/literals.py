@@ -1,7 +1,6 @@
-"""Lookup tables of a bounded size that travel inside a query plan.
+"""Lookup tables of a bounded size for higher-order functions, within which no join can be used.
 
-A join cannot be used within a higher-order function, but a literal can. Each table is handed over
-as one JSON text, which the optimiser parses once.
+Spark searches a map entry by entry, so a large one is hashed into an array of many small ones.
 """
 
 from __future__ import annotations
@@ -10,31 +9,44 @@ import base64
 import json
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermcast.llm.workspace import settle
+
 
 def _literal(value: object, kind: str) -> Column:
+    """Handed over as one JSON text, which the optimiser parses once."""
     return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
 
 
-def literal_map(
-    entries: Mapping[str, object], value_type: str, per_bucket: float
-) -> Callable[[Column], Column]:
-    """The lookup of a key, given as its UTF-8 bytes. It gives null for an unknown one.
+def look_up(hashed_map: Column, buckets: int, key: Column) -> Column:
+    """The value of a binary key, or null."""
+    return hashed_map[F.crc32(key).bitwiseAND(buckets - 1)][key]
 
-    Spark searches a map entry by entry, so the entries are hashed into many small ones. Fewer
-    ``per_bucket`` make a lookup faster, and the table slower to send.
-    """
-    mask = (1 << int(len(entries) / per_bucket).bit_length()) - 1
-    buckets = defaultdict(dict)
+
+def literal_map(entries: Mapping[str, str], buckets: int) -> Column:
+    """A hashed map, keyed by UTF-8 bytes. The number of ``buckets`` is a power of two."""
+    maps = defaultdict(dict)
     for key, value in entries.items():
-        buckets[zlib.crc32(key.encode()) & mask][key] = value
-    table = _literal(list(map(buckets.get, range(mask + 1))), f"array<map<string, {value_type}>>")
-    table = table.cast(f"array<map<binary, {value_type}>>")
-    return lambda key: table[F.crc32(key).bitwiseAND(mask)][key]
+        maps[zlib.crc32(key.encode()) % buckets][key] = value
+    table = _literal(list(map(maps.get, range(buckets))), "array<map<string, string>>")
+    return table.cast("array<map<binary, string>>")
+
+
+def computed_map(entries: DataFrame, buckets: int) -> Column:
+    """The same from a bounded number of rows (key, value), as a scalar subquery.
+
+    Unlike a literal, it is one flat value and is not spelled out in every description of the plan.
+    Give it a column of its own and use that once; the optimiser then moves it into the function.
+    """
+    bucket = (F.crc32("key") % buckets).alias("id")
+    filled = entries.groupBy(bucket).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+    every = entries.sparkSession.range(buckets).join(filled.hint("merge"), "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
+    return settle(every.agg(F.transform(in_order, F.map_from_entries).alias("maps"))).scalar()
 
 
 def joined_pieces(numbers: Column, pieces: Sequence[bytes | None], unknown: str) -> Column:
