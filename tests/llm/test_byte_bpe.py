@@ -64,7 +64,7 @@ def test_decoding_keeps_broken_characters_and_marks_unknown_ids(spark):
     lists = [([0xC3],), ([258, None, 257, -1, 9999, 0],), ([],), (None,)]
     table = spark.createDataFrame(lists, "ids array<int>").coalesce(1)
     decoded = [row[0] for row in table.select(decode(F.col("ids"), gappy).alias("d")).collect()]
-    assert decoded == [b"\xc3", ("ab" + 4 * "�" + "\0").encode(), b"", None]
+    assert decoded == [b"\xc3", b"ab" + 4 * b"\x1a" + b"\0", b"", None]
     packed = spark.range(1).select(as_uint32(F.lit([258, 0, 255]), gappy).alias("p")).first()[0]
     assert packed == struct.pack("<3I", 258, 0, 255)
 
@@ -76,9 +76,12 @@ def test_unsound_ranks_are_refused(ranks):
 
 
 def test_texts_are_neither_shuffled_nor_sent_to_python(spark, sample_dir):
-    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("text", F.lower("text"))
     plan = encode(docs, Vocabulary(BYTES), 10)._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
+    # As a column of its own, the table of common words would be copied into every row.
+    assert "Subquery" in plan and "known_words" not in plan
+    assert max(plan) <= "\xff"
 
 
 def test_the_sample_digests_equal_the_librarys(spark, sample_dir, vocabulary):

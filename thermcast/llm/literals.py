@@ -1,7 +1,8 @@
-"""Lookup tables of a bounded size that travel inside a query plan.
+"""Lookup tables of a bounded size for higher-order functions, within which no join can be used.
 
-A join cannot be used within a higher-order function, but a literal can. Spark searches and joins
-only strings, but neither those functions nor the casts mind what bytes they hold.
+Spark searches a map entry by entry, so a large one is hashed into an array of many small ones.
+Spark's driver also keeps descriptions of every plan, with its literals spelled out. Binary ones are
+spelled in ASCII, which lets the JVM hold those texts in half the memory.
 """
 
 from __future__ import annotations
@@ -9,48 +10,51 @@ from __future__ import annotations
 import base64
 import json
 import zlib
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Two bytes that UTF-8 never uses.
-_BEFORE_KEY, _BEFORE_VALUE = b"\xff", b"\xfe"
+from thermcast.llm.workspace import settle
 
 
-def _binaries(values: Sequence[bytes | None]) -> Column:
+def _literal(value: object, kind: str) -> Column:
     """Handed over as one JSON text, which the optimiser parses once."""
-    spelled = [None if value is None else base64.b64encode(value).decode() for value in values]
-    return F.from_json(F.lit(json.dumps(spelled)), "array<binary>")
+    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False, separators=(",", ":"))), kind)
 
 
-def literal_map(
-    entries: Mapping[str, str], default: str, per_bucket: int
-) -> Callable[[Column], Column]:
-    """The lookup of a key's value, or of the ``default``.
+def look_up(hashed_map: Column, buckets: int, key: Column) -> Column:
+    """The value of a binary key, or null."""
+    return hashed_map[F.crc32(key).bitwiseAND(buckets - 1)][key]
 
-    Spark's own maps are searched entry by entry, and their literals take several objects an entry.
-    So the entries are hashed into buckets of up to ``per_bucket`` on average, each a byte string
-    that lists the default and then its keys and values.
-    """
-    buckets = [default.encode()] * (1 << (len(entries) // per_bucket).bit_length())
+
+def literal_map(entries: Mapping[str, str], buckets: int) -> Column:
+    """A hashed map, in UTF-8 bytes. The number of ``buckets`` is a power of two."""
+    maps = defaultdict(dict)
     for key, value in entries.items():
-        entry = _BEFORE_KEY + key.encode() + _BEFORE_VALUE + value.encode()
-        buckets[zlib.crc32(key.encode()) % len(buckets)] += entry
-    table, mask = _binaries(buckets), len(buckets) - 1
-    before_key, before_value = (F.lit(mark).cast("string") for mark in (_BEFORE_KEY, _BEFORE_VALUE))
+        maps[zlib.crc32(key.encode()) % buckets][key] = value
+    table = _literal(list(map(maps.get, range(buckets))), "array<map<string, string>>")
+    return table.cast("array<map<binary, binary>>")
 
-    def look_up(key: Column) -> Column:
-        bucket = table[F.crc32(key).bitwiseAND(mask)].cast("string")
-        marked = F.concat(before_key, key.cast("string"), before_value)
-        rest = F.call_function("substring_index", bucket, marked, F.lit(-1))
-        return F.call_function("substring_index", rest, before_key, F.lit(1))
 
-    return look_up
+def computed_map(entries: DataFrame, buckets: int) -> Column:
+    """The same from a bounded number of rows (key, value), as a scalar subquery.
+
+    Unlike a literal, it is one flat value and is not spelled out in every description of the plan.
+    Give it a column of its own and use that once; the optimiser then moves it into the function.
+    """
+    bucket = (F.crc32("key") % buckets).alias("id")
+    filled = entries.groupBy(bucket).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+    every = entries.sparkSession.range(buckets).join(filled.hint("merge"), "id", "left")
+    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
+    return settle(every.agg(F.transform(in_order, F.map_from_entries).alias("maps"))).scalar()
 
 
 def joined_pieces(numbers: Column, pieces: Sequence[bytes | None], unknown: str) -> Column:
     """The ``pieces`` at a list of ``numbers``, end to end, with ``unknown`` where there is none."""
-    table = _binaries(pieces).cast("array<string>")
+    spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
+    table = _literal(spelled, "array<binary>")
     found = F.transform(numbers, lambda number: F.get(table, number))
-    return F.array_join(found, "", unknown).cast("binary")
+    # Spark joins only strings, but neither the casts nor the join look at their bytes.
+    return F.array_join(found.cast("array<string>"), "", unknown).cast("binary")
