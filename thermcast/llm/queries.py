@@ -19,7 +19,7 @@ from thermcast.llm.near_duplicates import near_duplicate_classes
 from thermcast.llm.neighbours import nearest_neighbours
 from thermcast.llm.quality import classify_quality
 from thermcast.llm.subwords import TokenizerFile
-from thermcast.llm.tables import read, trusted_ids
+from thermcast.llm.tables import documents_on_every_core, read, trusted_ids
 from thermcast.llm.texts import whole_text
 from thermcast.llm.toxicity import score_toxicity
 from thermcast.llm.workspace import Workspace
@@ -90,7 +90,7 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance of being toxic. A fifth of the labels is held out for testing."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
     lessons = read(spark, sf_dir, "labels").where(~held_out)
-    return score_toxicity(read(spark, sf_dir, "documents"), lessons).select(
+    return score_toxicity(documents_on_every_core(spark, sf_dir), lessons).select(
         "doc_id",
         held_out.alias("held_out"),
         "score",
@@ -131,7 +131,7 @@ def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     """Per document, its number of byte-level BPE tokens and digests of them and their decoding."""
     path = _tokenizer_path(tokenizer_dir, "byte_bpe_multi_50k.tiktoken")
     vocabulary, ids = byte_bpe.Vocabulary.read(path), F.col("token_ids")
-    return byte_bpe.encode(read(spark, sf_dir, "documents"), vocabulary).select(
+    return byte_bpe.encode(documents_on_every_core(spark, sf_dir), vocabulary).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(byte_bpe.as_uint32(ids, vocabulary), 256).alias("ids_sha256"),
@@ -147,7 +147,7 @@ def token_alignment(
         TokenizerFile.read(_tokenizer_path(tokenizer_dir, name))
         for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")
     )
-    docs = read(spark, sf_dir, "documents").select("doc_id", "text")
+    docs = documents_on_every_core(spark, sf_dir).select("doc_id", "text")
     return align_tokenizers(docs, a, b).documents.select(
         "doc_id",
         F.size("a_ids").cast("long").alias("n_a"),

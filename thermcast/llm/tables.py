@@ -13,3 +13,9 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The doc_id of each document that is labelled as of good quality."""
     return read(spark, folder, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def documents_on_every_core(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents for costly work on each. They are shuffled only if cores would stay idle."""
+    docs, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
