@@ -40,7 +40,8 @@ def plainly_mined(rows):
         ranked = [(vec_id, -lost, alike) for lost, vec_id, alike in sorted(others)]
         for positive, top, _ in [row for row in ranked if row[2]][:5]:
             hard = [(i, s) for i, s, alike in ranked if not alike and 3 * top <= 10 * s <= 9 * top]
-            triples += [(anchor[0], positive, n, i, top, s) for n, (i, s) in enumerate(hard[:10], 1)]
+            for rank, (negative, score) in enumerate(hard[:10], start=1):
+                triples.append((anchor[0], positive, rank, negative, top, score))
     return sorted(triples)
 
 

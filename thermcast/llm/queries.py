@@ -13,7 +13,6 @@ from thermcast.llm import byte_bpe, mixing, repeats, urls, warc
 from thermcast.llm.alignment import align_tokenizers
 from thermcast.llm.archive import ContentArchive, page_inventory
 from thermcast.llm.decontamination import contamination
-from thermcast.llm.hard_negatives import mine_hard_negatives
 from thermcast.llm.html_text import extract_text
 from thermcast.llm.near_duplicates import near_duplicate_classes
 from thermcast.llm.neighbours import nearest_neighbours

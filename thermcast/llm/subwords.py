@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 from typing import NamedTuple
 
