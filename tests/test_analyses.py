@@ -37,7 +37,9 @@ LATE_IN_THE_YEAR = [("month", 2.0, 1, 2, None), leaf(-2.0), leaf(6.0)]
 
 def walk(tree, day, node=0):
     feature, threshold, low, high, output = tree[node]
-    return output if feature is None else walk(tree, day, low if day[feature] <= threshold else high)
+    if feature is None:
+        return output
+    return walk(tree, day, low if day[feature] <= threshold else high)
 
 
 def test_contributions_equal_the_mean_gain_over_all_orders_of_the_inputs(spark):
@@ -98,7 +100,8 @@ def test_blends_weigh_only_what_was_known_when_they_were_made(spark):
         *(made(1, "gbm", 10.0, -2), made(1, "rf", 20.0, -2), made(1, "linear", 99.0, -2)),
     ]
     actuals = [(1, made_up.at(day), "actual_demand", 100.0, None, RUN_AT) for day in (-3, -2)]
-    blends = blend_forecasts(table(spark, FORECASTS, predictions), table(spark, GAS_READINGS, actuals))
+    readings = table(spark, GAS_READINGS, actuals)
+    blends = blend_forecasts(table(spark, FORECASTS, predictions), readings)
     assert [row[2:] for row in blends.orderBy("forecast_date").collect()] == [
         (2, 0, 101.5, 100.0),
         (2, 0, 15.0, 100.0),
@@ -128,6 +131,6 @@ def test_planted_meter_faults_are_set_aside_and_estimated(spark, warehouse):
     assert list(np.sign(suspect.score)) == [-1, 1, -1]
     np.testing.assert_allclose(suspect.estimate_mcm, true[[20, 90, 680]], atol=0.5)
     assert warehouse.state(GAS_READINGS).number == 1
-    run = train(warehouse, warehouse.read(SCREENED_FEATURES), RUN_AT, DEFAULT_MODELS.only(["linear"]))
-    [(train_rows, test_rows, error)] = rows_of(run.evaluations, "train_rows", "test_rows", "rmse_mcm")
-    assert train_rows + test_rows == 697 and error < 1
+    kept, linear = warehouse.read(SCREENED_FEATURES), DEFAULT_MODELS.only(["linear"])
+    [evaluation] = train(warehouse, kept, RUN_AT, linear).evaluations.collect()
+    assert evaluation.train_rows + evaluation.test_rows == 697 and evaluation.rmse_mcm < 1

@@ -116,7 +116,8 @@ def test_the_ready_made_lasso_equals_coordinate_descent(spark, odd_dir):
     spreads = lessons.std(ddof=0).where(lessons.max() > lessons.min(), 1.0)
     mean, scale = (each.loc[days.zone_id].to_numpy() for each in (lessons.mean(), spreads))
     scores = (days[columns].to_numpy(float) - mean) / scale
-    x, y, weights = scores[days.split == "train", :-1], scores[days.split == "train", -1], np.zeros(6)
+    learned = scores[days.split == "train"]
+    x, y, weights = learned[:, :-1], learned[:, -1], np.zeros(6)
     for i in 500 * list(range(6)):
         weights[i] = 0
         pull = np.mean(x[:, i] * (y - x @ weights))
@@ -150,10 +151,12 @@ def test_a_regressor_is_tuned_versioned_reloaded_and_used_by_the_forecast(spark,
 def test_a_whole_pipeline_plugs_in_and_a_damaged_one_scores_nothing(spark):
     history = history_of(spark, lambda days: 10 + 5 * days.hdd * days.avg_wind_ms)
     products = PolynomialExpansion(inputCol="features", outputCol="products")
-    model = EstimatorModel("curved", Pipeline(stages=[products, LinearRegression(featuresCol="products")]))
+    pipeline = Pipeline(stages=[products, LinearRegression(featuresCol="products")])
+    model = EstimatorModel("curved", pipeline)
     fitted = fit(model, history)
     scored = model.predict(fitted, history).toPandas()
     assert len(scored) == 400
     np.testing.assert_allclose(scored.predicted_mcm, scored.demand_mcm)
-    assert model.predict(fitted.withColumn("shared", F.substring("shared", 1, 99)), history).isEmpty()
+    cut_short = fitted.withColumn("shared", F.substring("shared", 1, 99))
+    assert model.predict(cut_short, history).isEmpty()
     assert model.predict(fit(model, history.limit(0)), history).isEmpty()

@@ -91,7 +91,7 @@ class BoostedTrees(Boosting, SharedTrees):
     once all have, no further stage starts.
 
     MLlib cannot honour everything: it has no L1 or L2 penalty, draws inputs per split and not per
-    tree, gives the first tree of a stage its full weight, and splits between ``max_bins`` quantiles.
+    tree, gives a stage's first tree its full weight, and splits between ``max_bins`` quantiles.
     """
 
     max_bins: int = MAX_BINS

@@ -33,7 +33,7 @@ def reluctant_receiver(warehouse: Warehouse, refusals: Column) -> Outbox:
 
 
 def delivery_account(received: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Per run: the sends refused, the copies stored, what they hold and how much is still current."""
+    """Per run: the sends refused, the copies stored, what they hold and how much is current."""
     fields = {name: kind for name, kind in FORECASTS.columns.items() if name != ZONE}
     sends = received.groupBy(*_RUN).agg(
         F.count_if(F.isnull("message")).cast("int").alias("refused"),
