@@ -79,8 +79,8 @@ def test_texts_are_neither_shuffled_nor_sent_to_python(spark, sample_dir):
     docs = spark.read.parquet(f"{sample_dir}/documents.parquet").withColumn("text", F.lower("text"))
     plan = encode(docs, Vocabulary(BYTES), 10)._jdf.queryExecution().executedPlan().toString()
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
-    # As a column of its own, the table of common words would be copied into every row.
-    assert "Subquery" in plan and "known_words" not in plan
+    # As a column of its own, a lookup table would be copied into every row.
+    assert "Subquery" in plan and "known_words" not in plan and "rank_map" not in plan
     assert max(plan) <= "\xff"
 
 

@@ -1,8 +1,10 @@
 """Lookup tables of a bounded size for higher-order functions, within which no join can be used.
 
 Spark searches a map entry by entry, so a large one is hashed into an array of many small ones.
-Spark's driver also keeps descriptions of every plan, with its literals spelled out. Binary ones are
-spelled in ASCII, which lets the JVM hold those texts in half the memory.
+A literal deep within an expression is spelled out again at every level whenever the plan is
+described, and each task rebuilds its objects. So a map is evaluated once and reaches the tasks as
+the flat value of a scalar subquery. Give that a column of its own and use it once; the optimiser
+then moves it into the function.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ import zlib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermcast.llm.workspace import settle
@@ -29,21 +31,18 @@ def look_up(hashed_map: Column, buckets: int, key: Column) -> Column:
     return hashed_map[F.crc32(key).bitwiseAND(buckets - 1)][key]
 
 
-def literal_map(entries: Mapping[str, str], buckets: int) -> Column:
+def literal_map(spark: SparkSession, entries: Mapping[str, str], buckets: int) -> Column:
     """A hashed map, in UTF-8 bytes. The number of ``buckets`` is a power of two."""
     maps = defaultdict(dict)
     for key, value in entries.items():
         maps[zlib.crc32(key.encode()) % buckets][key] = value
     table = _literal(list(map(maps.get, range(buckets))), "array<map<string, string>>")
-    return table.cast("array<map<binary, binary>>")
+    maps = table.cast("array<map<binary, binary>>").alias("maps")
+    return settle(spark.range(1, numPartitions=1).select(maps)).scalar()
 
 
 def computed_map(entries: DataFrame, buckets: int) -> Column:
-    """The same from a bounded number of rows (key, value), as a scalar subquery.
-
-    Unlike a literal, it is one flat value and is not spelled out in every description of the plan.
-    Give it a column of its own and use that once; the optimiser then moves it into the function.
-    """
+    """The same from a bounded number of rows (key, value)."""
     bucket = (F.crc32("key") % buckets).alias("id")
     filled = entries.groupBy(bucket).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
     every = entries.sparkSession.range(buckets).join(filled.hint("merge"), "id", "left")
@@ -54,7 +53,7 @@ def computed_map(entries: DataFrame, buckets: int) -> Column:
 def joined_pieces(numbers: Column, pieces: Sequence[bytes | None], unknown: str) -> Column:
     """The ``pieces`` at a list of ``numbers``, end to end, with ``unknown`` where there is none."""
     spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    table = _literal(spelled, "array<binary>")
-    found = F.transform(numbers, lambda number: F.get(table, number))
     # Spark joins only strings, but neither the casts nor the join look at their bytes.
-    return F.array_join(found.cast("array<string>"), "", unknown).cast("binary")
+    table = _literal(spelled, "array<binary>").cast("array<string>")
+    found = F.transform(numbers, lambda number: F.get(table, number))
+    return F.array_join(found, "", unknown).cast("binary")
