@@ -35,7 +35,18 @@ def test_suffix_arrays_equal_sorting(texts):
     assert suffix_arrays(np.frombuffer(data, np.uint8), bounds).tolist() == expected
 
 
-@given(some_texts, st.integers(8, 30), st.integers(0, 1))
+def test_suffix_arrays_of_more_bytes_than_one_digit_can_number():
+    draw = random.Random(5)
+    data, bounds = joined([bytes(draw.choices(b"ab", k=300)) for _ in range(400)])
+    expected = [
+        start
+        for low, high in pairwise(bounds)
+        for start in sorted(range(low, high), key=lambda start: data[start:high])
+    ]
+    assert suffix_arrays(np.frombuffer(data, np.uint8), bounds).tolist() == expected
+
+
+@given(some_texts, st.integers(8, 30), st.integers(0, 3))
 @settings(deadline=None)
 def test_segments_cover_each_window_once_and_equal_windows_share_an_anchor(texts, window, level):
     data, bounds = joined(texts + texts[:1])
@@ -78,7 +89,7 @@ def corpus(window):
     return [*enumerate(texts), twice, twice, (None, base), (0, prose(draw, pool, 80))]
 
 
-@pytest.mark.parametrize("window, segments_per_sort", [(200, 1000), (24, 3)])
+@pytest.mark.parametrize("window, segments_per_sort", [(200, 1000), (200, 2), (24, 3)])
 def test_equals_brute_force_on_odd_rows(spark, window, segments_per_sort):
     docs = corpus(window)
     text, spans = F.col("text"), F.col("spans")

@@ -40,9 +40,9 @@ def _chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (first ^ (first >> 29)) * GOLDEN + second
 
 
-def anchor_lengths(window: int) -> tuple[int, int]:
-    """A length that gives few segments, and one that tells nearly all different windows apart."""
-    return max(MIN_WINDOW, 2 * window // 5), window - window // 16
+def anchor_lengths(window: int) -> tuple[int, ...]:
+    """From a length that gives few segments, to the one that tells all different windows apart."""
+    return max(MIN_WINDOW, 2 * window // 5), window - window // 16, window - window // 64, window
 
 
 def segments(data: bytes, offsets: np.ndarray, window: int, anchor: int) -> Iterator[Segments]:

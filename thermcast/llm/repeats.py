@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from thermcast.llm.anchors import MIN_WINDOW, anchor_lengths, segments
 from thermcast.llm.arrays import Batches, in_slices, joined_bytes, offsets_of, ranges, runs
 from thermcast.llm.suffix_array import suffix_arrays
-from thermcast.llm.texts import distinct_texts, sha256, text_digest
+from thermcast.llm.texts import distinct_texts, text_digest
 from thermcast.llm.workspace import Workspace, attach, settle
 
 # A run of consecutive windows of one text.
@@ -42,14 +42,14 @@ def repeated_spans(docs: DataFrame, window: int = 200, segments_per_sort: int =
     A byte is repeated if it lies in a string of ``window`` bytes that also starts anywhere else,
     in any document or the same one. All occurrences count, the first too. Spans are maximal,
     in order, and end-exclusive. A null, empty or shorter text has none; a repeated row is a copy.
+    Texts of any length are searched whole, and an empty table stays empty.
 
-    An anchor with more than ``segments_per_sort`` different segments is split by longer anchors,
-    and what is still too much is spread over the cluster window by window, each keyed by its
-    SHA-256. The result does not depend on that setting.
+    An anchor with more than ``segments_per_sort`` different segments is split by ever longer
+    anchors, and its parts are sorted like any other. The result does not depend on that setting.
     """
     if window < MIN_WINDOW:
         raise ValueError(f"the window must be at least {MIN_WINDOW} bytes")
-    short, long = anchor_lengths(window)
+    short, *longer = sorted(set(anchor_lengths(window)))
     with Workspace(docs.sparkSession) as work:
         texts = work.table(distinct_texts(docs.where(F.octet_length("text") >= window)))
         texts = texts.withColumn("windows", F.col("n_bytes").cast("long") - (window - 1))
@@ -60,7 +60,7 @@ def repeated_spans(docs: DataFrame, window: int = 200, segments_per_sort: int =
         cut = texts.select("text_id", "text").join(per_text, "text_id").mapInArrow(
             partial(_cut_texts, window, short), _SEGMENT
         )
-        unique = _unique_runs(work, work.table(cut), window, segments_per_sort, long)
+        unique = _unique_runs(work, work.table(cut), window, segments_per_sort, longer)
         copied = texts.where(F.col("copies") > 1).withColumn("start", F.lit(0))
         spans = _byte_spans([(doubtful, 1), (unique, -1), (copied, 1)], window)
         found = settle(texts.join(spans, "text_id").select("digest", "spans"))
@@ -116,7 +116,7 @@ def _occurrences(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _unique_runs(
-    work: Workspace, cut: DataFrame, window: int, segments_per_sort: int, next_anchor: int | None
+    work: Workspace, cut: DataFrame, window: int, segments_per_sort: int, longer: list[int]
 ) -> DataFrame:
     """The unique windows of segments. Crowded anchors are cut again, around longer ones."""
     distinct = work.table(_occurrences(cut, "anchor", "segment"))
@@ -126,16 +126,16 @@ def _unique_runs(
         .where(F.col("rarest") == 1)
     )
     rivals, variants = work.table(distinct.join(contested, "anchor")), F.col("variants")
-    crowded = rivals.where(variants > max(1, segments_per_sort))
-    if next_anchor:
-        finer = crowded.mapInArrow(partial(_cut_pieces, window, next_anchor), _SEGMENT)
-        rest = _unique_runs(work, finer, window, segments_per_sort, None)
-    else:
-        rest = _unique_by_digest(crowded, window)
+    # Once an anchor is a whole window, only a collision of hashes gives it a second variant.
+    is_crowded = (variants > max(1, segments_per_sort)) & F.lit(bool(longer))
     windows = (F.octet_length("segment") - (window - 1)).alias("windows")
     unrivalled = rivals.where(variants == 1).select("text_id", "start", windows)
-    sortable = rivals.where(variants.between(2, segments_per_sort))
-    return _unique_by_sorting(sortable, window).union(unrivalled).union(rest)
+    sortable, crowded = rivals.where((variants > 1) & ~is_crowded), rivals.where(is_crowded)
+    unique = _unique_by_sorting(sortable, window).union(unrivalled)
+    if crowded.isEmpty():
+        return unique
+    finer = crowded.mapInArrow(partial(_cut_pieces, window, longer[0]), _SEGMENT)
+    return unique.union(_unique_runs(work, finer, window, segments_per_sort, longer[1:]))
 
 
 def _unique_by_sorting(rivals: DataFrame, window: int) -> DataFrame:
@@ -151,17 +151,6 @@ def _unique_by_sorting(rivals: DataFrame, window: int) -> DataFrame:
     return by_length.mapInArrow(partial(_sort_buckets, window), _RUN)
 
 
-def _unique_by_digest(rivals: DataFrame, window: int) -> DataFrame:
-    shifts = F.explode(F.sequence(F.lit(0), F.octet_length("segment") - window))
-    windows = rivals.withColumn("shift", shifts)
-    totals = windows.groupBy(sha256(F.substring("segment", F.col("shift") + 1, window))).agg(
-        F.sum("count").alias("count"),
-        F.min("text_id").alias("text_id"),
-        F.min(F.col("start") + F.col("shift")).alias("start"),
-    )
-    return totals.where(F.col("count") == 1).select("text_id", "start", F.lit(1).alias("windows"))
-
-
 def _byte_spans(signed_runs: list[tuple[DataFrame, int]], window: int) -> DataFrame:
     """text_id and the spans covered by those windows whose runs' signs sum to more than 0."""
     edges, *others = (

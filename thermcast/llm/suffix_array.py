@@ -2,6 +2,7 @@
 
 The method handles one group of suffixes at a time. Here many texts are sorted in lockstep: each
 step takes the next group of every text at once, which turns the steps into array operations.
+Nothing is sorted by comparison, so the work is linear in the length of the texts.
 """
 
 from __future__ import annotations
@@ -23,11 +24,19 @@ class _Step(NamedTuple):
     after: np.ndarray  # the suffix that follows those repeats
 
 
+def _counting_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. NumPy orders 16-bit digits by counting them."""
+    order = keys.astype(np.uint16).argsort(kind="stable")
+    for shift in range(16, int(keys.max(initial=0)).bit_length(), 16):
+        order = order[(keys[order] >> shift).astype(np.uint16).argsort(kind="stable")]
+    return order
+
+
 class _Grouping:
     """Suffixes in ordered groups. A group is a range of slots and is named by its first slot."""
 
     def __init__(self, initials: np.ndarray):
-        self.suffix = np.argsort(initials, kind="stable")
+        self.suffix = _counting_order(initials)
         self.slot, self.group, self.end = np.empty((3, len(initials)), dtype=np.int64)
         self.slot[self.suffix] = np.arange(len(initials))
         self._form(self.suffix, *runs(initials[self.suffix]))
@@ -38,8 +47,8 @@ class _Grouping:
 
     def promote(self, movers: np.ndarray, repeats: np.ndarray) -> None:
         """Move suffixes to new groups at the top of their own, higher for more ``repeats``."""
-        new_groups = self.group[movers] * len(self.suffix) + repeats
-        order = new_groups.argsort()
+        new_groups = self.group[movers] * (repeats.max(initial=0) + 1) + repeats
+        order = _counting_order(new_groups)
         movers, new_groups = movers[order], new_groups[order]
         old_groups = self.group[movers]
         firsts, counts = runs(old_groups)
@@ -50,7 +59,7 @@ class _Grouping:
         self._form(movers, targets[firsts], sizes)
 
         vacated, occupants = self.slot[movers], self.suffix[targets]
-        vacated = np.sort(vacated[vacated < floors])
+        vacated = vacated[vacated < floors]
         displaced = occupants[self.group[occupants] < floors]
         self.suffix[vacated], self.slot[displaced] = displaced, vacated
         self.suffix[targets], self.slot[movers] = movers, targets
@@ -72,7 +81,8 @@ def _lyndon_groups(data: np.ndarray, bounds: np.ndarray) -> Iterator[_Step]:
         low, above = low[busy], top[busy]
         top = grouping.group[grouping.suffix[above - 1]]
         slots = ranges(top, above - top)
-        members = np.sort(grouping.suffix[slots])
+        members = grouping.suffix[slots]
+        members = members[_counting_order(members)]
 
         run_heads = np.ones(len(members), dtype=bool)
         run_heads[1:] = left[members[1:]] != members[:-1]
@@ -95,6 +105,6 @@ def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     rank = np.full(size + 1, -1)
     ordered = np.empty(size, dtype=np.int64)
     for step in reversed(list(_lyndon_groups(data, bounds))):
-        members = step.members[(step.precedence * (size + 1) + rank[step.after]).argsort()]
+        members = step.members[_counting_order(step.precedence * (size + 1) + rank[step.after] + 1)]
         rank[members], ordered[step.slots] = step.slots, members
     return ordered
