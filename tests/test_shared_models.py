@@ -20,6 +20,7 @@ from thermcast.models.estimators import EstimatorModel
 from thermcast.models.evaluation import score_saved_models
 from thermcast.models.forest import RandomForest
 from thermcast.models.registry import Registry
+from thermcast.models.shared_trees import Pool
 from thermcast.models.tuning import random_search
 from thermcast.operators.splits import DEFAULT_FEATURES, chronological_split, holdout_cuts
 from thermcast.plans.forecast_inputs import stored_features
@@ -95,6 +96,24 @@ def test_zones_that_share_trees_rank_their_own_driving_input_first(spark, model)
     assert cold[0] > 0.8 and windy[1] > 0.8 and sum(cold) == pytest.approx(1)
 
 
+def test_a_forest_of_several_groves_is_the_mean_of_all_their_trees(spark):
+    history = history_of(spark, lambda days: 50 + 9 * days.hdd + 7 * days.linepack)
+    model = RandomForest(n_estimators=82, max_depth=2)
+    groves = model.groves(len(MODEL_INPUTS))
+    assert [grove.getNumTrees() for grove in groves] == [28, 27, 27]
+
+    rows = Pool.of(model, history, holdout_cuts(history), DEFAULT_FEATURES).rows
+    scored = (grove.fit(rows).transform(rows).orderBy("row_no") for grove in groves)
+    scores = np.array([each.select("prediction").toPandas().prediction for each in scored])
+    assert len(np.unique(scores, axis=0)) == 3
+
+    learned = history.where("split = 'train'")
+    found = model.predict(fit(model, history), learned).orderBy("row_no").toPandas()
+    mean, spread = found.demand_mcm.mean(), found.demand_mcm.std(ddof=0)
+    expected = mean + spread * np.average(scores, axis=0, weights=[28, 27, 27])
+    np.testing.assert_allclose(found.predicted_mcm, expected, rtol=1e-6)
+
+
 def test_shared_parts_take_turns_when_they_are_too_large_together(spark, monkeypatch):
     history = history_of(spark, lambda days: days.hdd, lambda days: days.month)
     model = RandomForest(n_estimators=2, max_depth=2)

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermcast.models.shared_trees import MAX_BINS, SharedTrees
+from thermcast.models.shared_trees import MAX_BINS, Pool, SharedTrees, nodes_of, with_trees
 from thermcast.models.trees import TreeModel
 from thermcast.models.tuning import Range
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet
+from thermcast.session import concurrently
 from thermcast.settings import SEED, ZONE
 
 _DEEPEST_IN_MLLIB = 30
@@ -21,6 +23,11 @@ _DEEPEST_IN_MLLIB = 30
 # Several fits run side by side, so each gathers split statistics in smaller helpings.
 _STATISTICS_MB = 32
 
+_TREES_PER_GROVE = 40
+
+# Whatever its rows, a task sends statistics for every node, so it needs this many to be worth it.
+_ROWS_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Bagging(TreeModel):
@@ -85,14 +92,32 @@ class Bagging(TreeModel):
 
 @dataclass(frozen=True)
 class RandomForest(Bagging, SharedTrees):
-    """One MLlib forest over all zones. It splits between ``max_bins`` quantiles, to depth 30."""
+    """One MLlib forest over all zones. It splits between ``max_bins`` quantiles, to depth 30.
+
+    MLlib divides only the rows among its tasks. The trees are independent, so they are divided too:
+    into groves that grow side by side, each on all the rows and with a seed of its own.
+    """
 
     max_bins: int = MAX_BINS
 
     def tasks_for(self, count):
-        # Tasks share the search for splits, which does not shrink with the rows. But each also
-        # sends statistics for every node, so many more than these would only add work.
-        return 4 * math.ceil(count / 100_000)
+        return max(1, math.ceil(count / _ROWS_PER_TASK))
+
+    def groves(self, inputs: int) -> list[RandomForestRegressor]:
+        """The learners that share the trees. They depend on the settings, not on the cluster."""
+        count = math.ceil(self.n_estimators / _TREES_PER_GROVE)
+        return [
+            self.estimator(inputs).setNumTrees(len(trees)).setSeed(self.seed + int(trees[0]))
+            for trees in np.array_split(np.arange(self.n_estimators), count)
+        ]
+
+    def grow(self, pool: Pool):
+        spark, groves = pool.rows.sparkSession, self.groves(len(pool.feature_set.inputs))
+
+        def grown(grove: RandomForestRegressor):
+            return nodes_of(spark, grove.fit(pool.rows))
+
+        return reduce(with_trees, concurrently(spark, [partial(grown, grove) for grove in groves]))
 
     def estimator(self, inputs):
         return RandomForestRegressor(

@@ -44,10 +44,9 @@ class SharedTrees(TreeModel, PooledModel):
     def estimator(self, inputs: int) -> Estimator:
         """The MLlib learner for this many inputs."""
 
+    @abstractmethod
     def grow(self, pool: Pool) -> Arrays:
         """The nodes of all the trees."""
-        learner = self.estimator(len(pool.feature_set.inputs))
-        return nodes_of(pool.rows.sparkSession, learner.fit(pool.rows))
 
     def best_length(self, outputs: np.ndarray, target: np.ndarray) -> tuple[int, np.ndarray | None]:
         """How many trees a zone uses and why, from their outputs on its rows that grew none."""
@@ -196,9 +195,13 @@ def nodes_of(spark: SparkSession, model: Model) -> Arrays:
     }
 
 
-def with_corrections(nodes: Arrays, more: Arrays) -> Arrays:
-    """One ensemble of ``nodes`` and then ``more``, which were grown on their residuals."""
+def with_trees(nodes: Arrays, more: Arrays) -> Arrays:
+    """One ensemble of ``nodes`` and then ``more``."""
     before = len(nodes["feature"])
-    moved = {name: more[name] + before for name in ("roots", "children")}
-    more = {**more, **moved, "holds_mean": np.zeros_like(more["holds_mean"])}
+    more = {**more, **{name: more[name] + before for name in ("roots", "children")}}
     return {name: np.concatenate([nodes[name], more[name]]) for name in nodes}
+
+
+def with_corrections(nodes: Arrays, more: Arrays) -> Arrays:
+    """The same, where ``more`` were grown on the residuals of ``nodes``."""
+    return with_trees(nodes, {**more, "holds_mean": np.zeros_like(more["holds_mean"])})
