@@ -7,10 +7,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from thermcast.models import zone_trees
 from thermcast.models.growth import Inputs, Rules, grow
 from thermcast.models.lstm import Network, SequenceModel
 from thermcast.models.series import Problem
-from thermcast.models.trees import LEAF, Trees
+from thermcast.models.trees import LEAF, Trees, own_trees
 from thermcast.models.zone_trees import ZoneBoostedTrees, ZoneForest
 
 
@@ -109,6 +110,22 @@ def test_constant_demand_needs_no_split(model):
     np.testing.assert_allclose(model.apply(learned.arrays, x), 12.3)
 
 
+def test_a_forest_holds_the_trees_of_all_its_groves(monkeypatch):
+    (x, y), groves = noisy_line(), []
+
+    def watched(*arguments):
+        nodes, leaf = grow(*arguments)
+        groves.append(Trees.from_levels(sum(nodes.depth == 0), nodes.feature, nodes.value))
+        return nodes, leaf
+
+    monkeypatch.setattr(zone_trees, "grow", watched)
+    monkeypatch.setattr(zone_trees, "_DRAWS_PER_GROVE", 4 * len(x))
+    outputs = own_trees(learn(ZoneForest(n_estimators=10), x, y).arrays).outputs(x)
+    assert len(groves) == 3 and np.unique(outputs, axis=1).shape[1] == 10
+    expected = np.hstack([grove.outputs(x) for grove in groves]) + y.mean()
+    np.testing.assert_allclose(outputs, expected, atol=1e-4)
+
+
 def test_boosting_keeps_the_best_length_and_stops_after_its_patience():
     model, (x, y) = ZoneBoostedTrees(), noisy_line()
     learned = learn(model, x, y)

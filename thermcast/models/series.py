@@ -217,6 +217,9 @@ class SeriesModel(ArrayModel):
 
     tasks_per_core: int = 3
 
+    # The setting, if any, that decides how many steps a fit takes.
+    paced_by: str | None = None
+
     @abstractmethod
     def learn(self, problems: Sequence[Problem]) -> Iterable[Learned]:
         """Make several independent fits. Each must come out the same in any company."""
@@ -282,7 +285,12 @@ class SeriesModel(ArrayModel):
         bundles = cuts.groupBy(ZONE, "train_rows").agg(F.collect_list(F.struct("*")).alias("_cuts"))
         loaded = bundles.hint("merge").join(pack_series(history, feature_set), ZONE)
         dealt = deal_out(loaded, "train_rows", self.tasks_per_core)
-        return dealt.select(F.inline("_cuts"), "_series")
+        jobs = dealt.select(F.inline("_cuts"), "_series")
+        if self.paced_by is None or "params" not in cuts.columns:
+            return jobs
+        # A batch lasts as long as its longest fit, so fits of a similar pace go together.
+        pace = F.get_json_object("params", f"$.{self.paced_by}").cast("double")
+        return jobs.sortWithinPartitions(pace)
 
     def _run(
         self,

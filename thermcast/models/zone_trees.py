@@ -22,6 +22,9 @@ from thermcast.models.tuning import Range
 # Finished fits leave their batch this often. Trees grown past a fit's end are thrown away.
 _STEPS_PER_CHECK = 20
 
+# A forest grows in groves of about this many trees times days, whose arrays fit the CPU cache.
+_DRAWS_PER_GROVE = 40_000
+
 
 @dataclass(frozen=True)
 class ZoneForest(Bagging, SeriesModel):
@@ -37,26 +40,29 @@ class ZoneForest(Bagging, SeriesModel):
         (days, inputs), trees = x.shape, self.n_estimators
         chosen = np.arange(inputs) < self.inputs_tried(inputs)
         depth = days if self.max_depth is None else self.max_depth
-        rules = Rules(
-            *[np.full(trees, limit) for limit in (depth, self.min_samples_leaf, 0.0, 0.0)]
-        )
+        limits, columns = (depth, self.min_samples_leaf, 0.0, 0.0), Inputs(x)
         random = np.random.default_rng(self.seed)
 
         def draw_inputs(nodes: np.ndarray) -> np.ndarray:
             return random.permuted(np.tile(chosen, (len(nodes), 1)), axis=1)
 
-        draws = random.integers(days, size=(trees, days)) + days * np.arange(trees)[:, None]
-        times_drawn = np.bincount(draws.reshape(-1))
-        drawn = np.flatnonzero(times_drawn > 0)
-        tree, row = np.divmod(drawn, days)
-        nodes, _ = grow(
-            Inputs(x), tree, row, y[row] - y.mean(), times_drawn[drawn], rules, draw_inputs
-        )
+        def grove(size: int) -> Nodes:
+            draws = random.integers(days, size=(size, days)) + days * np.arange(size)[:, None]
+            times = np.bincount(draws.reshape(-1))
+            drawn = np.flatnonzero(times > 0)
+            tree, row = np.divmod(drawn, days)
+            rules = Rules(*[np.full(size, limit) for limit in limits])
+            return grow(columns, tree, row, y[row] - y.mean(), times[drawn], rules, draw_inputs)[0]
+
+        step = max(1, _DRAWS_PER_GROVE // days)
+        groves = [grove(min(step, trees - first)) for first in range(0, trees, step)]
+        nodes = Nodes(*map(np.concatenate, zip(*groves)))
+        by_level = nodes.depth.argsort(kind="stable")
         arrays = {
             "count": trees,
             "leaf_offset": y.mean(),
-            "feature": nodes.feature,
-            "value": nodes.value,
+            "feature": nodes.feature[by_level],
+            "value": nodes.value[by_level],
         }
         return Learned(arrays, split_importances(nodes.feature, nodes.gain, inputs))
 
@@ -82,6 +88,7 @@ class ZoneBoostedTrees(Boosting, SeriesModel):
 
     # Fits advance in step and share the cost of each step, so fuller tasks are faster.
     tasks_per_core = 1
+    paced_by = "learning_rate"
 
     def learn(self, problems: Sequence[Problem]) -> list[Learned]:
         """Boost all problems at once: each step adds one tree to every unfinished fit."""
