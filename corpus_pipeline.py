@@ -18,17 +18,26 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the well-rated ones finds too surprising."""
+    """Drop the documents that a model of the well-rated ones finds too surprising.
+
+    Texts are scored whole, a null one as empty, and repeated rows stay or go together.
+    """
     return classify_quality(docs, trusted_ids(spark, sf_dir)).where("keep").select(COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of exact and near copies."""
+    """Keep the smallest doc_id of each group of exact and near copies.
+
+    Texts are compared whole, and repeated rows are copies.
+    """
     return drop_near_duplicates(docs.select(COLUMNS), words=5, threshold=0.8).select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every repeated passage of 200 bytes. A document goes if that leaves it blank."""
+    """Cut out every repeated passage of 200 bytes. A document goes if that leaves it blank.
+
+    Null, empty and shorter texts stay as they are. Repeated rows repeat each other's passages.
+    """
     touched = F.size("spans") > 0
     return (
         repeated_spans(docs)
@@ -40,13 +49,20 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten consecutive words of a benchmark item."""
+    """Drop the documents that quote ten consecutive words of a benchmark item.
+
+    Texts are searched whole. Null and empty ones stay, and repeated rows stay or go together.
+    """
     marked = contamination(docs, read(spark, sf_dir, "benchmark"))
     return marked.where(~F.col("contaminated")).select(COLUMNS)
 
 
 def draw_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards even sources, languages and topics. Adds topic, n_tokens and the rate used."""
+    """Sample towards even sources, languages and topics. Adds topic, n_tokens and the rate used.
+
+    Texts count whole, a null source or language is a value of its own, and repeated rows are drawn
+    together.
+    """
     return drawn(balance(docs)).select(*COLUMNS, "topic", "n_tokens", "rate")
 
 
