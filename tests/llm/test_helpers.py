@@ -1,4 +1,5 @@
 import re
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 
 from thermcast.llm.packs import pack, unpack
 from thermcast.llm.tokens import BETWEEN_SPACES, tokenize
-from thermcast.llm.workspace import Workspace, settle
+from thermcast.llm.workspace import Workspace, settle, step_settings
 from thermcast.sources.folders import Folder
 
 
@@ -38,3 +39,14 @@ def test_a_workspace_goes_with_its_block_and_leaves_results_and_settings(spark):
         raise KeyError
     assert not Folder(spark, folder).has("") and result.count() == 3
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_settings_hold_until_the_last_of_two_overlapping_steps_ends(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, first = spark.conf.get(name), ExitStack()
+    first.enter_context(step_settings(spark))
+    during = spark.conf.get(name)
+    with step_settings(spark):
+        first.close()
+        assert spark.conf.get(name) == during != before
+    assert spark.conf.get(name) == before

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import itertools
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -20,22 +21,40 @@ _STEP_SETTINGS = {
 }
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(4 << 20)}
 
+# For each session and setting, how many steps rely on it and its value before the first of them.
+_HELD: dict[tuple[SparkSession, str], tuple[int, str | None]] = {}
+_HOLDING = threading.Lock()
+
 
 @contextmanager
 def step_settings(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
-    """Run actions with small batches and split joins, and free their shuffle files after each."""
-    settings = _STEP_SETTINGS | dict(more or {})
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
+    """Run actions with small batches and split joins, and free their shuffle files after each.
+
+    Settings belong to the whole session, so of steps that overlap, the last to end restores them.
+    """
+    with ExitStack() as held:
+        for name, value in (_STEP_SETTINGS | dict(more or {})).items():
+            held.enter_context(_setting(spark, name, value))
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _HOLDING:
+        steps, before = _HELD.get((spark, name)) or (0, spark.conf.get(name))
         spark.conf.set(name, value)
+        _HELD[spark, name] = steps + 1, before
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _HOLDING:
+            steps, _ = _HELD.pop((spark, name))
+            if steps > 1:
+                _HELD[spark, name] = steps - 1, before
+            elif before is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, before)
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
