@@ -38,7 +38,8 @@ def contamination(
     the stored ``index`` of the same documents to test further benchmarks without building it again.
 
     Texts and items without words, null ones included, match nothing. An item with a null id
-    marks words but is not listed. Repeated documents get the same result each.
+    marks words but is not listed. Repeated documents get the same result each. Texts of any length
+    are searched whole, and an empty table stays empty.
     """
     with Workspace(docs.sparkSession) as work:
         index = index or PhraseIndex.build(docs, work.path())

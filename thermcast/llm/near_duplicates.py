@@ -52,7 +52,8 @@ def near_duplicate_classes(
     ``block_bytes`` sizes the work of a task and does not change the result.
 
     A null or wordless text links with nothing. Rows that repeat an id are judged by their own
-    texts. A null id links like any other but names no class.
+    texts. A null id links like any other but names no class. Texts of any length are compared
+    whole, and an empty table stays empty.
     """
     classes = _classes(docs, ShingleSets(words, threshold), count_links, block_bytes)
     marked = attach(docs, text_digest(), classes.drop("label"), "digest")

@@ -105,7 +105,7 @@ def nearest_neighbours(
 
     Rows with a null id, and vectors that are null, zero or not wholly finite, take no part.
     Repeated rows count once. A query never finds its own id or a vector of another length, and
-    queries that share an id share one ranking.
+    queries that share an id share one ranking. If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("ask for at least one neighbour")

@@ -28,7 +28,8 @@ def classify_quality(
 
     A language with fewer than ``min_examples`` such texts gets the limit of all languages
     together; null is a language of its own. Without any there is no limit, and all documents are
-    kept. A null text scores as an empty one, and repeated rows get the same result each.
+    kept. A null text scores as an empty one, and repeated rows get the same result each. Texts of
+    any length are scored whole, and an empty table stays empty.
     """
     trusted_ids = broadcast_if_few(settle(trusted_ids.select("doc_id").distinct()))
     held_out = F.pmod(text_hash(), F.lit(_FOLDS)) == 0

@@ -41,7 +41,8 @@ def page_records(
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the largest page_id is
     a response; the others are revisits, which refer to it and carry no payload. Rows that tie on
     that id are all responses, and a null id is the smallest. Null html is an empty payload, a null
-    url is ``about:blank``, and line breaks in a url are escaped.
+    url is ``about:blank``, and line breaks in a url are escaped. A page of any length is stored
+    whole, and an empty table gives no records.
     """
     pages = pages.select(
         "page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("html")
