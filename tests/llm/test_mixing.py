@@ -3,10 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents
-from thermcast.llm.mixing import Tempered, drawn, mix, topic_of
+from thermcast.llm.mixing import Tempered, drawn, mix
 
 
 @pytest.fixture(scope="module")
@@ -74,11 +73,3 @@ def test_three_axes_equal_plain_raking_even_with_a_very_long_text(spark):
     rates, misses = zip(*mixed.select("rate", "miss").collect())
     assert rates == pytest.approx((share / tokens).ravel() / (share / tokens).max(), rel=1e-3)
     assert max(misses) <= 1e-4
-
-
-def test_topics_come_from_cues(spark):
-    docs = documents(
-        spark, list(enumerate(["LICENSED, see http://x", "http://x", "a@b", "rain", None]))
-    )
-    topics = [row[0] for row in docs.orderBy("doc_id").select(topic_of(F.col("text"))).collect()]
-    assert topics == ["legal", "technical", "contact", "general", "general"]

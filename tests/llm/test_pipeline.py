@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.made_up import documents, edited, prose, vocabulary
 
@@ -45,7 +47,10 @@ def test_each_stage_catches_its_case_and_leaves_the_rest_alone(spark, tmp_path):
     assert tables[2].where("n_chars != length(text)").isEmpty()
     assert set(cut) - set(clear) == {docs[-2]}
     assert set(zip(mix.doc_id, mix.text)) < set(clear) and mix.doc_id.is_unique
-    assert (mix.source == "books").sum() == 20 < 0.2 * len(mix) < 0.15 * len(clear)
+    # The web has nine times the books' tokens, and the mix gives it 9 ** 0.7 times their share.
+    rates = mix.pivot_table("rate", "topic", "source").dropna()
+    assert list(rates.books / rates.web) == pytest.approx([9**0.3] * len(rates), rel=0.05)
+    assert len(rates) > 4 and 0.25 * len(clear) < len(mix) < 0.75 * len(clear)
 
 
 def test_no_documents_give_an_empty_mix(spark, tmp_path):

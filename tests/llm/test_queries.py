@@ -75,3 +75,16 @@ def test_classifiers_agree_with_the_labels(spark, sample_dir):
     unseen = queries.toxicity_scores(spark, sample_dir).toPandas().merge(labels).query("held_out")
     flagged = unseen.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.6 and flagged[0] < 0.02
+
+
+def test_the_balanced_mix_equals_plain_raking_over_well_filled_topics(spark, sample_dir):
+    rows = queries.balanced_mix(spark, sample_dir).toPandas()
+    assert len(rows) == len(sample(sample_dir, "documents"))
+    assert rows.topic.nunique() == 8 and rows.topic.value_counts(normalize=True).max() < 0.3
+
+    share = rows.n_tokens.astype(float)
+    for name in 100 * ["source", "lang", "topic"]:
+        wanted = rows.groupby(name).n_tokens.sum() ** 0.7
+        share *= rows[name].map(wanted / wanted.sum() / share.groupby(rows[name]).sum())
+    rates = share / rows.n_tokens
+    np.testing.assert_allclose(rows.probability, rates / rates.max(), rtol=1e-3)

@@ -4,27 +4,19 @@ from __future__ import annotations
 
 import logging
 import math
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.llm.texts import whole_text
+from thermcast.llm.topics import TOPICS, with_topics
 from thermcast.llm.workspace import Workspace, attach, settle
 from thermcast.session import broadcast_if_few
 
 log = logging.getLogger(__name__)
 
-# Cues for a coarse topic, in lower case. The first topic with a cue in the text is the text's.
-TOPIC_CUES = {
-    "legal": ("licens", "licenc", "copyright", "all rights reserved"),
-    "technical": ("password", "api_key", "secret", "token", "://"),
-    "contact": ("@", "phone"),
-}
-
 # Raking has stalled once a sweep changes the error by less than this share of it.
 _STALLED = 1e-3
 
@@ -39,17 +31,8 @@ class Tempered:
 Target = Mapping[str | None, float] | Tempered
 
 
-def topic_of(text: Column, cues: Mapping[str, Sequence[str]] = TOPIC_CUES) -> Column:
-    """A topic for corpora that carry none: the first with a cue in the text, or ``general``."""
-
-    def first_match(lowered: Column) -> Column:
-        found = (
-            F.when(reduce(operator.or_, map(lowered.contains, words)), topic)
-            for topic, words in cues.items()
-        )
-        return F.coalesce(*found, F.lit("general"))
-
-    return F.transform(F.array(F.lower(text)), first_match)[0]
+def _token_count() -> Column:
+    return F.regexp_count(whole_text(), F.lit(r"\S+"))
 
 
 def mix(
@@ -58,12 +41,14 @@ def mix(
     token_budget: float | None = None,
     seed: int = 0,
     tolerance: float = 1e-4,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Add ``n_tokens``, ``rate``, ``miss`` and ``copies`` to ``docs`` (doc_id, text, targets).
 
     ``targets`` gives for each column the share of the tokens (runs between white space) that its
     values should have. Weights need not sum to 1; a value that is not listed gets none, and a
     listed value without tokens hands its share to the others. Null is a value like any other.
+    If the tokens have been ``counted_in`` a column already, as by a tokenizer, that one is used.
 
     ``rate`` is a document's expected number of copies, raked until every marginal is within
     ``tolerance`` of its target, however many sweeps that takes. Targets that contradict each other
@@ -77,7 +62,7 @@ def mix(
     if not targets:
         raise ValueError("name at least one column to balance")
     cell = F.array(*(F.col(name).cast("string") for name in targets))
-    tokens = F.regexp_count(whole_text(), F.lit(r"\S+")).cast("long")
+    tokens = (F.coalesce(counted_in, F.lit(0)) if counted_in else _token_count()).cast("long")
     with Workspace(docs.sparkSession) as work:
         cells = docs.groupBy(cell.alias("cell")).agg(F.sum(tokens).alias("tokens"))
         cells = work.table(cells.where(F.col("tokens") > 0))
@@ -99,10 +84,12 @@ def mix(
     )
 
 
-def balance(docs: DataFrame, power: float = 0.7) -> DataFrame:
-    """``mix`` with tempered targets for source, lang and a ``topic`` taken from the text."""
+def balance(docs: DataFrame, power: float = 0.7, topics: int = TOPICS) -> DataFrame:
+    """``mix`` with tempered targets for source, lang and a ``topic`` learned from the texts."""
     targets = dict.fromkeys(("source", "lang", "topic"), Tempered(power))
-    return mix(docs.withColumn("topic", topic_of(F.col("text"))), targets)
+    # Counted before the topics are joined, so that summing the tokens shuffles no text.
+    counted = docs.withColumn("n_tokens", _token_count())
+    return mix(with_topics(counted, topics), targets, counted_in="n_tokens")
 
 
 def drawn(mixed: DataFrame) -> DataFrame:
