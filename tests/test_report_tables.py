@@ -124,10 +124,17 @@ def test_exported_folders_hold_only_current_rows_for_any_reader(
     odd_warehouse.upsert(FORECASTS, odd_warehouse.read(FORECAST_RUNS))
     ReportWriter(odd_warehouse).refresh(TODAY)
 
-    with pytest.raises(FileExistsError):
-        ReportExport(odd_warehouse, f"{tmp_path}/out").update()
+    files = set((tmp_path / "out").rglob("*"))
+    restarted = ReportExport(odd_warehouse, f"{tmp_path}/out")
+    restarted.update()
     assert {path.name for path in (tmp_path / "out").iterdir()} == REPORTS.keys()
     for name in REPORTS:
         found = duckdb.sql(f"FROM '{tmp_path}/out/{name}/*.parquet'").to_arrow_table()
         assert_same_rows(found, read_report(odd_warehouse, name))
         assert found.num_rows == counts[name]
+
+    outlook = read_report(odd_warehouse, "outlook")
+    odd_warehouse.replace(REPORTS["outlook"].table, outlook.withColumn("zone_id", -outlook.zone_id))
+    with pytest.raises(FileExistsError):
+        restarted.update()
+    assert set((tmp_path / "out").rglob("*")) == files

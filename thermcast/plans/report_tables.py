@@ -7,9 +7,10 @@ from datetime import date, timedelta
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from thermcast.functions.measures import snap_to_zero
 from thermcast.reports import dashboard
 from thermcast.session import broadcast_if_few, concurrently, materialize
 from thermcast.settings import ZONE
@@ -217,8 +218,7 @@ class ReportWriter:
             months = {day.replace(day=1) for day in changed}
             days = Commit(0, "month", []).whole_periods(months)
         rows = _on(self._warehouse.read(scatter, days), days)
-        month = F.trunc("gas_date", "month").alias("month_start")
-        self._warehouse.replace(TREND_SUMS, dashboard.trend_sums(rows, month), months)
+        self._warehouse.replace(TREND_SUMS, dashboard.monthly_trend_sums(rows), months)
 
 
 def _on(rows: DataFrame, days: set[date] | None) -> DataFrame:
@@ -235,14 +235,14 @@ class ReportExport:
     """Keeps each report's current rows as plain Parquet in ``destination/NAME``, for any reader.
 
     A new copy is written beside the old one and then takes its name. The old one goes last, so a
-    failure leaves it readable. Only copies that this object made are ever replaced: a name that is
-    already taken raises ``FileExistsError``.
+    failure leaves it readable. Only copies that this object made are ever replaced. One from an
+    earlier run stays as long as it holds the current rows, and raises ``FileExistsError`` once not.
     """
 
     def __init__(self, warehouse: Warehouse, destination: str):
         self._warehouse = warehouse
         self._destination = Folder(warehouse.spark, destination)
-        self._copies: dict[str, tuple[Commit, OwnFolder]] = {}
+        self._copies: dict[str, tuple[Commit, OwnFolder | None]] = {}
 
     def update(self) -> None:
         """Copy the report tables that have been written since the last call."""
@@ -251,6 +251,12 @@ class ReportExport:
     def read(self, name: str) -> DataFrame:
         return self._warehouse.spark.read.parquet(f"{self._destination.uri}/{name}")
 
+    def _is_current(self, report: Report) -> bool:
+        if not self._destination.names(f"{report.name}/*.parquet"):
+            return False
+        found, wanted = self.read(report.name), self._warehouse.read(report.table)
+        return found.dtypes == wanted.dtypes and _checksum(found) == _checksum(wanted)
+
     def _copy(self, report: Report) -> None:
         state = self._warehouse.state(report.table)
         copied_state, old = self._copies.get(report.name, (None, None))
@@ -258,7 +264,10 @@ class ReportExport:
             return
         taken = FileExistsError(f"{self._destination.uri}/{report.name} was made by someone else")
         if old is None and self._destination.has(report.name):
-            raise taken
+            if not self._is_current(report):
+                raise taken
+            self._copies[report.name] = state, None
+            return
         new = OwnFolder(self._warehouse.spark, self._destination, "draft")
         try:
             self._warehouse.read(report.table).write.parquet(new.uri)
@@ -276,6 +285,14 @@ class ReportExport:
         self._copies[report.name] = state, new
 
 
+def _checksum(rows: DataFrame) -> Row:
+    """Equal for equal rows in any order. Seven digits count, as sums vary in their last ones."""
+    doubles = (name for name, kind in rows.dtypes if kind == "double")
+    coarse = rows.withColumns({name: snap_to_zero(F.col(name)).cast("float") for name in doubles})
+    digest = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28)")
+    return coarse.agg(F.count("*"), F.sum(digest)).first()
+
+
 def report_totals(read: Callable[[str], DataFrame]) -> DataFrame:
     """Per report and zone, the rows written and the total of its measure: a check on a refresh."""
     measures = [

@@ -159,11 +159,15 @@ def trend_sums(days: DataFrame, *periods: Column) -> DataFrame:
     )
 
 
-def merged_trend_sums(sums: DataFrame) -> DataFrame:
-    """Each zone's ``trend_sums`` over all their periods (Chan, Golub and LeVeque 1979)."""
+def monthly_trend_sums(days: DataFrame) -> DataFrame:
+    return trend_sums(days, F.trunc("gas_date", "month").alias("month_start"))
+
+
+def merged_trend_sums(sums: DataFrame, *spans: str) -> DataFrame:
+    """Each zone's ``trend_sums`` in all, or by some ``spans`` (Chan, Golub and LeVeque 1979)."""
+    span = Window.partitionBy(ZONE, *spans)
     overall = {
-        f"all_{name}": F.expr(f"sum(days * mean_{name}) over (partition by {ZONE})")
-        / F.expr(f"sum(days) over (partition by {ZONE})")
+        f"all_{name}": F.expr(f"sum(days * mean_{name})").over(span) / F.sum("days").over(span)
         for name in ("hdd", "mcm")
     }
     totals = [
@@ -175,7 +179,7 @@ def merged_trend_sums(sums: DataFrame) -> DataFrame:
         "sum(squares + days * (mean_hdd - all_hdd) * (mean_hdd - all_hdd)) as squares",
         "sum(products + days * (mean_hdd - all_hdd) * (mean_mcm - all_mcm)) as products",
     ]
-    return sums.withColumns(overall).groupBy(ZONE).agg(*map(F.expr, totals))
+    return sums.withColumns(overall).groupBy(ZONE, *spans).agg(*map(F.expr, totals))
 
 
 def hdd_trend_line(days: DataFrame, points: int = 100, min_days: int = 6) -> DataFrame:
