@@ -3,7 +3,7 @@
 from thermcast.queries.common import TODAY
 from thermcast.queries.common_sql import RUN_AT_SQL, rounded
 from thermcast.queries.features_sql import BUILD_FEATURES, HORIZON_FEATURES, WEATHER_FALLBACK
-from thermcast.queries.samples_sql import INPUTS
+from thermcast.queries.samples_sql import CHRONOLOGICAL_SPLIT, INPUTS
 from thermcast.settings import MODEL_INPUTS
 
 
@@ -150,3 +150,38 @@ SELECT zone_id, gas_date AS forecast_date, model_name, created_at[1] AS t2m_shif
 FROM predictions JOIN days USING (zone_id, gas_date, created_at)
 QUALIFY change_mcm IS NOT NULL
 """
+
+_TEST_DAYS = f"""
+SELECT *, count(*) OVER (PARTITION BY zone_id)::INT AS test_rows, [{INPUTS}]::DOUBLE[] AS own
+FROM ({CHRONOLOGICAL_SPLIT}) WHERE split = 'test'
+"""
+
+_ONE_INPUT_SWAPPED = ", ".join(
+    f"if(input_no = {number}, other, own)[{number}] AS {name}"
+    for number, name in enumerate(MODEL_INPUTS, start=1)
+)
+
+_SHUFFLED_DAYS = f"""
+SELECT zone_id, gas_date, [turn, input_no]::INT[] AS created_at, {_ONE_INPUT_SWAPPED}
+FROM (SELECT *, coalesce(lead(own) OVER ring, first_value(own) OVER ring) AS other
+      FROM ({_TEST_DAYS}), range(1, 4) AS turns(turn)
+      WINDOW ring AS (PARTITION BY zone_id, turn ORDER BY md5(concat(turn, ' ', gas_date)))),
+     range(7) AS numbers(input_no)
+WHERE input_no > 0 OR turn = 1
+"""
+
+INPUT_RELIANCE = f"""
+{_scoring(_SHUFFLED_DAYS)}, errors AS (
+    SELECT zone_id, model_name, test_rows, created_at[2] AS input_no, count(*) AS scored,
+           sqrt(avg((predicted_mcm - demand_mcm) ** 2)) AS error
+    FROM predictions JOIN ({_TEST_DAYS}) USING (zone_id, gas_date) GROUP BY ALL
+), whole AS (
+    SELECT zone_id, model_name, arg_min(error, input_no) AS rmse_mcm
+    FROM errors GROUP BY ALL HAVING sum(scored) = (1 + 3 * 6) * max(test_rows)
+)
+SELECT zone_id, model_name, {list(MODEL_INPUTS)}[input_no] AS feature, test_rows AS days, rmse_mcm,
+       error AS shuffled_rmse_mcm, error - rmse_mcm AS added_mcm,
+       row_number() OVER (PARTITION BY zone_id, model_name
+                          ORDER BY round(error - rmse_mcm, 6) DESC, input_no)::INT AS place
+FROM errors JOIN whole USING (zone_id, model_name) WHERE input_no > 0
+"""

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from thermcast.queries.common import TODAY, tables
-from thermcast.reports import accuracy, blending, dashboard, history, quality
+from thermcast.reports import accuracy, blending, dashboard, history, quality, sensitivity
 from thermcast.sources.schemas import (
     EVALUATIONS,
     FORECAST_RUNS,
@@ -71,6 +71,11 @@ def hdd_trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.hdd_trend_line(hdd_vs_demand(spark, data_dir))
 
 
+def hdd_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's demand per degree day over the year up to each month, and its yearly change."""
+    return sensitivity.hdd_sensitivity(dashboard.monthly_trend_sums(hdd_vs_demand(spark, data_dir)))
+
+
 def latest_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of each zone's most recent training."""
     return dashboard.latest_evaluation(read_table(spark, data_dir, EVALUATIONS))

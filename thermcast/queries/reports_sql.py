@@ -307,3 +307,19 @@ SELECT zone_id, forecast_date, count(*)::INT AS model_count, count(weight)::INT
        demand_mcm
 FROM weighted GROUP BY ALL
 """
+
+HDD_SENSITIVITY = f"""
+WITH scatter AS (
+    SELECT *, date_trunc('month', gas_date)::DATE AS own_month FROM ({HDD_VS_DEMAND})
+), lines AS (
+    SELECT zone_id, month_start, count(*) AS days, regr_slope(demand_mcm, hdd) AS slope,
+           regr_intercept(demand_mcm, hdd) AS intercept
+    FROM (SELECT DISTINCT zone_id, own_month AS month_start FROM scatter)
+    JOIN scatter USING (zone_id)
+    WHERE date_diff('month', own_month, month_start) BETWEEN 0 AND 11
+    GROUP BY ALL HAVING count(*) >= 30 AND round(max(hdd) - min(hdd), 6) >= 1
+)
+SELECT later.*, later.slope - earlier.slope AS slope_change
+FROM lines AS later LEFT JOIN lines AS earlier
+  ON later.zone_id = earlier.zone_id AND later.month_start = earlier.month_start + INTERVAL 1 YEAR
+"""
