@@ -66,6 +66,13 @@ def test_screening_explaining_blending_and_delivering(run, tmp_path):
     assert list(tmp_path.glob("forecasts/*/period=*/bucket=1"))
 
 
+def test_new_tables_get_the_buckets_asked_for_and_can_be_analysed(run, tmp_path):
+    run("reports", "--once", "--buckets", "2")
+    assert list(tmp_path.glob("forecasts/*/period=*/bucket=1"))
+    assert "|2025-01-01 " in run("sensitivity", "--zone", "1", "--months", "2")
+    assert "|hdd " in run("reliance", "--zone", "1", "--shuffles", "1")
+
+
 def test_zones_are_added_or_changed_from_a_file(run):
     shown = run("zones", str(Path(__file__).parents[1] / "examples" / "uk_zone.json"))
     assert "london, birmingham" in shown and "|Six " in shown and "|One " not in shown

@@ -25,6 +25,7 @@ from thermcast.models.registry import (
 )
 from thermcast.models.tuning import adaptive_search, random_search
 from thermcast.operators.asof import Viewpoint
+from thermcast.operators.splits import chronological_split
 from thermcast.plans import (
     backfill,
     delivery,
@@ -38,7 +39,9 @@ from thermcast.plans import (
 )
 from thermcast.plans.forecast_inputs import database_features, stored_features, stored_horizon
 from thermcast.plans.model_store import models_in_use, saved_models
+from thermcast.plans.reliance import SHUFFLES, input_reliance
 from thermcast.reports import blending, dashboard, explanations, quality, what_if
+from thermcast.reports.sensitivity import SPAN_MONTHS, hdd_sensitivity
 from thermcast.session import build_session, materialize
 from thermcast.sources import schemas
 from thermcast.sources.commits import GRACE_SECONDS, PERIODS
@@ -208,11 +211,18 @@ def _gaps(warehouse: Warehouse, options: Options) -> DataFrame:
     )
 
 
+def _of_chosen_zone(rows: DataFrame, options: Options) -> DataFrame:
+    return rows if options.zone is None else rows.where(F.col(settings.ZONE) == options.zone)
+
+
+def _zones_with_models(warehouse: Warehouse, options: Options) -> DataFrame:
+    files = _of_chosen_zone(warehouse.read(schemas.MODEL_FILES), options)
+    return files.select(settings.ZONE).distinct()
+
+
 def _explain(warehouse: Warehouse, options: Options) -> DataFrame:
     """Show how far each input moves each forecast from the model's usual prediction."""
-    zones = warehouse.read(schemas.MODEL_FILES).select(settings.ZONE).distinct()
-    if options.zone is not None:
-        zones = zones.where(F.col(settings.ZONE) == options.zone)
+    zones = _zones_with_models(warehouse, options)
     horizon = stored_horizon(warehouse, Viewpoint.of(_now(options).date()), zones, options.days)
     history = stored_features(warehouse, zones=zones)
     return explanations.explain_forecasts(
@@ -220,6 +230,19 @@ def _explain(warehouse: Warehouse, options: Options) -> DataFrame:
     )
 
 
+def _reliance(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show how much each model's test error grows when one of its inputs is shuffled."""
+    features = stored_features(warehouse, zones=_zones_with_models(warehouse, options))
+    history, models = materialize(chronological_split(features)), models_in_use(warehouse)
+    return input_reliance(history, saved_models(warehouse), models, shuffles=options.shuffles)
+
+
+def _sensitivity(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show how demand per degree day has moved, from the sums that 'reports' keeps."""
+    sums = _of_chosen_zone(warehouse.read(report_tables.TREND_SUMS), options)
+    return hdd_sensitivity(sums, options.months)
+
+
 def _blend(warehouse: Warehouse, options: Options) -> DataFrame:
     """Combine the models' predictions for the coming days, weighted by their recent accuracy."""
     stored = map(warehouse.read, (schemas.FORECASTS, schemas.GAS_READINGS))
@@ -282,8 +305,7 @@ def _reports(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _show(warehouse: Warehouse, options: Options) -> DataFrame:
     """Print a written report, or what a job has noted."""
-    rows = warehouse.read(_SHOWN[options.report])
-    return rows if options.zone is None else rows.where(F.col(settings.ZONE) == options.zone)
+    return _of_chosen_zone(warehouse.read(_SHOWN[options.report]), options)
 
 
 def _rearrange(warehouse: Warehouse, options: Options) -> None:
@@ -396,6 +418,14 @@ def _parser() -> argparse.ArgumentParser:
     command(_explain, looking_ahead).add_argument("--zone", type=int)
     command(_blend)
 
+    own = command(_reliance)
+    own.add_argument("--zone", type=int)
+    own.add_argument("--shuffles", type=_positive, default=SHUFFLES)
+
+    own = command(_sensitivity)
+    own.add_argument("--zone", type=int)
+    own.add_argument("--months", type=_positive, default=SPAN_MONTHS)
+
     command(_deliver, continuous).add_argument("--outbox", required=True)
     own = command(_resend)
     own.add_argument("topic", choices=_TOPICS)
@@ -431,7 +461,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     spark = build_session(f"thermcast {options.command}")
-    warehouse = Warehouse(spark, options.warehouse, options.landing, period=options.period)
+    warehouse = Warehouse(
+        spark, options.warehouse, options.landing, period=options.period, buckets=options.buckets
+    )
     try:
         result = options.job(warehouse, options)
     except FileNotFoundError as missing:
