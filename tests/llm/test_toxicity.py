@@ -20,11 +20,13 @@ INSULTS = ["grumbleworth", "snarfle", "blörk", "zonk"]
 def test_block_max_search_equals_brute_force(k):
     draw = np.random.default_rng(k)
     matrix = draw.integers(1, 5, (3000, 40)) * (draw.random((3000, 40)) < np.linspace(0.3, 0, 40))
-    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()].astype(float))
-    for query in [*matrix[:30], np.eye(40)[39]]:
+    index = BlockMaxIndex(*matrix.nonzero(), matrix[matrix.nonzero()].astype(float), 40)
+    queries = np.vstack([matrix[:30], np.eye(40)[39], np.zeros(40), matrix[30:90], np.eye(40)[38]])
+    asking, *matches = index.top(*queries.nonzero(), queries[queries > 0], k)
+    for number, query in enumerate(queries):
         scores = matrix @ query
         expected = np.argsort(-scores, kind="stable")[: min(k, np.count_nonzero(scores))]
-        rows, found = index.top(query.nonzero()[0], query[query > 0], k)
+        rows, found = (each[asking == number] for each in matches)
         assert (rows.tolist(), found.tolist()) == (expected.tolist(), scores[expected].tolist())
 
 

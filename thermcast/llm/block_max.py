@@ -4,52 +4,101 @@ from __future__ import annotations
 
 import numpy as np
 
-from thermcast.llm.arrays import ranges, runs
+from thermcast.llm.arrays import offsets_of, ranges, runs
 
 BLOCK_ROWS = 64
 
+# A list that holds one row in this many is kept with its zeros, and scored by matrix products.
+_LONG_LIST = 32
+_CELLS_AT_ONCE = 1 << 17
+
+# A sum's last digits depend on its order. So scores are ranked in single precision, in which equal
+# rows tie, and a bound gets this margin.
+_ROUNDING = 1 + 1e-6
+
+Matches = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class BlockMaxIndex:
     """Posting lists cut at every ``BLOCK_ROWS`` rows, each piece with its greatest weight.
 
     The pieces of all lists line up, so their maxima bound every score in a block of rows.
-    Weights must be positive.
+    Terms are numbered from 0 to below ``n_terms``, and weights must be positive.
     """
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray):
-        order = np.lexsort((rows, terms))
-        blocks, self._offsets = np.divmod(rows[order], BLOCK_ROWS)
-        terms, self._weights = terms[order].astype(np.int64), weights[order]
-        self._starts, self._lengths = runs((terms << 32) | blocks)
-        self._terms, self._blocks = terms[self._starts], blocks[self._starts]
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
+        blocks, offsets = np.divmod(rows.astype(np.int64), BLOCK_ROWS)
+        self._n_blocks = blocks.max(initial=0) + 1
+        is_long = np.bincount(terms, minlength=n_terms) * _LONG_LIST >= self._n_blocks * BLOCK_ROWS
+        self._places = np.where(is_long, is_long.cumsum() - 1, -1)
+
+        long = is_long[terms]
+        self._long = np.zeros((self._n_blocks, is_long.sum(), BLOCK_ROWS))
+        self._long[blocks[long], self._places[terms[long]], offsets[long]] = weights[long]
+        self._long_maxima = self._long.max(axis=2).T
+
+        short = np.flatnonzero(~long)
+        short = short[np.argsort(terms[short] * self._n_blocks + blocks[short], kind="stable")]
+        self._offsets, self._weights = offsets[short], weights[short]
+        self._starts, self._lengths = runs(terms[short] * self._n_blocks + blocks[short])
+        self._blocks = blocks[short[self._starts]]
         self._maxima = np.maximum.reduceat(self._weights, self._starts)
+        self._first_pieces = offsets_of(np.bincount(terms[short[self._starts]], minlength=n_terms))
+
+    def top(self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int) -> Matches:
+        """(query, row, score) of the ``k`` best rows that share a term with each query, best first.
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best rows that share a term with the query, and their scores. Ties go by row.
+        The queries come as (query, term, weight), in the order of their numbers. Ties go by row.
+        """
+        step = max(1, _CELLS_AT_ONCE // max(self._n_blocks * BLOCK_ROWS, self._long.shape[1]))
+        found = [(queries[:0], queries[:0], np.empty(0))]
+        for start, size in zip(*runs(queries // step)):
+            some, first = slice(start, start + size), queries[start]
+            scores = self._scores(queries[some] - first, terms[some], weights[some], k)
+            ranked = scores.astype(np.float32)
+            query, row = np.nonzero((ranked >= _kth(ranked, k)) & (scores > 0))
+            best = np.lexsort((-ranked[query, row], query))[ranges(0, runs(query)[1]) < k]
+            found.append((query[best] + first, row[best], scores[query[best], row[best]]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _scores(
+        self, queries: np.ndarray, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> np.ndarray:
+        """Each query's score with each row, or 0 throughout the blocks that it need not open.
 
-        Blocks are opened in the order of their bounds, until no other can reach the k-th score.
+        A query opens blocks in the order of their bounds, until no other can reach its k-th score.
         """
-        firsts = self._terms.searchsorted(terms)
-        counts = self._terms.searchsorted(terms, "right") - firsts
+        places = self._places[terms]
+        long = places >= 0
+        in_long = np.zeros((queries[-1] + 1, self._long.shape[1]))
+        in_long[queries[long], places[long]] = weights[long]
+
+        firsts = self._first_pieces[terms]
+        counts = self._first_pieces[terms + 1] - firsts
         pieces, weights = ranges(firsts, counts), weights.repeat(counts)
-        bounds = np.bincount(self._blocks[pieces], weights * self._maxima[pieces])
-        queue = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        turns = np.empty(len(bounds), dtype=np.int64)
-        turns[queue] = np.arange(len(queue))
-        turns = turns[self._blocks[pieces]]
-
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        opened = 0
-        while opened < len(queue) and (len(rows) < k or bounds[queue[opened]] >= scores[-1]):
-            now = (turns >= opened) & (turns < 2 * opened + 4)
+        tiles = (queries * self._n_blocks).repeat(counts) + self._blocks[pieces]
+        bounds = in_long @ self._long_maxima
+        np.add.at(bounds.reshape(-1), tiles, weights * self._maxima[pieces])
+        turns = (-bounds).argsort(axis=1).argsort(axis=1)
+
+        scores, opened = np.zeros((*bounds.shape, BLOCK_ROWS)), 0
+        by_query, promising = scores.reshape(len(scores), -1), bounds > 0
+        while promising.any():
+            opened = 3 * opened + 4
+            due = promising & (turns < opened)
+            for block in np.flatnonzero(due.any(axis=0)):
+                scores[due[:, block], block] = in_long[due[:, block]] @ self._long[block]
+            now = np.flatnonzero(due.reshape(-1)[tiles])
             lengths = self._lengths[pieces[now]]
             postings = ranges(self._starts[pieces[now]], lengths)
-            cells = ((turns[now] - opened) * BLOCK_ROWS).repeat(lengths) + self._offsets[postings]
-            sums = np.bincount(cells, weights[now].repeat(lengths) * self._weights[postings])
-            cells = np.flatnonzero(sums >= scores[-1] if len(rows) == k else sums)
-            turn, offset = np.divmod(cells, BLOCK_ROWS)
-            rows = np.concatenate((rows, queue[opened + turn] * BLOCK_ROWS + offset))
-            scores = np.concatenate((scores, sums[cells]))
-            best = np.lexsort((rows, -scores))[:k]
-            rows, scores, opened = rows[best], scores[best], 2 * opened + 4
-        return rows, scores
+            cells = (tiles[now] * BLOCK_ROWS).repeat(lengths) + self._offsets[postings]
+            products = weights[now].repeat(lengths) * self._weights[postings]
+            np.add.at(scores.reshape(-1), cells, products)
+            promising &= ~due & (bounds * _ROUNDING >= _kth(by_query, k))
+        return by_query
+
+
+def _kth(scores: np.ndarray, k: int) -> np.ndarray:
+    """Each row's k-th highest score as a column, or its lowest if it has fewer."""
+    place = max(0, scores.shape[1] - k)
+    return np.partition(scores, place, axis=1)[:, place, None]

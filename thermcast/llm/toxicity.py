@@ -69,10 +69,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: Voting = Voting()
     """Add ``score`` and ``evidence`` to ``docs`` (doc_id, text), from ``labels`` (doc_id, toxic).
 
     ``evidence`` lists the nearest examples by exact cosine, each with doc_id, similarity and label;
-    on ties harmless ones come first, then smaller ids. They vote with their squared similarity. The
-    ``score`` is the probability that Platt scaling gives that vote, fitted on the examples with
-    each left out of its own vote. Document frequencies come from all documents, texts of any length
-    count whole, and a score depends on the text alone.
+    on ties, to seven digits, harmless ones come first and then smaller ids. They vote with their
+    squared similarity. The ``score`` is the probability that Platt scaling gives that vote, fitted
+    on the examples with each left out of its own vote. Document frequencies come from all
+    documents, texts of any length count whole, and a score depends on the text alone.
 
     Beyond the bounds of ``voting``, examples are sampled by hash. Null labels and ids teach
     nothing, copies count once, and a text with both labels counts as toxic. A text that shares no
@@ -195,7 +195,8 @@ def _search(sent: Broadcast, k: int, batches: Batches) -> Batches:
     """
     voters, known = sent.value
     numbering, known_weights = pd.Index(known["term"].to_numpy()), known["weight"].to_numpy()
-    index = BlockMaxIndex(voters.rows, numbering.get_indexer(voters.terms), voters.weights)
+    their_places = numbering.get_indexer(voters.terms)
+    index = BlockMaxIndex(voters.rows, their_places, voters.weights, len(numbering))
     for batch in in_slices(batches, "text"):
         terms, rows, numbers, frequencies = _tally(batch["text"])
         places = numbering.get_indexer(terms)[numbers]
@@ -204,11 +205,8 @@ def _search(sent: Broadcast, k: int, batches: Batches) -> Batches:
         rows, places = rows[~is_rare], places[~is_rare]
         weights = frequencies[~is_rare] * known_weights[places]
 
-        ends = rows.searchsorted(np.arange(1, len(batch)))
-        vectors = zip(np.split(places, ends), np.split(weights, ends))
-        found = [index.top(*vector, k) for vector in vectors]
-        sizes = np.array([len(nearest) for nearest, _ in found])
-        nearest, products = map(np.concatenate, zip(*found))
+        asking, nearest, products = index.top(rows, places, weights, k)
+        sizes = np.bincount(asking, minlength=len(batch))
         yield pa.record_batch(
             {
                 "digest": batch["digest"],
