@@ -105,7 +105,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def balanced_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's chance to enter a mix that evens out sources, languages and topics."""
-    return mixing.balance(read(spark, sf_dir, "documents")).select(
+    return mixing.balance(documents_on_every_core(spark, sf_dir)).select(
         "doc_id",
         "source",
         "lang",

@@ -18,4 +18,5 @@ def trusted_ids(spark: SparkSession, folder: str) -> DataFrame:
 def documents_on_every_core(spark: SparkSession, folder: str) -> DataFrame:
     """The documents for costly work on each. They are shuffled only if cores would stay idle."""
     docs, cores = read(spark, folder, "documents"), spark.sparkContext.defaultParallelism
-    return docs if docs.rdd.getNumPartitions() >= cores else docs.repartition(cores)
+    busy = docs.select(F.spark_partition_id()).distinct().count()
+    return docs if busy >= cores else docs.repartition(cores)
