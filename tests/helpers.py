@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import uuid
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -62,3 +64,20 @@ def assert_same_rows(actual, expected):
             np.testing.assert_allclose(got.to_numpy(), wanted.to_numpy(), 1e-9, 1e-9, err_msg=name)
         else:
             assert got.to_pylist() == wanted.to_pylist(), name
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """Gives a list that afterwards holds the rows that each stage of the block shuffled."""
+    context, tag, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield counts
+    finally:
+        context.removeJobTag(tag)
+    inner = context._jsc.sc()
+    inner.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            counts.append(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords())

@@ -1,6 +1,7 @@
 """Models that many zones share: boosting in stages, importances, and ready-made regressors."""
 
 import json
+import threading
 from datetime import timedelta
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, shuffled_rows
 from thermcast.models import sharing
 from thermcast.models.boosting import BoostedTrees
 from thermcast.models.estimators import EstimatorModel
@@ -22,7 +23,12 @@ from thermcast.models.forest import RandomForest
 from thermcast.models.registry import Registry
 from thermcast.models.shared_trees import Pool
 from thermcast.models.tuning import random_search
-from thermcast.operators.splits import DEFAULT_FEATURES, chronological_split, holdout_cuts
+from thermcast.operators.splits import (
+    DEFAULT_FEATURES,
+    chronological_split,
+    expanding_cuts,
+    holdout_cuts,
+)
 from thermcast.plans.forecast_inputs import stored_features
 from thermcast.plans.forecasting import run_forecast
 from thermcast.plans.model_store import saved_models
@@ -179,3 +185,24 @@ def test_a_whole_pipeline_plugs_in_and_a_damaged_one_scores_nothing(spark):
     cut_short = fitted.withColumn("shared", F.substring("shared", 1, 99))
     assert model.predict(cut_short, history).isEmpty()
     assert model.predict(fit(model, history.limit(0)), history).isEmpty()
+
+
+def test_a_regressor_shuffles_only_the_rows_that_it_learns(spark):
+    history = history_of(spark, lambda days: days.hdd)
+    cuts = materialize(expanding_cuts(history).where("fold = 1"))
+    with shuffled_rows(spark) as counts:
+        EstimatorModel("plain", LinearRegression()).fit(history, cuts)
+    assert max(counts) == cuts.first().train_rows == 70 and sum(counts) < 3 * 70
+
+
+def test_large_fits_take_turns(spark, monkeypatch):
+    threads = []
+
+    def fit_pool(model, history, cuts, feature_set):
+        threads.append(threading.get_ident())
+        return materialize(cuts), b""
+
+    monkeypatch.setattr(EstimatorModel, "fit_pool", fit_pool)
+    cuts = spark.range(3).selectExpr("1L as zone_id", "id as fold", "2000000000 as train_rows")
+    EstimatorModel("plain", LinearRegression()).fit(cuts, cuts)
+    assert len(threads) == 3 and len(set(threads)) == 1

@@ -20,7 +20,7 @@ from thermcast.models.base import PREDICTED, DamagedModel
 from thermcast.models.sharing import PooledModel, with_shared_parts
 from thermcast.operators.scaling import fit_scales
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, rows_to_fit
-from thermcast.session import concurrently, materialize, shared_folder
+from thermcast.session import broadcast_if_few, concurrently, materialize, shared_folder
 from thermcast.settings import ZONE
 from thermcast.sources.folders import Folder, OwnFolder
 
@@ -52,13 +52,16 @@ class EstimatorModel(PooledModel):
         return replace(self, estimator=estimator)
 
     def fit_pool(self, history, cuts, feature_set):
+        members, count = cuts.agg(F.count("*"), F.sum("train_rows")).first()
+        ends = broadcast_if_few(cuts.select(ZONE, "train_rows"), members)
         # Sums taken in date order give the same scales, to the last bit, on every run.
-        days = rows_to_fit(history, cuts).repartition(ZONE).sortWithinPartitions(ZONE, "row_no")
+        days = rows_to_fit(history, ends).repartition(ZONE).sortWithinPartitions(ZONE, "row_no")
         scales = fit_scales(days, feature_set.columns).select(ZONE, _terms(feature_set))
         zones = materialize(cuts.join(scales, ZONE))
         *inputs, _ = names = [*_input_names(feature_set), "label"]
-        scaled = rows_to_fit(history, zones).select(ZONE, "row_no", *_scores(feature_set, names))
-        rows = self.in_fixed_order(scaled, zones.agg(F.sum("train_rows")).first()[0])
+        own = broadcast_if_few(zones.select(ZONE, "train_rows", "terms"), members * len(names))
+        scaled = rows_to_fit(history, own).select(ZONE, "row_no", *_scores(feature_set, names))
+        rows = self.in_fixed_order(scaled, count)
         assembler = VectorAssembler(inputCols=inputs, outputCol="features")
         pipeline = Pipeline(stages=[assembler, self.estimator]).fit(rows)
         importances = F.lit(_importances(pipeline, len(inputs))).cast("array<double>")
