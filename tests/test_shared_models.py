@@ -10,12 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.helpers import assert_same_rows, rows_of, shuffled_rows
-from thermcast.models import sharing
+from thermcast.models import pooled, sharing
 from thermcast.models.boosting import BoostedTrees
 from thermcast.models.estimators import EstimatorModel
 from thermcast.models.evaluation import score_saved_models
@@ -206,3 +206,17 @@ def test_large_fits_take_turns(spark, monkeypatch):
     cuts = spark.range(3).selectExpr("1L as zone_id", "id as fold", "2000000000 as train_rows")
     EstimatorModel("plain", LinearRegression()).fit(cuts, cuts)
     assert len(threads) == 3 and len(set(threads)) == 1
+
+
+def test_a_pooled_forest_too_large_to_cache_is_the_mean_of_its_groves(spark, monkeypatch):
+    history = history_of(spark, lambda days: 50 + 9 * days.hdd + 7 * days.linepack)
+
+    def predicted(trees, seed):
+        forest = RandomForestRegressor(numTrees=trees, maxDepth=1, seed=seed)
+        scored = pooled.pooled_estimator(history, forest).toPandas()
+        return scored.sort_values("gas_date").predicted_mcm.to_numpy()
+
+    expected = (21 * predicted(21, seed=0) + 20 * predicted(20, seed=21)) / 41
+    monkeypatch.setattr(pooled, "_DRAWS_PER_FIT", 41 * 320 - 1)
+    assert len(expected) == 80
+    np.testing.assert_allclose(predicted(41, seed=0), expected)
