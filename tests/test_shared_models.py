@@ -2,6 +2,7 @@
 
 import json
 import threading
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -220,3 +221,18 @@ def test_a_pooled_forest_too_large_to_cache_is_the_mean_of_its_groves(spark, mon
     monkeypatch.setattr(pooled, "_DRAWS_PER_FIT", 41 * 320 - 1)
     assert len(expected) == 80
     np.testing.assert_allclose(predicted(41, seed=0), expected)
+
+
+def test_groves_take_turns_once_one_fills_the_cluster(spark, monkeypatch):
+    history, threads, mllib_fit = history_of(spark, lambda d: d.hdd), [], RandomForestRegressor.fit
+
+    def watched(learner, rows):
+        threads.append(threading.get_ident())
+        return mllib_fit(learner, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    model = RandomForest(n_estimators=41, max_depth=1)
+    pool = Pool.of(model, history, holdout_cuts(history), DEFAULT_FEATURES)
+    rows = materialize(pool.rows.repartition(2 * spark.sparkContext.defaultParallelism))
+    assert len(model.grow(replace(pool, rows=rows))["roots"]) == 41
+    assert len(threads) == 2 and len(set(threads)) == 1
