@@ -136,3 +136,13 @@ def test_without_trusted_text_everything_stays(spark):
     docs = documents(spark, [(1, "any text"), (None, None)])
     judged = classify_quality(docs, spark.range(0).toDF("doc_id"))
     assert judged.select("keep", "max_perplexity").collect() == [(True, None)] * 2
+
+
+def test_the_vocabulary_never_becomes_a_local_table(spark, tmp_path, monkeypatch):
+    trusted = spark.range(2, numPartitions=1).select(F.lit("b a b c b a").alias("text"))
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: pytest.fail("a local table"))
+
+    TrigramModel.train(trusted, str(tmp_path))
+
+    words = spark.read.parquet(f"{tmp_path}/words").select("number", "count")
+    assert sorted(words.collect()) == list(enumerate([0, 2, 6, 4, 2]))
