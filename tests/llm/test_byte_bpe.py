@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import made_up
 from thermcast.llm import queries
-from thermcast.llm.byte_bpe import Vocabulary, as_uint32, decode, encode
+from thermcast.llm.byte_bpe import Vocabulary, _most_frequent, as_uint32, decode, encode
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -92,3 +92,10 @@ def test_the_sample_digests_equal_the_librarys(spark, sample_dir, vocabulary):
         ids = expected(texts[doc_id])
         contents = struct.pack(f"<{len(ids)}I", *ids), texts[doc_id].encode()
         assert found == [len(ids), *(hashlib.sha256(each).hexdigest() for each in contents)]
+
+
+def test_the_common_words_are_counted_over_all_texts(spark):
+    docs = made_up.documents(spark, list(enumerate(["a b b", "a b c", "d c b", None, "a"])))
+    common = _most_frequent(docs, Vocabulary(BYTES), 2)
+    assert dict(common.collect()) == {" b": 4, "a": 3}
+    assert "Sample" not in common._jdf.queryExecution().analyzed().toString()

@@ -31,9 +31,6 @@ SPLIT_PATTERN = r""" ?\p{L}+|'s|'t|'re|'ve|'m|'ll|'d| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 COMMON_WORDS = 200_000
 _COMMON_WORD_BYTES = 48
 
-# So much text is enough to tell which words those should be.
-_COUNTED_BYTES = 128 << 20
-
 _SYMBOL_BASE, _SYMBOL_BYTES, _SYMBOLS = 0x10000, 4, 0x100000
 
 
@@ -103,9 +100,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
     """Add ``token_ids`` to ``docs`` (text): the ids that tiktoken gives without special tokens.
 
-    The ``common_words`` distinct words that are most frequent in a sample are merged once and then
-    looked up. Each other word is merged where it stands, by the same fold. So the sample and the
-    bound change only the time taken, and neither texts nor word occurrences are shuffled.
+    The ``common_words`` distinct words that are most frequent in all texts are merged once and then
+    looked up. Each other word is merged where it stands, by the same fold. So the bound changes
+    only the time taken, and neither texts nor word occurrences are shuffled.
 
     A null or empty text has no ids, repeated rows get the same ids, and an empty table stays
     empty. Of equally ranked pairs the leftmost merges first. Texts and words of any length are
@@ -212,11 +209,8 @@ def _ids(state: Column) -> Column:
 
 
 def _most_frequent(docs: DataFrame, vocabulary: Vocabulary, at_most: int) -> DataFrame:
-    texts = docs.select(whole_text().alias("text"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     return (
-        texts.sample(min(1.0, _COUNTED_BYTES / size), seed=0)
-        .select(F.explode(vocabulary.words(F.col("text"))).alias("word"))
+        docs.select(F.explode(vocabulary.words(whole_text())).alias("word"))
         .groupBy("word")
         .count()
         .where((F.col("count") > 1) & (F.octet_length("word") <= _COMMON_WORD_BYTES))
