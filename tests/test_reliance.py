@@ -14,6 +14,7 @@ from thermcast.models.registry import Registry
 from thermcast.models.ridge import RidgeModel
 from thermcast.models.series import to_bytes
 from thermcast.operators.splits import chronological_split
+from thermcast.plans import isolation, reliance
 from thermcast.plans.reliance import input_reliance
 from thermcast.reports.dashboard import monthly_trend_sums
 from thermcast.reports.sensitivity import hdd_sensitivity
@@ -74,6 +75,27 @@ def test_reliance_equals_shuffling_by_hand_for_a_linear_model_and_a_network(spar
     assert linear == list(enumerate(["hdd", "linepack", *ignored], start=1))
 
 
+def test_reliance_sizes_its_tasks_by_the_variants_and_stores_only_errors(spark, monkeypatch):
+    columns = [f"double(id % 7) as {name}" for name in (*MODEL_INPUTS, "demand_mcm")]
+    keys = "1L as zone_id", "date'2024-01-01' + int(id) as gas_date"
+    days = spark.range(100).selectExpr(*keys, *columns)
+    terms, stored = [("hdd", 0.0, 1.0, 1.0)], []
+    files = [{"zone_id": 1, "file_name": "linear.pkl", "intercept": 0.0, "terms": terms}]
+
+    def watched(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(isolation, "materialize", watched)
+    monkeypatch.setattr(reliance, "_VARIANTS_PER_TASK", 20)
+    history = materialize(chronological_split(days))
+    found = input_reliance(history, table(spark, MODEL_FILES, files), Registry(RidgeModel()))
+
+    assert rows_of(found.where("added_mcm > 0"), "feature", "days", "rmse_mcm") == [("hdd", 20, 0)]
+    [errors] = stored
+    assert errors.count() == 1 + len(MODEL_INPUTS) and errors.rdd.getNumPartitions() >= 19
+
+
 def test_sensitivity_follows_a_change_in_the_response_to_cold(spark):
     slopes = {1: 2.0, 2: 2.0, 3: 5.0, 4: 5.0, 6: 7.0}
     rows = [

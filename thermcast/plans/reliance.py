@@ -7,15 +7,18 @@ unseen days, and is in mcm for every model.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermcast.functions.measures import rmse, snap_to_zero
-from thermcast.models.base import PREDICTED, DemandModel
+from thermcast.models.base import ERROR, PREDICTED, DemandModel
 from thermcast.models.registry import DEFAULT_MODELS, Registry
 from thermcast.models.versions import current_copy
 from thermcast.operators.splits import DEFAULT_FEATURES, FeatureSet, held_out_rows
 from thermcast.plans.isolation import score_apart
+from thermcast.session import task_count
 from thermcast.settings import ZONE
 
 SHUFFLES = 3
@@ -23,6 +26,9 @@ SHUFFLES = 3
 # Inputs are numbered from 1, and this number marks the days as they were.
 _UNCHANGED = 0
 
+# A task sorts about this many variants of days, which it can do in memory.
+_VARIANTS_PER_TASK = 250_000
+
 
 def input_reliance(
     history: DataFrame,
@@ -40,17 +46,23 @@ def input_reliance(
     """
     if shuffles < 1:
         raise ValueError("shuffle at least once")
+    history = _dealt_out(history, 1 + shuffles * len(feature_set.inputs))
 
     def inputs_of(model: DemandModel) -> tuple[DataFrame, DataFrame]:
-        days = _test_days(history, model.context_rows)
-        return current_copy(model_files, model.name), _variants(days, feature_set, shuffles)
+        variants = _variants(_test_days(history, model.context_rows), feature_set, shuffles)
+        # Spark sizes exploded rows as if they were not, and might broadcast them.
+        return current_copy(model_files, model.name), variants.hint("merge")
+
+    def by_input(scored: DataFrame) -> DataFrame:
+        error = rmse(F.col(feature_set.target), F.col(PREDICTED))
+        return (
+            held_out_rows(scored)
+            .groupBy(ZONE, "days", "input_no", ERROR)
+            .agg(F.count("*").alias("scored"), error.alias("shuffled_rmse_mcm"))
+        )
 
     kept = [ZONE, "split", "days", "input_no", feature_set.target]
-    scored = held_out_rows(score_apart(models, inputs_of, kept, feature_set).predictions)
-    errors = scored.groupBy(ZONE, "model_name", "days", "input_no").agg(
-        F.count("*").alias("scored"),
-        rmse(F.col(feature_set.target), F.col(PREDICTED)).alias("shuffled_rmse_mcm"),
-    )
+    errors = score_apart(models, inputs_of, kept, feature_set, by_input).predictions
     fit, is_unchanged = Window.partitionBy(ZONE, "model_name"), F.col("input_no") == _UNCHANGED
     asked = F.col("days") * (1 + shuffles * len(feature_set.inputs))
     most_first = fit.orderBy(F.round("added_mcm", 6).desc(), "input_no")
@@ -72,6 +84,13 @@ def input_reliance(
     )
 
 
+def _dealt_out(history: DataFrame, variants: int) -> DataFrame:
+    """Size the tasks by what the test days will become. Spark sees them before they multiply."""
+    spark = history.sparkSession
+    tasks = math.ceil(held_out_rows(history).count() * variants / _VARIANTS_PER_TASK)
+    return history.repartition(max(tasks, task_count(spark)), ZONE) if tasks > 1 else history
+
+
 def _test_days(history: DataFrame, context_rows: int) -> DataFrame:
     """Each zone's test rows and the ``context_rows`` before, with the number of test ``days``."""
     zone = Window.partitionBy(ZONE)
