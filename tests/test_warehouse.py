@@ -95,6 +95,17 @@ def test_upsert_creates_the_table_then_rewrites_only_touched_months(
     assert warehouse.read(FORECASTS, days={date(2025, 4, 20)}).count() == 1
 
 
+@pytest.mark.parametrize("size", [1000, 3000])
+def test_a_larger_upsert_gets_more_tasks_and_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr("thermcast.operators.upsert.ROWS_PER_TASK", 100)
+    stored = spark.range(size, numPartitions=1).selectExpr("id", "0 as version")
+    revised = spark.range(10, numPartitions=1).selectExpr("id", "1 as version")
+    merged = upsert(stored, revised, ["id"], ["version"])
+    found = merged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == size and found.version.sum() == 10
+    assert found.task.value_counts().max() < 150
+
+
 def of_many_zones(spark, zones, value, hour):
     """A forecast in January and one in February for each of some zones."""
     months = predictions(spark, (1, value, hour), (2, value, hour))
