@@ -14,6 +14,7 @@ from thermcast.operators.features import (
     same_day_features,
 )
 from thermcast.operators.ranking import newest_row
+from thermcast.operators.spans import within_spans, zone_spans
 from thermcast.session import materialize
 from thermcast.settings import ZONE
 from thermcast.sources.schemas import GAS_READINGS, OUTAGES, WEATHER, TableSpec
@@ -53,19 +54,21 @@ def update_features(warehouse: Warehouse, changed_days: DataFrame) -> None:
     """Bring the feature table up to date after the data of some zones and days has changed.
 
     Only those days are aggregated again, from only the periods that hold them. Their zones'
-    later days are rewritten where the linepack they carry is no longer the same.
+    later days are rewritten where the linepack they carry is no longer the same. Rows before a
+    zone's first changed day are not shuffled.
     """
     days = materialize(changed_days)
     dates = distinct_days(days, "gas_date")
     run_dates = days.withColumn("run_date", compact_date_text(F.col("gas_date")))
+    spans, run_spans = zone_spans(days, "gas_date"), zone_spans(run_dates, "run_date")
+    readings = warehouse.read(GAS_READINGS, dates).withColumn("gas_date", gas_date())
+    weather = within_spans(warehouse.read(WEATHER, dates), run_spans, "run_date")
     fresh = same_day_features(
-        warehouse.read(GAS_READINGS, dates)
-        .withColumn("gas_date", gas_date())
-        .join(days, ZONE_DAY, "left_semi"),
-        warehouse.read(WEATHER, dates).join(run_dates, [ZONE, "run_date"], "left_semi"),
+        within_spans(readings, spans, "gas_date").join(days, ZONE_DAY, "left_semi"),
+        weather.join(run_dates, [ZONE, "run_date"], "left_semi"),
         warehouse.read(OUTAGES),
     )
-    stored = warehouse.read_or_empty(FEATURES).join(days.select(ZONE).distinct(), ZONE, "left_semi")
+    stored = _from_first_change(warehouse.read_or_empty(FEATURES), spans)
     together = (
         _with_own_linepack(fresh)
         .withColumn("_fresh", F.lit(True))
@@ -79,3 +82,16 @@ def update_features(warehouse: Warehouse, changed_days: DataFrame) -> None:
         .withColumn("linepack", F.col("_carried"))
     )
     warehouse.upsert(FEATURES, materialize(changed))
+
+
+def _from_first_change(features: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each changed zone's days from its first change on, and the linepack carried into them."""
+    theirs = features.join(spans, ZONE)
+    linepack = F.max_by("own_linepack", "gas_date").alias("linepack")
+    carried_in = (
+        theirs.where("gas_date < _first and own_linepack is not null")
+        .groupBy(ZONE)
+        .agg(F.max("gas_date").alias("gas_date"), linepack)
+    )
+    later = theirs.where("gas_date >= _first").select(*features.columns)
+    return later.unionByName(_with_own_linepack(carried_in), allowMissingColumns=True)
