@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 from tests import made_up
-from tests.helpers import assert_same_rows, rows_of, table
+from tests.helpers import assert_same_rows, rows_of, shuffled_rows, table
 from thermcast.functions.dates import years_before
 from thermcast.operators.asof import Viewpoint
 from thermcast.operators.requests import backfill_ranges, location_requests, month_chunks
@@ -202,3 +202,16 @@ def test_fetched_forecasts_become_the_second_weather_source(spark, warehouse):
     wanted = spark.createDataFrame([(1, TODAY)], "zone_id bigint, as_of date")
     horizon = stored_horizon(warehouse, Viewpoint.of(TODAY), wanted, weather_service=service)
     assert rows_of(horizon, "gas_date") == [made_up.day(offset) for offset in range(1, 8)]
+
+
+def test_the_account_shuffles_no_stored_rows_that_the_answers_cannot_meet(spark, odd_warehouse):
+    stored = odd_warehouse.read(schemas.GAS_READINGS).select("applicable_at").distinct()
+    items = spark.range(100).selectExpr("-7 as zone_id", "string(id) as data_item")
+    odd_warehouse.append(schemas.GAS_READINGS, stored.crossJoin(items))
+    answers = map(odd_warehouse.read, (schemas.GAS_PAYLOADS, schemas.WEATHER_PAYLOADS))
+    account = backfill(odd_warehouse, *map(replay, answers), TODAY).where("feed = 'gas'")
+
+    with shuffled_rows(spark) as counts:
+        found = account.toPandas()
+
+    assert found.replaced.sum() > 0 and 0 < max(counts) < found.rows_after.sum()

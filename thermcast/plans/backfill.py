@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from thermcast.operators import requests
+from thermcast.operators.spans import within_spans, zone_spans
 from thermcast.operators.upsert import upsert_effects
 from thermcast.plans.loading import GAS_FEED, WEATHER_FEED, Feed, load_distinct
 from thermcast.session import concurrently, materialize
@@ -77,7 +78,8 @@ def _load_answers(
             lambda: warehouse.replace(FAILED_REQUESTS[feed.name], failed),
         ],
     )
-    before = warehouse.read_earlier(feed.table, state, offered)
+    before, dated_by = warehouse.read_earlier(feed.table, state, offered), feed.table.dated_by
+    before = within_spans(before, zone_spans(offered, dated_by), dated_by)
     events = [
         zones.selectExpr(ZONE, "'listed' as effect"),
         settled.selectExpr(ZONE, "'requests' as effect"),
