@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.helpers import assert_same_rows, rows_of, table, utc
+from tests.helpers import assert_same_rows, rows_of, shuffled_rows, table, utc
 from thermcast.operators.upsert import upsert, upsert_few
 from thermcast.sources import commits
 from thermcast.sources import warehouse as warehouses
@@ -106,6 +106,16 @@ def test_a_larger_upsert_gets_more_tasks_and_not_larger_ones(spark, monkeypatch,
     assert found.task.value_counts().max() < 150
 
 
+@pytest.mark.parametrize("keys, shuffled", [(600, 600), (2, 6)], ids=["distinct", "hot"])
+def test_incoming_rows_are_reduced_first_only_if_a_key_is_hot(spark, monkeypatch, keys, shuffled):
+    monkeypatch.setattr("thermcast.operators.upsert.ROWS_PER_TASK", 100)
+    incoming = spark.range(600, numPartitions=2).selectExpr(f"id % {keys} as key", "id as version")
+    merged = upsert(incoming.limit(0), incoming, ["key"], ["version"])
+    with shuffled_rows(spark) as counts:
+        assert rows_of(merged, "version") == list(range(600 - keys, 600))
+    assert sum(counts) == shuffled
+
+
 def of_many_zones(spark, zones, value, hour):
     """A forecast in January and one in February for each of some zones."""
     months = predictions(spark, (1, value, hour), (2, value, hour))
