@@ -116,6 +116,29 @@ def test_incoming_rows_are_reduced_first_only_if_a_key_is_hot(spark, monkeypatch
     assert sum(counts) == shuffled
 
 
+def test_an_upsert_is_not_sorted_again_to_be_written_in_partitions(spark):
+    stored = spark.range(100).selectExpr("id", "id % 3 as month", "0 as version")
+    merged = upsert(stored, stored.where("id < 5"), ["id"], ["version"], ["month"])
+    plan = merged.sortWithinPartitions("month")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
+
+
+def test_few_rows_into_a_large_seed_are_written_by_tasks_of_bounded_size(
+    spark, odd_warehouse, monkeypatch
+):
+    seed = odd_warehouse.read(GAS_READINGS)
+    share = seed.count() // 20
+    monkeypatch.setattr(warehouses, "BROADCAST_KEYS", share)
+    monkeypatch.setattr("thermcast.operators.upsert.ROWS_PER_TASK", share)
+    new = table(spark, GAS_READINGS, [(99, made_up.at(0), "linepack", 1.0, None, made_up.LATER)])
+    odd_warehouse.upsert(GAS_READINGS, new)
+
+    written = odd_warehouse.read(GAS_READINGS)
+    assert_same_rows(written, seed.unionByName(new))
+    by_task = written.groupBy(F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)).count()
+    assert max(rows_of(by_task, "count")) < 1.5 * share
+
+
 def of_many_zones(spark, zones, value, hour):
     """A forecast in January and one in February for each of some zones."""
     months = predictions(spark, (1, value, hour), (2, value, hour))
