@@ -1,5 +1,6 @@
 """Repeated refreshes of the report tables."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -7,6 +8,7 @@ import pytest
 
 from tests import made_up
 from tests.helpers import assert_same_rows, table
+from thermcast import session
 from thermcast.plans.loading import load_landed
 from thermcast.plans.report_tables import (
     REPORTS,
@@ -138,3 +140,26 @@ def test_exported_folders_hold_only_current_rows_for_any_reader(
     with pytest.raises(FileExistsError):
         restarted.update()
     assert set((tmp_path / "out").rglob("*")) == files
+
+
+def test_a_longer_history_is_summed_up_in_more_partitions(spark, odd_warehouse, monkeypatch):
+    readings, weather = odd_warehouse.read(GAS_READINGS), odd_warehouse.read(WEATHER)
+    share = (readings.count() + weather.count()) // 20
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", share, raising=False)
+    planned, replace = {}, odd_warehouse.replace
+
+    def partitions(rows):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        return set(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan)))
+
+    def watched(spec, rows, *days):
+        planned[spec.name] = partitions(rows)
+        replace(spec, rows, *days)
+
+    monkeypatch.setattr(odd_warehouse, "replace", watched)
+    ReportWriter(odd_warehouse).refresh(TODAY)
+    assert min(planned["report_hdd_vs_demand"]) >= 20
+
+    afterwards = dashboard.hdd_vs_demand(readings, weather)
+    assert partitions(afterwards) == {int(spark.conf.get("spark.sql.shuffle.partitions"))}
+    assert_same_rows(read_report(odd_warehouse, "hdd_vs_demand"), afterwards)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from thermcast.functions.measures import snap_to_zero
 from thermcast.reports import dashboard
-from thermcast.session import broadcast_if_few, concurrently, materialize
+from thermcast.session import broadcast_if_few, concurrently, materialize, shuffles_sized_for
 from thermcast.settings import ZONE
 from thermcast.sources.commits import Commit
 from thermcast.sources.folders import Extent, Folder, OwnFolder
@@ -205,8 +205,9 @@ class ReportWriter:
         days = None
         if gas is not None and weather is not None:
             days = warehouse.state(scatter).whole_periods(gas | weather)
-        rows = dashboard.hdd_vs_demand(*[warehouse.read(spec, days) for spec in sources])
-        warehouse.replace(scatter, _on(rows, days), days)
+        tables = [warehouse.read(spec, days) for spec in sources]
+        with shuffles_sized_for(warehouse.spark, sum(table.count() for table in tables)):
+            warehouse.replace(scatter, _on(dashboard.hdd_vs_demand(*tables), days), days)
         self._write_trend_sums(scatter, days)
         sums = dashboard.merged_trend_sums(warehouse.read(TREND_SUMS))
         warehouse.replace(trend, dashboard.trend_line_of(sums))
