@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tests.llm import made_up
 from thermcast.llm import queries
 from thermcast.llm.byte_bpe import Vocabulary, _most_frequent, as_uint32, decode, encode
+from thermcast.llm.literals import computed_map
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -99,3 +100,10 @@ def test_the_common_words_are_counted_over_all_texts(spark):
     common = _most_frequent(docs, Vocabulary(BYTES), 2)
     assert dict(common.collect()) == {" b": 4, "a": 3}
     assert "Sample" not in common._jdf.queryExecution().analyzed().toString()
+
+
+def test_the_most_frequent_word_of_a_bucket_is_found_first(spark):
+    counted = [(b"a", [1], 2), (b"the", [2], 90), (b"zebra", [3, 4], 5)]
+    entries = spark.createDataFrame(counted, "key binary, value array<int>, count long").coalesce(1)
+    [bucket] = spark.range(1).select(F.map_entries(computed_map(entries, 1)[0])).first()
+    assert bucket == [(b"the", [2]), (b"zebra", [3, 4]), (b"a", [1])]

@@ -33,6 +33,9 @@ _COMMON_WORD_BYTES = 48
 
 _SYMBOL_BASE, _SYMBOL_BYTES, _SYMBOLS = 0x10000, 4, 0x100000
 
+# A word with nothing left to merge gets this byte after its symbols, and so an odd length.
+_FINISHED = b"\0"
+
 
 class _Merges(NamedTuple):
     """What a vocabulary's ranks imply.
@@ -111,21 +114,24 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     merges = vocabulary.merges()
     fold = _Fold(docs.sparkSession, vocabulary, merges, free_name(docs, "rank_map"))
     common = settle(_most_frequent(docs, vocabulary, common_words)).withColumns(fold.needs)
-    known = settle(common.select("word", fold(F.col("word")).alias("ids")))
+    known = settle(common.select("word", fold(F.col("word")).alias("ids"), "count"))
     if merges.whole_words:
-        whole = docs.sparkSession.createDataFrame(merges.whole_words.items(), known.schema)
+        uncounted = [(word, ids, 0) for word, ids in merges.whole_words.items()]
+        whole = docs.sparkSession.createDataFrame(uncounted, known.schema)
         known = whole.union(known.join(whole, "word", "left_anti"))
     buckets = 1 << (known.count() // 4).bit_length()
-    known_ids = computed_map(known.selectExpr("binary(word) as key", "ids as value"), buckets)
+    entries = known.selectExpr("binary(word) as key", "ids as value", "count")
 
     # Each helper column is used only once, so the optimiser does away with it.
     table, words = free_name(docs, "known_words"), free_name(docs, "words")
     split = vocabulary.words(whole_text()).cast("array<binary>")
-    helpers = {table: known_ids, words: split, **fold.needs}
-    by_word = F.transform(
-        words, lambda word: F.coalesce(look_up(F.col(table), buckets, word), fold(word))
-    )
-    return docs.withColumns(helpers).withColumn("token_ids", F.flatten(by_word)).drop(*helpers)
+    helpers = {table: computed_map(entries, buckets), words: split, **fold.needs}
+
+    def by_word(known_ids: Column) -> Column:
+        return F.transform(words, lambda w: F.coalesce(look_up(known_ids, buckets, w), fold(w)))
+
+    token_ids = F.flatten(_let(F.col(table), by_word))
+    return docs.withColumns(helpers).withColumn("token_ids", token_ids).drop(*helpers)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -154,9 +160,8 @@ class _Fold:
         self._ordered = merges.ordered
         # A merge is spelled as its result and then its pair, so the least is the one to make.
         ranked = {_symbols(*pair): _symbols(rank, *pair) for pair, rank in merges.pairs.items()}
-        buckets = 2 << len(ranked).bit_length()
-        self.needs = {column: literal_map(spark, ranked, buckets)}
-        self._merge_of = partial(look_up, F.col(column), buckets)
+        self._rank_map, self._buckets = F.col(column), 2 << len(ranked).bit_length()
+        self.needs = {column: literal_map(spark, ranked, self._buckets)}
 
     def __call__(self, word: Column) -> Column:
         bytewise = F.decode(word.cast("binary"), "ISO-8859-1")
@@ -166,33 +171,32 @@ class _Fold:
         letters = F.lit(bytes(range(256)).decode("latin-1"))
         symbols = F.call_function("translate", bytewise, letters, spelled)
         steps = F.array_repeat(F.lit(0), F.octet_length(word) - 1)
-        return F.aggregate(steps, _state(symbols, F.lit(True)), self._step, _ids)
 
-    def _step(self, state: Column, _: Column) -> Column:
-        def advanced(symbols: Column) -> Column:
-            best = F.array_min(_each_slice(symbols, 2, self._merge_of)).cast("string")
-            return _let(best, lambda merge: _state(self._merged(symbols, merge), merge.isNotNull()))
+        def folded(rank_map: Column) -> Column:
+            return F.aggregate(steps, symbols.cast("binary"), partial(self._step, rank_map), _ids)
 
-        return F.when(state["open"], _let(state["symbols"], advanced)).otherwise(state)
+        return _let(self._rank_map, folded)
+
+    def _step(self, rank_map: Column, symbols: Column, _: Column) -> Column:
+        merges = _each_slice(symbols, 2, partial(look_up, rank_map, self._buckets))
+        merged = _let(F.array_min(merges).cast("string"), partial(self._merged, symbols))
+        advanced = F.coalesce(merged.cast("binary"), F.concat(symbols, F.lit(_FINISHED)))
+        return F.when(F.octet_length(symbols).bitwiseAND(1) == 0, advanced).otherwise(symbols)
 
     def _merged(self, symbols: Column, merge: Column) -> Column:
         text, result, pair = symbols.cast("string"), merge.substr(1, 1), merge.substr(2, 2)
         if self._ordered:
             # Nothing can come between the merges of one rank, so they are made together.
-            return F.coalesce(F.replace(text, pair, result), text)
-        return F.coalesce(F.overlay(text, result, F.position(pair, text), 2), text)
+            return F.replace(text, pair, result)
+        return F.overlay(text, result, F.position(pair, text), 2)
 
 
 def _symbols(*ranks: int) -> str:
     return "".join(chr(_SYMBOL_BASE + rank) for rank in ranks)
 
 
-def _state(symbols: Column, is_open: Column) -> Column:
-    return F.struct(symbols.cast("binary").alias("symbols"), is_open.alias("open"))
-
-
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed only once."""
+    """``use(value)``, with the value and its type worked out only once."""
     return F.aggregate(F.array(), value, lambda same, _: same, use)
 
 
@@ -204,8 +208,8 @@ def _each_slice(symbols: Column, count: int, use: Callable[[Column], Column]) ->
     return F.transform(starts, lambda start: use(F.substring(symbols, start, width)))
 
 
-def _ids(state: Column) -> Column:
-    return _each_slice(state["symbols"], 1, lambda one: F.ascii(one.cast("string")) - _SYMBOL_BASE)
+def _ids(symbols: Column) -> Column:
+    return _each_slice(symbols, 1, lambda one: F.ascii(one.cast("string")) - _SYMBOL_BASE)
 
 
 def _most_frequent(docs: DataFrame, vocabulary: Vocabulary, at_most: int) -> DataFrame:

@@ -42,18 +42,24 @@ def literal_map(spark: SparkSession, entries: Mapping[str, str], buckets: int) -
 
 
 def computed_map(entries: DataFrame, buckets: int) -> Column:
-    """The same from a bounded number of rows (key, value)."""
+    """The same from a bounded number of rows (key, value, count).
+
+    Within a bucket the keys with the highest count come first, so most searches end at once.
+    """
     bucket = (F.crc32("key") % buckets).alias("id")
-    filled = entries.groupBy(bucket).agg(F.collect_list(F.struct("key", "value")).alias("entries"))
+    listed = F.sort_array(F.collect_list(F.struct("count", "key", "value")), asc=False)
+    filled = entries.groupBy(bucket).agg(listed.key.alias("keys"), listed.value.alias("values"))
     every = entries.sparkSession.range(buckets).join(filled.hint("merge"), "id", "left")
-    in_order = F.sort_array(F.collect_list(F.struct("id", "entries")))["entries"]
-    return settle(every.agg(F.transform(in_order, F.map_from_entries).alias("maps"))).scalar()
+    in_order = F.sort_array(F.collect_list(F.struct("id", "keys", "values")))
+    maps = F.transform(in_order, lambda each: F.map_from_arrays(each["keys"], each["values"]))
+    return settle(every.agg(maps.alias("maps"))).scalar()
 
 
 def joined_pieces(numbers: Column, pieces: Sequence[bytes | None], unknown: str) -> Column:
     """The ``pieces`` at a list of ``numbers``, end to end, with ``unknown`` where there is none."""
     spelled = [None if piece is None else base64.b64encode(piece).decode() for piece in pieces]
-    # Spark joins only strings, but neither the casts nor the join look at their bytes.
-    table = _literal(spelled, "array<binary>").cast("array<string>")
+    # A function copies every string that it returns, but not a binary value.
+    table = _literal(spelled, "array<binary>")
     found = F.transform(numbers, lambda number: F.get(table, number))
-    return F.array_join(found, "", unknown).cast("binary")
+    # Spark joins only strings, but neither the casts nor the join look at their bytes.
+    return F.array_join(found.cast("array<string>"), "", unknown).cast("binary")
