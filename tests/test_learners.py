@@ -1,5 +1,6 @@
 """The in-task learners against exhaustive search, numerical gradients and held-out error."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -26,6 +27,15 @@ def learn(model, x, y):
     return next(iter(model.learn([Problem(model, x, y)])))
 
 
+def peak_bytes(action, *arguments):
+    tracemalloc.start()
+    try:
+        action(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def exhaustive_tree(x, y, weight, depth, min_leaf=1, l1=0.0, l2=0.0):
     """Each row's output from a tree that tries every possible split."""
 
@@ -81,6 +91,15 @@ def test_grown_tree_equals_exhaustive_search(seed, rows, depth, min_leaf, l1, l2
     )
 
 
+def test_calendar_inputs_are_searched_without_sorted_copies_of_the_days():
+    chance, rows = np.random.default_rng(5), 20_000
+    x = np.column_stack([chance.integers(0, top, rows) for top in 2 * (7, 2, 12)]).astype(float)
+    entries = np.zeros(rows, int), np.arange(rows), x.sum(axis=1), np.ones(rows, int)
+    rules = Rules(*[np.array([limit]) for limit in (4, 1, 0.0, 0.0)])
+    used = peak_bytes(grow, Inputs(x), *entries, rules, lambda own: np.ones((len(own), 6), bool))
+    assert used < 4 * x.nbytes
+
+
 def test_boosting_equals_adding_exhaustive_trees_one_by_one():
     x, y = noisy_line(rows=100)
     x = np.round(x * 12)
