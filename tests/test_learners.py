@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from thermcast.models import zone_trees
+from thermcast.models import series, zone_trees
 from thermcast.models.growth import Inputs, Rules, grow
 from thermcast.models.lstm import Network, SequenceModel
 from thermcast.models.series import Problem
@@ -181,6 +181,23 @@ def test_a_fit_does_not_depend_on_the_others_in_its_batch(variants):
         )
 
 
+def test_a_long_boosting_fit_does_not_hold_up_the_next_batch(monkeypatch):
+    long, short = (ZoneBoostedTrees(n_estimators=trees, patience=trees) for trees in (100, 20))
+    problems = [Problem(model, *noisy_line(n, 60)) for n in range(4) for model in (long, short)]
+    alone, steps = [learn(*problem) for problem in problems], []
+
+    def watched(*arguments):
+        steps.append(1)
+        return grow(*arguments)
+
+    monkeypatch.setattr(zone_trees, "grow", watched)
+    monkeypatch.setattr(series, "_ROWS_PER_BATCH", 2 * 60)
+    monkeypatch.setattr(zone_trees, "_ROWS_PER_STEP", 4 * 60, raising=False)
+    for together, expected in zip(long.learn_in_batches(problems), alone, strict=True):
+        np.testing.assert_equal(tuple(together), tuple(expected))
+    assert len(steps) == 2 * 20 + 100
+
+
 def test_forest_obeys_its_limits():
     x, y = noisy_line()
     arrays = learn(ZoneForest(n_estimators=20, max_depth=3, min_samples_leaf=11), x, y).arrays
