@@ -231,6 +231,16 @@ def test_network_gradients_match_finite_differences():
             assert gradient[cell] == pytest.approx((losses[0] - losses[1]) / 2e-6, abs=1e-7)
 
 
+def test_an_epoch_makes_no_copy_of_a_whole_sequence_and_can_be_repeated():
+    chance = np.random.default_rng(0)
+    weights = SequenceModel(units=8).initial_weights(2, chance)
+    network = Network(weights, chance.normal(size=(300, 60, 2)))
+    targets, masks = chance.random(300, np.float32), [chance.random((60, 8, 300), np.float32)]
+    first = network.loss_and_gradients(targets, masks)
+    assert peak_bytes(network.loss_and_gradients, targets, masks) < masks[0].nbytes
+    np.testing.assert_equal(network.loss_and_gradients(targets, masks), first)
+
+
 def test_network_learns_what_only_earlier_days_reveal():
     x, y = noisy_line(rows=400)
     y = np.roll(y, 2)
