@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -236,3 +237,12 @@ def test_groves_take_turns_once_one_fills_the_cluster(spark, monkeypatch):
     rows = materialize(pool.rows.repartition(2 * spark.sparkContext.defaultParallelism))
     assert len(model.grow(replace(pool, rows=rows))["roots"]) == 41
     assert len(threads) == 2 and len(set(threads)) == 1
+
+
+def test_boosting_fills_a_few_tasks_before_it_adds_more(spark):
+    days = spark.range(300_000).selectExpr("id div 500 as zone_id", "id % 500 as row_no")
+    rows = days.withColumn("features", array_to_vector(F.array(F.col("row_no") / 500)))
+    laid_out = BoostedTrees().in_fixed_order(rows, 300_000)
+    assert (laid_out.rdd.getNumPartitions(), laid_out.count()) == (6, 300_000)
+    counts = [0, 100_000, 1_000_000, 60_000_000]
+    assert [BoostedTrees().tasks_for(count) for count in counts] == [1, 3, 6, 300]
