@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import PolynomialExpansion
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import functions as F
 
@@ -246,3 +246,19 @@ def test_boosting_fills_a_few_tasks_before_it_adds_more(spark):
     assert (laid_out.rdd.getNumPartitions(), laid_out.count()) == (6, 300_000)
     counts = [0, 100_000, 1_000_000, 60_000_000]
     assert [BoostedTrees().tasks_for(count) for count in counts] == [1, 3, 6, 300]
+
+
+def test_a_large_pool_has_similar_days_side_by_side_in_a_repeatable_order(spark):
+    def laid_out(partitions):
+        days = spark.range(0, 210_000, 1, partitions)
+        hdd = F.pmod(F.xxhash64("id"), F.lit(6000)) / 1000 - 3
+        rows = days.withColumn("features", array_to_vector(F.array(hdd, F.col("id") % 2)))
+        rows = rows.selectExpr("id div 500 as zone_id", "id % 500 as row_no", "features")
+        rows = RandomForest().in_fixed_order(rows, 210_000)
+        return rows.withColumn("hdd", vector_to_array("features")[0]).drop("features").toPandas()
+
+    rows = laid_out(3)
+    assert list(rows.columns) == ["zone_id", "row_no", "hdd"]
+    assert len(rows) == len(rows.drop_duplicates(["zone_id", "row_no"])) == 210_000
+    assert (rows.hdd.diff().abs() < 0.1).mean() > 0.99
+    assert rows.equals(laid_out(7))
